@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from mediatally.facts import FactSpec
+from mediatally.functions.numbers import ratio
+from mediatally.operators.joins import join_null_safe
 from mediatally.operators.rows import DateWindow, all_set
 from mediatally.schema import quote, quoted, require_columns
 
@@ -68,6 +70,15 @@ def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]
     return unpivot_as(rows, keys, metrics, "double", "value_name", "value").where("value IS NOT NULL")
 
 
+def unpivot_structs(rows: DataFrame, keys: Sequence[str], structs: Sequence[str], name: str) -> DataFrame:
+    """One row per input row and listed struct column, with the column's name and the struct's fields.
+
+    ``unpivot`` would give all structs the nullability of the first, and so turn the others' nulls into zeros.
+    """
+    exploded = rows.select(*quoted(keys), F.posexplode(F.array(*quoted(structs))).alias("_at", "_struct"))
+    return exploded.select(*quoted(keys), F.lit(list(structs))[F.col("_at")].alias(name), "_struct.*")
+
+
 def summarize_columns(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], statistics: Mapping[str, str], name: str
 ) -> DataFrame:
@@ -77,7 +88,17 @@ def summarize_columns(
     """
     summary = "named_struct(" + ", ".join(f"'{label}', {sql}" for label, sql in statistics.items()) + ") AS {0}"
     wide = rows.groupBy(*quoted(keys)).agg(*(F.expr(summary.format(each)) for each in quoted(columns)))
-    return wide.unpivot(quoted(keys), quoted(columns), name, "_summary").select(*quoted([*keys, name]), "_summary.*")
+    return unpivot_structs(wide, keys, columns, name)
+
+
+def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Attach each group's sum to its rows. A join, because a window would put a whole group into one task."""
+    return join_null_safe(rows, rows.groupBy(*quoted(keys)).agg(F.sum(quote(value)).alias(name)), keys, "left")
+
+
+def with_share(rows: DataFrame, keys: Sequence[str], weight: str, name: str = "share") -> DataFrame:
+    """Rescale a weight to sum to 1 within each group; null where the group's weights sum to 0."""
+    return with_group_total(rows, keys, weight, name).withColumn(name, ratio(weight, name))
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ A plan is one row with lists of weighted members. Its grid comes from exploding
 are dealt out part-way, so that a plan with a hundred times the usual cells is built by many tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,12 +56,12 @@ def expand_weeks(plans: DataFrame) -> DataFrame:
     return weekly.withColumn("week_date", F.expr("date_add(start_date, 7 * (week - 1))"))
 
 
-def dimension_grid(plans: DataFrame) -> DataFrame:
-    """Every combination of a plan's members, with each member's share and their product."""
-    countries = _members(_normalised(plans), ["country"])
-    cells = _members(_dealt(countries, "country.label"), ["channel", "category", "market", "product"])
-    shares = [f"{name}.share AS {name}_share" for name in WEIGHT_LISTS]
-    return cells.selectExpr("plan_id", *_labels(WEIGHT_LISTS), *shares, f"{_share_of(WEIGHT_LISTS)} AS cell_share")
+def dimension_grid(plans: DataFrame, dimensions: Sequence[str] = tuple(WEIGHT_LISTS)) -> DataFrame:
+    """Every combination of a plan's members of the dimensions, with each member's share and their product."""
+    first, *others = dimensions
+    cells = _members(_dealt(_members(_normalised(plans), [first]), f"{first}.label"), others)
+    shares = [f"{name}.share AS {name}_share" for name in dimensions]
+    return cells.selectExpr("plan_id", *_labels(dimensions), *shares, f"{_share_of(dimensions)} AS cell_share")
 
 
 def allocate_budget(plans: DataFrame) -> DataFrame:

@@ -103,9 +103,14 @@ def list_shares(parsed: DataFrame) -> DataFrame:
     return _latest(shares, "share_token")
 
 
-def file_inventory(items: DataFrame) -> DataFrame:
-    """Every file below a drive's root with its folder path, leaving out shortcuts. Only folders are walked."""
+def file_inventory(items: DataFrame, tops: DataFrame | None = None) -> DataFrame:
+    """Every file below a drive's root with its folder path, leaving out shortcuts. Only folders are walked.
+
+    With ``tops``, a table of distinct ``item_id`` values, paths start at the nearest of those folders instead.
+    """
     files, folders = split_rows(items.where("NOT is_shortcut"), F.col("kind") == "file")
+    if tops is not None:
+        folders = _cut_at(folders, tops)
     return files.join(_rooted_paths(folders), "parent_id").selectExpr(
         *("item_id", "drive_id", "root_id", "array_join(path, '/') AS folder_path", "size(path) AS depth"),
         *("item_name AS file_name", "size", "last_modified", "download_url"),
@@ -124,8 +129,7 @@ def shared_folder_files(items: DataFrame, shares: DataFrame) -> DataFrame:
     starts = materialize(shares.select("share_token", "item_id").join(shared, "item_id").drop("item_id"))
     entrances = starts.selectExpr("start AS item_id").union(folders.where("is_shortcut").select("item_id")).distinct()
 
-    inner = folders.join(entrances, "item_id", "anti")
-    located = _rooted_paths(stack([inner, entrances.selectExpr("item_id AS listed_id")]))
+    located = _rooted_paths(_cut_at(folders, entrances))
     doors = folders.join(entrances, "item_id", "semi").join(located, "parent_id")
     links = doors.selectExpr("root_id AS source", "item_id AS target", "array_append(path, coalesce(item_name, '')) AS path")
     routes = shortest_routes(starts.select("start").distinct(), materialize(links))
@@ -174,6 +178,12 @@ def _latest(records: DataFrame, key: str) -> DataFrame:
     return latest_by(records, [key], _RECENCY).drop(*_RECENCY)
 
 
+def _cut_at(folders: DataFrame, tops: DataFrame) -> DataFrame:
+    """The same trees with the given ids as their only roots."""
+    inner = folders.where("parent_id IS NOT NULL").join(tops, "item_id", "anti")
+    return stack([inner, tops.selectExpr("item_id AS listed_id")])
+
+
 def _rooted_paths(folders: DataFrame) -> DataFrame:
     """Each rooted folder's ``root_id`` and ``path``, keyed by the ``parent_id`` that its children name."""
     located = locate_nodes(folders.select("listed_id", "parent_id", "item_name"), "listed_id", "parent_id", "item_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mediatally.facts import FactSpec, Levels, Measures, deepest_level, level_dimensions
 from mediatally.functions.dates import flag_recent
 from mediatally.functions.media import broken_funnel_rules, has_nonnegative_total, media_kpis
-from mediatally.operators.aggregate import daily_sums, sum_by, summarize_columns
+from mediatally.operators.aggregate import daily_sums, sum_by, summarize_columns, unpivot_structs
 from mediatally.operators.rows import all_set
 from mediatally.schema import column, quoted
 
@@ -71,9 +71,7 @@ def z_scores(
         for name in quoted(metrics)
     ]
     return (
-        points.selectExpr(*quoted(keep), *scored)
-        .unpivot(quoted(keep), quoted(metrics), "value_name", "_point")
-        .select(*quoted(keep), "value_name", "_point.*")
+        unpivot_structs(points.selectExpr(*quoted(keep), *scored), keep, metrics, "value_name")
         .where("value IS NOT NULL")
         .withColumn("std", denoised_std("mean", "std"))
         .withColumn("z_score", F.expr("try_divide(value - mean, std)"))

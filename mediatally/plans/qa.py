@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,9 @@ class QaProfile:
     """The prefix of the report's folder."""
     source: FactSource
     facts: FactSpec
-    levels: Levels
     freshness_by: Sequence[str]
+    levels: Levels = field(default_factory=dict)
+    """The levels at which series are scored. Without any, the run only checks coverage."""
     week_ends_on: str = "Sat"
     bucket_days: Sequence[int] = (1, 7)
     scoring: Scoring = DEFAULT_SCORING
@@ -50,8 +51,8 @@ class QaProfile:
         used = [*level_dimensions(self.levels), *self.freshness_by, *self.frequencies_of]
         if unknown := [name for name in dict.fromkeys(used) if name not in self.facts.dimensions]:
             raise SchemaError(f"profile {self.name} uses {unknown}, which are not among its dimensions")
-        if not self.levels:
-            raise ValueError(f"profile {self.name} has no levels")
+        if self.compare_days and not self.levels:
+            raise ValueError(f"profile {self.name} has no levels to compare periods at")
         if self.week_ends_on not in WEEKDAYS:
             raise ValueError(f"the week must end on one of {WEEKDAYS}, not {self.week_ends_on!r}")
 
@@ -87,6 +88,8 @@ def quarantine_rows(facts: DataFrame, measures: Measures, output_folder: str) ->
 
 def _check_variation(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
     measures, levels, scoring = profile.facts.measures, profile.levels, profile.scoring
+    if not levels:
+        return
     buckets = materialize(bucket_sums(facts, profile.facts, levels, profile.bucket_days))
     scores = {
         f"scores_{name}": score_buckets(buckets, measures, {name: dimensions}, run_date, scoring)

@@ -31,6 +31,11 @@ def plan_score_panel(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.score_panel(_plans(spark, folder), allocation.Variation(SEED))
 
 
+def unvaried_score_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The score panel without variation, as the target line for the varied one."""
+    return allocation.score_panel(_plans(spark, folder), allocation.Variation(rates=(1, 1)))
+
+
 def allocate_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Each budget spread over its grid and weeks, without variation."""
     return allocation.allocate_budget(_plans(spark, folder))
@@ -41,6 +46,16 @@ def plan_dimension_grid(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.dimension_grid(_plans(spark, folder))
 
 
+def market_product_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's split over markets and products alone."""
+    return allocation.dimension_grid(_plans(spark, folder), ["market", "product"])
+
+
+def plan_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered and dated weeks of each plan."""
+    return allocation.expand_weeks(_plans(spark, folder)).select("plan_id", "week", "week_date")
+
+
 def derive_plan_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """What each plan's spend should buy per country and channel."""
     return allocation.planned_funnel(_plans(spark, folder))
@@ -56,6 +71,12 @@ def fit_channel_rates(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.fit_channel_rates(ad_facts(spark, folder), CHANNEL)
 
 
+def funnel_at_fitted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """What a thousand of spend buys in each country and channel, at the rates that delivery has shown."""
+    rates = fit_channel_rates(spark, folder).withColumn("spend", F.lit(1000.0))
+    return allocation.derive_funnel(rates, F.col("conversion_rate")).drop("training_rows", "conversion_rate")
+
+
 def resolve_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each plan's reporting range, completed from its period and the run date."""
     plans = _plans(spark, folder).fillna({"period_days": 30, "exclude_days": 1})
@@ -67,6 +88,19 @@ def resolve_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def default_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's reporting range under the house defaults: 30 days, ending yesterday."""
+    ranges = resolve_ranges(_plans(spark, folder), "report_from", "report_to", RUN_DATE)
+    return ranges.select("plan_id", "status", "range_start", "range_end", "day_diff")
+
+
+def weekly_request_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Those ranges in seven-day pieces, written as a reporting API wants them."""
+    chunks = split_ranges(default_date_ranges(spark, folder), "range_start", "range_end", 7)
+    ends = (F.date_format(end, "yyyyMMdd").alias(end) for end in ("chunk_start", "chunk_end"))
+    return chunks.select("plan_id", "chunk_number", *ends)
+
+
 def split_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each plan's reporting range in chunks, cut forwards and backwards."""
     plans = _plans(spark, folder)

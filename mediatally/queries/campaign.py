@@ -56,6 +56,11 @@ def audit_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     return errors
 
 
+def country_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The same audit without a report."""
+    return campaign.audit_country_codes(read_table(spark, folder, "web_analytics"), dictionaries(spark, folder))
+
+
 def blend_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the blend is matched, and how far it inflates impressions and sessions."""
     return campaign.audit_blend(*_clean_tables(spark, folder))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mediatally.operators import drive
+from mediatally.operators.records import flatten_json, wide_fields
 from mediatally.plans import drive as jobs
 from mediatally.queries.agency import DIRECT_LINK_PREFIX
-from mediatally.session import work_folder
+from mediatally.session import materialize, spread, work_folder
 from mediatally.sources.tables import read_table
 
 
@@ -24,6 +25,13 @@ def drive_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.take_inventory(_responses(spark, folder), work_folder(spark, "drive")).read("inventory")
 
 
+def shared_folder_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that lie in shared folders themselves, with their paths from the nearest shared folder."""
+    parsed = jobs.parse_once(_responses(spark, folder))
+    tops = drive.list_shares(parsed).where("download_url IS NULL").select("item_id").distinct()
+    return drive.file_inventory(drive.list_items(parsed), tops)
+
+
 def shared_folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file that each shared folder link gives access to."""
     parsed = jobs.parse_once(_responses(spark, folder))
@@ -49,5 +57,10 @@ def flatten_api_records(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.flatten_responses(_responses(spark, folder), work_folder(spark, "drive")).read("long")
 
 
+def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record and one column for every key that any record has."""
+    return wide_fields(materialize(flatten_json(spread(_responses(spark, folder), "response_id"), ["response_id"], "payload")))
+
+
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drive_responses")

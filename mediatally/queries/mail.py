@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mediatally.layouts import BUDGET_SHEET
 from mediatally.operators import mail
@@ -12,6 +13,8 @@ from mediatally.plans.mailbox import MailExport, export_flat
 from mediatally.session import work_folder
 from mediatally.sources.tables import read_table
 
+_NEWEST_BUDGET_MAIL = MessageSearch(has_attachments=True, subject=["budget overview"], newest=1)
+
 
 def search_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each mailbox's 20 newest delivery reports of December and early January."""
@@ -36,8 +39,8 @@ def save_matching_attachments(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_budget_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the workbooks in each mailbox's newest budget mail."""
-    search = MessageSearch(has_attachments=True, subject=["budget overview"], newest=1)
-    rows = _export(spark, folder).read_workbooks(read_table(spark, folder, "mail_attachments"), search, BUDGET_SHEET)
+    attachments = read_table(spark, folder, "mail_attachments")
+    rows = _export(spark, folder).read_workbooks(attachments, _NEWEST_BUDGET_MAIL, BUDGET_SHEET)
     return rows.select("mailbox", "message_id", "attachment_id", "row_number", *(each.name for each in BUDGET_SHEET.layout))
 
 
@@ -61,6 +64,27 @@ def delete_matching_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, folder).delete(search)
 
 
+def archive_newest_budget_mail(spark: SparkSession, folder: str) -> DataFrame:
+    """Move only each mailbox's three newest budget mails; returns the moves."""
+    moves = _export(spark, folder).move(MessageSearch(subject=["budget"], newest=3), "Archive")
+    return moves.select("message_id", "mailbox", "previous_folder_id", "folder_id")
+
+
+def delete_reports_without_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete delivery reports that came without an attachment, from every folder tree; returns what remains."""
+    export = _export(spark, folder)
+    export.delete(MessageSearch(folder=None, has_attachments=False, subject=["delivery", "report"]))
+    return export.messages.select("message_id", "folder_id", "received_time", "subject")
+
+
+def extract_attachments(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and digest of the decoded workbooks in each mailbox's newest budget mail, without saving them."""
+    found = _export(spark, folder).search(_NEWEST_BUDGET_MAIL)
+    files = mail.matching_attachments(found, read_table(spark, folder, "mail_attachments"), ["budget", ".xlsx"])
+    digests = {"byte_count": F.octet_length("content").cast("bigint"), "content_sha256": F.sha2("content", 256)}
+    return files.withColumns(digests).drop("content")
+
+
 def folder_descendants(spark: SparkSession, folder: str) -> DataFrame:
     """Every folder that a walk from the top reaches and that is not known to be empty."""
     return mail.folder_descendants(read_table(spark, folder, "mail_folders"))

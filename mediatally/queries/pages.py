@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mediatally.operators import pages
 from mediatally.operators.pages import Selector
 from mediatally.operators.rows import stack
-from mediatally.plans.gallery import harvest_images
+from mediatally.plans.gallery import harvest_images, name_images
 from mediatally.queries.agency import RESULT_CARDS
 from mediatally.session import spread, work_folder
 from mediatally.sources.tables import read_table
@@ -39,3 +39,9 @@ def gallery_image_harvest(spark: SparkSession, folder: str) -> DataFrame:
         *("page_id", "card_number", "title", "link", "base_name", "file_name"),
         *("status", "image_url", "byte_count", "content_sha256"),
     )
+
+
+def image_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The file name, title and link of every card's image, without saving anything."""
+    named = name_images(read_table(spark, folder, "gallery_pages"), ["page_id"], RESULT_CARDS)
+    return named.select("file_name", "title", "link")
