@@ -1,6 +1,7 @@
 """Normalising and classifying labels. Every keyword is a literal substring, never a pattern."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -20,7 +21,8 @@ def first_case(cases: Iterable[tuple[Column, Column | str]], default: Column | s
 
 def strip_trailing(text: Column | str, characters: str) -> Column:
     """Remove all of the characters from the end of the text."""
-    return F.rtrim(column(text), F.lit(characters))
+    one = f"[{re.escape(characters)}]"
+    return F.regexp_replace(column(text), rf"(?<!{one}){one}++\z", "")
 
 
 def title_case(text: Column | str) -> Column:

@@ -25,7 +25,7 @@ _RECENCY = ("fetched_at", "response_id")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Parse each payload once into its ``records``: the objects with an id in its ``value`` list, or itself.
+    """Parse each payload once into ``records``: the entries of its ``value`` list, or itself. Only those with an id count.
 
     Payloads that are errors or not JSON get a ``reason`` and keep their text; all others lose it.
     """
@@ -33,11 +33,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     wrapped = "try_cast(try_parse_json(concat('[', payload, ']')) AS array<variant>)"
     listed = "coalesce(try_variant_get(_json, '$.value', 'array<variant>'), array(_json))"
     reason = """CASE WHEN _json IS NULL THEN 'not JSON'
-        WHEN size(records) = 0 AND try_variant_get(_json, '$.error') IS NOT NULL THEN 'error answer' END"""
+        WHEN array_max(records.id) IS NULL AND try_variant_get(_json, '$.error') IS NOT NULL THEN 'error answer' END"""
     return (
         responses.withColumn("_values", F.expr(wrapped))
         .withColumn("_json", F.expr("IF(size(_values) = 1, _values[0], NULL)"))
-        .withColumn("records", F.expr(f"filter(try_cast({listed} AS array<{RECORD_SCHEMA}>), r -> r.id IS NOT NULL)"))
+        .withColumn("records", F.expr(f"try_cast({listed} AS array<{RECORD_SCHEMA}>)"))
         .withColumn("reason", F.expr(reason))
         .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
         .drop("_values", "_json")
@@ -171,7 +171,7 @@ def shared_link_files(links: DataFrame, shares: DataFrame) -> DataFrame:
 def _records(parsed: DataFrame) -> DataFrame:
     # An outer explode keeps Spark from adding a filter that would parse every payload a second time.
     exploded = parsed.selectExpr("share_token", *_RECENCY, "explode_outer(records) AS _record")
-    return exploded.where("_record IS NOT NULL").select("share_token", *_RECENCY, "_record.*")
+    return exploded.where("_record.id IS NOT NULL").select("share_token", *_RECENCY, "_record.*")
 
 
 def _latest(records: DataFrame, key: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Elements and repeated cards of stored web pages.
 
-Real pages are not well-formed XML, so Spark's own functions cannot read them. Each task scans its pages once with the
-standard library's tolerant tokenizer, for all selectors together, and builds no document tree.
+Real pages are not well-formed XML, so Spark's own functions cannot read them. Each task scans the tags of its pages
+once, for all selectors together. It builds no document tree, and reads attributes and text only where they are wanted.
 """
 
 import re
-from bisect import bisect_right
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,22 @@ from mediatally.functions.files import decode_base64, name_from_title
 from mediatally.operators.rows import all_set
 from mediatally.schema import quoted
 
-# HTML elements that never have content, and those whose content is not text to be read.
+# The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CODE_TAGS = ("script", "style")
-_CLASS_WORD = re.compile(r"[^ \t\n\f\r]+")
+
+_IN_TAG = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        !-- (?: -?> | .*? (?: --!?> | \Z ) )                                      # a comment
+      | (script|style) (?=[\s/>]) .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )        # code, with all that it holds
+      | (?P<end>/)? (?P<tag>[a-z][^\s/>]*+) (?P<attributes>{_IN_TAG}) (?: > | \Z )  # a tag
+      | [!?/] [^>]*+ >?                                                           # a declaration or stray markup
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_SELF_CLOSING = ("/", " /", '"/', "'/")
+_CLASS_WORD = re.compile(r"\S+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -57,10 +69,9 @@ def extract_elements(pages: DataFrame, keys: Sequence[str], selectors: Mapping[s
     """One row per element of ``html`` and named selector that it fits, numbered per page and selector."""
 
     def elements(html: str) -> Iterator[tuple]:
-        page = _PageScan(html, list(selectors.values()))
-        for name, matches in zip(selectors, page.matches):
+        for name, matches in zip(selectors, _scan(html, list(selectors.values()))):
             for number, match in enumerate(matches, 1):
-                yield name, number, match.attribute, page.text_of(match)
+                yield name, number, match.attribute, match.text_in(html)
 
     added = "selector string, match_number int, attribute_value string, element_text string"
     return expand_rows(pages.where(all_set(["html"])), keys, ["html"], elements, added)
@@ -72,11 +83,10 @@ def extract_cards(pages: DataFrame, keys: Sequence[str], layout: CardLayout) ->
     text_count = len(layout.texts)
 
     def cards(html: str) -> Iterator[tuple]:
-        page = _PageScan(html, selectors)
-        containers, *fields = page.matches
+        containers, *fields = _scan(html, selectors)
         for number, card in enumerate(containers, 1):
             found = [card.first_inside(matches) for matches in fields]
-            texts = (match and page.text_of(match) for match in found[:text_count])
+            texts = (match and match.text_in(html) for match in found[:text_count])
             yield number, *texts, *(match and match.attribute for match in found[text_count:])
 
     added = ", ".join(["card_number int", *(f"{name} string" for name in quoted([*layout.texts, *layout.attributes]))])
@@ -90,7 +100,7 @@ def card_images(cards: DataFrame) -> DataFrame:
     """
     source = F.col("image_src")
     inline = source.contains("data:image")
-    encoded = F.trim(F.substring_index(source, ",", -1), F.lit(" \t\n\v\f\r"))
+    encoded = F.btrim(F.substring_index(source, ",", -1), F.lit(" \t\n\v\f\r"))
     images = cards.where(all_set(["title", "link", "image_src"])).withColumns(
         {
             "base_name": name_from_title("title", ".png"),
@@ -104,67 +114,58 @@ def card_images(cards: DataFrame) -> DataFrame:
 
 @dataclass
 class _Match:
-    """An element that fits a selector. Its extent is counted in start tags, its text in pieces of the page's text."""
+    """An element that fits a selector: where its tag begins, and where its content begins and ends."""
 
     attribute: str | None
-    first_tag: int
-    first_piece: int
-    last_tag: int = 0
-    end_piece: int = 0
+    tag_start: int
+    start: int
+    end: int
 
     def first_inside(self, matches: Sequence["_Match"]) -> "_Match | None":
-        at = bisect_right(matches, self.first_tag, key=lambda match: match.first_tag)
-        return matches[at] if at < len(matches) and matches[at].first_tag <= self.last_tag else None
+        at = bisect_left(matches, self.start, key=lambda match: match.tag_start)
+        return matches[at] if at < len(matches) and matches[at].tag_start < self.end else None
 
+    def text_in(self, html: str) -> str:
+        return "".join(map(unescape, _MARKUP.split(html[self.start : self.end])[:: _MARKUP.groups + 1]))
 
-class _PageScan(HTMLParser):
-    """The matches of each selector in document order. Unclosed elements end with their parent or the page."""
 
-    def __init__(self, html: str, selectors: Sequence[Selector]) -> None:
-        super().__init__()
-        self.matches: list[list[_Match]] = [[] for _ in selectors]
-        self._selectors = list(zip(selectors, self.matches))
-        self._pieces: list[str] = []
-        self._tags_seen = 0
-        self._open: list[tuple[str, list[_Match]]] = []
-        self._open_counts: Counter[str] = Counter()
-        self.feed(html)
-        self.close()
-        while self._open:
-            self._close_innermost()
-
-    def text_of(self, match: _Match) -> str:
-        return "".join(self._pieces[match.first_piece : match.end_piece])
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._tags_seen += 1
-        started = []
-        for selector, matches in self._selectors:
-            if selector.tag == tag:
-                value = next((value or "" for name, value in attrs if name == selector.attribute), None)
-                if selector.attribute is None or (value is not None and selector.accepts(value)):
-                    started.append(_Match(value, self._tags_seen, len(self._pieces)))
-                    matches.append(started[-1])
-        self._open.append((tag, started))
-        self._open_counts[tag] += 1
-        if tag in _VOID_TAGS:
-            self._close_innermost()
-
-    def handle_endtag(self, tag: str) -> None:
-        while self._open_counts[tag] and self._close_innermost() != tag:
-            pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._open or self._open[-1][0] not in _CODE_TAGS:
-            self._pieces.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment; the tokenizer would raise an error for most such sections."""
-        return self.parse_bogus_comment(i, report)
-
-    def _close_innermost(self) -> str:
-        tag, matches = self._open.pop()
-        self._open_counts[tag] -= 1
-        for match in matches:
-            match.last_tag, match.end_piece = self._tags_seen, len(self._pieces)
-        return tag
+def _scan(html: str, selectors: Sequence[Selector]) -> list[list[_Match]]:
+    """The matches of each selector in document order. Unclosed elements end with their parent or the page."""
+    found: list[list[_Match]] = [[] for _ in selectors]
+    wanted = {selector.tag for selector in selectors}
+    open_elements: list[tuple[str, Sequence[_Match]]] = []
+    open_counts: dict[str, int] = defaultdict(int)
+    for markup in _MARKUP.finditer(html):
+        _, is_end, tag, attributes = markup.groups()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if is_end:
+            closed = None
+            while open_counts[tag] and closed != tag:
+                closed, matches = open_elements.pop()
+                open_counts[closed] -= 1
+                for match in matches:
+                    match.end = markup.start()
+            continue
+        is_empty = tag in _VOID_TAGS or attributes[-2:] in _SELF_CLOSING
+        matches = []
+        for index, value in _fitting(selectors, tag, attributes) if tag in wanted else ():
+            matches.append(_Match(value, markup.start(), markup.end(), markup.end() if is_empty else len(html)))
+            found[index].append(matches[-1])
+        if not is_empty:
+            open_elements.append((tag, matches))
+            open_counts[tag] += 1
+    return found
+
+
+def _fitting(selectors: Sequence[Selector], tag: str, attributes: str) -> Iterator[tuple[int, str | None]]:
+    """The index of each selector that a start tag fits, with the value of the attribute that it names."""
+    values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    for index, selector in enumerate(selectors):
+        if selector.tag != tag:
+            continue
+        if selector.attribute is None:
+            yield index, None
+        elif selector.attribute in values and selector.accepts(value := unescape(values[selector.attribute])):
+            yield index, value

@@ -1,9 +1,8 @@
-"""Exact profiles of a table: value counts, summary statistics, correlations and samples for charts."""
+"""Exact profiles of a table: value counts, summary statistics and samples for charts."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediatally.functions.dates import day_span
@@ -16,9 +15,6 @@ from mediatally.schema import quote, quoted
 NULL_LABEL = "* NULL *"
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Each pair keeps 15 running values, and Spark compiles an aggregation of up to 100.
-_PAIRS_PER_BLOCK = 6
-
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the rows of each non-null value of each column; ``position`` 1 is the most frequent."""
@@ -67,49 +63,6 @@ def _exact_quartiles(rows: DataFrame, columns: Sequence[str], summary: DataFrame
     return sized.groupBy("column_name", "value_count").agg(*quartiles).drop("value_count")
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
-    """The Pearson correlation of every ordered pair of columns over the rows where both are set.
-
-    It is null where either column is constant on those rows. One aggregation over all pairs would be too wide to be
-    compiled, so each row is visited once per small block of pairs instead.
-    """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    slots = range(min(_PAIRS_PER_BLOCK, len(pairs)))
-    sides = {side: f"array({', '.join(str(pair[at]) for pair in pairs)})" for at, side in enumerate("xy")}
-    blocks = rows.selectExpr(f"array({', '.join(f'double({name})' for name in quoted(columns))}) AS _row").selectExpr(
-        "_row", f"explode(sequence(0, {len(pairs) - 1}, {len(slots)})) AS _block"
-    )
-    paired = blocks.selectExpr(
-        "_block",
-        *(f"_row[get({lookup}, _block + {slot})] AS {side}{slot}" for slot in slots for side, lookup in sides.items()),
-    )
-    summed = paired.groupBy("_block").agg(F.array(*(F.expr(_pearson(f"x{at}", f"y{at}")) for at in slots)).alias("_all"))
-    found = summed.selectExpr("_block", "posexplode(_all) AS (_slot, _pair)").selectExpr("_block + _slot AS _at", "_pair.*")
-
-    def name(side: str) -> Column:
-        return F.lit(list(columns))[F.expr(f"{sides[side]}[_at]")]
-
-    both_ways = F.array_distinct(F.array(F.array(name("x"), name("y")), F.array(name("y"), name("x"))))
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS _at")
-    return (
-        every_pair.join(found, "_at", "left")
-        .withColumn("_names", F.explode(both_ways))
-        .selectExpr(
-            *("_names[0] AS column_x", "_names[1] AS column_y", "coalesce(pair_count, 0) AS pair_count"),
-            f"bround(correlation, {decimals:d}) + 0 AS correlation",
-        )
-    )
-
-
-def _pearson(x: str, y: str) -> str:
-    """SQL for the row count and correlation of two columns. Constancy is judged by the extremes, which are exact."""
-    varies = " AND ".join(
-        f"min(IF({other} IS NULL, NULL, {own})) < max(IF({other} IS NULL, NULL, {own}))" for own, other in ((x, y), (y, x))
-    )
-    value = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
-    return f"named_struct('pair_count', regr_count({y}, {x}), 'correlation', IF({varies}, {value}, NULL))"
-
-
 def sample_groups(rows: DataFrame, group: str, size: int, seed: int, count_name: str = "group_rows") -> DataFrame:
     """Draw ``size`` rows of each group uniformly without replacement, and add the group's row count.
 

@@ -37,12 +37,12 @@ def number_rows(
     shifts = pieces.select(
         "_slice",
         *quoted(groups),
-        (_weight_of_earlier_slices(groups) + 1 - F.col("_first")).alias("_shift"),
+        (_weight_of_earlier_slices(groups) + 1 - F.col("_first")).alias(name),
         *([F.sum("_weight").over(_group(groups)).alias(size_name)] if size_name else []),
     )
     # Without groups there is one shift per slice.
     shifted = join_null_safe(sliced, shifts if groups else F.broadcast(shifts), ["_slice", *groups])
-    return shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop("_slice", "_row", "_shift")
+    return shifted.withColumn(name, column(name) + F.col("_row")).drop("_slice", "_row")
 
 
 def running_total(rows: DataFrame, groups: Sequence[str], order: Order, weight: str, name: str) -> DataFrame:

@@ -57,12 +57,13 @@ def wide_fields(records: DataFrame, max_columns: int = 5_000) -> DataFrame:
         raise SchemaError(f"the records have over {max_columns} different fields; keep them in long form")
     seen = Counter(key.lower() for key in keys)
     columns = []
-    for name in names:
+    for position, name in enumerate(names):
         seen[name.lower()] += 1
         count = seen[name.lower()]
-        columns.append(F.col("_fields")[name].alias(name if count == 1 else f"{name}#{count}"))
-    fields = F.map_from_arrays("leaves.field_name", "leaves.field_value")
-    return records.where("reason IS NULL").withColumn("_fields", fields).select(*quoted(keys), *columns)
+        columns.append(f"_values[{position}] AS {quote(name if count == 1 else f'{name}#{count}')}")
+    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("_fields")[name])
+    mapped = records.where("reason IS NULL").withColumn("_fields", F.map_from_arrays("leaves.field_name", "leaves.field_value"))
+    return mapped.withColumn("_values", values).selectExpr(*quoted(keys), *columns)
 
 
 def _struct_leaves(struct: StructType, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], DataType]]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from mediatally.facts import FactSpec
 from mediatally.operators.aggregate import sum_by, unpivot_metrics
-from mediatally.operators.profiling import correlation_matrix, describe_numeric, value_counts
+from mediatally.operators.correlation import correlation_matrix
+from mediatally.operators.profiling import describe_numeric, value_counts
 from mediatally.operators.ranking import listed_order, number_rows
 from mediatally.schema import column, quoted, require_columns
 from mediatally.session import run_together

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mediatally.functions.dates import week_start
-from mediatally.operators import profiling, sketches
+from mediatally.operators import correlation, profiling, sketches
 from mediatally.operators.rows import all_set
 from mediatally.plans.exploration import explore
 from mediatally.queries.agency import ALL_MEASURES, BASIC_MEASURES, DIMENSIONS, ad_facts
@@ -22,7 +22,7 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of measures."""
-    return profiling.correlation_matrix(ad_facts(spark, folder), ALL_MEASURES.names)
+    return correlation.correlation_matrix(ad_facts(spark, folder), ALL_MEASURES.names)
 
 
 def scatter_sample(spark: SparkSession, folder: str) -> DataFrame:

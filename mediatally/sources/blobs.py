@@ -15,6 +15,7 @@ from mediatally.sources.storage import Folder
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Spark and Hadoop readers skip folders whose names begin with an underscore.
 _DRAFTS = "_drafts"
+_TASKS_PER_CORE = 2
 
 
 class FileWriter:
@@ -82,4 +83,5 @@ def save_files(files: DataFrame, folder: str, path: str = "saved_path", content:
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The non-empty files at any depth below a folder, as ``path`` and ``content``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select("path", "content")
+    # Left alone, Spark makes a task of every few dozen small files, and starting tasks outweighs reading them.
+    return reader.load(folder).select("path", "content").coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

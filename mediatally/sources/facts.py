@@ -107,4 +107,4 @@ class WorkbookFacts:
         """Sum all workbooks, whatever their dates."""
         sheets = [Sheet(self.layout, self.sheet)]
         unpacked = materialize(unpack_workbooks(read_files(spark, self.folder), sheets))
-        return Extract(daily_sums(sheet_rows(unpacked, sheets), spec), skipped_workbooks(unpacked))
+        return Extract(daily_sums(sheet_rows(unpacked), spec), skipped_workbooks(unpacked))

@@ -1,19 +1,20 @@
-"""Many workbooks as one table. Tasks unpack the files; types are applied by Spark."""
+"""Many workbooks as one table, each opened once inside a task."""
 
 import datetime as dt
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mediatally.batches import expand_rows
-from mediatally.layouts import DIGITS, Field, Sheet
+from mediatally.layouts import DIGITS, Sheet
 from mediatally.schema import quote, quoted
 from mediatally.sources import xlsx
 
 # A date cell holds the number of days since this one.
 _DAY_ZERO = dt.date(1899, 12, 30)
-_CELL_COLUMNS = "sheet int, row_number int, cells array<struct<kind: string, value: string>>, reason string"
+_SPARK_TYPES = {"string": "string", DIGITS: "string", "bigint": "bigint", "double": "double", "date": "date"}
 
 
 class _UnusableWorkbook(Exception):
@@ -21,55 +22,52 @@ class _UnusableWorkbook(Exception):
 
 
 def unpack_workbooks(files: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """Open the workbook in each row's ``content`` once for all the sheets; the other columns are kept.
+    """Read all the sheets from the workbook in each row's ``content``; the other columns are kept.
 
     A workbook gives either all its rows or one row with a ``reason``. Store the result, then take it apart with
     ``sheet_rows`` and ``skipped_workbooks``.
     """
     keys = [name for name in files.columns if name != "content"]
-    return expand_rows(files, keys, ["content"], partial(_unpack, sheets=tuple(sheets)), _CELL_COLUMNS)
+    slots = ", ".join(f"sheet_{position}: {_row_type(sheet)}" for position, sheet in enumerate(sheets))
+    added = f"row_number int, cells struct<{slots}>, reason string"
+    return expand_rows(files, keys, ["content"], partial(_unpack, sheets=tuple(sheets)), added)
 
 
-def sheet_rows(unpacked: DataFrame, sheets: Sequence[Sheet], position: int = 0) -> DataFrame:
-    """The typed rows of one of the sheets, with their own ``row_number``. A cell of the wrong kind gives null."""
-    values = [f"{_typed(index, field)} AS {quote(field.name)}" for index, field in enumerate(sheets[position].layout)]
-    keys = unpacked.drop("sheet", "cells", "reason").columns
-    return unpacked.where(unpacked["sheet"] == position).selectExpr(*quoted(keys), *values)
+def sheet_rows(unpacked: DataFrame, position: int = 0) -> DataFrame:
+    """The rows of one of the sheets, with the sheet's own ``row_number``."""
+    cells = f"cells.sheet_{position:d}"
+    return unpacked.where(f"{cells} IS NOT NULL").select(*quoted(unpacked.drop("cells", "reason").columns), f"{cells}.*")
 
 
 def skipped_workbooks(unpacked: DataFrame) -> DataFrame:
     """The files that gave no rows because something is wrong with them, with the ``reason``."""
-    return unpacked.where("reason IS NOT NULL").drop("sheet", "row_number", "cells")
+    return unpacked.where("reason IS NOT NULL").drop("row_number", "cells")
 
 
-def _typed(index: int, field: Field) -> str:
-    text, number = (f"IF(cells[{index}].kind = '{kind}', cells[{index}].value, NULL)" for kind in (xlsx.TEXT, xlsx.NUMBER))
-    # Reading the digits directly keeps ids that a double would round; anything else loses its fraction.
-    whole = f"coalesce(try_cast({number} AS bigint), try_cast(try_cast({number} AS double) AS bigint))"
-    if field.type == "string":
-        return text
-    if field.type == DIGITS:
-        return f"coalesce({text}, string({whole}))"
-    if field.type == "date":
-        first, last = (dt.date.min - _DAY_ZERO).days, (dt.date.max - _DAY_ZERO).days
-        return f"IF({whole} BETWEEN {first} AND {last}, date_add(DATE '{_DAY_ZERO}', int({whole})), NULL)"
-    return f"try_cast({whole if field.type in ('int', 'bigint') else number} AS {field.type})"
+def _row_type(sheet: Sheet) -> str:
+    if unknown := [field.type for field in sheet.layout if field.type not in _SPARK_TYPES]:
+        raise ValueError(f"cells cannot be read as {unknown}; choose from {list(_SPARK_TYPES)}")
+    return f"struct<{', '.join(f'{quote(field.name)}: {_SPARK_TYPES[field.type]}' for field in sheet.layout)}>"
 
 
 def _unpack(content: bytes | None, sheets: Sequence[Sheet]) -> list[tuple]:
     """All wanted rows of one workbook. The format limits a sheet to about a million rows."""
     if content is None:
-        return [(None, None, None, "no readable content")]
+        return [(None, None, "no readable content")]
     try:
         workbook = xlsx.Workbook(content)
-        return [(index, *row, None) for index, sheet in enumerate(sheets) for row in _wanted_cells(workbook, sheet)]
+        return [
+            (number, tuple(values if slot == position else None for slot in range(len(sheets))), None)
+            for position, sheet in enumerate(sheets)
+            for number, values in _wanted_values(workbook, sheet)
+        ]
     except _UnusableWorkbook as problem:
-        return [(None, None, None, str(problem))]
+        return [(None, None, str(problem))]
     except xlsx.DAMAGE as problem:
-        return [(None, None, None, f"not a workbook: {problem}")]
+        return [(None, None, f"not a workbook: {problem}")]
 
 
-def _wanted_cells(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int, list[xlsx.Cell | None]]]:
+def _wanted_values(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int, tuple]]:
     name = next(iter(workbook.sheets), None) if sheet.name is None else sheet.name
     if name not in workbook.sheets:
         raise _UnusableWorkbook(f"missing sheet: {name}")
@@ -78,7 +76,25 @@ def _wanted_cells(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int,
         if number == 1:
             positions = {text: at for at, (kind, text) in sorted(cells.items(), reverse=True) if kind == xlsx.TEXT}
         else:
-            yield number, [cells.get(positions.get(field.header)) for field in sheet.layout]
+            yield number, tuple(_value(cells.get(positions.get(field.header)), field.type) for field in sheet.layout)
     missing = [field.header for field in sheet.layout if field.header not in positions]
     if missing and sheet.headers_required:
         raise _UnusableWorkbook(f"missing headers in {name}: {', '.join(missing)}")
+
+
+def _value(cell: xlsx.Cell | None, wanted: str) -> str | int | float | dt.date | None:
+    """A cell as the wanted type. Dates and counts lose any fraction; a cell of the wrong kind or size gives null."""
+    kind, text = cell or (xlsx.OTHER, "")
+    if kind != xlsx.NUMBER or wanted == "string":
+        return text if kind == xlsx.TEXT and wanted in ("string", DIGITS) else None
+    try:
+        if wanted == "double":
+            return number if math.isfinite(number := float(text)) else None
+        whole = int(text) if text.lstrip("-").isdigit() else int(float(text))
+        if wanted == "date":
+            return _DAY_ZERO + dt.timedelta(whole)
+    except (ValueError, OverflowError):
+        return None
+    if wanted == DIGITS:
+        return str(whole)
+    return whole if whole.bit_length() < 64 else None
