@@ -22,13 +22,14 @@ def expand_rows(
     The result has the ``keep`` columns, which never become Python objects, and then the columns declared in
     ``added``. Only those and the inputs are read from the source, and output is passed on in bounded batches.
     """
-    keep, inputs = list(keep), list(inputs)
+    read = list(dict.fromkeys([*keep, *inputs]))
+    kept_at, inputs_at = [read.index(name) for name in keep], [read.index(name) for name in inputs]
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields).types
     names = [*keep, *new_fields.names]
 
     def results(batch: pa.RecordBatch) -> Iterator[tuple[Any, ...]]:
-        for position, values in enumerate(zip(*(batch[name] for name in inputs))):
+        for position, values in enumerate(zip(*map(batch.column, inputs_at))):
             for result in expand(*(value.as_py() for value in values)):
                 yield position, *result
 
@@ -38,8 +39,9 @@ def expand_rows(
             while chunk := list(islice(pending, _ROWS_PER_BATCH)):
                 positions, *columns = zip(*chunk)
                 origins = pa.array(positions, pa.int32())
-                kept = [batch[name].take(origins) for name in keep]
+                kept = [batch.column(at).take(origins) for at in kept_at]
                 yield pa.record_batch([*kept, *map(pa.array, columns, new_types)], names)
 
-    schema = StructType([*(rows.schema[name] for name in keep), *new_fields])
-    return rows.select(*quoted(dict.fromkeys([*keep, *inputs]))).mapInArrow(run, schema)
+    # Columns go in under their positions, because mapInArrow misreads names that hold a dot.
+    numbered = rows.selectExpr(*(f"{name} AS c{at}" for at, name in enumerate(quoted(read))))
+    return numbered.mapInArrow(run, StructType([*(rows.schema[name] for name in keep), *new_fields]))

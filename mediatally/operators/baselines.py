@@ -77,13 +77,17 @@ def forecast_days(
 
 
 def _with_weekday_factors(days: DataFrame, date: str, series: Sequence[str], cutoff: dt.date) -> DataFrame:
-    """How each weekday of a series compares with the typical day of its week, pulled towards 1 while weeks are few."""
+    """How each weekday of a series compares with the typical day of its week, as the median over the weeks.
+
+    A neutral factor of 1 takes part in that median, so that a spike is outvoted even with only two weeks of history.
+    """
     week = Window.partitionBy(*quoted(series), "_week")
     weekday = Window.partitionBy(*quoted(series), "_weekday")
     calendar = {"_week": F.ceil(F.datediff(F.lit(cutoff), column(date)) / 7), "_weekday": F.dayofweek(column(date))}
     relative = days.withColumns(calendar).withColumn("_relative", ratio("_seen", F.median("_seen").over(week)))
-    weeks, typical = F.count("_relative").over(weekday), F.coalesce(F.median("_relative").over(weekday), F.lit(1.0))
-    return relative.withColumn("_factor", F.greatest((typical * weeks + 1) / (weeks + 1), F.lit(_LEAST_WEEKDAY_FACTOR)))
+    votes = relative.withColumn("_votes", F.sort_array(F.array_append(F.collect_list("_relative").over(weekday), 1.0)))
+    median = F.expr("(_votes[(size(_votes) - 1) >> 1] + _votes[size(_votes) >> 1]) / 2")
+    return votes.withColumn("_factor", F.greatest(median, F.lit(_LEAST_WEEKDAY_FACTOR)))
 
 
 def _slope(y: str, x: str) -> Column:

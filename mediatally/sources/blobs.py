@@ -21,10 +21,8 @@ _TASKS_PER_CORE = 2
 class FileWriter:
     """Writes files below one folder from inside a task. A file appears whole or not at all, so tasks can be retried."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        target = Folder(spark, folder)
-        target.create()
-        self._uri = target.uri
+    def __init__(self, folder_uri: str) -> None:
+        self._uri = folder_uri
         self._opened: tuple[fs.FileSystem, str] | None = None
         self._folders: set[str] = set()
 
@@ -67,7 +65,7 @@ def save_files(files: DataFrame, folder: str, path: str = "saved_path", content:
     The result has ``byte_count`` and ``content_sha256``, both null for rows without content. The files are written
     when the result is computed, so store it; computing it again writes the same files again.
     """
-    writer = FileWriter(files.sparkSession, folder)
+    writer = FileWriter(Folder(files.sparkSession, folder).create().uri)
 
     def save(relative_path: str, payload: bytes | None) -> Iterator[tuple]:
         if payload is None:

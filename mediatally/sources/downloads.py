@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from mediatally.batches import expand_rows
 from mediatally.schema import quote
 from mediatally.sources.blobs import FileWriter
+from mediatally.sources.storage import Folder
 
 Fetch = Callable[[str], bytes]
 
@@ -43,7 +44,7 @@ def download_files(
     of the ``pauses``; lasting ones fill ``error`` and do not stop the job. Files that are already there are not
     fetched again, so a stopped job resumes. Downloads happen when the result is computed, so store it.
     """
-    writer = FileWriter(manifest.sparkSession, folder)
+    writer = FileWriter(Folder(manifest.sparkSession, folder).create().uri)
 
     def download(address: str | None, relative_path: str) -> Iterator[tuple]:
         if not writer.exists(relative_path):

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ class Report:
 
     @classmethod
     def start(cls, spark: SparkSession, folder: str, prefix: str, run_time: dt.datetime | None = None) -> "Report":
-        """Begin a report below a folder, named by the prefix and the run time, by default the present in UTC."""
-        report = cls(spark, f"{folder}/{prefix}_{run_time or dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}")
-        if report._folder.exists():
-            raise FileExistsError(f"{report.path} already exists; give this run its own run time")
-        return report
+        """Begin a report below a folder, named by the prefix and the run time, by default the present in UTC.
+
+        An earlier attempt with the same name, complete or not, is left alone; this one then gets a number.
+        """
+        name = f"{prefix}_{run_time or dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}"
+        names = chain([name], (f"{name}_{attempt}" for attempt in count(2)))
+        return cls(spark, f"{folder}/{next(filterfalse(Folder(spark, folder).exists, names))}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Report":

@@ -20,9 +20,10 @@ class Folder:
         """The full address, with the cluster's default file system filled in."""
         return self._files.makeQualified(self._locate("")).toUri().toASCIIString()
 
-    def create(self) -> None:
+    def create(self) -> "Folder":
         """Make the folder unless it exists."""
         self._files.mkdirs(self._locate(""))
+        return self
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry below it, exists."""

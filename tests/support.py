@@ -1,11 +1,15 @@
-"""Comparing results, and reading the test tables without Spark."""
+"""Comparing results, stopping jobs midway, and reading the test tables without Spark."""
 
 import math
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
+from mediatally.sources.storage import Folder
+
 
 @cache
 def database(folder):
@@ -48,6 +52,24 @@ def evaluate(spark, function, values, schema="x string"):
     return [row[0] for row in frame.select(function(*frame.columns)).collect()]
 
 
+def failing(frame):
+    """The same rows, in a job that fails once its last task runs."""
+    last = frame.rdd.getNumPartitions() - 1
+    return frame.where(f"assert_true(spark_partition_id() < {last}, 'stopped midway') IS NULL")
+
+
+def stop_before_update(number):
+    """While active, the given table update and all later ones stop after writing their data, before publishing it."""
+    updates, publish = count(1), Folder.publish_json
+
+    def publish_or_stop(*arguments):
+        if next(updates) >= number:
+            raise InterruptedError
+        publish(*arguments)
+
+    return patch.object(Folder, "publish_json", publish_or_stop)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
