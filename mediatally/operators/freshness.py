@@ -11,12 +11,16 @@ from mediatally.functions.dates import day_span, last_week_end
 from mediatally.functions.media import broken_funnel_rules
 from mediatally.operators.aggregate import daily_sums, date_coverage
 from mediatally.operators.rows import all_set
-from mediatally.schema import column, quoted
+from mediatally.schema import quoted
 
 
-def days_behind(rows: DataFrame, date: str) -> Column:
-    """The days from a group's ``max_date`` to the latest date of the given rows."""
-    return F.datediff(rows.agg(F.max(column(date))).scalar(), "max_date")
+def days_behind(coverage: DataFrame) -> Column:
+    """The days from a group's ``max_date`` to the greatest of all groups.
+
+    The subquery asks for the whole freshest row, so that it shares the main query's shuffle instead of scanning again.
+    """
+    freshest = coverage.agg(F.max_by(F.struct("*"), "max_date")["max_date"])
+    return F.datediff(freshest.scalar(), "max_date")
 
 
 def freshness_status(coverage: DataFrame, run_date: dt.date, week_ends_on: str = "Sat") -> DataFrame:
@@ -28,7 +32,7 @@ def freshness_status(coverage: DataFrame, run_date: dt.date, week_ends_on: str =
         .otherwise(_missing(F.datediff(week_end, last)))
     )
     against_freshest = F.when(F.col("days_behind") == 0, "updated").otherwise(_missing(F.col("days_behind")))
-    return coverage.withColumn("days_behind", days_behind(coverage, "max_date")).withColumns(
+    return coverage.withColumn("days_behind", days_behind(coverage)).withColumns(
         {"vs_last_week_end": against_week_end, "vs_max_date": against_freshest}
     )
 
@@ -55,7 +59,7 @@ def series_health(facts: DataFrame, spec: FactSpec) -> DataFrame:
         "max_date",
         "active_days",
         (day_span("min_date", "max_date") - F.col("active_days")).alias("gap_days"),
-        days_behind(facts.where(all_set(spec.keys)), spec.date).alias("days_behind"),
+        days_behind(coverage).alias("days_behind"),
         "invalid_days",
     )
 

@@ -23,10 +23,16 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(counts, ["column_name"], [F.desc("row_count"), "column_value"])
 
 
-def frequency_profile(rows: DataFrame, date: str, columns: Sequence[str]) -> DataFrame:
-    """How often and over which dates each value of each column occurs. The rarest comes first, which exposes typos."""
+def frequency_profile(
+    rows: DataFrame, date: str, columns: Sequence[str], null_label: str | None = NULL_LABEL
+) -> DataFrame:
+    """How often and over which dates each value of each column occurs. The rarest comes first, which exposes typos.
+
+    Null is counted under ``null_label``, or as a value of its own without one.
+    """
     keys = ["variable_name", "variable_value"]
-    values = unpivot_as(rows, [date], columns, "string", *keys).fillna({"variable_value": NULL_LABEL})
+    labelled = F.coalesce("variable_value", F.lit(null_label))
+    values = unpivot_as(rows, [date], columns, "string", *keys).withColumn("variable_value", labelled)
     counts = date_coverage(values, date, keys, F.count("*").alias("row_count"))
     return number_rows(counts, ["variable_name"], ["row_count", "variable_value"]).select(
         *(*keys, "row_count", "min_date", "max_date"),

@@ -43,8 +43,9 @@ class RestatedFeeds:
     def merge_by_month(self, feeds: Sequence[Feed]) -> None:
         """Merge a long history with one update per calendar month of fetches."""
         fetches, month = self._sum_fetches(feeds), F.trunc(F.col("fetched_at").cast("date"), "month")
-        for (first_day,) in sorted(fetches.select(month).distinct().collect()):
-            self.table.merge(fetches.where(month == first_day), latest_fetches)
+        first_days = sorted(row[0] for row in fetches.select(month).distinct().collect())
+        for batch in [fetches.where(month == first_day) for first_day in first_days] or [fetches]:
+            self.table.merge(batch, latest_fetches)
 
     def _sum_fetches(self, feeds: Sequence[Feed]) -> DataFrame:
         """Set the keyless rows aside, and sum the others per fetch."""

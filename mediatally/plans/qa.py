@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from mediatally.functions.media import broken_funnel_rules, media_kpis
 from mediatally.operators.freshness import check_freshness
 from mediatally.operators.levels import bucket_sums
 from mediatally.operators.periods import period_change
-from mediatally.operators.profiling import frequency_profile
+from mediatally.operators.profiling import NULL_LABEL, frequency_profile
 from mediatally.operators.ranking import listed_order
 from mediatally.operators.rows import split_rows, stack
 from mediatally.operators.variation import DEFAULT_SCORING, Scoring, invalid_finest_buckets, outliers, score_buckets
@@ -39,10 +40,11 @@ class QaProfile:
     bucket_days: Sequence[int] = (1, 7)
     scoring: Scoring = DEFAULT_SCORING
     frequencies_of: Sequence[str] = ()
+    null_label: str | None = NULL_LABEL
     compare_days: Sequence[int] = ()
     """Lengths of periods to compare with the period before."""
-    export_extract: bool = False
-    """Whether to write the summed input too, as the table ``raw``."""
+    export_extract: Literal["inside", "beside"] | None = None
+    """Where to write the summed input as the table ``raw``: in the report, or in a second one with its time stamp."""
     template: str | None = None
     """The folder of an earlier report from which the ``template_tables`` are carried over."""
     template_tables: Sequence[str] = ()
@@ -53,6 +55,8 @@ class QaProfile:
             raise SchemaError(f"profile {self.name} uses {unknown}, which are not among its dimensions")
         if self.compare_days and not self.levels:
             raise ValueError(f"profile {self.name} has no levels to compare periods at")
+        if self.export_extract not in ("inside", "beside", None):
+            raise ValueError(f"the extract can be exported 'inside' or 'beside', not {self.export_extract!r}")
         if self.week_ends_on not in WEEKDAYS:
             raise ValueError(f"the week must end on one of {WEEKDAYS}, not {self.week_ends_on!r}")
 
@@ -68,7 +72,7 @@ def run_qa(
     template = Report.open(spark, profile.template) if profile.template else None
     extract = profile.source.extract(spark, profile.facts, run_date)
     report = Report.start(spark, output_folder, profile.name, run_time)
-    facts = report.write("raw", extract.facts) if profile.export_extract else materialize(extract.facts)
+    facts = _store_extract(report, extract.facts, profile)
     checks = (_check_variation, _check_freshness, _count_frequencies, _compare_periods)
     run_together(spark, [partial(check, report, facts, profile, run_date) for check in checks])
     if extract.set_aside is not None:
@@ -86,6 +90,13 @@ def quarantine_rows(facts: DataFrame, measures: Measures, output_folder: str) ->
     return report.write_all({"valid": valid.drop("validation"), "quarantine": invalid}).finish()
 
 
+def _store_extract(report: Report, facts: DataFrame, profile: QaProfile) -> DataFrame:
+    """Store the extract once, so that all checks read the same rows and the source is not asked again."""
+    if profile.export_extract == "beside":
+        return Report(report.spark, f"{report.path}_raw").write_all({"raw": facts}).finish().read("raw")
+    return report.write("raw", facts) if profile.export_extract else materialize(facts)
+
+
 def _check_variation(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
     measures, levels, scoring = profile.facts.measures, profile.levels, profile.scoring
     if not levels:
@@ -116,7 +127,8 @@ def _check_freshness(report: Report, facts: DataFrame, profile: QaProfile, run_d
 
 def _count_frequencies(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
     if profile.frequencies_of:
-        report.write("frequencies", frequency_profile(facts, profile.facts.date, profile.frequencies_of))
+        frequencies = frequency_profile(facts, profile.facts.date, profile.frequencies_of, profile.null_label)
+        report.write("frequencies", frequencies)
 
 
 def _compare_periods(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:

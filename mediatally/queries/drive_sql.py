@@ -17,7 +17,7 @@ def _latest(condition: str, key: str) -> str:
 
 
 def _parameter(name: str) -> str:
-    query = "regexp_extract(split_part(source_url, '#', 1), '[?](.*)', 1)"
+    query = "regexp_extract(split_part(source_url, '#', 1), '(?s)[?](.*)', 1)"
     return f"url_decode(replace(regexp_extract({query}, '(^|&){name}=([^&]*)', 2), '+', '%2B'))"
 
 

@@ -42,7 +42,7 @@ def qa_report_conversions(spark: SparkSession, folder: str) -> DataFrame:
         levels={"Channel": CHANNEL, "Platform": PLATFORM},
         freshness_by=["source", "platform"],
         frequencies_of=["ad_format", "objective"],
-        export_extract=True,
+        export_extract="beside",
     )
     return run_qa(spark, profile, RUN_DATE, work_folder(spark, "qa")).read("outliers")
 
@@ -83,7 +83,7 @@ def qa_blended_campaign(spark: SparkSession, folder: str) -> DataFrame:
         levels={"Phase": phase, "Campaign": (*phase, "campaign_name"), "Ad": (*phase, "campaign_name", "ad_name")},
         freshness_by=["platform"],
         scoring=variation.Scoring(kpis=("ctr", "cpm", "cpc", "cpv")),
-        export_extract=True,
+        export_extract="inside",
     )
     return run_qa(spark, profile, RUN_DATE, output).read("outliers")
 
@@ -98,7 +98,7 @@ def qa_suite(spark: SparkSession, folder: str) -> DataFrame:
         freshness_by=["source"],
         frequencies_of=["audience", "objective"],
         compare_days=(1, 7, 30),
-        export_extract=True,
+        export_extract="inside",
     )
     return run_qa(spark, profile, RUN_DATE, work_folder(spark, "qa")).contents()
 

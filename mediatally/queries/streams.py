@@ -9,7 +9,7 @@ from mediatally.operators.mail import MessageSearch
 from mediatally.queries import agency
 from mediatally.queries.agency import BASIC_FACTS, CAMPAIGN, FACTS, FEED_MAPPINGS, PLATFORM, RUN_DATE
 from mediatally.session import run_together, work_folder
-from mediatally.sources.tables import read_table
+from mediatally.sources.tables import table_path
 from mediatally.streaming.attachments import AttachmentIntake
 from mediatally.streaming.campaign import ChannelTotals, WebSessions
 from mediatally.streaming.facts import DailyFacts, FreshnessMonitor, InvalidDays, OutlierRefresh
@@ -17,25 +17,47 @@ from mediatally.streaming.runner import StreamJob, replay
 
 _BATCHES = 3
 
+# The declared schema of each stream: the columns of its table that the job reads.
+_DELIVERY = """report_date date, country string, channel string, platform string,
+    net_spend decimal(18,2), impressions bigint, clicks bigint"""
+_FUNNEL = """conversions bigint, revenue decimal(18,2), video_views bigint, video_starts bigint, video_25 bigint,
+    video_50 bigint, video_75 bigint, video_100 bigint, gross_spend decimal(18,2), engagements bigint"""
+_LOAD = "source string, loaded_at timestamp_ntz"
+_NETWORK_FEED = """startdate date, country string, campaign_groupname string, campaign_groupid bigint,
+    campaignname string, campaignid bigint, creativeid bigint, creativename string, impressions bigint, clicks bigint,
+    accountcurrency string, costinlocalcurrency double, videoviews bigint, videostarts bigint,
+    videofirstquartilecompletions bigint, videomidpointcompletions bigint, videothirdquartilecompletions bigint,
+    videocompletions bigint, totalengagements bigint, channel string, channel_name string, business_line string"""
+_SOCIAL_FEED = """date_start date, country string, campaign_name string, campaign_id string, adset_name string,
+    adset_id string, ad_id string, ad_name string, impressions string, inline_link_clicks string,
+    account_currency string, spend string, video_plays bigint, video_p25_watched bigint, video_p50_watched bigint,
+    video_p75_watched bigint, video_p100_watched bigint, post_engagement bigint, channel string, channel_name string,
+    business_line string"""
+_VISITS = """source_medium string, ad_content string, keyword string, date_text string, country string,
+    sessions bigint, session_quality double, new_customers bigint, bounces bigint, add_to_cart bigint,
+    sales_local double, turnover double, country_short string"""
+_MESSAGES = "message_id string, received_time string, has_attachments boolean, subject string"
+_ATTACHMENTS = "attachment_id string, message_id string, file_name string, content_bytes string"
+
 
 def stream_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per source and campaign, corrected by late rows."""
     job = DailyFacts(spark, work_folder(spark, "daily_facts"), BASIC_FACTS.by("source", *CAMPAIGN))
-    _replay_history(job, folder, "ad_facts")
+    _replay_history(job, folder, ad_facts=f"{_DELIVERY}, campaign_name string, {_LOAD}")
     return job.totals.read()
 
 
 def stream_freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's date coverage, late rows and freshness."""
     job = FreshnessMonitor(spark, work_folder(spark, "freshness"), "report_date", ["source"], lambda: RUN_DATE)
-    _replay_history(job, folder, "ad_facts")
+    _replay_history(job, folder, ad_facts=f"report_date date, {_LOAD}")
     return job.status.read().drop("days_behind")
 
 
 def stream_invalid_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign days whose funnel is still impossible once all rows are in."""
     job = InvalidDays(spark, work_folder(spark, "invalid_days"), FACTS.by(*CAMPAIGN))
-    _replay_history(job, folder, "ad_facts")
+    _replay_history(job, folder, ad_facts=f"{_DELIVERY}, campaign_name string, {_FUNNEL}")
     counts = ("impressions", "clicks", "conversions", *agency.VIDEO_STEPS)
     return job.invalid.read().select("report_date", *CAMPAIGN, *counts, "validation")
 
@@ -43,7 +65,7 @@ def stream_invalid_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outlier_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The unusual days of each platform once all rows are in."""
     job = OutlierRefresh(spark, work_folder(spark, "outliers"), BASIC_FACTS.by(*PLATFORM))
-    _replay_history(job, folder, "ad_facts")
+    _replay_history(job, folder, ad_facts=_DELIVERY)
     return job.outliers.read()
 
 
@@ -51,14 +73,14 @@ def stream_unify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Daily campaign totals across both feeds, for one business line abroad."""
     keep = abroad(agency.BUSINESS_LINE, agency.HOME_COUNTRY)
     job = ChannelTotals(spark, work_folder(spark, "channel_totals"), list(FEED_MAPPINGS.values()), keep)
-    _replay_history(job, folder, *FEED_MAPPINGS)
+    _replay_history(job, folder, network_feed=_NETWORK_FEED, social_feed=_SOCIAL_FEED)
     return job.totals.read()
 
 
 def stream_web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of the distinct site visits per market and platform."""
     job = WebSessions(spark, work_folder(spark, "web_sessions"), agency.dictionaries(spark, folder))
-    _replay_history(job, folder, "web_analytics")
+    _replay_history(job, folder, web_analytics=_VISITS)
     return job.totals.read()
 
 
@@ -66,12 +88,13 @@ def stream_attachment_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of all delivery reports, each saved once."""
     search = MessageSearch(has_attachments=True, subject=["delivery", "report"])
     job = AttachmentIntake(spark, work_folder(spark, "attachment_intake"), search, [".csv"])
-    _replay_history(job, folder, "mail_messages", "mail_attachments")
+    _replay_history(job, folder, mail_messages=_MESSAGES, mail_attachments=_ATTACHMENTS)
     return job.saved.read().drop("saved_path")
 
 
-def _replay_history(job: StreamJob, folder: str, *tables: str) -> None:
+def _replay_history(job: StreamJob, folder: str, **schemas: str) -> None:
     def stream(table: str) -> DataFrame:
-        return replay(read_table(job.spark, folder, table), f"{job.folder}/arrivals/{table}", _BATCHES)
+        history = job.spark.read.schema(schemas[table]).parquet(table_path(folder, table))
+        return replay(history, f"{job.folder}/arrivals/{table}", _BATCHES)
 
-    job.catch_up(*run_together(job.spark, [partial(stream, table) for table in tables]))
+    job.catch_up(*run_together(job.spark, [partial(stream, table) for table in schemas]))

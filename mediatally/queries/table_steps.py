@@ -142,7 +142,7 @@ def date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def days_behind_latest(spark: SparkSession, folder: str) -> DataFrame:
     """How many days before the freshest campaign each campaign ends."""
     coverage = date_coverage(spark, folder)
-    return coverage.withColumn("days_behind", days_behind(coverage, "max_date"))
+    return coverage.withColumn("days_behind", days_behind(coverage))
 
 
 def group_mean_std(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,17 +37,24 @@ class StoredTable:
     replayed streaming batch harmless.
     """
 
+    max_folders_per_part = 32
+
     def __init__(self, spark: SparkSession, path: str, date: str | None = None, days_per_part: int = 7) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._date = date
         self._days_per_part = days_per_part
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
         """The number of updates so far."""
-        names = [name for name in self._folder.list(_VERSIONS) if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        if not self._last_seen:
+            names = [name for name in self._folder.list(_VERSIONS) if name.endswith(".json")]
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._folder.exists(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether any update has been completed."""
@@ -70,7 +77,19 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make the rows the whole table, or the whole content of the given parts."""
-        self._update(rows, lambda part: parts is not None and part not in parts, batch_id)
+        last = self._load()
+        if batch_id is not None and batch_id <= last.batch_id:
+            return
+        folders = {part: list(names) for part, names in last.folders.items() if parts is not None and part not in parts}
+        if folders and StructType.fromJson(last.schema).simpleString() != rows.schema.simpleString():
+            raise SchemaError(f"rows of {rows.schema.simpleString()} do not fit the table at {self._folder.path}")
+        number = last.number + 1
+        update = f"update-{number:09d}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, f"{self._folder.path}/{update}")
+        for part, name in self._part_folders(update).items():
+            folders.setdefault(part, []).append(name)
+        version = _Version(number, rows.schema.jsonValue(), folders, last.batch_id if batch_id is None else batch_id)
+        self._folder.publish_json(_version_file(number), asdict(version))
 
     def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Make the rows the whole content of the given days, in a table with one part per day."""
@@ -79,8 +98,9 @@ class StoredTable:
         self.replace(rows, {day.isoformat() for day in days})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows."""
-        self._update(rows, lambda part: True, batch_id)
+        """Add the rows. Parts that have gathered many small folders are rewritten as one in the same update."""
+        crowded = [part for part, names in self._load().folders.items() if len(names) >= self.max_folders_per_part]
+        self.replace(self.read(crowded).unionByName(rows) if crowded else rows, crowded, batch_id)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> list[str]:
         """Replace the parts that the rows fall into by ``combine`` of their stored and new rows; returns those parts."""
@@ -95,21 +115,6 @@ class StoredTable:
         written = [name for update in updates for name in self._part_folders(update).values()]
         return [f"{self._folder.path}/{name}" for name in written if name not in used]
 
-    def _update(self, rows: DataFrame, keeps: Callable[[str], bool], batch_id: int | None) -> None:
-        last = self._load()
-        if batch_id is not None and batch_id <= last.batch_id:
-            return
-        folders = {part: list(names) for part, names in last.folders.items() if keeps(part)}
-        if folders and StructType.fromJson(last.schema).simpleString() != rows.schema.simpleString():
-            raise SchemaError(f"rows of {rows.schema.simpleString()} do not fit the table at {self._folder.path}")
-        number = last.number + 1
-        update = f"update-{number:09d}-{uuid.uuid4().hex[:12]}"
-        self._write(rows, f"{self._folder.path}/{update}")
-        for part, name in self._part_folders(update).items():
-            folders.setdefault(part, []).append(name)
-        version = _Version(number, rows.schema.jsonValue(), folders, last.batch_id if batch_id is None else batch_id)
-        self._folder.publish_json(f"{_VERSIONS}/{number:09d}.json", asdict(version))
-
     def _write(self, rows: DataFrame, path: str) -> None:
         if self._date is None:
             rows.write.parquet(path)
@@ -132,7 +137,7 @@ class StoredTable:
 
     def _load(self, version: int | None = None) -> _Version:
         number = self.version if version is None else version
-        return _Version(**self._folder.read_json(f"{_VERSIONS}/{number:09d}.json")) if number else _Version()
+        return _Version(**self._folder.read_json(_version_file(number))) if number else _Version()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -146,3 +151,7 @@ def stage(spark: SparkSession, path: str, load: Callable[[], DataFrame], refresh
     """Save a costly source on first use and read the saved copy afterwards. A half-written copy is never used."""
     table = StoredTable(spark, path)
     return table.read() if table.exists() and not refresh else store(load(), path)
+
+
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:09d}.json"

@@ -9,6 +9,7 @@ from mediatally.functions.files import storage_path
 from mediatally.functions.text import contains_all
 from mediatally.operators.mail import MessageSearch, attached_files
 from mediatally.operators.rows import split_rows, stack
+from mediatally.session import materialize
 from mediatally.sources.blobs import save_files
 from mediatally.streaming.runner import StreamJob
 
@@ -43,17 +44,16 @@ class AttachmentIntake(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the messages, save what they complete, and only then release it from waiting."""
         messages, files = split_rows(batch, F.col("wanted").isNotNull())
-        messages, files = messages.select(*_MESSAGE).distinct(), files.select(*_FILE)
-        if self.messages.exists():
-            messages = messages.join(self.messages.read(), "message_id", "anti")
-        self.messages.append(messages, batch_id)
+        self.messages.append(messages.select(*_MESSAGE), batch_id)
 
-        known = self.messages.read()
+        files = files.select(*_FILE)
         if self.waiting.exists():
             files = self.waiting.read().union(files)
-        ready = known.where("wanted").join(files, "message_id").select(
+        verdicts = self.messages.read().join(files.select("message_id").distinct(), "message_id", "semi").distinct()
+        judged = materialize(files.join(verdicts, "message_id", "left"))
+        ready = judged.where("wanted").select(
             *("attachment_id", "message_id", "received_time", "subject", "file_name", "content"),
             storage_path("attachment_id", "file_name").alias("saved_path"),
         )
         self.saved.append(save_files(ready, f"{self.folder}/files"), batch_id)
-        self.waiting.replace(files.join(known, "message_id", "anti"), batch_id=batch_id)
+        self.waiting.replace(judged.where("wanted IS NULL").select(*_FILE), batch_id=batch_id)

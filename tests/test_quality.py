@@ -205,19 +205,19 @@ def test_a_quality_report_from_a_template(spark, profile, tmp_path):
     old = {name: spark.range(size) for name, size in (("notes", 2), ("scratch", 3), ("freshness", 4))}
     template = Report.start(spark, str(tmp_path), "old").write_all(old).finish()
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
-    profile = replace(profile, template=template.path, template_tables=["notes", "freshness"], export_extract=True)
+    profile = replace(profile, template=template.path, template_tables=["notes", "freshness"], export_extract="beside")
 
     run_qa(spark, profile, january(23), str(tmp_path), dt.datetime(2024, 1, 23, 6, 30))
 
     report = Report.open(spark, f"{tmp_path}/small_20240123_063000")
-    fresh = ["raw", "freshness", "scores_Top", "scores_Deep", "outliers", "invalid_rows", "frequencies"]
+    fresh = ["freshness", "scores_Top", "scores_Deep", "outliers", "invalid_rows", "frequencies"]
     assert report.origins == dict.fromkeys(fresh, "fresh") | {"notes": "template"}
     assert_same_rows(report.read("notes"), [(0,), (1,)])
     flagged = report.read("outliers").select("breakdown", "max_date", "Sub/Type")
     assert_same_rows(flagged, [("Top", january(21), None), ("Deep", january(21), "p")])
     assert_same_rows(report.read("invalid_rows").select("max_date", "validation"), [(january(22), "CLICKS>IMPRESSIONS")])
     assert_same_rows(report.read("frequencies").select("variable_value", "position"), [("* NULL *", 1), ("p", 2)])
-    assert report.read("raw").where("`Sub/Type` IS NULL").count() == 1
+    assert Report.open(spark, f"{report.path}_raw").read("raw").where("`Sub/Type` IS NULL").count() == 1
     assert all(path.stat().st_mtime_ns == changed for path, changed in before.items())
 
 

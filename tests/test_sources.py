@@ -193,6 +193,15 @@ def test_stored_tables_rewrite_only_the_parts_that_change(spark, tmp_path):
         table.append(days(spark, (1, 1)).withColumn("extra", F.lit(1)))
 
 
+def test_appending_does_not_pile_up_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "day")
+    table.max_folders_per_part = 2
+    for number in range(5):
+        table.append(days(spark, (1, number)))
+    assert_same_rows(table.read(), days(spark, *((1, number) for number in range(5))))
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_stopped_write_is_never_seen(spark, tmp_path):
     def stopped():
         return failing(spark.range(100))
