@@ -49,7 +49,8 @@ def safe_name(name: Column | str, fallback: str = "attachment") -> Column:
 
 def name_from_title(title: Column | str, file_extension: str, length: int = 100) -> Column:
     """A name of ASCII letters and digits, with one ``_`` for each run of anything else."""
-    return F.concat(F.substring(F.regexp_replace(column(title), "[^A-Za-z0-9]+", "_"), 1, length), F.lit(file_extension))
+    plain = F.regexp_replace(column(title), "[^A-Za-z0-9]+", "_")
+    return F.concat(F.substring(plain, 1, length), F.lit(file_extension))
 
 
 def storage_path(file_id: Column | str, name: Column | str, folder_digits: int = 1) -> Column:

@@ -59,7 +59,9 @@ def date_coverage(rows: DataFrame, date: str, keys: Sequence[str], *more: Column
     return rows.groupBy(*quoted(keys)).agg(*bounds, *more)
 
 
-def unpivot_as(rows: DataFrame, keys: Sequence[str], values: Sequence[str], kind: str, name: str, value: str) -> DataFrame:
+def unpivot_as(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], kind: str, name: str, value: str
+) -> DataFrame:
     """One row per input row and listed column, with the values cast to one type. Nulls are kept."""
     alike = rows.selectExpr(*quoted(keys), *(f"CAST({each} AS {kind}) AS {each}" for each in quoted(values)))
     return alike.unpivot(quoted(keys), quoted(values), name, value)

@@ -72,13 +72,13 @@ def allocate_budget(plans: DataFrame) -> DataFrame:
     return _members(_dealt(country_weeks, "country.label", "week"), inner).selectExpr(
         "plan_id",
         *_labels(WEIGHT_LISTS),
-        *("week", "week_date", "country_week_spend"),
+        "week", "week_date", "country_week_spend",
         f"country_week_spend * {_share_of(inner)} AS spend",
     )
 
 
 def derive_funnel(rows: DataFrame, conversion_rate: Column | float) -> DataFrame:
-    """Add what ``spend`` buys at a row's ``cpc``, ``ctr`` and ``engagement_rate`` (in percent), ``vcr`` and ``roas``."""
+    """Add what ``spend`` buys at a row's ``cpc``, ``vcr``, ``roas`` and percent ``ctr`` and ``engagement_rate``."""
     clicks = ratio("spend", "cpc")
     impressions = ratio(clicks, "ctr", 100)
     return rows.withColumns(
@@ -117,8 +117,8 @@ def varied_plan(plans: DataFrame, variation: Variation) -> DataFrame:
         *(jitter(F.col(rate), variation.seed, name, row, variation.rates).alias(name) for name, rate in rates.items()),
     )
     return derive_funnel(rated, uniform(variation.seed, "conversion rate", [], variation.conversion_rate)).select(
-        *("plan_id", *WEIGHT_LISTS, "week", "week_date"),
-        *("spend", "impressions", "clicks", "engagements", "conversions", "completed_views", "revenue", "som"),
+        "plan_id", *WEIGHT_LISTS, "week", "week_date",
+        "spend", "impressions", "clicks", "engagements", "conversions", "completed_views", "revenue", "som",
     )
 
 
@@ -146,7 +146,9 @@ def pacing(plans: DataFrame, facts: DataFrame, week_starts_on: str = "Sun") -> D
         F.lit(1).alias("_plans"),
     )
     actual = facts.where(all_set(["campaign_id", "report_date"])).select(
-        "campaign_id", week_start("report_date", week_starts_on).alias("week_start"), F.expr("net_spend AS actual_spend")
+        "campaign_id",
+        week_start("report_date", week_starts_on).alias("week_start"),
+        F.expr("net_spend AS actual_spend"),
     )
     weeks = sum_by(stack([planned, actual]), ["campaign_id", "week_start"], nulls_as_zero=True)
     campaign = Window.partitionBy("campaign_id")

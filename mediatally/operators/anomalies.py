@@ -27,7 +27,8 @@ def explain_outliers(
     scored = z_scores(sum_by(part_days, [date, *series], [measure]), series, [date, *series], [measure], threshold)
     # Both lists below hold at most one entry per calendar day.
     unusual = scored.groupBy(*keys).agg(
-        F.count("*").alias("_days"), F.expr(f"collect_list(IF(outlier = '!', struct({day}, z_score), NULL)) AS _unusual")
+        F.count("*").alias("_days"),
+        F.expr(f"collect_list(IF(outlier = '!', struct({day}, z_score), NULL)) AS _unusual"),
     )
     parts = part_days.groupBy(*keys, quote(part)).agg(
         F.sum(value).alias("_total"), F.expr(f"map_from_entries(collect_list(struct({day}, {value}))) AS _by_day")
@@ -45,7 +46,9 @@ def explain_outliers(
     return ranked.select(day, *keys, "z_score", "position", quote(part), "part_value", "deviation")
 
 
-def peel_outliers(facts: DataFrame, date: str, series: Sequence[str], measure: str, threshold: float = 3.0) -> DataFrame:
+def peel_outliers(
+    facts: DataFrame, date: str, series: Sequence[str], measure: str, threshold: float = 3.0
+) -> DataFrame:
     """Score each series again without the days already flagged, until none is left to flag.
 
     One large outlier inflates the spread and so hides smaller ones. Each flagged day comes with the ``round_number``,
@@ -65,7 +68,9 @@ def peel_outliers(facts: DataFrame, date: str, series: Sequence[str], measure: s
             days, values = days[~flagged], values[~flagged]
 
     daily = sum_by(facts.where(all_set([date, *series])), [date, *series], [measure], nulls_as_zero=True)
-    points = daily.selectExpr(*quoted(series), f"unix_date({quote(date)}) AS _day", f"double({quote(measure)}) AS _value")
+    points = daily.selectExpr(
+        *quoted(series), f"unix_date({quote(date)}) AS _day", f"double({quote(measure)}) AS _value"
+    )
     histories = points.groupBy(*quoted(series)).agg(
         F.expr("sort_array(collect_list(struct(_day, _value))) AS _points"),
         F.expr("try_divide(greatest(max(_value) - avg(_value), avg(_value) - min(_value)), stddev(_value)) AS _worst"),

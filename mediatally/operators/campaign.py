@@ -120,7 +120,8 @@ def clean_ad_performance(raw: DataFrame, dictionaries: Dictionaries, rules: Camp
 def complete_visits(raw: DataFrame) -> DataFrame:
     """The web analytics rows without any null, with a ``report_date`` that is null where the date is unreadable."""
     require_columns(raw, WEB_COLUMNS, "the web analytics source")
-    return raw.where(all_set(WEB_COLUMNS)).select(*WEB_COLUMNS, parse_date("date_text", "yyyyMMdd").alias("report_date"))
+    complete = raw.select(*WEB_COLUMNS).where(all_set(WEB_COLUMNS))
+    return complete.withColumn("report_date", parse_date("date_text", "yyyyMMdd"))
 
 
 def undated_visits(raw: DataFrame) -> DataFrame:
@@ -206,16 +207,13 @@ def audit_blend(ads: DataFrame, visits: DataFrame) -> DataFrame:
 
 def weekly_cost_per_session(ads: DataFrame, visits: DataFrame, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
     """Spend beside site visits per ad and week. The sides are appended and summed, so no row counts twice."""
-    keys = week_start("report_date", "Mon").alias("week_start"), "market", "platform", F.lower("ad_name").alias("ad_name")
-    sides = [
-        ads.where(F.col("target_group_new") == rules.web_target_group).select(*keys, "mediabudget", "clicks"),
-        visits.select(*keys, "sessions", "turnover"),
-    ]
-    names = ["week_start", "market", "platform", "ad_name"]
-    return sum_by(stack(sides), names).select(
-        *names,
+    keys = ["week_start", "market", "platform", "ad_name"]
+    both = stack([ads.where(F.col("target_group_new") == rules.web_target_group), visits])
+    weekly = both.withColumns({"week_start": week_start("report_date", "Mon"), "ad_name": F.lower("ad_name")})
+    return sum_by(weekly, keys, ["mediabudget", "clicks", "sessions", "turnover"]).select(
+        *keys,
         provenance(F.col("clicks").isNotNull(), F.col("sessions").isNotNull()).alias("source"),
-        *("mediabudget", "clicks", "sessions", "turnover"),
+        "mediabudget", "clicks", "sessions", "turnover",
         ratio("mediabudget", "sessions").alias("cost_per_session"),
     )
 

@@ -15,7 +15,8 @@ def keyed_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) ->
     A changed row gives one of each, both with ``is_update`` set. Null equals null.
     """
     values = F.struct(*quoted(earlier.drop(*keys).columns))
-    before, after = (rows.select(*quoted(keys), values.alias(name)) for rows, name in ((earlier, "_old"), (later, "_new")))
+    before = earlier.select(*quoted(keys), values.alias("_old"))
+    after = later.select(*quoted(keys), values.alias("_new"))
     return (
         join_null_safe(before, after, keys, "full")
         .where("NOT _old <=> _new")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mediatally.functions.dates import day_span, parse_date, whole_months
 from mediatally.operators.aggregate import sum_by
-from mediatally.schema import column, quote, quoted
+from mediatally.schema import column, quote
 
 
 def resolve_ranges(
@@ -78,6 +78,6 @@ def sum_chunks(chunks: DataFrame, days: DataFrame, date: str, keys: Sequence[str
     known = days.agg(F.struct(F.min(quote(date)).alias("first"), F.max(quote(date)).alias("last"))).scalar()
     first, last = F.greatest("chunk_start", "_known.first"), F.least("chunk_end", "_known.last")
     covered = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
-    unrolled = chunks.withColumn("_known", known).select(*quoted(chunks.columns), F.explode_outer(covered).alias("_day"))
+    unrolled = chunks.withColumn("_known", known).withColumn("_day", F.explode_outer(covered))
     joined = unrolled.join(days.withColumn("_day", F.unix_date(quote(date))), [*keys, "_day"], "left")
     return sum_by(joined, chunks.columns, days.drop(date, *keys).columns, nulls_as_zero=True)

@@ -25,7 +25,7 @@ _RECENCY = ("fetched_at", "response_id")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Parse each payload once into ``records``: the entries of its ``value`` list, or itself. Only those with an id count.
+    """Parse each payload once into ``records``: the entries of its ``value`` list, or itself.
 
     Payloads that are errors or not JSON get a ``reason`` and keep their text; all others lose it.
     """
@@ -64,7 +64,7 @@ def list_drives(parsed: DataFrame) -> DataFrame:
 
 def list_items(parsed: DataFrame) -> DataFrame:
     """The latest record of each file and folder. A shortcut shows the id, drive, URL and sizes of what it points to."""
-    records = _records(parsed.where("endpoint != 'drives'")).withColumn("is_shortcut", F.expr("remoteItem.id IS NOT NULL"))
+    records = _records(parsed.where("endpoint != 'drives'"))
     places = {
         "item_id": "id",
         "drive_id": "parentReference.driveId",
@@ -72,7 +72,7 @@ def list_items(parsed: DataFrame) -> DataFrame:
         "size": "size",
         "child_count": "folder.childCount",
     }
-    items = records.selectExpr(
+    items = records.withColumn("is_shortcut", F.expr("remoteItem.id IS NOT NULL")).selectExpr(
         "id AS listed_id",
         "parentReference.driveId AS listed_drive_id",
         "parentReference.id AS parent_id",
@@ -112,8 +112,8 @@ def file_inventory(items: DataFrame, tops: DataFrame | None = None) -> DataFrame
     if tops is not None:
         folders = _cut_at(folders, tops)
     return files.join(_rooted_paths(folders), "parent_id").selectExpr(
-        *("item_id", "drive_id", "root_id", "array_join(path, '/') AS folder_path", "size(path) AS depth"),
-        *("item_name AS file_name", "size", "last_modified", "download_url"),
+        "item_id", "drive_id", "root_id", "array_join(path, '/') AS folder_path", "size(path) AS depth",
+        "item_name AS file_name", "size", "last_modified", "download_url",
     )
 
 
@@ -131,13 +131,10 @@ def shared_folder_files(items: DataFrame, shares: DataFrame) -> DataFrame:
 
     located = _rooted_paths(_cut_at(folders, entrances))
     doors = folders.join(entrances, "item_id", "semi").join(located, "parent_id")
-    links = doors.selectExpr("root_id AS source", "item_id AS target", "array_append(path, coalesce(item_name, '')) AS path")
-    routes = shortest_routes(starts.select("start").distinct(), materialize(links))
-
-    placed = files.join(located, "parent_id").selectExpr("root_id AS node", "path AS _below", "item_id AS file_id", "item_name")
-    route = "struct(size(path) + size(_below) AS depth, array_join(concat(path, _below), '/') AS folder_path, item_name AS file_name)"
-    nearest = routes.join(placed, "node").groupBy("start", "file_id").agg(F.expr(f"min({route}) AS _route"))
-    return starts.join(nearest, "start").select("share_token", "file_id", "_route.*")
+    step = "array_append(path, coalesce(item_name, '')) AS path"
+    links = materialize(doors.selectExpr("root_id AS source", "item_id AS target", step))
+    routes = shortest_routes(starts.select("start").distinct(), links)
+    return starts.join(_nearest_files(routes, files.join(located, "parent_id")), "start").drop("start")
 
 
 def resolve_links(links: DataFrame, items: DataFrame, shares: DataFrame, direct_prefix: str) -> DataFrame:
@@ -156,7 +153,9 @@ def resolve_links(links: DataFrame, items: DataFrame, shares: DataFrame, direct_
     )
     shared = shared.withColumns({"link_kind": F.lit("shared"), "share_token": share_token("source_url")})
     asked = stack([direct, shared.join(shares.selectExpr("share_token", "item_id AS _item"), "share_token", "left")])
-    known = items.selectExpr("listed_id AS item_id", "listed_drive_id AS drive_id", "item_name", "kind = 'file' AS is_file")
+    known = items.selectExpr(
+        "listed_id AS item_id", "listed_drive_id AS drive_id", "item_name", "kind = 'file' AS is_file"
+    )
     resolved = asked.join(known, F.expr("_item = item_id AND (link_kind = 'shared' OR _drive = drive_id)"), "left")
     return resolved.select(*links.columns, "link_kind", "share_token", *known.columns)
 
@@ -169,7 +168,7 @@ def shared_link_files(links: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    # An outer explode keeps Spark from adding a filter that would parse every payload a second time.
+    """The records that have an id. A plain explode would add a filter that parses every payload a second time."""
     exploded = parsed.selectExpr("share_token", *_RECENCY, "explode_outer(records) AS _record")
     return exploded.where("_record.id IS NOT NULL").select("share_token", *_RECENCY, "_record.*")
 
@@ -178,6 +177,17 @@ def _latest(records: DataFrame, key: str) -> DataFrame:
     return latest_by(records, [key], _RECENCY).drop(*_RECENCY)
 
 
+def _nearest_files(routes: DataFrame, placed_files: DataFrame) -> DataFrame:
+    """Continue each route to the files below its entrance, and keep one shortest way from each start to each file."""
+    reached = routes.selectExpr("start", "node AS root_id", "path AS _route").join(placed_files, "root_id")
+    path = F.concat("_route", "path")
+    way = F.struct(
+        F.size(path).alias("depth"), F.array_join(path, "/").alias("folder_path"), F.col("item_name").alias("file_name")
+    )
+    nearest = reached.groupBy("start", F.col("item_id").alias("file_id")).agg(F.min(way).alias("_way"))
+    return nearest.select("start", "file_id", "_way.*")
+
+
 def _cut_at(folders: DataFrame, tops: DataFrame) -> DataFrame:
     """The same trees with the given ids as their only roots."""
     inner = folders.where("parent_id IS NOT NULL").join(tops, "item_id", "anti")

@@ -7,6 +7,7 @@ lowest order wins.
 from collections.abc import Mapping
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,10 +31,14 @@ class Dictionaries:
 
     def look_up(self, rows: DataFrame, rule_set: str, source: str, target: str) -> DataFrame:
         """Add the label of the first rule whose text equals the source column, or null."""
-        first = self._set(rule_set).groupBy(F.col("match_text").alias("_key"))
-        labels = first.agg(F.min_by("mapped_to", "rule_order").alias(target))
-        if self._inline_rules is not None:
-            labels = F.broadcast(labels)
+        if self._inline_rules is None:
+            first = self._set(rule_set).groupBy(F.col("match_text").alias("_key"))
+            labels = first.agg(F.min_by("mapped_to", "rule_order").alias(target))
+        else:
+            known = self._first_labels(rule_set)
+            schema = pa.schema({"_key": pa.string(), target: pa.string()})
+            table = pa.table([list(known), list(known.values())], schema=schema)
+            labels = F.broadcast(rows.sparkSession.createDataFrame(table))
         return rows.join(labels, column(source) == F.col("_key"), "left").drop("_key")
 
     def map_keywords(self, rows: DataFrame, source: str, targets: Mapping[str, str]) -> DataFrame:
@@ -54,15 +59,18 @@ class Dictionaries:
     def _set(self, rule_set: str) -> DataFrame:
         return self._rules.where(F.col("rule_set") == rule_set)
 
-    def _inline_keywords(self, rows: DataFrame, rule_set: str, source: str, target: str) -> DataFrame:
-        rules = [rule for rule in self._inline_rules if rule.rule_set == rule_set]
+    def _first_labels(self, rule_set: str) -> dict[str, str]:
         labels: dict[str, str] = {}
-        for rule in rules:
-            labels.setdefault(rule.match_text, rule.mapped_to)
+        for rule in self._inline_rules:
+            if rule.rule_set == rule_set:
+                labels.setdefault(rule.match_text, rule.mapped_to)
+        return labels
+
+    def _inline_keywords(self, rows: DataFrame, rule_set: str, source: str, target: str) -> DataFrame:
         text = F.col("_text")
-        unmatched = F.when(text.isin([rule.mapped_to for rule in rules]), text).otherwise("")
-        lowered = rows.withColumn("_text", F.lower(quote(source)))
-        return lowered.withColumn(target, classify_substring(text, labels, unmatched)).drop("_text")
+        is_label = text.isin([rule.mapped_to for rule in self._inline_rules if rule.rule_set == rule_set])
+        label = classify_substring(text, self._first_labels(rule_set), F.when(is_label, text).otherwise(""))
+        return rows.withColumn("_text", F.lower(quote(source))).withColumn(target, label).drop("_text")
 
     def _join_keywords(self, rows: DataFrame, rule_set: str, source: str, target: str) -> DataFrame:
         """Cut each distinct text into its pieces of every keyword length, and match the pieces by equality."""

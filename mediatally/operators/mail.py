@@ -93,7 +93,8 @@ def apply_moves(messages: DataFrame, moves: DataFrame) -> DataFrame:
 
 def attached_files(attachments: DataFrame) -> DataFrame:
     """Each attachment's ids and name with its decoded ``content``, which is null unless the text is valid base64."""
-    return attachments.select("attachment_id", "message_id", "file_name", decode_base64("content_bytes").alias("content"))
+    content = decode_base64("content_bytes").alias("content")
+    return attachments.select("attachment_id", "message_id", "file_name", content)
 
 
 def matching_attachments(matches: DataFrame, attachments: DataFrame, name_keywords: Sequence[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def page_messages(messages: DataFrame, page_size: int = 100) -> DataFrame:
 
 
 def audit_folders(folders: DataFrame, messages: DataFrame) -> DataFrame:
-    """Whether a walk reaches each folder, how many messages it and its subtree really hold, and if its count is stale."""
+    """Each folder's reachability, the true message counts of it and its subtree, and whether its count is stale."""
     counts = messages.groupBy("folder_id").agg(F.count_distinct("message_id").alias("message_count"))
     nodes = folders.select("folder_id", "mailbox", "parent_id", "total_item_count")
     counted = nodes.join(counts, "folder_id", "left").fillna({"message_count": 0})
@@ -120,7 +121,7 @@ def audit_folders(folders: DataFrame, messages: DataFrame) -> DataFrame:
     rooted = located.where(F.col("status") == ROOTED)
     subtrees = subtree_totals(rooted, "folder_id", "parent_id", "message_count", "subtree_messages")
     return located.join(subtrees, "folder_id", "left").selectExpr(
-        *("folder_id", "mailbox", "status", "message_count"),
+        "folder_id", "mailbox", "status", "message_count",
         "NOT total_item_count <=> message_count AS count_is_stale",
         "subtree_messages",
     )

@@ -28,7 +28,8 @@ def number_clashing_names(files: DataFrame, file_id: str, name: str) -> DataFram
     counted = running_total(placed, ["safe_name"], ["copy_number", "_is_taken"], "_is_taken", "_skipped")
     renamed = with_suffix("safe_name", F.expr("copy_number + _skipped"))
     saved_name = F.when(F.col("copy_number") == 0, F.col("safe_name")).otherwise(renamed)
-    return counted.where("_is_taken = 0").select(quote(file_id), "safe_name", "copy_number", saved_name.alias("saved_name"))
+    copies = counted.where("_is_taken = 0")
+    return copies.select(quote(file_id), "safe_name", "copy_number", saved_name.alias("saved_name"))
 
 
 def key_clashing_names(files: DataFrame, keys: Sequence[str], name: str, target: str) -> DataFrame:

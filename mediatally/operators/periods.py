@@ -35,7 +35,7 @@ def period_change(
     last, days = F.col("_last"), F.col("period_days")
     date_range = F.concat_ws(" to ", F.when(days > 1, F.date_sub(last, days - 1)).cast("string"), last.cast("string"))
     return compared.where("value != 0 OR value_comparison != 0").select(
-        *("breakdown", "period_days", date_range.alias("date_range"), *quoted(dimensions), "value_name", *sides),
+        "breakdown", "period_days", date_range.alias("date_range"), *quoted(dimensions), "value_name", *sides,
         (F.try_divide("value", "value_comparison") - 1).alias("value_pct"),
     )
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediatally.functions.dates import day_span
 from mediatally.functions.draws import uniform
-from mediatally.operators.aggregate import date_coverage, summarize_columns, unpivot_as
+from mediatally.operators.aggregate import date_coverage, unpivot_as
 from mediatally.operators.joins import join_null_safe
 from mediatally.operators.ranking import number_rows, running_total, top_rows
 from mediatally.schema import quote, quoted
@@ -35,38 +35,43 @@ def frequency_profile(
     values = unpivot_as(rows, [date], columns, "string", *keys).withColumn("variable_value", labelled)
     counts = date_coverage(values, date, keys, F.count("*").alias("row_count"))
     return number_rows(counts, ["variable_name"], ["row_count", "variable_value"]).select(
-        *(*keys, "row_count", "min_date", "max_date"),
+        *keys, "row_count", "min_date", "max_date",
         day_span("min_date", "max_date").alias("day_span"),
         F.col("position").cast("int"),
     )
 
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact, linearly interpolated quartiles of each column."""
-    statistics = {
-        "value_count": "count({0})",
-        "mean": "avg(double({0}))",
-        "std": "stddev_samp({0}) * int(min({0}) < max({0}))",
-        "min_value": "double(min({0}))",
-        "max_value": "double(max({0}))",
-    }
-    summary = summarize_columns(rows, [], columns, statistics, "column_name")
-    described = summary.join(_exact_quartiles(rows, columns, summary), "column_name", "left")
-    return described.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
-
-
-def _exact_quartiles(rows: DataFrame, columns: Sequence[str], summary: DataFrame) -> DataFrame:
-    """Read quartiles off distributed running counts; ``percentile`` would gather each column's values in one task."""
+    """Count, mean, sample standard deviation, extremes and exact, linearly interpolated quartiles of each column.
+
+    One scan counts each distinct value, and everything follows from those counts. Quartiles are read off their
+    distributed running total, because ``percentile`` would gather all values of a column in one task.
+    """
     values = unpivot_as(rows, [], columns, "double", "column_name", "value").where("value IS NOT NULL")
-    counts = values.groupBy("column_name", "value").count()
-    running = running_total(counts, ["column_name"], ["value"], "count", "_up_to")
-    sized = running.join(F.broadcast(summary.select("column_name", "value_count")), "column_name")
-    quartiles = []
-    for name, share in QUARTILES.items():
-        rank = f"({share}D * (value_count - 1))"
-        low, high = (f"min(IF(_up_to > {edge}({rank}), value, NULL))" for edge in ("floor", "ceil"))
-        quartiles.append(F.expr(f"{low} + ({high} - {low}) * ({rank} % 1) AS {name}"))
-    return sized.groupBy("column_name", "value_count").agg(*quartiles).drop("value_count")
+    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("_rows"))
+    running = running_total(counts, ["column_name"], ["value"], "_rows", "_up_to")
+    totals = running.groupBy("column_name").agg(
+        F.expr("sum(_rows) AS value_count"), F.expr("sum(_rows * value) / sum(_rows) AS mean")
+    )
+    squares = "IF(min(value) = max(value), 0, sum(_rows * (value - mean) * (value - mean)))"
+    described = (
+        running.join(F.broadcast(totals), "column_name")  # one row per described column
+        .groupBy("column_name", "value_count", "mean")
+        .agg(
+            F.expr(f"sqrt(try_divide({squares}, value_count - 1)) AS std"),
+            F.min("value").alias("min_value"),
+            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.max("value").alias("max_value"),
+        )
+    )
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return names.join(described, "column_name", "left").fillna({"value_count": 0})
+
+
+def _quantile(share: float) -> Column:
+    rank = f"({share}D * (value_count - 1))"
+    below, above = (F.expr(f"min(IF(_up_to > {edge}({rank}), value, NULL))") for edge in ("floor", "ceil"))
+    return below + (above - below) * F.expr(f"{rank} % 1")
 
 
 def sample_groups(rows: DataFrame, group: str, size: int, seed: int, count_name: str = "group_rows") -> DataFrame:

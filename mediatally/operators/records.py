@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from mediatally.batches import expand_rows
 from mediatally.schema import SchemaError, quote, quoted
 
-_RECORD_COLUMNS = """record_index int, leaves array<struct<field_name: string, field_type: string, field_value: string>>,
-    reason string"""
+_LEAF = "struct<field_name: string, field_type: string, field_value: string>"
+_RECORD_COLUMNS = f"record_index int, leaves array<{_LEAF}>, reason string"
 
 
 def flatten_structs(rows: DataFrame, lists_as_json: bool = False) -> DataFrame:
@@ -62,7 +62,8 @@ def wide_fields(records: DataFrame, max_columns: int = 5_000) -> DataFrame:
         count = seen[name.lower()]
         columns.append(f"_values[{position}] AS {quote(name if count == 1 else f'{name}#{count}')}")
     values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("_fields")[name])
-    mapped = records.where("reason IS NULL").withColumn("_fields", F.map_from_arrays("leaves.field_name", "leaves.field_value"))
+    fields = F.map_from_arrays("leaves.field_name", "leaves.field_value")
+    mapped = records.where("reason IS NULL").withColumn("_fields", fields)
     return mapped.withColumn("_values", values).selectExpr(*quoted(keys), *columns)
 
 
@@ -87,17 +88,19 @@ def _flat_records(payload: str | None) -> list[tuple]:
         answer = json.loads(payload or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse_constant)
         if not isinstance(answer, dict):
             return [(None, None, "not a JSON object")]
-        listed = answer["value"] if isinstance(answer.get("value"), list) else [answer]
-        records = [(at, item) for at, item in enumerate(listed) if isinstance(item, dict) and item.get("id") is not None]
-        flat = [(at, list(_json_leaves(record, ""))) for at, record in records]
+        records = list(_records_in(answer))
     except (ValueError, RecursionError):
         return [(None, None, "not JSON")]
-    if not flat and "error" in answer:
-        return [(None, None, "error answer")]
-    return [
-        (at, leaves, None) if len({name for name, _, _ in leaves}) == len(leaves) else (at, None, "clashing field names")
-        for at, leaves in flat
-    ]
+    return [(None, None, "error answer")] if "error" in answer and not records else records
+
+
+def _records_in(answer: dict[str, Any]) -> Iterator[tuple]:
+    listed = answer["value"] if isinstance(answer.get("value"), list) else [answer]
+    for index, record in enumerate(listed):
+        if isinstance(record, dict) and record.get("id") is not None:
+            leaves = list(_json_leaves(record, ""))
+            names = {name for name, _, _ in leaves}
+            yield (index, leaves, None) if len(names) == len(leaves) else (index, None, "clashing field names")
 
 
 def _json_leaves(record: dict[str, Any], prefix: str) -> Iterator[tuple[str, str, str | None]]:

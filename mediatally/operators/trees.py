@@ -7,7 +7,7 @@ chain of a million folders takes twenty, and each pass holds one row per node ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.schema import column, quote, quoted
+from mediatally.schema import column, quote
 from mediatally.session import materialize_counting
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"

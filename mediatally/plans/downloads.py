@@ -17,7 +17,8 @@ def download_links_and_images(
     """
     version = F.concat_ws("@", "item_id", "last_modified")
     path = F.concat(F.lit("shared/"), storage_path(version, F.coalesce("stamped_name", "file_name")))
-    shared = links.where("download_url IS NOT NULL").groupBy(path.alias("saved_path")).agg(F.min("download_url").alias("url"))
+    files = links.where("download_url IS NOT NULL")
+    shared = files.groupBy(path.alias("saved_path")).agg(F.min("download_url").alias("url"))
     remote = images.where("status = 'remote'").selectExpr("'images/' || file_name", "image_url")
     log = download_files(shared.union(remote), output_folder, fetch=fetch, connections=connections)
     return store(log, f"{output_folder}/download_log")

@@ -20,7 +20,8 @@ def list_drive_items(responses: DataFrame, output_folder: str) -> Report:
     parsed = parse_once(responses)
     report = Report.start(responses.sparkSession, output_folder, "drive_items")
     files, folders = split_rows(report.write("items", drive.list_items(parsed)), F.col("kind") == "file")
-    return report.write_all({"files": files, "folders": folders, "set_aside": drive.unusable_responses(parsed)}).finish()
+    report.write_all({"files": files, "folders": folders, "set_aside": drive.unusable_responses(parsed)})
+    return report.finish()
 
 
 def take_inventory(responses: DataFrame, output_folder: str) -> Report:

@@ -39,7 +39,8 @@ def land_files(files: DataFrame, output_folder: str, folder_digits: int = 1) ->
     A rerun writes the same paths again, so nothing is doubled.
     """
     folder = f"{output_folder}/files"
-    named = spread(files, "attachment_id").withColumn("saved_path", storage_path("attachment_id", "file_name", folder_digits))
+    path = storage_path("attachment_id", "file_name", folder_digits)
+    named = spread(files, "attachment_id").withColumn("saved_path", path)
     reason = F.expr("CASE WHEN byte_count IS NULL THEN 'not valid base64' WHEN byte_count = 0 THEN 'empty file' END")
     return Landing(folder, store(save_files(named, folder).withColumn("reason", reason), f"{output_folder}/file_list"))
 
@@ -53,9 +54,11 @@ def ingest_workbooks(
     """
 
     def unpack() -> DataFrame:
-        files = read_files(spark, source) if isinstance(source, str) else spread(source, *source.drop("content").columns)
-        return unpack_workbooks(files, sheets)
+        if isinstance(source, str):
+            return unpack_workbooks(read_files(spark, source), sheets)
+        return unpack_workbooks(spread(source, *source.drop("content").columns), sheets)
 
+    # Cells staged for other sheets or columns must not be mistaken for these.
     layout = hashlib.sha256(repr(list(sheets)).encode()).hexdigest()[:12]
     unpacked = stage(spark, f"{staging_folder}/workbook_cells_{layout}", unpack, refresh)
     return [sheet_rows(unpacked, position) for position in range(len(sheets))], skipped_workbooks(unpacked)

@@ -51,4 +51,5 @@ def backfill_chunks(
 
 
 def _counted_days(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return facts.where(all_set(keys)).groupBy(*quoted(keys)).agg(F.count("*").alias("fact_rows"), *sums(facts, measures))
+    days = facts.where(all_set(keys)).groupBy(*quoted(keys))
+    return days.agg(F.count("*").alias("fact_rows"), *sums(facts, measures))

@@ -104,4 +104,5 @@ def feeds(spark: SparkSession, folder: str) -> list[Feed]:
 def mailed_files(spark: SparkSession, folder: str, starts: str, ends: str) -> DataFrame:
     """The decoded attachments whose names start and end as given."""
     name = F.col("file_name")
-    return attached_files(read_table(spark, folder, "mail_attachments").where(name.startswith(starts) & name.endswith(ends)))
+    attachments = read_table(spark, folder, "mail_attachments")
+    return attached_files(attachments.where(name.startswith(starts) & name.endswith(ends)))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mediatally.functions.dates import parse_date
 from mediatally.operators import allocation, baselines
 from mediatally.operators.date_ranges import resolve_ranges, split_ranges
-from mediatally.operators.rows import stack
 from mediatally.plans.budget import export_dashboard
 from mediatally.plans.reload import backfill_chunks
 from mediatally.queries.agency import BASIC_FACTS, CHANNEL, RUN_DATE, ad_facts
@@ -82,7 +81,7 @@ def resolve_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     plans = _plans(spark, folder).fillna({"period_days": 30, "exclude_days": 1})
     ranges = resolve_ranges(plans, "report_from", "report_to", RUN_DATE, F.col("period_days"), F.col("exclude_days"))
     return ranges.select(
-        *("plan_id", "status", "range_start", "range_end", "day_diff", "month_diff", "year_diff"),
+        "plan_id", "status", "range_start", "range_end", "day_diff", "month_diff", "year_diff",
         F.date_format("range_start", "dd/MM/yyyy").alias("start_text"),
         F.date_format("range_end", "dd/MM/yyyy").alias("end_text"),
     )
@@ -104,7 +103,8 @@ def weekly_request_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def split_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each plan's reporting range in chunks, cut forwards and backwards."""
     plans = _plans(spark, folder)
-    chunks = stack(_chunks(plans, way == "backward").withColumn("direction", F.lit(way)) for way in ("forward", "backward"))
+    forward = _chunks(plans, backward=False).withColumn("direction", F.lit("forward"))
+    chunks = forward.union(_chunks(plans, backward=True).withColumn("direction", F.lit("backward")))
     return chunks.select("plan_id", "direction", "chunk_number", "chunk_start", "chunk_end", "day_count")
 
 

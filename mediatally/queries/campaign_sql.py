@@ -82,7 +82,8 @@ WHERE country_short <> country AND country_short IS DISTINCT FROM looked_up_code
 
 BLEND_MATCHES = f"""
 WITH sides AS (
-    SELECT *, true AS is_ad FROM ({CLEAN_PERFORMANCE}) UNION ALL BY NAME SELECT *, false AS is_ad FROM ({CLEAN_VISITS})),
+    SELECT *, true AS is_ad FROM ({CLEAN_PERFORMANCE})
+    UNION ALL BY NAME SELECT *, false AS is_ad FROM ({CLEAN_VISITS})),
 labelled AS (
     SELECT *, CASE WHEN bool_and(is_ad) OVER keys THEN 'Performance Only' WHEN bool_or(is_ad) OVER keys THEN 'Combined'
         ELSE 'GA Only' END AS source
@@ -101,7 +102,8 @@ FROM clean JOIN blended USING (final_country, platform, source)"""
 
 ATTRIBUTE_KPIS = f"""
 SELECT *, {named(ratios("ctr cpm cpc roas", spend="mediabudget"))} FROM (
-    SELECT final_country, platform, attribute, attribute_value, {sums(["mediabudget", "impressions", "clicks", "revenue"])}
+    SELECT final_country, platform, attribute, attribute_value,
+        {sums(["mediabudget", "impressions", "clicks", "revenue"])}
     FROM (SELECT *, unnest({_ATTRIBUTES}) AS attribute, unnest([{each("{0}", _ATTRIBUTES)}]) AS attribute_value
         FROM ({CLEAN_PERFORMANCE}))
     GROUP BY ALL)"""

@@ -21,7 +21,8 @@ def unify_channels(spark: SparkSession, folder: str) -> DataFrame:
     sources = {f"raw_{table}": mapping for table, mapping in FEED_MAPPINGS.items()}
     for name, table in zip(sources, FEED_MAPPINGS):
         publish_view(read_table(spark, folder, table), name)
-    return unify_feeds(spark, sources, abroad(BUSINESS_LINE, HOME_COUNTRY), work_folder(spark, "channels")).read("detail")
+    report = unify_feeds(spark, sources, abroad(BUSINESS_LINE, HOME_COUNTRY), work_folder(spark, "channels"))
+    return report.read("detail")
 
 
 def channel_campaign_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def _conformed(rows: str = "ALL") -> str:
         IF(regexp_full_match(spend, ' *-?[0-9]+([.][0-9]+)? *'), TRY_CAST(spend AS DOUBLE), NULL) AS e,
         video_plays, video_plays, video_p25_watched, video_p50_watched, video_p75_watched, video_p100_watched,
         post_engagement,
-        (list_count([campaign_id, adset_id, impressions, inline_link_clicks, spend]) - list_count([a, b, c, d, e]))::INT,
+        (list_count([campaign_id, adset_id, impressions, inline_link_clicks, spend])
+            - list_count([a, b, c, d, e]))::INT,
         fetched_at
     FROM (SELECT {rows} * FROM social_feed)"""
 

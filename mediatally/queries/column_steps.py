@@ -74,7 +74,9 @@ def bucket_members(spark: SparkSession, folder: str) -> DataFrame:
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values filled with a label, with zero and from another column."""
     facts = ad_facts(spark, folder).fillna({"audience": NULL_LABEL, "conversions": 0})
-    return facts.select("audience", "conversions", F.coalesce("placement_name", "campaign_name").alias("placement_name"))
+    return facts.select(
+        "audience", "conversions", F.coalesce("placement_name", "campaign_name").alias("placement_name")
+    )
 
 
 def finite_or_null(spark: SparkSession, folder: str) -> DataFrame:

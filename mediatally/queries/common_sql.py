@@ -31,7 +31,8 @@ def sums(names: list[str], template: str = "sum({0})") -> str:
     """Each column's sum under its own name. Sums of counts are narrowed from DuckDB's 128 bits."""
     amounts = ("spend", "revenue", "mediabudget", "turnover")
     return ", ".join(
-        f"{template.format(name)}{'' if any(word in name for word in amounts) else '::BIGINT'} AS {name}" for name in names
+        f"{template.format(name)}{'' if any(word in name for word in amounts) else '::BIGINT'} AS {name}"
+        for name in names
     )
 
 

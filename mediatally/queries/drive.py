@@ -17,7 +17,8 @@ def list_drives(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_drive_items(spark: SparkSession, folder: str) -> DataFrame:
     """The current files and folders, shortcuts showing what they point to."""
-    return jobs.list_drive_items(_responses(spark, folder), work_folder(spark, "drive")).read("items").drop("listed_drive_id")
+    report = jobs.list_drive_items(_responses(spark, folder), work_folder(spark, "drive"))
+    return report.read("items").drop("listed_drive_id")
 
 
 def drive_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,8 @@ def flatten_api_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and one column for every key that any record has."""
-    return wide_fields(materialize(flatten_json(spread(_responses(spark, folder), "response_id"), ["response_id"], "payload")))
+    records = flatten_json(spread(_responses(spark, folder), "response_id"), ["response_id"], "payload")
+    return wide_fields(materialize(records))
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

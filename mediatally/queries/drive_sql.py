@@ -37,7 +37,8 @@ SELECT record ->> '$.id' AS listed_id, record ->> '$.parentReference.id' AS pare
     place ->> '$.parentReference.driveId' AS drive_id, place ->> '$.webUrl' AS web_url,
     (place ->> '$.size')::BIGINT AS size, (place ->> '$.folder.childCount')::BIGINT AS child_count,
     {_DOWNLOAD_URL} AS download_url, record ->> '$.lastModifiedDateTime' AS last_modified,
-    record ->> '$.createdBy.user.displayName' AS created_by, record ->> '$.lastModifiedBy.user.displayName' AS modified_by
+    record ->> '$.createdBy.user.displayName' AS created_by,
+    record ->> '$.lastModifiedBy.user.displayName' AS modified_by
 FROM (SELECT record, (record ->> '$.remoteItem.id') IS NOT NULL AS is_shortcut,
     IF(is_shortcut, json_extract(record, '$.remoteItem'), record) AS place {_ITEM_RECORDS})"""
 

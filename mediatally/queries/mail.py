@@ -34,14 +34,16 @@ def search_messages(spark: SparkSession, folder: str) -> DataFrame:
 def save_matching_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Save the CSV files that report senders have mailed since November; returns the saved files."""
     search = MessageSearch(has_attachments=True, sender=["reports@"], received_from=dt.datetime(2024, 11, 1))
-    return _export(spark, folder).save_attachments(read_table(spark, folder, "mail_attachments"), search, [".csv"]).saved
+    attachments = read_table(spark, folder, "mail_attachments")
+    return _export(spark, folder).save_attachments(attachments, search, [".csv"]).saved
 
 
 def latest_budget_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the workbooks in each mailbox's newest budget mail."""
     attachments = read_table(spark, folder, "mail_attachments")
     rows = _export(spark, folder).read_workbooks(attachments, _NEWEST_BUDGET_MAIL, BUDGET_SHEET)
-    return rows.select("mailbox", "message_id", "attachment_id", "row_number", *(each.name for each in BUDGET_SHEET.layout))
+    values = [field.name for field in BUDGET_SHEET.layout]
+    return rows.select("mailbox", "message_id", "attachment_id", "row_number", *values)
 
 
 def move_matching_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,8 @@ subtrees AS (
 SELECT folder_id, mailbox,
     CASE WHEN folder_id IN (SELECT folder_id FROM rooted) THEN 'rooted'
         WHEN folder_id IN (SELECT folder_id FROM orphaned) THEN 'orphaned' ELSE 'cyclic' END AS status,
-    coalesce(n, 0) AS message_count, total_item_count IS DISTINCT FROM coalesce(n, 0) AS count_is_stale, subtree_messages
+    coalesce(n, 0) AS message_count, total_item_count IS DISTINCT FROM coalesce(n, 0) AS count_is_stale,
+    subtree_messages
 FROM mail_folders LEFT JOIN counts USING (folder_id) LEFT JOIN subtrees USING (folder_id)"""
 
 MESSAGE_PAGES = f"""
@@ -98,15 +99,18 @@ tried AS (
     FROM (SELECT *, count(*) OVER () AS total FROM named) WHERE copy_number = 1),
 free AS (
     SELECT safe_name, candidate, row_number() OVER (PARTITION BY safe_name ORDER BY k) AS copy_number
-    FROM (SELECT *, left(safe_name, length(safe_name) - length(extension)) || '_' || k || extension AS candidate FROM tried)
+    FROM (SELECT *, left(safe_name, length(safe_name) - length(extension)) || '_' || k || extension AS candidate
+        FROM tried)
     WHERE candidate NOT IN (SELECT safe_name FROM named))
 SELECT attachment_id, safe_name, copy_number, coalesce(candidate, safe_name) AS saved_name
 FROM named LEFT JOIN free USING (safe_name, copy_number)"""
 
 FLAT_MESSAGES = """
 SELECT message_id, folder_id, received_time, has_attachments, subject,
-    sender.email_address.name AS sender_email_address_name, sender.email_address.address AS sender_email_address_address,
-    body.content_type AS body_content_type, body.content AS body_content, to_json(to_recipients)::VARCHAR AS to_recipients
+    sender.email_address.name AS sender_email_address_name,
+    sender.email_address.address AS sender_email_address_address,
+    body.content_type AS body_content_type, body.content AS body_content,
+    to_json(to_recipients)::VARCHAR AS to_recipients
 FROM mail_messages"""
 
 ARCHIVED_BUDGET_MAIL = f"""

@@ -34,10 +34,11 @@ def extract_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def gallery_image_harvest(spark: SparkSession, folder: str) -> DataFrame:
     """Save the gallery's inline images and write their manifest; returns every complete card."""
-    report = harvest_images(read_table(spark, folder, "gallery_pages"), ["page_id"], RESULT_CARDS, work_folder(spark, "gallery"))
+    stored = read_table(spark, folder, "gallery_pages")
+    report = harvest_images(stored, ["page_id"], RESULT_CARDS, work_folder(spark, "gallery"))
     return report.read("cards").select(
-        *("page_id", "card_number", "title", "link", "base_name", "file_name"),
-        *("status", "image_url", "byte_count", "content_sha256"),
+        "page_id", "card_number", "title", "link", "base_name", "file_name",
+        "status", "image_url", "byte_count", "content_sha256",
     )
 
 

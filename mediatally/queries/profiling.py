@@ -12,7 +12,8 @@ from mediatally.session import work_folder
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write a first look at the facts; returns the exact summary statistics of every measure."""
-    return explore(ad_facts(spark, folder), ALL_MEASURES.names, ["channel"], work_folder(spark, "explore")).read("summary")
+    report = explore(ad_facts(spark, folder), ALL_MEASURES.names, ["channel"], work_folder(spark, "explore"))
+    return report.read("summary")
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:

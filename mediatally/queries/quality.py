@@ -113,8 +113,8 @@ def validate_funnel_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw facts into valid rows and a quarantine; returns the quarantine."""
     report = quarantine_rows(ad_facts(spark, folder), FACTS.measures, work_folder(spark, "funnels"))
     return report.read("quarantine").select(
-        *("report_date", "source", *CAMPAIGN, "placement_name", "impressions", "clicks", "conversions"),
-        *(*agency.VIDEO_STEPS, "loaded_at", "validation"),
+        "report_date", "source", *CAMPAIGN, "placement_name", "impressions", "clicks", "conversions",
+        *agency.VIDEO_STEPS, "loaded_at", "validation",
     )
 
 

@@ -216,4 +216,5 @@ def table_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dated_messages(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_table(spark, folder, "mail_messages")
-    return messages.select("message_id", "folder_id", parse_utc_timestamp("received_time").alias("received_at")).distinct()
+    received_at = parse_utc_timestamp("received_time").alias("received_at")
+    return messages.select("message_id", "folder_id", received_at).distinct()

@@ -2,7 +2,16 @@
 
 from mediatally.queries.campaign_sql import AD_MEASURES, COMPLETE_VISITS, COUNTRY_CODE, WEB_MEASURES
 from mediatally.queries.channels_sql import CONFORMED_FEEDS
-from mediatally.queries.common_sql import BASIC_MEASURES, DIMENSIONS, MEASURES, at_levels, each, metric_rows, sums, zero_sums
+from mediatally.queries.common_sql import (
+    BASIC_MEASURES,
+    DIMENSIONS,
+    MEASURES,
+    at_levels,
+    each,
+    metric_rows,
+    sums,
+    zero_sums,
+)
 from mediatally.queries.mail_sql import DELIVERY_REPORT, DISTINCT_MESSAGES, FLAT_MESSAGES
 from mediatally.queries.profiling_sql import summary
 from mediatally.queries.quality_sql import buckets, daily_statistics
@@ -33,18 +42,21 @@ VISITS_WITHOUT_NULLS = f"SELECT * {COMPLETE_VISITS}"
 
 DISTINCT_VISITS = "SELECT DISTINCT * FROM web_analytics"
 
-VIDEO_SPLIT = "SELECT IF(video_views > 0, 'video', 'other') AS side, source, count(*) AS count FROM ad_facts GROUP BY ALL"
+VIDEO_SPLIT = """
+SELECT IF(video_views > 0, 'video', 'other') AS side, source, count(*) AS count FROM ad_facts GROUP BY ALL"""
 
 PLANS_BESIDE_SPEND = """
 SELECT coalesce(plans.campaign_id, spend.campaign_id) AS campaign_id, plan_id, total_spend, net_spend
-FROM media_plans AS plans FULL JOIN (SELECT campaign_id, sum(net_spend) AS net_spend FROM ad_facts GROUP BY ALL) AS spend
+FROM media_plans AS plans
+FULL JOIN (SELECT campaign_id, sum(net_spend) AS net_spend FROM ad_facts GROUP BY ALL) AS spend
     ON plans.campaign_id IS NOT DISTINCT FROM spend.campaign_id"""
 
 MARKET_PROVENANCE = """
 SELECT market, IF(market IN (SELECT country_short FROM web_analytics), 'Combined', 'Performance Only') AS source
 FROM ad_performance
 UNION
-SELECT country_short, IF(country_short IN (SELECT market FROM ad_performance), 'Combined', 'GA Only') FROM web_analytics"""
+SELECT country_short, IF(country_short IN (SELECT market FROM ad_performance), 'Combined', 'GA Only')
+FROM web_analytics"""
 
 FACTS_WITH_CAMPAIGN_SPEND = """
 SELECT report_date, campaign_name, net_spend, sum(net_spend) OVER (PARTITION BY campaign_name) AS campaign_spend
@@ -83,7 +95,8 @@ WINDOW series AS (PARTITION BY source)"""
 VISIT_SUMMARY = summary("web_analytics", WEB_MEASURES)
 
 LONG_FACTS = f"""
-FROM (SELECT report_date, source, {metric_rows(["conversions", "video_views"])} FROM ad_facts) WHERE value IS NOT NULL"""
+FROM (SELECT report_date, source, {metric_rows(["conversions", "video_views"])} FROM ad_facts)
+WHERE value IS NOT NULL"""
 
 MARKET_SHARES = """
 SELECT market, ad_name, mediabudget, mediabudget / nullif(sum(mediabudget) OVER (PARTITION BY market), 0) AS share

@@ -82,4 +82,5 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """The non-empty files at any depth below a folder, as ``path`` and ``content``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     # Left alone, Spark makes a task of every few dozen small files, and starting tasks outweighs reading them.
-    return reader.load(folder).select("path", "content").coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.load(folder).select("path", "content").coalesce(tasks)

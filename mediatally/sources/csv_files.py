@@ -44,7 +44,8 @@ def read_csv_files(
     ]
     reason = F.coalesce("reason", first_case(unreadable, None)).alias("reason")
     identity = quoted([*keys, "row_number"])
-    typed = lines.select(*identity, "fields", reason, *(value.alias(field.name) for value, field in zip(values, layout)))
+    named = [value.alias(field.name) for value, field in zip(values, layout)]
+    typed = lines.select(*identity, "fields", reason, *named)
     stored = materialize(typed.withColumn("fields", F.when(F.col("reason").isNotNull(), F.col("fields"))))
     set_aside = stored.where("reason IS NOT NULL").select(*identity, "reason", "fields")
     return stored.where("reason IS NULL").drop("fields", "reason"), set_aside

@@ -102,8 +102,10 @@ class StoredTable:
         crowded = [part for part, names in self._load().folders.items() if len(names) >= self.max_folders_per_part]
         self.replace(self.read(crowded).unionByName(rows) if crowded else rows, crowded, batch_id)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> list[str]:
-        """Replace the parts that the rows fall into by ``combine`` of their stored and new rows; returns those parts."""
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> list[str]:
+        """Replace the parts that the rows fall into by ``combine`` of their old and new rows, and name them."""
         parts = self.parts_of(rows)
         self.replace(combine(self.read(parts).unionByName(rows) if self.exists() else rows), parts, batch_id)
         return parts

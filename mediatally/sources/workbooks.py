@@ -36,7 +36,8 @@ def unpack_workbooks(files: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
 def sheet_rows(unpacked: DataFrame, position: int = 0) -> DataFrame:
     """The rows of one of the sheets, with the sheet's own ``row_number``."""
     cells = f"cells.sheet_{position:d}"
-    return unpacked.where(f"{cells} IS NOT NULL").select(*quoted(unpacked.drop("cells", "reason").columns), f"{cells}.*")
+    keys = unpacked.drop("cells", "reason").columns
+    return unpacked.where(f"{cells} IS NOT NULL").select(*quoted(keys), f"{cells}.*")
 
 
 def skipped_workbooks(unpacked: DataFrame) -> DataFrame:

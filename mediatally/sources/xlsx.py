@@ -11,7 +11,16 @@ from xml.etree import ElementTree
 TEXT, NUMBER, OTHER = "text", "number", "other"
 
 # What a damaged archive, or damaged XML inside it, can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+)
 
 Cell = tuple[str, str]
 """A cell's kind and its value as written."""
@@ -22,7 +31,8 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        self._links = {link.attrib["Id"]: dict(link.attrib) for link in self._elements("_rels/workbook.xml.rels", "Relationship")}
+        links = self._elements("_rels/workbook.xml.rels", "Relationship")
+        self._links = {link.attrib["Id"]: dict(link.attrib) for link in links}
         self.sheets = {
             sheet.attrib["name"]: {_local(key): value for key, value in sheet.items()}["id"]
             for sheet in self._elements("workbook.xml", "sheet")

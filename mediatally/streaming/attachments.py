@@ -39,7 +39,8 @@ class AttachmentIntake(StreamJob):
         wanted = self._search.matches_content().eqNullSafe(True)
         details = (F.when(wanted, F.col(name)).alias(name) for name in ("received_time", "subject"))
         files = attached_files(attachments.where(contains_all("file_name", self._name_keywords)))
-        return stack([messages.select("message_id", wanted.alias("wanted"), *details), files.where("content IS NOT NULL")])
+        verdicts = messages.select("message_id", wanted.alias("wanted"), *details)
+        return stack([verdicts, files.where("content IS NOT NULL")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the messages, save what they complete, and only then release it from waiting."""
@@ -52,7 +53,7 @@ class AttachmentIntake(StreamJob):
         verdicts = self.messages.read().join(files.select("message_id").distinct(), "message_id", "semi").distinct()
         judged = materialize(files.join(verdicts, "message_id", "left"))
         ready = judged.where("wanted").select(
-            *("attachment_id", "message_id", "received_time", "subject", "file_name", "content"),
+            "attachment_id", "message_id", "received_time", "subject", "file_name", "content",
             storage_path("attachment_id", "file_name").alias("saved_path"),
         )
         self.saved.append(save_files(ready, f"{self.folder}/files"), batch_id)

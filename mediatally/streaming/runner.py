@@ -17,7 +17,9 @@ from mediatally.sources.storage import Folder
 from mediatally.sources.stored import StoredTable
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

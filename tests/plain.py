@@ -22,7 +22,13 @@ def decoded(text):
 
 
 def delivery_sums(contents):
-    keys, measures = ["Source", "Country", "Channel", "Platform", "Campaign Name"], ["Net Spend", "Impressions", "Clicks"]
+    keys, measures = [
+        "Source",
+        "Country",
+        "Channel",
+        "Platform",
+        "Campaign Name",
+    ], ["Net Spend", "Impressions", "Clicks"]
     shapes = [r"(-?[0-9]+(\.[0-9]+)?)?", "(-?[0-9]+)?", "(-?[0-9]+)?"]
     totals = defaultdict(lambda: [0, 0, 0])
     for content in filter(None, contents):
@@ -62,7 +68,9 @@ def workbook_sheets(content):
             return text(cell)
         return shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else float(text(cell, "v"))
 
-    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")
+    }
     return {
         sheet.getAttribute("name"): {
             int(row.getAttribute("r")): {
@@ -79,7 +87,9 @@ def sheet_values(sheets, sheet):
     cells = (sheets or {}).get(sheet.name or next(iter(sheets or {}), None))
     if cells is None:
         return None
-    letters = [next((at for at, text in cells.get(1, {}).items() if text == each.header), None) for each in sheet.layout]
+    letters = [
+        next((at for at, text in cells.get(1, {}).items() if text == each.header), None) for each in sheet.layout
+    ]
     if sheet.headers_required and None in letters:
         return None
     readers = {
@@ -91,7 +101,13 @@ def sheet_values(sheets, sheet):
         ("date", float): lambda number: dt.date(1899, 12, 30) + dt.timedelta(int(number)),
     }
     return [
-        (number, *(readers.get((each.type, type(row.get(at))), lambda _: None)(row.get(at)) for each, at in zip(sheet.layout, letters)))
+        (
+            number,
+            *(
+                readers.get((each.type, type(row.get(at))), lambda _: None)(row.get(at))
+                for each, at in zip(sheet.layout, letters)
+            ),
+        )
         for number, row in cells.items()
         if number > 1 and row
     ]
@@ -112,7 +128,9 @@ def make_workbook(sheets, shared_strings=()):
     links = "".join(f'<Relationship Id="link{at}" Type="sheet" Target="/xl/s{at}.xml"/>' for at in range(len(sheets)))
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="main" xmlns:r="links"><sheets>{tabs}</sheets></workbook>')
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="main" xmlns:r="links"><sheets>{tabs}</sheets></workbook>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst>{''.join(f'<si>{item}</si>' for item in shared_strings)}</sst>")
         for at, rows in enumerate(sheets.values()):
@@ -192,7 +210,9 @@ def json_leaves(record, prefix=""):
             yield from json_leaves(value, f"{prefix}{key}_")
         else:
             plain = value is None or isinstance(value, str)
-            yield prefix + key, kinds[type(value)], value if plain else json.dumps(value, separators=",:", ensure_ascii=False)
+            yield prefix + key, kinds[type(value)], value if plain else json.dumps(
+                value, separators=",:", ensure_ascii=False
+            )
 
 
 def json_records(payload):

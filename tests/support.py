@@ -1,5 +1,6 @@
 """Comparing results, stopping jobs midway, and reading the test tables without Spark."""
 
+import atexit
 import math
 from functools import cache
 from itertools import count
@@ -20,6 +21,9 @@ def database(folder):
     return connection
 
 
+atexit.register(database.cache_clear)
+
+
 def sql_rows(folder, statement):
     return database(folder).execute(statement).fetchall()
 

@@ -20,13 +20,21 @@ RULES = [
     (6, "target_group", "lal", "engager+lal"),
 ]
 AD = {"report_date": dt.date(2024, 12, 30), "market": "SI", "platform": "YT", "ad_name": "spot", "target_group": "LAL"}
-VISIT = {"source_medium": "youtube", "keyword": "x_spot", "date_text": "20241230", "country": "Silvenka", "country_short": "SI"}
+VISIT = {
+    "source_medium": "youtube",
+    "keyword": "x_spot",
+    "date_text": "20241230",
+    "country": "Silvenka",
+    "country_short": "SI",
+}
 
 
 def table(spark, sheet, defaults, changes):
     fillers = {"string": "x", "bigint": 1, "double": 1.0}
     rows = [[(defaults | change).get(each.name, fillers.get(each.type)) for each in sheet.layout] for change in changes]
-    return spark.createDataFrame(rows, ", ".join(f"{each.name} {each.type.replace(DIGITS, 'string')}" for each in sheet.layout))
+    return spark.createDataFrame(
+        rows, ", ".join(f"{each.name} {each.type.replace(DIGITS, 'string')}" for each in sheet.layout)
+    )
 
 
 def ads(spark, *changes):
@@ -48,11 +56,15 @@ def test_small_and_large_dictionaries_agree(spark, rules, max_inline_rules):
     dictionaries = Dictionaries(rules, max_inline_rules)
     labels = {"NOEL_anoeli": "Anoeli", "x_noel": "Noel", "A+B": "plus", "aab": "", "PLUS": "plus", "": "", None: None}
     texts = spark.createDataFrame([(text,) for text in [*labels, "x_noel"]], "text string")
-    assert_same_rows(dictionaries.map_keywords(texts, "text", {"label": "model"}), [*labels.items(), ("x_noel", "Noel")])
+    assert_same_rows(
+        dictionaries.map_keywords(texts, "text", {"label": "model"}), [*labels.items(), ("x_noel", "Noel")]
+    )
     assert {label for _, label in rows_of(dictionaries.map_keywords(texts, "text", {"label": "unknown"}))} == {"", None}
 
     codes = {"Silvenka": "SI", "silvenka": None, "Namora": "NA", None: None}
-    found = dictionaries.look_up(spark.createDataFrame([(name,) for name in codes], "name string"), "country", "name", "code")
+    found = dictionaries.look_up(
+        spark.createDataFrame([(name,) for name in codes], "name string"), "country", "name", "code"
+    )
     assert ("Broadcast" in plan_of(found)) == (max_inline_rules >= len(RULES))
     assert_same_rows(found, codes.items())
 
@@ -69,12 +81,18 @@ def test_repeats_are_removed_after_normalising_and_before_summing(spark, rules):
 
 
 def test_the_blend_repeats_measures_and_can_fold_case(spark, rules):
-    clean_ads = campaign.clean_ad_performance(ads(spark, {}, {"gender": "y"}, {"ad_name": "unseen"}), Dictionaries(rules))
-    raw_visits = visits(spark, {"sessions": 5}, {"keyword": "x_SPOT", "sessions": 7}, {"country": "Nowhere", "sessions": 9})
+    clean_ads = campaign.clean_ad_performance(
+        ads(spark, {}, {"gender": "y"}, {"ad_name": "unseen"}), Dictionaries(rules)
+    )
+    raw_visits = visits(
+        spark, {"sessions": 5}, {"keyword": "x_SPOT", "sessions": 7}, {"country": "Nowhere", "sessions": 9}
+    )
     clean_visits = campaign.clean_web_analytics(raw_visits, Dictionaries(rules))
     common = [("Combined", 5), ("Combined", 5), ("Performance Only", None), ("GA Only", 9)]
     for fold_case, extra in ((False, [("GA Only", 7)]), (True, [("Combined", 7)] * 2)):
-        assert_same_rows(campaign.blend(clean_ads, clean_visits, fold_case).select("source", "sessions"), common + extra)
+        assert_same_rows(
+            campaign.blend(clean_ads, clean_visits, fold_case).select("source", "sessions"), common + extra
+        )
 
 
 def test_the_campaign_job_stages_its_sources_and_reports_what_it_found(spark, rules, tmp_path, caplog):

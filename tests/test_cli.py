@@ -11,7 +11,9 @@ EXAMPLES = Path(__file__).parent.parent / "examples"
 
 def test_a_profile_runs_from_the_command_line(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text("Clicks,Date,Source,Campaign Name,Net Spend\n" + "2,1/2/2024,feed,launch,0.004\n" * 2)
+    (tmp_path / "in/a.csv").write_text(
+        "Clicks,Date,Source,Campaign Name,Net Spend\n" + "2,1/2/2024,feed,launch,0.004\n" * 2
+    )
     profile = tmp_path / "profile.toml"
     profile.write_text((EXAMPLES / "delivery_files.toml").read_text().replace('"exports"', f'"{tmp_path}/in"'))
     main(["qa", str(profile), "--output", str(tmp_path), "--run-date", "2024-02-02"])

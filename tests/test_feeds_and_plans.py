@@ -63,9 +63,16 @@ def test_changes_between_snapshots(spark):
     later = spark.createDataFrame([(None, None), ("same", None), ("new", 2)], "k string, v long")
     assert_same_rows(
         keyed_changes(earlier, later, ["k"]),
-        [("DELETE", True, None, 1), ("INSERT", True, None, None), ("DELETE", False, "gone", None), ("INSERT", False, "new", 2)],
+        [
+            ("DELETE", True, None, 1),
+            ("INSERT", True, None, None),
+            ("DELETE", False, "gone", None),
+            ("INSERT", False, "new", 2),
+        ],
+    )
+    assert_same_rows(
+        row_changes(later, later.union(later).union(later)), [("INSERT", *row, 2) for row in rows_of(later)]
     )
-    assert_same_rows(row_changes(later, later.union(later).union(later)), [("INSERT", *row, 2) for row in rows_of(later)])
 
 
 def test_a_reload_replaces_its_whole_window_and_nothing_else(spark, tmp_path):
@@ -76,12 +83,18 @@ def test_a_reload_replaces_its_whole_window_and_nothing_else(spark, tmp_path):
     assert table.read().count() == 3
     for _ in range(2):
         reload_window(later, SPEC, january(5), 3, str(tmp_path))
-    expected = [(january(1), "k", 1, january(4)), (january(3), None, 6, january(5)), (january(4), "k", None, january(5))]
+    expected = [
+        (january(1), "k", 1, january(4)),
+        (january(3), None, 6, january(5)),
+        (january(4), "k", None, january(5)),
+    ]
     assert_same_rows(table.read(), expected)
 
 
 def test_a_stopped_backfill_computes_only_the_missing_chunks(spark, tmp_path):
-    ranges = spark.createDataFrame([(key, january(1), january(20)) for key in ("k", None)], "key string, a date, b date")
+    ranges = spark.createDataFrame(
+        [(key, january(1), january(20)) for key in ("k", None)], "key string, a date, b date"
+    )
     chunks = split_ranges(ranges, "a", "b", 2).select("key", "chunk_start", "chunk_end")
 
     def backfill(clicks):
@@ -136,7 +149,9 @@ def test_chunks_cover_each_day_once(spark, shapes, backward):
     assert chunks == expected
 
 
-ENTRIES = st.dictionaries(st.sampled_from(["a", "b", "", None]), st.sampled_from([0.1, 0.7, 30.0, 2.0, 0.0, -1.0, None]))
+ENTRIES = st.dictionaries(
+    st.sampled_from(["a", "b", "", None]), st.sampled_from([0.1, 0.7, 30.0, 2.0, 0.0, -1.0, None])
+)
 
 
 @FEW_EXAMPLES
@@ -145,12 +160,17 @@ def test_allocation_keeps_each_total(spark, shapes):
     rows, expected = [], []
     for at, (weeks, lists) in enumerate(shapes):
         *plain, channels = lists = [list((entries | {"z": 1.0} if at % 3 else entries).items()) for entries in lists]
-        rows.append((at, january(1), weeks, 1000.0, 2.0, 0.1, *plain, [(*entry, 0.0, 1.0, 1.0, None) for entry in channels]))
+        rows.append(
+            (at, january(1), weeks, 1000.0, 2.0, 0.1, *plain, [(*entry, 0.0, 1.0, 1.0, None) for entry in channels])
+        )
         cells = weeks
         for entries in lists:
             cells *= sum(label is not None and (weight or 0) > 0 for label, weight in entries)
         expected += [(at, cells, 1000.0)] if cells else []
-    weighted = ", ".join(f"{name} array<struct<label: string, weight: double>>" for name in ("countries", "categories", "markets", "products"))
+    weighted = ", ".join(
+        f"{name} array<struct<label: string, weight: double>>"
+        for name in ("countries", "categories", "markets", "products")
+    )
     plans = spark.createDataFrame(
         rows,
         f"""plan_id long, start_date date, weeks int, total_spend double, roas double, som double, {weighted}, channels

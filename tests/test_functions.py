@@ -20,7 +20,11 @@ def check(spark, function, cases, schema="x string"):
 @pytest.mark.parametrize(
     ("pattern", "readable", "unreadable"),
     [
-        ("yyyy-MM-dd", {"2024-02-29": "2024-02-29"}, ["2025-02-29", "2025-1-05", " 2025-01-05", "2025-01-05\n", "0000-01-01"]),
+        (
+            "yyyy-MM-dd",
+            {"2024-02-29": "2024-02-29"},
+            ["2025-02-29", "2025-1-05", " 2025-01-05", "2025-01-05\n", "0000-01-01"],
+        ),
         ("yyyyMMdd", {"20250107": "2025-01-07"}, ["2025-01-07", "202501071", "20251301", "２０２５０１０７", "(other)"]),
         ("d/M/yyyy", {"1/2/2023": "2023-02-01", "01/02/2023": "2023-02-01"}, ["31/11/2024", "1/2/23", "001/2/2023"]),
         ("dd/MM/yy", {"31/12/68": "2068-12-31", "01/01/69": "1969-01-01", "29/02/96": "1996-02-29"}, ["1/1/69"]),
@@ -44,7 +48,9 @@ def test_timestamps_are_read_strictly_in_any_session_zone(spark, settings):
 
 
 def test_week_labels_at_the_turn_of_the_year(spark):
-    check(spark, dates.week_label, {day("2023-01-01"): "2023/KW52", day("2024-12-30"): "2024/KW1", None: None}, "x date")
+    check(
+        spark, dates.week_label, {day("2023-01-01"): "2023/KW52", day("2024-12-30"): "2024/KW1", None: None}, "x date"
+    )
     iso = {day("2023-01-01"): "2022/KW52", day("2024-12-30"): "2025/KW1"}
     check(spark, lambda x: dates.week_label(x, iso_year=True), iso, "x date")
 
@@ -89,7 +95,11 @@ def test_the_first_listed_keyword_wins_wherever_it_sits(spark):
 
 def test_unlisted_and_missing_codes_fall_into_the_default_group(spark):
     groups = {"CEE": ["PL", "SI"], "DE": ["DE"]}
-    check(spark, lambda x: text.group_members(x, groups, "Others"), {"PL": "CEE", "DE": "DE", "UK": "Others", None: "Others"})
+    check(
+        spark,
+        lambda x: text.group_members(x, groups, "Others"),
+        {"PL": "CEE", "DE": "DE", "UK": "Others", None: "Others"},
+    )
 
 
 def test_keyword_search(spark):
@@ -101,13 +111,21 @@ def test_keyword_search(spark):
 
 def test_only_standard_padded_base64_is_decoded(spark):
     invalid = dict.fromkeys(["QQ", "QQ=", "QQ==\n", "Q Q=", "QQ==QQ==", "====", "Q===", "-_-_", "QUJD\n\n\n\n", None])
-    check(spark, files.decode_base64, {"QQ==": b"A", "QUI=": b"AB", "": b"", "QUJD" * 50_000: b"ABC" * 50_000} | invalid)
+    check(
+        spark, files.decode_base64, {"QQ==": b"A", "QUI=": b"AB", "": b"", "QUJD" * 50_000: b"ABC" * 50_000} | invalid
+    )
 
 
 def test_file_names(spark):
     unnamed = dict.fromkeys([None, "", ".", ".."], "attachment")
     check(spark, files.safe_name, {"../up.txt": ".._up.txt", "C:\\a/b": "C:_a_b"} | unnamed)
-    stamped = {"a.v2.pdf": "a.v2_T0113Z.pdf", "README": "README_T0113Z", ".rc": "_T0113Z.rc", "a.\n": "a_T0113Z.\n", None: None}
+    stamped = {
+        "a.v2.pdf": "a.v2_T0113Z.pdf",
+        "README": "README_T0113Z",
+        ".rc": "_T0113Z.rc",
+        "a.\n": "a_T0113Z.\n",
+        None: None,
+    }
     check(spark, lambda x: files.stamped_name(x, F.lit("T01:13Z")), stamped)
     titled = {"Part 4: red & blue": "Part_4_red_blue.png", "": ".png", "é" + "a" * 200: "_" + "a" * 99 + ".png"}
     check(spark, lambda x: files.name_from_title(x, ".png"), titled)
@@ -123,7 +141,11 @@ def test_storage_paths_are_short_visible_and_apart(spark):
 
 def test_share_tokens_have_no_padding_or_line_breaks(spark):
     urls = ["https://share.example.org/" + "é?>~" * length for length in (0, 1, 2, 60)]
-    check(spark, links.share_token, {url: "u!" + base64.urlsafe_b64encode(url.encode()).decode().rstrip("=") for url in urls})
+    check(
+        spark,
+        links.share_token,
+        {url: "u!" + base64.urlsafe_b64encode(url.encode()).decode().rstrip("=") for url in urls},
+    )
 
 
 def test_query_parameters_are_read_by_name(spark):

@@ -21,7 +21,9 @@ SCHEMA = "`the group` string, id long, weight long"
 @pytest.fixture(scope="module")
 def skewed():
     choose = random.Random(1)
-    rows = [(choose.choice(["hot", None, f"g{choose.randrange(40)}"]), at, choose.randrange(-3, 9)) for at in range(3_000)]
+    rows = [
+        (choose.choice(["hot", None, f"g{choose.randrange(40)}"]), at, choose.randrange(-3, 9)) for at in range(3_000)
+    ]
     return choose.sample(rows, len(rows))
 
 
@@ -32,7 +34,9 @@ def by_group(rows):
 
 def test_rows_are_numbered_across_slices(spark, skewed):
     numbered = number_rows(spark.createDataFrame(skewed, SCHEMA), ["the group"], [F.desc("id")], size_name="size")
-    assert_same_rows(numbered, [(*row, at, len(group)) for group in by_group(skewed) for at, row in enumerate(group, 1)])
+    assert_same_rows(
+        numbered, [(*row, at, len(group)) for group in by_group(skewed) for at, row in enumerate(group, 1)]
+    )
 
 
 def test_a_whole_table_comes_back_numbered_in_order(spark, skewed):
@@ -43,7 +47,9 @@ def test_a_whole_table_comes_back_numbered_in_order(spark, skewed):
 
 def test_running_totals_carry_across_slices(spark, skewed):
     totals = running_total(spark.createDataFrame(skewed, SCHEMA), ["the group"], [F.desc("id")], "weight", "total")
-    expected = [(*row, total) for group in by_group(skewed) for row, total in zip(group, accumulate(row[2] for row in group))]
+    expected = [
+        (*row, total) for group in by_group(skewed) for row, total in zip(group, accumulate(row[2] for row in group))
+    ]
     assert_same_rows(totals, expected)
 
 
@@ -55,7 +61,9 @@ def test_top_rows(spark, skewed):
 @pytest.mark.parametrize("rows_per_task", [1, 7, 100, 10**6])
 def test_split_outer_join_equals_the_plain_one(spark, rows_per_task):
     sizes = {"both": (30, 20), "left": (25, 0), "right": (0, 25), "lopsided": (40, 1), "pair": (1, 1), None: (9, 9)}
-    left = spark.createDataFrame([(key, at % 3) for key, (n, _) in sizes.items() for at in range(n)], "k string, a long")
+    left = spark.createDataFrame(
+        [(key, at % 3) for key, (n, _) in sizes.items() for at in range(n)], "k string, a long"
+    )
     right = spark.createDataFrame([(key, at) for key, (_, n) in sizes.items() for at in range(n)], "k string, b long")
     assert_same_rows(full_outer_join(left, right, ["k"], rows_per_task), join_null_safe(left, right, ["k"], "full"))
 
@@ -96,7 +104,9 @@ def test_damaged_forests(spark, seed):
             expected.append((node, "cyclic" if top in parents else "orphaned", None, None, None))
 
     rows = [(node, parent, f"n{node}", 1) for node, parent in parents.items()]
-    located = locate_nodes(spark.createDataFrame(rows, "id long, parent long, name string, size long"), "id", "parent", "name")
+    located = locate_nodes(
+        spark.createDataFrame(rows, "id long, parent long, name string, size long"), "id", "parent", "name"
+    )
     assert_same_rows(located.drop("parent", "name", "size"), expected)
     assert_same_rows(subtree_totals(located.where("status = 'rooted'"), "id", "parent", "size", "total"), sizes.items())
 
@@ -114,7 +124,10 @@ def test_a_route_with_more_links_can_be_the_shorter_one(spark):
 def test_clashing_names_skip_the_numbers_in_use(spark, seed):
     choose = random.Random(seed)
     suffixes = ["", "", "", "", "_1", "_2", "_5", "_6", "_40", "_0", "_03", "_1_1", "_" + "9" * 30]
-    names = [choose.choice(["a", "A", "a.b", "_"]) + choose.choice(suffixes) + choose.choice([".csv", "", "."]) for _ in range(400)]
+    names = [
+        choose.choice(["a", "A", "a.b", "_"]) + choose.choice(suffixes) + choose.choice([".csv", "", "."])
+        for _ in range(400)
+    ]
     used, copies, expected = set(names), Counter(), []
     for at, name in enumerate(names):
         stem, dot, extension = name.rpartition(".") if "." in name else (name, "", "")

@@ -29,7 +29,9 @@ def folders(spark):
         ("loop", "a@example.com", "loop", "Inbox", 0),
         ("other", "b@example.com", None, "Inbox", 5),
     ]
-    return spark.createDataFrame(rows, ["folder_id", "mailbox", "parent_id", "display_name", "total_item_count"]).cache()
+    return spark.createDataFrame(
+        rows, ["folder_id", "mailbox", "parent_id", "display_name", "total_item_count"]
+    ).cache()
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,9 @@ def test_moving_is_atomic_loses_nothing_and_settles(folders, messages, tmp_path)
 
     export.move(REPORTS, "Archive")
     moved = {"twice", "in deep"}
-    expected = [(name, "archive1" if name in moved else folder, *rest) for name, folder, *rest in set(rows_of(messages))]
+    expected = [
+        (name, "archive1" if name in moved else folder, *rest) for name, folder, *rest in set(rows_of(messages))
+    ]
     assert_same_rows(export.messages, expected)
     assert export.move(REPORTS, "Archive").isEmpty()
 

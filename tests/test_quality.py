@@ -51,7 +51,9 @@ def test_extracts_keep_nulls_and_checks_do_not(spark):
 )
 def test_buckets_count_back_and_drop_a_partial_oldest_one(spark, days, buckets):
     summed = bucket_sums(facts(spark, *(fact(day, clicks=1) for day in days)), SPEC, TOP, [7])
-    assert_same_rows(summed.select("min_date", "max_date", "clicks"), [(january(a), january(b), n) for a, b, n in buckets])
+    assert_same_rows(
+        summed.select("min_date", "max_date", "clicks"), [(january(a), january(b), n) for a, b, n in buckets]
+    )
 
 
 def test_each_level_has_its_own_latest_date(spark):
@@ -64,8 +66,15 @@ def test_each_level_has_its_own_latest_date(spark):
 
 
 def test_scores(spark):
-    series = {"eleven": [0.0] * 10 + [11.0], "ten": [0.0] * 9 + [10.0], "single": [5.0], "noise": [0.3] * 20 + [0.1 + 0.2]}
-    rows = [fact(31 - len(spends) + at, key, spend) for key, spends in series.items() for at, spend in enumerate(spends)]
+    series = {
+        "eleven": [0.0] * 10 + [11.0],
+        "ten": [0.0] * 9 + [10.0],
+        "single": [5.0],
+        "noise": [0.3] * 20 + [0.1 + 0.2],
+    }
+    rows = [
+        fact(31 - len(spends) + at, key, spend) for key, spends in series.items() for at, spend in enumerate(spends)
+    ]
     ignored = [fact(1, "eleven", -1000.0), fact(2, "eleven", 1000.0, seen=1, clicks=2)]
     scored = variation.score_days(facts(spark, *rows, *ignored), SPEC.by("a.b"), january(37))
     assert {name for (name,) in rows_of(scored.select("value_name"))} == set(SPEC.measures.names)
@@ -90,7 +99,9 @@ def test_period_changes(spark):
 
 
 def test_freshness(spark):
-    rows = facts(spark, fact(30, "on time"), fact(27, "weekly"), fact(24, "late"), fact(31, None), fact(None, "undated"))
+    rows = facts(
+        spark, fact(30, "on time"), fact(27, "weekly"), fact(24, "late"), fact(31, None), fact(None, "undated")
+    )
     assert_same_rows(
         check_freshness(rows, "The Day", ["a.b"], january(31)).drop("min_date", "max_date"),
         [
@@ -112,7 +123,9 @@ def test_an_absent_part_explains_a_drop_and_ties_put_null_last(spark):
     steady = [fact(day, spend=1.0, part=part) for day in range(1, 21) for part in (None, "b", "a")]
     stopped = [fact(day, spend=100.0, part="stopped") for day in range(1, 20)]
     found = anomalies.explain_outliers(facts(spark, *steady, *stopped), "The Day", ["a.b"], "Sub/Type", "Cost (EUR)")
-    assert_same_rows(found.select(*found.columns[3:]), [(1, "stopped", 0.0, -95.0), (2, "a", 1.0, 0.0), (3, "b", 1.0, 0.0)])
+    assert_same_rows(
+        found.select(*found.columns[3:]), [(1, "stopped", 0.0, -95.0), (2, "a", 1.0, 0.0), (3, "b", 1.0, 0.0)]
+    )
 
 
 def test_forecast_learns_weekends_and_ignores_the_horizon(spark):
@@ -153,7 +166,9 @@ def as_frame(spark, table):
 @pytest.mark.usefixtures("as_if_large")
 def test_summary_statistics_match_pandas(spark, measurements):
     found = profiling.describe_numeric(as_frame(spark, measurements), list(measurements)).toPandas()
-    np.testing.assert_allclose(found.set_index("column_name").loc[list(measurements)], measurements.describe().T, rtol=1e-6)
+    np.testing.assert_allclose(
+        found.set_index("column_name").loc[list(measurements)], measurements.describe().T, rtol=1e-6
+    )
 
 
 def test_correlations_match_pandas(spark, measurements):
@@ -177,12 +192,15 @@ def test_samples_treat_copies_as_separate_rows_in_any_order(spark):
 
 
 def test_sketches_hold_their_bounds_beyond_their_size(spark):
-    label = "CASE WHEN id < 2000 THEN 'early' WHEN id % 100 = 0 THEN 'even' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    label = """CASE WHEN id < 2000 THEN 'early' WHEN id % 100 = 0 THEN 'even' WHEN id % 250 = 1 THEN 'rare'
+        ELSE string(id) END"""
     rows = spark.range(200_000).selectExpr(f"{label} AS label", "IF(id < 5, 'few', NULL) AS sparse")
     frequent = sketches.approximate_frequent_values(rows, rows.columns).select("column_value", "count_estimate")
     assert dict(rows_of(frequent)) == pytest.approx({"early": 2_000, "even": 1_980, "few": 5}, abs=200)
 
-    once, twice = (sketches.approximate_cardinality(each, [], ["label"]).first() for each in (rows.coalesce(1), rows.union(rows)))
+    once, twice = (
+        sketches.approximate_cardinality(each, [], ["label"]).first() for each in (rows.coalesce(1), rows.union(rows))
+    )
     assert once.distinct_estimate == twice.distinct_estimate == pytest.approx(195_231, rel=0.03)
 
 
@@ -195,7 +213,11 @@ def test_quarantine_loses_no_row(spark, tmp_path):
 
 @pytest.fixture
 def profile(spark):
-    rows = [fact(day, spend=1.0) for day in range(1, 21)] + [fact(21, spend=90.0), fact(22, clicks=1), fact(3, part=None)]
+    rows = [fact(day, spend=1.0) for day in range(1, 21)] + [
+        fact(21, spend=90.0),
+        fact(22, clicks=1),
+        fact(3, part=None),
+    ]
     facts(spark, *rows).createOrReplaceTempView("small_facts")
     levels = {**TOP, "Deep": SPEC.dimensions}
     return QaProfile("small", TableFacts("small_facts"), SPEC, ["a.b"], levels, frequencies_of=["Sub/Type"])
@@ -215,7 +237,9 @@ def test_a_quality_report_from_a_template(spark, profile, tmp_path):
     assert_same_rows(report.read("notes"), [(0,), (1,)])
     flagged = report.read("outliers").select("breakdown", "max_date", "Sub/Type")
     assert_same_rows(flagged, [("Top", january(21), None), ("Deep", january(21), "p")])
-    assert_same_rows(report.read("invalid_rows").select("max_date", "validation"), [(january(22), "CLICKS>IMPRESSIONS")])
+    assert_same_rows(
+        report.read("invalid_rows").select("max_date", "validation"), [(january(22), "CLICKS>IMPRESSIONS")]
+    )
     assert_same_rows(report.read("frequencies").select("variable_value", "position"), [("* NULL *", 1), ("p", 2)])
     assert Report.open(spark, f"{report.path}_raw").read("raw").where("`Sub/Type` IS NULL").count() == 1
     assert all(path.stat().st_mtime_ns == changed for path, changed in before.items())

@@ -9,8 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from mediatally.layouts import BUDGET_SHEET, PERFORMANCE_SHEET, WEB_SHEET, Sheet
-from mediatally.queries import budget, budget_sql, campaign, campaign_sql, column_steps, drive, drive_sql, extracts, mail
-from mediatally.queries import mail_sql, pages, profiling, profiling_sql, quality, quality_sql
+from mediatally.queries import (
+    budget,
+    budget_sql,
+    campaign,
+    campaign_sql,
+    column_steps,
+    drive,
+    drive_sql,
+    extracts,
+    mail,
+    mail_sql,
+    pages,
+    profiling,
+    profiling_sql,
+    quality,
+    quality_sql,
+)
 from mediatally.queries.common_sql import MEASURES
 from mediatally.sources.tables import read_table
 from tests import plain
@@ -57,7 +72,8 @@ def test_ingested_workbooks(spark, tables):
 
 def test_latest_budget_workbooks(spark, tables):
     chosen = f"""SELECT mailbox, message_id, attachment_id, content_bytes
-        FROM ({mail_sql.NEWEST_BUDGET_MAIL}) JOIN mail_attachments USING (message_id) WHERE contains(file_name, '.xlsx')"""
+        FROM ({mail_sql.NEWEST_BUDGET_MAIL}) JOIN mail_attachments USING (message_id)
+            WHERE contains(file_name, '.xlsx')"""
     expected = [
         (*keys, *row)
         for *keys, text in sql_rows(tables, chosen)
@@ -73,7 +89,9 @@ def test_workbook_blend_is_the_blend_of_the_pooled_sheets(spark, tables, tmp_pat
     read = [{name: plain.sheet_values(workbook, sheet) for name, sheet in sheets.items()} for workbook in workbooks]
     for name in sheets:
         pooled = [row[1:] for workbook in read if None not in workbook.values() for row in workbook[name]]
-        spark.createDataFrame(pooled, read_table(spark, tables, name).schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.createDataFrame(
+            pooled, read_table(spark, tables, name).schema
+        ).write.parquet(f"{tmp_path}/{name}.parquet")
     read_table(spark, tables, "mapping_rules").write.parquet(f"{tmp_path}/mapping_rules.parquet")
     assert_matches_sql(campaign.campaign_workbooks_to_blend(spark, tables), str(tmp_path), campaign_sql.BLEND)
 
@@ -154,7 +172,9 @@ def test_varied_plan_keeps_totals_and_stays_in_its_ranges(spark, tables):
     summed = varied.groupBy("plan_id", "country", "category", "market", "product").agg(F.sum("spend").alias("spend"))
     assert_matches_sql(summed, tables, unvaried)
 
-    rates = read_table(spark, tables, "media_plans").selectExpr("plan_id", "roas", "som AS base_som", "inline(channels)")
+    rates = read_table(spark, tables, "media_plans").selectExpr(
+        "plan_id", "roas", "som AS base_som", "inline(channels)"
+    )
     factors = varied.join(rates.withColumnRenamed("label", "channel"), ["plan_id", "channel"]).selectExpr(
         "try_divide(spend, clicks * cpc)",
         "try_divide(100 * clicks, impressions * ctr)",
@@ -165,7 +185,9 @@ def test_varied_plan_keeps_totals_and_stays_in_its_ranges(spark, tables):
     ).toPandas()
     assert factors.min().between(0.5, 0.501).all() and factors.max().between(1.499, 1.5).all()
     assert np.allclose(factors.mean(), 1, atol=0.01) and np.allclose(factors.corr(), np.eye(6), atol=0.03)
-    low, high = varied.selectExpr("try_divide(conversions, clicks) AS rate").selectExpr("min(rate)", "max(rate)").first()
+    low, high = varied.selectExpr(
+        "try_divide(conversions, clicks) AS rate"
+    ).selectExpr("min(rate)", "max(rate)").first()
     assert 0.01 <= low == pytest.approx(high) and high < 0.05
 
 
@@ -173,7 +195,9 @@ def test_score_panel_varies_each_score_below_one(spark, tables):
     panel = budget.plan_score_panel(spark, tables)
     assert_matches_sql(panel.drop("score"), tables, f"SELECT * EXCLUDE (score) FROM ({budget_sql.UNVARIED_SCORES})")
     scores = [(base, score) for base, score in rows_of(panel.select("base_score", "score")) if base]
-    assert all(score < 1 and (0.5 <= score / base < 1.5 or (score == 0.99 and base * 1.5 > 1)) for base, score in scores)
+    assert all(
+        score < 1 and (0.5 <= score / base < 1.5 or (score == 0.99 and base * 1.5 > 1)) for base, score in scores
+    )
     assert len({score for _, score in scores}) > len(scores) / 2
 
 
@@ -194,7 +218,8 @@ def test_forecast_beats_the_mean_on_held_out_days(spark, tables):
             SELECT country, channel, platform, avg(actual) AS training_mean FROM days
             WHERE report_date <= '2025-01-14' GROUP BY ALL HAVING count(*) >= 14)
         SELECT country, channel, platform, report_date, training_mean, actual
-        FROM (SELECT *, DATE '2025-01-15' + unnest(range(14))::INT AS report_date FROM trained) NATURAL LEFT JOIN days"""
+        FROM (SELECT *, DATE '2025-01-15' + unnest(range(14))::INT AS report_date FROM trained)
+            NATURAL LEFT JOIN days"""
     assert_matches_sql(forecast.drop("expected"), tables, known)
     assert forecast.where("expected IS NULL OR isnan(expected) OR expected < 0").isEmpty()
     error, baseline = forecast.selectExpr("sum(abs(actual - expected))", "sum(abs(actual - training_mean))").first()
@@ -231,7 +256,9 @@ def test_cardinalities_of_small_groups_are_exact(spark, tables):
 
 def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, tables):
     counts = {(name, value): count for name, value, count, _ in sql_rows(tables, profiling_sql.VALUE_COUNTS)}
-    totals = dict(sql_rows(tables, f"SELECT column_name, sum(row_count) FROM ({profiling_sql.VALUE_COUNTS}) GROUP BY ALL"))
+    totals = dict(
+        sql_rows(tables, f"SELECT column_name, sum(row_count) FROM ({profiling_sql.VALUE_COUNTS}) GROUP BY ALL")
+    )
     found = rows_of(profiling.approx_frequent_values(spark, tables))
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= {row[:2] for row in found}
     for name, value, estimate, total in found:
@@ -242,7 +269,8 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, tables):
 def test_scatter_sample_is_a_fair_subset(spark, tables):
     eligible = sql_rows(
         tables,
-        """SELECT channel, count(*) OVER (PARTITION BY channel), report_date, campaign_name, net_spend, impressions, clicks
+        """SELECT channel, count(*) OVER (PARTITION BY channel), report_date, campaign_name,
+            net_spend, impressions, clicks
         FROM ad_facts WHERE channel IS NOT NULL AND net_spend + impressions + clicks IS NOT NULL""",
     )
     sample = rows_of(profiling.scatter_sample(spark, tables))

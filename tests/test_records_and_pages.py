@@ -17,7 +17,9 @@ def responses(spark, payloads, shares=None):
         (at, endpoint, token, 0, json.dumps(payload) if isinstance(payload, dict) else payload)
         for at, (endpoint, token, payload) in enumerate(answers)
     ]
-    return spark.createDataFrame(rows, "response_id long, endpoint string, share_token string, fetched_at long, payload string")
+    return spark.createDataFrame(
+        rows, "response_id long, endpoint string, share_token string, fetched_at long, payload string"
+    )
 
 
 def item(name, parent=None, file=False, points_to=None):
@@ -28,14 +30,26 @@ def item(name, parent=None, file=False, points_to=None):
 
 def test_only_objects_with_an_id_in_whole_json_are_records(spark):
     usable = [
-        {"value": [1, None, "x", [{"id": "nested"}], {"name": "no id"}, {"id": None}, {"id": "a", "name": "old", "size": 1}]},
+        {
+            "value": [
+                1,
+                None,
+                "x",
+                [{"id": "nested"}],
+                {"name": "no id"},
+                {"id": None},
+                {"id": "a", "name": "old", "size": 1},
+            ]
+        },
         {"id": "b", "value": "[]", "Size": 3, "folder": None},
         {"id": "envelope", "value": []},
         ' {"id": "a", "name": "n\\u00e9w"}\n',
     ]
     unusable = ['{"value": [{"id": "cut"}', '{"id": "c"} trailing', "{'id': 'd'}", "<html>", "", None, {"error": {}}]
     parsed = drive.parse_responses(responses(spark, [*unusable, *usable, '[{"id": "listed"}]']))
-    assert_same_rows(drive.list_items(parsed).select("listed_id", "item_name", "size"), [("a", "néw", None), ("b", None, None)])
+    assert_same_rows(
+        drive.list_items(parsed).select("listed_id", "item_name", "size"), [("a", "néw", None), ("b", None, None)]
+    )
     reasons = drive.unusable_responses(parsed).select("response_id", "reason")
     assert_same_rows(reasons, [*((at, "not JSON") for at in range(6)), (6, "error answer")])
 
@@ -43,7 +57,11 @@ def test_only_objects_with_an_id_in_whole_json_are_records(spark):
 @pytest.fixture(scope="module")
 def two_drives(spark):
     folders = [item("root"), item("a", "root"), item("b", "a"), item("c", "b"), item("x", "y"), item("y", "x")]
-    shortcuts = [item("to c", "a", points_to="c"), item("to far", "c", points_to="far"), item("back", "far", points_to="a")]
+    shortcuts = [
+        item("to c", "a", points_to="c"),
+        item("to far", "c", points_to="far"),
+        item("back", "far", points_to="a"),
+    ]
     files = [item(f"in {parent}", parent, file=True) for parent in ("root", "b", "c", "far", "x")]
     listing = {"value": [*folders, *shortcuts, *files, item("alias", "a", file=True, points_to="in b")]}
     shares = {"u!YQ": folders[1], "shortcut": shortcuts[1], "loop": folders[5], "file": files[0]}
@@ -72,13 +90,20 @@ def test_shared_folders_follow_shortcuts_around_cycles(two_drives):
 
 
 def test_links_resolve_to_the_listed_item_in_its_own_drive(spark, two_drives):
-    expected = {"d/?cid=here&id=to%20c": "to c", "d/?id=to%20c&cid=there": None, "d/?id=a": None, "a": "a", "expired": None}
+    expected = {
+        "d/?cid=here&id=to%20c": "to c",
+        "d/?id=to%20c&cid=there": None,
+        "d/?id=a": None,
+        "a": "a",
+        "expired": None,
+    }
     links = spark.createDataFrame([(url,) for url in [*expected, None]], "source_url string")
     assert_same_rows(drive.resolve_links(links, *two_drives, "d/").select("source_url", "item_id"), expected.items())
 
 
 def test_json_leaves_keep_numbers_as_written(spark):
-    first = r'{"id": "é\n", "n": {"@a.b": 1.50, "e": -1E+3, "none": {}}, "list": [ 1.0, "é\/\"", {"k" : null} ], "x": null}'
+    first = r"""{"id": "é\n", "n": {"@a.b": 1.50, "e": -1E+3, "none": {}},
+        "list": [ 1.0, "é\/\"", {"k" : null} ], "x": null}"""
     second = '{"value": [7, {"id": 1, "a": {"b": 1}, "a_b": 2}, {"id": "\\ud800", "ID": true}]}'
     flat = records.flatten_json(responses(spark, [first, second, '{"id": NaN}', "[]"]), ["response_id"], "payload")
     assert_same_rows(
@@ -119,7 +144,9 @@ def test_elements_of_loose_html(spark):
         None: [],
     }
     stored = spark.createDataFrame(list(enumerate(cases)), "page long, html string")
-    expected = [(page, "link", at, *each) for page, found in enumerate(cases.values()) for at, each in enumerate(found, 1)]
+    expected = [
+        (page, "link", at, *each) for page, found in enumerate(cases.values()) for at, each in enumerate(found, 1)
+    ]
     assert_same_rows(pages.extract_elements(stored, ["page"], {"link": Selector("a", "href")}), expected)
 
 
@@ -128,6 +155,7 @@ def test_cards_take_only_their_own_first_descendants(spark):
         <div class="result-card tile wide"><a href=no></a></div><div class="tile result-card wide x"></div>
         <div class=" tile  result-card\twide"><h3 class="tile-title-note">no</h3><p><img alt=first><img src="" alt=no>
             <div><h3 class="clamp tile-title"> A <b>b</b></div><a>no</a></div><a href=outside></a>
-        <div class="tile result-card wide"><div class="tile result-card wide"><h3 class=tile-title></h3></div><a href=late>"""
+        <div class="tile result-card wide"><div class="tile result-card wide"><h3 class=tile-title></h3></div>
+        <a href=late>"""
     cards = pages.extract_cards(spark.createDataFrame([(html,)], "html string"), [], RESULT_CARDS)
     assert rows_of(cards) == [(1, " A b", None, "", "first"), (2, "", "late", None, None), (3, "", None, None, None)]

@@ -3,7 +3,6 @@ import hashlib
 import random
 import urllib.error
 import uuid
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,8 +35,9 @@ def test_csv_files_are_read_by_their_own_headers(spark):
     # The damaged files and rows are made up for the test.
     given = files(
         spark,
-        plain=b'Date,Name,Count\n1/2/2024,NA,\n\n01/02/2024,"",-3\nTotal,,9\n1/2/2024,x\n1/2/2024,x, 1\n1/2/2024,x,1,\n',
-        shuffled='﻿Count,Notes,Name,Date,Name\r\n5,x," é, ""b""\r\nc\\",1/2/2024,second'.encode(),
+        plain=b'Date,Name,Count\n1/2/2024,NA,\n\n01/02/2024,"",-3\n'
+        b"Total,,9\n1/2/2024,x\n1/2/2024,x, 1\n1/2/2024,x,1,\n",
+        shuffled='\N{ZWNBSP}Count,Notes,Name,Date,Name\r\n5,x," é, ""b""\r\nc\\",1/2/2024,second'.encode(),
         long=b"Date,Name,Count\n1/2/2024," + b"n" * 200_000 + b",1",
         latin=b"Date,Name,Count\n1/2/2024,\xe9,1\n",
         headless=b"Date,Count\n1/2/2024,1\n",
@@ -89,7 +89,9 @@ def test_workbook_cells(spark, tmp_path):
         no_header=make_workbook({"Data": [["Date", "Name", "Code"], [1]]}),
         nothing=None,
     )
-    (read,), skipped = ingest_workbooks(spark, given, [Sheet([*LAYOUT, Field("Code", "code", DIGITS)], "Data")], str(tmp_path))
+    (read,), skipped = ingest_workbooks(
+        spark, given, [Sheet([*LAYOUT, Field("Code", "code", DIGITS)], "Data")], str(tmp_path)
+    )
     assert_same_rows(
         read,
         [
@@ -113,14 +115,16 @@ def test_facts_from_a_folder_of_workbooks(spark, tmp_path):
     for name in ("a", "b"):
         sheet = [["Date", "Name", "Count"], [45323, "x", 2], [45323, None, 9]]
         (tmp_path / f"{name}.xlsx").write_bytes(make_workbook({"First": sheet, "Second": []}))
-    extract = WorkbookFacts(str(tmp_path), LAYOUT).extract(spark, FactSpec("day", ["name"], Measures(clicks="count")), None)
+    extract = WorkbookFacts(str(tmp_path), LAYOUT).extract(
+        spark, FactSpec("day", ["name"], Measures(clicks="count")), None
+    )
     assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 4)]
 
 
 @pytest.mark.parametrize("separator", ["\t", ","])
 def test_delimited_text_reads_back_exactly(spark, tmp_path, separator):
     choose = random.Random(1)
-    pieces = ["\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "#", "é😀", "null", "\\N", "﻿", "\0", "a"]
+    pieces = ["\t", ",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "#", "é😀", "null", "\\N", "\N{ZWNBSP}", "\0", "a"]
     values = [None, ""] * 20 + pieces + ["".join(choose.choices(pieces, k=choose.randint(2, 5))) for _ in range(400)]
     rows = [(choose.choice(values), choose.choice([None, 1.5]), *choose.choices(values, k=2)) for _ in range(3_000)]
     rows += [(None, None, None, None), ("", None, "", ""), ("x" * 100_000, 1e300, None, "")]
@@ -133,7 +137,10 @@ def test_saving_files_twice_leaves_each_once(spark, tmp_path):
     folder = tmp_path / "with space é"
     given = files(spark, **{"a/b.gz": b"raw", "empty": b"", "skipped": None})
     saved = save_files(given, str(folder), path="file")
-    digests = [(name, len(content), hashlib.sha256(content).hexdigest()) for name, content in (("a/b.gz", b"raw"), ("empty", b""))]
+    digests = [
+        (name, len(content), hashlib.sha256(content).hexdigest())
+        for name, content in (("a/b.gz", b"raw"), ("empty", b""))
+    ]
     for _ in range(2):
         assert_same_rows(saved, [*digests, ("skipped", None, None)])
     stored = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
@@ -148,7 +155,9 @@ def test_paths_cannot_leave_the_folder(tmp_path, path):
 
 def test_landed_files_with_hostile_names_are_all_found_again(spark, tmp_path):
     contents = [("../up.txt", b"1"), ("_hidden", b"2"), ("_hidden", b"2"), (None, b"3"), ("bad", None), ("void", b"")]
-    given = spark.createDataFrame([(str(at), *each) for at, each in enumerate(contents)], ["attachment_id", "file_name", "content"])
+    given = spark.createDataFrame(
+        [(str(at), *each) for at, each in enumerate(contents)], ["attachment_id", "file_name", "content"]
+    )
     landing = land_files(given, str(tmp_path))
     assert sorted(content for _, content in rows_of(read_files(spark, landing.folder))) == [b"1", b"2", b"2", b"3"]
     assert_same_rows(landing.unusable, [("4", "bad", "not valid base64"), ("5", "void", "empty file")])
@@ -160,7 +169,9 @@ def test_downloads_retry_record_failures_and_resume(spark, tmp_path):
     def flaky(url):
         attempts.append(url)
         if url == "gone" or attempts.count(url) < 3:
-            raise urllib.error.HTTPError(url, 404 if url == "gone" else 503, f"attempt {attempts.count(url)}", None, None)
+            raise urllib.error.HTTPError(
+                url, 404 if url == "gone" else 503, f"attempt {attempts.count(url)}", None, None
+            )
         return b"first"
 
     manifest = spark.createDataFrame([("busy", "a"), ("gone", "b")], "url string, saved_path string")
@@ -227,7 +238,7 @@ def test_an_unfinished_report_is_neither_opened_nor_overwritten(spark, tmp_path)
 
 def test_the_warehouse_does_the_filtering_and_summing(spark, tmp_path):
     # Derby runs inside this process, in memory, and opens no port.
-    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     warehouse = Warehouse(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     days(spark, (1, 5), (2, 1), (2, 2), (3, None), (9, 4), (10, 7), (None, 8)).write.jdbc(warehouse.url, "FACTS")
     window = DateWindow(dt.date(2024, 2, 2), dt.date(2024, 2, 9))

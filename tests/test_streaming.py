@@ -23,7 +23,9 @@ def january(day):
 
 
 def facts(spark, *rows):
-    dated = spark.createDataFrame([(january(day), *rest) for day, *rest in rows], "day date, key string, seen long, clicks long")
+    dated = spark.createDataFrame(
+        [(january(day), *rest) for day, *rest in rows], "day date, key string, seen long, clicks long"
+    )
     return dated.selectExpr("*", "TIMESTAMP_NTZ '2024-01-21 03:00:00' AS loaded_at")
 
 
@@ -67,7 +69,9 @@ def test_repaired_days_are_withdrawn(spark, tmp_path):
 
 def test_flags_that_no_longer_hold_are_gone(spark, tmp_path):
     job = OutlierRefresh(spark, str(tmp_path), SPEC)
-    deliver(job, facts(spark, *((day, key, 1 if day == 3 else 100, 0) for day in range(1, 21) for key in ("late", "low"))))
+    deliver(
+        job, facts(spark, *((day, key, 1 if day == 3 else 100, 0) for day in range(1, 21) for key in ("late", "low")))
+    )
     assert job.outliers.read().count() == 2
     deliver(job, facts(spark, (3, "late", 99, 0)), stop_at_update=2)
     assert rows_of(job.outliers.read().select("day", "key")) == [(january(3), "low")]
@@ -78,7 +82,9 @@ def test_repeated_visits_are_known_after_a_restart(spark, tmp_path):
     deliver(WebSessions(spark, str(tmp_path), rules), visits(spark, {}, {}, {"date_text": "bad"}))
     restarted = WebSessions(spark, str(tmp_path), rules)
     deliver(restarted, visits(spark, {}, {"sessions": 10}, {"bounces": None}), stop_at_update=2)
-    assert rows_of(restarted.totals.read().select("market", "platform", "row_count", "sessions")) == [("SI", "YT", 2, 11)]
+    assert rows_of(
+        restarted.totals.read().select("market", "platform", "row_count", "sessions")
+    ) == [("SI", "YT", 2, 11)]
 
 
 @pytest.mark.parametrize("stop_at_update", [2, 3])
