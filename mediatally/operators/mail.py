@@ -23,6 +23,8 @@ class MessageSearch:
 
     folder: str | None = "Inbox"
     """The top-level folder to search with its descendants; ``None`` searches every tree."""
+    folder_id: str | None = None
+    """One folder at any depth to search instead."""
     has_attachments: bool | None = None
     sender: Sequence[str] = ()
     subject: Sequence[str] = ()
@@ -32,6 +34,13 @@ class MessageSearch:
     newest: int | None = None
     """How many of each mailbox's newest matches to keep; ``None`` keeps all."""
 
+    def starts_at(self) -> Column:
+        """The test for the folders whose trees are searched."""
+        if self.folder_id is not None:
+            return F.col("folder_id") == self.folder_id
+        is_top_level = F.col("parent_id").isNull()
+        return is_top_level if self.folder is None else is_top_level & (F.col("display_name") == self.folder)
+
     def matches_content(self) -> Column:
         """The tests on the flag and the keywords. Fields that are not searched are not read."""
         flagged = F.lit(True) if self.has_attachments is None else F.col("has_attachments") == self.has_attachments
@@ -48,11 +57,13 @@ class MessageSearch:
         return received_at.between(utc_literal(earliest), utc_literal(latest))
 
 
-def folder_descendants(folders: DataFrame, top_level: str | None = None) -> DataFrame:
-    """The folders in the trees below the named top-level folders, or below all, that are not known to be empty."""
-    nodes = folders.select("folder_id", "mailbox", "parent_id", "display_name", "total_item_count")
-    if top_level is not None:
-        nodes = nodes.where(F.col("parent_id").isNotNull() | (F.col("display_name") == top_level))
+def folder_descendants(folders: DataFrame, starts_at: Column | None = None) -> DataFrame:
+    """The starting folders, by default all top-level ones, and their descendants, except those known to be empty."""
+    parent = F.col("parent_id")
+    starts = parent.isNull() if starts_at is None else starts_at.eqNullSafe(True)
+    nodes = folders.where(starts | parent.isNotNull()).select(
+        "folder_id", "mailbox", F.when(~starts, parent).alias("parent_id"), "display_name", "total_item_count"
+    )
     reached = locate_nodes(nodes, "folder_id", "parent_id").where(F.col("status") == ROOTED)
     filled = reached.where("NOT total_item_count <=> 0")
     return filled.select("folder_id", "mailbox", "root_id", "display_name", "depth", "total_item_count")
@@ -68,7 +79,7 @@ def search_messages(messages: DataFrame, folders: DataFrame, search: MessageSear
         "subject",
     )
     matches = headers.where(search.matches_time(F.col("received_at"))).dropDuplicates(["message_id"])
-    searched = folder_descendants(folders, search.folder).select("folder_id", "mailbox")
+    searched = folder_descendants(folders, search.starts_at()).select("folder_id", "mailbox")
     found = matches.join(searched, "folder_id").select("message_id", "mailbox", *headers.columns[1:])
     return found if search.newest is None else top_rows(found, ["mailbox"], _newest_first(), search.newest)
 

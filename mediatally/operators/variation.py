@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec, Levels, Measures, deepest_level, level_dimensions
 from mediatally.functions.dates import flag_recent
-from mediatally.functions.media import broken_funnel_rules, has_nonnegative_total, media_kpis
+from mediatally.functions.media import KPIS, broken_funnel_rules, has_nonnegative_total, media_kpis
 from mediatally.operators.aggregate import daily_sums, sum_by, summarize_columns, unpivot_structs
+from mediatally.operators.ranking import listed_order
 from mediatally.operators.rows import all_set
 from mediatally.schema import column, quoted
 
@@ -112,6 +113,13 @@ def score_buckets(
     return scored.select("breakdown", recent, *quoted(point), *SCORE_COLUMNS)
 
 
+def in_report_order(scored: DataFrame, measures: Measures, levels: Levels) -> DataFrame:
+    """Sort scored buckets by level, bucket length and metric as these are listed, and newest first."""
+    metrics = [*measures.names, *KPIS]
+    order = [listed_order("breakdown", list(levels)), "date_interval", listed_order("value_name", metrics)]
+    return scored.orderBy(*order, F.desc("max_date"))
+
+
 def outliers(scored: DataFrame) -> DataFrame:
     """The flagged rows of a scored table, without the flag."""
     return scored.where("outlier = '!'").drop("outlier")

@@ -3,7 +3,6 @@
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,13 @@ from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec, Levels, Measures, level_dimensions
 from mediatally.functions.dates import WEEKDAYS
-from mediatally.functions.media import broken_funnel_rules, media_kpis
+from mediatally.functions.media import broken_funnel_rules
+from mediatally.operators import variation
 from mediatally.operators.freshness import check_freshness
 from mediatally.operators.levels import bucket_sums
 from mediatally.operators.periods import period_change
 from mediatally.operators.profiling import NULL_LABEL, frequency_profile
-from mediatally.operators.ranking import listed_order
 from mediatally.operators.rows import split_rows, stack
-from mediatally.operators.variation import DEFAULT_SCORING, Scoring, invalid_finest_buckets, outliers, score_buckets
 from mediatally.schema import SchemaError, column, quoted
 from mediatally.session import materialize, run_together
 from mediatally.sources.facts import FactSource
@@ -38,7 +36,9 @@ class QaProfile:
     """The levels at which series are scored. Without any, the run only checks coverage."""
     week_ends_on: str = "Sat"
     bucket_days: Sequence[int] = (1, 7)
-    scoring: Scoring = DEFAULT_SCORING
+    scoring: variation.Scoring = variation.DEFAULT_SCORING
+    sort_scores: bool = False
+    """Whether the large score tables are put in report order like the outliers, at the cost of a shuffle each."""
     frequencies_of: Sequence[str] = ()
     null_label: str | None = NULL_LABEL
     compare_days: Sequence[int] = ()
@@ -72,9 +72,8 @@ def run_qa(
     template = Report.open(spark, profile.template) if profile.template else None
     extract = profile.source.extract(spark, profile.facts, run_date)
     report = Report.start(spark, output_folder, profile.name, run_time)
-    facts = _store_extract(report, extract.facts, profile)
-    checks = (_check_variation, _check_freshness, _count_frequencies, _compare_periods)
-    run_together(spark, [partial(check, report, facts, profile, run_date) for check in checks])
+    checks = _Checks(report, _store_extract(report, extract.facts, profile), profile, run_date)
+    run_together(spark, [checks.score_series, checks.judge_freshness, checks.count_frequencies, checks.compare_periods])
     if extract.set_aside is not None:
         report.write("set_aside", extract.set_aside)
     if template:
@@ -97,42 +96,50 @@ def _store_extract(report: Report, facts: DataFrame, profile: QaProfile) -> Data
     return report.write("raw", facts) if profile.export_extract else materialize(facts)
 
 
-def _check_variation(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
-    measures, levels, scoring = profile.facts.measures, profile.levels, profile.scoring
-    if not levels:
-        return
-    buckets = materialize(bucket_sums(facts, profile.facts, levels, profile.bucket_days))
-    scores = {
-        f"scores_{name}": score_buckets(buckets, measures, {name: dimensions}, run_date, scoring)
-        for name, dimensions in levels.items()
-    }
-    invalid = invalid_finest_buckets(buckets, measures, levels, min(profile.bucket_days), run_date, scoring.recent_days)
-    report.write_all({**scores, "invalid_rows": invalid.orderBy(F.desc("max_date"))})
-
-    point = ["breakdown", "recent", "date_interval", "min_date", "max_date", *level_dimensions(levels)]
-    flagged = stack(outliers(report.read(name)) for name in scores)
-    summary = flagged.select(*quoted(point), "value_name", "mean", "std", "value", "z_score").orderBy(
-        listed_order("breakdown", list(levels)),
-        "date_interval",
-        listed_order("value_name", [*measures.names, *media_kpis(measures, scoring.kpis)]),
-        F.desc("max_date"),
-    )
-    report.write("outliers", summary)
-
-
-def _check_freshness(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
-    status = check_freshness(facts, profile.facts.date, profile.freshness_by, run_date, profile.week_ends_on)
-    report.write("freshness", status.orderBy(F.desc("max_date")))
-
-
-def _count_frequencies(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
-    if profile.frequencies_of:
-        frequencies = frequency_profile(facts, profile.facts.date, profile.frequencies_of, profile.null_label)
-        report.write("frequencies", frequencies)
-
-
-def _compare_periods(report: Report, facts: DataFrame, profile: QaProfile, run_date: dt.date) -> None:
-    if profile.compare_days:
-        complete = facts.where(column(profile.facts.date) < run_date)
-        changes = period_change(complete, profile.facts, profile.levels, profile.compare_days, profile.scoring.kpis)
-        report.write("changes", changes)
+@dataclass(frozen=True)
+class _Checks:
+    """The independent parts of a run. Each writes its own tables, unless the profile does not ask for it."""
+
+    report: Report
+    facts: DataFrame
+    profile: QaProfile
+    run_date: dt.date
+
+    def score_series(self) -> None:
+        profile, measures, levels = self.profile, self.profile.facts.measures, self.profile.levels
+        if not levels:
+            return
+        buckets = materialize(bucket_sums(self.facts, profile.facts, levels, profile.bucket_days))
+        scores = {f"scores_{name}": self._scores(buckets, {name: dimensions}) for name, dimensions in levels.items()}
+        invalid = variation.invalid_finest_buckets(
+            buckets, measures, levels, min(profile.bucket_days), self.run_date, profile.scoring.recent_days
+        )
+        self.report.write_all({**scores, "invalid_rows": invalid.orderBy(F.desc("max_date"))})
+
+        flagged = stack(variation.outliers(self.report.read(name)) for name in scores)
+        point = ["breakdown", "recent", "date_interval", "min_date", "max_date", *level_dimensions(levels)]
+        summary = flagged.select(*quoted(point), "value_name", "mean", "std", "value", "z_score")
+        self.report.write("outliers", variation.in_report_order(summary, measures, levels))
+
+    def judge_freshness(self) -> None:
+        profile, date = self.profile, self.profile.facts.date
+        status = check_freshness(self.facts, date, profile.freshness_by, self.run_date, profile.week_ends_on)
+        self.report.write("freshness", status.orderBy(F.desc("max_date")))
+
+    def count_frequencies(self) -> None:
+        profile, date = self.profile, self.profile.facts.date
+        if profile.frequencies_of:
+            counts = frequency_profile(self.facts, date, profile.frequencies_of, profile.null_label)
+            self.report.write("frequencies", counts)
+
+    def compare_periods(self) -> None:
+        profile = self.profile
+        if profile.compare_days:
+            complete = self.facts.where(column(profile.facts.date) < self.run_date)
+            changes = period_change(complete, profile.facts, profile.levels, profile.compare_days, profile.scoring.kpis)
+            self.report.write("changes", changes)
+
+    def _scores(self, buckets: DataFrame, level: Levels) -> DataFrame:
+        measures = self.profile.facts.measures
+        scored = variation.score_buckets(buckets, measures, level, self.run_date, self.profile.scoring)
+        return variation.in_report_order(scored, measures, level) if self.profile.sort_scores else scored

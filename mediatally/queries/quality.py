@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec, Measures
-from mediatally.layouts import DELIVERY_EXPORT
+from mediatally.layouts import DELIVERY_EXPORT, PERFORMANCE_SHEET
 from mediatally.operators import anomalies, baselines, freshness, periods, profiling, variation
 from mediatally.operators.aggregate import extract_facts
 from mediatally.operators.levels import bucket_sums, level_sums
@@ -16,7 +16,7 @@ from mediatally.queries import agency
 from mediatally.queries.agency import BASIC_FACTS, CAMPAIGN, CHANNEL, FACTS, LEVELS, PLATFORM, RUN_DATE, ad_facts
 from mediatally.queries.campaign import blend_campaign
 from mediatally.session import work_folder
-from mediatally.sources.facts import CsvFacts, TableFacts
+from mediatally.sources.facts import CsvFacts, TableFacts, WorkbookFacts
 from mediatally.sources.tables import table_path
 
 
@@ -62,6 +62,21 @@ def qa_report_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     return run_qa(spark, profile, RUN_DATE, output).read("outliers")
 
 
+def qa_report_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality run on the performance sheets of the mailed campaign workbooks; returns the scores per market."""
+    output = work_folder(spark, "qa")
+    landing = land_files(agency.mailed_files(spark, folder, "campaign_data", ".xlsx"), output)
+    measures = Measures(spend="mediabudget", impressions="impressions", clicks="clicks")
+    profile = QaProfile(
+        name="workbook_qa",
+        source=WorkbookFacts(landing.folder, PERFORMANCE_SHEET.layout, PERFORMANCE_SHEET.name),
+        facts=FactSpec("report_date", ("market", "platform"), measures),
+        levels={"Market": ["market"]},
+        freshness_by=["platform"],
+    )
+    return run_qa(spark, profile, RUN_DATE, output).read("scores_Market")
+
+
 def qa_blended_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Export the campaign blend as CSV and run the quality checks on that export."""
     output = work_folder(spark, "qa")

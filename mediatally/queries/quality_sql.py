@@ -144,6 +144,16 @@ CHANNEL_SCORES = _daily(_scores("ad_facts", {"Channel": CHANNEL}, [1], MEASURES,
 
 LEVEL_SCORES = _scores("ad_facts", LEVELS, [1, 7], BASIC_MEASURES, BASIC_RATIOS, "clicks > impressions")
 
+# Here ad_performance stands for the pooled performance sheets, whose extract drops rows with any null key.
+MARKET_SCORES = _scores(
+    "(FROM ad_performance WHERE platform IS NOT NULL)",
+    {"Market": "market"},
+    [1, 7],
+    ["mediabudget", "impressions", "clicks"],
+    ratios("ctr cpm cpc", spend="mediabudget"),
+    "clicks > impressions",
+)
+
 INVALID_CAMPAIGN_DAYS = _daily(_invalid(1))
 
 INVALID_CAMPAIGN_WEEKS = f"SELECT * EXCLUDE (breakdown) FROM ({_invalid(7)})"

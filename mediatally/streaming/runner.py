@@ -35,6 +35,8 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder. Starting it there again resumes it."""
 
     output_mode = "append"
+    days_per_part = 7
+    """How many days are rewritten together. Where single days fill whole files, 1 rewrites the least."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -59,4 +61,4 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _table(self, name: str, date: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", date)
+        return StoredTable(self.spark, f"{self.folder}/{name}", date, self.days_per_part)

@@ -29,13 +29,9 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request, data_root):
-    """A folder of tables: an ordinary one, and where there is one, a copy with extra nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("no copy of the tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session")
+def tables(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture

@@ -55,6 +55,7 @@ REPORTS = MessageSearch(has_attachments=True, subject=["report", "WEEK"], receiv
     [
         (REPORTS, ["twice", "in deep", "in other"]),
         (MessageSearch(has_attachments=False), ["bare"]),
+        (MessageSearch(folder_id="emptied"), ["in deep"]),
         (MessageSearch(folder=None, newest=4), ["later that day", "bare", "in deep", "in nested", "in other"]),
     ],
 )

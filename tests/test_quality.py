@@ -245,6 +245,14 @@ def test_a_quality_report_from_a_template(spark, profile, tmp_path):
     assert all(path.stat().st_mtime_ns == changed for path, changed in before.items())
 
 
+def test_scores_can_be_written_in_report_order(spark, profile, tmp_path):
+    report = run_qa(spark, replace(profile, levels=TOP, sort_scores=True), january(23), str(tmp_path))
+    metrics = [*SPEC.measures.names, "ctr", "cpm", "cpc"]
+    scores = report.read("scores_Top").collect()
+    order = [(row.date_interval, metrics.index(row.value_name), -row.max_date.toordinal()) for row in scores]
+    assert order == sorted(order)
+
+
 def test_wrong_profiles_are_refused_before_anything_is_written(spark, profile, tmp_path):
     with pytest.raises(SchemaError, match="region"):
         replace(profile, levels={"Region": ["region"]})

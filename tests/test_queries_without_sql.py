@@ -83,17 +83,25 @@ def test_latest_budget_workbooks(spark, tables):
     assert_same_rows(mail.latest_budget_workbooks(spark, tables), expected)
 
 
-def test_workbook_blend_is_the_blend_of_the_pooled_sheets(spark, tables, tmp_path):
-    sheets = {"ad_performance": PERFORMANCE_SHEET, "web_analytics": WEB_SHEET}
+def pool_sheets(spark, tables, folder, **sheets):
+    """Write the sheets of all campaign workbooks that have them as tables, beside the dictionaries."""
     workbooks = map(plain.workbook_sheets, attachments(tables, "file_name LIKE 'campaign_data%.xlsx'").values())
     read = [{name: plain.sheet_values(workbook, sheet) for name, sheet in sheets.items()} for workbook in workbooks]
     for name in sheets:
         pooled = [row[1:] for workbook in read if None not in workbook.values() for row in workbook[name]]
-        spark.createDataFrame(
-            pooled, read_table(spark, tables, name).schema
-        ).write.parquet(f"{tmp_path}/{name}.parquet")
-    read_table(spark, tables, "mapping_rules").write.parquet(f"{tmp_path}/mapping_rules.parquet")
-    assert_matches_sql(campaign.campaign_workbooks_to_blend(spark, tables), str(tmp_path), campaign_sql.BLEND)
+        spark.createDataFrame(pooled, read_table(spark, tables, name).schema).write.parquet(f"{folder}/{name}.parquet")
+    read_table(spark, tables, "mapping_rules").write.parquet(f"{folder}/mapping_rules.parquet")
+    return str(folder)
+
+
+def test_workbook_blend_is_the_blend_of_the_pooled_sheets(spark, tables, tmp_path):
+    pooled = pool_sheets(spark, tables, tmp_path, ad_performance=PERFORMANCE_SHEET, web_analytics=WEB_SHEET)
+    assert_matches_sql(campaign.campaign_workbooks_to_blend(spark, tables), pooled, campaign_sql.BLEND)
+
+
+def test_workbook_quality_run_scores_the_pooled_sheets(spark, tables, tmp_path):
+    pooled = pool_sheets(spark, tables, tmp_path, ad_performance=PERFORMANCE_SHEET)
+    assert_matches_sql(quality.qa_report_from_workbooks(spark, tables), pooled, quality_sql.MARKET_SCORES)
 
 
 def test_cards(spark, tables):

@@ -246,3 +246,5 @@ def test_the_warehouse_does_the_filtering_and_summing(spark, tmp_path):
     assert plan_of(extract).count("PushedAggregates: [SUM(n)]") == 3 and "Exchange" not in plan_of(extract)
     assert_same_rows(extract, days(spark, (2, 3), (3, None), (9, 4)))
     assert rows_of(warehouse.query(spark, "SELECT count(*) AS total FROM FACTS")) == [(7,)]
+    sliced = warehouse.query(spark, 'SELECT "n" AS total FROM FACTS', ["total < 4", "total >= 4 OR total IS NULL"])
+    assert (sliced.rdd.getNumPartitions(), sliced.count()) == (2, 7)
