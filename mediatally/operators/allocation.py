@@ -16,6 +16,7 @@ from mediatally.functions.numbers import cap_score, ratio
 from mediatally.operators.aggregate import sum_by
 from mediatally.operators.rows import all_set, stack
 from mediatally.schema import column
+from mediatally.session import deal_out
 
 # Each dimension of the grid, and the column of a plan that lists its members.
 WEIGHT_LISTS = {
@@ -26,6 +27,7 @@ WEIGHT_LISTS = {
     "product": "products",
 }
 _CHANNEL_RATES = ("cpc", "ctr", "engagement_rate", "vcr")
+_COUNTRY_WEEK = ("plan_id", "country.label", "week")
 _SCHEDULED = "start_date IS NOT NULL AND weeks >= 1"
 
 
@@ -59,7 +61,8 @@ def expand_weeks(plans: DataFrame) -> DataFrame:
 def dimension_grid(plans: DataFrame, dimensions: Sequence[str] = tuple(WEIGHT_LISTS)) -> DataFrame:
     """Every combination of a plan's members of the dimensions, with each member's share and their product."""
     first, *others = dimensions
-    cells = _members(_dealt(_members(_normalised(plans), [first]), f"{first}.label"), others)
+    outer = _members(_normalised(plans), [first])
+    cells = _members(deal_out(outer, "plan_id", f"{first}.label"), others)
     shares = [f"{name}.share AS {name}_share" for name in dimensions]
     return cells.selectExpr("plan_id", *_labels(dimensions), *shares, f"{_share_of(dimensions)} AS cell_share")
 
@@ -69,7 +72,7 @@ def allocate_budget(plans: DataFrame) -> DataFrame:
     inner = ["channel", "category", "market", "product"]
     country_weeks = expand_weeks(_members(_normalised(_budgeted(plans)), ["country"]))
     country_weeks = country_weeks.withColumn("country_week_spend", F.expr("total_spend * country.share / weeks"))
-    return _members(_dealt(country_weeks, "country.label", "week"), inner).selectExpr(
+    return _members(deal_out(country_weeks, *_COUNTRY_WEEK), inner).selectExpr(
         "plan_id",
         *_labels(WEIGHT_LISTS),
         "week", "week_date", "country_week_spend",
@@ -125,7 +128,7 @@ def varied_plan(plans: DataFrame, variation: Variation) -> DataFrame:
 def score_panel(plans: DataFrame, variation: Variation) -> DataFrame:
     """Each plan's base scores for every country and week, varied and kept below 1."""
     country_weeks = expand_weeks(_members(_normalised(plans), ["country"]))
-    scores = _dealt(country_weeks, "country.label", "week").selectExpr(
+    scores = deal_out(country_weeks, *_COUNTRY_WEEK).selectExpr(
         "plan_id", "country.label AS country", "week", "week_date", "inline(base_scores)"
     )
     keys = ["plan_id", "country", "metric", "week"]
@@ -172,7 +175,7 @@ def _phase_weeks(plans: DataFrame, variation: Variation) -> DataFrame:
     countries = _members(_normalised(_budgeted(plans).where(_SCHEDULED)), ["country"])
     weeks = expand_weeks(countries.withColumn("_all_weeks", all_weeks))
     spend = F.expr("total_spend * country.share / _all_weeks") * factor(F.col("week"))
-    return _dealt(weeks.withColumn("_week_spend", spend), "country.label", "week")
+    return deal_out(weeks.withColumn("_week_spend", spend), *_COUNTRY_WEEK)
 
 
 def _vary_channel_mix(cells: DataFrame, variation: Variation) -> DataFrame:
@@ -204,11 +207,6 @@ def _members(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
     return rows
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """A stated partition count, because these rows are small now and would be merged into few tasks otherwise."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "plan_id", *keys)
-
-
 def _labels(dimensions: Iterable[str]) -> list[str]:
     return [f"{name}.label AS {name}" for name in dimensions]
 

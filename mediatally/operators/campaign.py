@@ -21,7 +21,7 @@ from mediatally.functions.text import (
 )
 from mediatally.layouts import AD_KEYS, AD_MEASURES, WEB_COLUMNS, WEB_MEASURES
 from mediatally.operators.aggregate import sum_by
-from mediatally.operators.joins import ROWS_PER_TASK, full_outer_join
+from mediatally.operators.joins import full_outer_join
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.rows import all_set, stack
 from mediatally.schema import require_columns
@@ -165,7 +165,7 @@ def provenance(has_ad: Column, has_visits: Column) -> Column:
     return F.when(has_ad & has_visits, "Combined").when(has_visits, "GA Only").otherwise("Performance Only")
 
 
-def blend(ads: DataFrame, visits: DataFrame, fold_case: bool = False, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def blend(ads: DataFrame, visits: DataFrame, fold_case: bool = False) -> DataFrame:
     """Pair clean ad rows with clean visit rows on the ``BLEND_KEYS``, keeping the unmatched rows of both.
 
     Measures repeat where a key has several rows on either side, so take totals from the clean tables or
@@ -173,7 +173,7 @@ def blend(ads: DataFrame, visits: DataFrame, fold_case: bool = False, rows_per_t
     """
     if fold_case:
         visits = visits.withColumn("ad_name", F.lower("ad_name"))
-    joined = full_outer_join(ads.drop("post_saves"), visits, [*BLEND_KEYS, "final_country"], rows_per_task)
+    joined = full_outer_join(ads.drop("post_saves"), visits, [*BLEND_KEYS, "final_country"])
     return joined.select(
         provenance(F.col("ident_thema").isNotNull(), F.col("keyword").isNotNull()).alias("source"),
         *_AD_LABELS,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mediatally.schema import quote, quoted
 from mediatally.session import materialize_counting
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_CELL = 10_000
+# More cells than this would copy more rows without evening the tasks out any further.
+_MAX_CELLS_PER_TASK = 32
 # Bounds the broadcast list of hot keys. Any further keys are joined unsplit, with the same result.
 _MAX_SPLIT_KEYS = 10_000
 
@@ -24,21 +26,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def full_outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
-    """A many-to-many, null-safe full outer join in which no key gives one task much over ``rows_per_task`` rows.
+    """A many-to-many, null-safe full outer join that spreads every key with over ``rows_per_cell`` result rows.
 
     Adaptive execution cannot split a full outer join, so this does. The rows of a hot key are dealt into slices on
-    both sides, and each pair of slices is joined on its own. Both inputs are read twice; pass stored tables.
+    both sides, and each pair of slices, a cell, is joined on its own. Both inputs are read twice; pass stored tables.
     """
-    hot, hot_count = materialize_counting(_hot_keys(left, right, keys, rows_per_task))
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot, hot_count = materialize_counting(_hot_keys(left, right, keys, rows_per_cell, tasks * _MAX_CELLS_PER_TASK))
     if not hot_count:
         return join_null_safe(left, right, keys, "full")
 
-    cell = [*keys, "_left_slice", "_right_slice"]
-    spark = left.sparkSession
     # A stated partition count keeps cells with few input rows but many pairs from being merged again.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cell = [*keys, "_left_slice", "_right_slice"]
     left_cells = _deal(left, hot, keys, "left", "right").repartition(tasks, *quoted(cell))
     right_cells = _deal(right, hot, keys, "right", "left").repartition(tasks, *quoted(cell))
     joined = join_null_safe(left_cells, right_cells, cell, "full")
@@ -48,7 +50,7 @@ def full_outer_join(
     return joined.drop("_left_slice", "_right_slice", "_left_has_partners", "_right_has_partners")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int, max_cells: int) -> DataFrame:
     """The keys that need splitting, each with the slice counts that copy the fewest rows."""
     names = quoted(keys)
     sides = left.selectExpr(*names, "true AS _is_left").union(right.selectExpr(*names, "false"))
@@ -58,10 +60,11 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
         F.expr("any(_is_left) AND any(NOT _is_left) AS _has_partners"),
     )
     return (
-        sizes.withColumn("_cells", F.ceil(F.col("_left_rows") * F.col("_right_rows") / rows_per_task))
+        sizes.withColumn("_cells", F.ceil(F.col("_left_rows") * F.col("_right_rows") / rows_per_cell))
         .where("_cells > 1")
         .orderBy(F.desc("_cells"))
         .limit(_MAX_SPLIT_KEYS)
+        .withColumn("_cells", F.least("_cells", F.lit(max_cells)))
         .withColumn("_left_slices", F.expr("least(_cells, ceil(sqrt(_cells * _left_rows / _right_rows)))"))
         .selectExpr(*names, "_has_partners", "_left_slices", "ceil(_cells / _left_slices) AS _right_slices")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mediatally.operators.naming import key_clashing_names
 from mediatally.operators.pages import CardLayout, card_images, extract_cards
-from mediatally.session import materialize, spread
+from mediatally.session import deal_out, materialize, spread
 from mediatally.sources.blobs import save_files
 from mediatally.sources.delimited import write_delimited
 from mediatally.sources.reports import Report
@@ -23,7 +23,7 @@ def harvest_images(pages: DataFrame, keys: Sequence[str], layout: CardLayout, ou
 
     A rerun writes the same files again. Remote images are only listed; ``download_files`` can fetch them.
     """
-    named = name_images(pages, keys, layout)
+    named = deal_out(name_images(pages, keys, layout), "file_name")
     report = Report.start(pages.sparkSession, output_folder, "gallery")
     cards = report.write("cards", save_files(named, f"{output_folder}/images", path="file_name"))
     write_delimited(cards.select("file_name", "title", "link"), f"{report.path}/manifest")

@@ -8,7 +8,7 @@ from mediatally.layouts import Sheet
 from mediatally.operators.mail import MessageSearch, apply_moves, matching_attachments, planned_moves, search_messages
 from mediatally.operators.records import flatten_structs
 from mediatally.plans.intake import Landing, ingest_workbooks, land_files
-from mediatally.session import materialize, run_together
+from mediatally.session import deal_out, materialize, run_together
 from mediatally.sources.delimited import read_delimited, write_delimited
 from mediatally.sources.stored import StoredTable, store
 
@@ -46,11 +46,13 @@ class MailExport:
 
     def save_attachments(self, attachments: DataFrame, search: MessageSearch, name_keywords: Sequence[str]) -> Landing:
         """Save the matches' attachments whose names hold all the keywords, each as a file of its own."""
-        return land_files(matching_attachments(self.search(search), attachments, name_keywords), self._output)
+        files = matching_attachments(self.search(search), attachments, name_keywords)
+        return land_files(deal_out(files, "attachment_id"), self._output)
 
     def read_workbooks(self, attachments: DataFrame, search: MessageSearch, sheet: Sheet) -> DataFrame:
         """Save the matches' workbooks and read one sheet of each. Unreadable ones are listed in ``unreadable``."""
-        chosen = materialize(matching_attachments(self.search(search), attachments, [".xlsx"]))
+        workbooks = matching_attachments(self.search(search), attachments, [".xlsx"])
+        chosen = materialize(deal_out(workbooks, "attachment_id"))
 
         def read() -> DataFrame:
             (rows,), skipped = ingest_workbooks(self._spark, chosen, [sheet], self._output, refresh=True)

@@ -81,10 +81,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows to all cores by the keys, before work that is costly per row or that multiplies the rows.
+
+    The partition count is stated, because adaptive execution sizes tasks by their input bytes alone.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, unless they already come from enough files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)
+    """Deal the rows of a scan out, unless they already come from enough files."""
+    enough_files = len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if enough_files else deal_out(rows, *keys)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,7 +9,7 @@ from mediatally.functions.files import storage_path
 from mediatally.functions.text import contains_all
 from mediatally.operators.mail import MessageSearch, attached_files
 from mediatally.operators.rows import split_rows, stack
-from mediatally.session import materialize
+from mediatally.session import deal_out, materialize
 from mediatally.sources.blobs import save_files
 from mediatally.streaming.runner import StreamJob
 
@@ -56,5 +56,5 @@ class AttachmentIntake(StreamJob):
             "attachment_id", "message_id", "received_time", "subject", "file_name", "content",
             storage_path("attachment_id", "file_name").alias("saved_path"),
         )
-        self.saved.append(save_files(ready, f"{self.folder}/files"), batch_id)
+        self.saved.append(save_files(deal_out(ready, "attachment_id"), f"{self.folder}/files"), batch_id)
         self.waiting.replace(judged.where("wanted IS NULL").select(*_FILE), batch_id=batch_id)

@@ -58,19 +58,19 @@ def test_top_rows(spark, skewed):
     assert_same_rows(top, [(*row, at) for group in by_group(skewed) for at, row in enumerate(group[:25], 1)])
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 7, 100, 10**6])
-def test_split_outer_join_equals_the_plain_one(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_cell", [1, 7, 100, 10**6])
+def test_split_outer_join_equals_the_plain_one(spark, rows_per_cell):
     sizes = {"both": (30, 20), "left": (25, 0), "right": (0, 25), "lopsided": (40, 1), "pair": (1, 1), None: (9, 9)}
     left = spark.createDataFrame(
         [(key, at % 3) for key, (n, _) in sizes.items() for at in range(n)], "k string, a long"
     )
     right = spark.createDataFrame([(key, at) for key, (_, n) in sizes.items() for at in range(n)], "k string, b long")
-    assert_same_rows(full_outer_join(left, right, ["k"], rows_per_task), join_null_safe(left, right, ["k"], "full"))
+    assert_same_rows(full_outer_join(left, right, ["k"], rows_per_cell), join_null_safe(left, right, ["k"], "full"))
 
 
 def test_outer_join_spreads_a_key_of_exact_copies(spark):
     left, right = (spark.range(300).selectExpr("'hot' AS k", f"1 AS {name}") for name in "ab")
-    per_task = Counter(rows_of(full_outer_join(left, right, ["k"], rows_per_task=1_000).select(F.spark_partition_id())))
+    per_task = Counter(rows_of(full_outer_join(left, right, ["k"], rows_per_cell=1_000).select(F.spark_partition_id())))
     assert per_task.total() == 90_000 and max(per_task.values()) < 90_000 / 3
 
 
