@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from mediatally.schema import column
 
-_BASE64_ALPHABET = r"^[A-Za-z0-9+/]*+={0,2}\z"
 # At four bytes a character this leaves room for the digest within the usual limit of 255 bytes.
 _READABLE_NAME_LENGTH = 50
 
 
-def is_base64(text: Column | str) -> Column:
-    """Whether the text is standard, padded base64 and nothing else."""
-    text = column(text)
-    return (F.octet_length(text) % 4 == 0) & text.rlike(_BASE64_ALPHABET)
-
-
 def decode_base64(text: Column | str) -> Column:
-    """The bytes of standard, padded base64; null for any other text."""
-    return F.when(is_base64(text), F.unbase64(column(text)))
+    """The bytes of standard, padded base64; null for any other text.
+
+    Spark also accepts white space and missing padding. Both show in the length, which is far cheaper to check than a
+    pattern.
+    """
+    text = column(text)
+    padding = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    decoded_length = F.length(F.try_to_binary(text, F.lit("base64")))
+    return F.when(decoded_length + padding == F.octet_length(text) * 0.75, F.unbase64(text))
 
 
 def extension(name: Column | str) -> Column:

@@ -10,7 +10,7 @@ from mediatally.facts import FactSpec
 from mediatally.functions.numbers import ratio
 from mediatally.operators.joins import join_null_safe
 from mediatally.operators.rows import DateWindow, all_set
-from mediatally.schema import quote, quoted, require_columns
+from mediatally.schema import cast_columns, quote, quoted, require_columns
 
 # Spark widens a decimal by ten digits with every sum. From this precision on a sum keeps its type instead, so that
 # sums of sums fit the table that the first sums were stored in.
@@ -63,8 +63,7 @@ def unpivot_as(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], kind: str, name: str, value: str
 ) -> DataFrame:
     """One row per input row and listed column, with the values cast to one type. Nulls are kept."""
-    alike = rows.selectExpr(*quoted(keys), *(f"CAST({each} AS {kind}) AS {each}" for each in quoted(values)))
-    return alike.unpivot(quoted(keys), quoted(values), name, value)
+    return cast_columns(rows, values, kind).unpivot(quoted(keys), quoted(values), name, value)
 
 
 def unpivot_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

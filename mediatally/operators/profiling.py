@@ -81,10 +81,17 @@ def sample_groups(rows: DataFrame, group: str, size: int, seed: int, count_name:
     the best ``size`` draws among them are generated, as the ordered minima of that many exponential draws.
     """
     names = quoted(rows.columns)
-    distinct = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
-    copies = distinct.withColumn("_copy", F.expr(f"explode(sequence(0L, least(_copies, {size:d}) - 1))"))
     content = [part for name in names for part in (F.col(name), F.isnull(name))]
     gap = -F.log1p(-uniform(seed, "sample", [*content, "_copy"])) / F.expr("_copies - _copy")
-    drawn = copies.withColumn("_draw", F.sum(gap).over(Window.partitionBy(*names).orderBy("_copy")))
-    chosen = top_rows(drawn, [group], ["_draw", *rows.columns], size, "_place").select(*names)
-    return join_null_safe(chosen, rows.groupBy(quote(group)).agg(F.count("*").alias(count_name)), [group])
+    distinct = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+    first_draws = distinct.withColumn("_copy", F.expr("0L")).withColumn("_draw", gap)
+    # Only a row whose luckiest copy is among the best can be drawn at all, which bounds the windows below.
+    contenders = top_rows(first_draws, [group], ["_draw", *rows.columns], size, "_place")
+    chosen = (
+        contenders.withColumn("_copy", F.expr(f"explode(sequence(0L, least(_copies, {size:d}) - 1))"))
+        .withColumn("_draw", F.sum(gap).over(Window.partitionBy(*names).orderBy("_copy")))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(quote(group)).orderBy("_draw", *names)))
+        .where(F.col("_place") <= size)
+    )
+    sizes = rows.groupBy(quote(group)).agg(F.count("*").alias(count_name))
+    return join_null_safe(chosen.select(*names), sizes, [group])

@@ -42,7 +42,8 @@ def locate_nodes(nodes: DataFrame, node: str, parent: str, name: str | None = No
     while remaining:
         climbed = state.where(unsettled).join(state.select(*as_ancestor), F.expr("root_id = _ancestor"), "left")
         advanced = state.where(~unsettled).unionByName(climbed.withColumns(stride).drop("_ancestor", "_above"))
-        before, (state, remaining) = remaining, materialize_counting(advanced, unsettled)
+        before = remaining
+        state, remaining = materialize_counting(advanced, unsettled)
         # A longer chain would have a node within this pass's reach, so without progress only cycles are left.
         if remaining == before:
             break
@@ -67,7 +68,10 @@ def subtree_totals(rooted: DataFrame, node: str, parent: str, value: str, name:
         handed_up = movers.selectExpr("_jump", "NULL", "_total")
         pieces = jumps.union(handed_up).union(state.selectExpr("_node", "NULL", "_total"))
         merged = pieces.groupBy("_node").agg(F.max("_next").alias("_jump"), F.sum("_total").alias("_total"))
+        before = remaining
         state, remaining = materialize_counting(merged, jumping)
+        if remaining == before:
+            raise ValueError(f"{remaining} nodes lie in or below a cycle, so they have no subtree total")
     return state.select(F.col("_node").alias(node), F.col("_total").alias(name))
 
 
@@ -78,9 +82,9 @@ def shortest_routes(starts: DataFrame, links: DataFrame) -> DataFrame:
     together, and its length is the number of names. Each pass extends only the routes that the last one improved.
     """
     empty = "CAST(array() AS array<string>) AS path"
-    routes, improved = starts.selectExpr("start", "start AS node", empty, "true AS _improved"), 1
+    routes = starts.selectExpr("start", "start AS node", empty, "true AS _improved")
     onward = links.selectExpr("source AS node", "target", "path AS _link")
-    while improved:
+    while True:
         extended = routes.where("_improved").join(onward, "node")
         candidates = routes.withColumn("_improved", F.lit(False)).union(
             extended.selectExpr("start", "target", "concat(path, _link)", "true")
@@ -89,4 +93,5 @@ def shortest_routes(starts: DataFrame, links: DataFrame) -> DataFrame:
         routes, improved = materialize_counting(
             best.select("start", "node", "_best.path", "_best._improved"), F.col("_improved")
         )
-    return routes.drop("_improved")
+        if not improved:
+            return routes.drop("_improved")

@@ -17,7 +17,7 @@ from mediatally.functions.media import KPIS, broken_funnel_rules, has_nonnegativ
 from mediatally.operators.aggregate import daily_sums, sum_by, summarize_columns, unpivot_structs
 from mediatally.operators.ranking import listed_order
 from mediatally.operators.rows import all_set
-from mediatally.schema import column, quoted
+from mediatally.schema import cast_columns, column, quoted
 
 SCORE_COLUMNS = ("value_name", "mean", "std", "value", "z_score", "outlier")
 
@@ -67,12 +67,12 @@ def z_scores(
     """
     window = f"OVER (PARTITION BY {', '.join(quoted(series))})" if series else "OVER ()"
     scored = [
-        f"named_struct('mean', avg(double({name})) {window}, 'std', stddev_samp(double({name})) {window},"
-        f" 'value', double({name})) AS {name}"
+        f"named_struct('mean', avg({name}) {window}, 'std', stddev_samp({name}) {window}, 'value', {name}) AS {name}"
         for name in quoted(metrics)
     ]
+    wide = cast_columns(points, metrics, "double").selectExpr(*quoted(keep), *scored)
     return (
-        unpivot_structs(points.selectExpr(*quoted(keep), *scored), keep, metrics, "value_name")
+        unpivot_structs(wide, keep, metrics, "value_name")
         .where("value IS NOT NULL")
         .withColumn("std", denoised_std("mean", "std"))
         .withColumn("z_score", F.expr("try_divide(value - mean, std)"))

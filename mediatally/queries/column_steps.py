@@ -109,9 +109,9 @@ def seeded_jitter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cap_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Each base score raised by half, and kept below 1."""
+    """Each base score, with those that reach 0.7 set just below it."""
     scores = read_table(spark, folder, "media_plans").select("plan_id", F.inline("base_scores"))
-    return scores.withColumn("raised", numbers.cap_score(F.col("score") * 1.5))
+    return scores.withColumn("capped", numbers.cap_score("score", limit=0.7, replacement=0.69))
 
 
 def _ads(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,6 @@ CLICK_RATES = f"SELECT impressions, clicks, {divide('100 * clicks', 'impressions
 
 ROW_VALIDATIONS = f"SELECT {', '.join(CONVERSION_MEASURES[1:])}, {BROKEN_RULES} AS validation FROM ad_facts"
 
-RAISED_SCORES = """
-SELECT *, IF(score * 1.5 >= 1, 0.99, score * 1.5) AS raised
+CAPPED_SCORES = """
+SELECT *, IF(score >= 0.7, 0.69, score) AS capped
 FROM (SELECT plan_id, unnest(base_scores, recursive := true) FROM media_plans)"""

@@ -25,6 +25,11 @@ def column(value: Column | str) -> Column:
     return F.col(quote(value)) if isinstance(value, str) else value
 
 
+def cast_columns(table: DataFrame, names: Iterable[str], data_type: str) -> DataFrame:
+    """Cast the named columns to one type, in place."""
+    return table.withColumns({name: F.expr(f"CAST({quote(name)} AS {data_type})") for name in names})
+
+
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:
     """Stop with a clear message unless the table has all the named columns."""
     present = table.columns

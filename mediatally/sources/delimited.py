@@ -28,9 +28,17 @@ def write_delimited(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, separator: str = ",", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    separator: str = ",",
+    header: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read text in the form of ``write_delimited``. A header or field that does not fit the schema is an error."""
+    """Read text in the form of ``write_delimited``. A header or field that does not fit the schema is an error.
+
+    Where no field holds ``line_breaks``, saying so lets many tasks share one large file.
+    """
     # Spark reads every field that equals its null marker as null, so the marker must be text that no field holds.
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path, sep=separator, header=header)
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, sep=separator, header=header, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)

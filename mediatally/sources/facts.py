@@ -12,7 +12,7 @@ from mediatally.functions.dates import parse_date
 from mediatally.layouts import Layout, Sheet
 from mediatally.operators.aggregate import daily_sums, extract_facts
 from mediatally.operators.rows import DateWindow
-from mediatally.schema import column
+from mediatally.schema import cast_columns
 from mediatally.session import materialize
 from mediatally.sources.blobs import read_files
 from mediatally.sources.csv_files import read_csv_files
@@ -76,7 +76,7 @@ class CsvFacts:
         rows, set_aside = read_csv_files(files, self.layout, self.date_pattern, self.separator)
         facts = daily_sums(rows, spec)
         amounts = [field.name for field in facts.schema if isinstance(field.dataType, DecimalType)]
-        return Extract(facts.withColumns({name: column(name).cast(_MONEY) for name in amounts}), set_aside)
+        return Extract(cast_columns(facts, amounts, _MONEY), set_aside)
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,11 @@ class DelimitedFacts:
     schema: str
     date_pattern: str = "yyyy-MM-dd"
     separator: str = ","
+    line_breaks: bool = True
 
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
         """Sum all files, dropping rows with an unreadable date or a null or empty dimension."""
-        rows = read_delimited(spark, self.folder, self.schema, self.separator)
+        rows = read_delimited(spark, self.folder, self.schema, self.separator, line_breaks=self.line_breaks)
         rows = rows.withColumn(spec.date, parse_date(spec.date, self.date_pattern))
         return Extract(daily_sums(rows.replace("", None), spec))
 

@@ -28,6 +28,7 @@ class _Version:
     schema: dict | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     batch_id: int = -1
+    cut: str = ""
 
 
 class StoredTable:
@@ -44,6 +45,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._date = date
         self._days_per_part = days_per_part
+        self._cut = f"parts of {days_per_part} days by {date}" if date else "one part"
         self._last_seen = 0
 
     @property
@@ -81,14 +83,15 @@ class StoredTable:
         if batch_id is not None and batch_id <= last.batch_id:
             return
         folders = {part: list(names) for part, names in last.folders.items() if parts is not None and part not in parts}
-        if folders and StructType.fromJson(last.schema).simpleString() != rows.schema.simpleString():
-            raise SchemaError(f"rows of {rows.schema.simpleString()} do not fit the table at {self._folder.path}")
+        if folders:
+            self._require_fit(rows, last)
         number = last.number + 1
         update = f"update-{number:09d}-{uuid.uuid4().hex[:12]}"
         self._write(rows, f"{self._folder.path}/{update}")
         for part, name in self._part_folders(update).items():
             folders.setdefault(part, []).append(name)
-        version = _Version(number, rows.schema.jsonValue(), folders, last.batch_id if batch_id is None else batch_id)
+        recorded_batch = last.batch_id if batch_id is None else batch_id
+        version = _Version(number, rows.schema.jsonValue(), folders, recorded_batch, self._cut)
         self._folder.publish_json(_version_file(number), asdict(version))
 
     def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
@@ -117,6 +120,12 @@ class StoredTable:
         written = [name for update in updates for name in self._part_folders(update).values()]
         return [f"{self._folder.path}/{name}" for name in written if name not in used]
 
+    def _require_fit(self, rows: DataFrame, last: _Version) -> None:
+        if StructType.fromJson(last.schema).simpleString() != rows.schema.simpleString():
+            raise SchemaError(f"rows of {rows.schema.simpleString()} do not fit the table at {self._folder.path}")
+        if last.cut != self._cut:
+            raise SchemaError(f"the table at {self._folder.path} is kept in {last.cut}, not in {self._cut}")
+
     def _write(self, rows: DataFrame, path: str) -> None:
         if self._date is None:
             rows.write.parquet(path)

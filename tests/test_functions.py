@@ -1,6 +1,8 @@
 import base64
 import datetime as dt
+import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +118,21 @@ def test_only_standard_padded_base64_is_decoded(spark):
     )
 
 
+def test_base64_is_judged_like_its_grammar_for_every_short_text(spark):
+    grammar = re.compile("(A{4})*(AA==|AAA=)?")
+    texts = [
+        "".join(signs)
+        for length in (3, 4, 5, 8)
+        for signs in product("A= \n" if length > 5 else "A= \né-", repeat=length)
+    ]
+    texts += ["AAAA\N{EM SPACE} ", "AA\N{EM SPACE} =="]
+    check(
+        spark,
+        files.decode_base64,
+        {each: base64.b64decode(each) if grammar.fullmatch(each) else None for each in texts},
+    )
+
+
 def test_file_names(spark):
     unnamed = dict.fromkeys([None, "", ".", ".."], "attachment")
     check(spark, files.safe_name, {"../up.txt": ".._up.txt", "C:\\a/b": "C:_a_b"} | unnamed)

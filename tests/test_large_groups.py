@@ -111,6 +111,12 @@ def test_damaged_forests(spark, seed):
     assert_same_rows(subtree_totals(located.where("status = 'rooted'"), "id", "parent", "size", "total"), sizes.items())
 
 
+def test_subtree_totals_refuse_cycles(spark):
+    ring = spark.range(3).selectExpr("id", "(id + 1) % 3 AS parent")
+    with pytest.raises(ValueError, match="cycle"):
+        subtree_totals(ring, "id", "parent", "id", "total")
+
+
 def test_a_route_with_more_links_can_be_the_shorter_one(spark):
     links = [("a", "c", list("long")), ("a", "b", ["x"]), ("b", "c", ["y"]), ("c", "d", ["z"]), ("d", "a", ["back"])]
     routes = shortest_routes(

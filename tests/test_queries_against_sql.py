@@ -167,7 +167,7 @@ STATEMENTS = {
     column_steps.media_kpis: column_steps_sql.ROW_RATIOS,
     column_steps.ratio_percent: column_steps_sql.CLICK_RATES,
     column_steps.validate_funnel: column_steps_sql.ROW_VALIDATIONS,
-    column_steps.cap_score: column_steps_sql.RAISED_SCORES,
+    column_steps.cap_score: column_steps_sql.CAPPED_SCORES,
 }
 
 

@@ -202,6 +202,8 @@ def test_stored_tables_rewrite_only_the_parts_that_change(spark, tmp_path):
     assert sorted(path.rpartition("=")[2] for path in table.superseded_folders()) == ["2024-02-01", "undated"]
     with pytest.raises(SchemaError):
         table.append(days(spark, (1, 1)).withColumn("extra", F.lit(1)))
+    with pytest.raises(SchemaError, match="parts of 7 days"):
+        StoredTable(spark, str(tmp_path), "day", days_per_part=1).merge(days(spark, (2, 1)), summed)
 
 
 def test_appending_does_not_pile_up_folders(spark, tmp_path):
