@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from mediatally.facts import FactSpec
 from mediatally.functions.numbers import ratio
-from mediatally.operators.joins import join_null_safe
+from mediatally.operators.joins import join_null_safe, splittable
 from mediatally.operators.rows import DateWindow, all_set
 from mediatally.schema import cast_columns, quote, quoted, require_columns
 
@@ -94,7 +94,8 @@ def summarize_columns(
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Attach each group's sum to its rows. A join, because a window would put a whole group into one task."""
-    return join_null_safe(rows, rows.groupBy(*quoted(keys)).agg(F.sum(quote(value)).alias(name)), keys, "left")
+    totals = rows.groupBy(*quoted(keys)).agg(F.sum(quote(value)).alias(name))
+    return join_null_safe(rows, splittable(totals), keys, "left")
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], weight: str, name: str = "share") -> DataFrame:

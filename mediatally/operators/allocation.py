@@ -4,6 +4,7 @@ A plan is one row with lists of weighted members. Its grid comes from exploding
 are dealt out part-way, so that a plan with a hundred times the usual cells is built by many tasks.
 """
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from mediatally.functions.draws import jitter, uniform
 from mediatally.functions.numbers import cap_score, ratio
 from mediatally.operators.aggregate import sum_by
 from mediatally.operators.rows import all_set, stack
-from mediatally.schema import column
+from mediatally.schema import quote
 from mediatally.session import deal_out
 
 # Each dimension of the grid, and the column of a plan that lists its members.
@@ -41,14 +42,14 @@ class Variation:
     conversion_rate: tuple[float, float] = (0.01, 0.05)
 
 
-def with_shares(entries: Column | str) -> Column:
+def with_shares(entries: str) -> Column:
     """The list's entries that have a label and a positive weight, each with its ``share`` of their total."""
-    counting = F.filter(column(entries), lambda entry: entry["label"].isNotNull() & (entry["weight"] > 0))
+    counting = f"filter({quote(entries)}, entry -> entry.label IS NOT NULL AND entry.weight > 0)"
     return F.aggregate(
-        counting,
+        F.expr(f"{counting}.weight"),
         F.lit(0.0),
-        lambda total, entry: total + entry["weight"],
-        lambda total: F.transform(counting, lambda entry: entry.withField("share", entry["weight"] / total)),
+        operator.add,
+        lambda total: F.transform(F.expr(counting), lambda entry: entry.withField("share", entry["weight"] / total)),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mediatally.batches import expand_rows
 from mediatally.operators.aggregate import sum_by
+from mediatally.operators.joins import splittable
 from mediatally.operators.ranking import top_rows
 from mediatally.operators.rows import all_set
 from mediatally.operators.variation import RELATIVE_NOISE, THRESHOLD_MARGIN, z_scores
@@ -34,7 +35,7 @@ def explain_outliers(
         F.sum(value).alias("_total"), F.expr(f"map_from_entries(collect_list(struct({day}, {value}))) AS _by_day")
     )
     candidates = (
-        parts.join(unusual.where("size(_unusual) > 0"), list(series))
+        parts.join(splittable(unusual.where("size(_unusual) > 0")), list(series))
         .select("*", F.inline("_unusual"))
         .withColumn("part_value", F.expr(f"coalesce(_by_day[{day}], 0)"))
         # The excess is the deviation times the number of days; without the division, ties are exact.

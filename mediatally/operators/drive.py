@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mediatally.functions.files import stamped_name
 from mediatally.functions.links import query_parameter, share_token
 from mediatally.operators.aggregate import latest_by
+from mediatally.operators.joins import splittable
 from mediatally.operators.rows import split_rows, stack
 from mediatally.operators.trees import ROOTED, locate_nodes, shortest_routes
 from mediatally.session import materialize
@@ -130,7 +131,7 @@ def shared_folder_files(items: DataFrame, shares: DataFrame) -> DataFrame:
     entrances = starts.selectExpr("start AS item_id").union(folders.where("is_shortcut").select("item_id")).distinct()
 
     located = _rooted_paths(_cut_at(folders, entrances))
-    doors = folders.join(entrances, "item_id", "semi").join(located, "parent_id")
+    doors = folders.join(splittable(entrances), "item_id", "semi").join(located, "parent_id")
     step = "array_append(path, coalesce(item_name, '')) AS path"
     links = materialize(doors.selectExpr("root_id AS source", "item_id AS target", step))
     routes = shortest_routes(starts.select("start").distinct(), links)
@@ -152,11 +153,13 @@ def resolve_links(links: DataFrame, items: DataFrame, shares: DataFrame, direct_
         }
     )
     shared = shared.withColumns({"link_kind": F.lit("shared"), "share_token": share_token("source_url")})
-    asked = stack([direct, shared.join(shares.selectExpr("share_token", "item_id AS _item"), "share_token", "left")])
+    shared_items = splittable(shares.selectExpr("share_token", "item_id AS _item"))
+    asked = stack([direct, shared.join(shared_items, "share_token", "left")])
     known = items.selectExpr(
         "listed_id AS item_id", "listed_drive_id AS drive_id", "item_name", "kind = 'file' AS is_file"
     )
-    resolved = asked.join(known, F.expr("_item = item_id AND (link_kind = 'shared' OR _drive = drive_id)"), "left")
+    names_it = F.expr("_item = item_id AND (link_kind = 'shared' OR _drive = drive_id)")
+    resolved = asked.join(splittable(known), names_it, "left")
     return resolved.select(*links.columns, "link_kind", "share_token", *known.columns)
 
 
@@ -190,7 +193,7 @@ def _nearest_files(routes: DataFrame, placed_files: DataFrame) -> DataFrame:
 
 def _cut_at(folders: DataFrame, tops: DataFrame) -> DataFrame:
     """The same trees with the given ids as their only roots."""
-    inner = folders.where("parent_id IS NOT NULL").join(tops, "item_id", "anti")
+    inner = folders.where("parent_id IS NOT NULL").join(splittable(tops), "item_id", "anti")
     return stack([inner, tops.selectExpr("item_id AS listed_id")])
 
 

@@ -1,4 +1,4 @@
-"""Joins that Spark does not offer in one call: null-safe keys, and a full outer join that splits hot keys."""
+"""Joins on null-safe keys, and joins in which one key may hold much of a table."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,16 @@ _MAX_CELLS_PER_TASK = 32
 _MAX_SPLIT_KEYS = 10_000
 
 
+def splittable(rows: DataFrame) -> DataFrame:
+    """The same rows with their partitioning forgotten, so that the next step shuffles them afresh.
+
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, which an aggregate on that
+    key does not, and only if no later step relies on the join's partitioning.
+    """
+    # Coalescing to more partitions than there are changes nothing but what Spark knows about them.
+    return rows.coalesce(2**24)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, null matching null. Each key appears once, taken from whichever side is present."""
     twins = {key: f"_twin_{position}" for position, key in enumerate(keys)}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mediatally.functions.text import classify_substring
+from mediatally.operators.joins import splittable
 from mediatally.schema import column, quote, quoted, require_columns
 
 _RULE_COLUMNS = ("rule_order", "rule_set", "match_text", "mapped_to")
@@ -33,7 +34,7 @@ class Dictionaries:
         """Add the label of the first rule whose text equals the source column, or null."""
         if self._inline_rules is None:
             first = self._set(rule_set).groupBy(F.col("match_text").alias("_key"))
-            labels = first.agg(F.min_by("mapped_to", "rule_order").alias(target))
+            labels = splittable(first.agg(F.min_by("mapped_to", "rule_order").alias(target)))
         else:
             known = self._first_labels(rule_set)
             schema = pa.schema({"_key": pa.string(), target: pa.string()})
@@ -88,5 +89,5 @@ class Dictionaries:
         hits = pieces.join(rules, "match_text").groupBy("_text").agg(F.min_by("mapped_to", "rule_order").alias("_hit"))
         labels = rules.selectExpr("mapped_to AS _text", "mapped_to AS _label").distinct()
         label = F.when(F.col("_text").isNotNull(), F.coalesce("_hit", "_label", F.lit("")))
-        joined = lowered.join(hits, "_text", "left").join(labels, "_text", "left")
+        joined = lowered.join(splittable(hits.join(labels, "_text", "full")), "_text", "left")
         return joined.withColumn(target, label).select(*quoted(dict.fromkeys([*rows.columns, target])))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mediatally.functions.dates import parse_utc_timestamp, utc_literal
 from mediatally.functions.files import decode_base64
 from mediatally.functions.text import contains_all
+from mediatally.operators.joins import splittable
 from mediatally.operators.ranking import number_rows, top_rows
 from mediatally.operators.trees import ROOTED, locate_nodes, subtree_totals
 
@@ -92,7 +93,7 @@ def planned_moves(messages: DataFrame, folders: DataFrame, search: MessageSearch
     named = folders.where(F.col("parent_id").isNull() & (F.col("display_name") == destination))
     targets = named.groupBy("mailbox").agg(F.min("folder_id").alias("folder_id"))
     matches = search_messages(messages, folders, search).withColumnRenamed("folder_id", "previous_folder_id")
-    return matches.join(targets, "mailbox").where("folder_id != previous_folder_id")
+    return matches.join(splittable(targets), "mailbox").where("folder_id != previous_folder_id")
 
 
 def apply_moves(messages: DataFrame, moves: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def attached_files(attachments: DataFrame) -> DataFrame:
 def matching_attachments(matches: DataFrame, attachments: DataFrame, name_keywords: Sequence[str]) -> DataFrame:
     """The ``attached_files`` of the found messages whose name holds every keyword, here with case respected."""
     named = attached_files(attachments.where(contains_all("file_name", name_keywords)))
-    joined = named.join(matches.select("message_id", "mailbox"), "message_id")
+    joined = named.join(splittable(matches.select("message_id", "mailbox")), "message_id")
     return joined.select("attachment_id", "message_id", "mailbox", "file_name", "content")
 
 

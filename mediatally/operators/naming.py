@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.functions.files import extension, safe_name, stem, with_suffix
+from mediatally.operators.joins import splittable
 from mediatally.operators.ranking import number_rows, running_total
 from mediatally.operators.rows import stack
 from mediatally.schema import column, quote, quoted
@@ -41,7 +42,7 @@ def key_clashing_names(files: DataFrame, keys: Sequence[str], name: str, target:
     firsts = files.groupBy(quote(name)).agg(F.min(identity).alias("_first"))
     keyed = with_suffix(name, F.concat_ws("-", *quoted(keys)), "-")
     unique = F.when(identity == F.col("_first"), column(name)).otherwise(keyed)
-    return files.join(firsts, name).select(*quoted(files.columns), unique.alias(target))
+    return files.join(splittable(firsts), name).select(*quoted(files.columns), unique.alias(target))
 
 
 def _taken_numbers(named: DataFrame) -> DataFrame:

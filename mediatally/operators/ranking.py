@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mediatally.operators.joins import join_null_safe
+from mediatally.operators.joins import join_null_safe, splittable
 from mediatally.schema import column, quoted
 from mediatally.session import checkpoint
 
@@ -66,11 +66,11 @@ def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, count: int, n
     """
     order = [column(key) for key in order]
 
-    def winners(entrants: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return entrants.withColumn(name, F.row_number().over(_group(keys).orderBy(*order))).where(column(name) <= count)
+    def winners(field: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return field.withColumn(name, F.row_number().over(_group(keys).orderBy(*order))).where(column(name) <= count)
 
-    heat = F.spark_partition_id() % _HEATS
-    return winners(winners(rows.withColumn("_heat", heat), [*groups, "_heat"]).drop("_heat"), groups)
+    entrants = splittable(rows).withColumn("_heat", F.spark_partition_id() % _HEATS)
+    return winners(winners(entrants, [*groups, "_heat"]).drop("_heat"), groups)
 
 
 def _group(keys: Sequence[str]) -> WindowSpec:

@@ -46,25 +46,38 @@ def long_fields(records: DataFrame) -> DataFrame:
     return records.select(*quoted(records.drop("leaves", "reason").columns), F.inline("leaves"))
 
 
-def wide_fields(records: DataFrame, max_columns: int = 5_000) -> DataFrame:
+def wide_fields(records: DataFrame, max_columns: int = 2_000) -> DataFrame:
     """One row per record of ``flatten_json`` and one text column per field name. The records are read twice.
 
-    A name that differs from an earlier column only in case gets ``#2``, ``#3`` and so on.
+    If there are over ``max_columns`` names, the most frequent get columns and all others go into the map
+    ``other_fields``. A name that differs from an earlier column only in case gets ``#2``, ``#3`` and so on.
     """
     keys = records.drop("leaves", "reason").columns
-    names = sorted(row[0] for row in long_fields(records).select("field_name").distinct().take(max_columns + 1))
-    if len(names) > max_columns:
-        raise SchemaError(f"the records have over {max_columns} different fields; keep them in long form")
-    seen = Counter(key.lower() for key in keys)
-    columns = []
-    for position, name in enumerate(names):
-        seen[name.lower()] += 1
-        count = seen[name.lower()]
-        columns.append(f"_values[{position}] AS {quote(name if count == 1 else f'{name}#{count}')}")
-    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("_fields")[name])
-    fields = F.map_from_arrays("leaves.field_name", "leaves.field_value")
-    mapped = records.where("reason IS NULL").withColumn("_fields", fields)
-    return mapped.withColumn("_values", values).selectExpr(*quoted(keys), *columns)
+    by_frequency = long_fields(records).groupBy("field_name").count().orderBy(F.desc("count"), "field_name")
+    frequent = [row.field_name for row in by_frequency.take(max_columns + 1)]
+    names = sorted(frequent[:max_columns])
+    listed = F.lit(names).cast("array<string>")
+    labels = _distinct_labels(names, taken=[*keys, "other_fields"])
+    columns = [F.expr(f"_values[{position}] AS {quote(label)}") for position, label in enumerate(labels)]
+    if len(frequent) > max_columns:
+        columns.append(F.map_filter("_fields", lambda name, _: ~F.array_contains(listed, name)).alias("other_fields"))
+    return (
+        records.where("reason IS NULL")
+        .withColumn("_fields", F.map_from_arrays("leaves.field_name", "leaves.field_value"))
+        .withColumn("_values", F.transform(listed, lambda name: F.col("_fields")[name]))
+        .select(*quoted(keys), *columns)
+    )
+
+
+def _distinct_labels(names: Sequence[str], taken: Sequence[str]) -> Iterator[str]:
+    used = {name.lower() for name in taken}
+    for name in names:
+        label, number = name, 1
+        while not label or label.lower() in used:
+            number += 1
+            label = f"{name}#{number}"
+        used.add(label.lower())
+        yield label
 
 
 def _struct_leaves(struct: StructType, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], DataType]]:

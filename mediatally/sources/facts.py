@@ -103,9 +103,14 @@ class WorkbookFacts:
     folder: str
     layout: Layout
     sheet: str | None = None
+    date_pattern: str | None = None
+    """For sheets that hold their dates as text, which the layout then declares as such."""
 
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
         """Sum all workbooks, whatever their dates."""
         sheets = [Sheet(self.layout, self.sheet)]
         unpacked = materialize(unpack_workbooks(read_files(spark, self.folder), sheets))
-        return Extract(daily_sums(sheet_rows(unpacked), spec), skipped_workbooks(unpacked))
+        rows = sheet_rows(unpacked)
+        if self.date_pattern:
+            rows = rows.withColumn(spec.date, parse_date(spec.date, self.date_pattern))
+        return Extract(daily_sums(rows, spec), skipped_workbooks(unpacked))

@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
@@ -55,4 +55,4 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _locate(self, name: str) -> Any:
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mediatally.functions.files import storage_path
 from mediatally.functions.text import contains_all
+from mediatally.operators.joins import splittable
 from mediatally.operators.mail import MessageSearch, attached_files
 from mediatally.operators.rows import split_rows, stack
 from mediatally.session import deal_out, materialize
@@ -45,12 +46,13 @@ class AttachmentIntake(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the messages, save what they complete, and only then release it from waiting."""
         messages, files = split_rows(batch, F.col("wanted").isNotNull())
-        self.messages.append(messages.select(*_MESSAGE), batch_id)
+        self.messages.append(messages.select(*_MESSAGE).distinct(), batch_id)
 
         files = files.select(*_FILE)
         if self.waiting.exists():
             files = self.waiting.read().union(files)
-        verdicts = self.messages.read().join(files.select("message_id").distinct(), "message_id", "semi").distinct()
+        awaited = splittable(files.select("message_id").distinct())
+        verdicts = splittable(self.messages.read().join(awaited, "message_id", "semi").distinct())
         judged = materialize(files.join(verdicts, "message_id", "left"))
         ready = judged.where("wanted").select(
             "attachment_id", "message_id", "received_time", "subject", "file_name", "content",

@@ -121,8 +121,8 @@ def test_json_leaves_keep_numbers_as_written(spark):
     rejected = [(1, 1, "clashing field names"), (2, None, "not JSON"), (3, None, "not a JSON object")]
     assert_same_rows(flat.where("reason IS NOT NULL").drop("leaves"), rejected)
     assert records.wide_fields(flat).columns[2:] == ["ID", "id#2", "list", "n_@a.b", "n_e", "x"]
-    with pytest.raises(SchemaError, match="long form"):
-        records.wide_fields(flat, max_columns=5)
+    narrow = records.wide_fields(flat, max_columns=1).where("response_id = 1")
+    assert narrow.first().asDict() == {"response_id": 1, "record_index": 2, "id": "?", "other_fields": {"ID": "true"}}
 
 
 def test_structs_flatten_unless_names_clash(spark):

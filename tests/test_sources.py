@@ -111,13 +111,13 @@ def test_workbook_cells(spark, tmp_path):
     }
 
 
-def test_facts_from_a_folder_of_workbooks(spark, tmp_path):
+@pytest.mark.parametrize(("day", "kind", "pattern"), [(45323, "date", None), ("1/2/2024", "string", "d/M/yyyy")])
+def test_facts_from_a_folder_of_workbooks(spark, tmp_path, day, kind, pattern):
     for name in ("a", "b"):
-        sheet = [["Date", "Name", "Count"], [45323, "x", 2], [45323, None, 9]]
+        sheet = [["Date", "Name", "Count"], [day, "x", 2], [day, None, 9]]
         (tmp_path / f"{name}.xlsx").write_bytes(make_workbook({"First": sheet, "Second": []}))
-    extract = WorkbookFacts(str(tmp_path), LAYOUT).extract(
-        spark, FactSpec("day", ["name"], Measures(clicks="count")), None
-    )
+    source = WorkbookFacts(str(tmp_path), [Field("Date", "day", kind), *LAYOUT[1:]], date_pattern=pattern)
+    extract = source.extract(spark, FactSpec("day", ["name"], Measures(clicks="count")), FEBRUARY_1)
     assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 4)]
 
 
