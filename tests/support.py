@@ -8,6 +8,8 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from mediatally.sources.storage import Folder
 
@@ -29,8 +31,7 @@ def sql_rows(folder, statement):
 
 
 def rows_of(frame):
-    table = frame.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(frame).columns)))
 
 
 def assert_same_rows(actual, expected):
@@ -42,11 +43,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(frame, folder, statement):
-    result = database(folder).execute(statement)
-    assert frame.columns == [column[0] for column in result.description]
+    table, result = _as_table(frame), database(folder).execute(statement)
+    assert table.column_names == [column[0] for column in result.description]
     expected = result.fetchall()
     assert expected, "an empty result proves nothing"
-    assert_same_rows(frame, expected)
+    assert_same_rows(table, expected)
 
 
 def evaluate(spark, function, values, schema="x string"):
@@ -78,8 +79,12 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_table(frame):
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
+
+
 def _as_rows(rows):
-    return rows_of(rows) if hasattr(rows, "toArrow") else [tuple(row) for row in rows]
+    return rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else [tuple(row) for row in rows]
 
 
 def _order(row):

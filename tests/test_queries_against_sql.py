@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mediatally.queries import (
@@ -171,6 +173,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """Run the selected queries a few at a time; on tables this small, one alone leaves most cores idle."""
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, tables).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: f"{query.__module__.split('.')[-1]}.{query.__name__}")
-def test_query_matches_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATEMENTS[query])
+def test_query_matches_sql(results, tables, query):
+    assert_matches_sql(results[query].result(), tables, STATEMENTS[query])
