@@ -16,6 +16,8 @@ from mediatally.operators.joins import splittable
 from mediatally.schema import column, quote, quoted, require_columns
 
 _RULE_COLUMNS = ("rule_order", "rule_set", "match_text", "mapped_to")
+# Inline keywords are tried one after another on every row; beyond this many, the join is faster.
+_MAX_INLINE_KEYWORDS = 100
 
 
 class Dictionaries:
@@ -48,7 +50,8 @@ class Dictionaries:
         Without a hit, text that is itself a label of the set stays, and any other gives the empty text.
         """
         for target, rule_set in targets.items():
-            apply = self._join_keywords if self._inline_rules is None else self._inline_keywords
+            few = self._inline_rules is not None and len(self._first_labels(rule_set)) <= _MAX_INLINE_KEYWORDS
+            apply = self._inline_keywords if few else self._join_keywords
             rows = apply(rows, rule_set, source, target)
         return rows
 
