@@ -22,9 +22,11 @@ VALUE_COUNTS = each(
     " UNION ALL ",
 )
 
+# The added row of nulls counts nowhere; it only keeps all pairs listed for an empty table.
 CORRELATIONS = f"""
-WITH firsts AS (
-    SELECT * RENAME (value_name AS column_x, value AS x) FROM (SELECT *, {metric_rows(MEASURES)} FROM ad_facts))
+WITH facts AS (FROM ad_facts UNION ALL BY NAME SELECT NULL AS clicks),
+firsts AS (
+    SELECT * RENAME (value_name AS column_x, value AS x) FROM (SELECT *, {metric_rows(MEASURES)} FROM facts))
 SELECT column_x, value_name AS column_y, regr_count(x, value)::BIGINT AS pair_count,
     IF(isfinite(corr(x, value)), round_even(corr(x, value), 2) + 0, NULL) AS correlation
 FROM (SELECT column_x, x, {metric_rows(MEASURES)} FROM firsts) GROUP BY ALL"""

@@ -1,12 +1,16 @@
 """All mailboxes, addresses and messages here are made up for the tests."""
 
+import base64
 import datetime as dt
 
 import pytest
 
+from mediatally.layouts import BUDGET_SHEET
 from mediatally.operators import mail
 from mediatally.operators.mail import MessageSearch
 from mediatally.plans.mailbox import MailExport
+from mediatally.sources.stored import StoredTable
+from tests.plain import make_workbook
 from tests.support import assert_same_rows, rows_of, stop_before_update
 
 MESSAGE_SCHEMA = """message_id string, folder_id string, received_time string, has_attachments boolean, subject string,
@@ -86,6 +90,21 @@ def test_deleting_removes_every_copy_once(folders, messages, tmp_path):
     assert export.delete(REPORTS).isEmpty()
 
 
+def test_an_unreadable_newest_workbook_is_listed_and_older_mail_is_not_used(spark, folders, messages, tmp_path):
+    workbook = base64.b64encode(make_workbook({"First": [["Budget"], [5]]})).decode()
+    attached = {"later that day": "QQ==", "twice": workbook, "in other": workbook}
+    attachments = spark.createDataFrame(
+        [(f"file of {name}", name, "budget.xlsx", content) for name, content in attached.items()],
+        ["attachment_id", "message_id", "file_name", "content_bytes"],
+    )
+    rows = MailExport(folders, messages, str(tmp_path)).read_workbooks(
+        attachments, MessageSearch(newest=1), BUDGET_SHEET
+    )
+    assert rows_of(rows.select("message_id", "budget", "week")) == [("in other", 5.0, None)]
+    assert StoredTable(spark, f"{tmp_path}/unreadable").read().first().message_id == "later that day"
+    assert len(list((tmp_path / "files").rglob("*budget.xlsx"))) == 2
+
+
 def test_pages_put_unreadable_times_last(messages):
     pages = mail.page_messages(messages, page_size=2).where("folder_id = 'inbox'").drop("folder_id", "received_at")
     order = ["later that day", "bare", "twice", "untitled", "unreadable"]

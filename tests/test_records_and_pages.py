@@ -6,8 +6,11 @@ import pytest
 
 from mediatally.operators import drive, pages, records
 from mediatally.operators.pages import Selector
+from mediatally.plans.downloads import download_links_and_images
+from mediatally.plans.gallery import harvest_images
 from mediatally.queries.agency import RESULT_CARDS
 from mediatally.schema import SchemaError
+from mediatally.sources.delimited import read_delimited
 from tests.support import assert_same_rows, rows_of
 
 
@@ -159,3 +162,27 @@ def test_cards_take_only_their_own_first_descendants(spark):
         <a href=late>"""
     cards = pages.extract_cards(spark.createDataFrame([(html,)], "html string"), [], RESULT_CARDS)
     assert rows_of(cards) == [(1, " A b", None, "", "first"), (2, "", "late", None, None), (3, "", None, None, None)]
+
+
+def test_harvesting_twice_and_downloading_leaves_each_image_once(spark, tmp_path):
+    card = '<div class="tile result-card wide"><h3 class=tile-title>a, "b"</h3><a href=x><img src="{}"></a></div>'
+    sources = [
+        "data:image/png;base64, QQ==\n",
+        "data:image/png;base64,Qg==",
+        "data:image/png;base64,cut",
+        "https://h/c",
+    ]
+    stored = spark.createDataFrame([(7, "".join(map(card.format, sources)))], "page long, html string")
+    for _ in range(2):
+        report = harvest_images(stored, ["page"], RESULT_CARDS, str(tmp_path))
+    names = ["a_b_.png", "a_b_-7-2.png", "a_b_-7-3.png", "a_b_-7-4.png"]
+    manifest = read_delimited(spark, f"{report.path}/manifest", "file_name string, title string, link string")
+    assert_same_rows(manifest, [(name, 'a, "b"', "x") for name in names])
+
+    shares = {"u!YQ": item("report", file=True), "u!Yg": item("report", file=True)}
+    links = spark.createDataFrame([("a",), ("b",), ("expired",)], "source_url string")
+    files = drive.shared_link_files(links, drive.list_shares(drive.parse_responses(responses(spark, [], shares))))
+    log = download_links_and_images(files, report.read("cards"), str(tmp_path), fetch=lambda url: url.encode())
+    assert_same_rows(log.select("url", "error"), [("url", None), ("https://h/c", None)])
+    images = {path.name: path.read_bytes() for path in (tmp_path / "images").iterdir() if path.is_file()}
+    assert images == {names[0]: b"A", names[1]: b"B", names[3]: b"https://h/c"}

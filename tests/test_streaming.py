@@ -3,16 +3,18 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from mediatally import FactSpec, Measures
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.mail import MessageSearch
 from mediatally.streaming.attachments import AttachmentIntake
-from mediatally.streaming.campaign import WebSessions
+from mediatally.streaming.campaign import ChannelTotals, WebSessions
 from mediatally.streaming.facts import DailyFacts, FreshnessMonitor, InvalidDays, OutlierRefresh
-from mediatally.streaming.runner import read_arrivals
+from mediatally.streaming.runner import read_arrivals, replay
 from tests.support import assert_same_rows, rows_of, stop_before_update
 from tests.test_campaign import RULES, visits
+from tests.test_feeds_and_plans import MAPPING, feed
 from tests.test_mail import MESSAGE_SCHEMA, message
 
 SPEC = FactSpec("day", ["key"], Measures(impressions="seen", clicks="clicks"))
@@ -77,6 +79,22 @@ def test_flags_that_no_longer_hold_are_gone(spark, tmp_path):
     assert rows_of(job.outliers.read().select("day", "key")) == [(january(3), "low")]
 
 
+def test_a_lagging_feed_is_added_to_the_channel_totals(spark, tmp_path):
+    def arriving(*clicks):
+        return feed(spark, *(("ad", text, None) for text in clicks)).withColumn("impressions", F.lit(100))
+
+    job = ChannelTotals(spark, str(tmp_path), [MAPPING, MAPPING], F.lit(True))
+    deliver(job, arriving("10"), arriving())
+    deliver(job, arriving("n/a"), arriving("5", "5"), stop_at_update=1)
+    assert rows_of(job.totals.read().select("impressions", "clicks", "net_spend", "ctr_pct")) == [(400, 20, None, 5.0)]
+
+
+def test_history_is_replayed_whole_in_several_batches(spark, tmp_path):
+    job = DailyFacts(spark, str(tmp_path), SPEC)
+    job.catch_up(replay(facts(spark, *[(1, "k", 1, 1)] * 10).coalesce(1), f"{tmp_path}/history", batches=3))
+    assert job.totals.version == 3 and job.totals.read().first().row_count == 10
+
+
 def test_repeated_visits_are_known_after_a_restart(spark, tmp_path):
     rules = Dictionaries(spark.createDataFrame(RULES, ["rule_order", "rule_set", "match_text", "mapped_to"]))
     deliver(WebSessions(spark, str(tmp_path), rules), visits(spark, {}, {}, {"date_text": "bad"}))
