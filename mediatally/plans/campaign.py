@@ -16,7 +16,8 @@ from mediatally.operators.campaign import (
     undated_visits,
 )
 from mediatally.operators.lookup import Dictionaries
-from mediatally.plans.intake import ingest_workbooks
+from mediatally.operators.rows import stack
+from mediatally.plans.intake import Landing, ingest_workbooks
 from mediatally.schema import require_columns
 from mediatally.session import run_together
 from mediatally.sources.delimited import write_delimited
@@ -57,7 +58,7 @@ def blend_tables(
 
 def blend_workbooks(
     spark: SparkSession,
-    workbooks: DataFrame | str,
+    workbooks: Landing | DataFrame | str,
     dictionaries: Dictionaries,
     output_folder: str,
     rules: CampaignRules = DEFAULT_RULES,
@@ -65,9 +66,10 @@ def blend_workbooks(
 ) -> Report:
     """Blend the pooled sheets of many campaign workbooks, and list the unusable ones in ``skipped_workbooks``."""
     sheets = [PERFORMANCE_SHEET, WEB_SHEET]
-    (ads, visits), skipped = ingest_workbooks(spark, workbooks, sheets, f"{output_folder}/staging", refresh)
+    source, unlanded = (workbooks.folder, [workbooks.unusable]) if isinstance(workbooks, Landing) else (workbooks, [])
+    (ads, visits), skipped = ingest_workbooks(spark, source, sheets, f"{output_folder}/staging", refresh)
     report = Report.start(spark, output_folder, "campaign")
-    report.write("skipped_workbooks", skipped)
+    report.write("skipped_workbooks", stack([skipped, *unlanded]))
     return _write_blend(report, ads, visits, dictionaries, rules).finish()
 
 

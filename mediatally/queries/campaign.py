@@ -22,7 +22,7 @@ def campaign_workbooks_to_blend(spark: SparkSession, folder: str) -> DataFrame:
     """The whole campaign job on the mailed campaign workbooks; returns the blend as written."""
     output = work_folder(spark, "campaign")
     landing = land_files(mailed_files(spark, folder, "campaign_data", ".xlsx"), output)
-    return blend_workbooks(spark, landing.folder, dictionaries(spark, folder), output).read("blend")
+    return blend_workbooks(spark, landing, dictionaries(spark, folder), output).read("blend")
 
 
 def blend_campaign(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,7 @@ class StoredTable:
         return parts
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer uses, for housekeeping to remove once no reader needs them."""
+        """Folders that the current table does not use, for housekeeping to remove while no job reads or writes."""
         used = {name for names in self._load().folders.values() for name in names}
         updates = [name for name in self._folder.list() if name.startswith("update-")]
         written = [name for update in updates for name in self._part_folders(update).values()]
