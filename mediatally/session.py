@@ -11,8 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mediatally.schema import column
+
 T = TypeVar("T")
 
+BROADCAST_BYTES = 64 << 20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -70,9 +74,26 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count those that meet the condition (by default all)."""
-    counter = Observation()
-    stored = materialize(rows.observe(counter, F.count_if(F.lit(True) if condition is None else condition).alias("n")))
-    return stored, counter.get["n"]
+    return materialize_summing(rows, F.lit(1) if condition is None else condition.cast("int"))
+
+
+def materialize_summing(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Materialize rows and, in the same pass, add up a whole number over them."""
+    meter = Observation()
+    stored = materialize(rows.observe(meter, F.sum(amount).alias("total")))
+    return stored, meter.get["total"] or 0
+
+
+def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialize a flat table for joins. It is broadcast if it measures at most ``max_bytes``, and else shuffled."""
+    stored, size = materialize_summing(rows, row_bytes(rows))
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row of a flat table takes in a hash table."""
+    texts = [column(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(32 + 8 * len(rows.columns)).cast("long"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
