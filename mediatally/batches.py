@@ -1,4 +1,4 @@
-"""The one way in which this library runs Python on executors: Arrow batches in, Arrow batches out."""
+"""Running a Python function per row on executors: Arrow batches in, Arrow batches out."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -11,16 +11,20 @@ from pyspark.sql.types import StructType
 
 from mediatally.schema import quoted
 
-_ROWS_PER_BATCH = 5_000
-
 
 def expand_rows(
-    rows: DataFrame, keep: Sequence[str], inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], added: str
+    rows: DataFrame,
+    keep: Sequence[str],
+    inputs: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    added: str,
+    rows_per_batch: int = 5_000,
 ) -> DataFrame:
     """Give each row one output row per tuple that ``expand`` yields for the values of its ``inputs``.
 
     The result has the ``keep`` columns, which never become Python objects, and then the columns declared in
-    ``added``. Only those and the inputs are read from the source, and output is passed on in bounded batches.
+    ``added``. Only those and the inputs are read from the source, and output is passed on in batches of
+    ``rows_per_batch``, which should be few where rows are large.
     """
     read = list(dict.fromkeys([*keep, *inputs]))
     kept_at, inputs_at = [read.index(name) for name in keep], [read.index(name) for name in inputs]
@@ -36,7 +40,7 @@ def expand_rows(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending = results(batch)
-            while chunk := list(islice(pending, _ROWS_PER_BATCH)):
+            while chunk := list(islice(pending, rows_per_batch)):
                 positions, *columns = zip(*chunk)
                 origins = pa.array(positions, pa.int32())
                 kept = [batch.column(at).take(origins) for at in kept_at]

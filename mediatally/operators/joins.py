@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.schema import quote, quoted
-from mediatally.session import materialize_counting
+from mediatally.session import BROADCAST_BYTES, materialize_summing, row_bytes
 
 ROWS_PER_CELL = 10_000
 # More cells than this would copy more rows without evening the tasks out any further.
 _MAX_CELLS_PER_TASK = 32
-# Bounds the broadcast list of hot keys. Any further keys are joined unsplit, with the same result.
-_MAX_SPLIT_KEYS = 10_000
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -38,22 +36,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def full_outer_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
-    """A many-to-many, null-safe full outer join that spreads every key with over ``rows_per_cell`` result rows.
+    """The ``join_many_to_many`` that keeps the unmatched rows of both sides."""
+    return join_many_to_many(left, right, keys, "full", rows_per_cell)
 
-    Adaptive execution cannot split a full outer join, so this does. The rows of a hot key are dealt into slices on
-    both sides, and each pair of slices, a cell, is joined on its own. Both inputs are read twice; pass stored tables.
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_cell: int = ROWS_PER_CELL
+) -> DataFrame:
+    """A null-safe inner or outer join that spreads every key with over ``rows_per_cell`` result rows.
+
+    Adaptive execution sees neither a small input with a huge output, nor can it split a full outer join. Here the rows
+    of a hot key are dealt into slices on both sides, and each pair of slices, a cell, is joined on its own. Both inputs
+    are read several times; pass stored tables.
     """
     spark = left.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot, hot_count = materialize_counting(_hot_keys(left, right, keys, rows_per_cell, tasks * _MAX_CELLS_PER_TASK))
-    if not hot_count:
-        return join_null_safe(left, right, keys, "full")
+    hot = _hot_keys(left, right, keys, rows_per_cell, tasks * _MAX_CELLS_PER_TASK)
+    hot, hot_bytes = materialize_summing(hot, row_bytes(hot))
+    if not hot_bytes:
+        return join_null_safe(left, right, keys, how)
+    if hot_bytes <= BROADCAST_BYTES:
+        hot = F.broadcast(hot)
 
     # A stated partition count keeps cells with few input rows but many pairs from being merged again.
     cell = [*keys, "_left_slice", "_right_slice"]
     left_cells = _deal(left, hot, keys, "left", "right").repartition(tasks, *quoted(cell))
     right_cells = _deal(right, hot, keys, "right", "left").repartition(tasks, *quoted(cell))
-    joined = join_null_safe(left_cells, right_cells, cell, "full")
+    joined = join_null_safe(left_cells, right_cells, cell, how)
     # A row whose partners all fell into other slices is not unmatched.
     paired = F.col("_left_has_partners").isNotNull() & F.col("_right_has_partners").isNotNull()
     joined = joined.where(paired | ~F.coalesce("_left_has_partners", "_right_has_partners"))
@@ -72,8 +81,6 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_c
     return (
         sizes.withColumn("_cells", F.ceil(F.col("_left_rows") * F.col("_right_rows") / rows_per_cell))
         .where("_cells > 1")
-        .orderBy(F.desc("_cells"))
-        .limit(_MAX_SPLIT_KEYS)
         .withColumn("_cells", F.least("_cells", F.lit(max_cells)))
         .withColumn("_left_slices", F.expr("least(_cells, ceil(sqrt(_cells * _left_rows / _right_rows)))"))
         .selectExpr(*names, "_has_partners", "_left_slices", "ceil(_cells / _left_slices) AS _right_slices")
@@ -81,13 +88,14 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_c
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str, other: str) -> DataFrame:
-    """Put each row into one slice of its own side, and copy it for every slice of the other side."""
+    """Put each hot row into one slice of its own side, and copy it for every slice of the other side."""
     names = quoted(rows.columns)
     # Dealing by position also parts exact copies. Sorting first makes a retried task deal the same way.
-    marked = join_null_safe(rows, F.broadcast(hot), keys, "left").sortWithinPartitions(F.xxhash64(*names))
-    return marked.withColumn("_turn", F.monotonically_increasing_id()).selectExpr(
+    marked = join_null_safe(rows, hot, keys).sortWithinPartitions(F.xxhash64(*names))
+    dealt = marked.withColumn("_turn", F.monotonically_increasing_id()).selectExpr(
         *names,
-        f"coalesce(_has_partners, false) AS _{side}_has_partners",
-        f"pmod(xxhash64(_turn), coalesce(_{side}_slices, 1)) AS _{side}_slice",
-        f"explode(sequence(0L, coalesce(_{other}_slices, 1) - 1)) AS _{other}_slice",
+        f"_has_partners AS _{side}_has_partners",
+        f"pmod(xxhash64(_turn), _{side}_slices) AS _{side}_slice",
+        f"explode(sequence(0L, _{other}_slices - 1)) AS _{other}_slice",
     )
+    return dealt.union(join_null_safe(rows, hot, keys, "left_anti").selectExpr(*names, "false", "0L", "0L"))

@@ -1,14 +1,14 @@
 """Trees stored as rows with a parent id, of any depth and with any damage.
 
 Walking down level by level takes one join per level. These operators double their stride with every pass instead, so a
-chain of a million folders takes twenty, and each pass holds one row per node however the trees are shaped.
+chain of a million folders takes twenty, and each pass writes at most one row per node, whatever the trees' shape.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.schema import column, quote
-from mediatally.session import materialize_counting
+from mediatally.session import Pile, materialize_counting
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
@@ -38,12 +38,13 @@ def locate_nodes(nodes: DataFrame, node: str, parent: str, name: str | None = No
     # Until a node's status is known, its root_id is the highest ancestor found so far.
     unsettled = F.col("status").isNull()
     as_ancestor = column(node).alias("_ancestor"), F.struct(*start).alias("_above")
-    state, remaining = materialize_counting(nodes.withColumns(start), unsettled)
+    passes = Pile(nodes.sparkSession)
+    state, remaining = passes.add(nodes.withColumns(start), unsettled)
     while remaining:
         climbed = state.where(unsettled).join(state.select(*as_ancestor), F.expr("root_id = _ancestor"), "left")
-        advanced = state.where(~unsettled).unionByName(climbed.withColumns(stride).drop("_ancestor", "_above"))
         before = remaining
-        state, remaining = materialize_counting(advanced, unsettled)
+        latest, remaining = passes.add(climbed.withColumns(stride).drop("_ancestor", "_above"), unsettled)
+        state = passes.read().where(~unsettled).union(latest.where(unsettled))
         # A longer chain would have a node within this pass's reach, so without progress only cycles are left.
         if remaining == before:
             break
@@ -79,19 +80,23 @@ def shortest_routes(starts: DataFrame, links: DataFrame) -> DataFrame:
     """The shortest route from each ``start`` to each ``node`` that it reaches, in a graph that may have cycles.
 
     ``links`` has ``source``, ``target`` and a non-empty ``path`` of names. A route's ``path`` is its links' paths put
-    together, and its length is the number of names. Each pass extends only the routes that the last one improved.
+    together, and its length is the number of names. Each pass extends only the routes that the last one found, and
+    stores only those that are new or shorter; of the earlier ones it reads just the lengths.
     """
-    empty = "CAST(array() AS array<string>) AS path"
-    routes = starts.selectExpr("start", "start AS node", empty, "true AS _improved")
+    passes, everything = Pile(starts.sparkSession), F.lit(True)
+    stays = starts.selectExpr("start", "start AS node", "0 AS length", "CAST(array() AS array<string>) AS path")
+    frontier, found = passes.add(stays, everything)
     onward = links.selectExpr("source AS node", "target", "path AS _link")
-    while True:
-        extended = routes.where("_improved").join(onward, "node")
-        candidates = routes.withColumn("_improved", F.lit(False)).union(
-            extended.selectExpr("start", "target", "concat(path, _link)", "true")
+    while found:
+        extended = frontier.join(onward, "node").selectExpr(
+            "start", "target AS node", "length + size(_link) AS length", "concat(path, _link) AS path"
         )
-        best = candidates.groupBy("start", "node").agg(F.expr("min(struct(size(path), _improved, path)) AS _best"))
-        routes, improved = materialize_counting(
-            best.select("start", "node", "_best.path", "_best._improved"), F.col("_improved")
-        )
-        if not improved:
-            return routes.drop("_improved")
+        # A known route has no path here, so it wins a tie, and is not stored again.
+        known = passes.read().withColumn("path", F.lit(None))
+        frontier, found = passes.add(_shortest(extended.union(known)).where("path IS NOT NULL"), everything)
+    return _shortest(passes.read()).drop("length")
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    best = routes.groupBy("start", "node").agg(F.min(F.struct("length", "path")).alias("_best"))
+    return best.select("start", "node", "_best.*")

@@ -1,6 +1,6 @@
 """Column names: quoting them safely and checking them before a job starts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,9 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
     missing = [name for name in dict.fromkeys(names) if name not in present]
     if missing:
         raise SchemaError(f"{description} lacks the columns {missing}; it has {present}")
+
+
+def choose_fields(table: DataFrame, keys: Sequence[str], fields: Sequence[str], description: str) -> DataFrame:
+    """The keys and then the chosen fields. An empty choice means all fields."""
+    require_columns(table, fields, description)
+    return table.select(*quoted(dict.fromkeys([*keys, *(fields or table.columns)])))

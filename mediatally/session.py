@@ -1,8 +1,9 @@
 """Session defaults, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -11,11 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mediatally.schema import column
+from mediatally.schema import column, quoted
 
 T = TypeVar("T")
 
 BROADCAST_BYTES = 64 << 20
+# A task with no more rows than this is not worth relieving.
+_FEW_ROWS = 100_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,15 +59,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
-    This cuts the lineage, survives the loss of executors, lets each reader prune columns, and gives the optimizer a
-    measured size to choose joins by.
+    This cuts the lineage, survives the loss of executors, lets each reader prune columns and partitions, and gives the
+    optimizer a measured size to choose joins by.
     """
     folder = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*quoted(rows.columns)) if partition_by else stored
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -102,18 +106,64 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows to all cores by the keys, before work that is costly per row or that multiplies the rows.
+class Pile:
+    """Rows that a loop stores pass by pass in the shared folder, so that no pass writes earlier rows again."""
 
-    The partition count is stated, because adaptive execution sizes tasks by their input bytes alone.
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+        self._schema = None
+
+    def add(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Store one pass's rows. Returns them as stored, and how many of them meet the condition."""
+        folder, counter = work_folder(self._spark, "pass"), Observation()
+        rows.observe(counter, F.count_if(condition).alias("n")).write.parquet(folder)
+        self._folders.append(folder)
+        self._schema = rows.schema
+        return self._spark.read.schema(self._schema).parquet(folder), counter.get["n"]
+
+    def read(self) -> DataFrame:
+        """The rows of all passes so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._folders)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows are computed from, leaving out those whose size is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
+def task_count(spark: SparkSession, size: float) -> int:
+    """One task per ``spark.sql.files.maxPartitionBytes`` of work, and at least one per core."""
+    return max(math.ceil(size / spark._jconf.filesMaxPartitionBytes()), spark.sparkContext.defaultParallelism)
+
+
+def deal_out(rows: DataFrame, *keys: str, size: float | None = None) -> DataFrame:
+    """Shuffle rows by the keys, before work that is costly per row or that multiplies the rows.
+
+    There are tasks for ``size`` bytes of work, by default the size of the input. The count is stated, because adaptive
+    execution would size tasks by the shuffled bytes alone.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession, input_bytes(rows) if size is None else size), *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a scan out, unless they already come from enough files."""
-    enough_files = len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
-    return rows if enough_files else deal_out(rows, *keys)
+    """Deal the rows of a scan out, unless it is large enough to give every core a task as it is."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    return rows if task_count(spark, size) > spark.sparkContext.defaultParallelism else deal_out(rows, *keys, size=size)
+
+
+def co_locate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle once by the keys, for several aggregations that all group by them and more.
+
+    That forgoes combining rows before the shuffle. So a scan of the keys comes first, and if it finds a task
+    overloaded, the rows stay as they are and each aggregation shuffles its own partial results.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = rows.groupBy(F.pmod(F.hash(*quoted(keys)), F.lit(tasks))).count()
+    uneven = loads.agg(F.max("count") > F.greatest(3 * F.sum("count") / tasks, F.lit(_FEW_ROWS))).first()[0]
+    return rows if uneven else rows.repartition(*quoted(keys))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
