@@ -1,15 +1,18 @@
 """Stored answers of a file-drive API, turned into tables of drives, items, paths and resolved links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.functions.files import stamped_name
 from mediatally.functions.links import query_parameter, share_token
 from mediatally.operators.aggregate import latest_by
-from mediatally.operators.joins import splittable
+from mediatally.operators.joins import join_many_to_many, splittable
 from mediatally.operators.rows import split_rows, stack
 from mediatally.operators.trees import ROOTED, locate_nodes, shortest_routes
-from mediatally.session import materialize
+from mediatally.schema import choose_fields
+from mediatally.session import materialize, materialize_all
 
 _PERSON = "struct<user: struct<id: string, displayName: string, email: string>>"
 _PLACE = """id: string, webUrl: string, size: bigint, folder: struct<childCount: bigint>,
@@ -17,7 +20,7 @@ _PLACE = """id: string, webUrl: string, size: bigint, folder: struct<childCount:
 
 # The fields of drive and item records that the jobs use. A record's other keys are ignored.
 RECORD_SCHEMA = f"""struct<
-    {_PLACE}, name: string, `@content.downloadUrl`: string, lastModifiedDateTime: string,
+    {_PLACE}, name: string, `@content.downloadUrl`: string, createdDateTime: string, lastModifiedDateTime: string,
     createdBy: {_PERSON}, lastModifiedBy: {_PERSON}, remoteItem: struct<{_PLACE}>,
     driveType: string, owner: {_PERSON}, quota: struct<total: bigint, used: bigint, remaining: bigint, state: string>
 >"""
@@ -28,16 +31,20 @@ _RECENCY = ("fetched_at", "response_id")
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each payload once into ``records``: the entries of its ``value`` list, or itself.
 
-    Payloads that are errors or not JSON get a ``reason`` and keep their text; all others lose it.
+    Payloads that are errors or no JSON objects get a ``reason`` and keep their text; all others lose it. Of a key that
+    an object repeats the last value counts, for which this switches the session's variant parser to accept such keys.
     """
-    # Inside brackets, text that trails a complete JSON value is an error instead of being ignored.
-    wrapped = "try_cast(try_parse_json(concat('[', payload, ']')) AS array<variant>)"
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what trails a complete value. So the payload goes into a list that ends in the payload's own
+    # hash, which no payload can hold: the parser gets that far only if there was exactly one value before it.
+    seal = "string(xxhash64(payload))"
+    sealed = f"try_cast(try_parse_json(concat('[', payload, ',', {seal}, ']')) AS array<variant>)"
     listed = "coalesce(try_variant_get(_json, '$.value', 'array<variant>'), array(_json))"
-    reason = """CASE WHEN _json IS NULL THEN 'not JSON'
+    reason = r"""CASE WHEN _json IS NULL THEN 'not JSON' WHEN payload NOT RLIKE r'^\s*\{' THEN 'not a JSON object'
         WHEN array_max(records.id) IS NULL AND try_variant_get(_json, '$.error') IS NOT NULL THEN 'error answer' END"""
     return (
-        responses.withColumn("_values", F.expr(wrapped))
-        .withColumn("_json", F.expr("IF(size(_values) = 1, _values[0], NULL)"))
+        responses.withColumn("_values", F.expr(sealed))
+        .withColumn("_json", F.expr(f"IF(size(_values) = 2 AND string(get(_values, 1)) = {seal}, _values[0], NULL)"))
         .withColumn("records", F.expr(f"try_cast({listed} AS array<{RECORD_SCHEMA}>)"))
         .withColumn("reason", F.expr(reason))
         .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
@@ -46,7 +53,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
-    """The responses that are errors or not JSON."""
+    """The responses that are errors or no JSON objects."""
     return parsed.where("reason IS NOT NULL").drop("records")
 
 
@@ -90,6 +97,27 @@ def list_items(parsed: DataFrame) -> DataFrame:
     return _latest(items, "listed_id")
 
 
+def item_fields(parsed: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The ``file_id`` and the chosen fields, by default all, of the latest own record of each file and folder."""
+    people = {"created_by": "createdBy.user", "modified_by": "lastModifiedBy.user"}
+    details = {"": "displayName", "_id": "id", "_email": "email"}
+    named = _records(parsed.where("endpoint != 'drives'")).selectExpr(
+        "id AS file_id",
+        "name AS file_name",
+        "createdDateTime AS created",
+        "lastModifiedDateTime AS last_modified",
+        *(f"{user}.{key} AS {role}{suffix}" for role, user in people.items() for suffix, key in details.items()),
+        "size",
+        "folder.childCount AS child_count",
+        "webUrl AS web_url",
+        "`@content.downloadUrl` AS download_url",
+        "parentReference.driveId AS drive_id",
+        "parentReference.id AS parent_id",
+        *_RECENCY,
+    )
+    return _latest(choose_fields(named, ["file_id", *_RECENCY], fields, "a drive item"), "file_id")
+
+
 def list_shares(parsed: DataFrame) -> DataFrame:
     """The latest record that each ``share_token`` was answered with."""
     shares = _records(parsed.where("endpoint = 'share' AND share_token IS NOT NULL")).selectExpr(
@@ -107,35 +135,46 @@ def list_shares(parsed: DataFrame) -> DataFrame:
 def file_inventory(items: DataFrame, tops: DataFrame | None = None) -> DataFrame:
     """Every file below a drive's root with its folder path, leaving out shortcuts. Only folders are walked.
 
-    With ``tops``, a table of distinct ``item_id`` values, paths start at the nearest of those folders instead.
+    With ``tops``, a table of distinct ``item_id`` values, those folders are the roots instead. A file that lies below
+    several of them is listed under each.
     """
     files, folders = split_rows(items.where("NOT is_shortcut"), F.col("kind") == "file")
-    if tops is not None:
-        folders = _cut_at(folders, tops)
-    return files.join(_rooted_paths(folders), "parent_id").selectExpr(
+    placed = files.join(_rooted_paths(folders), "parent_id") if tops is None else _walk(folders, files, tops, tops)
+    return placed.selectExpr(
         "item_id", "drive_id", "root_id", "array_join(path, '/') AS folder_path", "size(path) AS depth",
         "item_name AS file_name", "size", "last_modified", "download_url",
     )
 
 
-def shared_folder_files(items: DataFrame, shares: DataFrame) -> DataFrame:
-    """Every file that each shared folder reaches, through shortcuts and cycles too, by one of its shortest routes.
+def files_below(links: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace each row whose ``item_id`` is a folder by one row per ``file_id`` that it reaches; drop the others.
 
-    The trees are first cut at their entrances: the shared folders and the targets of shortcuts. Every folder is located
-    below its nearest entrance, and the search for routes then runs on the much smaller graph of entrances alone.
+    The walk follows shortcuts, around cycles too. ``depth``, ``folder_path`` and ``file_name`` are those of one of the
+    shortest routes. A folder that many links name is spread over many tasks.
     """
     entries = materialize(items.select("listed_id", "parent_id", "item_id", "item_name", "kind", "is_shortcut"))
     files, folders = split_rows(entries, F.col("kind") == "file")
-    shared = folders.selectExpr("listed_id AS item_id", "item_id AS start")
-    starts = materialize(shares.select("share_token", "item_id").join(shared, "item_id").drop("item_id"))
-    entrances = starts.selectExpr("start AS item_id").union(folders.where("is_shortcut").select("item_id")).distinct()
+    targets = folders.selectExpr("listed_id AS item_id", "item_id AS root_id")
+    starts = materialize(links.join(targets, "item_id").drop("item_id"))
+    tops = starts.selectExpr("root_id AS item_id").distinct()
+    reached = _walk(folders, files, tops, tops.union(folders.where("is_shortcut").select("item_id")).distinct())
 
-    located = _rooted_paths(_cut_at(folders, entrances))
-    doors = folders.join(splittable(entrances), "item_id", "semi").join(located, "parent_id")
-    step = "array_append(path, coalesce(item_name, '')) AS path"
-    links = materialize(doors.selectExpr("root_id AS source", "item_id AS target", step))
-    routes = shortest_routes(starts.select("start").distinct(), links)
-    return starts.join(_nearest_files(routes, files.join(located, "parent_id")), "start").drop("start")
+    way = "struct(size(path) AS depth, array_join(path, '/') AS folder_path, item_name AS file_name)"
+    nearest = reached.groupBy("root_id", F.col("item_id").alias("file_id")).agg(F.expr(f"min({way}) AS _way"))
+    nearest = materialize(nearest.select("root_id", "file_id", "_way.*"))
+    return join_many_to_many(starts, nearest, ["root_id"]).drop("root_id")
+
+
+def shared_folder_files(items: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``files_below`` each ``share_token`` that names a folder."""
+    return files_below(shares.select("share_token", "item_id"), items)
+
+
+def linked_files(links: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace each row's ``item_id`` by every ``file_id`` that it yields: a file itself, a folder all files below."""
+    files = splittable(items.where("kind = 'file'").selectExpr("listed_id AS item_id", "item_id AS file_id"))
+    direct = links.join(files, "item_id").drop("item_id")
+    return direct.union(files_below(links, items).select(*direct.columns))
 
 
 def resolve_links(links: DataFrame, items: DataFrame, shares: DataFrame, direct_prefix: str) -> DataFrame:
@@ -163,11 +202,17 @@ def resolve_links(links: DataFrame, items: DataFrame, shares: DataFrame, direct_
     return resolved.select(*links.columns, "link_kind", "share_token", *known.columns)
 
 
-def shared_link_files(links: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each distinct ``source_url`` with its shared item and a time-stamped name; no ``download_url`` means no file."""
+def shared_link_files(links: DataFrame, shares: DataFrame, name: str | None = None, stamp: bool = True) -> DataFrame:
+    """Each distinct ``source_url`` with its shared item; no ``download_url`` means no file.
+
+    ``stamped_name`` is the name to save under: the file's own or the given one, with its modification time unless
+    ``stamp`` is off.
+    """
     urls = links.select("source_url").where("source_url IS NOT NULL").distinct()
     joined = urls.withColumn("share_token", share_token("source_url")).join(shares, "share_token", "left")
-    return joined.drop("share_token").withColumn("stamped_name", stamped_name("file_name", "last_modified"))
+    chosen = F.col("file_name") if name is None else F.lit(name)
+    output_name = stamped_name(chosen, "last_modified") if stamp else chosen
+    return joined.drop("share_token").withColumn("stamped_name", output_name)
 
 
 def _records(parsed: DataFrame) -> DataFrame:
@@ -180,15 +225,19 @@ def _latest(records: DataFrame, key: str) -> DataFrame:
     return latest_by(records, [key], _RECENCY).drop(*_RECENCY)
 
 
-def _nearest_files(routes: DataFrame, placed_files: DataFrame) -> DataFrame:
-    """Continue each route to the files below its entrance, and keep one shortest way from each start to each file."""
-    reached = routes.selectExpr("start", "node AS root_id", "path AS _route").join(placed_files, "root_id")
-    path = F.concat("_route", "path")
-    way = F.struct(
-        F.size(path).alias("depth"), F.array_join(path, "/").alias("folder_path"), F.col("item_name").alias("file_name")
-    )
-    nearest = reached.groupBy("start", F.col("item_id").alias("file_id")).agg(F.min(way).alias("_way"))
-    return nearest.select("start", "file_id", "_way.*")
+def _walk(folders: DataFrame, files: DataFrame, tops: DataFrame, entrances: DataFrame) -> DataFrame:
+    """The files below each of the tops, with that top as ``root_id`` and the ``path`` of folder names from it.
+
+    The trees are first cut at their entrances, which include the tops. Every folder is located below its nearest
+    entrance, and the search for routes then runs on the much smaller graph of entrances alone.
+    """
+    located = _rooted_paths(_cut_at(folders, entrances)).withColumnRenamed("root_id", "node")
+    doors = folders.join(splittable(entrances), "item_id", "semi").join(located, "parent_id")
+    step = "array_append(path, coalesce(item_name, '')) AS path"
+    links = doors.selectExpr("node AS source", "item_id AS target", step)
+    links, placed = materialize_all(links, files.join(located, "parent_id"))
+    routes = shortest_routes(tops.selectExpr("item_id AS start"), links).toDF("root_id", "node", "_route")
+    return join_many_to_many(materialize(routes), placed, ["node"]).withColumn("path", F.concat("_route", "path"))
 
 
 def _cut_at(folders: DataFrame, tops: DataFrame) -> DataFrame:

@@ -15,7 +15,11 @@ from mediatally.functions.files import decode_base64
 from mediatally.functions.text import contains_all
 from mediatally.operators.joins import splittable
 from mediatally.operators.ranking import number_rows, top_rows
+from mediatally.operators.records import flatten_structs
 from mediatally.operators.trees import ROOTED, locate_nodes, subtree_totals
+from mediatally.schema import choose_fields, quoted
+
+_SHORT_NAMES = {"sender_email_address_address": "sender_address", "sender_email_address_name": "sender_name"}
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,8 @@ class MessageSearch:
     received_to: dt.datetime | None = None
     newest: int | None = None
     """How many of each mailbox's newest matches to keep; ``None`` keeps all."""
+    fields: Sequence[str] = ("sender_address", "subject")
+    """What to return beside ids and time. Nested fields have flat names, such as ``body_content``. Empty means all."""
 
     def starts_at(self) -> Column:
         """The test for the folders whose trees are searched."""
@@ -72,16 +78,12 @@ def folder_descendants(folders: DataFrame, starts_at: Column | None = None) -> D
 
 def search_messages(messages: DataFrame, folders: DataFrame, search: MessageSearch) -> DataFrame:
     """The matching messages with their ``mailbox``; with ``newest``, also their ``position``, newest first."""
-    headers = messages.where(search.matches_content()).select(
-        "message_id",
-        "folder_id",
-        parse_utc_timestamp("received_time").alias("received_at"),
-        F.col("sender.email_address.address").alias("sender_address"),
-        "subject",
-    )
+    flat = flatten_structs(messages.where(search.matches_content())).withColumnsRenamed(_SHORT_NAMES)
+    flat = flat.withColumn("received_at", parse_utc_timestamp("received_time"))
+    headers = choose_fields(flat, ["message_id", "folder_id", "received_at"], search.fields, "a message")
     matches = headers.where(search.matches_time(F.col("received_at"))).dropDuplicates(["message_id"])
     searched = folder_descendants(folders, search.starts_at()).select("folder_id", "mailbox")
-    found = matches.join(searched, "folder_id").select("message_id", "mailbox", *headers.columns[1:])
+    found = matches.join(searched, "folder_id").select("message_id", "mailbox", *quoted(headers.columns[1:]))
     return found if search.newest is None else top_rows(found, ["mailbox"], _newest_first(), search.newest)
 
 

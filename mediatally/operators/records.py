@@ -35,8 +35,8 @@ def flatten_json(rows: DataFrame, keys: Sequence[str], payload: str) -> DataFram
     """One row per record of each payload, with its ``record_index`` and its ``leaves``.
 
     Records are the objects with an id in the payload's ``value`` list, or the payload itself. An unreadable payload, or
-    a record in which two leaves get the same name, has a ``reason`` instead of leaves. Python reads the JSON because
-    Spark's own parsers respell numbers.
+    a record in which two leaves get the same name, as under a repeated key, has a ``reason`` instead of leaves. Python
+    reads the JSON because Spark's own parsers respell numbers.
     """
     return expand_rows(rows, keys, [payload], _flat_records, _RECORD_COLUMNS)
 
@@ -46,27 +46,21 @@ def long_fields(records: DataFrame) -> DataFrame:
     return records.select(*quoted(records.drop("leaves", "reason").columns), F.inline("leaves"))
 
 
-def wide_fields(records: DataFrame, max_columns: int = 2_000) -> DataFrame:
-    """One row per record of ``flatten_json`` and one text column per field name. The records are read twice.
+def wide_fields(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """One row per record of ``flatten_json`` and one text column per field name.
 
-    If there are over ``max_columns`` names, the most frequent get columns and all others go into the map
-    ``other_fields``. A name that differs from an earlier column only in case gets ``#2``, ``#3`` and so on.
+    Without ``names`` every name that occurs gets a column, for which the records are read twice. A name that differs
+    from an earlier column only in case gets ``#2``, ``#3`` and so on.
     """
     keys = records.drop("leaves", "reason").columns
-    by_frequency = long_fields(records).groupBy("field_name").count().orderBy(F.desc("count"), "field_name")
-    frequent = [row.field_name for row in by_frequency.take(max_columns + 1)]
-    names = sorted(frequent[:max_columns])
-    listed = F.lit(names).cast("array<string>")
-    labels = _distinct_labels(names, taken=[*keys, "other_fields"])
-    columns = [F.expr(f"_values[{position}] AS {quote(label)}") for position, label in enumerate(labels)]
-    if len(frequent) > max_columns:
-        columns.append(F.map_filter("_fields", lambda name, _: ~F.array_contains(listed, name)).alias("other_fields"))
-    return (
-        records.where("reason IS NULL")
-        .withColumn("_fields", F.map_from_arrays("leaves.field_name", "leaves.field_value"))
-        .withColumn("_values", F.transform(listed, lambda name: F.col("_fields")[name]))
-        .select(*quoted(keys), *columns)
-    )
+    if names is None:
+        names = sorted(row.field_name for row in long_fields(records).select("field_name").distinct().collect())
+    listed = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    columns = [f"_values[{position}] AS {quote(label)}" for position, label in enumerate(_distinct_labels(names, keys))]
+    fields = F.array(F.map_from_arrays("leaves.field_name", "leaves.field_value"))
+    # Going through the one-element array builds each record's map once, not once per name.
+    values = F.transform(fields, lambda known: F.transform(listed, lambda name: known[name]))[0]
+    return records.where("reason IS NULL").withColumn("_values", values).selectExpr(*quoted(keys), *columns)
 
 
 def _distinct_labels(names: Sequence[str], taken: Sequence[str]) -> Iterator[str]:
@@ -92,13 +86,25 @@ class _Number(str):
     """A JSON number, as written."""
 
 
+class _Object(dict):
+    """A JSON object. Looking up a repeated key gives its last value, but its items are all those written."""
+
+    def __init__(self, pairs: list[tuple[str, Any]]) -> None:
+        self.update(pairs)
+        self._pairs = pairs
+
+    def items(self) -> list[tuple[str, Any]]:
+        return self._pairs
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
 def _flat_records(payload: str | None) -> list[tuple]:
     try:
-        answer = json.loads(payload or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse_constant)
+        numbers = {"parse_int": _Number, "parse_float": _Number, "parse_constant": _refuse_constant}
+        answer = json.loads(payload or "", object_pairs_hook=_Object, **numbers)
         if not isinstance(answer, dict):
             return [(None, None, "not a JSON object")]
         records = list(_records_in(answer))

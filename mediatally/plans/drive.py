@@ -1,12 +1,15 @@
 """Jobs on stored drive API answers. Each parses the payloads once, however many tables it writes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.operators import drive
+from mediatally.operators.joins import splittable
 from mediatally.operators.records import flatten_json, long_fields, wide_fields
 from mediatally.operators.rows import split_rows
-from mediatally.session import materialize, run_together, spread
+from mediatally.session import materialize, materialize_all, run_together, spread
 from mediatally.sources.reports import Report
 
 
@@ -33,14 +36,45 @@ def take_inventory(responses: DataFrame, output_folder: str) -> Report:
     return report.finish()
 
 
-def write_link_manifest(links: DataFrame, responses: DataFrame, output_folder: str) -> Report:
-    """Write the ``manifest`` of the files behind shared links, and the ``unresolved`` links that gave no file."""
-    shares = drive.list_shares(drive.parse_responses(responses))
-    found, missed = split_rows(materialize(drive.shared_link_files(links, shares)), F.col("download_url").isNotNull())
+def write_link_manifest(
+    links: DataFrame, responses: DataFrame, output_folder: str, name: str | None = None, stamp: bool = True
+) -> Report:
+    """Write the ``manifest`` of the files behind shared links, and the ``unresolved`` links that gave no file.
+
+    Files are to be saved under their own name or the given one, with their modification time unless ``stamp`` is off.
+    """
+    linked = drive.shared_link_files(links, drive.list_shares(drive.parse_responses(responses)), name, stamp)
+    found, missed = split_rows(materialize(linked), F.col("download_url").isNotNull())
     report = Report.start(responses.sparkSession, output_folder, "shared_links")
     return report.write_all({"manifest": found, "unresolved": missed.select("source_url", "item_id")}).finish()
 
 
+def catalogue_links(
+    messages: DataFrame,
+    attachments: DataFrame,
+    responses: DataFrame,
+    direct_prefix: str,
+    output_folder: str,
+    file_fields: Sequence[str] = (),
+) -> Report:
+    """Write the ``catalog`` of all files that the messages' links lead to, and the ``unresolved`` links.
+
+    ``messages`` is the result of a mail search, whose ``fields`` say what is listed of each message. ``file_fields``
+    are chosen from those of ``item_fields``; none means all. There is one row per attachment and file.
+    """
+    parsed = parse_once(responses)
+    items, messages = materialize_all(drive.list_items(parsed), messages)
+    links = attachments.select("attachment_id", "message_id", "source_url").join(messages, "message_id", "semi")
+    resolved = materialize(drive.resolve_links(links, items, drive.list_shares(parsed), direct_prefix))
+    files = drive.linked_files(resolved.select("attachment_id", "message_id", "item_id"), items)
+    described = files.join(splittable(drive.item_fields(parsed, file_fields)), "file_id", "left")
+    tables = {
+        "catalog": described.join(messages, "message_id"),
+        "unresolved": resolved.where("item_id IS NULL").select(*links.columns),
+    }
+    return Report.start(responses.sparkSession, output_folder, "mailed_links").write_all(tables).finish()
+
+
 def flatten_responses(responses: DataFrame, output_folder: str) -> Report:
     """Write every field of every record, as a ``long`` table and as a ``wide`` one."""
     records = materialize(flatten_json(spread(responses, "response_id"), ["response_id"], "payload"))

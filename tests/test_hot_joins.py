@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mediatally import session
 from mediatally.functions.links import share_token
-from mediatally.operators import anomalies, drive, mail
+from mediatally.operators import anomalies, drive, mail, trees
 from mediatally.operators.aggregate import with_group_total
+from mediatally.operators.date_ranges import sum_chunks
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.naming import key_clashing_names
 from tests.support import plan_of
@@ -84,3 +86,28 @@ def test_a_link_that_most_mails_repeat(rows):
     ids = rows.selectExpr("key AS listed_id").distinct()
     items = ids.selectExpr("*", "'d' AS listed_drive_id", "'n' AS item_name", "'file' AS kind")
     assert_split(drive.resolve_links(links, items, shares, "direct"), joins=2)
+
+
+def test_a_folder_with_most_of_the_files(rows):
+    files = rows.selectExpr("noise AS item_id", "key AS parent_id", "'file' AS kind")
+    entries = files.union(rows.selectExpr("key", "NULL", "'folder'").distinct())
+    details = (f"item_id AS {name}" for name in ("listed_id", "item_name", "drive_id", "last_modified", "download_url"))
+    assert_split(drive.file_inventory(entries.selectExpr("*", *details, "1 AS size", "false AS is_shortcut")))
+
+
+def test_a_folder_with_most_of_the_subfolders(rows, monkeypatch):
+    passes, add, store = [], session.Pile.add, trees.materialize_counting
+    monkeypatch.setattr(session.Pile, "add", lambda pile, step, test: passes.append(step) or add(pile, step, test))
+    monkeypatch.setattr(trees, "materialize_counting", lambda step, test: passes.append(step) or store(step, test))
+    roots = rows.selectExpr("key", "NULL", "1").distinct()
+    nodes = rows.selectExpr("noise AS id", "key AS parent", "1 AS n").union(roots)
+    trees.locate_nodes(nodes, "id", "parent")
+    assert_split(passes[-1])
+    trees.subtree_totals(nodes, "id", "parent", "n", "total")
+    assert_split(passes[-1])
+
+
+def test_a_campaign_with_most_of_the_chunks(rows):
+    chunks = rows.selectExpr("noise", "key", "DATE '2024-01-01' AS chunk_start", "chunk_start AS chunk_end")
+    days = session.materialize(chunks.selectExpr("key", "chunk_start AS day", "1 AS clicks").distinct())
+    assert_split(sum_chunks(chunks, days, "day", ["key"]))

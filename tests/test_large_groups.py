@@ -7,11 +7,13 @@ from itertools import accumulate, count, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from mediatally import session
+from mediatally.operators import drive, joins
 from mediatally.operators.joins import full_outer_join, join_null_safe
 from mediatally.operators.naming import number_clashing_names
 from mediatally.operators.ranking import number_rows, running_total, top_rows
 from mediatally.operators.trees import locate_nodes, shortest_routes, subtree_totals
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -74,6 +76,40 @@ def test_outer_join_spreads_a_key_of_exact_copies(spark):
     assert per_task.total() == 90_000 and max(per_task.values()) < 90_000 / 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, session.BROADCAST_BYTES])
+def test_any_number_of_hot_keys_is_split(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    left, right = (spark.range(120_000).selectExpr("id % 12000 AS k", f"id AS {name}") for name in "ab")
+    joined = full_outer_join(left, right, ["k"], rows_per_cell=1)
+    keys = joined.select("k", F.spark_partition_id().alias("task")).groupBy("k")
+    counts = rows_of(keys.agg(F.count_distinct("task") > 1, F.count("*")).drop("k"))
+    assert counts == [(True, 100)] * 12_000
+    assert ("Broadcast" in plan_of(joined)) == bool(broadcast_bytes)
+
+
+def test_a_folder_that_many_links_reach_is_spread(spark):
+    files = spark.range(400).selectExpr("string(id) AS listed_id", "'top' AS parent_id", "'file' AS kind")
+    entries = files.union(spark.sql("SELECT 'top', NULL, 'folder'"))
+    items = entries.selectExpr("*", "listed_id AS item_id", "listed_id AS item_name", "false AS is_shortcut")
+    shares = spark.range(400).selectExpr("string(id) AS share_token", "'top' AS item_id")
+    per_task = Counter(rows_of(drive.shared_folder_files(items, shares).select(F.spark_partition_id())))
+    assert per_task.total() == 160_000 and max(per_task.values()) < 160_000 / 2
+
+
+@pytest.mark.parametrize(("key", "shuffled"), [("id", True), ("IF(id % 2 = 0, 0, id)", False)])
+def test_rows_are_co_located_unless_a_key_is_hot(spark, key, shuffled):
+    rows = spark.range(300_000).selectExpr(f"{key} AS k")
+    assert ("Exchange" in plan_of(session.co_locate(rows, ["k"]))) == shuffled
+
+
+def test_a_walk_stores_each_route_once(spark, monkeypatch):
+    stored, add = [], session.Pile.add
+    monkeypatch.setattr(session.Pile, "add", lambda *given: stored.append(add(*given)) or stored[-1])
+    chain = spark.range(6).selectExpr("id AS source", "id + 1 AS target", "array('step') AS path")
+    routes = shortest_routes(chain.selectExpr("source AS start"), chain)
+    assert routes.count() == sum(count for _, count in stored) == 27
+
+
 def test_a_long_chain_is_located_and_totalled(spark):
     chain = spark.range(1_000).selectExpr("id", "nullif(id - 1, -1) AS parent", "1L AS size")
     located = locate_nodes(chain, "id", "parent").select("id", "status", "root_id", "depth")
