@@ -7,6 +7,8 @@ from mediatally.schema import column
 
 # At four bytes a character this leaves room for the digest within the usual limit of 255 bytes.
 _READABLE_NAME_LENGTH = 50
+# Files are dealt into 16 to the power of this many folders, as file systems limit the entries of one.
+FOLDER_DIGITS = 2
 
 
 def decode_base64(text: Column | str) -> Column:
@@ -53,7 +55,12 @@ def name_from_title(title: Column | str, file_extension: str, length: int = 100)
     return F.concat(F.substring(plain, 1, length), F.lit(file_extension))
 
 
-def storage_path(file_id: Column | str, name: Column | str, folder_digits: int = 1) -> Column:
+def fanned_out(name: Column | str, folder_digits: int = FOLDER_DIGITS) -> Column:
+    """The path of a unique name in the folder that the first digits of its SHA-256 give."""
+    return F.concat(F.sha2(column(name), 256).substr(1, folder_digits), F.lit("/"), column(name))
+
+
+def storage_path(file_id: Column | str, name: Column | str, folder_digits: int = FOLDER_DIGITS) -> Column:
     """A relative path that belongs to one id alone and ends in a harmless form of the file's name.
 
     It needs no shuffle and never changes as other files come and go. Files are dealt into

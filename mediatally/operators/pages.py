@@ -9,7 +9,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from html import unescape
+from html import entities, unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from mediatally.schema import quoted
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CHARACTER_CODE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*[;=]?))")
 
 _IN_TAG = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
 _MARKUP = re.compile(
@@ -167,5 +168,14 @@ def _fitting(selectors: Sequence[Selector], tag: str, attributes: str) -> Iterat
             continue
         if selector.attribute is None:
             yield index, None
-        elif selector.attribute in values and selector.accepts(value := unescape(values[selector.attribute])):
+        elif selector.attribute in values and selector.accepts(value := _decoded(values[selector.attribute])):
             yield index, value
+
+
+def _decoded(value: str) -> str:
+    """An attribute's value. Unlike in text, a name that runs on into ``=``, a letter or a digit is no entity here."""
+
+    def character(code: re.Match) -> str:
+        return entities.html5.get(code[1], code[0]) if code[1] else unescape(code[0])
+
+    return _CHARACTER_CODE.sub(character, value)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from mediatally.functions.files import FOLDER_DIGITS, fanned_out
 from mediatally.operators.naming import key_clashing_names
 from mediatally.operators.pages import CardLayout, card_images, extract_cards
 from mediatally.session import deal_out, materialize, spread
@@ -18,13 +19,16 @@ def name_images(pages: DataFrame, keys: Sequence[str], layout: CardLayout) -> Da
     return key_clashing_names(images, [*keys, "card_number"], "base_name", "file_name")
 
 
-def harvest_images(pages: DataFrame, keys: Sequence[str], layout: CardLayout, output_folder: str) -> Report:
-    """Save inline images below ``images``, and write the table ``cards`` and the text ``manifest``.
+def harvest_images(
+    pages: DataFrame, keys: Sequence[str], layout: CardLayout, output_folder: str, folder_digits: int = FOLDER_DIGITS
+) -> Report:
+    """Save inline images under their ``saved_path`` below ``images``; write the table ``cards`` and the ``manifest``.
 
     A rerun writes the same files again. Remote images are only listed; ``download_files`` can fetch them.
     """
     named = deal_out(name_images(pages, keys, layout), "file_name")
+    placed = named.withColumn("saved_path", fanned_out("file_name", folder_digits))
     report = Report.start(pages.sparkSession, output_folder, "gallery")
-    cards = report.write("cards", save_files(named, f"{output_folder}/images", path="file_name"))
+    cards = report.write("cards", save_files(placed, f"{output_folder}/images"))
     write_delimited(cards.select("file_name", "title", "link"), f"{report.path}/manifest")
     return report.finish()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from mediatally.functions.files import FOLDER_DIGITS
 from mediatally.layouts import Sheet
 from mediatally.operators.mail import MessageSearch, apply_moves, matching_attachments, planned_moves, search_messages
 from mediatally.operators.records import flatten_structs
@@ -16,11 +17,14 @@ from mediatally.sources.stored import StoredTable, store
 class MailExport:
     """Exported folders and messages. The export is never changed; edits become snapshots in the output folder."""
 
-    def __init__(self, folders: DataFrame, messages: DataFrame, output_folder: str) -> None:
+    def __init__(
+        self, folders: DataFrame, messages: DataFrame, output_folder: str, folder_digits: int = FOLDER_DIGITS
+    ) -> None:
         self._spark = folders.sparkSession
         self._folders = folders
         self._exported = messages
         self._output = output_folder
+        self._folder_digits = folder_digits
         self._snapshots = StoredTable(self._spark, f"{output_folder}/messages")
 
     @property
@@ -47,7 +51,7 @@ class MailExport:
     def save_attachments(self, attachments: DataFrame, search: MessageSearch, name_keywords: Sequence[str]) -> Landing:
         """Save the matches' attachments whose names hold all the keywords, each as a file of its own."""
         files = matching_attachments(self.search(search), attachments, name_keywords)
-        return land_files(deal_out(files, "attachment_id"), self._output)
+        return land_files(deal_out(files, "attachment_id"), self._output, self._folder_digits)
 
     def read_workbooks(self, attachments: DataFrame, search: MessageSearch, sheet: Sheet) -> DataFrame:
         """Save the matches' workbooks and read one sheet of each. Unreadable ones are listed in ``unreadable``."""
@@ -59,7 +63,7 @@ class MailExport:
             store(skipped, f"{self._output}/unreadable")
             return rows
 
-        return run_together(self._spark, [read, lambda: land_files(chosen, self._output)])[0]
+        return run_together(self._spark, [read, lambda: land_files(chosen, self._output, self._folder_digits)])[0]
 
 
 def export_flat(rows: DataFrame, path: str, separator: str = "\t") -> DataFrame:
