@@ -23,10 +23,10 @@ _LAST_TWO_DIGIT_YEAR = 2068
 _UTC_TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
 
 
-def parse_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
+def parse_date(text: Column | str, pattern: str = "yyyy-MM-dd", strict: bool = False) -> Column:
     """Read text written exactly in a Spark pattern made of d, dd, M, MM, yy and yyyy; anything else gives null.
 
-    Two-digit years run from 1969 to 2068.
+    With ``strict``, such text fails the job instead. Null stays null. Two-digit years run from 1969 to 2068.
     """
     pieces = re.findall(r"y+|M+|d+|.", pattern)
     if unknown := [piece for piece in pieces if piece.isalpha() and piece not in _FIELD_SHAPES]:
@@ -35,7 +35,10 @@ def parse_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     text = column(text)
     day = F.when(text.rlike(rf"^{shape}\z"), F.try_to_date(text, pattern))
     if "yy" in pieces:
-        return F.when(F.year(day) > _LAST_TWO_DIGIT_YEAR, F.add_months(day, -1200)).otherwise(day)
+        day = F.when(F.year(day) > _LAST_TWO_DIGIT_YEAR, F.add_months(day, -1200)).otherwise(day)
+    if strict:
+        complaint = F.concat(F.lit("'"), text, F.lit(f"' is not a date in the pattern {pattern}"))
+        return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(complaint)))
     return day
 
 

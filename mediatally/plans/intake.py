@@ -1,5 +1,6 @@
 """Getting files in: landing mailed files in a folder, and staging the sheets of many workbooks."""
 
+import datetime as dt
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediatally.functions.files import storage_path
+from mediatally.facts import FactSpec
+from mediatally.functions.files import FOLDER_DIGITS, storage_path
 from mediatally.layouts import Sheet
+from mediatally.operators.rows import stack
 from mediatally.session import spread
-from mediatally.sources.blobs import read_files, save_files
+from mediatally.sources.blobs import save_files
+from mediatally.sources.facts import Extract, FactSource
+from mediatally.sources.folders import list_files
 from mediatally.sources.stored import stage, store
 from mediatally.sources.workbooks import sheet_rows, skipped_workbooks, unpack_workbooks
 
@@ -29,11 +34,23 @@ class Landing:
 
     @property
     def unusable(self) -> DataFrame:
-        """The files that no reader of the folder will see, with the ``reason``."""
+        """The files that could not be written, so that no reader of the folder will see them, with the ``reason``."""
         return self.listing.where("reason IS NOT NULL").drop("saved_path", "byte_count", "content_sha256")
 
 
-def land_files(files: DataFrame, output_folder: str, folder_digits: int = 1) -> Landing:
+@dataclass(frozen=True)
+class LandedFacts:
+    """A source that reads a landing's folder. The files that never got there are set aside with its own."""
+
+    landing: Landing
+    source: FactSource
+
+    def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
+        """The source's extract."""
+        return self.source.extract(spark, spec, run_date).also_set_aside(self.landing.unusable)
+
+
+def land_files(files: DataFrame, output_folder: str, folder_digits: int = FOLDER_DIGITS) -> Landing:
     """Write each attachment's ``content`` below ``files``, under a path of its own, and list them in ``file_list``.
 
     A rerun writes the same paths again, so nothing is doubled.
@@ -41,7 +58,7 @@ def land_files(files: DataFrame, output_folder: str, folder_digits: int = 1) ->
     folder = f"{output_folder}/files"
     path = storage_path("attachment_id", "file_name", folder_digits)
     named = spread(files, "attachment_id").withColumn("saved_path", path)
-    reason = F.expr("CASE WHEN byte_count IS NULL THEN 'not valid base64' WHEN byte_count = 0 THEN 'empty file' END")
+    reason = F.when(F.col("byte_count").isNull(), "not valid base64")
     return Landing(folder, store(save_files(named, folder).withColumn("reason", reason), f"{output_folder}/file_list"))
 
 
@@ -55,7 +72,8 @@ def ingest_workbooks(
 
     def unpack() -> DataFrame:
         if isinstance(source, str):
-            return unpack_workbooks(read_files(spark, source), sheets)
+            files = list_files(spark, source)
+            return stack([unpack_workbooks(files, sheets), files.unread])
         return unpack_workbooks(spread(source, *source.drop("content").columns), sheets)
 
     # Cells staged for other sheets or columns must not be mistaken for these.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mediatally.functions.dates import utc_literal
 from mediatally.layouts import DELIVERY_EXPORT, PERFORMANCE_SHEET, Sheet
 from mediatally.operators.mail import attached_files
-from mediatally.operators.rows import stack
 from mediatally.plans import intake
 from mediatally.plans.exploration import export_sorted_metrics
 from mediatally.plans.reload import reload_window
@@ -45,7 +44,7 @@ def load_csv_facts(spark: SparkSession, folder: str) -> DataFrame:
     output = work_folder(spark, "delivery")
     landing = intake.land_files(mailed_files(spark, folder, "delivery", ".csv"), output)
     extract = CsvFacts(landing.folder, DELIVERY_EXPORT).extract(spark, BASIC_FACTS.by("source", *CAMPAIGN), RUN_DATE)
-    store(stack([extract.set_aside, landing.unusable]), f"{output}/set_aside")
+    store(extract.also_set_aside(landing.unusable).set_aside, f"{output}/set_aside")
     return extract.facts
 
 

@@ -10,7 +10,7 @@ from mediatally.operators.aggregate import extract_facts
 from mediatally.operators.levels import bucket_sums, level_sums
 from mediatally.operators.rows import DateWindow
 from mediatally.plans.campaign import export_blend
-from mediatally.plans.intake import land_files
+from mediatally.plans.intake import LandedFacts, land_files
 from mediatally.plans.qa import QaProfile, quarantine_rows, run_qa
 from mediatally.queries import agency
 from mediatally.queries.agency import BASIC_FACTS, CAMPAIGN, CHANNEL, FACTS, LEVELS, PLATFORM, RUN_DATE, ad_facts
@@ -53,7 +53,7 @@ def qa_report_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     landing = land_files(agency.mailed_files(spark, folder, "delivery", ".csv"), output)
     profile = QaProfile(
         name="delivery_qa",
-        source=CsvFacts(landing.folder, DELIVERY_EXPORT, date_pattern="d/M/yyyy"),
+        source=LandedFacts(landing, CsvFacts(landing.folder, DELIVERY_EXPORT, date_pattern="d/M/yyyy")),
         facts=BASIC_FACTS.by("source", *CAMPAIGN),
         levels=LEVELS,
         freshness_by=["source"],
@@ -69,7 +69,7 @@ def qa_report_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     measures = Measures(spend="mediabudget", impressions="impressions", clicks="clicks")
     profile = QaProfile(
         name="workbook_qa",
-        source=WorkbookFacts(landing.folder, PERFORMANCE_SHEET.layout, PERFORMANCE_SHEET.name),
+        source=LandedFacts(landing, WorkbookFacts(landing.folder, PERFORMANCE_SHEET.layout, PERFORMANCE_SHEET.name)),
         facts=FactSpec("report_date", ("market", "platform"), measures),
         levels={"Market": ["market"]},
         freshness_by=["platform"],

@@ -1,62 +1,107 @@
-"""Binary payloads as files of their own, written by the executors straight to shared storage."""
+"""Binary payloads as files of their own, which the executors write to and read from shared storage directly."""
 
 import hashlib
+import io
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from mediatally.batches import expand_rows
 from mediatally.sources.storage import Folder
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_BYTES = 1 << 20
 # Spark and Hadoop readers skip folders whose names begin with an underscore.
-_DRAFTS = "_drafts"
-_TASKS_PER_CORE = 2
+DRAFTS = "_drafts"
 
 
-class FileWriter:
-    """Writes files below one folder from inside a task. A file appears whole or not at all, so tasks can be retried."""
+class FileStore:
+    """The files below one folder, used inside a task. A file appears whole or not at all, so tasks can be retried."""
 
     def __init__(self, folder_uri: str) -> None:
         self._uri = folder_uri
         self._opened: tuple[fs.FileSystem, str] | None = None
         self._folders: set[str] = set()
 
+    @contextmanager
+    def create(self, path: str) -> Iterator[BinaryIO]:
+        """A stream whose content is stored under the relative path once the block ends without an error."""
+        with self._draft_of(path) as draft, self._files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+
     def write(self, path: str, content: bytes) -> None:
         """Store the content under a relative path."""
-        files, target = self._locate(path)
-        _, draft = self._locate(f"{_DRAFTS}/{uuid.uuid4().hex}")
-        for folder in {posixpath.dirname(target), posixpath.dirname(draft)} - self._folders:
-            files.create_dir(folder)
-            self._folders.add(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
+        with self.create(path) as stream:
             stream.write(content)
-        files.move(draft, target)
+
+    def copy(self, source: str, path: str) -> None:
+        """Store a file's content under another path too: as a hard link where possible, else copied by the store."""
+        with self._draft_of(path) as draft:
+            if isinstance(self._files, fs.LocalFileSystem):
+                with suppress(OSError):
+                    return os.link(self._locate(source), draft)
+            self._files.copy_file(self._locate(source), draft)
+
+    def open(self, path: str) -> BinaryIO:
+        """A stored file, for reading at any position."""
+        return self._files.open_input_file(self._locate(path))
+
+    def read(self, path: str) -> bytes:
+        """The whole content of a stored file."""
+        with self.open(path) as stream:
+            return stream.read()
 
     def exists(self, path: str) -> bool:
         """Whether a file is stored under the relative path."""
-        files, target = self._locate(path)
-        return files.get_file_info(target).is_file
+        return self._files.get_file_info(self._locate(path)).is_file
+
+    def entries(self, folder: str) -> list[fs.FileInfo]:
+        """What lies directly in a folder."""
+        return self._files.get_file_info(fs.FileSelector(self._locate(folder)))
 
     def describe(self, path: str) -> tuple[int, str]:
         """The length and SHA-256 of a stored file, as read back."""
-        files, target = self._locate(path)
-        with files.open_input_stream(target, compression=None) as stream:
-            content = stream.readall()
-        return len(content), hashlib.sha256(content).hexdigest()
-
-    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        digest = hashlib.sha256()
+        with self.open(path) as stream:
+            while piece := stream.read(_READ_BYTES):
+                digest.update(piece)
+            return stream.tell(), digest.hexdigest()
+
+    @contextmanager
+    def _draft_of(self, path: str) -> Iterator[str]:
         if not path or "\\" in path or {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a path inside the output folder")
+        draft, target = self._locate(f"{DRAFTS}/{uuid.uuid4().hex}"), self._locate(path)
+        for folder in {posixpath.dirname(target), posixpath.dirname(draft)} - self._folders:
+            self._files.create_dir(folder)
+            self._folders.add(folder)
+        yield draft
+        self._files.move(draft, target)
+
+    @property
+    def _files(self) -> fs.FileSystem:
+        return self._connect()[0]
+
+    def _locate(self, path: str) -> str:
+        return posixpath.join(self._connect()[1], path)
+
+    def _connect(self) -> tuple[fs.FileSystem, str]:
         if self._opened is None:
             scheme, _, rest = self._uri.partition(":")
             self._opened = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-        files, root = self._opened
-        return files, posixpath.join(root, path)
+        return self._opened
+
+
+def open_file(store: FileStore | None, source: str | bytes) -> BinaryIO:
+    """A stream of a file that is given by its path in the store or, without a store, by its content."""
+    return store.open(source) if store else io.BytesIO(source)
 
 
 def save_files(files: DataFrame, folder: str, path: str = "saved_path", content: str = "content") -> DataFrame:
@@ -65,22 +110,20 @@ def save_files(files: DataFrame, folder: str, path: str = "saved_path", content:
     The result has ``byte_count`` and ``content_sha256``, both null for rows without content. The files are written
     when the result is computed, so store it; computing it again writes the same files again.
     """
-    writer = FileWriter(Folder(files.sparkSession, folder).create().uri)
+    store = FileStore(Folder(files.sparkSession, folder).create().uri)
 
     def save(relative_path: str, payload: bytes | None) -> Iterator[tuple]:
         if payload is None:
             yield None, None
         else:
-            writer.write(relative_path, payload)
-            yield writer.describe(relative_path)
+            store.write(relative_path, payload)
+            yield store.describe(relative_path)
 
     keep = [name for name in files.columns if name != content]
     return expand_rows(files, keep, [path, content], save, "byte_count bigint, content_sha256 string")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files at any depth below a folder, as ``path`` and ``content``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Left alone, Spark makes a task of every few dozen small files, and starting tasks outweighs reading them.
-    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.load(folder).select("path", "content").coalesce(tasks)
+def load_files(files: DataFrame, folder: str, path: str = "saved_path") -> DataFrame:
+    """Add the ``content`` that is stored under each row's relative path."""
+    store = FileStore(Folder(files.sparkSession, folder).uri)
+    return expand_rows(files, files.columns, [path], lambda at: [(store.read(at),)], "content binary", rows_per_batch=8)

@@ -1,14 +1,17 @@
 """CSV exports from many senders, whose columns come in any order.
 
-Spark's CSV reader maps fields by position, the same way for every file. Here a task only splits each file into
-fields and picks them by that file's header; types and rejections are Spark expressions.
+Spark's CSV reader maps fields by position, the same way for every file, and cannot tell a file's encoding or a row's
+number. So Python looks at each file as a whole: it checks encoding and header, and passes the text on in blocks of
+records, never holding a large file at once. All work on rows and fields is done by Spark expressions.
 """
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +23,41 @@ from mediatally.functions.text import first_case
 from mediatally.layouts import Field, Layout
 from mediatally.schema import quoted
 from mediatally.session import materialize
+from mediatally.sources.blobs import FileStore, open_file
+from mediatally.sources.folders import Files
+
+_BLOCK_RECORDS = 4_096
+_READ_CHARS = 4 << 20
+_BLOCK = "first_row bigint, block string, header array<string>, positions array<int>, reason string"
+# A field may open with a quoted part, in which a quote is doubled. An unclosed one runs to the end of the file.
+_QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
 
 
 def read_csv_files(
-    files: DataFrame, layout: Layout, date_pattern: str, separator: str = ","
+    files: Files | DataFrame, layout: Layout, date_pattern: str, separator: str = ","
 ) -> tuple[DataFrame, DataFrame]:
-    """Read the UTF-8 CSV in each row's ``content`` into typed rows, and rows set aside with a ``reason``.
+    """Read UTF-8 CSV, from listed files or a ``content`` column, into typed rows and rows set aside with a ``reason``.
 
     The other columns identify the file and are kept. Only empty fields are null and nothing is trimmed. Files that
     cannot be read or lack a header are set aside whole, with a null ``row_number``; rows with a wrong field count,
-    date or number are set aside one by one.
+    date or number are set aside one by one. The header is row 1.
     """
-    keys = [name for name in files.columns if name != "content"]
-    split = partial(_split, headers=[field.header for field in layout], separator=separator)
-    lines = expand_rows(files, keys, ["content"], split, "row_number bigint, fields array<string>, reason string")
+    files = files if isinstance(files, Files) else Files(files)
+    cut = partial(_blocks, files.store, headers=[field.header for field in layout], separator=separator)
+    blocks = expand_rows(files.rows, files.keys, [files.source], cut, _BLOCK, rows_per_batch=32)
+    lines = _split_records(blocks, separator)
 
-    texts = [F.nullif(F.get("fields", position), F.lit("")) for position in range(len(layout))]
+    texts = [F.nullif(F.get("fields", F.get("positions", at)), F.lit("")) for at in range(len(layout))]
     values = [_typed(text, field, date_pattern) for text, field in zip(texts, layout)]
-    unreadable = [
+    found, expected = F.size("fields"), F.size("header")
+    faults = [(found != expected, F.format_string("%d fields instead of %d", found, expected))]
+    faults += [
         (value.isNull() & (text.isNotNull() | F.lit(field.type == "date")), f"unreadable {field.header}")
         for text, value, field in zip(texts, values, layout)
         if field.type != "string"
     ]
-    reason = F.coalesce("reason", first_case(unreadable, None)).alias("reason")
-    identity = quoted([*keys, "row_number"])
+    reason = F.coalesce("reason", first_case(faults, None)).alias("reason")
+    identity = quoted([*files.keys, "row_number"])
     named = [value.alias(field.name) for value, field in zip(values, layout)]
     typed = lines.select(*identity, "fields", reason, *named)
     stored = materialize(typed.withColumn("fields", F.when(F.col("reason").isNotNull(), F.col("fields"))))
@@ -57,22 +71,51 @@ def _typed(text: Column, field: Field, date_pattern: str) -> Column:
     return parse_date(text, date_pattern) if field.type == "date" else plain_number(text, field.type)
 
 
-def _split(content: bytes | None, headers: Sequence[str], separator: str) -> Iterator[tuple]:
-    """Yield row number, the wanted fields and a reason for rejection; the header is row 1."""
-    try:
-        text = (content or b"").decode("utf-8-sig")
-    except UnicodeDecodeError:
-        yield None, None, "not UTF-8"
-        return
-    csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=separator)
-    found = next(reader, [])
-    if missing := [header for header in headers if header not in found]:
-        yield None, found, f"missing headers: {', '.join(missing)}"
-        return
-    positions = [found.index(header) for header in headers]
-    for number, fields in enumerate(reader, 2):
-        if len(fields) == len(found):
-            yield number, [fields[position] for position in positions], None
-        elif fields:
-            yield number, fields, f"{len(fields)} fields instead of {len(found)}"
+def _record_pattern(separator: str) -> str:
+    field = rf'(?:"{_QUOTED_CONTENT}"?)?+[^{re.escape(separator)}\r\n]*+'
+    return rf"{field}(?:{re.escape(separator)}{field})*+"
+
+
+def _split_records(blocks: DataFrame, separator: str) -> DataFrame:
+    """One row per record that is not blank, with ``row_number`` and ``fields``. A rejected file shows its header."""
+    records = F.regexp_extract_all("block", F.lit(rf"({_record_pattern(separator)})(?:\r\n?|\n|\z)"), 1)
+    lines = blocks.select("*", F.posexplode_outer(records).alias("_at", "_record")).where("NOT _record <=> ''")
+
+    record, mark = F.col("_record"), re.escape(separator)
+    field = F.lit(rf'{mark}(?:"({_QUOTED_CONTENT})"?)?+([^{mark}]*+)')
+    inside, outside = (F.regexp_extract_all(F.concat(F.lit(separator), record), field, part) for part in (1, 2))
+    unquoted = F.zip_with(inside, outside, lambda head, tail: F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
+    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, mark))
+    return lines.withColumns({"row_number": F.col("first_row") + F.col("_at"), "fields": F.coalesce(fields, "header")})
+
+
+def _blocks(store: FileStore | None, source: str | bytes | None, headers: Sequence[str], separator: str) -> Iterator:
+    """A file's blocks, each with its first row's number and the place of each wanted header, or else one reason."""
+    with io.TextIOWrapper(open_file(store, source or b""), "utf-8-sig", newline="") as text:
+        try:
+            while text.read(_READ_CHARS):
+                pass
+        except UnicodeDecodeError:
+            yield None, None, None, None, "not UTF-8"
+            return
+        text.seek(0)
+        runs = _runs_of_records(text, separator)
+        csv.field_size_limit(sys.maxsize)
+        found = next(csv.reader([next(runs, "")], delimiter=separator))
+        if missing := [header for header in headers if header not in found]:
+            yield None, None, found, None, f"missing headers: {', '.join(missing)}"
+            return
+        for first_row, block in zip(count(2, _BLOCK_RECORDS), runs):
+            yield first_row, block, found, [found.index(header) for header in headers], None
+
+
+def _runs_of_records(text: io.TextIOBase, separator: str) -> Iterator[str]:
+    """The first record, then runs of ``_BLOCK_RECORDS`` records, then the rest. One pattern match finds each cut."""
+    record = rf"{_record_pattern(separator)}(?:\r?\n|\r(?=[^\n]))"
+    wanted, waiting, start = re.compile(record), "", 0
+    while more := text.read(_READ_CHARS):
+        waiting, start = waiting[start:] + more, 0
+        while run := wanted.match(waiting, start):
+            yield run[0]
+            wanted, start = re.compile(f"(?:{record}){{{_BLOCK_RECORDS}}}+"), run.end()
+    yield waiting[start:]

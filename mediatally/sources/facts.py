@@ -5,18 +5,19 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from mediatally.facts import FactSpec
 from mediatally.functions.dates import parse_date
 from mediatally.layouts import Layout, Sheet
-from mediatally.operators.aggregate import daily_sums, extract_facts
-from mediatally.operators.rows import DateWindow
-from mediatally.schema import cast_columns
+from mediatally.operators.aggregate import daily_sums, extract_facts, sum_by
+from mediatally.operators.rows import DateWindow, all_set, stack
+from mediatally.schema import cast_columns, require_columns
 from mediatally.session import materialize
-from mediatally.sources.blobs import read_files
 from mediatally.sources.csv_files import read_csv_files
 from mediatally.sources.delimited import read_delimited
+from mediatally.sources.folders import list_files
 from mediatally.sources.tables import read_source
 from mediatally.sources.warehouse import Warehouse
 from mediatally.sources.workbooks import sheet_rows, skipped_workbooks, unpack_workbooks
@@ -31,6 +32,10 @@ class Extract:
     facts: DataFrame
     set_aside: DataFrame | None = None
 
+    def also_set_aside(self, rows: DataFrame) -> "Extract":
+        """The same facts, with more input that could not be used."""
+        return Extract(self.facts, rows if self.set_aside is None else stack([self.set_aside, rows]))
+
 
 class FactSource(Protocol):
     """Anything that can deliver an extract."""
@@ -72,11 +77,11 @@ class CsvFacts:
 
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
         """Sum all files, whatever their dates. Decimal amounts are rounded to cents after summing."""
-        files = read_files(spark, self.folder)
+        files = list_files(spark, self.folder)
         rows, set_aside = read_csv_files(files, self.layout, self.date_pattern, self.separator)
         facts = daily_sums(rows, spec)
         amounts = [field.name for field in facts.schema if isinstance(field.dataType, DecimalType)]
-        return Extract(cast_columns(facts, amounts, _MONEY), set_aside)
+        return Extract(cast_columns(facts, amounts, _MONEY), stack([set_aside, files.unread]))
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,9 @@ class DelimitedFacts:
     line_breaks: bool = True
 
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
-        """Sum all files, dropping rows with an unreadable date or a null or empty dimension."""
+        """Sum all files, dropping rows with a null or empty key. Rows with an unreadable date are set aside."""
         rows = read_delimited(spark, self.folder, self.schema, self.separator, line_breaks=self.line_breaks)
-        rows = rows.withColumn(spec.date, parse_date(spec.date, self.date_pattern))
-        return Extract(daily_sums(rows.replace("", None), spec))
+        return _sum_by_written_date(rows.replace("", None), spec, self.date_pattern)
 
 
 @dataclass(frozen=True)
@@ -107,10 +111,19 @@ class WorkbookFacts:
     """For sheets that hold their dates as text, which the layout then declares as such."""
 
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
-        """Sum all workbooks, whatever their dates."""
-        sheets = [Sheet(self.layout, self.sheet)]
-        unpacked = materialize(unpack_workbooks(read_files(spark, self.folder), sheets))
-        rows = sheet_rows(unpacked)
-        if self.date_pattern:
-            rows = rows.withColumn(spec.date, parse_date(spec.date, self.date_pattern))
-        return Extract(daily_sums(rows, spec), skipped_workbooks(unpacked))
+        """Sum all workbooks, whatever their dates. Unusable files and unreadable date texts are set aside."""
+        files = list_files(spark, self.folder)
+        unpacked = materialize(unpack_workbooks(files, [Sheet(self.layout, self.sheet)]))
+        rows, skipped = sheet_rows(unpacked), stack([skipped_workbooks(unpacked), files.unread])
+        if not self.date_pattern:
+            return Extract(daily_sums(rows, spec), skipped)
+        return _sum_by_written_date(rows, spec, self.date_pattern).also_set_aside(skipped)
+
+
+def _sum_by_written_date(rows: DataFrame, spec: FactSpec, pattern: str) -> Extract:
+    """Sum rows whose date is text. Those whose text does not fit the pattern are set aside, summed as written."""
+    require_columns(rows, spec.columns, "the fact table")
+    written = materialize(sum_by(rows.where(all_set(spec.keys)), spec.keys, spec.measures.names))
+    day = parse_date(spec.date, pattern)
+    undated = written.where(day.isNull()).withColumn("reason", F.lit(f"not a date in the pattern {pattern}"))
+    return Extract(daily_sums(written.withColumn(spec.date, day), spec), undated)

@@ -44,7 +44,10 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: Any) -> None:
-        """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
+        """Create a JSON file that appears whole or not at all, unless it exists.
+
+        This notices an earlier writer. It is no lock: where a rename overwrites, two at once may both succeed.
+        """
         draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,10 @@ from mediatally.batches import expand_rows
 from mediatally.layouts import DIGITS, Sheet
 from mediatally.schema import quote, quoted
 from mediatally.sources import xlsx
+from mediatally.sources.blobs import FileStore, open_file
+from mediatally.sources.folders import Files
 
-# A date cell holds the number of days since this one.
-_DAY_ZERO = dt.date(1899, 12, 30)
+_ROWS_HELD = 20_000
 _SPARK_TYPES = {"string": "string", DIGITS: "string", "bigint": "bigint", "double": "double", "date": "date"}
 
 
@@ -21,16 +23,16 @@ class _UnusableWorkbook(Exception):
     """A readable workbook that lacks a sheet or a header."""
 
 
-def unpack_workbooks(files: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """Read all the sheets from the workbook in each row's ``content``; the other columns are kept.
+def unpack_workbooks(files: Files | DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """Read all the sheets from listed workbooks, or from each row's ``content``; the other columns are kept.
 
     A workbook gives either all its rows or one row with a ``reason``. Store the result, then take it apart with
     ``sheet_rows`` and ``skipped_workbooks``.
     """
-    keys = [name for name in files.columns if name != "content"]
+    files = files if isinstance(files, Files) else Files(files)
     slots = ", ".join(f"sheet_{position}: {_row_type(sheet)}" for position, sheet in enumerate(sheets))
     added = f"row_number int, cells struct<{slots}>, reason string"
-    return expand_rows(files, keys, ["content"], partial(_unpack, sheets=tuple(sheets)), added)
+    return expand_rows(files.rows, files.keys, [files.source], partial(_unpack, files.store, sheets=sheets), added)
 
 
 def sheet_rows(unpacked: DataFrame, position: int = 0) -> DataFrame:
@@ -51,21 +53,28 @@ def _row_type(sheet: Sheet) -> str:
     return f"struct<{', '.join(f'{quote(field.name)}: {_SPARK_TYPES[field.type]}' for field in sheet.layout)}>"
 
 
-def _unpack(content: bytes | None, sheets: Sequence[Sheet]) -> list[tuple]:
-    """All wanted rows of one workbook. The format limits a sheet to about a million rows."""
-    if content is None:
-        return [(None, None, "no readable content")]
-    try:
-        workbook = xlsx.Workbook(content)
-        return [
-            (number, tuple(values if slot == position else None for slot in range(len(sheets))), None)
-            for position, sheet in enumerate(sheets)
-            for number, values in _wanted_values(workbook, sheet)
-        ]
-    except _UnusableWorkbook as problem:
-        return [(None, None, str(problem))]
-    except xlsx.DAMAGE as problem:
-        return [(None, None, f"not a workbook: {problem}")]
+def _unpack(store: FileStore | None, source: str | bytes | None, sheets: Sequence[Sheet]) -> Iterator[tuple]:
+    """All wanted rows of one workbook, once it has proved sound. A long one is read twice rather than held."""
+    if source is None:
+        yield None, None, "no readable content"
+        return
+    with open_file(store, source) as stream:
+        try:
+            workbook = xlsx.Workbook(stream)
+            rows = _wanted_rows(workbook, sheets)
+            held, further = list(islice(rows, _ROWS_HELD)), sum(1 for _ in rows)
+        except _UnusableWorkbook as problem:
+            yield None, None, str(problem)
+        except xlsx.DAMAGE as problem:
+            yield None, None, f"not a workbook: {problem}"
+        else:
+            yield from _wanted_rows(workbook, sheets) if further else held
+
+
+def _wanted_rows(workbook: xlsx.Workbook, sheets: Sequence[Sheet]) -> Iterator[tuple]:
+    for position, sheet in enumerate(sheets):
+        for number, values in _wanted_values(workbook, sheet):
+            yield number, tuple(values if slot == position else None for slot in range(len(sheets))), None
 
 
 def _wanted_values(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int, tuple]]:
@@ -93,7 +102,7 @@ def _value(cell: xlsx.Cell | None, wanted: str) -> str | int | float | dt.date |
             return number if math.isfinite(number := float(text)) else None
         whole = int(text) if text.lstrip("-").isdigit() else int(float(text))
         if wanted == "date":
-            return _DAY_ZERO + dt.timedelta(whole)
+            return xlsx.DAY_ZERO + dt.timedelta(whole)
     except (ValueError, OverflowError):
         return None
     if wanted == DIGITS:

@@ -1,14 +1,20 @@
 """The cells of one ``.xlsx`` file, as text. This runs inside tasks; Spark has no reader for the format."""
 
-import io
+import datetime as dt
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 TEXT, NUMBER, OTHER = "text", "number", "other"
+# A date cell holds the number of days since this one.
+DAY_ZERO = dt.date(1899, 12, 30)
+# Text holds characters that XML cannot as codes such as _x000D_. Halves of surrogate pairs stay as written.
+_CHARACTER_CODE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 # What a damaged archive, or damaged XML inside it, can raise.
 DAMAGE = (
@@ -29,8 +35,8 @@ Cell = tuple[str, str]
 class Workbook:
     """Streams the rows of a workbook's sheets."""
 
-    def __init__(self, content: bytes) -> None:
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, stream: BinaryIO) -> None:
+        self._archive = zipfile.ZipFile(stream)
         links = self._elements("_rels/workbook.xml.rels", "Relationship")
         self._links = {link.attrib["Id"]: dict(link.attrib) for link in links}
         self.sheets = {
@@ -81,7 +87,8 @@ def _local(tag: str) -> str:
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text, or the pieces of rich text. Pronunciation guides are not part of it."""
     pieces = (piece for child in item for piece in (child if _local(child.tag) == "r" else [child]))
-    return "".join(piece.text or "" for piece in pieces if _local(piece.tag) == "t")
+    text = "".join(piece.text or "" for piece in pieces if _local(piece.tag) == "t")
+    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(address: str) -> int:

@@ -37,6 +37,15 @@ def test_dates_are_read_strictly(spark, pattern, readable, unreadable):
     check(spark, lambda x: dates.parse_date(x, pattern), cases)
 
 
+def test_bad_dates_can_be_an_error(spark):
+    def read(name):
+        return dates.parse_date(name, "d/M/yy", strict=True)
+
+    check(spark, read, {"1/2/99": dt.date(1999, 2, 1), None: None})
+    with pytest.raises(Exception, match="'30/2/99' is not a date in the pattern d/M/yy"):
+        evaluate(spark, read, ["30/2/99"])
+
+
 def test_unsupported_date_fields_are_refused():
     with pytest.raises(ValueError, match="MMM"):
         dates.parse_date("x", "d MMM yyyy")
