@@ -29,6 +29,8 @@ class _Version:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     batch_id: int = -1
     cut: str = ""
+    tiers: Mapping[str, int] = field(default_factory=dict)
+    """How often the rows of a folder have been merged, where they have."""
 
 
 class StoredTable:
@@ -38,7 +40,7 @@ class StoredTable:
     replayed streaming batch harmless.
     """
 
-    max_folders_per_part = 32
+    folders_per_merge = 8
 
     def __init__(self, spark: SparkSession, path: str, date: str | None = None, days_per_part: int = 7) -> None:
         self.spark = spark
@@ -67,9 +69,7 @@ class StoredTable:
         state = self._load(version)
         if state.schema is None:
             raise FileNotFoundError(f"no complete table at {self._folder.path}")
-        schema = StructType.fromJson(state.schema)
-        chosen = [name for part, names in state.folders.items() if parts is None or part in parts for name in names]
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{name}" for name in chosen))
+        return self._read(state, _folders_of(state, parts))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that the rows fall into. Their number is bounded by the calendar."""
@@ -80,19 +80,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make the rows the whole table, or the whole content of the given parts."""
         last = self._load()
-        if batch_id is not None and batch_id <= last.batch_id:
-            return
-        folders = {part: list(names) for part, names in last.folders.items() if parts is not None and part not in parts}
-        if folders:
-            self._require_fit(rows, last)
-        number = last.number + 1
-        update = f"update-{number:09d}-{uuid.uuid4().hex[:12]}"
-        self._write(rows, f"{self._folder.path}/{update}")
-        for part, name in self._part_folders(update).items():
-            folders.setdefault(part, []).append(name)
-        recorded_batch = last.batch_id if batch_id is None else batch_id
-        version = _Version(number, rows.schema.jsonValue(), folders, recorded_batch, self._cut)
-        self._folder.publish_json(_version_file(number), asdict(version))
+        self._update(last, rows, _folders_of(last, parts), batch_id, tiers={})
 
     def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Make the rows the whole content of the given days, in a table with one part per day."""
@@ -100,10 +88,20 @@ class StoredTable:
             raise ValueError("single days can be replaced only in a table with one part per day")
         self.replace(rows, {day.isoformat() for day in days})
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows. Parts that have gathered many small folders are rewritten as one in the same update."""
-        crowded = [part for part, names in self._load().folders.items() if len(names) >= self.max_folders_per_part]
-        self.replace(self.read(crowded).unionByName(rows) if crowded else rows, crowded, batch_id)
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add the rows, or what ``combine`` reduces them to.
+
+        Where a part ends in ``folders_per_merge`` folders of one tier, the same update merges these into one of the
+        next tier. So both the folders of a part and the times that a row is written grow only with a logarithm.
+        """
+        last, size = self._load(), self.folders_per_merge
+        ends = {part: [last.tiers.get(name, 0) for name in names[-size:]] for part, names in last.folders.items()}
+        tiers = {part: end[0] + 1 for part, end in ends.items() if end == end[:1] * size}
+        merged = [name for part in tiers for name in last.folders[part][-size:]]
+        rows = self._read(last, merged).unionByName(rows) if merged else rows
+        self._update(last, combine(rows) if combine else rows, merged, batch_id, tiers)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -120,6 +118,32 @@ class StoredTable:
         written = [name for update in updates for name in self._part_folders(update).values()]
         return [f"{self._folder.path}/{name}" for name in written if name not in used]
 
+    def _read(self, state: _Version, folders: Collection[str]) -> DataFrame:
+        paths = (f"{self._folder.path}/{name}" for name in folders)
+        return self.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
+
+    def _update(
+        self, last: _Version, rows: DataFrame, replaced: Collection[str], batch_id: int | None, tiers: Mapping[str, int]
+    ) -> None:
+        if batch_id is not None and batch_id <= last.batch_id:
+            return
+        replaced = set(replaced)
+        kept = {part: [name for name in names if name not in replaced] for part, names in last.folders.items()}
+        folders = {part: names for part, names in kept.items() if names}
+        if folders:
+            self._require_fit(rows, last)
+        number = last.number + 1
+        update = f"update-{number:09d}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, f"{self._folder.path}/{update}")
+        merged = {name: tier for name, tier in last.tiers.items() if name not in replaced}
+        for part, name in self._part_folders(update).items():
+            folders.setdefault(part, []).append(name)
+            if part in tiers:
+                merged[name] = tiers[part]
+        recorded_batch = last.batch_id if batch_id is None else batch_id
+        version = _Version(number, rows.schema.jsonValue(), folders, recorded_batch, self._cut, merged)
+        self._folder.publish_json(_version_file(number), asdict(version))
+
     def _require_fit(self, rows: DataFrame, last: _Version) -> None:
         if StructType.fromJson(last.schema).simpleString() != rows.schema.simpleString():
             raise SchemaError(f"rows of {rows.schema.simpleString()} do not fit the table at {self._folder.path}")
@@ -164,5 +188,9 @@ def stage(spark: SparkSession, path: str, load: Callable[[], DataFrame], refresh
     return table.read() if table.exists() and not refresh else store(load(), path)
 
 
+def _folders_of(state: _Version, parts: Collection[str] | None) -> list[str]:
+    return [name for part, names in state.folders.items() if parts is None or part in parts for name in names]
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:09d}.json"

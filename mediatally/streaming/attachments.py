@@ -11,8 +11,9 @@ from mediatally.operators.joins import splittable
 from mediatally.operators.mail import MessageSearch, attached_files
 from mediatally.operators.rows import split_rows, stack
 from mediatally.session import deal_out, materialize
-from mediatally.sources.blobs import save_files
+from mediatally.sources.blobs import load_files, save_files
 from mediatally.streaming.runner import StreamJob
+from mediatally.streaming.tables import RevisedList
 
 _MESSAGE = ("message_id", "wanted", "received_time", "subject")
 _FILE = ("message_id", "attachment_id", "file_name", "content")
@@ -22,14 +23,14 @@ class AttachmentIntake(StreamJob):
     """Takes a stream of messages and one of attachments, and lists each file that it has written in ``saved``.
 
     Either side may be late by any delay, so a stream-stream join would hold every payload for ever. Here an attachment
-    is ``waiting`` only until its message is known, wanted or not. The search's flag and keywords apply; its folder and
-    times do not.
+    is ``waiting`` only until its message is known, wanted or not. Its payload is parked once, in a file, and the list
+    holds just its ids and name. The search's flag and keywords apply; its folder and times do not.
     """
 
     def __init__(self, spark: SparkSession, folder: str, search: MessageSearch, name_keywords: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self.messages = self._table("messages")
-        self.waiting = self._table("waiting")
+        self.waiting = RevisedList(self._table("waiting"))
         self.saved = self._table("saved")
         self._search = search
         self._name_keywords = name_keywords
@@ -48,15 +49,22 @@ class AttachmentIntake(StreamJob):
         messages, files = split_rows(batch, F.col("wanted").isNotNull())
         self.messages.append(messages.select(*_MESSAGE).distinct(), batch_id)
 
-        files = files.select(*_FILE)
-        if self.waiting.exists():
-            files = self.waiting.read().union(files)
-        awaited = splittable(files.select("message_id").distinct())
-        verdicts = splittable(self.messages.read().join(awaited, "message_id", "semi").distinct())
-        judged = materialize(files.join(verdicts, "message_id", "left"))
-        ready = judged.where("wanted").select(
-            "attachment_id", "message_id", "received_time", "subject", "file_name", "content",
-            storage_path("attachment_id", "file_name").alias("saved_path"),
+        files, known = files.select(*_FILE), messages.select("message_id")
+        path = storage_path("attachment_id", "file_name").alias("saved_path")
+        released = files.drop("content").limit(0)
+        if self.waiting.changes.exists():
+            released = materialize(self.waiting.read(keys=known))
+        awaited = splittable(files.select("message_id").union(released.select("message_id")).distinct())
+        verdicts = materialize(self.messages.read().join(awaited, "message_id", "semi").distinct())
+
+        wanted, parking = verdicts.where("wanted"), f"{self.folder}/parked"
+        arrived, fetched = (
+            deal_out(each.join(wanted, "message_id"), "attachment_id").select("*", path) for each in (files, released)
+        )
+        ready = arrived.unionByName(load_files(fetched, parking)).select(
+            "attachment_id", "message_id", "received_time", "subject", "file_name", "content", "saved_path"
         )
-        self.saved.append(save_files(deal_out(ready, "attachment_id"), f"{self.folder}/files"), batch_id)
-        self.waiting.replace(judged.where("wanted IS NULL").select(*_FILE), batch_id=batch_id)
+        self.saved.append(save_files(ready, f"{self.folder}/files"), batch_id)
+
+        early = deal_out(files.join(verdicts, "message_id", "anti"), "attachment_id").select("*", path)
+        self.waiting.revise(known, save_files(early, parking).select(*released.columns), batch_id)

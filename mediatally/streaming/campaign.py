@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.layouts import WEB_COLUMNS
-from mediatally.operators.aggregate import sum_by, sums
+from mediatally.operators.aggregate import sum_by
 from mediatally.operators.campaign import DEFAULT_RULES, CampaignRules, label_visits
 from mediatally.operators.feeds import FeedMapping, click_rate_percent, conform_all
 from mediatally.operators.lookup import Dictionaries
+from mediatally.session import materialize
 from mediatally.streaming.runner import StreamJob
+from mediatally.streaming.tables import RunningTotals
 
 _CAMPAIGN_DAY = ("report_date", "country", "platform", "campaign_name")
 _CAMPAIGN_MEASURES = ("impressions", "clicks", "net_spend")
@@ -23,7 +25,7 @@ class ChannelTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, mappings: Sequence[FeedMapping], keep: Column) -> None:
         super().__init__(spark, folder)
-        self.totals = self._table("totals", "report_date")
+        self.totals = RunningTotals(self._table("totals", "report_date"), self._combine)
         self._mappings = mappings
         self._keep = keep
 
@@ -33,12 +35,12 @@ class ChannelTotals(StreamJob):
         return conformed.select(*_CAMPAIGN_DAY, *_CAMPAIGN_MEASURES, click_rate_percent())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch to the totals of its days, and take their click rates anew."""
+        """Add the batch to the totals of its days."""
+        self.totals.add(batch, batch_id)
 
-        def combine(rows: DataFrame) -> DataFrame:
-            return sum_by(rows, _CAMPAIGN_DAY, _CAMPAIGN_MEASURES).select("*", click_rate_percent())
-
-        self.totals.merge(batch, combine, batch_id)
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return sum_by(rows, _CAMPAIGN_DAY, _CAMPAIGN_MEASURES).select("*", click_rate_percent())
 
 
 class WebSessions(StreamJob):
@@ -52,7 +54,7 @@ class WebSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.visits = self._table("visits", "report_date")
-        self.totals = self._table("totals", "report_date")
+        self.totals = RunningTotals(self._table("totals", "report_date"), lambda rows: sum_by(rows, _VISIT_DAY))
         self._dictionaries = dictionaries
         self._rules = rules
 
@@ -61,12 +63,10 @@ class WebSessions(StreamJob):
         return label_visits(super().prepare(*streams), self._dictionaries, self._rules)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the visits not seen before, and total their weeks again."""
-        touched = self.visits.parts_of(batch)
+        """Total the visits not seen before, and only then record them, so that a replay finds the same ones new."""
         unseen = batch.distinct()
         if self.visits.exists():
-            unseen = unseen.join(self.visits.read(touched), list(WEB_COLUMNS), "anti")
+            unseen = unseen.join(self.visits.read(self.visits.parts_of(batch)), list(WEB_COLUMNS), "anti")
+        unseen = materialize(unseen)
+        self.totals.add(unseen.select(*_VISIT_DAY, F.lit(1).alias("row_count"), *_VISIT_MEASURES), batch_id)
         self.visits.append(unseen, batch_id)
-        visits = self.visits.read(touched)
-        totals = visits.groupBy(*_VISIT_DAY).agg(F.count("*").alias("row_count"), *sums(visits, _VISIT_MEASURES))
-        self.totals.replace(totals, touched, batch_id)

@@ -14,6 +14,7 @@ from mediatally.operators.variation import DEFAULT_SCORING, Scoring, invalid_sum
 from mediatally.schema import column, quoted
 from mediatally.session import materialize, run_together
 from mediatally.streaming.runner import StreamJob
+from mediatally.streaming.tables import RevisedList, RunningTotals
 
 
 class DailyFacts(StreamJob):
@@ -21,7 +22,7 @@ class DailyFacts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: FactSpec, loaded_at: str = "loaded_at") -> None:
         super().__init__(spark, folder)
-        self.totals = self._table("totals", spec.date)
+        self.totals = RunningTotals(self._table("totals", spec.date), self._combine)
         self.undated = self._table("undated")
         self._spec = spec
         self._loaded_at = loaded_at
@@ -36,7 +37,7 @@ class DailyFacts(StreamJob):
             column(self._loaded_at).alias("last_loaded_at"),
         )
         writes = [
-            lambda: self.totals.merge(as_totals, self._combine, batch_id=batch_id),
+            lambda: self.totals.add(as_totals, batch_id),
             lambda: self.undated.append(undated, batch_id),
         ]
         run_together(self.spark, writes)
@@ -85,15 +86,18 @@ class _SummingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: FactSpec) -> None:
         super().__init__(spark, folder)
-        self.daily_sums = self._table("daily_sums", spec.date)
+        self.daily_sums = RunningTotals(self._table("daily_sums", spec.date), lambda rows: daily_sums(rows, spec))
         self._spec = spec
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Only the described columns of rows that have all keys."""
         return super().prepare(*streams).where(all_set(self._spec.keys)).select(*quoted(self._spec.columns))
 
-    def _add(self, batch: DataFrame, batch_id: int) -> list[str]:
-        return self.daily_sums.merge(batch, lambda rows: daily_sums(rows, self._spec), batch_id)
+    def _add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the batch, reading it once, and return the days that it touches."""
+        added = materialize(daily_sums(batch, self._spec))
+        self.daily_sums.add(added, batch_id)
+        return added.select(*quoted(self._spec.keys))
 
 
 class InvalidDays(_SummingJob):
@@ -101,12 +105,14 @@ class InvalidDays(_SummingJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: FactSpec) -> None:
         super().__init__(spark, folder, spec)
-        self.invalid = self._table("invalid", spec.date)
+        self.invalid = RevisedList(self._table("invalid", spec.date))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Check the weeks that the batch touches again."""
+        """Check the days that the batch touches again."""
         touched = self._add(batch, batch_id)
-        self.invalid.replace(invalid_sums(self.daily_sums.read(touched), self._spec.measures), touched, batch_id)
+        weeks = self.daily_sums.changes.parts_of(touched)
+        invalid = invalid_sums(self.daily_sums.read(weeks, touched), self._spec.measures)
+        self.invalid.revise(touched, invalid, batch_id, weeks)
 
 
 class OutlierRefresh(_SummingJob):
@@ -114,16 +120,13 @@ class OutlierRefresh(_SummingJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: FactSpec, scoring: Scoring = DEFAULT_SCORING) -> None:
         super().__init__(spark, folder, spec)
-        self.outliers = self._table("outliers")
+        self.outliers = RevisedList(self._table("outliers"))
         self._scoring = scoring
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the flags of the series that the batch touches."""
-        self._add(batch, batch_id)
         series = list(self._spec.dimensions)
-        touched = batch.select(*quoted(series)).distinct()
-        changed = self.daily_sums.read().join(touched, series, "semi")
+        touched = self._add(batch, batch_id).select(*quoted(series)).distinct()
+        changed = self.daily_sums.read(keys=touched)
         flags = outliers(score_sums(changed, series, self._spec.keys, self._spec.measures, self._scoring))
-        if self.outliers.exists():
-            flags = flags.unionByName(self.outliers.read().join(touched, series, "anti"))
-        self.outliers.replace(flags, batch_id=batch_id)
+        self.outliers.revise(touched, flags, batch_id)

@@ -1,8 +1,8 @@
 """Reading arriving files as a stream, and running a job on its batches.
 
 Delivery rows can be weeks late and must still count, so no job here sets a watermark. To keep state from growing
-without end, history lives in stored tables, of which a batch reads and rewrites only the weeks that it touches. Each
-update records its batch id, so a batch that is replayed after a stop changes nothing twice.
+without end, history lives in stored tables. A batch appends only its own changes to them, and reads at most the weeks
+or series that it touches. Each update records its batch id, so a batch that is replayed changes nothing twice.
 """
 
 import math
@@ -36,7 +36,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     days_per_part = 7
-    """How many days are rewritten together. Where single days fill whole files, 1 rewrites the least."""
+    """How many days are stored together. Where single days fill whole files, 1 reads the least."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,19 @@ def test_late_rows_correct_daily_facts(spark, tmp_path):
     assert job.undated.read().count() == 2
 
 
+@pytest.mark.parametrize("kind", [DailyFacts, InvalidDays, OutlierRefresh])
+def test_a_late_row_does_not_rewrite_history(spark, tmp_path, kind):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("*/update-*/**/*.parquet"))
+
+    job = kind(spark, str(tmp_path), SPEC)
+    history = ((day, f"k{key}", 1 if day == 3 else 100, 200 * (day == 2)) for day in range(1, 21) for key in range(50))
+    deliver(job, facts(spark, *history))
+    before = stored_rows()
+    deliver(job, facts(spark, (2, "k0", 1, 0)))
+    assert before >= 1_000 and 1 <= stored_rows() - before <= 3
+
+
 def test_silent_feeds_stay_listed(spark, tmp_path):
     job = FreshnessMonitor(spark, str(tmp_path), "day", ["key"], lambda: january(21))
     deliver(job, facts(spark, (10, "silent", 1, 1), (10, "busy", 1, 1)))
@@ -92,7 +106,7 @@ def test_a_lagging_feed_is_added_to_the_channel_totals(spark, tmp_path):
 def test_history_is_replayed_whole_in_several_batches(spark, tmp_path):
     job = DailyFacts(spark, str(tmp_path), SPEC)
     job.catch_up(replay(facts(spark, *[(1, "k", 1, 1)] * 10).coalesce(1), f"{tmp_path}/history", batches=3))
-    assert job.totals.version == 3 and job.totals.read().first().row_count == 10
+    assert job.totals.changes.version == 3 and job.totals.read().first().row_count == 10
 
 
 def test_repeated_visits_are_known_after_a_restart(spark, tmp_path):
@@ -115,8 +129,11 @@ def test_attachments_are_saved_once_whichever_side_comes_first(spark, tmp_path,
 
     job = AttachmentIntake(spark, str(tmp_path), MessageSearch(subject=["report"]), [".csv"])
     deliver(job, *arriving([message("early")], ["late", "unwanted", "never"]))
+    parked = {path: path.stat().st_ino for path in (tmp_path / "parked").rglob("*.csv")}
     later = [message("early"), message("late"), message("late"), message("unwanted", subject=None)]
     deliver(job, *arriving(later, ["early"]), stop_at_update=stop_at_update)
     assert_same_rows(job.saved.read().select("message_id"), [("early",), ("late",)])
     assert rows_of(job.waiting.read().select("message_id")) == [("never",)]
     assert [path.read_bytes() for path in (tmp_path / "files").rglob("*") if path.is_file()] == [b"A", b"A"]
+    assert len(parked) == 3 and parked == {path: path.stat().st_ino for path in (tmp_path / "parked").rglob("*.csv")}
+    assert "content" not in job.waiting.changes.read().columns
