@@ -25,6 +25,7 @@ from mediatally.operators.joins import full_outer_join
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.rows import all_set, stack
 from mediatally.schema import require_columns
+from mediatally.session import co_locate
 
 BLEND_KEYS = ("report_date", "platform", "market", "ad_name", "target_group_new")
 AD_ATTRIBUTES = (
@@ -104,12 +105,14 @@ def clean_ad_performance(raw: DataFrame, dictionaries: Dictionaries, rules: Camp
             "phase": title_case(recode("phase", rules.phase_fixes)),
         }
     )
-    summed = sum_by(normalised.distinct(), AD_KEYS, nulls_as_zero=True)
+    # Rows that any of the three aggregations below brings together agree in these columns.
+    located = co_locate(normalised.withColumn("_ad", F.lower("ad_name")), ["report_date", "market", "platform", "_ad"])
+    summed = sum_by(located.distinct(), [*AD_KEYS, "_ad"], nulls_as_zero=True)
     labelled = decode_ad_names(summed, dictionaries, rules).withColumns(
         {
             "final_week": week_label("report_date"),
             "final_country": rules.final_country(),
-            "ad_name": F.lower("ad_name"),
+            "ad_name": F.col("_ad"),
             "target_group": F.lower("target_group"),
         }
     )

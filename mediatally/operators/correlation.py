@@ -16,6 +16,8 @@ from mediatally.schema import quoted
 
 # Per pair: the row count, both means, and the sums of squared and of multiplied deviations from those means.
 _MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy")
+# Where less than this share of a sum of squares is spread, subtracting the mean has cancelled too many digits.
+_CANCELLATION = 1e-6
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
@@ -42,38 +44,34 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str], decimals: int =
 
 
 def _task_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold blocks of rows into running moments by the pairwise update of Chan, Golub and LeVeque.
+    """Fold batches into running moments by the pairwise update of Chan, Golub and LeVeque.
 
     Entry ``[i, j]`` of each matrix describes column i on the rows where j is set too.
     """
-    moments = None
-    for present, block in _complete_blocks(batches):
-        if moments is None:
-            moments = np.zeros((4, len(present), len(present)))
-        n, mean, squares, products = moments
-        pairs = np.ix_(present, present)
-        offsets = block - block[0]
-        centre = offsets.mean(axis=0)
-        offsets -= centre
-        inner = offsets.T @ offsets
-        step, share = (block[0] + centre)[:, None] - mean[pairs], len(block) / (n[pairs] + len(block))
-        squares[pairs] += inner.diagonal()[:, None] + step * step * n[pairs] * share
-        products[pairs] += inner + step * step.T * n[pairs] * share
-        mean[pairs] += step * share
-        n[pairs] += len(block)
-    if moments is not None:
-        n, mean, squares, products = moments
-        seen = np.flatnonzero(n)
-        matrices = (n, mean, mean.T, squares, squares.T, products)
-        yield pa.record_batch([seen, *(matrix.ravel()[seen] for matrix in matrices)], ["pair", *_MOMENTS])
-
-
-def _complete_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of each batch, grouped by which columns they have: that mask, and the values of those columns."""
+    n = mean = squares = products = np.zeros(1)
     for batch in filter(len, batches):
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = np.isfinite(values)
-        patterns = np.packbits(present, axis=1)
-        order = np.lexsort(patterns.T)
-        for alike in np.split(order, np.flatnonzero(np.diff(patterns[order], axis=0).any(axis=1)) + 1):
-            yield present[alike[0]], values[alike][:, present[alike[0]]]
+        added, batch_mean, batch_squares, batch_products = _batch_moments(values)
+        step, share = batch_mean - mean, added / (n + added).clip(min=1)
+        squares = squares + batch_squares + step * step * n * share
+        products = products + batch_products + step * step.T * n * share
+        mean, n = mean + step * share, n + added
+    seen = np.flatnonzero(n)
+    matrices = (n, mean, mean.T, squares, squares.T, products)
+    yield pa.record_batch([seen, *(matrix.ravel()[seen] for matrix in matrices)], ["pair", *_MOMENTS])
+
+
+def _batch_moments(values: np.ndarray) -> np.ndarray:
+    """Count, mean, squares and products from four masked matrix products, whose cost no pattern of nulls changes."""
+    present = np.isfinite(values)
+    origins = np.nan_to_num(values[present.argmax(axis=0), np.arange(values.shape[1])], posinf=0, neginf=0)
+    offsets, mask = np.where(present, values - origins, 0), present.astype(float)
+    n, sums, raw_squares = mask.T @ mask, offsets.T @ mask, (offsets**2).T @ mask
+    centres = sums / n.clip(min=1)
+    squares = raw_squares - sums * centres
+    moments = np.stack([n, origins[:, None] + centres, squares, offsets.T @ offsets - sums * centres.T])
+    # A column that hardly varies on a pair's rows is measured again from one of those rows, so a constant stays one.
+    for pair in np.argwhere(squares < _CANCELLATION * raw_squares) if not present.all() else []:
+        measured = _batch_moments(values[:, pair][present[:, pair].all(axis=1)])
+        moments[:, pair, pair[::-1]] = measured[:, [0, 1], [1, 0]]
+    return moments

@@ -1,10 +1,9 @@
 """Keeping stored sums current: reloading a trailing window, and backfilling ranges in resumable chunks."""
 
 import datetime as dt
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec
@@ -16,6 +15,8 @@ from mediatally.schema import quoted
 from mediatally.session import materialize, materialize_counting
 from mediatally.sources.stored import StoredTable
 
+_FEWEST_UPDATES = 4
+
 
 def reload_window(facts: DataFrame, spec: FactSpec, run_date: dt.date, days: int, table_path: str) -> StoredTable:
     """Replace the stored sums of the days before the run date, so that late rows are picked up.
@@ -33,8 +34,9 @@ def backfill_chunks(
 ) -> StoredTable:
     """Store ``fact_rows`` and the summed measures for every chunk that the table does not have yet.
 
-    A chunk has ``chunk_start``, ``chunk_end`` and the dimensions of the facts that it covers. Chunks are finished in
-    several updates, so a stopped run loses at most one update's work.
+    A chunk has ``chunk_start``, ``chunk_end`` and the dimensions of the facts that it covers. Chunks are finished
+    oldest first, in updates of about a quarter of them or ``chunks_per_update`` if that is less. So a stopped run loses
+    at most one update's work.
     """
     table = StoredTable(chunks.sparkSession, table_path)
     if table.exists():
@@ -43,13 +45,23 @@ def backfill_chunks(
     if table.exists() and not count:
         return table
     days = materialize(_counted_days(facts, spec.keys, spec.measures.names))
-    updates = max(1, math.ceil(count / chunks_per_update))
-    for update in range(updates):
-        share = missing.where(F.pmod(F.xxhash64(*quoted(missing.columns)), F.lit(updates)) == update)
-        table.append(sum_chunks(share, days, spec.date, spec.dimensions))
+    for dates in _date_ranges(missing, min(count / _FEWEST_UPDATES, chunks_per_update)):
+        table.append(sum_chunks(missing.where(dates), days, spec.date, spec.dimensions))
     return table
 
 
+def _date_ranges(chunks: DataFrame, size: float) -> Iterator[Column]:
+    """Tests that cut the chunks, by their first day, into runs of about this size. The calendar bounds the counts."""
+    start = F.col("chunk_start")
+    later, gathered = F.lit(True), 0
+    for day, count in sorted(chunks.where(start.isNotNull()).groupBy(start).count().collect())[:-1]:
+        gathered += count
+        if gathered >= size:
+            yield later & (start <= day)
+            later, gathered = start > day, 0
+    yield later | start.isNull()
+
+
 def _counted_days(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     days = facts.where(all_set(keys)).groupBy(*quoted(keys))
     return days.agg(F.count("*").alias("fact_rows"), *sums(facts, measures))

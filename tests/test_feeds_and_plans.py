@@ -99,12 +99,12 @@ def test_a_stopped_backfill_computes_only_the_missing_chunks(spark, tmp_path):
 
     def backfill(clicks):
         delivered = facts(spark, *((day, key, clicks) for day in range(1, 11) for key in ("k", None)))
-        return rows_of(backfill_chunks(chunks, delivered, SPEC, str(tmp_path), chunks_per_update=10).read())
+        return rows_of(backfill_chunks(chunks, delivered, SPEC, str(tmp_path)).read())
 
     with stop_before_update(2), pytest.raises(InterruptedError):
         backfill(1)
     finished = {row[:3] for row in rows_of(StoredTable(spark, str(tmp_path)).read())}
-    assert 0 < len(finished) < 20
+    assert {start for _, start, _ in finished} == {january(1), january(3), january(5)}
     delivered = {chunk: chunk[0] == "k" and chunk[2] <= january(10) for chunk in rows_of(chunks)}
     expected = [(*chunk, 2 * ran, 2 * ran * (1 if chunk in finished else 100)) for chunk, ran in delivered.items()]
     assert_same_rows(backfill(100), expected)

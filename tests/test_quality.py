@@ -183,6 +183,21 @@ def test_a_constant_that_binary_cannot_hold_has_no_correlation(spark):
     assert rows_of(defined) == [("id", "id", 1_001, 1.0)]
 
 
+def test_scattered_nulls_and_columns_that_hardly_vary_on_a_pair(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    scattered = (f"IF(hash(id, {at}) % 3 = 0, NULL, sin(id) + cos(id * {at})) AS c{at}" for at in range(1, 8))
+    rows = spark.range(0, 3_000, numPartitions=3).selectExpr(
+        "IF(id % 2 = 1, id, NULL) AS odd",
+        "IF(id % 2 = 1, 0.1D, id) AS flat",
+        "IF(id % 2 = 1, 1e12 + id, 0) AS far",
+        *scattered,
+    )
+    found = correlation_matrix(rows, rows.columns, decimals=9).toPandas()
+    matrix = found.pivot(index="column_x", columns="column_y", values="correlation")
+    assert np.isnan(matrix.loc["odd", "flat"]) and matrix.loc["odd", "far"] == pytest.approx(1)
+    np.testing.assert_allclose(matrix, rows.toPandas().corr().loc[matrix.index, matrix.columns], atol=1e-6)
+
+
 def test_samples_treat_copies_as_separate_rows_in_any_order(spark):
     rows = spark.range(9_003).selectExpr("IF(id < 3, NULL, 'big') AS kind", "IF(id % 3 = 0, 0, id) AS value")
     sample = rows_of(profiling.sample_groups(rows, "kind", 900, seed=4))
