@@ -29,6 +29,8 @@ WEIGHT_LISTS = {
 }
 _CHANNEL_RATES = ("cpc", "ctr", "engagement_rate", "vcr")
 _COUNTRY_WEEK = ("plan_id", "country.label", "week")
+_INNER = ("channel", "category", "market", "product")
+_CELL_BYTES = 64
 _SCHEDULED = "start_date IS NOT NULL AND weeks >= 1"
 
 
@@ -63,21 +65,20 @@ def dimension_grid(plans: DataFrame, dimensions: Sequence[str] = tuple(WEIGHT_LI
     """Every combination of a plan's members of the dimensions, with each member's share and their product."""
     first, *others = dimensions
     outer = _members(_normalised(plans), [first])
-    cells = _members(deal_out(outer, "plan_id", f"{first}.label"), others)
+    cells = _members(_deal_grid(outer, ["plan_id", f"{first}.label"], map(WEIGHT_LISTS.get, others)), others)
     shares = [f"{name}.share AS {name}_share" for name in dimensions]
     return cells.selectExpr("plan_id", *_labels(dimensions), *shares, f"{_share_of(dimensions)} AS cell_share")
 
 
 def allocate_budget(plans: DataFrame) -> DataFrame:
     """Spread each budget evenly over its weeks and by share over its grid; the rows add up to the total."""
-    inner = ["channel", "category", "market", "product"]
     country_weeks = expand_weeks(_members(_normalised(_budgeted(plans)), ["country"]))
     country_weeks = country_weeks.withColumn("country_week_spend", F.expr("total_spend * country.share / weeks"))
-    return _members(deal_out(country_weeks, *_COUNTRY_WEEK), inner).selectExpr(
+    return _members(_deal_grid(country_weeks, _COUNTRY_WEEK, map(WEIGHT_LISTS.get, _INNER)), _INNER).selectExpr(
         "plan_id",
         *_labels(WEIGHT_LISTS),
         "week", "week_date", "country_week_spend",
-        f"country_week_spend * {_share_of(inner)} AS spend",
+        f"country_week_spend * {_share_of(_INNER)} AS spend",
     )
 
 
@@ -110,17 +111,21 @@ def planned_funnel(plans: DataFrame, conversion_rate: float = 0.03) -> DataFrame
     return derive_funnel(cells, conversion_rate)
 
 
+def varied_funnel(plans: DataFrame, variation: Variation) -> DataFrame:
+    """Like ``planned_funnel``, but with varied rates, one drawn conversion rate and a varied share of market."""
+    dimensions = ["country", "channel"]
+    cells = _members(_normalised(_budgeted(plans)), dimensions).selectExpr(
+        "*", f"total_spend * {_share_of(dimensions)} AS spend", "xxhash64(plan_id, country.label) AS _cell"
+    )
+    return _vary_rates(cells, ["plan_id", *_labels(dimensions)], variation)
+
+
 def varied_plan(plans: DataFrame, variation: Variation) -> DataFrame:
     """The full weekly grid with varied phasing, channel mix and rates. Each plan's spend still adds up to its total."""
     cells = _vary_channel_mix(_members(_phase_weeks(plans, variation), ["category", "market", "product"]), variation)
-    rates = {**{rate: f"channel.{rate}" for rate in _CHANNEL_RATES}, "roas": "roas", "som": "som"}
-    row = ["_cell", F.col("channel.label")]
-    rated = cells.select(
-        *map(F.expr, ["plan_id", *_labels(WEIGHT_LISTS), "week", "week_date"]),
-        F.expr(f"_week_spend * {_share_of(['category', 'market', 'product'])} * _channel_share AS spend"),
-        *(jitter(F.col(rate), variation.seed, name, row, variation.rates).alias(name) for name, rate in rates.items()),
-    )
-    return derive_funnel(rated, uniform(variation.seed, "conversion rate", [], variation.conversion_rate)).select(
+    spend = F.expr(f"_week_spend * {_share_of(['category', 'market', 'product'])} * _channel_share")
+    labels = ["plan_id", *_labels(WEIGHT_LISTS), "week", "week_date"]
+    return _vary_rates(cells.withColumn("spend", spend), labels, variation).select(
         "plan_id", *WEIGHT_LISTS, "week", "week_date",
         "spend", "impressions", "clicks", "engagements", "conversions", "completed_views", "revenue", "som",
     )
@@ -129,7 +134,7 @@ def varied_plan(plans: DataFrame, variation: Variation) -> DataFrame:
 def score_panel(plans: DataFrame, variation: Variation) -> DataFrame:
     """Each plan's base scores for every country and week, varied and kept below 1."""
     country_weeks = expand_weeks(_members(_normalised(plans), ["country"]))
-    scores = deal_out(country_weeks, *_COUNTRY_WEEK).selectExpr(
+    scores = _deal_grid(country_weeks, _COUNTRY_WEEK, ["base_scores"]).selectExpr(
         "plan_id", "country.label AS country", "week", "week_date", "inline(base_scores)"
     )
     keys = ["plan_id", "country", "metric", "week"]
@@ -176,7 +181,7 @@ def _phase_weeks(plans: DataFrame, variation: Variation) -> DataFrame:
     countries = _members(_normalised(_budgeted(plans).where(_SCHEDULED)), ["country"])
     weeks = expand_weeks(countries.withColumn("_all_weeks", all_weeks))
     spend = F.expr("total_spend * country.share / _all_weeks") * factor(F.col("week"))
-    return deal_out(weeks.withColumn("_week_spend", spend), *_COUNTRY_WEEK)
+    return _deal_grid(weeks.withColumn("_week_spend", spend), _COUNTRY_WEEK, map(WEIGHT_LISTS.get, _INNER))
 
 
 def _vary_channel_mix(cells: DataFrame, variation: Variation) -> DataFrame:
@@ -194,6 +199,24 @@ def _vary_channel_mix(cells: DataFrame, variation: Variation) -> DataFrame:
     )
 
 
+def _deal_grid(rows: DataFrame, keys: Sequence[str], lists: Iterable[str]) -> DataFrame:
+    """Deal rows out over as many tasks as the cells need that exploding the lists will make of them."""
+    cells = " * ".join(["1d", *(f"size({name})" for name in lists)])
+    return deal_out(rows, *keys, size=(rows.selectExpr(f"sum({cells})").first()[0] or 0) * _CELL_BYTES)
+
+
+def _vary_rates(cells: DataFrame, labels: Sequence[str], variation: Variation) -> DataFrame:
+    """The labels, ``spend`` and what it buys, with every rate varied on its own for each ``_cell`` and channel."""
+    rates = {**{rate: f"channel.{rate}" for rate in _CHANNEL_RATES}, "roas": "roas", "som": "som"}
+    row = ["_cell", F.col("channel.label")]
+    rated = cells.select(
+        *map(F.expr, labels),
+        "spend",
+        *(jitter(F.col(rate), variation.seed, name, row, variation.rates).alias(name) for name, rate in rates.items()),
+    )
+    return derive_funnel(rated, uniform(variation.seed, "conversion rate", [], variation.conversion_rate))
+
+
 def _budgeted(plans: DataFrame) -> DataFrame:
     return plans.where("total_spend IS NOT NULL")
 

@@ -60,6 +60,11 @@ def derive_plan_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.planned_funnel(_plans(spark, folder))
 
 
+def varied_plan_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """What each plan's spend might buy per country and channel, with each rate and the share of market varied."""
+    return allocation.varied_funnel(_plans(spark, folder), allocation.Variation(SEED))
+
+
 def plan_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned campaign's budget against its actual spend, week by week."""
     return allocation.pacing(_plans(spark, folder), ad_facts(spark, folder))

@@ -14,7 +14,7 @@ from mediatally.operators.campaign import provenance
 from mediatally.operators.changes import row_changes
 from mediatally.operators.feeds import conform
 from mediatally.operators.freshness import days_behind
-from mediatally.operators.joins import full_outer_join
+from mediatally.operators.joins import full_outer_join, join_null_safe
 from mediatally.operators.ranking import listed_order, number_rows, top_rows
 from mediatally.operators.records import flatten_structs
 from mediatally.operators.rows import DateWindow, all_set, stack
@@ -86,17 +86,17 @@ def split_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_full_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plan beside its campaign's spend, with plans that never ran and campaigns that were never planned."""
-    plans = read_table(spark, folder, "media_plans").select("campaign_id", "plan_id", "total_spend")
-    spend = aggregate.sum_by(ad_facts(spark, folder), ["campaign_id"], ["net_spend"])
-    return full_outer_join(*materialize_all(plans, spend), ["campaign_id"])
+    """Each market's spend per platform beside its sessions. Rows without a market meet as the unassigned one."""
+    spend = aggregate.sum_by(read_table(spark, folder, "ad_performance"), ["market", "platform"], ["mediabudget"])
+    visits = read_table(spark, folder, "web_analytics").withColumnRenamed("country_short", "market")
+    return full_outer_join(*materialize_all(spend, aggregate.sum_by(visits, ["market"], ["sessions"])), ["market"])
 
 
 def join_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """For each market code, whether it occurs in the ad performance, the web analytics or both."""
     ads = read_table(spark, folder, "ad_performance").selectExpr("market", "true AS has_ad").distinct()
     visits = read_table(spark, folder, "web_analytics").selectExpr("country_short AS market", "true AS has_visits")
-    joined = ads.join(visits.distinct(), "market", "full")
+    joined = join_null_safe(ads, visits.distinct(), ["market"], "full")
     return joined.select("market", provenance(F.col("has_ad"), F.col("has_visits")).alias("source"))
 
 

@@ -45,18 +45,17 @@ DISTINCT_VISITS = "SELECT DISTINCT * FROM web_analytics"
 VIDEO_SPLIT = """
 SELECT IF(video_views > 0, 'video', 'other') AS side, source, count(*) AS count FROM ad_facts GROUP BY ALL"""
 
-PLANS_BESIDE_SPEND = """
-SELECT coalesce(plans.campaign_id, spend.campaign_id) AS campaign_id, plan_id, total_spend, net_spend
-FROM media_plans AS plans
-FULL JOIN (SELECT campaign_id, sum(net_spend) AS net_spend FROM ad_facts GROUP BY ALL) AS spend
-    ON plans.campaign_id IS NOT DISTINCT FROM spend.campaign_id"""
+SPEND_BESIDE_SESSIONS = """
+SELECT coalesce(market, country_short) AS market, platform, mediabudget, sessions
+FROM (SELECT market, platform, sum(mediabudget) AS mediabudget FROM ad_performance GROUP BY ALL)
+FULL JOIN (SELECT country_short, sum(sessions)::BIGINT AS sessions FROM web_analytics GROUP BY ALL)
+    ON market IS NOT DISTINCT FROM country_short"""
 
 MARKET_PROVENANCE = """
-SELECT market, IF(market IN (SELECT country_short FROM web_analytics), 'Combined', 'Performance Only') AS source
-FROM ad_performance
-UNION
-SELECT country_short, IF(country_short IN (SELECT market FROM ad_performance), 'Combined', 'GA Only')
-FROM web_analytics"""
+SELECT market, IF(count(*) = 2, 'Combined', min(side)) AS source
+FROM (SELECT market, 'Performance Only' AS side FROM ad_performance
+    UNION SELECT country_short, 'GA Only' FROM web_analytics)
+GROUP BY market"""
 
 FACTS_WITH_CAMPAIGN_SPEND = """
 SELECT report_date, campaign_name, net_spend, sum(net_spend) OVER (PARTITION BY campaign_name) AS campaign_spend

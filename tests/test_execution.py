@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from mediatally.queries import budget, channels, extracts, quality, table_steps
-from mediatally.session import materialize, shared_folder
+from mediatally.queries import budget, campaign, channels, extracts, quality, table_steps
+from mediatally.session import deal_out, materialize, shared_folder, spread
+from mediatally.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -25,6 +26,7 @@ def small_tables(data_root, settings):
         (quality.interval_sums, 1),
         (quality.level_kpis, 2),
         (quality.forecast_expected_delivery, 2),
+        (campaign.clean_ad_performance, 1),
         (channels.conform_feeds, 0),
         (budget.build_plan_table, 1),
         (budget.plan_pacing, 2),
@@ -57,6 +59,17 @@ def test_top_rows_are_cut_before_each_shuffle(spark, small_tables):
     assert len(re.findall(r"WindowGroupLimit .* 5, Partial", plan_of(table_steps.latest_k(spark, small_tables)))) == 2
 
 
+def test_task_counts_follow_the_data(spark, data_root, settings):
+    def tasks(rows):
+        return int(re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(rows))[1])
+
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    small, large = (str(data_root / name) for name in ("sf0.01", "sf0.1"))
+    assert tasks(budget.build_plan_table(spark, large)) > 3 * tasks(budget.build_plan_table(spark, small))
+    few, many = (read_table(spark, folder, "ad_facts") for folder in (small, large))
+    assert tasks(deal_out(many, "source")) > 3 * tasks(deal_out(few, "source")) and spread(many, "source") is many
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
