@@ -15,7 +15,7 @@ from mediatally.facts import FactSpec, Levels, Measures, deepest_level, level_di
 from mediatally.functions.dates import flag_recent
 from mediatally.functions.media import KPIS, broken_funnel_rules, has_nonnegative_total, media_kpis
 from mediatally.operators.aggregate import daily_sums, sum_by, summarize_columns, unpivot_structs
-from mediatally.operators.ranking import listed_order
+from mediatally.operators.ranking import Order, listed_order
 from mediatally.operators.rows import all_set
 from mediatally.schema import cast_columns, column, quoted
 
@@ -113,11 +113,15 @@ def score_buckets(
     return scored.select("breakdown", recent, *quoted(point), *SCORE_COLUMNS)
 
 
+def report_order(measures: Measures, levels: Levels) -> Order:
+    """Sort keys for scored buckets: level, bucket length and metric as these are listed, and newest first."""
+    level, metric = listed_order("breakdown", list(levels)), listed_order("value_name", [*measures.names, *KPIS])
+    return [level, "date_interval", metric, F.desc("max_date")]
+
+
 def in_report_order(scored: DataFrame, measures: Measures, levels: Levels) -> DataFrame:
-    """Sort scored buckets by level, bucket length and metric as these are listed, and newest first."""
-    metrics = [*measures.names, *KPIS]
-    order = [listed_order("breakdown", list(levels)), "date_interval", listed_order("value_name", metrics)]
-    return scored.orderBy(*order, F.desc("max_date"))
+    """Sort scored buckets by ``report_order``."""
+    return scored.orderBy(*report_order(measures, levels))
 
 
 def outliers(scored: DataFrame) -> DataFrame:

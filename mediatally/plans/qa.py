@@ -16,11 +16,13 @@ from mediatally.operators.freshness import check_freshness
 from mediatally.operators.levels import bucket_sums
 from mediatally.operators.periods import period_change
 from mediatally.operators.profiling import NULL_LABEL, frequency_profile
+from mediatally.operators.ranking import Order
 from mediatally.operators.rows import split_rows, stack
 from mediatally.schema import SchemaError, column, quoted
 from mediatally.session import materialize, run_together
 from mediatally.sources.facts import FactSource
 from mediatally.sources.reports import Report
+from mediatally.sources.spreadsheets import require_formats
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,10 @@ class QaProfile:
     """Lengths of periods to compare with the period before."""
     export_extract: Literal["inside", "beside"] | None = None
     """Where to write the summed input as the table ``raw``: in the report, or in a second one with its time stamp."""
+    sort_extract: bool = False
+    """Whether the exported extract is ordered by its dimensions and then by date, at the cost of a shuffle."""
+    spreadsheets: Sequence[str] = ()
+    """The formats, ``xlsx`` or ``csv``, in which the report's tables are delivered beside Parquet."""
     template: str | None = None
     """The folder of an earlier report from which the ``template_tables`` are carried over."""
     template_tables: Sequence[str] = ()
@@ -57,6 +63,7 @@ class QaProfile:
             raise ValueError(f"profile {self.name} has no levels to compare periods at")
         if self.export_extract not in ("inside", "beside", None):
             raise ValueError(f"the extract can be exported 'inside' or 'beside', not {self.export_extract!r}")
+        require_formats(self.spreadsheets)
         if self.week_ends_on not in WEEKDAYS:
             raise ValueError(f"the week must end on one of {WEEKDAYS}, not {self.week_ends_on!r}")
 
@@ -78,7 +85,7 @@ def run_qa(
         report.write("set_aside", extract.set_aside)
     if template:
         report.carry_over(template, profile.template_tables)
-    return report.finish()
+    return report.export(profile.spreadsheets, _row_orders(profile)).finish()
 
 
 def quarantine_rows(facts: DataFrame, measures: Measures, output_folder: str) -> Report:
@@ -89,10 +96,28 @@ def quarantine_rows(facts: DataFrame, measures: Measures, output_folder: str) ->
     return report.write_all({"valid": valid.drop("validation"), "quarantine": invalid}).finish()
 
 
+def _row_orders(profile: QaProfile) -> dict[str, Order]:
+    """The order in which a reader expects each table that has one."""
+    spec, newest = profile.facts, [F.desc("max_date")]
+    orders = {"freshness": newest, "invalid_rows": newest, "frequencies": ["variable_name", "position"]}
+    if profile.levels:
+        orders["outliers"] = variation.report_order(spec.measures, profile.levels)
+    if profile.sort_scores:
+        for name, dimensions in profile.levels.items():
+            orders[f"scores_{name}"] = variation.report_order(spec.measures, {name: dimensions})
+    if profile.sort_extract:
+        orders["raw"] = [column(name).asc_nulls_last() for name in (*spec.dimensions, spec.date)]
+    return orders
+
+
 def _store_extract(report: Report, facts: DataFrame, profile: QaProfile) -> DataFrame:
     """Store the extract once, so that all checks read the same rows and the source is not asked again."""
+    if profile.export_extract and profile.sort_extract:
+        # Sorting reads its input twice, so the source is asked before.
+        facts = materialize(facts).orderBy(*_row_orders(profile)["raw"])
     if profile.export_extract == "beside":
-        return Report(report.spark, f"{report.path}_raw").write_all({"raw": facts}).finish().read("raw")
+        beside = Report(report.spark, f"{report.path}_raw").write_all({"raw": facts})
+        return beside.export(profile.spreadsheets, _row_orders(profile)).finish().read("raw")
     return report.write("raw", facts) if profile.export_extract else materialize(facts)
 
 
@@ -109,7 +134,7 @@ class _Checks:
         profile, measures, levels = self.profile, self.profile.facts.measures, self.profile.levels
         if not levels:
             return
-        buckets = materialize(bucket_sums(self.facts, profile.facts, levels, profile.bucket_days))
+        buckets = materialize(bucket_sums(self.facts, profile.facts, levels, profile.bucket_days), ["breakdown"])
         scores = {f"scores_{name}": self._scores(buckets, {name: dimensions}) for name, dimensions in levels.items()}
         invalid = variation.invalid_finest_buckets(
             buckets, measures, levels, min(profile.bucket_days), self.run_date, profile.scoring.recent_days

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mediatally.operators import campaign
 from mediatally.plans.campaign import blend_tables, blend_workbooks, report_country_errors
+from mediatally.plans.delivery import read_back_totals
 from mediatally.plans.intake import land_files
 from mediatally.queries.agency import dictionaries, mailed_files
 from mediatally.session import materialize_all, work_folder
@@ -30,6 +31,15 @@ def blend_campaign(spark: SparkSession, folder: str) -> DataFrame:
     return campaign.blend(*materialize_all(*_clean_tables(spark, folder)))
 
 
+def export_report_spreadsheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the blend and both clean tables as workbooks and CSV; returns each column's totals as read back."""
+    ads, visits = materialize_all(*_clean_tables(spark, folder))
+    blended = campaign.blend(ads, visits)
+    sheets = {"Final Merged Data": blended, "Performance Data (Clean)": ads, "GA Data (Clean)": visits}
+    report = Report.start(spark, work_folder(spark, "campaign"), "campaign").write_all(sheets)
+    return read_back_totals(report.export(rows_per_workbook=5_000).finish())
+
+
 def clean_web_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The clean site visits. Rows with unreadable dates are stored apart."""
     raw = read_table(spark, folder, "web_analytics")

@@ -1,15 +1,17 @@
 """Reports: named tables that belong together, in one time-stamped folder."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediatally.operators.ranking import Order
 from mediatally.operators.rows import stack
 from mediatally.session import run_together
+from mediatally.sources.spreadsheets import FORMATS, ROWS_PER_WORKBOOK, write_spreadsheets
 from mediatally.sources.storage import Folder
 
 _CONTENTS = "_contents.json"
@@ -51,7 +53,7 @@ class Report:
 
     def write(self, name: str, rows: DataFrame, origin: str = "fresh") -> DataFrame:
         """Write one table and return it as stored, so that later steps do not compute it again."""
-        if not name or name[0] in "._" or "/" in name or "\\" in name:
+        if not name or name[0] in "._" or name in FORMATS or "/" in name or "\\" in name:
             raise ValueError(f"{name!r} cannot name a table")
         path = f"{self.path}/{name}"
         rows.write.parquet(path)
@@ -77,6 +79,17 @@ class Report:
             self._tables[name] = self.spark.read.parquet(f"{self.path}/{name}")
         return self._tables[name]
 
+    def export(
+        self,
+        formats: Sequence[str] = FORMATS,
+        order: Mapping[str, Order] | None = None,
+        rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    ) -> "Report":
+        """Write all tables so far for spreadsheet users too, below the report's folders ``xlsx`` and ``csv``."""
+        tables = {name: self.read(name) for name in self.origins}
+        write_spreadsheets(tables, self.path, formats, order, rows_per_workbook)
+        return self
+
     def finish(self) -> "Report":
         """Mark the report as complete."""
         self._folder.publish_json(_CONTENTS, self.origins)
