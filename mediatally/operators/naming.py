@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.functions.files import extension, safe_name, stem, with_suffix
+from mediatally.functions.files import extension, safe_name, stem, storage_path, with_suffix
 from mediatally.operators.joins import splittable
 from mediatally.operators.ranking import number_rows, running_total
-from mediatally.operators.rows import stack
+from mediatally.operators.rows import split_rows, stack
 from mediatally.schema import column, quote, quoted
 
 _NUMBER_SUFFIX = r"_([1-9][0-9]*+)\z"
+_RENAMED = "_renamed"
+# Common file systems allow 255 bytes in a name and 4,096 in a path, of which some are left for the output folder.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 3_500
 
 
 def number_clashing_names(files: DataFrame, file_id: str, name: str) -> DataFrame:
@@ -45,6 +48,36 @@ def key_clashing_names(files: DataFrame, keys: Sequence[str], name: str, target:
     return files.join(splittable(firsts), name).select(*quoted(files.columns), unique.alias(target))
 
 
+def tree_paths(files: DataFrame, file_id: str, root: str, folder: str, name: str) -> DataFrame:
+    """Each file's id with a unique ``saved_path``: its root, its folder path unless that is empty, and its name.
+
+    A file goes below ``_renamed`` instead if it has no name, if no file system could hold its path or the path would
+    leave its tree, if a folder needs that path, or if a file with a smaller id has it.
+    """
+    below = F.when(column(folder) != "", F.concat(F.lit("/"), column(folder))).otherwise("")
+    path, steps = F.col("_path"), F.split("_path", "/")
+    is_usable = (
+        F.forall(steps, lambda step: ~step.isin("", ".", "..") & (F.octet_length(step) <= _MAX_NAME_BYTES))
+        & ~path.rlike(rf"[\\\x00]|^{_RENAMED}/")
+        & (F.octet_length(path) <= _MAX_PATH_BYTES)
+    )
+    wished = files.select(
+        quote(file_id),
+        F.concat(column(root), below, F.lit("/"), column(name)).alias("_path"),
+        F.concat(F.lit(f"{_RENAMED}/"), storage_path(file_id, name)).alias("saved_path"),
+    )
+    usable, unusable = split_rows(wished, is_usable)
+    parents = usable.select(F.slice(steps, 1, F.size(steps) - 1).alias("_steps")).distinct()
+    ancestors = F.transform("_steps", lambda _, at: F.array_join(F.slice("_steps", 1, at + 1), "/"))
+    folders = parents.select(F.explode(ancestors).alias("_path"))
+    # A folder claims its path without an id.
+    claims = stack([usable, folders]).groupBy("_path")
+    owners = claims.agg(F.when(F.count("*") == F.count(column(file_id)), F.min(column(file_id))).alias("_owner"))
+    granted = F.when(column(file_id) == F.col("_owner"), path).otherwise(F.col("saved_path"))
+    placed = usable.join(splittable(owners), "_path").withColumn("saved_path", granted)
+    return stack([placed, unusable]).select(quote(file_id), "saved_path")
+
+
 def _taken_numbers(named: DataFrame) -> DataFrame:
     """For names such as ``a_2.csv``: the ``safe_name`` whose copies could get it (``a.csv``), and the number."""
     base = stem("safe_name")

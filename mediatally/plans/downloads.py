@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.functions.files import storage_path
-from mediatally.sources.downloads import Fetch, download_files, fetch_url
+from mediatally.functions.files import FOLDER_DIGITS, fanned_out, storage_path
+from mediatally.sources.downloads import LiveWeb, Web
 from mediatally.sources.stored import store
 
 
 def download_links_and_images(
-    links: DataFrame, images: DataFrame, output_folder: str, fetch: Fetch = fetch_url, connections: int | None = None
+    links: DataFrame, images: DataFrame, output_folder: str, web: Web = LiveWeb(), folder_digits: int = FOLDER_DIGITS
 ) -> DataFrame:
     """Save the files of ``shared_link_files`` below ``shared`` and the remote ones of ``name_images`` below ``images``.
 
     A file that several links lead to is fetched once per version. Returns the stored ``download_log``.
     """
     version = F.concat_ws("@", "item_id", "last_modified")
-    path = F.concat(F.lit("shared/"), storage_path(version, F.coalesce("stamped_name", "file_name")))
+    path = F.concat(F.lit("shared/"), storage_path(version, F.coalesce("stamped_name", "file_name"), folder_digits))
     files = links.where("download_url IS NOT NULL")
     shared = files.groupBy(path.alias("saved_path")).agg(F.min("download_url").alias("url"))
-    remote = images.where("status = 'remote'").selectExpr("'images/' || file_name", "image_url")
-    log = download_files(shared.union(remote), output_folder, fetch=fetch, connections=connections)
-    return store(log, f"{output_folder}/download_log")
+    image_path = F.concat(F.lit("images/"), fanned_out("file_name", folder_digits))
+    remote = images.where("status = 'remote'").select(image_path, "image_url")
+    return store(web.download(shared.union(remote), output_folder), f"{output_folder}/download_log")

@@ -1,14 +1,25 @@
 """Drives, items and links, from the stored answers of a drive API."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mediatally.functions.dates import utc_literal
 from mediatally.operators import drive
+from mediatally.operators.mail import MessageSearch, search_messages
 from mediatally.operators.records import flatten_json, wide_fields
 from mediatally.plans import drive as jobs
-from mediatally.queries.agency import DIRECT_LINK_PREFIX
-from mediatally.session import materialize, spread, work_folder
+from mediatally.plans.downloads import download_links_and_images
+from mediatally.plans.gallery import name_images
+from mediatally.plans.mirror import DriveMirror
+from mediatally.queries.agency import DIRECT_LINK_PREFIX, RESULT_CARDS
+from mediatally.session import materialize, materialize_all, spread, work_folder
+from mediatally.sources.downloads import RecordedWeb
 from mediatally.sources.tables import read_table
 
+FIRST_MIRROR_RUN = dt.datetime(2025, 1, 26)
+
 
 def list_drives(spark: SparkSession, folder: str) -> DataFrame:
     """Every drive with its owner and quota."""
@@ -27,10 +38,10 @@ def drive_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_folder_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie in shared folders themselves, with their paths from the nearest shared folder."""
+    """The files that lie in or below each shared folder, without following shortcuts, with their paths from it."""
     parsed = jobs.parse_once(_responses(spark, folder))
     tops = drive.list_shares(parsed).where("download_url IS NULL").select("item_id").distinct()
-    return drive.file_inventory(drive.list_items(parsed), tops)
+    return drive.file_inventory(*materialize_all(drive.list_items(parsed), tops))
 
 
 def shared_folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +64,36 @@ def resolve_item_links(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.drop("source_url")
 
 
+def mailed_link_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drive file that a link in an inbox leads to, linked folders opened, with details of mail and file."""
+    search = MessageSearch(fields=["has_attachments", "subject", "body_content"])
+    file_fields = ["file_name", "created", "created_by", "size"]
+    messages, folders, attachments = (
+        read_table(spark, folder, f"mail_{name}") for name in ("messages", "folders", "attachments")
+    )
+    tables = search_messages(messages, folders, search), attachments, _responses(spark, folder)
+    report = jobs.catalogue_links(*tables, DIRECT_LINK_PREFIX, work_folder(spark, "drive"), file_fields)
+    keys = ["attachment_id", "file_id", "mailbox", "message_id"]
+    return report.read("catalog").select(*keys, *search.fields, *file_fields)
+
+
+def download_linked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the files behind mailed shared links and remote card images, from stored web answers; returns the log."""
+    shares = drive.list_shares(drive.parse_responses(_responses(spark, folder)))
+    links = drive.shared_link_files(read_table(spark, folder, "mail_attachments"), shares)
+    images = name_images(read_table(spark, folder, "gallery_pages"), ["page_id"], RESULT_CARDS)
+    return download_links_and_images(links, images, work_folder(spark, "downloads"), _web(spark, folder))
+
+
+def mirror_drive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirror all drives as they were a few days ago and then as they are now; returns what the second run did."""
+    parsed, web = jobs.parse_once(_responses(spark, folder)), _web(spark, folder)
+    mirror = DriveMirror(spark, work_folder(spark, "mirror"))
+    earlier = parsed.where(F.col("fetched_at") < utc_literal(FIRST_MIRROR_RUN))
+    mirror.update(drive.file_inventory(drive.list_items(earlier)), web)
+    return mirror.update(drive.file_inventory(drive.list_items(parsed)), web)
+
+
 def flatten_api_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every record, whatever its shape; a wide table is written beside it."""
     return jobs.flatten_responses(_responses(spark, folder), work_folder(spark, "drive")).read("long")
@@ -66,3 +107,7 @@ def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drive_responses")
+
+
+def _web(spark: SparkSession, folder: str) -> RecordedWeb:
+    return RecordedWeb(read_table(spark, folder, "web_responses"))

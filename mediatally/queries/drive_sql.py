@@ -50,7 +50,7 @@ def _files_below(tops: str) -> str:
         SELECT item_id AS folder, item_id AS root_id, []::VARCHAR[] AS path FROM tops
         UNION ALL
         SELECT item_id, root_id, list_append(path, coalesce(item_name, '')) FROM walk JOIN items ON parent_id = folder
-        WHERE kind = 'folder' AND item_id NOT IN (FROM tops))
+        WHERE kind = 'folder' AND item_id <> root_id)
     SELECT item_id, drive_id, root_id, coalesce(array_to_string(path, '/'), '') AS folder_path, len(path)::INT AS depth,
         item_name AS file_name, size, last_modified, download_url
     FROM walk JOIN items ON parent_id = folder WHERE kind = 'file'"""
@@ -83,3 +83,52 @@ items AS (
         record ->> '$.name' AS item_name, {_DOWNLOAD_URL} IS NOT NULL AS is_file {_ITEM_RECORDS})
 SELECT attachment_id, IF(is_direct, 'direct', 'shared') AS link_kind, share_token, items.*
 FROM asked LEFT JOIN items ON item_id = wanted AND (NOT is_direct OR drive_id = cid)"""
+
+MAILED_LINK_CATALOG = f"""
+WITH RECURSIVE items AS MATERIALIZED ({ITEMS}),
+inboxes AS (
+    FROM mail_folders WHERE parent_id IS NULL AND display_name = 'Inbox'
+    UNION SELECT child.* FROM mail_folders AS child JOIN inboxes ON child.parent_id = inboxes.folder_id),
+links AS (
+    SELECT DISTINCT attachment_id, item_id, mailbox, message_id, has_attachments, subject, body.content AS body_content
+    FROM inboxes JOIN mail_messages USING (folder_id) JOIN mail_attachments USING (message_id)
+        JOIN ({RESOLVED_LINKS}) USING (attachment_id)
+    WHERE total_item_count IS DISTINCT FROM 0
+        AND strftime(try_strptime(received_time, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = received_time),
+reached AS (
+    SELECT attachment_id, items.item_id AS file_id, kind FROM links JOIN items ON listed_id = links.item_id
+    UNION SELECT attachment_id, item_id, items.kind FROM reached JOIN items ON parent_id = file_id
+    WHERE reached.kind = 'folder')
+SELECT attachment_id, file_id, links.* EXCLUDE (attachment_id, item_id), record ->> '$.name' AS file_name,
+    record ->> '$.createdDateTime' AS created, record ->> '$.createdBy.user.displayName' AS created_by,
+    (record ->> '$.size')::BIGINT AS size
+FROM reached JOIN links USING (attachment_id) LEFT JOIN ({_ITEM_RECORDS}) ON file_id = (record ->> '$.id')
+WHERE kind = 'file'"""
+
+FETCHED_FILES = """
+WITH RECURSIVE answers AS (
+    FROM (FROM web_responses QUALIFY row_number() OVER (PARTITION BY url ORDER BY response_id) <= 5)
+    WHERE status NOT IN (408, 429, 500, 502, 503, 504)
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY response_id) = 1),
+files AS (
+    SELECT url, octet_length(from_base64(body)) AS byte_count, sha256(from_base64(body)) AS content_sha256, 0 AS hops
+    FROM answers
+    WHERE status = 200 AND regexp_full_match(body, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+    UNION ALL
+    SELECT answers.url, byte_count, content_sha256, hops + 1 FROM answers JOIN files ON location = files.url
+    WHERE status IN (301, 302, 303, 307, 308) AND hops < 10)
+SELECT url, byte_count, content_sha256 FROM files"""
+
+_EARLIER_INVENTORY = FILE_INVENTORY.replace("drive_responses", "(FROM drive_responses WHERE fetched_at < '2025-01-26')")
+
+MIRROR_ACTIONS = f"""
+WITH web AS MATERIALIZED ({FETCHED_FILES}),
+before AS (FROM ({_EARLIER_INVENTORY}) LEFT JOIN web ON url = download_url),
+after AS (FROM ({FILE_INVENTORY}) LEFT JOIN web ON url = download_url),
+judged AS (
+    SELECT item_id, CASE WHEN after.item_id IS NULL THEN 'removed'
+        WHEN before.url IS NOT NULL AND before.last_modified IS NOT DISTINCT FROM after.last_modified THEN 'kept'
+        WHEN after.url IS NULL THEN 'failed' WHEN before.url IS NULL THEN 'added' ELSE 'replaced' END AS action,
+        CASE WHEN action IN ('kept', 'failed') THEN before.url ELSE after.url END AS url
+    FROM before FULL JOIN after USING (item_id))
+SELECT item_id, action, byte_count, content_sha256 FROM judged LEFT JOIN web USING (url)"""

@@ -1,24 +1,42 @@
-"""Bulk downloads: executors fetch the URLs of a manifest and save the files to shared storage."""
+"""Bulk downloads: from the web itself, or from a table of answers that a crawler has stored."""
 
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from http.client import HTTPException
+from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mediatally.batches import expand_rows
-from mediatally.schema import quote
-from mediatally.sources.blobs import FileWriter
+from mediatally.functions.files import decode_base64
+from mediatally.operators.ranking import top_rows
+from mediatally.operators.trees import CYCLIC, locate_nodes
+from mediatally.session import deal_out
+from mediatally.sources.blobs import FileStore, save_files
 from mediatally.sources.storage import Folder
 
-Fetch = Callable[[str], bytes]
-
 _TIMEOUT_SECONDS = 60
 # Answers that mean "not now": timeout, throttling and passing server trouble.
 _TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
-_FAILURES = (OSError, HTTPException, ValueError)
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+
+
+class Web(Protocol):
+    """Where files come from. A failure fills a row's ``error`` and does not stop the job."""
+
+    def fetch_all(self, requests: DataFrame) -> DataFrame:
+        """Add the ``content`` behind each row's ``url``, or else an ``error``."""
+
+    def download(self, manifest: DataFrame, folder: str) -> DataFrame:
+        """Save each row's ``url`` under its ``saved_path``, adding ``byte_count``, ``content_sha256`` and ``error``.
+
+        The files are written when the result is computed, so store it.
+        """
 
 
 def fetch_url(url: str) -> bytes:
@@ -29,44 +47,93 @@ def fetch_url(url: str) -> bytes:
         return response.read()
 
 
-def download_files(
-    manifest: DataFrame,
-    folder: str,
-    url: str = "url",
-    path: str = "saved_path",
-    fetch: Fetch = fetch_url,
-    connections: int | None = None,
-    pauses: tuple[float, ...] = (1, 4),
-) -> DataFrame:
-    """Save each row's URL under its path, adding ``byte_count``, ``content_sha256`` and ``error``.
-
-    At most ``connections`` downloads run at once, by default one per core. Passing failures are tried again after each
-    of the ``pauses``; lasting ones fill ``error`` and do not stop the job. Files that are already there are not
-    fetched again, so a stopped job resumes. Downloads happen when the result is computed, so store it.
+@dataclass(frozen=True)
+class LiveWeb:
+    """Executors fetch each address, and try passing failures again after each of the ``pauses`` in seconds.
+
+    At most ``connections`` downloads run at once, by default one per core.
     """
-    writer = FileWriter(Folder(manifest.sparkSession, folder).create().uri)
 
-    def download(address: str | None, relative_path: str) -> Iterator[tuple]:
-        if not writer.exists(relative_path):
+    fetch: Callable[[str], bytes] = fetch_url
+    connections: int | None = None
+    pauses: tuple[float, ...] = (1, 2, 4, 8)
+
+    def fetch_all(self, requests: DataFrame) -> DataFrame:
+        """Fetch when the result is computed."""
+        added = "content binary, error string"
+        return expand_rows(self._dealt(requests), requests.columns, ["url"], lambda url: [self._get(url)], added, 8)
+
+    def download(self, manifest: DataFrame, folder: str) -> DataFrame:
+        """Files that are already there are not fetched again, so a stopped job resumes."""
+        store = FileStore(Folder(manifest.sparkSession, folder).create().uri)
+
+        def save(url: str | None, path: str) -> Iterator[tuple]:
+            content, error = (None, None) if store.exists(path) else self._get(url)
+            if content is not None:
+                store.write(path, content)
+            yield (None, None, error) if error else (*store.describe(path), None)
+
+        added = "byte_count bigint, content_sha256 string, error string"
+        return expand_rows(self._dealt(manifest), manifest.columns, ["url", "saved_path"], save, added)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.connections or rows.sparkSession.sparkContext.defaultParallelism)
+
+    def _get(self, url: str | None) -> tuple[bytes | None, str | None]:
+        for pause in (*self.pauses, None):
             try:
-                content = _fetch_patiently(fetch, address or "", pauses)
-            except _FAILURES as failure:
-                yield None, None, f"{type(failure).__name__}: {failure}"
-                return
-            writer.write(relative_path, content)
-        yield *writer.describe(relative_path), None
-
-    dealt = manifest.repartition(connections or manifest.sparkSession.sparkContext.defaultParallelism, quote(path))
-    added = "byte_count bigint, content_sha256 string, error string"
-    return expand_rows(dealt, manifest.columns, [url, path], download, added)
-
-
-def _fetch_patiently(fetch: Fetch, url: str, pauses: tuple[float, ...]) -> bytes:
-    for pause in pauses:
-        try:
-            return fetch(url)
-        except (OSError, HTTPException) as failure:
-            if isinstance(failure, urllib.error.HTTPError) and failure.code not in _TRANSIENT_STATUSES:
-                raise
-            time.sleep(pause)
-    return fetch(url)
+                return self.fetch(url or ""), None
+            except (OSError, HTTPException, ValueError) as failure:
+                refused = isinstance(failure, urllib.error.HTTPError) and failure.code not in _TRANSIENT_STATUSES
+                if pause is None or refused or isinstance(failure, ValueError):
+                    return None, f"{type(failure).__name__}: {failure}"
+                time.sleep(pause)
+
+
+@dataclass(frozen=True)
+class RecordedWeb:
+    """Stored answers: ``response_id``, ``url``, ``status``, ``location`` and a base64 ``body``.
+
+    An address gives its answers in the order of their ids. Broken connections and passing failures are tried again, up
+    to ``attempts`` times in all, and up to ``redirects`` redirects are followed. Only status 200 with a valid body is a
+    file. Chains are resolved on the narrow columns, by doubling, and only the wanted bodies are decoded.
+    """
+
+    responses: DataFrame
+    attempts: int = 5
+    redirects: int = 10
+
+    def fetch_all(self, requests: DataFrame) -> DataFrame:
+        """Join each request to the answer in which it ends."""
+        answers = self.responses.selectExpr("response_id", "status", "body")
+        ended = requests.join(self._endings, "url", "left").join(answers, "response_id", "left")
+        error = (
+            F.when(F.col("_too_far"), "too many redirects")
+            .when(F.col("response_id").isNull(), "no answer")
+            .when(F.col("status").isNull(), "connection broken")
+            .when(F.col("status") != 200, F.concat(F.lit("HTTP "), "status"))
+            .when(F.col("content").isNull(), "damaged body")
+        )
+        judged = ended.withColumn("content", decode_base64("body")).withColumn("error", error)
+        return judged.select(*requests.columns, F.expr("IF(error IS NULL, content, NULL) AS content"), "error")
+
+    def download(self, manifest: DataFrame, folder: str) -> DataFrame:
+        """A rerun writes the same files again."""
+        saved = save_files(deal_out(self.fetch_all(manifest), "saved_path"), folder)
+        return saved.select(*manifest.columns, "byte_count", "content_sha256", "error")
+
+    @cached_property
+    def _endings(self) -> DataFrame:
+        """For each answering ``url``, the ``response_id`` in which it ends, and whether that is ``_too_far`` away."""
+        tried = top_rows(self.responses.drop("body"), ["url"], ["response_id"], self.attempts)
+        is_final = F.col("status").isNotNull() & ~F.col("status").isin(*_TRANSIENT_STATUSES)
+        # The first final answer counts, or else the last attempt.
+        precedence = F.when(is_final, F.col("position")).otherwise(2 * self.attempts + 1 - F.col("position"))
+        leads_to = F.when(F.col("status").isin(*_REDIRECT_STATUSES), F.col("location"))
+        settled = tried.groupBy("url").agg(
+            F.min_by("response_id", precedence).alias("response_id"), F.min_by(leads_to, precedence).alias("leads_to")
+        )
+        chains = locate_nodes(settled, "url", "leads_to")
+        ends = chains.where("leads_to IS NULL").selectExpr("url AS root_id", "response_id")
+        too_far = (F.col("status") == CYCLIC) | (F.col("depth") > self.redirects)
+        return chains.select("url", "root_id", too_far.alias("_too_far")).join(ends, "root_id", "left").drop("root_id")

@@ -105,6 +105,7 @@ STATEMENTS = {
     drive.drive_file_inventory: drive_sql.FILE_INVENTORY,
     drive.shared_folder_paths: drive_sql.SHARED_FOLDER_PATHS,
     drive.shared_link_manifest: drive_sql.LINK_MANIFEST,
+    drive.mailed_link_catalog: drive_sql.MAILED_LINK_CATALOG,
     drive.resolve_item_links: drive_sql.RESOLVED_LINKS,
     streams.stream_daily_facts: streams_sql.DAILY_TOTALS,
     streams.stream_freshness_monitor: streams_sql.SOURCE_STATUS,
@@ -132,7 +133,7 @@ STATEMENTS = {
     table_steps.drop_null_rows: table_steps_sql.VISITS_WITHOUT_NULLS,
     table_steps.distinct_rows: table_steps_sql.DISTINCT_VISITS,
     table_steps.split_rows: table_steps_sql.VIDEO_SPLIT,
-    table_steps.join_full_outer: table_steps_sql.PLANS_BESIDE_SPEND,
+    table_steps.join_full_outer: table_steps_sql.SPEND_BESIDE_SESSIONS,
     table_steps.join_provenance: table_steps_sql.MARKET_PROVENANCE,
     table_steps.join_left: table_steps_sql.FACTS_WITH_CAMPAIGN_SPEND,
     table_steps.lookup_join: table_steps_sql.VISIT_MARKETS,

@@ -9,11 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from mediatally.layouts import BUDGET_SHEET, PERFORMANCE_SHEET, WEB_SHEET, Sheet
+from mediatally.operators.feeds import abroad
+from mediatally.plans.budget import export_dashboard
+from mediatally.plans.campaign import blend_workbooks
+from mediatally.plans.channels import unify_feeds
+from mediatally.plans.intake import land_files
 from mediatally.queries import (
+    agency,
     budget,
     budget_sql,
     campaign,
     campaign_sql,
+    channels_sql,
     column_steps,
     drive,
     drive_sql,
@@ -27,7 +34,7 @@ from mediatally.queries import (
     quality_sql,
 )
 from mediatally.queries.common_sql import MEASURES
-from mediatally.sources.tables import read_table
+from mediatally.sources.tables import read_table, table_path
 from tests import plain
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -104,6 +111,66 @@ def test_workbook_quality_run_scores_the_pooled_sheets(spark, tables, tmp_path):
     assert_matches_sql(quality.qa_report_from_workbooks(spark, tables), pooled, quality_sql.MARKET_SCORES)
 
 
+def test_the_workbook_blend_lists_every_file_that_it_skips(spark, tables, tmp_path):
+    # The unusable files are made up for the test.
+    contents = {"undecoded": None, "void": b"", "damaged": b"PK", "other": plain.make_workbook({"Notes": []})}
+    files = spark.createDataFrame(contents.items(), "attachment_id string, content binary")
+    landing = land_files(files.withColumn("file_name", F.col("attachment_id")), str(tmp_path))
+    report = blend_workbooks(spark, landing, agency.dictionaries(spark, tables), str(tmp_path))
+    skipped = report.read("skipped_workbooks").selectExpr(
+        "coalesce(file_name, substring_index(path, '_', -1))", "substring_index(reason, ':', 1)"
+    )
+    assert_same_rows(skipped, zip(contents, ["not valid base64", "empty file", "not a workbook", "missing sheet"]))
+
+
+def test_the_channel_job_writes_the_campaign_spend(spark, tables, tmp_path):
+    sources = {table_path(tables, name): mapping for name, mapping in agency.FEED_MAPPINGS.items()}
+    report = unify_feeds(spark, sources, abroad(agency.BUSINESS_LINE, agency.HOME_COUNTRY), str(tmp_path))
+    assert_matches_sql(report.read("campaign_spend"), tables, channels_sql.CAMPAIGN_SPEND)
+
+
+def test_exported_spreadsheets_hold_the_totals_of_their_tables(spark, tables):
+    sheets = {
+        "Final Merged Data": campaign_sql.BLEND,
+        "Performance Data (Clean)": campaign_sql.CLEAN_PERFORMANCE,
+        "GA Data (Clean)": campaign_sql.CLEAN_VISITS,
+    }
+    expected = []
+    for sheet, statement in sheets.items():
+        names = [row[0] for row in sql_rows(tables, f"DESCRIBE {statement}")]
+        for position, (name, cells) in enumerate(zip(names, zip(*sql_rows(tables, statement))), 1):
+            filled, totals = [cell for cell in cells if cell not in (None, "")], [None] * 5
+            if filled and isinstance(filled[0], str):
+                totals[:2] = len(set(filled)), len("".join(filled).encode())
+            elif filled and isinstance(filled[0], int | float):
+                totals[2] = float(sum(filled))
+            elif filled:
+                totals[3:] = min(filled), max(filled)
+            expected += [(each, sheet, name, position, len(cells), len(filled), *totals) for each in ("xlsx", "csv")]
+    assert_same_rows(campaign.export_report_spreadsheets(spark, tables), expected)
+
+
+def test_every_listed_address_is_downloaded_or_has_an_error(spark, tables):
+    log = rows_of(drive.download_linked_files(spark, tables))
+    shared = sql_rows(tables, f"SELECT download_url FROM ({drive_sql.LINK_MANIFEST})")
+    remote = rows_of(pages.gallery_image_harvest(spark, tables).where("status = 'remote'").select("image_url"))
+    assert {url for _, url, *_ in log} == {url for (url,) in shared + remote}
+    assert len({path for path, *_ in log}) == len(log)
+    files = {url: described for url, *described in sql_rows(tables, drive_sql.FETCHED_FILES)}
+    for _, url, *described, error in log:
+        assert described == files.get(url, [None, None]) and (error is None) == (url in files)
+
+
+def test_the_mirror_holds_each_file_under_its_own_path(spark, tables):
+    mirrored = drive.mirror_drive_files(spark, tables)
+    assert_matches_sql(mirrored.drop("saved_path"), tables, drive_sql.MIRROR_ACTIONS)
+    paths = dict(rows_of(mirrored.where("byte_count IS NOT NULL").select("item_id", "saved_path")))
+    path = "concat_ws('/', root_id, nullif(folder_path, ''), file_name)"
+    listed = dict(sql_rows(tables, f"SELECT item_id, {path} FROM ({drive_sql.FILE_INVENTORY})"))
+    altered = [each for item, each in paths.items() if each != listed[item]]
+    assert len(set(paths.values())) == len(paths) > 5 * len(altered) and all(each.startswith("_") for each in altered)
+
+
 def test_cards(spark, tables):
     assert_same_rows(pages.extract_cards(spark, tables), gallery_cards(tables))
 
@@ -170,6 +237,30 @@ def test_shared_folder_files_follow_shortest_routes(spark, tables):
     assert all(row[2:] in expected[row[:2]] for row in found)
 
 
+def rate_factors(varied, plans):
+    """By how much each row's rates differ from those that its plan states."""
+    rates = plans.selectExpr("plan_id", "roas", "som AS base_som", "inline(channels)")
+    return varied.join(rates.withColumnRenamed("label", "channel"), ["plan_id", "channel"]).selectExpr(
+        "try_divide(spend, clicks * cpc)",
+        "try_divide(100 * clicks, impressions * ctr)",
+        "try_divide(100 * engagements, clicks * engagement_rate)",
+        "try_divide(completed_views, impressions * vcr)",
+        "try_divide(revenue, spend * roas)",
+        "try_divide(som, base_som)",
+    ).toPandas()
+
+
+def test_varied_funnel_keeps_the_spend_and_varies_each_rate(spark, tables):
+    varied = budget.varied_plan_funnel(spark, tables)
+    keys = ["plan_id", "country", "channel", "spend"]
+    assert_matches_sql(varied.select(*keys), tables, f"SELECT {', '.join(keys)} FROM ({budget_sql.PLANNED_FUNNEL})")
+    factors = rate_factors(varied, read_table(spark, tables, "media_plans"))
+    assert factors.min().between(0.5, 0.55).all() and factors.max().between(1.45, 1.5).all()
+    assert np.allclose(factors.corr(), np.eye(6), atol=0.25)
+    low, high = varied.selectExpr(*(f"{end}(try_divide(conversions, clicks))" for end in ("min", "max"))).first()
+    assert 0.01 <= low == pytest.approx(high) and high < 0.05
+
+
 def test_varied_plan_keeps_totals_and_stays_in_its_ranges(spark, tables):
     varied = budget.plan_dashboard_export(spark, tables)
     assert_same_rows(varied, budget.build_plan_table(spark, tables))
@@ -180,17 +271,7 @@ def test_varied_plan_keeps_totals_and_stays_in_its_ranges(spark, tables):
     summed = varied.groupBy("plan_id", "country", "category", "market", "product").agg(F.sum("spend").alias("spend"))
     assert_matches_sql(summed, tables, unvaried)
 
-    rates = read_table(spark, tables, "media_plans").selectExpr(
-        "plan_id", "roas", "som AS base_som", "inline(channels)"
-    )
-    factors = varied.join(rates.withColumnRenamed("label", "channel"), ["plan_id", "channel"]).selectExpr(
-        "try_divide(spend, clicks * cpc)",
-        "try_divide(100 * clicks, impressions * ctr)",
-        "try_divide(100 * engagements, clicks * engagement_rate)",
-        "try_divide(completed_views, impressions * vcr)",
-        "try_divide(revenue, spend * roas)",
-        "try_divide(som, base_som)",
-    ).toPandas()
+    factors = rate_factors(varied, read_table(spark, tables, "media_plans"))
     assert factors.min().between(0.5, 0.501).all() and factors.max().between(1.499, 1.5).all()
     assert np.allclose(factors.mean(), 1, atol=0.01) and np.allclose(factors.corr(), np.eye(6), atol=0.03)
     low, high = varied.selectExpr(
@@ -199,8 +280,9 @@ def test_varied_plan_keeps_totals_and_stays_in_its_ranges(spark, tables):
     assert 0.01 <= low == pytest.approx(high) and high < 0.05
 
 
-def test_score_panel_varies_each_score_below_one(spark, tables):
-    panel = budget.plan_score_panel(spark, tables)
+def test_score_panel_varies_each_score_below_one(spark, tables, tmp_path):
+    panel = export_dashboard(read_table(spark, tables, "media_plans"), budget.SEED, str(tmp_path)).read("scores")
+    assert_same_rows(panel, budget.plan_score_panel(spark, tables))
     assert_matches_sql(panel.drop("score"), tables, f"SELECT * EXCLUDE (score) FROM ({budget_sql.UNVARIED_SCORES})")
     scores = [(base, score) for base, score in rows_of(panel.select("base_score", "score")) if base]
     assert all(

@@ -11,6 +11,7 @@ from mediatally.plans.gallery import harvest_images
 from mediatally.queries.agency import RESULT_CARDS
 from mediatally.schema import SchemaError
 from mediatally.sources.delimited import read_delimited
+from mediatally.sources.downloads import LiveWeb
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,7 +55,29 @@ def test_only_objects_with_an_id_in_whole_json_are_records(spark):
         drive.list_items(parsed).select("listed_id", "item_name", "size"), [("a", "néw", None), ("b", None, None)]
     )
     reasons = drive.unusable_responses(parsed).select("response_id", "reason")
-    assert_same_rows(reasons, [*((at, "not JSON") for at in range(6)), (6, "error answer")])
+    assert_same_rows(reasons, [*((at, "not JSON") for at in range(6)), (6, "error answer"), (11, "not a JSON object")])
+
+
+def test_both_parsers_agree_on_which_payloads_hold_records(spark):
+    payloads = {
+        '{"value": [{"id": "a", "name": "ok"}, {"id": "b", "x": 1, "x": 2}]}': 2,
+        '{"value": [{"id": "lost"}], "value": []}': 0,
+        '{"id": null, "id": "last"}': 1,
+        '{"id": 7, "error": "beside a record"}': 1,
+        '{"error": null}': "error answer",
+        **dict.fromkeys(['"text"', "null", " [{}]", "12"], "not a JSON object"),
+        **dict.fromkeys(['{"id": "c"}] <html>', '{"id": "c"}, 1]', '{"id": "c"}, {"id": "d"}', "{}{}"], "not JSON"),
+        **dict.fromkeys(['{"id": NaN}', '{"id": 01}', '{"id": "a\nb"}', '{"id": "a",}', " ", "]"], "not JSON"),
+    }
+    given = responses(spark, list(payloads))
+    typed = drive.parse_responses(given).selectExpr("response_id", "reason", "size(array_compact(records.id))")
+    flat = records.flatten_json(given, ["response_id"], "payload")
+    untyped = dict.fromkeys(range(len(payloads)), 0)
+    for response_id, record_index, reason in rows_of(flat.drop("leaves")):
+        untyped[response_id] = reason if record_index is None else untyped[response_id] + 1
+    assert {at: reason or count for at, reason, count in rows_of(typed)} == untyped
+    assert list(untyped.values()) == list(payloads.values())
+    assert_same_rows(flat.where("response_id = 0").select("reason"), [(None,), ("clashing field names",)])
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +100,12 @@ def test_the_inventory_leaves_out_shortcuts_orphans_and_cycles(two_drives):
     assert_same_rows(found, [("in root", "", 0), ("in b", "A/B", 2), ("in c", "A/B/C", 3)])
 
 
+def test_nested_tops_each_list_all_their_files(spark, two_drives):
+    found = drive.file_inventory(two_drives[0], spark.createDataFrame(zip("acy"), "item_id string"))
+    expected = [("a", "in b", "B"), ("a", "in c", "B/C"), ("c", "in c", ""), ("y", "in x", "X")]
+    assert_same_rows(found.select("root_id", "item_id", "folder_path"), expected)
+
+
 def test_shared_folders_follow_shortcuts_around_cycles(two_drives):
     assert_same_rows(
         drive.shared_folder_files(*two_drives),
@@ -124,8 +153,25 @@ def test_json_leaves_keep_numbers_as_written(spark):
     rejected = [(1, 1, "clashing field names"), (2, None, "not JSON"), (3, None, "not a JSON object")]
     assert_same_rows(flat.where("reason IS NOT NULL").drop("leaves"), rejected)
     assert records.wide_fields(flat).columns[2:] == ["ID", "id#2", "list", "n_@a.b", "n_e", "x"]
-    narrow = records.wide_fields(flat, max_columns=1).where("response_id = 1")
-    assert narrow.first().asDict() == {"response_id": 1, "record_index": 2, "id": "?", "other_fields": {"ID": "true"}}
+    chosen = records.wide_fields(flat, ["id", "absent"]).where("response_id = 1")
+    assert chosen.first().asDict() == {"response_id": 1, "record_index": 2, "id": "?", "absent": None}
+
+
+def test_every_field_name_gets_a_column(spark):
+    record = {"id": "a"} | {f"f{number}": str(number) for number in range(2_500)}
+    wide = records.wide_fields(records.flatten_json(responses(spark, [record]), ["response_id"], "payload"))
+    assert wide.toArrow().to_pylist() == [{"response_id": 0, "record_index": 0} | record]
+
+
+def test_attribute_values_keep_their_query_parameters(spark):
+    links = {
+        "/p?id=1&region=eu&currency=EUR&copy=2&timestamp=5&notit;": None,
+        "?a=1&amp;b=2&#38;c=3&#x26;d&amp;amp;": "?a=1&b=2&c=3&d&amp;",
+        "&copy 2020 &eacute;&lt": "© 2020 é<",
+    }
+    stored = spark.createDataFrame([(link, f'<a href="{link}">x</a>') for link in links], "link string, html string")
+    found = pages.extract_elements(stored, ["link"], {"link": Selector("a", "href")}).select("link", "attribute_value")
+    assert dict(rows_of(found)) == {link: decoded or link for link, decoded in links.items()}
 
 
 def test_structs_flatten_unless_names_clash(spark):
@@ -182,7 +228,7 @@ def test_harvesting_twice_and_downloading_leaves_each_image_once(spark, tmp_path
     shares = {"u!YQ": item("report", file=True), "u!Yg": item("report", file=True)}
     links = spark.createDataFrame([("a",), ("b",), ("expired",)], "source_url string")
     files = drive.shared_link_files(links, drive.list_shares(drive.parse_responses(responses(spark, [], shares))))
-    log = download_links_and_images(files, report.read("cards"), str(tmp_path), fetch=lambda url: url.encode())
+    log = download_links_and_images(files, report.read("cards"), str(tmp_path), LiveWeb(str.encode))
     assert_same_rows(log.select("url", "error"), [("url", None), ("https://h/c", None)])
-    images = {path.name: path.read_bytes() for path in (tmp_path / "images").iterdir() if path.is_file()}
+    images = {path.name: path.read_bytes() for path in (tmp_path / "images").glob("??/*")}
     assert images == {names[0]: b"A", names[1]: b"B", names[3]: b"https://h/c"}

@@ -1,5 +1,7 @@
+import csv
 import datetime as dt
 import hashlib
+import io
 import random
 import urllib.error
 import uuid
@@ -10,13 +12,15 @@ from pyspark.sql import functions as F
 from mediatally import FactSpec, Measures
 from mediatally.layouts import DIGITS, Field, Sheet
 from mediatally.operators.rows import DateWindow
-from mediatally.plans.intake import ingest_workbooks, land_files
+from mediatally.plans.intake import LandedFacts, ingest_workbooks, land_files
 from mediatally.schema import SchemaError
-from mediatally.sources.blobs import FileWriter, read_files, save_files
+from mediatally.sources import csv_files, workbooks
+from mediatally.sources.blobs import FileStore, save_files
 from mediatally.sources.csv_files import read_csv_files
 from mediatally.sources.delimited import read_delimited, write_delimited
-from mediatally.sources.downloads import download_files, fetch_url
-from mediatally.sources.facts import WorkbookFacts
+from mediatally.sources.downloads import LiveWeb, RecordedWeb, fetch_url
+from mediatally.sources.facts import CsvFacts, DelimitedFacts, WorkbookFacts
+from mediatally.sources.folders import list_files, read_files
 from mediatally.sources.reports import Report
 from mediatally.sources.stored import StoredTable, stage
 from mediatally.sources.warehouse import Warehouse
@@ -25,6 +29,7 @@ from tests.support import assert_same_rows, failing, plan_of, rows_of
 
 LAYOUT = [Field("Date", "day", "date"), Field("Name", "name"), Field("Count", "count", "bigint")]
 FEBRUARY_1 = dt.date(2024, 2, 1)
+SPEC = FactSpec("day", ["name"], Measures(clicks="count"))
 
 
 def files(spark, **contents):
@@ -67,6 +72,78 @@ def test_csv_files_are_read_by_their_own_headers(spark):
     )
 
 
+@pytest.mark.parametrize("separator", [",", "|"])
+def test_csv_records_are_split_as_the_standard_reader_does(spark, monkeypatch, separator):
+    monkeypatch.setattr(csv_files, "_BLOCK_RECORDS", 3)
+    monkeypatch.setattr(csv_files, "_READ_CHARS", 7)
+    choose, pieces = random.Random(2), [separator, separator, '"', '""', "\n", "\n", "\r", "\r\n", "a", "é😀", " ", "\\"]
+    texts = {str(at): f"A{separator}B\r\n" + "".join(choose.choices(pieces, k=at % 80)) for at in range(400)}
+    given = files(spark, **{name: text.encode() for name, text in texts.items()})
+    rows, set_aside = read_csv_files(given, [Field("A", "a"), Field("B", "b")], "d/M/yyyy", separator)
+    records = [
+        (name, number, fields)
+        for name, text in texts.items()
+        for number, fields in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=separator), 1)
+        if fields and number > 1
+    ]
+    assert_same_rows(rows, [(*key, pair[0] or None, pair[1] or None) for *key, pair in records if len(pair) == 2])
+    assert_same_rows(set_aside.drop("reason"), [record for record in records if len(record[2]) != 2])
+
+
+def test_a_long_csv_file_leaves_python_in_blocks():
+    content = b"Date,Name\n" + b'1/2/2024,"two\nlines"\n' * 10_000
+    assert [block[0] for block in csv_files._blocks(None, content, ["Name"], ",")] == [2, 4_098, 8_194]
+
+
+def test_every_file_of_a_folder_is_read_or_listed(spark, tmp_path):
+    export = b"Date,Name,Count\n1/2/2024,x,1\n"
+    unread = {"void.csv": "empty file", "_drafts/1": "unfinished write", ".a.csv.crc": "file system marker"}
+    for name in ["a.csv", "_b.csv", ".c", "_deep/er still/d [1]%20.csv", *unread]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if name == "void.csv" else export)
+    extract = CsvFacts(str(tmp_path), LAYOUT).extract(spark, SPEC, FEBRUARY_1)
+    assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 4)]
+    assert_same_rows(extract.set_aside.select("path", "reason"), unread.items())
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{tmp_path}/absent")
+
+
+def test_file_tasks_grow_with_the_bytes(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    tasks = []
+    for size in (2_000_000, 4_000_000):
+        (tmp_path / "a").write_bytes(bytes(size))
+        tasks.append(list_files(spark, str(tmp_path)).rows.rdd.getNumPartitions())
+    assert tasks == pytest.approx([200, 400], rel=0.05)
+
+
+def test_a_wrong_date_pattern_does_not_look_like_clean_data(spark, tmp_path):
+    for folder, content in [
+        ("text", b"day,name,count\n2024-02-01,x,2\n1/2/2024,x,3\n1/2/2024,x,4\n"),
+        ("sheets", make_workbook({"A": [["Date", "Name", "Count"], ["2024-02-01", "x", 2], ["1/2/2024", "x", 7]]})),
+    ]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "file").write_bytes(content)
+    for source in (
+        DelimitedFacts(f"{tmp_path}/text", "day string, name string, count long"),
+        WorkbookFacts(f"{tmp_path}/sheets", [Field("Date", "day"), *LAYOUT[1:]], date_pattern="yyyy-MM-dd"),
+    ):
+        extract = source.extract(spark, SPEC, FEBRUARY_1)
+        assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 2)]
+        lost = extract.set_aside.select("day", "count", "reason")
+        assert rows_of(lost) == [("1/2/2024", 7, "not a date in the pattern yyyy-MM-dd")]
+
+
+def test_a_long_workbook_gives_all_rows_or_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "_ROWS_HELD", 2)
+    rows = [["Count"], *([number] for number in range(5))]
+    # The workbook that breaks off after its last row is made up for the test.
+    given = files(spark, sound=make_workbook({"A": rows}), broken=make_workbook({"A": [*rows, [b"<c>"]]}))
+    (read,), skipped = ingest_workbooks(spark, given, [Sheet(LAYOUT[2:])], str(tmp_path))
+    assert_same_rows(read, [("sound", number + 2, number) for number in range(5)])
+    assert rows_of(skipped.select("file")) == [("broken",)]
+
+
 def test_workbook_cells(spark, tmp_path):
     rich = "<r><rPr><b/></rPr><t> two </t></r><r><t>pieces</t></r><rPh><t>guide</t></rPh>"
     rows = [
@@ -117,7 +194,7 @@ def test_facts_from_a_folder_of_workbooks(spark, tmp_path, day, kind, pattern):
         sheet = [["Date", "Name", "Count"], [day, "x", 2], [day, None, 9]]
         (tmp_path / f"{name}.xlsx").write_bytes(make_workbook({"First": sheet, "Second": []}))
     source = WorkbookFacts(str(tmp_path), [Field("Date", "day", kind), *LAYOUT[1:]], date_pattern=pattern)
-    extract = source.extract(spark, FactSpec("day", ["name"], Measures(clicks="count")), FEBRUARY_1)
+    extract = source.extract(spark, SPEC, FEBRUARY_1)
     assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 4)]
 
 
@@ -150,7 +227,7 @@ def test_saving_files_twice_leaves_each_once(spark, tmp_path):
 @pytest.mark.parametrize("path", ["../x", "a/../../x", "/x", "a\\b", "", "a/", None])
 def test_paths_cannot_leave_the_folder(tmp_path, path):
     with pytest.raises(ValueError, match="inside the output folder"):
-        FileWriter((tmp_path / "files").as_uri()).write(path, b"")
+        FileStore((tmp_path / "files").as_uri()).write(path, b"")
 
 
 def test_landed_files_with_hostile_names_are_all_found_again(spark, tmp_path):
@@ -160,7 +237,10 @@ def test_landed_files_with_hostile_names_are_all_found_again(spark, tmp_path):
     )
     landing = land_files(given, str(tmp_path))
     assert sorted(content for _, content in rows_of(read_files(spark, landing.folder))) == [b"1", b"2", b"2", b"3"]
-    assert_same_rows(landing.unusable, [("4", "bad", "not valid base64"), ("5", "void", "empty file")])
+    assert_same_rows(landing.unusable, [("4", "bad", "not valid base64")])
+    extract = LandedFacts(landing, CsvFacts(landing.folder, LAYOUT)).extract(spark, SPEC, FEBRUARY_1)
+    reasons = ["not valid base64", "empty file", *["missing headers: Date, Name, Count"] * 4]
+    assert_same_rows(extract.set_aside.select("reason"), zip(reasons))
 
 
 def test_downloads_retry_record_failures_and_resume(spark, tmp_path):
@@ -175,14 +255,41 @@ def test_downloads_retry_record_failures_and_resume(spark, tmp_path):
         return b"first"
 
     manifest = spark.createDataFrame([("busy", "a"), ("gone", "b")], "url string, saved_path string")
-    first = download_files(manifest, str(tmp_path), fetch=flaky, pauses=(0, 0)).select("byte_count", "error")
+    first = LiveWeb(flaky, pauses=(0, 0)).download(manifest, str(tmp_path)).select("byte_count", "error")
     assert_same_rows(first, [(5, None), (None, "HTTPError: HTTP Error 404: attempt 1")])
-    download_files(manifest, str(tmp_path), fetch=lambda url: b"second").collect()
+    LiveWeb(lambda url: b"second").download(manifest, str(tmp_path)).collect()
     assert [(tmp_path / name).read_bytes() for name in "ab"] == [b"first", b"second"]
+    fetched = LiveWeb(flaky, pauses=(0,)).fetch_all(manifest.where("url = 'busy'")).select("content", "error")
+    assert rows_of(fetched) == [(None, "HTTPError: HTTP Error 503: attempt 2")]
     with pytest.raises(ValueError, match="not a web address"):
         fetch_url((tmp_path / "a").as_uri())
 
 
+def test_recorded_answers_are_retried_and_followed(spark):
+    # The addresses and answers are made up for the test.
+    answers = {
+        "file": [(200, None, "QQ=="), (200, None, "Qg==")],
+        "busy": [(429, None, "Qg=="), (None, None, None), (200, None, "")],
+        "down": [(503, None, None)] * 3 + [(200, None, "QQ==")],
+        "gone": [(404, None, "Qg=="), (200, None, "QQ==")],
+        "cut": [(200, None, "QQ")],
+        "near": [(500, None, None), (302, "file", "Qg==")],
+        "far": [(301, "near", None)],
+        "loop": [(307, "loop", None)],
+        "astray": [(302, "nowhere", None)],
+        "aimless": [(302, None, None)],
+    }
+    rows = [(url, *answer) for url, given in answers.items() for answer in given]
+    schema = "response_id long, url string, status int, location string, body string"
+    web = RecordedWeb(spark.createDataFrame([(at, *row) for at, row in enumerate(rows)][::-1], schema), 3, redirects=1)
+    fetched = web.fetch_all(spark.createDataFrame(zip([*answers, "FILE", None]), "url string"))
+    assert {url: content if error is None else error for url, content, error in rows_of(fetched)} == {
+        **{"file": b"A", "busy": b"", "near": b"A", "down": "HTTP 503", "gone": "HTTP 404", "aimless": "HTTP 302"},
+        **{"cut": "damaged body", "far": "too many redirects", "loop": "too many redirects"},
+        **dict.fromkeys(["astray", "FILE", None], "no answer"),
+    }
+
+
 def days(spark, *rows):
     return spark.createDataFrame([(day and dt.date(2024, 2, day), n) for day, n in rows], "day date, n long")
 
@@ -208,11 +315,14 @@ def test_stored_tables_rewrite_only_the_parts_that_change(spark, tmp_path):
 
 def test_appending_does_not_pile_up_folders(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "day")
-    table.max_folders_per_part = 2
-    for number in range(5):
+    table.folders_per_merge = 2
+    folders = []
+    for number in range(10):
         table.append(days(spark, (1, number)))
-    assert_same_rows(table.read(), days(spark, *((1, number) for number in range(5))))
-    assert len(table.read().inputFiles()) == 1
+        folders.append(set(table.read().inputFiles()))
+    assert_same_rows(table.read(), days(spark, *((1, number) for number in range(10))))
+    assert [len(each) for each in folders] == [1, 2, 1, 2, 3, 2, 1, 2, 3, 2]
+    assert folders[6] < folders[9], "merging new folders must leave the old, large one alone"
 
 
 def test_a_stopped_write_is_never_seen(spark, tmp_path):
