@@ -43,7 +43,7 @@ SELECT mailbox, message_id FROM ({_INBOX_MESSAGES})
 WHERE has_attachments AND contains(lower(subject), 'budget overview') AND received_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY mailbox ORDER BY received_at DESC, message_id) = 1"""
 
-SAVED_PATH = r"""sha256(attachment_id)[1] || '/' || sha256(attachment_id)[:32] || '_' || right(regexp_replace(
+SAVED_PATH = r"""sha256(attachment_id)[:2] || '/' || sha256(attachment_id)[:32] || '_' || right(regexp_replace(
     IF(coalesce(file_name, '') IN ('', '.', '..'), 'attachment', file_name), '[^\pL\pN._-]', '_', 'g'), 50)"""
 
 SAVED_REPORT_FILES = f"""
