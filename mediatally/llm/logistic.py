@@ -4,10 +4,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_SWEEPS = 60
-# Most sweeps visit only the weights that are not zero.
-_FULL_SWEEP_EVERY = 15
+# Features join the fit in growing numbers, those with the most to gain first.
+_FIRST_FEATURES = 16
+_STAGES = 8
+_SWEEPS_PER_STAGE = 12
 _MAX_STEP = 1.0
+_PRIOR_COUNT = 10
+_CELLS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,21 @@ class Features:
     row_count: int
     width: int
 
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each place, the weighted sum of its values to a power."""
+        sums = np.zeros(self.width)
+        for cells in (slice(first, first + _CELLS_AT_ONCE) for first in range(0, len(self.rows), _CELLS_AT_ONCE)):
+            weighted = row_weights[self.rows[cells]] * self.values[cells] ** power
+            sums += np.bincount(self.places[cells], weighted, self.width)
+        return sums
+
+    def columns(self, places: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values at each of some places, which ascend."""
+        cells = np.flatnonzero(np.bincount(places, minlength=self.width).astype(bool)[self.places])
+        cells = cells[np.argsort(self.places[cells], kind="stable")]
+        parts = np.split(cells, np.searchsorted(self.places[cells], places))[1:]
+        return [(self.rows[part], self.values[part]) for part in parts]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -31,7 +49,9 @@ class LinearModel:
 
     def probabilities(self, features: Features, inputs: np.ndarray) -> np.ndarray:
         """The probability of each row."""
-        sums = np.bincount(features.rows, self.weights[features.places] * features.values, features.row_count)
+        cells = np.flatnonzero((self.weights != 0)[features.places])
+        terms = self.weights[features.places[cells]] * features.values[cells]
+        sums = np.bincount(features.rows[cells], terms, features.row_count)
         return _sigmoid(sums + inputs @ self.input_weights + self.bias)
 
     def restricted(self, places: np.ndarray) -> "LinearModel":
@@ -42,49 +62,48 @@ class LinearModel:
 def fit_sparse_logistic(
     features: Features, inputs: np.ndarray, target: np.ndarray, penalty: float, max_features: int
 ) -> LinearModel:
-    """Minimise the log loss plus an L1 penalty by coordinate descent, over the rows whose target is not NaN."""
-    known = ~np.isnan(target)
-    rate = (target[known].sum() + 0.01) / (known.sum() + 1)
-    chosen = _most_related(features, known, np.where(known, target - rate, 0), max_features)
-    everyone = np.flatnonzero(known)
-    columns = [(everyone, np.ones(len(everyone))), *((everyone, values) for values in inputs[known].T)]
-    columns += _columns(features, known, chosen)
-
-    weights = np.zeros(len(columns))
+    """Minimise the log loss plus an L1 penalty by coordinate descent, over the rows whose target is not NaN.
+
+    The penalty is adaptive: the less a feature's frequency differs between the classes, the dearer its weight. That
+    keeps everyday words from being used to explain wrong labels.
+    """
+    known, target = (~np.isnan(target)).astype(float), np.nan_to_num(target)
+    rate, everyone = (target.sum() + 0.01) / (known.sum() + 1), np.arange(len(target))
+    columns = [(everyone, np.ones(len(target))), *((everyone, values) for values in inputs.T)]
+    weights, chosen = np.zeros(len(columns)), np.empty(0, np.int64)
     weights[0] = np.log(rate / (1 - rate))
-    sums = np.full(len(target), weights[0])
-    for sweep in range(_SWEEPS):
-        for at in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(columns)):
-            rows, values = columns[at]
-            predicted = _sigmoid(sums[rows])
-            curvature = (predicted * (1 - predicted) * values) @ values + 1e-9
-            pull = weights[at] * curvature + (target[rows] - predicted) @ values
-            best = np.sign(pull) * max(abs(pull) - (penalty if at else 0), 0) / curvature
-            step = min(max(best - weights[at], -_MAX_STEP), _MAX_STEP)
-            weights[at] += step
-            sums[rows] += step * values
+    sums, prices = np.full(len(target), weights[0]), [0] + [penalty] * inputs.shape[1]
+    positive, negative = features.column_sums(target) / rate, features.column_sums(known - target) / (1 - rate)
+    penalties = penalty / (np.log((positive + _PRIOR_COUNT) / (negative + _PRIOR_COUNT)) ** 2 + 1e-9)
+
+    for stage in range(_STAGES):
+        predicted = _sigmoid(sums)
+        excess = np.abs(features.column_sums(known * (target - predicted))) - penalties
+        gains = excess.clip(min=0) ** 2 / (features.column_sums(known * predicted * (1 - predicted), power=2) + 1)
+        gains[chosen] = 0
+        count = min(_FIRST_FEATURES << stage, max_features - len(chosen), np.count_nonzero(gains))
+        joining = np.sort(np.argsort(-gains, kind="stable")[:count])
+        chosen, weights = np.append(chosen, joining), np.append(weights, np.zeros(count))
+        columns += features.columns(joining)
+        prices += penalties[joining].tolist()
+        for sweep in range(_SWEEPS_PER_STAGE):
+            for at in np.flatnonzero(weights) if sweep else range(len(columns)):
+                rows, values = columns[at]
+                step = _newton_step(weights[at], values * known[rows], sums[rows], target[rows], prices[at])
+                weights[at] += step
+                sums[rows] += step * values
 
     bias, input_weights, chosen_weights = np.split(weights, [1, 1 + inputs.shape[1]])
     return LinearModel(np.bincount(chosen, chosen_weights, features.width), input_weights, bias.item())
 
 
-def _most_related(features: Features, known: np.ndarray, residuals: np.ndarray, count: int) -> np.ndarray:
-    """The places with the greatest score statistic against the target, best first."""
-    pull = np.bincount(features.places, residuals.astype(np.float32)[features.rows] * features.values, features.width)
-    spread = np.bincount(features.places, known[features.rows] * features.values**2, features.width)
-    return np.argsort(-(pull**2) / (spread + 1), kind="stable")[:count]
-
-
-def _columns(features: Features, known: np.ndarray, chosen: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The known rows and their values at each chosen place."""
-    numbers = np.full(features.width, -1, np.int32)
-    numbers[chosen] = np.arange(len(chosen))
-    numbers = numbers[features.places]
-    cells = np.flatnonzero((numbers >= 0) & known[features.rows])
-    cells = cells[np.argsort(numbers[cells], kind="stable")]
-    parts = np.split(cells, np.cumsum(np.bincount(numbers[cells], minlength=len(chosen))))[:-1]
-    return [(features.rows[part], features.values[part].astype(np.float64)) for part in parts]
+def _newton_step(weight: float, values: np.ndarray, sums: np.ndarray, target: np.ndarray, penalty: float) -> float:
+    predicted = _sigmoid(sums)
+    curvature = (predicted * (1 - predicted) * values * values).sum() + 1e-9
+    pull = weight * curvature + ((target - predicted) * values).sum()
+    best = np.sign(pull) * max(abs(pull) - penalty, 0) / curvature
+    return min(max(best - weight, -_MAX_STEP), _MAX_STEP)
 
 
 def _sigmoid(sums: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(sums / 2)
+    return 1 / (1 + np.exp(-sums.clip(min=-700)))

@@ -3,8 +3,9 @@
 A later model is trained on *out-of-fold* probabilities, made by models that never saw the row. Probabilities from the
 training rows themselves would look more reliable than they are on new text, and the chain would lean on them too much.
 
-The features are a text's words and word stems with saturating counts, and the models are sparse. So a few insults weigh
-the same in a text of any length. Spark draws the sample and counts its vocabulary; scoring needs no shuffle.
+The features are a text's words and word stems with saturating counts, and a few measures of its style, such as
+shouting. The models are sparse, so a few insults weigh the same in a text of any length. Spark draws the sample and
+counts its vocabulary; scoring needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,32 +14,36 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.functions.draws import uniform
-from mediatally.llm.arrays import Words, lists, look_up, mix, owners_of, records, text_function
+from mediatally.llm.arrays import Words, lists, look_up, mix, owners_of, ranges, records, text_bytes, text_function
 from mediatally.llm.logistic import Features, LinearModel, fit_sparse_logistic
 from mediatally.schema import column, quoted, require_columns
 from mediatally.session import materialize, materialize_counting
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 7)
 _SATURATION = 3
+_STYLE_STEPS = 20
+_LONG_WORD_BYTES = 20
 
 
 @dataclass(frozen=True)
 class ChainTraining:
     """The bounds and settings of training.
 
-    At most ``max_rows`` labelled documents are drawn, and their ``max_vocabulary`` most widespread features collected.
-    Each model chooses among the ``max_features`` of them that are most related to its category, under an L1
-    ``penalty``. Out-of-fold probabilities come from ``folds`` folds.
+    At most ``max_rows`` whole labelled documents are drawn, with at most ``max_chars`` in all, and their
+    ``max_vocabulary`` most widespread features are collected. Each model tries at most ``max_features`` of them, under
+    an L1 ``penalty``. Out-of-fold probabilities come from ``folds`` folds.
     """
 
-    max_rows: int = 16_000
-    max_vocabulary: int = 200_000
+    max_rows: int = 10_000
+    max_chars: int = 32_000_000
+    max_vocabulary: int = 100_000
     max_features: int = 2_000
-    penalty: float = 1.0
+    penalty: float = 2.0
     folds: int = 4
     seed: int = 0
 
@@ -53,7 +58,8 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
-        features, earlier = _features(texts, self.vocabulary), np.empty((len(texts), 0))
+        features = _as_matrix(_count_features(texts, self.vocabulary), len(self.vocabulary))
+        earlier = np.empty((len(texts), 0))
         for model in self.models:
             earlier = np.column_stack([earlier, model.probabilities(features, earlier)])
         return earlier
@@ -71,14 +77,7 @@ def train_chain(
     require_columns(labels, ["doc_id", *categories], "the labels")
     sample = _sample(docs, labels, categories, training)
     vocabulary = _vocabulary(sample, training.max_vocabulary)
-    encode = text_function(partial(_encode, vocabulary=vocabulary), "array<struct<place: int, value: float>>")
-    rows = sample.select("lot", "labels", encode("text").alias("features")).toArrow().sort_by("lot")
-
-    encoded = rows["features"].combine_chunks()
-    places, values = (field.to_numpy() for field in encoded.flatten().flatten())
-    features = Features(owners_of(encoded.value_lengths().to_numpy()), places, values, len(rows), len(vocabulary))
-    targets = rows["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    models = fit_chain(features, targets, training)
+    models = fit_chain(*_collect(sample, vocabulary, len(categories)), training)
     used = np.flatnonzero(np.any([model.weights for model in models], axis=0))
     return ClassifierChain(tuple(categories), vocabulary[used], tuple(model.restricted(used) for model in models))
 
@@ -128,7 +127,10 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], train
     drawn = lots.where(F.col("lot") * count < 2 * training.max_rows).orderBy("lot", "labels").limit(training.max_rows)
     merged = F.array(*(F.max(F.col("labels")[at]) for at in range(len(categories)))).alias("labels")
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
-    return materialize(texts.groupBy("text").agg(merged).withColumn("lot", F.xxhash64(F.lit(training.seed), "text")))
+    texts = materialize(texts.groupBy("text").agg(merged).withColumn("lot", F.xxhash64(F.lit(training.seed), "text")))
+    sizes = texts.select("lot", F.length("text").alias("chars")).toArrow().sort_by("lot")
+    beyond = sizes["lot"].filter(np.cumsum(sizes["chars"]) > training.max_chars)
+    return texts.where(F.col("lot") < beyond[0].as_py()) if len(beyond) else texts
 
 
 def _vocabulary(sample: DataFrame, size: int) -> np.ndarray:
@@ -139,9 +141,35 @@ def _vocabulary(sample: DataFrame, size: int) -> np.ndarray:
     return chosen["feature"].to_numpy().view(np.uint64)
 
 
+def _collect(sample: DataFrame, vocabulary: np.ndarray, categories: int) -> tuple[Features, np.ndarray]:
+    """The sample's features and labels, in the order of its lots."""
+    encode = text_function(partial(_count_features, vocabulary=vocabulary), "array<struct<place: int, count: tinyint>>")
+    rows = sample.select("lot", "labels", encode("text").alias("features")).toArrow().sort_by("lot")
+    targets = rows["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, categories)
+    return _as_matrix(rows["features"], len(vocabulary)), targets
+
+
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many features each text has, repeats included, and their hashes. A style measure has one per step reached."""
     words = Words.normalised(texts)
-    return 2 * words.counts, np.column_stack([words.hashes(), mix(words.hashes(_STEM_BYTES))]).ravel()
+    hashes = words.hashes()
+    steps = (_style(texts, words, hashes) * _STYLE_STEPS).clip(max=_STYLE_STEPS).astype(int)
+    styles = ranges(np.tile(np.arange(steps.shape[1]) * _STYLE_STEPS, len(texts)), steps.ravel())
+    worded = np.column_stack([hashes, *(mix(words.hashes(stem) + stem) for stem in _STEM_BYTES)])
+    ends = np.repeat(worded.shape[1] * words.bounds[1:], steps.sum(axis=1))
+    return worded.shape[1] * words.counts + steps.sum(axis=1), np.insert(worded.ravel(), ends, styles)
+
+
+def _style(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
+    """From 0 to about 1: each text's capitals, its signs between words, its word length, brevity and repetitiveness."""
+    written, offsets = text_bytes(texts, " ")
+    capitals = np.diff(np.searchsorted(np.flatnonzero((written >= ord("A")) & (written <= ord("Z"))), offsets))
+    owners, counts, size = owners_of(words.counts), words.counts + 1, np.diff(offsets)
+    letters = np.bincount(owners, words.ends - words.starts, len(texts))
+    pairs = np.sort(owners[1:] << 40 | ((hashes[1:] * 3 + hashes[:-1]) >> 24).astype(np.int64))
+    repeats = np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 40, minlength=len(texts))
+    word_length, brevity = letters / counts / _LONG_WORD_BYTES, 2 / np.sqrt(counts)
+    return np.column_stack([capitals / size, 1 - letters / size, word_length, brevity, repeats / counts])
 
 
 def _listed_hashes(texts: pa.Array) -> pa.Array:
@@ -149,15 +177,16 @@ def _listed_hashes(texts: pa.Array) -> pa.Array:
     return lists(counts, hashes.view(np.int64))
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
+def _count_features(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
+    """For each text, the ``place`` of each of its features in the vocabulary, and its saturated ``count``."""
     counts, hashes = _hashes(texts)
     known, places = look_up(vocabulary, hashes)
     cells, repeats = np.unique(owners_of(counts)[known] << 32 | places, return_counts=True)
-    values = np.log2(1 + repeats.clip(max=_SATURATION), dtype=np.float32)
-    return Features(cells >> 32, cells.astype(np.int32), values, len(texts), len(vocabulary))
+    counted = records(place=cells.astype(np.int32), count=repeats.clip(max=_SATURATION).astype(np.int8))
+    return lists(np.bincount(cells >> 32, minlength=len(texts)), counted)
 
 
-def _encode(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    features = _features(texts, vocabulary)
-    cells = records(place=features.places, value=features.values)
-    return lists(np.bincount(features.rows, minlength=len(texts)), cells)
+def _as_matrix(counted: pa.Array | pa.ChunkedArray, width: int) -> Features:
+    places, counts = (field.to_numpy() for field in pc.list_flatten(counted).flatten())
+    rows = np.repeat(np.arange(len(counted), dtype=np.int32), pc.list_value_length(counted).to_numpy())
+    return Features(rows, places, np.log2(1 + counts, dtype=np.float32), len(counted), width)
