@@ -22,7 +22,7 @@ from mediatally.sources.tables import read_table
 _CORE_KINDS = ("email", "ip", "card", "phone")
 
 
-def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts and a digest of its mail and IP addresses, cards and phones, and all its spans."""
     spans = F.col("pii_spans")
 
@@ -33,7 +33,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         places = F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.concat_ws(",", places)
 
-    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+    return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _CORE_KINDS),
         F.sha2(listed(of_kinds(*_CORE_KINDS)), 256).alias("base_sha256"),
@@ -42,9 +42,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """As many words as the corpus has, drawn with flattened source shares: one row per reading of a document."""
-    mixed = mix_sources(read_table(spark, sf_dir, "documents"))
+    mixed = mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "block", "mix_order")
 
 
@@ -54,11 +54,11 @@ def labelled_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
     return train_chain(docs, categories, ["junk", "toxic"])
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it is toxic, and the probabilities of the chain's two categories."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, folder, "documents")
     scores = F.col("toxicity")
-    return score_toxicity(docs, labelled_chain(docs, read_table(spark, sf_dir, "labels"))).select(
+    return score_toxicity(docs, labelled_chain(docs, read_table(spark, folder, "labels"))).select(
         "doc_id",
         (scores["toxic"] >= 0.5).alias("toxic"),
         scores["toxic"].alias("toxic_score"),
@@ -66,31 +66,31 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in 50-word runs of earlier documents, and a digest of the words that remain."""
     single_spaced = F.trim(F.regexp_replace("text", f"{WHITE_SPACE}+", " "))
-    cleaned = remove_repeats(read_table(spark, sf_dir, "documents"))
+    cleaned = remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
-def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds benchmark items, verbatim or with other numbers, names and units, and which."""
-    return flag_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return flag_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its main licence and all licence passages."""
-    return scan_licenses(read_table(spark, sf_dir, "documents")).select("doc_id", "license_id", "licenses")
+    return scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "license_id", "licenses")
 
 
-def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies at a Jaccard similarity of 0.8 over four-word shingles."""
-    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=4))
+    return near_duplicate_groups(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
 
 
-def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its predicted language. A quarter of the documents is held out of training, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     judged = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
     return judged.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
