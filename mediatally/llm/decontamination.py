@@ -5,8 +5,8 @@ placeholder, a *slot*. Windows of the resulting templates are hash-joined. The h
 document form an *alignment*, and a real re-parameterisation fills the slots of an alignment consistently: where the
 item repeats a value, the document repeats its replacement, and different names stay different.
 
-Only built-in functions run. The benchmark's windows are broadcast if they are small enough, and then only hits are
-shuffled.
+Only built-in functions run. The corpus meets just the hashes of the benchmark's windows, which are broadcast if they
+are few enough. Words are then looked up for the hits alone.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mediatally.llm.corpus import TEXT_KEY, keyed_texts, without_documents
 from mediatally.llm.expressions import let, positions
 from mediatally.schema import require_columns
-from mediatally.session import lookup_side
+from mediatally.session import lookup_side, materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -86,17 +86,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     one and reported together, and documents without an id are not searched.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    known = lookup_side(_item_windows(benchmark, rule))
-    widths = [row.width for row in known.select("width").distinct().collect()] or [rule.window]
+    known, texts = materialize(_item_windows(benchmark, rule)), keyed_texts(docs).where("doc_id IS NOT NULL")
+    hits = _spell_out(_find_hits(texts, known), texts, rule.window).join(known, "key")
 
-    corpus = canonicalise(keyed_texts(docs).where("doc_id IS NOT NULL"))
-    corpus = corpus.withColumn("at", F.explode(positions(F.size("words") - min(widths) + 1)))
-    keys = [F.xxhash64(F.slice(form, F.col("at") + 1, width)) for width in widths for form in ("words", "template")]
-    hits = corpus.withColumn("key", F.explode(F.array(*keys))).join(known, "key")
-
-    found, expected = F.slice("words", F.col("at") + 1, "width"), F.split("expected", " ")
+    found, expected = F.slice("words", 1, "width"), F.split("expected", " ")
     verbatim, slots = found == expected, F.split("form", " ")
-    cells = hits.where(verbatim | (F.slice("template", F.col("at") + 1, "width") == slots)).select(
+    cells = hits.where(verbatim | (F.slice("template", 1, "width") == slots)).select(
         F.struct(*TEXT_KEY, "item_id", "item_hash", "item_words").alias("pair"),
         (F.col("at") - F.col("item_at")).alias("offset"),
         "item_at",
@@ -146,6 +141,23 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
+def _find_hits(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """For each text with any, its ``hits``: the places at which a window's words or template have a known ``key``."""
+    widths = [row.width for row in known.select("width").distinct().collect()] or [1]
+    windows = canonicalise(texts).withColumn("at", F.explode(positions(F.size("words") - min(widths) + 1)))
+    keys = [F.xxhash64(F.slice(form, F.col("at") + 1, width)) for width in widths for form in ("words", "template")]
+    hashed = windows.select(*TEXT_KEY, "at", F.explode(F.array(*keys)).alias("key"))
+    hits = hashed.join(lookup_side(known.select("key").distinct()), "key", "left_semi")
+    return materialize(hits.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("at", "key")).alias("hits")))
+
+
+def _spell_out(hits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """One row per hit, with the ``words`` and ``template`` of its window."""
+    suspects = texts.join(lookup_side(hits.select(*TEXT_KEY)), TEXT_KEY, "left_semi").distinct()
+    each = canonicalise(suspects.join(hits, TEXT_KEY)).select(*TEXT_KEY, "words", "template", F.inline("hits"))
+    return each.withColumns({form: F.slice(form, F.col("at") + 1, window) for form in ("words", "template")})
+
+
 def _judge(cells: DataFrame, rule: LeakRule) -> DataFrame:
     """From the words of all hits to the leaks. Every gathered set is bounded by the length of one item."""
     alignments = cells.groupBy("pair", "offset").agg(
