@@ -7,8 +7,9 @@ Only the groups are wanted, so no bucket's pairs are ever listed:
 3. Where a bucket still spans several groups, the members outside its largest group are compared with everyone in
    another group. No candidate is left untried unless both ends are already connected.
 
-Comparisons happen in *tiles*: two blocks of a bucket, each of a bounded weight, so a hot bucket spreads over many
-tasks. A text is sent only to the tiles in which its sketch found a partner.
+Steps 2 and 3 both work on *arenas*: texts that are all to be compared, except those of the arena's *core* with each
+other. An arena is cut into blocks of a bounded weight, and each pair of blocks is a *tile*, so a hot bucket spreads
+over many tasks. A text is sent only to the tiles in which its sketch found a partner.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ from mediatally.session import lookup_side, materialize, materialize_counting
 BLOCK_TEXTS = 1_000
 # A text weighs one more for every so many shingles, which bounds a block's bytes as well as its rows.
 _SHINGLES_PER_WEIGHT = 1_000
+# A side of an arena is first cut into this many small blocks, which then grow to their full size.
+_SMALL_BLOCKS = 8
+_LARGE_CORE = 8
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -53,8 +57,10 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
         signatures=signed.join(candidates, TEXT_KEY, "left_semi").select(*TEXT_KEY, "bands", "sketch").distinct(),
         texts=materialize(texts.join(candidates, TEXT_KEY, "left_semi").distinct()),
     )
-    groups = connected_components(judge.links(_stars(members, block_texts)).union(copies.drop("text_hash")))
-    bridges, bridge_count = materialize_counting(judge.links(_open_tiles(members, groups, block_texts)))
+    tiles = _tiles(_stars(members), block_texts)
+    groups = connected_components(judge.links(tiles).union(copies.drop("text_hash")))
+    tiles = _tiles(_open_buckets(members, groups), block_texts)
+    bridges, bridge_count = materialize_counting(judge.links(tiles))
     if bridge_count:
         groups = connected_components(groups.union(bridges))
 
@@ -72,50 +78,62 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """One row per text and bucket of several documents, with the bucket's ``pivot``, its smallest id, and its load."""
+    """One row per text and bucket of several documents, with the bucket's size and ``pivot``, its smallest id."""
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
     entries = signed.select(*TEXT_KEY, weight, "bands").distinct()
     entries = entries.select(*TEXT_KEY, "weight", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.sum("weight").alias("load")
-    )
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     return materialize(entries.join(splittable(buckets.where("size > 1")), "bucket"))
 
 
-def _stars(members: DataFrame, block_texts: int) -> DataFrame:
-    """Tiles that set each pivot against a block of the texts with which it shares any bucket."""
-    rays = members.where("doc_id > pivot").groupBy("pivot", *TEXT_KEY).agg(F.max("load").alias("load"))
-    rays = rays.withColumn("block", _deal(F.ceil(F.col("load") / block_texts)))
-    pivots = members.where("doc_id = pivot").groupBy("pivot", *TEXT_KEY).agg(F.max("load").alias("load"))
-    pivots = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("load") / block_texts) - 1)))
-    return rays.union(pivots).select(
-        F.array("pivot", "block").alias("tile"),
-        *TEXT_KEY,
-        F.col("doc_id").alias("group_id"),
-        (F.col("doc_id") == F.col("pivot")).alias("asks"),
-        (F.col("doc_id") != F.col("pivot")).alias("answers"),
-        F.lit(0).alias("band"),
-    )
+def _stars(members: DataFrame) -> DataFrame:
+    """One arena per pivot, whose core is all other texts of the pivot's buckets."""
+    roles = "pivot AS arena", "0 AS band", "doc_id > pivot AS in_core"
+    return members.selectExpr(*roles, *TEXT_KEY, "doc_id AS group_id", "weight")
 
 
-def _open_tiles(members: DataFrame, groups: DataFrame, block_texts: int) -> DataFrame:
-    """Tiles for all pairs of a bucket that are neither settled by its pivot nor inside its largest group, the core."""
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """One arena per bucket that spans several groups besides its pivot, whose core is the largest of them.
+
+    The buckets of a large core hold much the same texts, band after band, so they are pooled into one arena.
+    """
     members = members.where("size > 2 AND doc_id > pivot").join(splittable(groups), "doc_id", "left")
     members = members.withColumn("group_id", F.coalesce("component_id", "doc_id"))
-    parts = members.groupBy("bucket", "group_id").agg(F.sum("weight").alias("load"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "group_id"))["group_id"].alias("core"),
-        F.ceil(F.max("load") / block_texts).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_texts).alias("outer_blocks"),
+    parts = members.groupBy("bucket", "group_id").agg(F.count("*").alias("texts"))
+    buckets = parts.groupBy("bucket").agg(F.expr("max(struct(texts, group_id)) AS core"), F.count("*").alias("parts"))
+    pooled = F.col("core.texts") >= _LARGE_CORE
+    return members.join(splittable(buckets.where("parts > 1")), "bucket").select(
+        F.when(pooled, F.xxhash64("core.group_id")).otherwise(F.col("bucket")).alias("arena"),
+        F.when(pooled, 0).otherwise(F.col("band")).alias("band"),
+        (F.col("group_id") == F.col("core.group_id")).alias("in_core"),
+        *TEXT_KEY,
+        "group_id",
+        "weight",
+    )
+
+
+def _tiles(seats: DataFrame, block_texts: int) -> DataFrame:
+    """Tiles that set each outer block of an arena against itself, the later outer blocks and the blocks of the core."""
+    in_core, core_blocks, outer_blocks = F.col("in_core"), F.col("core_blocks"), F.col("outer_blocks")
+
+    def blocks(side: Column) -> Column:
+        full = F.sum(F.when(side, F.col("weight")).otherwise(0)) / block_texts
+        return F.ceil(F.greatest(full, F.least(full, F.lit(1)) * _SMALL_BLOCKS))
+
+    seats = materialize(seats.distinct())
+    arenas = seats.groupBy("arena").agg(
+        blocks(in_core).alias("core_blocks"),
+        blocks(~in_core).alias("outer_blocks"),
+        F.count_if(~in_core).alias("outer_texts"),
     )
-    in_core, core_blocks, outer_blocks = F.col("group_id") == F.col("core"), F.col("core_blocks"), F.col("outer_blocks")
     met = F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks)
     return (
-        members.join(splittable(buckets.where("outer_blocks > 0")), "bucket")
+        seats.join(splittable(arenas), "arena")
         .withColumn("block", F.when(in_core, outer_blocks + _deal(core_blocks)).otherwise(_deal(outer_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .where("block != other OR outer_texts > 1")
         .select(
-            F.array("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
+            F.array("arena", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
             *TEXT_KEY,
             "group_id",
             (F.col("block") <= F.col("other")).alias("asks"),
