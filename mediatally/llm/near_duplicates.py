@@ -178,8 +178,10 @@ def _verify_by_sketch(tile: pa.Table, minhash: MinHash) -> pa.Table:
         wanted &= earlier[askers] != earlier[partners]
     askers, partners = askers[wanted], partners[wanted]
     order = np.lexsort((-estimates[rows, columns][wanted], askers))
-    seated = tile.select(["tile", *TEXT_KEY, "group_id"]).append_column("seat", [np.arange(len(tile))])
-    seated = seated.append_column("partners", lists(np.bincount(askers, minlength=len(tile)), partners[order]))
+    # Seats go by key, not by arrival, so that a retried task numbers the rows as its lost first attempt did.
+    seats = np.lexsort([tile[name].to_numpy() for name in TEXT_KEY]).argsort()
+    seated = tile.select(["tile", *TEXT_KEY, "group_id"]).append_column("seat", [seats])
+    seated = seated.append_column("partners", lists(np.bincount(askers, minlength=len(tile)), seats[partners[order]]))
     return seated.take(np.union1d(askers, partners))
 
 

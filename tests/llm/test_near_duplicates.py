@@ -94,6 +94,23 @@ def test_a_large_group_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
     assert max(stars) < 150 and sum(stars) < 10 * 600 and not rest
 
 
+def test_a_retried_task_seats_a_tile_the_same_way():
+    texts = pa.array([" ".join(edited(prose(9, 300), seed, 1)) for seed in range(6)])
+    signatures, ids = MinHash().signatures(texts), list(range(6))
+    roles = {"tile": [0] * 6, "band": [0] * 6, "asks": [True] * 6, "answers": [True] * 6}
+    tile = pa.table(
+        dict.fromkeys(["doc_id", "text_hash", "group_id"], ids)
+        | {name: signatures.field(name) for name in ("sketch", "bands")}
+        | roles
+    )
+
+    def seating(rows):
+        seated = near_duplicates._verify_by_sketch(rows, MinHash()).to_pylist()
+        return {row["doc_id"]: (row["seat"], sorted(row["partners"])) for row in seated}
+
+    assert seating(tile) == seating(tile.take([3, 5, 0, 2, 4, 1])) == {at: (at, ids[:at]) for at in ids}
+
+
 def test_odd_sketches_estimate_high_similarities():
     minhash, base = MinHash(shingle_words=1), [f"w{at}" for at in range(2_000)]
     shifts = [0, 20, 50, 111, 1_000]
