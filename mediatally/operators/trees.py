@@ -39,9 +39,10 @@ def locate_nodes(nodes: DataFrame, node: str, parent: str, name: str | None = No
     unsettled = F.col("status").isNull()
     as_ancestor = column(node).alias("_ancestor"), F.struct(*start).alias("_above")
     passes = Pile(nodes.sparkSession)
-    state, remaining = passes.add(nodes.withColumns(start), unsettled)
+    latest, remaining = passes.add(nodes.withColumns(start), unsettled)
+    state = latest
     while remaining:
-        climbed = state.where(unsettled).join(state.select(*as_ancestor), F.expr("root_id = _ancestor"), "left")
+        climbed = latest.where(unsettled).join(state.select(*as_ancestor), F.expr("root_id = _ancestor"), "left")
         before = remaining
         latest, remaining = passes.add(climbed.withColumns(stride).drop("_ancestor", "_above"), unsettled)
         state = passes.read().where(~unsettled).union(latest.where(unsettled))

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 
 from mediatally.operators.allocation import Variation, score_panel, varied_plan
+from mediatally.session import run_together
 from mediatally.sources.reports import Report
 
 
 def export_dashboard(plans: DataFrame, seed: int, output_folder: str) -> Report:
     """Write the weekly ``performance`` grid and the brand ``scores`` panel. The same seed gives the same tables."""
     variation = Variation(seed)
-    tables = {"performance": varied_plan(plans, variation), "scores": score_panel(plans, variation)}
-    return Report.start(plans.sparkSession, output_folder, "plan_dashboard").write_all(tables).finish()
+    report = Report.start(plans.sparkSession, output_folder, "plan_dashboard")
+    writes = [
+        lambda: report.write("performance", varied_plan(plans, variation)),
+        lambda: report.write("scores", score_panel(plans, variation)),
+    ]
+    run_together(report.spark, writes)
+    return report.finish()
