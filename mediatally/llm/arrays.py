@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks that fit a processor's cache, which also bounds a task's memory.
 _CHUNK_BYTES = 1 << 19
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Parts one text from the next, and lets eight bytes be read at once from any word.
 _PADDING = " " * 8
 _BASE = 0x9E3779B97F4A7C15
@@ -20,7 +21,14 @@ _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that calls ``compute`` on chunks of texts and any further columns. Null texts become empty."""
+    """A column function that calls ``compute`` on chunks of texts and any further columns. Null texts become empty.
+
+    Unless the session sets a size for Arrow batches, this sets a small one. Both the JVM and Python hold several copies
+    of a batch, which at Spark's default size come to hundreds of megabytes per task.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(*columns: pa.Array) -> pa.Array:
         texts = pc.fill_null(columns[0], "")

@@ -71,6 +71,12 @@ def test_chunks_cover_every_row_in_order(spark):
     assert [row[0] for row in counted.collect()] == [400_000, 0, 2, 300_000, 0]
 
 
+def test_a_batch_size_that_the_session_sets_is_respected(spark, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "1m"})
+    text_function(lambda texts: texts, "string")
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1m"
+
+
 def test_prefix_sums(spark):
     lists = [list(range(size)) for size in (0, 1, 2, 3, 8, 9, 100)]
     sums = evaluate(spark, lambda name: scan(column(name), operator.add), lists, "x array<int>")
