@@ -24,7 +24,7 @@ def harvest_images(
 ) -> Report:
     """Save inline images under their ``saved_path`` below ``images``; write the table ``cards`` and the ``manifest``.
 
-    A rerun writes the same files again. Remote images are only listed; ``download_files`` can fetch them.
+    A rerun writes the same files again. Remote images are only listed; ``download_links_and_images`` fetches them.
     """
     named = deal_out(name_images(pages, keys, layout), "file_name")
     placed = named.withColumn("saved_path", fanned_out("file_name", folder_digits))
