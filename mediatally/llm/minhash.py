@@ -46,6 +46,11 @@ class MinHash:
         """The number of samples in a band."""
         return max(width for width in range(1, self.samples + 1) if self._band_miss_rate(width) <= self.miss_rate)
 
+    @property
+    def exact_threshold(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, for comparisons without rounding errors."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @property
     def least_estimate(self) -> float:
         """The estimate below which a candidate is dismissed: six standard errors under the threshold."""
@@ -66,6 +71,11 @@ class MinHash:
         fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
         return hashes[fresh], np.bincount(owners[fresh], minlength=len(texts))
 
+    def sets(self, texts: pa.Array) -> pa.Array:
+        """Each text's set as a list."""
+        hashes, sizes = self.shingles(texts)
+        return lists(sizes, hashes.view(np.int64))
+
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit digest of its set, its band keys and its odd sketch."""
         hashes, sizes = self.shingles(texts)
@@ -91,8 +101,8 @@ class MinHash:
         return (1 + self.sketch_bits / (4 * self.samples) * np.log(evenness)).clip(min=0)
 
     def least_overlap(self, total_size: np.ndarray) -> np.ndarray:
-        """How many shingles two sets whose sizes add up to this must share to be alike, without rounding errors."""
-        numerator, denominator = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        """How many shingles two sets whose sizes add up to this must share to be alike."""
+        numerator, denominator = self.exact_threshold
         return -(-total_size * numerator // (numerator + denominator))
 
     def _fold(self, samples: np.ndarray) -> np.ndarray:
