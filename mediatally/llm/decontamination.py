@@ -7,6 +7,10 @@ item repeats a value, the document repeats its replacement, and different names
 
 Only built-in functions run. The corpus meets just the hashes of the benchmark's windows, which are broadcast if they
 are few enough. Words are then looked up for the hits alone.
+
+Many items may share a stock phrase that many documents use too. So each item sets aside its most widely shared windows,
+as many as cannot make a leak by themselves. Only its other, *telling* windows pair it with a document, and the stock
+ones are then looked up for these pairs. That loses no leak.
 """
 
 from dataclasses import dataclass
@@ -16,11 +20,13 @@ from pyspark.sql import functions as F
 
 from mediatally.llm.corpus import TEXT_KEY, keyed_texts, without_documents
 from mediatally.llm.expressions import let, positions
+from mediatally.operators.joins import join_null_safe, splittable
 from mediatally.schema import require_columns
 from mediatally.session import lookup_side, materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+_ITEM_KEY = ["item_id", "item_hash"]
 # A number with its separators, a run of letters, or a single ideograph, kana, percent or currency sign.
 _WORD = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]++|[0-9]++(?:[.,][0-9]++)*+|[\x{3040}-\x{9FFF}%\p{Sc}\p{N}]"
 _NUMBER_WORDS = """
@@ -86,13 +92,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     one and reported together, and documents without an id are not searched.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    known, texts = materialize(_item_windows(benchmark, rule)), keyed_texts(docs).where("doc_id IS NOT NULL")
-    hits = _spell_out(_find_hits(texts, known), texts, rule.window).join(known, "key")
+    known = materialize(_mark_telling(materialize(_item_windows(benchmark, rule)), rule))
+    texts = keyed_texts(docs).where("doc_id IS NOT NULL")
+    hits = _pair_with_items(materialize(_spell_out(_find_hits(texts, known), texts, rule.window)), known)
 
     found, expected = F.slice("words", 1, "width"), F.split("expected", " ")
     verbatim, slots = found == expected, F.split("form", " ")
     cells = hits.where(verbatim | (F.slice("template", 1, "width") == slots)).select(
-        F.struct(*TEXT_KEY, "item_id", "item_hash", "item_words").alias("pair"),
+        F.struct(*TEXT_KEY, *_ITEM_KEY, "item_words").alias("pair"),
         (F.col("at") - F.col("item_at")).alias("offset"),
         "item_at",
         verbatim.alias("verbatim"),
@@ -134,21 +141,34 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     forms = [F.slice(form, F.col("item_at") + 1, "width") for form in ("words", "template", "nameless")]
     return windows.withColumn("form", F.explode(F.filter(F.array_distinct(F.array(*forms)), is_specific))).select(
-        *("item_id", "item_hash", "item_words", "item_at", "width"),
+        *(*_ITEM_KEY, "item_words", "item_at", "width"),
         F.xxhash64("form").alias("key"),
         F.concat_ws(" ", "form").alias("form"),
         F.concat_ws(" ", forms[0]).alias("expected"),
     )
 
 
+def _mark_telling(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add ``telling``. An item's other windows are shared more widely, and cover too few of its words for a leak."""
+    windows = windows.join(splittable(windows.groupBy("key").agg(F.count("*").alias("uses"))), "key")
+    place = F.explode(F.sequence("item_at", F.col("item_at") + F.col("width") - 1))
+    places = windows.withColumn("place", place).groupBy(*_ITEM_KEY, "place").agg(F.max("uses").alias("uses"))
+    commonest = F.slice(F.sort_array(F.collect_list("uses"), asc=False), 1, rule.min_words)
+    limits = places.groupBy(*_ITEM_KEY).agg(F.array_min(commonest).alias("most_uses"))
+    marked = join_null_safe(windows, limits, _ITEM_KEY).withColumn("telling", F.col("uses") <= F.col("most_uses"))
+    return marked.drop("uses", "most_uses")
+
+
 def _find_hits(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """For each text with any, its ``hits``: the places at which a window's words or template have a known ``key``."""
+    """For each text with a telling one, its ``hits``: the places whose words or template have a known ``key``."""
     widths = [row.width for row in known.select("width").distinct().collect()] or [1]
     windows = canonicalise(texts).withColumn("at", F.explode(positions(F.size("words") - min(widths) + 1)))
     keys = [F.xxhash64(F.slice(form, F.col("at") + 1, width)) for width in widths for form in ("words", "template")]
     hashed = windows.select(*TEXT_KEY, "at", F.explode(F.array(*keys)).alias("key"))
-    hits = hashed.join(lookup_side(known.select("key").distinct()), "key", "left_semi")
-    return materialize(hits.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("at", "key")).alias("hits")))
+    any_telling = F.bool_or("telling").alias("telling")
+    hits = hashed.join(lookup_side(known.groupBy("key").agg(any_telling)), "key").groupBy(*TEXT_KEY)
+    hits = hits.agg(F.collect_set(F.struct("at", "key")).alias("hits"), any_telling)
+    return materialize(hits.where("telling").drop("telling"))
 
 
 def _spell_out(hits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -158,6 +178,14 @@ def _spell_out(hits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     return each.withColumns({form: F.slice(form, F.col("at") + 1, window) for form in ("words", "template")})
 
 
+def _pair_with_items(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """Join each hit with the equal windows of those items of which its text has a telling window."""
+    telling = hits.join(known.where("telling"), "key")
+    pairs = telling.select(*TEXT_KEY, *_ITEM_KEY).distinct()
+    stock = join_null_safe(pairs, known.where("NOT telling"), _ITEM_KEY)
+    return telling.unionByName(hits.join(stock, [*TEXT_KEY, "key"]))
+
+
 def _judge(cells: DataFrame, rule: LeakRule) -> DataFrame:
     """From the words of all hits to the leaks. Every gathered set is bounded by the length of one item."""
     alignments = cells.groupBy("pair", "offset").agg(

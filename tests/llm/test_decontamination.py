@@ -1,12 +1,13 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from mediatally import session
 from mediatally.llm import decontamination, queries
-from mediatally.llm.decontamination import canonicalise, decontaminate, find_leaks, flag_leaks
+from mediatally.llm.decontamination import LeakRule, canonicalise, decontaminate, find_leaks, flag_leaks
 from tests.llm.corpora import assert_native, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -53,6 +54,31 @@ def test_short_partial_and_numeric_items(spark):
     assert_same_rows(leaks, [(0, 0, 0.25), (2, 1, 1.0), (4, 3, 1.0), (6, 4, 1.0)])
 
 
+def test_a_stock_phrase_pairs_no_document_with_an_item_but_counts_in_a_leak(spark):
+    phrase = "which of the following statements is true about the".split()
+    items = [[*phrase, *prose(seed, 11, vocabulary=10**9)] for seed in range(200)]
+    texts = [items[7][:13], items[8], *([*phrase, *prose(seed, 20, vocabulary=10**9)] for seed in range(200, 400))]
+    with patch.object(decontamination, "_judge", wraps=decontamination._judge) as judge:
+        leaks = find_leaks(documents(spark, texts), benchmark(spark, *map(" ".join, items)))
+    assert_same_rows(leaks, [(0, 7, 0.65, False), (1, 8, 1.0, False)])
+    assert judge.call_args.args[0].select("pair").distinct().count() == 2
+
+
+def test_items_that_share_many_windows_agree_with_plain_search(spark):
+    items = [prose(seed, 6 + seed % 15, vocabulary=4) for seed in range(40)]
+    texts = [prose(seed, seed % 50, vocabulary=4) for seed in range(100, 180)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        runs = [text[at : at + 4] for at in range(len(text) - 3)]
+        for item_id, item in enumerate(items):
+            covered = {at + step for at in range(len(item) - 3) if item[at : at + 4] in runs for step in range(4)}
+            if len(covered) >= min(len(item), 9):
+                expected.append((doc_id, item_id, len(covered) / len(item), False))
+    rule = LeakRule(window=4, min_words=9)
+    assert len(expected) > 100
+    assert_same_rows(find_leaks(documents(spark, texts), benchmark(spark, *map(" ".join, items)), rule), expected)
+
+
 def test_odd_rows(spark):
     long = [*prose(2, 80_000), *[ORIGINAL] * 200]
     texts = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (None, ORIGINAL), (4, long), (5, prose(3, 99))]
