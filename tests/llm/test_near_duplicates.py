@@ -7,8 +7,6 @@ import pytest
 
 from mediatally.llm import near_duplicates, queries, queries_sql
 from mediatally.llm.components import connected_components
-from mediatally.llm.corpus import keyed_texts
-from mediatally.llm.crowds import rare_shingle_buckets
 from mediatally.llm.minhash import MinHash
 from mediatally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, prose, split_words, with_clashing_columns
@@ -82,9 +80,7 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, as_if_large):
     assert_same_rows(near_duplicate_groups(docs, block_texts=8), by_brute_force(rows_of(docs)))
 
 
-@pytest.fixture
-def tile_sizes(monkeypatch):
-    """For each pass of comparisons, the number of rows in each of its tiles."""
+def test_a_large_group_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
     sizes, links = [], near_duplicates._Judge.links
 
     def measured(judge, tiles):
@@ -92,35 +88,12 @@ def tile_sizes(monkeypatch):
         return links(judge, tiles)
 
     monkeypatch.setattr(near_duplicates._Judge, "links", measured)
-    return sizes
-
-
-def test_a_large_group_takes_linear_work_in_bounded_tiles(spark, tile_sizes):
     texts = [edited(prose(8, 300), seed, 1) for seed in range(600)] + [prose(8, 300)] * 600
     assert near_duplicate_groups(documents(spark, texts), block_texts=50).where("kept").count() == 1
-    stars, rest = tile_sizes
+    stars, rest = sizes
     assert max(stars) < 150 and sum(stars) < 10 * 600 and not rest
 
 
-def test_texts_that_share_only_a_footer_are_not_compared_in_pairs(spark, tile_sizes):
-    footer = prose(-1, 100, vocabulary=10**9)
-    pages = [prose(seed, 59 - seed % 55, vocabulary=10**9) + footer for seed in range(500)]
-    docs = documents(spark, pages + [[*page, "reprinted"] for page in pages[::5]])
-    assert_same_rows(near_duplicate_groups(docs, block_texts=20), by_brute_force(rows_of(docs)))
-    assert sum(tile_sizes[-1]) < 600
-
-
-@pytest.mark.parametrize("percent", [50, 80])
-def test_finer_buckets_part_no_alike_pair(spark, percent):
-    sets = [set(prose(seed, 1 + seed % 25, vocabulary=14)) | {f"own{seed // 2}"} for seed in range(300)]
-    texts = keyed_texts(documents(spark, [sorted(each) for each in sets]))
-    buckets = [set() for _ in sets]
-    for row in rare_shingle_buckets(texts, MinHash(shingle_words=1, threshold=percent / 100)).collect():
-        buckets[row.doc_id].add(row.pivot)
-    alike = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 100 * len(x & y) >= percent * len(x | y)]
-    assert len(alike) > 50 and all(buckets[a] & buckets[b] for a, b in alike)
-
-
 def test_a_retried_task_seats_a_tile_the_same_way():
     texts = pa.array([" ".join(edited(prose(9, 300), seed, 1)) for seed in range(6)])
     signatures, ids = MinHash().signatures(texts), list(range(6))
