@@ -12,11 +12,6 @@ class BitVector:
         self._words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
         self._ones = bounds_of(np.bitwise_count(self._words)).astype(np.int32)
 
-    @property
-    def nbytes(self) -> int:
-        """The size of the bits and of their counts."""
-        return self._words.nbytes + self._ones.nbytes
-
     def ones_before(self, places: np.ndarray) -> np.ndarray:
         """How many bits are set before each place."""
         word, earlier = places >> 6, (1 << (places & 63).view(np.uint64)) - 1
@@ -24,47 +19,21 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence of symbols in about as many bits as its entropy, as one bit vector per level of their Huffman codes.
-
-    The layout has no pointers, which suits large alphabets (Claude, Navarro and Ordóñez, 2015). Each level moves its
-    zeros before its ones, and the codes are chosen so that those which end there come last, and are cut off.
-    """
+    """A sequence of symbols as one bit vector per level, in the pointerless layout that suits large alphabets."""
 
     def __init__(self, symbols: np.ndarray, alphabet_size: int) -> None:
-        counts = np.bincount(symbols, minlength=alphabet_size)
-        self._lengths = _code_lengths(counts)
-        self._codes = _codes(self._lengths)
-        # From where the levels leave each symbol to where sorting would put it.
-        leaves = np.argsort(-self._lengths, kind="stable")
-        self._shifts = bounds_of(counts)[:-1].astype(np.int32)
-        self._shifts[leaves] -= bounds_of(counts[leaves])[:-1]
-
-        self._levels, codes = [], self._codes[symbols]
-        for level in range(self._lengths.max()):
-            codes = codes[: counts[self._lengths > level].sum()]
-            bits = (codes >> level & 1).astype(bool)
+        self._levels = []
+        for level in range((alphabet_size - 1).bit_length()):
+            bits = (symbols >> level & 1).astype(bool)
             self._levels.append((BitVector(bits), np.count_nonzero(~bits)))
-            codes = np.concatenate([codes[~bits], codes[bits]])
-
-    @property
-    def nbytes(self) -> int:
-        """The size of the levels and of the code tables."""
-        tables = self._lengths.nbytes + self._codes.nbytes + self._shifts.nbytes
-        return tables + sum(bits.nbytes for bits, _ in self._levels)
+            symbols = np.concatenate([symbols[~bits], symbols[bits]])
 
     def sorted_rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The count of all smaller symbols plus that of equal symbols before the place: one step of backward search."""
-        longest_first = np.argsort(-self._lengths[symbols], kind="stable")
-        ordered, walked = symbols[longest_first], places.take(longest_first, axis=-1)
-        lengths, codes = self._lengths[ordered], self._codes[ordered]
         for level, (bits, zeros) in enumerate(self._levels):
-            count = np.count_nonzero(lengths > level)
-            going_on = walked[..., :count]
-            ones = bits.ones_before(going_on)
-            going_on[...] = np.where(codes[:count] >> level & 1, zeros + ones, going_on - ones)
-        ranks = np.empty_like(walked)
-        ranks[..., longest_first] = walked + self._shifts[ordered]
-        return ranks
+            ones = bits.ones_before(places)
+            places = np.where(symbols >> level & 1, zeros + ones, places - ones)
+        return places
 
 
 class FmIndex:
@@ -119,29 +88,6 @@ class FmIndex:
         return np.where(lengths > 0, [lows, highs], [[0], [self._size]]), lengths
 
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """The lengths of a Huffman code. All trees no heavier than the two lightest together are paired in one step."""
-    weights, trees, lengths = counts.clip(min=1), np.arange(len(counts)), np.zeros(len(counts), np.int8)
-    while len(weights) > 1:
-        order = np.argsort(weights, kind="stable")
-        pairs, ranks = np.count_nonzero(weights <= weights[order[:2]].sum()) // 2, order.argsort()
-        paired = ranks < 2 * pairs
-        lengths += paired[trees]
-        merged = np.where(paired, ranks // 2, ranks - pairs)
-        weights, trees = np.bincount(merged, weights), merged[trees]
-    return lengths
-
-
-def _codes(lengths: np.ndarray) -> np.ndarray:
-    """A prefix code of these lengths, read from the lowest bit, whose leaves are the greatest nodes of their level."""
-    depth = int(lengths.max())
-    codes, inner = np.zeros(len(lengths), np.min_scalar_type((1 << depth) - 1)), np.zeros(1, np.int64)
-    for level in range(depth):
-        nodes, ending = np.concatenate([inner, inner | 1 << level]), lengths == level + 1
-        inner, codes[ending] = np.split(nodes, [len(nodes) - np.count_nonzero(ending)])
-    return codes
-
-
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and how many symbols each suffix shares with the one before it.
 

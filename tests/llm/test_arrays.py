@@ -49,14 +49,6 @@ def test_wavelet_ranks(symbols, symbol):
     assert ranks.tolist() == [sum(each < symbol for each in symbols) + symbols[:at].count(symbol) for at in places]
 
 
-def test_a_wavelet_tree_takes_about_the_entropy_of_its_symbols():
-    symbols = np.random.default_rng(0).zipf(1.5, 500_000) % 2_000
-    counts = np.unique(symbols, return_counts=True)[1]
-    entropy_bytes = -(counts * np.log2(counts / len(symbols))).sum() / 8
-    # The counts for ranking add half again. Codes of one length would take nearly four times the entropy.
-    assert entropy_bytes < WaveletTree(symbols, 2_000).nbytes < 1.6 * entropy_bytes
-
-
 @settings(deadline=None, max_examples=300)
 @given(sequences, sequences, st.integers(1, 5))
 def test_matching_statistics_agree_with_plain_search(indexed, queries, threshold):
