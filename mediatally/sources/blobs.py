@@ -1,129 +1,142 @@
-"""Binary payloads as files of their own, which the executors write to and read from shared storage directly."""
+"""Binary payloads as files of their own, saved by a job that either succeeds as a whole or publishes nothing.
+
+Spark has no such sink, so this is a Python data source. Each task attempt writes its payloads as drafts, with a receipt
+for each. The job's commit accepts the receipts of the attempts that Spark chose, and its abort removes all drafts. Only
+after the commit do executors move the accepted drafts into place, so no single machine ever handles every file.
+"""
 
-import hashlib
-import io
-import os
-import posixpath
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from typing import BinaryIO
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import chain, count
 
-from pyarrow import fs
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from mediatally.batches import expand_rows
-from mediatally.sources.storage import Folder
-
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_READ_BYTES = 1 << 20
-# Spark and Hadoop readers skip folders whose names begin with an underscore.
-DRAFTS = "_drafts"
-
-
-class FileStore:
-    """The files below one folder, used inside a task. A file appears whole or not at all, so tasks can be retried."""
-
-    def __init__(self, folder_uri: str) -> None:
-        self._uri = folder_uri
-        self._opened: tuple[fs.FileSystem, str] | None = None
-        self._folders: set[str] = set()
-
-    @contextmanager
-    def create(self, path: str) -> Iterator[BinaryIO]:
-        """A stream whose content is stored under the relative path once the block ends without an error."""
-        with self._draft_of(path) as draft, self._files.open_output_stream(draft, compression=None) as stream:
-            yield stream
-
-    def write(self, path: str, content: bytes) -> None:
-        """Store the content under a relative path."""
-        with self.create(path) as stream:
-            stream.write(content)
-
-    def copy(self, source: str, path: str) -> None:
-        """Store a file's content under another path too: as a hard link where possible, else copied by the store."""
-        with self._draft_of(path) as draft:
-            if isinstance(self._files, fs.LocalFileSystem):
-                with suppress(OSError):
-                    return os.link(self._locate(source), draft)
-            self._files.copy_file(self._locate(source), draft)
-
-    def open(self, path: str) -> BinaryIO:
-        """A stored file, for reading at any position."""
-        return self._files.open_input_file(self._locate(path))
-
-    def read(self, path: str) -> bytes:
-        """The whole content of a stored file."""
-        with self.open(path) as stream:
-            return stream.read()
-
-    def exists(self, path: str) -> bool:
-        """Whether a file is stored under the relative path."""
-        return self._files.get_file_info(self._locate(path)).is_file
-
-    def entries(self, folder: str) -> list[fs.FileInfo]:
-        """What lies directly in a folder."""
-        return self._files.get_file_info(fs.FileSelector(self._locate(folder)))
-
-    def describe(self, path: str) -> tuple[int, str]:
-        """The length and SHA-256 of a stored file, as read back."""
-        digest = hashlib.sha256()
-        with self.open(path) as stream:
-            while piece := stream.read(_READ_BYTES):
-                digest.update(piece)
-            return stream.tell(), digest.hexdigest()
-
-    @contextmanager
-    def _draft_of(self, path: str) -> Iterator[str]:
-        if not path or "\\" in path or {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"{path!r} is not a path inside the output folder")
-        draft, target = self._locate(f"{DRAFTS}/{uuid.uuid4().hex}"), self._locate(path)
-        for folder in {posixpath.dirname(target), posixpath.dirname(draft)} - self._folders:
-            self._files.create_dir(folder)
-            self._folders.add(folder)
-        yield draft
-        self._files.move(draft, target)
-
-    @property
-    def _files(self) -> fs.FileSystem:
-        return self._connect()[0]
-
-    def _locate(self, path: str) -> str:
-        return posixpath.join(self._connect()[1], path)
-
-    def _connect(self) -> tuple[fs.FileSystem, str]:
-        if self._opened is None:
-            scheme, _, rest = self._uri.partition(":")
-            self._opened = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-        return self._opened
-
-
-def open_file(store: FileStore | None, source: str | bytes) -> BinaryIO:
-    """A stream of a file that is given by its path in the store or, without a store, by its content."""
-    return store.open(source) if store else io.BytesIO(source)
+from mediatally.schema import column, quoted
+from mediatally.session import materialize
+from mediatally.sources.file_store import DRAFTS, FileStore, draft_name
+from mediatally.sources.storage import literal_path
+
+_ACCEPTED = "accepted"
+_LEAVES_THE_FOLDER = r"[\\\x00]|(^|/)\.{0,2}(/|\z)"
+
+
+@dataclass(frozen=True)
+class Drafts:
+    """Payloads that are all written, but that no reader sees yet."""
+
+    store: FileStore
+    receipts: DataFrame
+    """The rows that the payloads came with, and the ``_draft`` of each that had content."""
+
+    def publish(self, receipts: DataFrame, path: str = "saved_path") -> DataFrame:
+        """Move the draft of each receipt to its relative path, and list the rows with what was read back."""
+        store = self.store
+
+        def place(draft: str | None, relative_path: str) -> Iterator[tuple]:
+            if draft is None:
+                yield None, None
+            else:
+                store.publish(draft, relative_path)
+                yield store.describe(relative_path)
+
+        keep, described = receipts.drop("_draft").columns, "byte_count bigint, content_sha256 string"
+        return materialize(expand_rows(receipts, keep, ["_draft", path], place, described))
+
+
+@contextmanager
+def drafted(files: DataFrame, folder: str, content: str = "content") -> Iterator[Drafts]:
+    """Write each row's content as a draft, for files whose names depend on each other. Unpublished ones are removed."""
+    spark, store, job = files.sparkSession, FileStore.at(files.sparkSession, folder), draft_name()
+    names = [name for name in files.columns if name != content]
+    # Columns travel under their positions, because not every name survives Arrow and Parquet.
+    numbered = files.select(*quoted([*names, content])).toDF(*(f"c{at}" for at in range(len(names))), "content")
+    spark.dataSource.register(_DraftSink)
+    try:
+        numbered.write.format(_DraftSink.name()).mode("append").save(url=store.uri, job=job)
+        schema = numbered.drop("content").withColumn("draft", F.lit("")).schema
+        receipts = spark.read.schema(schema).parquet(f"{literal_path(folder)}/{DRAFTS}/{job}/{_ACCEPTED}")
+        yield Drafts(store, receipts.toDF(*names, "_draft"))
+    finally:
+        store.discard(job)
 
 
 def save_files(files: DataFrame, folder: str, path: str = "saved_path", content: str = "content") -> DataFrame:
-    """Write each row's content to its relative path, and replace the content by what was read back.
+    """Write each row's content to its relative path, and return the rows with what was read back in its place.
 
-    The result has ``byte_count`` and ``content_sha256``, both null for rows without content. The files are written
-    when the result is computed, so store it; computing it again writes the same files again.
+    The result has ``byte_count`` and ``content_sha256``, both null for rows without content. No file appears unless all
+    could be computed and written; a path that would leave the folder fails the job. A stop while they are moved into
+    place leaves only whole files, and saving again replaces them.
     """
-    store = FileStore(Folder(files.sparkSession, folder).create().uri)
-
-    def save(relative_path: str, payload: bytes | None) -> Iterator[tuple]:
-        if payload is None:
-            yield None, None
-        else:
-            store.write(relative_path, payload)
-            yield store.describe(relative_path)
-
-    keep = [name for name in files.columns if name != content]
-    return expand_rows(files, keep, [path, content], save, "byte_count bigint, content_sha256 string")
+    is_safe = column(content).isNull() | ~column(path).rlike(_LEAVES_THE_FOLDER)
+    refusal = F.raise_error(F.format_string("'%s' is not a path inside the output folder", column(path)))
+    with drafted(files.withColumn(path, F.when(is_safe, column(path)).otherwise(refusal)), folder, content) as drafts:
+        return drafts.publish(drafts.receipts, path)
 
 
 def load_files(files: DataFrame, folder: str, path: str = "saved_path") -> DataFrame:
-    """Add the ``content`` that is stored under each row's relative path."""
-    store = FileStore(Folder(files.sparkSession, folder).uri)
+    """Add the ``content`` that was saved under each row's relative path, without listing the folder."""
+    store = FileStore.at(files.sparkSession, folder)
     return expand_rows(files, files.columns, [path], lambda at: [(store.read(at),)], "content binary", rows_per_batch=8)
+
+
+class _DraftSink(DataSource):
+    """Takes rows with a binary ``content``, and the options ``url`` and ``job``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "mediatally_drafts"
+
+    def writer(self, schema: StructType, overwrite: bool) -> "_DraftWriter":
+        return _DraftWriter(FileStore(self.options["url"]), self.options["job"])
+
+
+@dataclass
+class _Finished(WriterCommitMessage):
+    """Names the folder of a task attempt, unless it had no rows."""
+
+    attempt: str | None
+
+
+@dataclass
+class _DraftWriter(DataSourceArrowWriter):
+    store: FileStore
+    job: str
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Finished:
+        attempt = draft_name()
+        drafts = (f"{self.job}/{attempt}/{number}" for number in count())
+        receipts = (self._write_batch(batch, drafts) for batch in iterator)
+        try:
+            if (first := next(receipts, None)) is None:
+                return _Finished(None)
+            with self.store.open_draft(f"{self.job}/{attempt}/receipts") as stream:
+                with pq.ParquetWriter(stream, first.schema) as listing:
+                    for batch in chain([first], receipts):
+                        listing.write_batch(batch)
+        except BaseException:
+            self.store.discard(f"{self.job}/{attempt}")
+            raise
+        return _Finished(attempt)
+
+    def commit(self, messages: list[_Finished]) -> None:
+        for attempt in filter(None, (message.attempt for message in messages)):
+            self.store.publish(f"{self.job}/{attempt}/receipts", f"{DRAFTS}/{self.job}/{_ACCEPTED}/{attempt}.parquet")
+        self.store.open_draft(f"{self.job}/{_ACCEPTED}/_SUCCESS").close()
+
+    def abort(self, messages: list[_Finished | None]) -> None:
+        self.store.discard(self.job)
+
+    def _write_batch(self, batch: pa.RecordBatch, drafts: Iterator[str]) -> pa.RecordBatch:
+        written = [next(drafts) if content.is_valid else None for content in batch["content"]]
+        for draft, content in zip(written, batch["content"]):
+            if draft:
+                with self.store.open_draft(draft) as stream:
+                    stream.write(content.as_buffer())
+        return batch.append_column("draft", pa.array(written, pa.string())).drop_columns("content")

@@ -22,9 +22,8 @@ from mediatally.operators.rows import stack
 from mediatally.schema import column
 from mediatally.session import materialize, run_together
 from mediatally.sources import xlsx
-from mediatally.sources.blobs import FileStore
 from mediatally.sources.delimited import write_delimited
-from mediatally.sources.storage import Folder
+from mediatally.sources.file_store import FileStore
 from mediatally.sources.xlsx_writer import DATE_STYLE, TIME_STYLE, write_workbook
 
 FORMATS = ("xlsx", "csv")
@@ -93,7 +92,7 @@ def _without_nesting(rows: DataFrame) -> DataFrame:
 
 def _write_workbooks(tables: Mapping[str, DataFrame], folder: str, order: Mapping[str, Order], size: int) -> None:
     spark = next(iter(tables.values())).sparkSession
-    store = FileStore(Folder(spark, folder).create().uri)
+    store = FileStore.at(spark, folder)
     headers = dict(zip(sheet_names(tables), (rows.columns for rows in tables.values())))
 
     def as_xml(sheet: int, name: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """Small bookkeeping files, read and written through the cluster's own Hadoop file system settings."""
 
 import json
+import re
 import uuid
+from collections.abc import Container, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and wildcards in it as a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder in any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
@@ -20,6 +28,11 @@ class Folder:
         """The full address, with the cluster's default file system filled in."""
         return self._files.makeQualified(self._locate("")).toUri().toASCIIString()
 
+    @property
+    def resolved_uri(self) -> str:
+        """The full address of an existing folder in the file system that really holds it, past any mount."""
+        return self._files.resolvePath(self._locate("")).toUri().toASCIIString()
+
     def create(self) -> "Folder":
         """Make the folder unless it exists."""
         self._files.mkdirs(self._locate(""))
@@ -35,6 +48,24 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
 
+    def count_files(self) -> int:
+        """The number of files at any depth."""
+        return self._files.getContentSummary(self._locate("")).getFileCount()
+
+    def files_besides(self, known: Container[str]) -> Iterator[str]:
+        """The relative paths of the files at any depth that are not known yet. Known ones cost no call of their own."""
+        as_paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        as_sequence, folders = self._jvm.scala.Predef.genericWrapArray, [""]
+        for folder in folders:
+            entries = self._files.listStatus(self._locate(folder))
+            for at, address in enumerate(filter(None, as_sequence(as_paths(entries)).mkString("\0").split("\0"))):
+                if (path := folder + address.rpartition("/")[2]) in known:
+                    continue
+                if entries[at].isDirectory():
+                    folders.append(f"{path}/")
+                else:
+                    yield path
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._locate(name))

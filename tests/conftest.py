@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -53,3 +54,11 @@ def settings(spark):
 def as_if_large(settings):
     """Treat small inputs like large ones: no automatic broadcasts, and shuffles that keep all their partitions."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under an address that only the session's own Hadoop settings can resolve."""
+    table = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", tmp_path.as_uri())
+    return f"viewfs://{table}/in"
