@@ -54,7 +54,7 @@ def _layout(table: DataFrame) -> list[Field]:
 def _read_workbooks(report: Report, layouts: dict[str, list[Field]]) -> list[DataFrame]:
     readable = ([field for field in layout if field.type in _SLOTS] for layout in layouts.values())
     sheets = list(map(Sheet, readable, sheet_names(layouts)))
-    unpacked = unpack_workbooks(list_files(report.spark, f"{report.path}/xlsx"), sheets)
+    unpacked = unpack_workbooks(list_files(report.spark, f"{report.path}/xlsx").contents(), sheets)
     unpacked, damaged = materialize_counting(unpacked, F.col("reason").isNotNull())
     if damaged:
         raise ValueError(f"{damaged} workbooks cannot be read back, such as {skipped_workbooks(unpacked).first()}")

@@ -5,7 +5,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec
@@ -14,7 +14,7 @@ from mediatally.layouts import Sheet
 from mediatally.operators.rows import stack
 from mediatally.session import spread
 from mediatally.sources.blobs import save_files
-from mediatally.sources.facts import Extract, FactSource
+from mediatally.sources.facts import WORKBOOK_MARK, Extract, FactSource
 from mediatally.sources.folders import list_files
 from mediatally.sources.stored import stage, store
 from mediatally.sources.workbooks import sheet_rows, skipped_workbooks, unpack_workbooks
@@ -50,18 +50,28 @@ class LandedFacts:
         return self.source.extract(spark, spec, run_date).also_set_aside(self.landing.unusable)
 
 
-def land_files(files: DataFrame, output_folder: str, folder_digits: int = FOLDER_DIGITS) -> Landing:
+def land_files(
+    files: DataFrame, output_folder: str, folder_digits: int = FOLDER_DIGITS, name: Column | str = "file_name"
+) -> Landing:
     """Write each attachment's ``content`` below ``files``, under a path of its own, and list them in ``file_list``.
 
     A rerun writes the same paths again, so nothing is doubled.
     """
     folder = f"{output_folder}/files"
-    path = storage_path("attachment_id", "file_name", folder_digits)
+    path = storage_path("attachment_id", name, folder_digits)
     named = spread(files, "attachment_id").withColumn("saved_path", path)
     reason = F.when(F.col("byte_count").isNull(), "not valid base64")
     return Landing(folder, store(save_files(named, folder).withColumn("reason", reason), f"{output_folder}/file_list"))
 
 
+def land_fact_files(files: DataFrame, output_folder: str) -> Landing:
+    """Land attachments for ``MixedFacts``, each ending in the format that its whole, uncut name picks."""
+    name = F.coalesce("file_name", F.lit(""))
+    ending = F.when(name.contains(WORKBOOK_MARK), WORKBOOK_MARK).otherwise(".csv")
+    marked = F.when(name.endswith(ending), name).otherwise(F.concat(name, ending))
+    return land_files(files, output_folder, name=marked)
+
+
 def ingest_workbooks(
     spark: SparkSession, source: DataFrame | str, sheets: Sequence[Sheet], staging_folder: str, refresh: bool = False
 ) -> tuple[list[DataFrame], DataFrame]:
@@ -73,7 +83,7 @@ def ingest_workbooks(
     def unpack() -> DataFrame:
         if isinstance(source, str):
             files = list_files(spark, source)
-            return stack([unpack_workbooks(files, sheets), files.unread])
+            return stack([unpack_workbooks(files.contents(), sheets), files.unread()])
         return unpack_workbooks(spread(source, *source.drop("content").columns), sheets)
 
     # Cells staged for other sheets or columns must not be mistaken for these.

@@ -9,10 +9,16 @@ from mediatally.facts import FactSpec, Measures
 from mediatally.layouts import Field
 from mediatally.operators.variation import Scoring
 from mediatally.plans.qa import QaProfile
-from mediatally.sources.facts import CsvFacts, DelimitedFacts, FactSource, TableFacts, WorkbookFacts
+from mediatally.sources.facts import CsvFacts, DelimitedFacts, FactSource, MixedFacts, TableFacts, WorkbookFacts
 from mediatally.sources.warehouse import Warehouse
 
-_SOURCES = {"table": TableFacts, "csv": CsvFacts, "delimited": DelimitedFacts, "workbooks": WorkbookFacts}
+_SOURCES = {
+    "table": TableFacts,
+    "csv": CsvFacts,
+    "delimited": DelimitedFacts,
+    "workbooks": WorkbookFacts,
+    "mixed": MixedFacts,
+}
 
 
 def load_profile(path: str | Path) -> QaProfile:
@@ -35,8 +41,8 @@ def load_profile(path: str | Path) -> QaProfile:
 def _source(kind: str, **settings: Any) -> FactSource:
     if kind not in _SOURCES:
         raise ValueError(f"the kind of source must be one of {list(_SOURCES)}, not {kind!r}")
-    if "layout" in settings:
-        settings["layout"] = [Field(**field) for field in settings["layout"]]
+    for layout in settings.keys() & {"layout", "csv_layout", "workbook_layout"}:
+        settings[layout] = [Field(**field) for field in settings[layout]]
     if "warehouse" in settings:
         # Values may name environment variables, as in $WAREHOUSE_PASSWORD, so that no secret sits in the file.
         options = {key: os.path.expandvars(str(value)) for key, value in settings["warehouse"].items()}

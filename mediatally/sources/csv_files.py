@@ -1,68 +1,183 @@
-"""CSV exports from many senders, whose columns come in any order.
+"""CSV exports from many senders, whose columns come in any order, read by Spark's own CSV parser.
 
-Spark's CSV reader maps fields by position, the same way for every file, and cannot tell a file's encoding or a row's
-number. So Python looks at each file as a whole: it checks encoding and header, and passes the text on in blocks of
-records, never holding a large file at once. All work on rows and fields is done by Spark expressions.
+That parser maps fields by position, the same way for every file. So a first scan surveys each file: its header, whether
+all of it is UTF-8, and whether a quoted field runs past the end of a line. The second scan reads fields by position,
+with a corrupt-record column for wrong field counts, and picks the wanted ones by each file's own header.
+
+Both scans share a large file among many tasks, whatever the number of different headers. Only a file with line breaks
+inside its fields is parsed by a single task, which streams it. No Python runs.
 """
 
-import csv
-import io
 import re
-import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import count
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mediatally.batches import expand_rows
 from mediatally.functions.dates import parse_date
 from mediatally.functions.numbers import plain_number
 from mediatally.functions.text import first_case
 from mediatally.layouts import Field, Layout
+from mediatally.operators.rows import stack
 from mediatally.schema import quoted
-from mediatally.session import materialize
-from mediatally.sources.blobs import FileStore, open_file
+from mediatally.session import lookup_side, materialize, materialize_counting
 from mediatally.sources.folders import Files
+from mediatally.sources.storage import literal_path
 
-_BLOCK_RECORDS = 4_096
-_READ_CHARS = 4 << 20
-_BLOCK = "first_row bigint, block string, header array<string>, positions array<int>, reason string"
-# A field may open with a quoted part, in which a quote is doubled. An unclosed one runs to the end of the file.
-_QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
+_CORRUPT = "corrupt"
+_NOT_UTF8, _OPEN_QUOTE, _BLANK, _HEADER_ROW = "not UTF-8", "open quote", "blank line", "repeated header"
+# Spark would unpack files with these endings, and fail the whole job on one that only looks like an archive.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_csv_files(
-    files: Files | DataFrame, layout: Layout, date_pattern: str, separator: str = ","
+    files: Files, layout: Layout, date_pattern: str, separator: str = ","
 ) -> tuple[DataFrame, DataFrame]:
-    """Read UTF-8 CSV, from listed files or a ``content`` column, into typed rows and rows set aside with a ``reason``.
+    """Read UTF-8 CSV into typed rows, and into what is set aside with a ``reason`` and its ``record`` as text.
 
-    The other columns identify the file and are kept. Only empty fields are null and nothing is trimmed. Files that
-    cannot be read or lack a header are set aside whole, with a null ``row_number``; rows with a wrong field count,
-    date or number are set aside one by one. The header is row 1.
+    Both begin with the file's ``path`` and the ``row_number``. Only empty fields are null and nothing is trimmed. Files
+    that cannot be read or lack a header are set aside whole, with a null row number; rows with a wrong field count,
+    date or number are set aside one by one. The header is row 1. Blank lines give no row; they count in the numbers,
+    though not always in a file with line breaks inside fields.
     """
-    files = files if isinstance(files, Files) else Files(files)
-    cut = partial(_blocks, files.store, headers=[field.header for field in layout], separator=separator)
-    blocks = expand_rows(files.rows, files.keys, [files.source], cut, _BLOCK, rows_per_batch=32)
-    lines = _split_records(blocks, separator)
+    headers, names = [field.header for field in layout], quoted(field.name for field in layout)
+    # The first line of a stray file may have any number of fields, and must not widen the schema.
+    could_fit = F.forall(F.lit(headers), _mentions)
+    measures = {"width": _field_count(F.col("head"), separator), "could_fit": could_fit}
+    survey = _survey(files, separator).withColumns(measures)
+    whole_files = _multi_line_files(survey.where("could_fit"))
+    widest = max(whole_files, default=1)
+
+    judged = _judge_headers(survey, headers, widest, separator)
+    usable = lookup_side(judged.where("reason IS NULL").drop("head", "reason", "could_fit"))
+    by_line = _parse_lines(_lines(files).join(usable, "address").where("NOT multi_line"), widest, separator)
+    by_file = (_parse_files(files, paths, width, separator) for width, paths in whole_files.items() if paths)
+    records = stack([by_line, *(parsed.join(usable, "address") for parsed in by_file)])
+    rows = _numbered(materialize(_typed_rows(records, layout, date_pattern)))
+
+    reason = F.col("_reason")
+    rejected = rows.where((reason != _BLANK) & ((reason != _HEADER_ROW) | (F.col("row_number") > 1)))
+    rejected = rejected.selectExpr("path", "row_number", "_reason AS reason", "_record AS record")
+    skipped = judged.where("reason IS NOT NULL").selectExpr("path", "reason", "head AS record")
+    return rows.where(reason.isNull()).select("path", "row_number", *names), stack([rejected, skipped])
+
+
+def _lines(files: Files) -> DataFrame:
+    return _placed(files.named(lambda name: ~name.rlike(_COMPRESSED)).lines())
+
+
+def _placed(scan: DataFrame) -> DataFrame:
+    """Add the ``address`` of each row's file, its ``_block`` of that file, and its ``_place`` in the block."""
+    where = "_metadata.file_path AS address", "_metadata.file_block_start AS _block"
+    return scan.selectExpr("*", *where, "monotonically_increasing_id() AS _place")
+
+
+def _survey(files: Files, separator: str) -> DataFrame:
+    """Each file's ``head``, which is its first record, and whether it is ``multi_line``; or a ``reason`` to skip it."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    finding = F.when(~F.is_valid_utf8(line), _NOT_UTF8).when(quotes % 2 == 1, _OPEN_QUOTE)
+    first_line = F.min_by(line, F.when(F.col("_block") == 0, F.col("_place")))
+    seen = _lines(files).groupBy("address").agg(first_line.alias("head"), F.collect_set(finding).alias("findings"))
+    faults = [
+        (F.col("path").rlike(_COMPRESSED), "compressed file"),
+        (F.col("head").isNull(), "empty file"),
+        (F.array_contains("findings", _NOT_UTF8), _NOT_UTF8),
+    ]
+    survey = files.listing().join(seen, "address", "left").withColumn("reason", first_case(faults, None))
+    survey = survey.selectExpr(
+        "address", "path", "reason", "IF(reason IS NULL, head, NULL) AS head",
+        f"array_contains(findings, '{_OPEN_QUOTE}') AS multi_line",
+    )
+
+    runs_on = _unquoted(F.col("head"), separator).rlike(_opening_quote(separator))
+    survey, count = materialize_counting(survey, runs_on)
+    if not count:
+        return survey
+    records = _parse_files(files, [row.path for row in survey.where(runs_on).select("path").collect()], 1, separator)
+    heads = records.groupBy("address").agg(F.min_by("record", "_place").alias("whole_head"))
+    longer = {"head": F.coalesce("whole_head", "head"), "multi_line": F.expr("multi_line OR whole_head IS NOT NULL")}
+    return materialize(survey.join(heads, "address", "left").withColumns(longer).drop("whole_head"))
+
+
+def _multi_line_files(survey: DataFrame) -> dict[int, list[str]]:
+    """For each width of a header, the paths of its files that must be read whole. Spark's reader takes them by name."""
+    paths = defaultdict(list)
+    for width, path in survey.selectExpr("width", "IF(multi_line, path, NULL)").distinct().collect():
+        paths[width] += [path] if path else []
+    return paths
+
 
-    texts = [F.nullif(F.get("fields", F.get("positions", at)), F.lit("")) for at in range(len(layout))]
+def _mentions(header: Column) -> Column:
+    return F.replace(F.col("head"), F.lit('""'), F.lit('"')).contains(header)
+
+
+def _judge_headers(survey: DataFrame, headers: Sequence[str], widest: int, separator: str) -> DataFrame:
+    """Add where each wanted header stands, as ``at_0`` and so on, and give files without them all a ``reason``."""
+    heads = _parse_lines(survey.withColumn("value", F.expr("IF(could_fit, head, NULL)")), widest, separator)
+    found = F.when(F.col("could_fit"), F.col("fields")).otherwise(F.filter(F.lit(headers), _mentions))
+    missing = F.array_except(F.lit(headers), found)
+    complaint = F.when(F.size(missing) > 0, F.concat(F.lit("missing headers: "), F.array_join(missing, ", ")))
+    places = {f"at_{at}": F.array_position("fields", header).cast("int") - 1 for at, header in enumerate(headers)}
+    return heads.withColumns({"reason": F.coalesce("reason", complaint), **places}).select(*survey.columns, *places)
+
+
+def _parse_lines(lines: DataFrame, widest: int, separator: str) -> DataFrame:
+    """The ``fields`` of lines that should have ``width`` of them, and how many were ``found`` where they have not.
+
+    Each line is filled up to the widest, so that one schema serves all headers.
+    """
+    filled = F.concat("value", F.repeat(F.lit(separator), widest - F.col("width")))
+    parsed = lines.withColumn("parsed", F.from_csv(filled, _schema(widest), _dialect(separator)))
+    read = {
+        "fields": F.array(*(f"parsed.field_{at}" for at in range(widest))),
+        "found": F.when(F.col(f"parsed.{_CORRUPT}").isNotNull(), _field_count(F.col("value"), separator)),
+        "is_blank": F.col("value") == "",
+        "record": F.col("value"),
+    }
+    return parsed.withColumns(read).drop("parsed", "value")
+
+
+def _parse_files(files: Files, paths: Sequence[str], width: int, separator: str) -> DataFrame:
+    """Parse whole files whose records should have this many fields, and may span lines."""
+    # Naming the line ending keeps the parser from rewriting those inside fields, and lets a file mix LF and CRLF. A
+    # carriage return that ends a record's last field is taken as part of the line ending.
+    reader = files.spark.read.schema(_schema(width)).options(**_dialect(separator), multiLine=True, lineSep="\n")
+    records = _placed(reader.csv([literal_path(f"{files.folder.path}/{path}") for path in paths]))
+    fields, as_written = records.columns[:width], F.regexp_replace(_CORRUPT, r"^\x{FEFF}", "")
+    ended = {"is_blank": F.col(fields[0]) == "\r", fields[-1]: F.regexp_replace(fields[-1], r"\r\z", "")}
+    record = F.coalesce(as_written, F.to_csv(F.struct(*fields), _dialect(separator)))
+    read = {"fields": F.array(*fields), "found": _field_count(as_written, separator), "record": record}
+    return records.withColumns(ended).withColumns(read).drop(*fields, _CORRUPT)
+
+
+def _typed_rows(records: DataFrame, layout: Layout, date_pattern: str) -> DataFrame:
+    """The wanted values of every record, and for one that is no row its ``_reason`` and ``_record``."""
+    texts = [F.nullif(F.get("fields", F.col(f"at_{at}")), F.lit("")) for at in range(len(layout))]
     values = [_typed(text, field, date_pattern) for text, field in zip(texts, layout)]
-    found, expected = F.size("fields"), F.size("header")
-    faults = [(found != expected, F.format_string("%d fields instead of %d", found, expected))]
+    faults = [
+        (F.col("is_blank"), _BLANK),
+        (F.col("found").isNotNull(), F.format_string("%d fields instead of %d", "found", "width")),
+        (F.array(*texts) == F.lit([field.header for field in layout]), _HEADER_ROW),
+    ]
     faults += [
         (value.isNull() & (text.isNotNull() | F.lit(field.type == "date")), f"unreadable {field.header}")
         for text, value, field in zip(texts, values, layout)
         if field.type != "string"
     ]
-    reason = F.coalesce("reason", first_case(faults, None)).alias("reason")
-    identity = quoted([*files.keys, "row_number"])
     named = [value.alias(field.name) for value, field in zip(values, layout)]
-    typed = lines.select(*identity, "fields", reason, *named)
-    stored = materialize(typed.withColumn("fields", F.when(F.col("reason").isNotNull(), F.col("fields"))))
-    set_aside = stored.where("reason IS NOT NULL").select(*identity, "reason", "fields")
-    return stored.where("reason IS NULL").drop("fields", "reason"), set_aside
+    reason = first_case(faults, None)
+    record = F.when(reason.isNotNull(), F.col("record"))
+    return records.select("path", "_block", "_place", reason.alias("_reason"), record.alias("_record"), *named)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add the ``row_number``, from one summary per block. A query that does not use the numbers skips this join."""
+    blocks = records.groupBy("path", "_block").agg(F.min("_place").alias("first"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy("path").orderBy("_block")) - F.col("rows")
+    shifts = blocks.select("path", "_block", (earlier - F.col("first") + 1).alias("row_number"))
+    return records.join(shifts, ["path", "_block"], "left").withColumn("row_number", F.expr("row_number + _place"))
 
 
 def _typed(text: Column, field: Field, date_pattern: str) -> Column:
@@ -71,51 +186,24 @@ def _typed(text: Column, field: Field, date_pattern: str) -> Column:
     return parse_date(text, date_pattern) if field.type == "date" else plain_number(text, field.type)
 
 
-def _record_pattern(separator: str) -> str:
-    field = rf'(?:"{_QUOTED_CONTENT}"?)?+[^{re.escape(separator)}\r\n]*+'
-    return rf"{field}(?:{re.escape(separator)}{field})*+"
-
-
-def _split_records(blocks: DataFrame, separator: str) -> DataFrame:
-    """One row per record that is not blank, with ``row_number`` and ``fields``. A rejected file shows its header."""
-    records = F.regexp_extract_all("block", F.lit(rf"({_record_pattern(separator)})(?:\r\n?|\n|\z)"), 1)
-    lines = blocks.select("*", F.posexplode_outer(records).alias("_at", "_record")).where("NOT _record <=> ''")
-
-    record, mark = F.col("_record"), re.escape(separator)
-    field = F.lit(rf'{mark}(?:"({_QUOTED_CONTENT})"?)?+([^{mark}]*+)')
-    inside, outside = (F.regexp_extract_all(F.concat(F.lit(separator), record), field, part) for part in (1, 2))
-    unquoted = F.zip_with(inside, outside, lambda head, tail: F.concat(F.replace(head, F.lit('""'), F.lit('"')), tail))
-    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, mark))
-    return lines.withColumns({"row_number": F.col("first_row") + F.col("_at"), "fields": F.coalesce(fields, "header")})
-
-
-def _blocks(store: FileStore | None, source: str | bytes | None, headers: Sequence[str], separator: str) -> Iterator:
-    """A file's blocks, each with its first row's number and the place of each wanted header, or else one reason."""
-    with io.TextIOWrapper(open_file(store, source or b""), "utf-8-sig", newline="") as text:
-        try:
-            while text.read(_READ_CHARS):
-                pass
-        except UnicodeDecodeError:
-            yield None, None, None, None, "not UTF-8"
-            return
-        text.seek(0)
-        runs = _runs_of_records(text, separator)
-        csv.field_size_limit(sys.maxsize)
-        found = next(csv.reader([next(runs, "")], delimiter=separator))
-        if missing := [header for header in headers if header not in found]:
-            yield None, None, found, None, f"missing headers: {', '.join(missing)}"
-            return
-        for first_row, block in zip(count(2, _BLOCK_RECORDS), runs):
-            yield first_row, block, found, [found.index(header) for header in headers], None
-
-
-def _runs_of_records(text: io.TextIOBase, separator: str) -> Iterator[str]:
-    """The first record, then runs of ``_BLOCK_RECORDS`` records, then the rest. One pattern match finds each cut."""
-    record = rf"{_record_pattern(separator)}(?:\r?\n|\r(?=[^\n]))"
-    wanted, waiting, start = re.compile(record), "", 0
-    while more := text.read(_READ_CHARS):
-        waiting, start = waiting[start:] + more, 0
-        while run := wanted.match(waiting, start):
-            yield run[0]
-            wanted, start = re.compile(f"(?:{record}){{{_BLOCK_RECORDS}}}+"), run.end()
-    yield waiting[start:]
+def _field_count(record: Column, separator: str) -> Column:
+    outside_quotes = F.regexp_replace(_unquoted(record, separator), f"(?s){_opening_quote(separator)}.*", "")
+    return F.regexp_count(outside_quotes, F.lit(re.escape(separator))) + 1
+
+
+def _unquoted(record: Column, separator: str) -> Column:
+    """A record with each closed quoted part replaced by a letter."""
+    return F.regexp_replace(record, f'{_opening_quote(separator)}[^"]*+(?:""[^"]*+)*+"', "q")
+
+
+def _opening_quote(separator: str) -> str:
+    return f'(?<=^|{re.escape(separator)})"'
+
+
+def _schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in [*(f"field_{at}" for at in range(width)), _CORRUPT])
+
+
+def _dialect(separator: str) -> dict[str, str]:
+    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return {"sep": separator, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **untrimmed}

@@ -1,4 +1,4 @@
-"""Where a QA run gets its daily facts: a table, a warehouse, CSV files or workbooks."""
+"""Where a QA run gets its daily facts: a table, a warehouse, CSV files, workbooks, or a folder of both."""
 
 import datetime as dt
 from dataclasses import dataclass
@@ -12,9 +12,9 @@ from mediatally.facts import FactSpec
 from mediatally.functions.dates import parse_date
 from mediatally.layouts import Layout, Sheet
 from mediatally.operators.aggregate import daily_sums, extract_facts, sum_by
-from mediatally.operators.rows import DateWindow, all_set, stack
-from mediatally.schema import cast_columns, require_columns
-from mediatally.session import materialize
+from mediatally.operators.rows import DateWindow, all_set, split_rows, stack
+from mediatally.schema import cast_columns, column, require_columns
+from mediatally.session import materialize, run_together
 from mediatally.sources.csv_files import read_csv_files
 from mediatally.sources.delimited import read_delimited
 from mediatally.sources.folders import list_files
@@ -22,6 +22,8 @@ from mediatally.sources.tables import read_source
 from mediatally.sources.warehouse import Warehouse
 from mediatally.sources.workbooks import sheet_rows, skipped_workbooks, unpack_workbooks
 
+WORKBOOK_MARK = ".xlsx"
+
 _MONEY = "decimal(28,2)"
 
 
@@ -81,7 +83,7 @@ class CsvFacts:
         rows, set_aside = read_csv_files(files, self.layout, self.date_pattern, self.separator)
         facts = daily_sums(rows, spec)
         amounts = [field.name for field in facts.schema if isinstance(field.dataType, DecimalType)]
-        return Extract(cast_columns(facts, amounts, _MONEY), stack([set_aside, files.unread]))
+        return Extract(cast_columns(facts, amounts, _MONEY), stack([set_aside, files.unread()]))
 
 
 @dataclass(frozen=True)
@@ -113,13 +115,53 @@ class WorkbookFacts:
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
         """Sum all workbooks, whatever their dates. Unusable files and unreadable date texts are set aside."""
         files = list_files(spark, self.folder)
-        unpacked = materialize(unpack_workbooks(files, [Sheet(self.layout, self.sheet)]))
-        rows, skipped = sheet_rows(unpacked), stack([skipped_workbooks(unpacked), files.unread])
+        unpacked = materialize(unpack_workbooks(files.contents(), [Sheet(self.layout, self.sheet)]))
+        rows, skipped = sheet_rows(unpacked), stack([skipped_workbooks(unpacked), files.unread()])
         if not self.date_pattern:
             return Extract(daily_sums(rows, spec), skipped)
         return _sum_by_written_date(rows, spec, self.date_pattern).also_set_aside(skipped)
 
 
+@dataclass(frozen=True)
+class MixedFacts:
+    """A drop folder, in which a file is a workbook if its name contains ``.xlsx``, and else a CSV export.
+
+    Each format has a layout of its own headers, and columns of equal names are pooled. Two more measures can be asked
+    for, ``csv_rows`` and ``workbook_rows``, which count the rows of each format.
+    """
+
+    folder: str
+    csv_layout: Layout
+    workbook_layout: Layout
+    sheet: str | None = None
+    date_pattern: str = "d/M/yyyy"
+    """Of the dates in CSV files, and in workbooks whose layout declares the date as text."""
+    separator: str = ","
+
+    def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
+        """Sum all files, whatever their dates. Stray files, unreadable rows and rows without a key are set aside."""
+        files = list_files(spark, self.folder)
+        exports = files.named(lambda name: ~name.contains(WORKBOOK_MARK))
+        workbooks = files.named(lambda name: name.contains(WORKBOOK_MARK)).contents()
+        reads = [
+            lambda: read_csv_files(exports, self.csv_layout, self.date_pattern, self.separator),
+            lambda: materialize(unpack_workbooks(workbooks, [Sheet(self.workbook_layout, self.sheet)])),
+            files.unread,
+        ]
+        (lines, rejected), unpacked, unread = run_together(spark, reads)
+
+        cells = sheet_rows(unpacked)
+        for rows, description in ((lines, "the CSV layout"), (cells, "the workbook layout")):
+            require_columns(rows, spec.keys, description)
+        if dict(cells.dtypes)[spec.date] == "string":
+            cells = cells.withColumn(spec.date, parse_date(spec.date, self.date_pattern))
+        pooled = stack([lines.withColumn("csv_rows", F.lit(1)), cells.withColumn("workbook_rows", F.lit(1))])
+        keyed, keyless = split_rows(pooled, all_set(spec.keys))
+        lacking = F.concat_ws(", ", *(F.when(column(key).isNull(), key) for key in spec.keys))
+        keyless = keyless.select("path", "row_number", F.concat(F.lit("no "), lacking).alias("reason"))
+        return Extract(daily_sums(keyed, spec), stack([rejected, keyless, skipped_workbooks(unpacked), unread]))
+
+
 def _sum_by_written_date(rows: DataFrame, spec: FactSpec, pattern: str) -> Extract:
     """Sum rows whose date is text. Those whose text does not fit the pattern are set aside, summed as written."""
     require_columns(rows, spec.columns, "the fact table")

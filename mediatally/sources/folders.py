@@ -1,73 +1,88 @@
-"""Folders of files of any names, listed and read by the executors.
+"""Folders of files from many senders, read by Spark's own sources on any storage that the session can reach.
 
-Spark's own file sources list every file on the submitting machine, and silently skip empty files and names that start
-with ``_`` or ``.``. Here the listing is a table, and each file is either read or named with the reason why not.
+Those sources silently pass over empty files and hidden names. Here each file is either read or named with the reason.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from urllib.parse import unquote, urlsplit
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediatally.batches import expand_rows
-from mediatally.session import Pile, deal_out
-from mediatally.sources.blobs import DRAFTS, FileStore, load_files
-from mediatally.sources.storage import Folder
+from mediatally.sources.file_store import DRAFTS
+from mediatally.sources.storage import Folder, literal_path
 
-# Opening a file, or listing a folder, is reckoned to cost as much as reading this many bytes.
-_FILE_BYTES = 64 << 10
-_FOLDER_BYTES = 1 << 20
-_REASON = rf"""CASE WHEN path RLIKE '(^|/)({DRAFTS}|_temporary)/' THEN 'unfinished write'
+_WHY_UNREAD = rf"""CASE WHEN path RLIKE r'(^|/)({DRAFTS}|_temporary)/|\._COPYING_(/|$)' THEN 'unfinished write'
     WHEN path RLIKE r'(^|/)(_SUCCESS|\.[^/]+\.crc)$' THEN 'file system marker'
-    WHEN byte_count = 0 THEN 'empty file' END"""
+    WHEN path RLIKE r'(^|/)(\.|_[^/=]*(/|$))' THEN 'hidden name'
+    WHEN path RLIKE ':[^/]*$' THEN 'colon in the name'
+    ELSE 'empty file' END"""
 
 
-class Files(NamedTuple):
-    """Rows that each stand for a file: by its ``content``, or by its ``path`` in a store."""
+@dataclass(frozen=True)
+class Files:
+    """The files that Spark reads at any depth below a folder. Each is known by its ``path`` from there."""
 
-    rows: DataFrame
-    store: FileStore | None = None
-    unread: DataFrame | None = None
-    """The ``path`` and ``reason`` of the folder's other files."""
+    folder: Folder
+    _scan: DataFrame
+    _chosen: Column
 
     @property
-    def keys(self) -> list[str]:
-        """The columns that identify a file."""
-        return self.rows.drop("content").columns
+    def spark(self) -> SparkSession:
+        """The session that reads the files."""
+        return self._scan.sparkSession
+
+    def named(self, fits: Callable[[Column], Column]) -> "Files":
+        """The files whose names fit. The others are left out when the folder is listed, and never opened."""
+        return replace(self, _chosen=self._chosen & fits(_decoded(F.col("_metadata.file_name"))))
+
+    def listing(self) -> DataFrame:
+        """The ``path`` of each file, and the ``address`` by which Spark's scans name it. No file is opened."""
+        return self._scan.where(self._chosen).select(self._path, F.col("_metadata.file_path").alias("address"))
+
+    def contents(self) -> DataFrame:
+        """The ``path`` and whole ``content`` of each file. That is null for a file too large to be one value."""
+        files, limit = self._scan.where(self._chosen), self.spark.conf.get("spark.sql.sources.binaryFile.maxLength")
+        too_large = files.where(F.col("length") > int(limit)).select(self._path, F.lit(None))
+        return files.where(F.col("length") <= int(limit)).select(self._path, "content").union(too_large)
+
+    def lines(self) -> DataFrame:
+        """Every line as ``value``, with Spark's ``_metadata``. A large file is shared among many tasks."""
+        return self.spark.read.text(literal_path(self.folder.path), recursiveFileLookup=True).where(self._chosen)
+
+    def unread(self) -> DataFrame:
+        """The ``path`` and ``reason`` of the files in the whole folder that Spark does not read.
+
+        The folder is searched for them only if its count of files shows that there are some. That happens on the
+        submitting machine, which holds Spark's own listing too.
+        """
+        readable, others = replace(self, _chosen=_can_be_opened()).listing().select("path"), []
+        if readable.count() < self.folder.count_files():
+            others = list(self.folder.files_besides(set(readable.toArrow()["path"].to_pylist())))
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(others, pa.string())}))
+        return listed.withColumn("reason", F.expr(_WHY_UNREAD))
 
     @property
-    def source(self) -> str:
-        """The column whose values ``open_file`` takes."""
-        return "path" if self.store else "content"
+    def _path(self) -> Column:
+        top = unquote(urlsplit(self.folder.uri).path).rstrip("/")
+        whole = _decoded(F.regexp_replace("_metadata.file_path", "^[^/]+:(//[^/]*)?", ""))
+        return F.substr(whole, F.lit(len(top) + 2)).alias("path")
 
 
 def list_files(spark: SparkSession, folder: str) -> Files:
-    """The files at any depth below a folder, by relative ``path``, in as many tasks as their bytes need."""
+    """All files below a folder. Its path is taken literally, not as a pattern."""
     top = Folder(spark, folder)
     if not top.exists():
         raise FileNotFoundError(f"the folder {folder} does not exist")
-    store, levels, is_folder = FileStore(top.uri), Pile(spark), F.col("byte_count").isNull()
-    folders, count = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
-    while count:
-        entries = expand_rows(folders, [], ["path"], partial(_entries, store), "path string, byte_count bigint")
-        level, count = levels.add(entries, is_folder)
-        folders = deal_out(level.where(is_folder), "path", size=count * _FOLDER_BYTES)
+    return Files(top, spark.read.load(literal_path(top.path), "binaryFile", recursiveFileLookup=True), _can_be_opened())
 
-    files = levels.read().where(~is_folder).withColumn("reason", F.expr(_REASON))
-    size = files.agg(F.sum(F.col("byte_count") + _FILE_BYTES)).first()[0] or 0
-    readable = deal_out(files.where("reason IS NULL").select("path"), "path", size=size)
-    return Files(readable, store, files.where("reason IS NOT NULL").select("path", "reason"))
 
+def _can_be_opened() -> Column:
+    """Hadoop lists a file with a colon in its name, but takes that name for an address when it opens the file."""
+    return ~F.col("_metadata.file_name").contains(":")
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and whole ``content`` of each file that ``list_files`` finds readable."""
-    return load_files(list_files(spark, folder).rows, folder, "path")
 
-
-def _entries(store: FileStore, folder: str) -> Iterator[tuple[str, int | None]]:
-    for entry in store.entries(folder):
-        path = f"{folder}/{entry.base_name}".removeprefix("/")
-        yield path, None if entry.type == fs.FileType.Directory else entry.size or 0
+def _decoded(address: Column) -> Column:
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))

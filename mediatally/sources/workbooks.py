@@ -1,6 +1,7 @@
-"""Many workbooks as one table, each opened once inside a task."""
+"""Many workbooks as one table. Spark reads each file, and a task opens it once."""
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -12,8 +13,6 @@ from mediatally.batches import expand_rows
 from mediatally.layouts import DIGITS, Sheet
 from mediatally.schema import quote, quoted
 from mediatally.sources import xlsx
-from mediatally.sources.blobs import FileStore, open_file
-from mediatally.sources.folders import Files
 
 _ROWS_HELD = 20_000
 _SPARK_TYPES = {"string": "string", DIGITS: "string", "bigint": "bigint", "double": "double", "date": "date"}
@@ -23,16 +22,15 @@ class _UnusableWorkbook(Exception):
     """A readable workbook that lacks a sheet or a header."""
 
 
-def unpack_workbooks(files: Files | DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
-    """Read all the sheets from listed workbooks, or from each row's ``content``; the other columns are kept.
+def unpack_workbooks(files: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """Read all the sheets from each row's ``content``, as ``Files.contents`` gives it; the other columns are kept.
 
     A workbook gives either all its rows or one row with a ``reason``. Store the result, then take it apart with
     ``sheet_rows`` and ``skipped_workbooks``.
     """
-    files = files if isinstance(files, Files) else Files(files)
     slots = ", ".join(f"sheet_{position}: {_row_type(sheet)}" for position, sheet in enumerate(sheets))
     added = f"row_number int, cells struct<{slots}>, reason string"
-    return expand_rows(files.rows, files.keys, [files.source], partial(_unpack, files.store, sheets=sheets), added)
+    return expand_rows(files, files.drop("content").columns, ["content"], partial(_unpack, sheets=sheets), added)
 
 
 def sheet_rows(unpacked: DataFrame, position: int = 0) -> DataFrame:
@@ -53,22 +51,21 @@ def _row_type(sheet: Sheet) -> str:
     return f"struct<{', '.join(f'{quote(field.name)}: {_SPARK_TYPES[field.type]}' for field in sheet.layout)}>"
 
 
-def _unpack(store: FileStore | None, source: str | bytes | None, sheets: Sequence[Sheet]) -> Iterator[tuple]:
+def _unpack(content: bytes | None, sheets: Sequence[Sheet]) -> Iterator[tuple]:
     """All wanted rows of one workbook, once it has proved sound. A long one is read twice rather than held."""
-    if source is None:
+    if content is None:
         yield None, None, "no readable content"
         return
-    with open_file(store, source) as stream:
-        try:
-            workbook = xlsx.Workbook(stream)
-            rows = _wanted_rows(workbook, sheets)
-            held, further = list(islice(rows, _ROWS_HELD)), sum(1 for _ in rows)
-        except _UnusableWorkbook as problem:
-            yield None, None, str(problem)
-        except xlsx.DAMAGE as problem:
-            yield None, None, f"not a workbook: {problem}"
-        else:
-            yield from _wanted_rows(workbook, sheets) if further else held
+    try:
+        workbook = xlsx.Workbook(io.BytesIO(content))
+        rows = _wanted_rows(workbook, sheets)
+        held, further = list(islice(rows, _ROWS_HELD)), sum(1 for _ in rows)
+    except _UnusableWorkbook as problem:
+        yield None, None, str(problem)
+    except xlsx.DAMAGE as problem:
+        yield None, None, f"not a workbook: {problem}"
+    else:
+        yield from _wanted_rows(workbook, sheets) if further else held
 
 
 def _wanted_rows(workbook: xlsx.Workbook, sheets: Sequence[Sheet]) -> Iterator[tuple]:

@@ -21,16 +21,11 @@ def decoded(text):
         return None
 
 
-def delivery_sums(contents):
-    keys, measures = [
-        "Source",
-        "Country",
-        "Channel",
-        "Platform",
-        "Campaign Name",
-    ], ["Net Spend", "Impressions", "Clicks"]
+def delivery_rows(contents):
+    """The date, five labels and three measures of each readable row of some CSV files."""
+    keys = ["Source", "Country", "Channel", "Platform", "Campaign Name"]
+    measures = ["Net Spend", "Impressions", "Clicks"]
     shapes = [r"(-?[0-9]+(\.[0-9]+)?)?", "(-?[0-9]+)?", "(-?[0-9]+)?"]
-    totals = defaultdict(lambda: [0, 0, 0])
     for content in filter(None, contents):
         try:
             rows = csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))
@@ -40,11 +35,17 @@ def delivery_sums(contents):
             if None in row or None in row.values() or not all(map(re.fullmatch, shapes, map(row.get, measures))):
                 continue
             try:
-                key = (dt.datetime.strptime(row["Date"], "%d/%m/%Y").date(), *map(row.get, keys))
+                day = dt.datetime.strptime(row["Date"], "%d/%m/%Y").date()
             except ValueError:
                 continue
-            if all(key):
-                totals[key] = [total + Decimal(row[name] or 0) for total, name in zip(totals[key], measures)]
+            yield day, *map(row.get, keys), *(Decimal(row[name] or 0) for name in measures)
+
+
+def delivery_sums(contents):
+    totals = defaultdict(lambda: [0, 0, 0])
+    for row in delivery_rows(contents):
+        if all(key := row[:6]):
+            totals[key] = [total + value for total, value in zip(totals[key], row[6:])]
     return [(*key, round(spend, 2), int(shown), int(clicks)) for key, (spend, shown, clicks) in totals.items()]
 
 

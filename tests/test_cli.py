@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from mediatally.cli import main
 from mediatally.plans.profiles import load_profile
 from mediatally.sources.reports import Report
+from tests.plain import make_workbook
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -22,6 +24,14 @@ def test_a_profile_runs_from_the_command_line(spark, tmp_path, capsys):
     assert str(report.read("raw").first().net_spend) == "0.01"
 
 
+def test_a_profile_reads_a_folder_of_both_formats(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Country,Net Spend\n1/2/2024,DE,0.5\n")
+    (tmp_path / "b.xlsx").write_bytes(make_workbook({"Data": [["Market", "Date", "Mediabudget"], ["DE", 45323, 2]]}))
+    profile = load_profile(EXAMPLES / "drop_folder.toml")
+    extract = replace(profile.source, folder=str(tmp_path)).extract(spark, profile.facts, None)
+    assert extract.facts.first().net_spend == 2.5
+
+
 def test_warehouse_secrets_come_from_the_environment(tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("WAREHOUSE_PASSWORD", "not-a-real-password")
