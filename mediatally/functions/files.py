@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mediatally.schema import column
 
-# At four bytes a character this leaves room for the digest within the usual limit of 255 bytes.
+_MAX_NAME_BYTES = 255
+# At four bytes a character this leaves room for the digest within the usual limit.
 _READABLE_NAME_LENGTH = 50
 # Files are dealt into 16 to the power of this many folders, as file systems limit the entries of one.
 FOLDER_DIGITS = 2
@@ -67,5 +68,16 @@ def storage_path(file_id: Column | str, name: Column | str, folder_digits: int =
     ``16 ** folder_digits`` folders.
     """
     digest = F.sha2(column(file_id).cast("string"), 256)
-    readable = F.right(F.regexp_replace(safe_name(name), r"[^\p{L}\p{N}._-]", "_"), F.lit(_READABLE_NAME_LENGTH))
-    return F.concat(digest.substr(1, folder_digits), F.lit("/"), digest.substr(1, 32), F.lit("_"), readable)
+    return F.concat(digest.substr(1, folder_digits), F.lit("/"), digest.substr(1, 32), F.lit("_"), _harmless(name))
+
+
+def own_folder_path(file_id: Column | str, name: Column | str, folder_digits: int = FOLDER_DIGITS) -> Column:
+    """Like ``storage_path``, but in a folder of the id's own, so that any name that a file can have stays as it is."""
+    digest, name = F.sha2(column(file_id).cast("string"), 256), column(name)
+    is_usable = (safe_name(name) == name) & ~name.contains("\0") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    kept = F.when(is_usable, name).otherwise(_harmless(name))
+    return F.concat_ws("/", digest.substr(1, folder_digits), digest.substr(1, 32), kept)
+
+
+def _harmless(name: Column | str) -> Column:
+    return F.right(F.regexp_replace(safe_name(name), r"[^\p{L}\p{N}._-]", "_"), F.lit(_READABLE_NAME_LENGTH))

@@ -1,24 +1,43 @@
 """Fetching what the manifests only list: the files behind shared links, and remote card images."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.functions.files import FOLDER_DIGITS, fanned_out, storage_path
+from mediatally.functions.files import FOLDER_DIGITS, fanned_out, own_folder_path
+from mediatally.operators.rows import stack
+from mediatally.schema import quoted
 from mediatally.sources.downloads import LiveWeb, Web
 from mediatally.sources.stored import store
 
 
 def download_links_and_images(
-    links: DataFrame, images: DataFrame, output_folder: str, web: Web = LiveWeb(), folder_digits: int = FOLDER_DIGITS
+    links: DataFrame,
+    images: DataFrame,
+    output_folder: str,
+    web: Web = LiveWeb(),
+    folder_digits: int = FOLDER_DIGITS,
+    page_keys: Sequence[str] = ("page_id",),
 ) -> DataFrame:
     """Save the files of ``shared_link_files`` below ``shared`` and the remote ones of ``name_images`` below ``images``.
 
-    A file that several links lead to is fetched once per version. Returns the stored ``download_log``.
+    Returns the stored ``download_log``, with one row and one file per link and per card: ``source_url`` or the page's
+    keys and ``card_number``, the ``url``, and either ``saved_path``, ``byte_count`` and ``content_sha256`` or an
+    ``error``. A path ends in the manifest's name unless no file can have that. ``failed_downloads`` lists the errors.
     """
-    version = F.concat_ws("@", "item_id", "last_modified")
-    path = F.concat(F.lit("shared/"), storage_path(version, F.coalesce("stamped_name", "file_name"), folder_digits))
-    files = links.where("download_url IS NOT NULL")
-    shared = files.groupBy(path.alias("saved_path")).agg(F.min("download_url").alias("url"))
+    link_path = F.concat(F.lit("shared/"), own_folder_path("source_url", "stamped_name", folder_digits))
+    shared = links.where("download_url IS NOT NULL").withColumn("saved_path", link_path)
     image_path = F.concat(F.lit("images/"), fanned_out("file_name", folder_digits))
-    remote = images.where("status = 'remote'").select(image_path, "image_url")
-    return store(web.download(shared.union(remote), output_folder), f"{output_folder}/download_log")
+    remote = images.where("status = 'remote'").withColumn("saved_path", image_path)
+    card = [*quoted(page_keys), "card_number"]
+    wanted = [
+        shared.selectExpr("source_url", "download_url AS url", "saved_path"),
+        remote.selectExpr(*card, "image_url AS url", "saved_path"),
+    ]
+    outcomes = web.download(stack(wanted).select("source_url", *card, "url", "saved_path"), output_folder)
+    outcomes = outcomes.withColumn("saved_path", F.expr("IF(error IS NULL, saved_path, NULL)"))
+    log = store(outcomes, f"{output_folder}/download_log")
+    failed = log.where("error IS NOT NULL").select("source_url", *card, "url", "error")
+    store(failed, f"{output_folder}/failed_downloads")
+    return log

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from mediatally.batches import expand_rows
 from mediatally.operators.naming import tree_paths
+from mediatally.operators.rows import split_rows, stack
 from mediatally.session import deal_out, materialize
-from mediatally.sources.blobs import FileStore
 from mediatally.sources.downloads import Web
+from mediatally.sources.file_store import FileStore
+from mediatally.sources.folders import list_files
 from mediatally.sources.storage import Folder
 from mediatally.sources.stored import StoredTable
 
@@ -20,21 +22,24 @@ _COPY = "last_modified string, tree string, saved_path string, byte_count bigint
 class DriveMirror:
     """Keeps ``copies``: each file's ``item_id``, ``last_modified``, ``tree``, ``saved_path``, size and digest.
 
-    Every run lays out a whole new tree, and switches to it by updating ``copies``. Unchanged files come from the tree
-    before, as hard links where the file system has them. So a stopped run leaves the last tree untouched, files may
-    swap or change their places freely, and nothing has to be deleted. Running the same listing again resumes its tree.
+    A run writes what is new, changed or moved into a tree of its own, and then switches over by updating ``copies``.
+    All other files stay in their trees, so a run without changes writes none. A stopped run harms no copy, files may
+    swap their places freely, and running the same listing again resumes its tree. ``failures`` lists the last run's
+    failed downloads with their ``error``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.copies = StoredTable(spark, f"{folder}/copies")
+        self.failures = StoredTable(spark, f"{folder}/failures")
         self._folder = Folder(spark, folder)
 
-    def update(self, inventory: DataFrame, web: Web) -> DataFrame:
+    def update(self, inventory: DataFrame, web: Web, gather: bool = False) -> DataFrame:
         """Make the mirror match a ``file_inventory``, and return the ``action`` and final copy of every file concerned.
 
         A listed file is downloaded if it has no copy or another ``last_modified`` than its copy. It is then ``added``
         or ``replaced``, or has ``failed``, which leaves any older copy. Other listed files are ``kept``. A file of the
-        last run that is no longer listed is ``removed``.
+        last run that is no longer listed is ``removed``. With ``gather`` the run's tree gets all files, for people to
+        browse: as hard links where the file system has them, and else as copies.
         """
         listed = materialize(inventory).withColumn("is_listed", F.lit(True))
         files = listed.join(self._last_copies(), "item_id", "full")
@@ -50,19 +55,28 @@ class DriveMirror:
 
         present = files.where(F.col("is_listed") & (has_copy | F.col("is_fetched")))
         placed = present.join(tree_paths(present, "item_id", "root_id", "folder_path", "file_name"), "item_id")
-        placed = placed.join(fetched.select("item_id", "content"), "item_id", "left")
-        stored = self._lay_out(placed, self._tree_for(files))
+        in_place = F.expr("is_fetched IS NOT TRUE AND saved_path = last.saved_path") & F.lit(not gather)
+        staying, changing = split_rows(materialize(placed), in_place)
+        changing = changing.join(fetched.select("item_id", "content"), "item_id", "left")
+        stored = self._lay_out(changing, self._tree_for(files))
         lost = files.where((F.col("action") == "failed") & ~has_copy).select("item_id")
-        self.copies.replace(stored.unionByName(lost, allowMissingColumns=True))
+        self.copies.replace(stack([stored, staying.select("item_id", "last.*"), lost]))
+        self.failures.replace(fetched.where("error IS NOT NULL").drop("content"))
         copies = self.copies.read().drop("last_modified", "tree")
         return files.select("item_id", "action").join(copies, "item_id", "left")
 
     def superseded_trees(self) -> list[str]:
-        """The trees of earlier and of stopped runs, for housekeeping to remove while no run is under way."""
+        """The trees that hold no current copy, for housekeeping to remove while no run is under way."""
         current = {row.tree for row in self.copies.read().select("tree").distinct().collect()}
         trees = (f"{_TREES}/{name}" for name in self._folder.list(_TREES))
         return [f"{self._folder.path}/{tree}" for tree in trees if tree not in current]
 
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` below the mirror's folder of each file that is no current copy, for housekeeping likewise."""
+        files = list_files(self.copies.spark, Folder(self.copies.spark, f"{self._folder.path}/{_TREES}").create().path)
+        stored = stack([files.listing(), files.unread()]).select(F.concat(F.lit(f"{_TREES}/"), "path").alias("path"))
+        return stored.join(self.copies.read().selectExpr("tree || '/' || saved_path AS path"), "path", "anti")
+
     def _last_copies(self) -> DataFrame:
         if not self.copies.exists():
             return self.copies.spark.createDataFrame([], f"item_id string, last struct<{_COPY}>")
@@ -75,7 +89,7 @@ class DriveMirror:
 
     def _lay_out(self, files: DataFrame, tree: str) -> DataFrame:
         """Write each file's new ``content``, or carry its ``last`` copy over without reading it."""
-        store = FileStore(self._folder.create().uri)
+        store = FileStore.at(files.sparkSession, self._folder.path)
 
         def place(saved_path: str, modified: str | None, content: bytes | None, last: dict | None) -> Iterator[tuple]:
             path = f"{tree}/{saved_path}"

@@ -105,19 +105,25 @@ SELECT attachment_id, file_id, links.* EXCLUDE (attachment_id, item_id), record
 FROM reached JOIN links USING (attachment_id) LEFT JOIN ({_ITEM_RECORDS}) ON file_id = (record ->> '$.id')
 WHERE kind = 'file'"""
 
-FETCHED_FILES = """
+FETCH_OUTCOMES = """
 WITH RECURSIVE answers AS (
-    FROM (FROM web_responses QUALIFY row_number() OVER (PARTITION BY url ORDER BY response_id) <= 5)
+    SELECT *, IF(status IN (301, 302, 303, 307, 308), location, NULL) AS leads_to FROM web_responses
     WHERE status NOT IN (408, 429, 500, 502, 503, 504)
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY response_id) = 1),
-files AS (
-    SELECT url, octet_length(from_base64(body)) AS byte_count, sha256(from_base64(body)) AS content_sha256, 0 AS hops
-    FROM answers
-    WHERE status = 200 AND regexp_full_match(body, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
-    UNION ALL
-    SELECT answers.url, byte_count, content_sha256, hops + 1 FROM answers JOIN files ON location = files.url
-    WHERE status IN (301, 302, 303, 307, 308) AND hops < 10)
-SELECT url, byte_count, content_sha256 FROM files"""
+visited AS (
+    SELECT url AS asked, url FROM answers
+    UNION SELECT asked, leads_to FROM visited JOIN answers USING (url) WHERE leads_to IS NOT NULL),
+ends AS (SELECT asked, status, body FROM visited LEFT JOIN answers USING (url) WHERE leads_to IS NULL),
+judged AS (
+    SELECT url, body, CASE WHEN asked IS NULL THEN 'redirect loop' WHEN status IS NULL THEN 'no answer'
+        WHEN status <> 200 THEN 'bad status'
+        WHEN regexp_full_match(body, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?') THEN NULL
+        ELSE 'bad body' END AS error
+    FROM (SELECT url FROM answers) LEFT JOIN ends ON asked = url)
+SELECT url, octet_length(content) AS byte_count, sha256(content) AS content_sha256, error
+FROM (SELECT *, from_base64(IF(error IS NULL, body, NULL)) AS content FROM judged)"""
+
+FETCHED_FILES = f"SELECT url, byte_count, content_sha256 FROM ({FETCH_OUTCOMES}) WHERE error IS NULL"
 
 _EARLIER_INVENTORY = FILE_INVENTORY.replace("drive_responses", "(FROM drive_responses WHERE fetched_at < '2025-01-26')")
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from mediatally.batches import expand_rows
 from mediatally.functions.files import decode_base64
-from mediatally.operators.ranking import top_rows
 from mediatally.operators.trees import CYCLIC, locate_nodes
 from mediatally.session import deal_out
-from mediatally.sources.blobs import FileStore, save_files
-from mediatally.sources.storage import Folder
+from mediatally.sources.blobs import save_files
+from mediatally.sources.file_store import FileStore
 
 _TIMEOUT_SECONDS = 60
 # Answers that mean "not now": timeout, throttling and passing server trouble.
@@ -35,7 +34,7 @@ class Web(Protocol):
     def download(self, manifest: DataFrame, folder: str) -> DataFrame:
         """Save each row's ``url`` under its ``saved_path``, adding ``byte_count``, ``content_sha256`` and ``error``.
 
-        The files are written when the result is computed, so store it.
+        The files may be written only when the result is computed, so store it.
         """
 
 
@@ -65,7 +64,7 @@ class LiveWeb:
 
     def download(self, manifest: DataFrame, folder: str) -> DataFrame:
         """Files that are already there are not fetched again, so a stopped job resumes."""
-        store = FileStore(Folder(manifest.sparkSession, folder).create().uri)
+        store = FileStore.at(manifest.sparkSession, folder)
 
         def save(url: str | None, path: str) -> Iterator[tuple]:
             content, error = (None, None) if store.exists(path) else self._get(url)
@@ -94,25 +93,23 @@ class LiveWeb:
 class RecordedWeb:
     """Stored answers: ``response_id``, ``url``, ``status``, ``location`` and a base64 ``body``.
 
-    An address gives its answers in the order of their ids. Broken connections and passing failures are tried again, up
-    to ``attempts`` times in all, and up to ``redirects`` redirects are followed. Only status 200 with a valid body is a
-    file. Chains are resolved on the narrow columns, by doubling, and only the wanted bodies are decoded.
+    An address answers with its first response, by id, that is neither a broken connection nor a passing failure, and
+    redirects are followed as far as they lead. Only status 200 with a valid body is a file. Otherwise the ``error`` is
+    ``no answer``, ``redirect loop``, ``bad body`` or ``bad status``. Chains are resolved on the narrow columns, by
+    doubling, and only the wanted bodies are decoded.
     """
 
     responses: DataFrame
-    attempts: int = 5
-    redirects: int = 10
 
     def fetch_all(self, requests: DataFrame) -> DataFrame:
         """Join each request to the answer in which it ends."""
         answers = self.responses.selectExpr("response_id", "status", "body")
         ended = requests.join(self._endings, "url", "left").join(answers, "response_id", "left")
         error = (
-            F.when(F.col("_too_far"), "too many redirects")
+            F.when(F.col("_loops"), "redirect loop")
             .when(F.col("response_id").isNull(), "no answer")
-            .when(F.col("status").isNull(), "connection broken")
-            .when(F.col("status") != 200, F.concat(F.lit("HTTP "), "status"))
-            .when(F.col("content").isNull(), "damaged body")
+            .when(F.col("status") != 200, "bad status")
+            .when(F.col("content").isNull(), "bad body")
         )
         judged = ended.withColumn("content", decode_base64("body")).withColumn("error", error)
         return judged.select(*requests.columns, F.expr("IF(error IS NULL, content, NULL) AS content"), "error")
@@ -124,16 +121,13 @@ class RecordedWeb:
 
     @cached_property
     def _endings(self) -> DataFrame:
-        """For each answering ``url``, the ``response_id`` in which it ends, and whether that is ``_too_far`` away."""
-        tried = top_rows(self.responses.drop("body"), ["url"], ["response_id"], self.attempts)
-        is_final = F.col("status").isNotNull() & ~F.col("status").isin(*_TRANSIENT_STATUSES)
-        # The first final answer counts, or else the last attempt.
-        precedence = F.when(is_final, F.col("position")).otherwise(2 * self.attempts + 1 - F.col("position"))
+        """For each answering ``url``, the ``response_id`` in which it ends, or whether it ``_loops`` instead."""
+        final = self.responses.where(~F.col("status").isin(*_TRANSIENT_STATUSES))
         leads_to = F.when(F.col("status").isin(*_REDIRECT_STATUSES), F.col("location"))
-        settled = tried.groupBy("url").agg(
-            F.min_by("response_id", precedence).alias("response_id"), F.min_by(leads_to, precedence).alias("leads_to")
+        settled = final.groupBy("url").agg(
+            F.min("response_id").alias("response_id"), F.min_by(leads_to, "response_id").alias("leads_to")
         )
         chains = locate_nodes(settled, "url", "leads_to")
         ends = chains.where("leads_to IS NULL").selectExpr("url AS root_id", "response_id")
-        too_far = (F.col("status") == CYCLIC) | (F.col("depth") > self.redirects)
-        return chains.select("url", "root_id", too_far.alias("_too_far")).join(ends, "root_id", "left").drop("root_id")
+        loops = (F.col("status") == CYCLIC).alias("_loops")
+        return chains.select("url", "root_id", loops).join(ends, "root_id", "left").drop("root_id")

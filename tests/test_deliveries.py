@@ -87,7 +87,8 @@ def test_only_unusable_and_clashing_paths_are_altered(spark):
     assert all(path.startswith("_renamed/") for path in paths[4:])
 
 
-def test_a_mirror_downloads_only_changes_and_survives_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("gather", [True, False])
+def test_a_mirror_downloads_only_changes_and_survives_a_stop(spark, tmp_path, gather):
     def listing(*files):
         rows = spark.createDataFrame(files, "item_id string, file_name string, last_modified string")
         return rows.selectExpr("*", "'root' AS root_id", "'' AS folder_path", "item_id AS download_url")
@@ -102,8 +103,9 @@ def test_a_mirror_downloads_only_changes_and_survives_a_stop(spark, tmp_path):
         return LiveWeb(fetch, pauses=())
 
     def tree():
-        top = tmp_path / "mirror" / mirror.copies.read().where("tree IS NOT NULL").first().tree
-        return {path.name: path.read_text() for path in top.rglob("*") if path.is_file()}
+        copies, top = mirror.copies.read().where("tree IS NOT NULL").collect(), tmp_path / "mirror"
+        paths = (top / copies[0].tree).rglob("*") if gather else (top / row.tree / row.saved_path for row in copies)
+        return {path.name: path.read_text() for path in paths if path.is_file()}
 
     mirror = DriveMirror(spark, f"{tmp_path}/mirror")
     same = [("stale", "s", "1"), ("changed", "c", "1"), ("gone", "g", "1"), ("never", "n", "1"), ("late", "l", "1")]
@@ -111,10 +113,10 @@ def test_a_mirror_downloads_only_changes_and_survives_a_stop(spark, tmp_path):
     first = tree()
     later = listing(("one", "b", None), ("two", "a", "1"), ("stale", "s", "2"), ("changed", "c", "2"), same[4])
     with stop_before_update(1), pytest.raises(InterruptedError):
-        mirror.update(later, web(2, ["stale"]))
+        mirror.update(later, web(2, ["stale"]), gather)
     assert tree() == first == {"a": "one 1", "b": "two 1", "s": "stale 1", "c": "changed 1", "g": "gone 1"}
 
-    actions = mirror.update(later, web(2, ["stale"])).select("item_id", "action", "saved_path")
+    actions = mirror.update(later, web(2, ["stale"]), gather).select("item_id", "action", "saved_path")
     assert_same_rows(
         actions,
         [("one", "kept", "root/b"), ("two", "kept", "root/a"), ("stale", "failed", "root/s"), ("gone", "removed", None)]
@@ -122,5 +124,11 @@ def test_a_mirror_downloads_only_changes_and_survives_a_stop(spark, tmp_path):
     )
     assert tree() == {"b": "one 1", "a": "two 1", "s": "stale 1", "c": "changed 2", "l": "late 2"}
     assert sorted(path.name.split()[1] for path in tmp_path.glob("asked * 2")) == ["changed", "late", "stale"]
-    assert len(mirror.superseded_trees()) == 1
+    assert len(mirror.superseded_trees()) == gather
+    assert "".join(sorted(path[-1] for (path,) in rows_of(mirror.superseded_files()))) == "abcg" + "s" * gather
+    assert rows_of(mirror.failures.read()) == [("stale", "stale", "OSError: down")]
     assert mirror.copies.read().where("item_id = 'stale'").first().last_modified == "1"
+
+    written = set((tmp_path / "mirror/trees").rglob("*"))
+    mirror.update(later, web(3, ["stale"]))
+    assert set((tmp_path / "mirror/trees").rglob("*")) == written and len(tree()) == 5

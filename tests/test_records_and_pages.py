@@ -228,7 +228,9 @@ def test_harvesting_twice_and_downloading_leaves_each_image_once(spark, tmp_path
     shares = {"u!YQ": item("report", file=True), "u!Yg": item("report", file=True)}
     links = spark.createDataFrame([("a",), ("b",), ("expired",)], "source_url string")
     files = drive.shared_link_files(links, drive.list_shares(drive.parse_responses(responses(spark, [], shares))))
-    log = download_links_and_images(files, report.read("cards"), str(tmp_path), LiveWeb(str.encode))
-    assert_same_rows(log.select("url", "error"), [("url", None), ("https://h/c", None)])
+    log = download_links_and_images(files, report.read("cards"), str(tmp_path), LiveWeb(str.encode), 2, ["page"])
+    expected = [("a", None, None, "url", None), ("b", None, None, "url", None), (None, 7, 4, "https://h/c", None)]
+    assert_same_rows(log.select("source_url", "page", "card_number", "url", "error"), expected)
+    assert [path.read_bytes() for path in (tmp_path / "shared").glob("*/*/*")] == [b"url", b"url"]
     images = {path.name: path.read_bytes() for path in (tmp_path / "images").glob("??/*")}
     assert images == {names[0]: b"A", names[1]: b"B", names[3]: b"https://h/c"}
