@@ -4,21 +4,27 @@ Walking down level by level takes one join per level. These operators double the
 chain of a million folders takes twenty, and each pass writes at most one row per node, whatever the trees' shape.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mediatally.operators.joins import join_many_to_many, splittable
 from mediatally.schema import column, quote
-from mediatally.session import Pile, materialize_counting
+from mediatally.session import Pile, materialize, materialize_counting, run_together
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
+# Jumps are doubled only while that gives at most this many rows for each link and each route found.
+_MAX_JUMP_GROWTH = 8
+
 
 def locate_nodes(nodes: DataFrame, node: str, parent: str, name: str | None = None) -> DataFrame:
     """Follow each node's parents upwards, adding ``status`` and, for rooted nodes, ``root_id`` and ``depth``.
 
     A node is ``rooted`` if that ends at a null parent, ``orphaned`` if it ends at an id that no node has, and
-    ``cyclic`` if it never ends. With ``name``, ``path`` lists the names from below the root down to the node.
-    Node ids must be unique.
+    ``cyclic`` if it never ends. With ``name``, ``path`` lists the names from below the root down to the node;
+    a node's name may itself be a list of names. Node ids must be unique.
     """
     is_root = column(parent).isNull()
     start = {
@@ -32,7 +38,9 @@ def locate_nodes(nodes: DataFrame, node: str, parent: str, name: str | None = No
         "depth": F.expr("depth + _above.depth"),
     }
     if name:
-        start["path"] = F.when(is_root, F.array()).otherwise(F.array(F.coalesce(quote(name), F.lit(""))))
+        is_list = dict(nodes.dtypes)[name].startswith("array")
+        names = column(name) if is_list else F.array(F.coalesce(quote(name), F.lit("")))
+        start["path"] = F.when(is_root, F.array()).otherwise(names)
         stride["path"] = F.concat("_above.path", "path")
 
     # Until a node's status is known, its root_id is the highest ancestor found so far.
@@ -78,26 +86,63 @@ def subtree_totals(rooted: DataFrame, node: str, parent: str, value: str, name:
 
 
 def shortest_routes(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """The shortest route from each ``start`` to each ``node`` that it reaches, in a graph that may have cycles.
+    """The shortest route from each distinct ``start`` to each ``node`` that it reaches, around cycles too.
 
     ``links`` has ``source``, ``target`` and a non-empty ``path`` of names. A route's ``path`` is its links' paths put
-    together, and its length is the number of names. Each pass extends only the routes that the last one found, and
-    stores only those that are new or shorter; of the earlier ones it reads just the lengths.
+    together, and its length is the number of names. The search carries only lengths and each route's last link. Those
+    links form one tree per start, whose paths are spelled out at the end.
+    """
+    shortest = F.expr("min(struct(size(path) AS length, path)) AS _link")
+    steps = links.where("source != target").groupBy("source", "target").agg(shortest)
+    steps, step_count = materialize_counting(steps.selectExpr("source AS previous", "target AS node", "_link.*"))
+    ends = _search_routes(starts, steps.selectExpr("previous AS start", "node", "length", "previous"), step_count)
+    trees = ends.join(steps, ["previous", "node"], "left").selectExpr(
+        "struct(start, node) AS _route",
+        "IF(previous IS NULL, NULL, struct(start, previous AS node)) AS _shorter",
+        "path AS _names",
+    )
+    return locate_nodes(trees, "_route", "_shorter", "_names").select("_route.*", "path")
+
+
+def _search_routes(starts: DataFrame, jumps: DataFrame, link_count: int) -> DataFrame:
+    """The ``length`` of each shortest route, and the ``previous`` node on it, from jumps of one link each.
+
+    Before pass k, the routes of under ``2 ** k`` links are known and every jump has exactly that many, so each pass
+    doubles the reach. Where branches multiply the jumps, their stride stays as it is and just the new routes are
+    extended, which ends in the same lengths. Only routes that are new or shorter are stored.
     """
     passes, everything = Pile(starts.sparkSession), F.lit(True)
-    stays = starts.selectExpr("start", "start AS node", "0 AS length", "CAST(array() AS array<string>) AS path")
-    frontier, found = passes.add(stays, everything)
-    onward = links.selectExpr("source AS node", "target", "path AS _link")
-    while found:
-        extended = frontier.join(onward, "node").selectExpr(
-            "start", "target AS node", "length + size(_link) AS length", "concat(path, _link) AS path"
+    stays = starts.selectExpr("start", "start AS node", "0 AS length", "nullif(start, start) AS previous")
+    frontier, route_count = passes.add(stays, everything)
+    while link_count:
+        # A known route has no previous node here, so it wins a tie, and is not stored again.
+        known = passes.read().withColumn("previous", F.lit(None))
+        better = _shortest(_extended(frontier, jumps).union(known)).where("previous IS NOT NULL")
+        (frontier, found), meetings = run_together(
+            starts.sparkSession, [partial(passes.add, better, everything), partial(_count_meetings, jumps)]
         )
-        # A known route has no path here, so it wins a tie, and is not stored again.
-        known = passes.read().withColumn("path", F.lit(None))
-        frontier, found = passes.add(_shortest(extended.union(known)).where("path IS NOT NULL"), everything)
-    return _shortest(passes.read()).drop("length")
+        route_count += found
+        if not found or not meetings:
+            break
+        if meetings <= _MAX_JUMP_GROWTH * (link_count + route_count):
+            frontier, jumps = passes.read(), materialize(_shortest(_extended(jumps, jumps).where("start != node")))
+    return splittable(_shortest(passes.read()))
+
+
+def _extended(routes: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each route with each jump from its end. A node that many routes reach and many jumps leave is split."""
+    onward = jumps.toDF("node", "_landing", "_further", "_last")
+    joined = join_many_to_many(routes, onward, ["node"])
+    return joined.selectExpr("start", "_landing AS node", "length + _further AS length", "_last AS previous")
+
+
+def _count_meetings(jumps: DataFrame) -> int:
+    """In how many ways one jump ends where another starts."""
+    ends = jumps.selectExpr("stack(2, node, true, start, false) AS (node, lands)").groupBy("node")
+    ways = ends.agg(F.expr("count_if(lands) * count_if(NOT lands) AS ways"))
+    return ways.agg(F.sum("ways")).first()[0] or 0
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
-    best = routes.groupBy("start", "node").agg(F.min(F.struct("length", "path")).alias("_best"))
+    best = routes.groupBy("start", "node").agg(F.min(F.struct("length", "previous")).alias("_best"))
     return best.select("start", "node", "_best.*")

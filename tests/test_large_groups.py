@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, count, groupby
+from itertools import accumulate, count, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from mediatally import session
 from mediatally.operators import drive, joins
+from mediatally.operators import trees
 from mediatally.operators.joins import full_outer_join, join_null_safe
 from mediatally.operators.naming import number_clashing_names
 from mediatally.operators.ranking import number_rows, running_total, top_rows
@@ -102,12 +103,46 @@ def test_rows_are_co_located_unless_a_key_is_hot(spark, key, shuffled):
     assert ("Exchange" in plan_of(session.co_locate(rows, ["k"]))) == shuffled
 
 
-def test_a_walk_stores_each_route_once(spark, monkeypatch):
-    stored, add = [], session.Pile.add
-    monkeypatch.setattr(session.Pile, "add", lambda *given: stored.append(add(*given)) or stored[-1])
-    chain = spark.range(6).selectExpr("id AS source", "id + 1 AS target", "array('step') AS path")
-    routes = shortest_routes(chain.selectExpr("source AS start"), chain)
-    assert routes.count() == sum(count for _, count in stored) == 27
+@pytest.fixture
+def route_passes(monkeypatch):
+    """The number of routes that each pass of a search stores."""
+    counts, add = [], session.Pile.add
+
+    def counted(pile, rows, condition):
+        stored, count = add(pile, rows, condition)
+        if rows.columns == ["start", "node", "length", "previous"]:
+            counts.append(count)
+        return stored, count
+
+    monkeypatch.setattr(session.Pile, "add", counted)
+    return counts
+
+
+def test_a_walk_doubles_its_reach_and_stores_each_route_once(spark, route_passes):
+    chain = spark.range(63).selectExpr("id AS source", "id + 1 AS target", "array(string(id)) AS path")
+    routes = shortest_routes(spark.range(64).toDF("start"), chain)
+    expected = [(start, node, list(map(str, range(start, node)))) for node in range(64) for start in range(node + 1)]
+    assert_same_rows(routes, expected)
+    assert len(route_passes) == 7 and sum(route_passes) == len(expected)
+
+
+@pytest.mark.parametrize(("link_count", "growth"), [(45, 8), (90, 1), (45, 0)])
+def test_routes_around_cycles_are_shortest_whether_or_not_jumps_double(spark, monkeypatch, link_count, growth):
+    monkeypatch.setattr(trees, "_MAX_JUMP_GROWTH", growth)
+    choose = random.Random(link_count)
+    ends = [(choose.randrange(25), choose.randrange(25)) for _ in range(link_count)]
+    links = [(*pair, [str(at)] * choose.choice([1, 1, 2, 9])) for at, pair in enumerate(ends)]
+    lengths = {(start, start): 0 for start in range(4)}
+    for _, start, (source, target, path) in product(range(25), range(4), links):
+        if lengths.get((start, source), 999) + len(path) < lengths.get((start, target), 999):
+            lengths[start, target] = lengths[start, source] + len(path)
+
+    graph = spark.createDataFrame(links, "source long, target long, path array<string>")
+    routes = rows_of(shortest_routes(spark.range(4).toDF("start"), graph))
+    assert sorted(((start, node), len(path)) for start, node, path in routes) == sorted(lengths.items())
+    for start, node, path in routes:
+        taken = [ends[int(name)] for name, _ in groupby(path)]
+        assert [start, *(target for _, target in taken)] == [*(source for source, _ in taken), node]
 
 
 def test_a_long_chain_is_located_and_totalled(spark):
