@@ -45,7 +45,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, date: str | None = None, days_per_part: int = 7) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._date = date
+        self._cut_by = date
         self._days_per_part = days_per_part
         self._cut = f"parts of {days_per_part} days by {date}" if date else "one part"
         self._last_seen = 0
@@ -72,8 +72,8 @@ class StoredTable:
         return self._read(state, _folders_of(state, parts))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that the rows fall into. Their number is bounded by the calendar."""
-        if self._date is None:
+        """The parts that the rows fall into. Their number is bounded by the calendar, or fixed."""
+        if self._cut_by is None:
             return [_UNDATED]
         return [row[0] for row in self._labelled(rows).select(_PART).distinct().collect()]
 
@@ -84,7 +84,7 @@ class StoredTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Make the rows the whole content of the given days, in a table with one part per day."""
-        if self._date is None or self._days_per_part != 1:
+        if self._cut_by is None or self._days_per_part != 1:
             raise ValueError("single days can be replaced only in a table with one part per day")
         self.replace(rows, {day.isoformat() for day in days})
 
@@ -151,14 +151,14 @@ class StoredTable:
             raise SchemaError(f"the table at {self._folder.path} is kept in {last.cut}, not in {self._cut}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        if self._date is None:
+        if self._cut_by is None:
             rows.write.parquet(path)
         else:
             # Rebalancing gives each part few, evenly sized files, and splits a part that is too large for one task.
             self._labelled(rows).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
 
     def _part_folders(self, update: str) -> dict[str, str]:
-        if self._date is None:
+        if self._cut_by is None:
             return {_UNDATED: update}
         prefix = f"{_PART}="
         names = [name for name in self._folder.list(update) if name.startswith(prefix)]
@@ -166,7 +166,7 @@ class StoredTable:
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """The rows with the first day of their part."""
-        day = column(self._date)
+        day = column(self._cut_by)
         first = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._days_per_part)))
         return rows.withColumn(_PART, F.coalesce(first.cast("string"), F.lit(_UNDATED)))
 
@@ -175,6 +175,17 @@ class StoredTable:
         return _Version(**self._folder.read_json(_version_file(number))) if number else _Version()
 
 
+class HashedTable(StoredTable):
+    """A stored table cut into a fixed number of parts by a hash of a key, so that looking up a few keys reads few."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, parts: int) -> None:
+        super().__init__(spark, path)
+        self._cut_by, self._cut, self._parts = key, f"{parts} parts by a hash of {key}", parts
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.pmod(F.xxhash64(column(self._cut_by)), F.lit(self._parts)).cast("string"))
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the new content of the table at a path, and return them as stored."""
     table = StoredTable(rows.sparkSession, path)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mediatally.functions.files import storage_path
 from mediatally.functions.text import contains_all
-from mediatally.operators.joins import splittable
 from mediatally.operators.mail import MessageSearch, attached_files
 from mediatally.operators.rows import split_rows, stack
 from mediatally.session import deal_out, materialize
 from mediatally.sources.blobs import load_files, save_files
+from mediatally.sources.stored import HashedTable
 from mediatally.streaming.runner import StreamJob
 from mediatally.streaming.tables import RevisedList
 
@@ -25,11 +25,22 @@ class AttachmentIntake(StreamJob):
     Either side may be late by any delay, so a stream-stream join would hold every payload for ever. Here an attachment
     is ``waiting`` only until its message is known, wanted or not. Its payload is parked once, in a file, and the list
     holds just its ids and name. The search's flag and keywords apply; its folder and times do not.
+
+    The verdicts on all ``messages`` are kept in ``history_parts`` parts by a hash of their id. Only attachments that
+    come without their message are looked up there, and only in their own parts. So choose several times as many parts
+    as a batch usually has such attachments.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, search: MessageSearch, name_keywords: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        search: MessageSearch,
+        name_keywords: Sequence[str],
+        history_parts: int = 32,
+    ) -> None:
         super().__init__(spark, folder)
-        self.messages = self._table("messages")
+        self.messages = HashedTable(spark, f"{folder}/messages", "message_id", history_parts)
         self.waiting = RevisedList(self._table("waiting"))
         self.saved = self._table("saved")
         self._search = search
@@ -47,15 +58,17 @@ class AttachmentIntake(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the messages, save what they complete, and only then release it from waiting."""
         messages, files = split_rows(batch, F.col("wanted").isNotNull())
-        self.messages.append(messages.select(*_MESSAGE).distinct(), batch_id)
+        messages = materialize(messages.select(*_MESSAGE).distinct())
+        self.messages.append(messages, batch_id)
 
         files, known = files.select(*_FILE), messages.select("message_id")
         path = storage_path("attachment_id", "file_name").alias("saved_path")
         released = files.drop("content").limit(0)
         if self.waiting.changes.exists():
             released = materialize(self.waiting.read(keys=known))
-        awaited = splittable(files.select("message_id").union(released.select("message_id")).distinct())
-        verdicts = materialize(self.messages.read().join(awaited, "message_id", "semi").distinct())
+        strays = materialize(files.select("message_id").distinct().join(known, "message_id", "anti"))
+        earlier = self.messages.read(self.messages.parts_of(strays)).join(strays, "message_id", "semi")
+        verdicts = messages.union(materialize(earlier.distinct()))
 
         wanted, parking = verdicts.where("wanted"), f"{self.folder}/parked"
         arrived, fetched = (

@@ -1,6 +1,7 @@
 """Each job is stopped between two of a batch's writes and resumed, and must end as if nothing had happened."""
 
 import datetime as dt
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from mediatally import FactSpec, Measures
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.mail import MessageSearch
+from mediatally.schema import SchemaError
 from mediatally.streaming.attachments import AttachmentIntake
 from mediatally.streaming.campaign import ChannelTotals, WebSessions
 from mediatally.streaming.facts import DailyFacts, FreshnessMonitor, InvalidDays, OutlierRefresh
@@ -137,3 +139,22 @@ def test_attachments_are_saved_once_whichever_side_comes_first(spark, tmp_path,
     assert [path.read_bytes() for path in (tmp_path / "files").rglob("*") if path.is_file()] == [b"A", b"A"]
     assert len(parked) == 3 and parked == {path: path.stat().st_ino for path in (tmp_path / "parked").rglob("*.csv")}
     assert "content" not in job.waiting.changes.read().columns
+
+
+def test_a_small_batch_reads_only_the_history_of_its_own_ids(spark, tmp_path):
+    def arriving(messages, attached_to):
+        # The messages and their one-letter files are made up for the test.
+        files = [(f"file of {name}", name, "a.csv", "QQ==") for name in attached_to]
+        schema = "attachment_id string, message_id string, file_name string, content_bytes string"
+        return spark.createDataFrame(map(message, messages), MESSAGE_SCHEMA), spark.createDataFrame(files, schema)
+
+    job = AttachmentIntake(spark, str(tmp_path), MessageSearch(subject=["report"]), [".csv"], history_parts=16)
+    deliver(job, *arriving([f"old {at}" for at in range(800)], []))
+    with patch.object(job.messages, "read", wraps=job.messages.read) as read:
+        deliver(job, *arriving([f"new {at}" for at in range(50)], ["old 7", *(f"new {at}" for at in range(50))]))
+    ((parts,),) = [call.args for call in read.call_args_list]
+    assert len(parts) == 1 and job.messages.read(parts).count() < 100 and job.messages.read().count() == 850
+    assert job.saved.read().count() == 51 and job.waiting.read().isEmpty()
+    recut = AttachmentIntake(spark, str(tmp_path), MessageSearch(), [], history_parts=8)
+    with pytest.raises(SchemaError, match="16 parts by a hash"):
+        recut.messages.append(job.messages.read())
