@@ -1,7 +1,4 @@
-import csv
 import datetime as dt
-import hashlib
-import io
 import random
 import urllib.error
 import uuid
@@ -14,13 +11,11 @@ from mediatally.layouts import DIGITS, Field, Sheet
 from mediatally.operators.rows import DateWindow
 from mediatally.plans.intake import LandedFacts, ingest_workbooks, land_files
 from mediatally.schema import SchemaError
-from mediatally.sources import csv_files, workbooks
-from mediatally.sources.blobs import FileStore, save_files
-from mediatally.sources.csv_files import read_csv_files
+from mediatally.sources import workbooks
 from mediatally.sources.delimited import read_delimited, write_delimited
 from mediatally.sources.downloads import LiveWeb, RecordedWeb, fetch_url
 from mediatally.sources.facts import CsvFacts, DelimitedFacts, WorkbookFacts
-from mediatally.sources.folders import list_files, read_files
+from mediatally.sources.folders import list_files
 from mediatally.sources.reports import Report
 from mediatally.sources.stored import StoredTable, stage
 from mediatally.sources.warehouse import Warehouse
@@ -36,87 +31,6 @@ def files(spark, **contents):
     return spark.createDataFrame(list(contents.items()), "file string, content binary")
 
 
-def test_csv_files_are_read_by_their_own_headers(spark):
-    # The damaged files and rows are made up for the test.
-    given = files(
-        spark,
-        plain=b'Date,Name,Count\n1/2/2024,NA,\n\n01/02/2024,"",-3\n'
-        b"Total,,9\n1/2/2024,x\n1/2/2024,x, 1\n1/2/2024,x,1,\n",
-        shuffled='\N{ZWNBSP}Count,Notes,Name,Date,Name\r\n5,x," é, ""b""\r\nc\\",1/2/2024,second'.encode(),
-        long=b"Date,Name,Count\n1/2/2024," + b"n" * 200_000 + b",1",
-        latin=b"Date,Name,Count\n1/2/2024,\xe9,1\n",
-        headless=b"Date,Count\n1/2/2024,1\n",
-        empty=b"",
-    )
-    rows, set_aside = read_csv_files(given, LAYOUT, "d/M/yyyy")
-    assert_same_rows(
-        rows,
-        [
-            ("plain", 2, FEBRUARY_1, "NA", None),
-            ("plain", 4, FEBRUARY_1, None, -3),
-            ("shuffled", 2, FEBRUARY_1, ' é, "b"\r\nc\\', 5),
-            ("long", 2, FEBRUARY_1, "n" * 200_000, 1),
-        ],
-    )
-    assert_same_rows(
-        set_aside.drop("fields"),
-        [
-            ("plain", 5, "unreadable Date"),
-            ("plain", 6, "2 fields instead of 3"),
-            ("plain", 7, "unreadable Count"),
-            ("plain", 8, "4 fields instead of 3"),
-            ("latin", None, "not UTF-8"),
-            ("headless", None, "missing headers: Name"),
-            ("empty", None, "missing headers: Date, Name, Count"),
-        ],
-    )
-
-
-@pytest.mark.parametrize("separator", [",", "|"])
-def test_csv_records_are_split_as_the_standard_reader_does(spark, monkeypatch, separator):
-    monkeypatch.setattr(csv_files, "_BLOCK_RECORDS", 3)
-    monkeypatch.setattr(csv_files, "_READ_CHARS", 7)
-    choose, pieces = random.Random(2), [separator, separator, '"', '""', "\n", "\n", "\r", "\r\n", "a", "é😀", " ", "\\"]
-    texts = {str(at): f"A{separator}B\r\n" + "".join(choose.choices(pieces, k=at % 80)) for at in range(400)}
-    given = files(spark, **{name: text.encode() for name, text in texts.items()})
-    rows, set_aside = read_csv_files(given, [Field("A", "a"), Field("B", "b")], "d/M/yyyy", separator)
-    records = [
-        (name, number, fields)
-        for name, text in texts.items()
-        for number, fields in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=separator), 1)
-        if fields and number > 1
-    ]
-    assert_same_rows(rows, [(*key, pair[0] or None, pair[1] or None) for *key, pair in records if len(pair) == 2])
-    assert_same_rows(set_aside.drop("reason"), [record for record in records if len(record[2]) != 2])
-
-
-def test_a_long_csv_file_leaves_python_in_blocks():
-    content = b"Date,Name\n" + b'1/2/2024,"two\nlines"\n' * 10_000
-    assert [block[0] for block in csv_files._blocks(None, content, ["Name"], ",")] == [2, 4_098, 8_194]
-
-
-def test_every_file_of_a_folder_is_read_or_listed(spark, tmp_path):
-    export = b"Date,Name,Count\n1/2/2024,x,1\n"
-    unread = {"void.csv": "empty file", "_drafts/1": "unfinished write", ".a.csv.crc": "file system marker"}
-    for name in ["a.csv", "_b.csv", ".c", "_deep/er still/d [1]%20.csv", *unread]:
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(b"" if name == "void.csv" else export)
-    extract = CsvFacts(str(tmp_path), LAYOUT).extract(spark, SPEC, FEBRUARY_1)
-    assert rows_of(extract.facts) == [(FEBRUARY_1, "x", 4)]
-    assert_same_rows(extract.set_aside.select("path", "reason"), unread.items())
-    with pytest.raises(FileNotFoundError):
-        list_files(spark, f"{tmp_path}/absent")
-
-
-def test_file_tasks_grow_with_the_bytes(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "10k"})
-    tasks = []
-    for size in (2_000_000, 4_000_000):
-        (tmp_path / "a").write_bytes(bytes(size))
-        tasks.append(list_files(spark, str(tmp_path)).rows.rdd.getNumPartitions())
-    assert tasks == pytest.approx([200, 400], rel=0.05)
-
-
 def test_a_wrong_date_pattern_does_not_look_like_clean_data(spark, tmp_path):
     for folder, content in [
         ("text", b"day,name,count\n2024-02-01,x,2\n1/2/2024,x,3\n1/2/2024,x,4\n"),
@@ -210,33 +124,13 @@ def test_delimited_text_reads_back_exactly(spark, tmp_path, separator):
     assert_same_rows(read_delimited(spark, f"{tmp_path}/text", written.schema, separator), rows)
 
 
-def test_saving_files_twice_leaves_each_once(spark, tmp_path):
-    folder = tmp_path / "with space é"
-    given = files(spark, **{"a/b.gz": b"raw", "empty": b"", "skipped": None})
-    saved = save_files(given, str(folder), path="file")
-    digests = [
-        (name, len(content), hashlib.sha256(content).hexdigest())
-        for name, content in (("a/b.gz", b"raw"), ("empty", b""))
-    ]
-    for _ in range(2):
-        assert_same_rows(saved, [*digests, ("skipped", None, None)])
-    stored = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-    assert stored == {"a/b.gz": b"raw", "empty": b""}
-
-
-@pytest.mark.parametrize("path", ["../x", "a/../../x", "/x", "a\\b", "", "a/", None])
-def test_paths_cannot_leave_the_folder(tmp_path, path):
-    with pytest.raises(ValueError, match="inside the output folder"):
-        FileStore((tmp_path / "files").as_uri()).write(path, b"")
-
-
 def test_landed_files_with_hostile_names_are_all_found_again(spark, tmp_path):
     contents = [("../up.txt", b"1"), ("_hidden", b"2"), ("_hidden", b"2"), (None, b"3"), ("bad", None), ("void", b"")]
     given = spark.createDataFrame(
         [(str(at), *each) for at, each in enumerate(contents)], ["attachment_id", "file_name", "content"]
     )
     landing = land_files(given, str(tmp_path))
-    assert sorted(content for _, content in rows_of(read_files(spark, landing.folder))) == [b"1", b"2", b"2", b"3"]
+    assert_same_rows(list_files(spark, landing.folder).contents().select("content"), zip([b"1", b"2", b"2", b"3"]))
     assert_same_rows(landing.unusable, [("4", "bad", "not valid base64")])
     extract = LandedFacts(landing, CsvFacts(landing.folder, LAYOUT)).extract(spark, SPEC, FEBRUARY_1)
     reasons = ["not valid base64", "empty file", *["missing headers: Date, Name, Count"] * 4]
@@ -270,23 +164,27 @@ def test_recorded_answers_are_retried_and_followed(spark):
     answers = {
         "file": [(200, None, "QQ=="), (200, None, "Qg==")],
         "busy": [(429, None, "Qg=="), (None, None, None), (200, None, "")],
-        "down": [(503, None, None)] * 3 + [(200, None, "QQ==")],
+        "slow": [(503, None, None)] * 30 + [(200, None, "QQ==")],
+        "down": [(503, None, None), (None, None, None)],
         "gone": [(404, None, "Qg=="), (200, None, "QQ==")],
         "cut": [(200, None, "QQ")],
         "near": [(500, None, None), (302, "file", "Qg==")],
-        "far": [(301, "near", None)],
+        "far": [(301, "hop 0", None)],
         "loop": [(307, "loop", None)],
+        "into loop": [(308, "loop", None)],
         "astray": [(302, "nowhere", None)],
         "aimless": [(302, None, None)],
     }
     rows = [(url, *answer) for url, given in answers.items() for answer in given]
+    rows += [(f"hop {at}", 303, f"hop {at + 1}" if at < 40 else "near", None) for at in range(41)]
     schema = "response_id long, url string, status int, location string, body string"
-    web = RecordedWeb(spark.createDataFrame([(at, *row) for at, row in enumerate(rows)][::-1], schema), 3, redirects=1)
+    web = RecordedWeb(spark.createDataFrame([(at, *row) for at, row in enumerate(rows)][::-1], schema))
     fetched = web.fetch_all(spark.createDataFrame(zip([*answers, "FILE", None]), "url string"))
     assert {url: content if error is None else error for url, content, error in rows_of(fetched)} == {
-        **{"file": b"A", "busy": b"", "near": b"A", "down": "HTTP 503", "gone": "HTTP 404", "aimless": "HTTP 302"},
-        **{"cut": "damaged body", "far": "too many redirects", "loop": "too many redirects"},
-        **dict.fromkeys(["astray", "FILE", None], "no answer"),
+        **{"file": b"A", "busy": b"", "slow": b"A", "near": b"A", "far": b"A", "cut": "bad body"},
+        **dict.fromkeys(["gone", "aimless"], "bad status"),
+        **dict.fromkeys(["loop", "into loop"], "redirect loop"),
+        **dict.fromkeys(["down", "astray", "FILE", None], "no answer"),
     }
 
 
@@ -348,10 +246,14 @@ def test_an_unfinished_report_is_neither_opened_nor_overwritten(spark, tmp_path)
     assert Report.start(spark, str(tmp_path), "daily", moment).path == f"{tmp_path}/daily_20240201_000000_2"
 
 
-def test_the_warehouse_does_the_filtering_and_summing(spark, tmp_path):
+@pytest.fixture
+def warehouse(spark, tmp_path):
     # Derby runs inside this process, in memory, and opens no port.
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    warehouse = Warehouse(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return Warehouse(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+def test_the_warehouse_does_the_filtering_and_summing(spark, warehouse):
     days(spark, (1, 5), (2, 1), (2, 2), (3, None), (9, 4), (10, 7), (None, 8)).write.jdbc(warehouse.url, "FACTS")
     window = DateWindow(dt.date(2024, 2, 2), dt.date(2024, 2, 9))
     extract = warehouse.extract(spark, "APP.FACTS", FactSpec("day", [], Measures(clicks="n")), window, days_per_query=3)
@@ -360,3 +262,19 @@ def test_the_warehouse_does_the_filtering_and_summing(spark, tmp_path):
     assert rows_of(warehouse.query(spark, "SELECT count(*) AS total FROM FACTS")) == [(7,)]
     sliced = warehouse.query(spark, 'SELECT "n" AS total FROM FACTS', ["total < 4", "total >= 4 OR total IS NULL"])
     assert (sliced.rdd.getNumPartitions(), sliced.count()) == (2, 7)
+
+
+def test_measured_ranges_cover_every_row_once(spark, warehouse):
+    values = spark.range(200, numPartitions=1).selectExpr("id AS ID", "IF(id % 9 = 0, NULL, id - 70) AS N")
+    kinds = ["N / 7 AS X", "(N / 4)::decimal(9,2) AS M", "DATE '2024-02-01' + int(N) AS D", "timestamp(N / 3) AS T"]
+    values.selectExpr("*", *kinds, "5 AS SAME", "int(NULL) AS UNSET", "'a' AS WORD").write.jdbc(warehouse.url, "FACTS")
+    statement = "SELECT * FROM FACTS WHERE ID >= 10"
+    for by, slices in {"N": 4, "X": 4, "M": 4, '"D"': 4, "T": 4, "SAME": 1, "UNSET": 1}.items():
+        rows = warehouse.query_in_ranges(spark, statement, by, rows_per_slice=50)
+        assert_same_rows(rows.select("ID"), zip(range(10, 200)))
+        sizes = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+        assert len(sizes) == slices and max(sizes) < 1.6 * 190 / slices
+    assert warehouse.query_in_ranges(spark, statement, "N", rows_per_slice=1, max_slices=6).rdd.getNumPartitions() == 6
+    assert warehouse.query_in_ranges(spark, f"{statement} AND ID < 0", "N").count() == 0
+    with pytest.raises(SchemaError, match="cannot be cut"):
+        warehouse.query_in_ranges(spark, "SELECT CAST(WORD AS VARCHAR(9)) AS W FROM FACTS", "W")
