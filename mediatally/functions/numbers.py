@@ -21,10 +21,21 @@ def plain_number(text: Column | str, data_type: str) -> Column:
     Other text (``n/a``, ``1,204``, ``1e3``) and numbers too large for the type give null.
     """
     text = column(text)
-    number = F.when(text.rlike(_WHOLE_NUMBER if data_type in ("int", "bigint") else _AMOUNT), text.try_cast(data_type))
+    number = F.when(text.rlike(_shape_of(data_type)), text.try_cast(data_type))
     return finite_or_null(number) if data_type == "double" else number
 
 
+def finite_or_null_sql(value: str) -> str:
+    """``finite_or_null`` as SQL text, which is all that a stored view can hold."""
+    return f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
+
+
+def plain_number_sql(text: str, data_type: str) -> str:
+    """``plain_number`` as SQL text."""
+    number = f"IF({text} RLIKE r'{_shape_of(data_type)}', TRY_CAST({text} AS {data_type}), NULL)"
+    return finite_or_null_sql(number) if data_type == "double" else number
+
+
 def ratio(numerator: Column | str, denominator: Column | str, scale: float = 1) -> Column:
     """``scale * numerator / denominator`` as a double, null for a zero denominator."""
     top = column(numerator).cast("double")
@@ -35,3 +46,7 @@ def cap_score(score: Column | str, limit: float = 1.0, replacement: float = 0.99
     """Replace scores that reach the limit. Scores between the replacement and the limit stay as they are."""
     score = column(score)
     return F.when(score >= limit, replacement).otherwise(score)
+
+
+def _shape_of(data_type: str) -> str:
+    return _WHOLE_NUMBER if data_type in ("int", "bigint") else _AMOUNT

@@ -1,19 +1,66 @@
-"""The difference between two snapshots of a table."""
+"""The difference between two snapshots of a table.
+
+Most rows of a large table do not change. So rows are dealt into buckets by a hash of their keys, and each snapshot is
+first reduced to one digest per bucket, within its scan. Only the rows of buckets whose digests differ are shuffled and
+compared. That reads each snapshot twice; pass stored tables.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from mediatally.operators.joins import join_null_safe
-from mediatally.schema import quoted
+from mediatally.schema import column, quoted
+from mediatally.session import lookup_side
+
+BUCKETS = 1 << 16
+
+
+def bucket_digests(rows: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """For each ``bucket`` with rows, a ``digest`` that ignores their order: their count and two sums of hashes."""
+    parts = []
+    for field in rows.schema:
+        # Spark's hashes skip nulls, so without a mark of their places (1, null) and (null, 1) would be one row.
+        value, is_flat = column(field.name), isinstance(field.dataType, AtomicType)
+        parts += [value, value.isNull() if is_flat else F.to_json(F.array(value))]
+    hashes = [F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)") for seed in (1, 2)]
+    digest = F.struct(F.count("*").alias("rows"), F.sum(hashes[0]).alias("first"), F.sum(hashes[1]).alias("second"))
+    return rows.groupBy(_bucket(keys, buckets).alias("bucket")).agg(digest.alias("digest"))
 
 
-def keyed_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_changed_buckets(
+    earlier: DataFrame,
+    later: DataFrame,
+    keys: Sequence[str],
+    buckets: int = BUCKETS,
+    earlier_digests: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both snapshots without the buckets in which they agree. Stored ``earlier_digests`` spare one scan."""
+    later = later.select(*quoted(earlier.columns))
+    if later.dtypes != earlier.dtypes:
+        # Equal values of different types have different hashes.
+        earlier, later, earlier_digests = earlier.union(later.limit(0)), earlier.limit(0).union(later), None
+    before = bucket_digests(earlier, keys, buckets) if earlier_digests is None else earlier_digests
+    both = before.union(bucket_digests(later, keys, buckets)).groupBy(F.col("bucket").alias("_changed"))
+    changed = both.agg(F.expr("count(*) = 1 OR min(digest) != max(digest) AS differs")).where("differs")
+    changed, belongs = lookup_side(changed.select("_changed")), _bucket(keys, buckets) == F.col("_changed")
+    return earlier.join(changed, belongs, "semi"), later.join(changed, belongs, "semi")
+
+
+def keyed_changes(
+    earlier: DataFrame,
+    later: DataFrame,
+    keys: Sequence[str],
+    buckets: int = BUCKETS,
+    earlier_digests: DataFrame | None = None,
+) -> DataFrame:
     """The rows to ``DELETE`` and ``INSERT`` between snapshots that hold each key once.
 
     A changed row gives one of each, both with ``is_update`` set. Null equals null.
     """
+    earlier, later = in_changed_buckets(earlier, later, keys, buckets, earlier_digests)
     values = F.struct(*quoted(earlier.drop(*keys).columns))
     before = earlier.select(*quoted(keys), values.alias("_old"))
     after = later.select(*quoted(keys), values.alias("_new"))
@@ -30,9 +77,14 @@ def keyed_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def row_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def row_changes(earlier: DataFrame, later: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """For tables without a key: each distinct row to ``DELETE`` or ``INSERT``, and how many ``copies`` of it."""
+    earlier, later = in_changed_buckets(earlier, later, earlier.columns, buckets)
     names = quoted(earlier.columns)
     signed = earlier.selectExpr(*names, "-1 AS _sign").union(later.selectExpr(*names, "1"))
     net = signed.groupBy(*names).agg(F.sum("_sign").alias("_net")).where("_net != 0")
     return net.selectExpr("IF(_net > 0, 'INSERT', 'DELETE') AS action", *names, "abs(_net) AS copies")
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*quoted(keys)), F.lit(buckets))

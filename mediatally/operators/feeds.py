@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.functions.numbers import finite_or_null, plain_number, ratio
+from mediatally.functions.numbers import finite_or_null_sql, plain_number_sql
 from mediatally.operators.aggregate import latest_by, sum_by
 from mediatally.operators.rows import stack
-from mediatally.schema import SchemaError, column, quote, quoted, require_columns
+from mediatally.schema import SchemaError, literal, quote, quoted, require_columns
 
 # The shared schema: names and types of its keys and its measures.
 FEED_KEYS = {
@@ -43,6 +43,8 @@ SHARED_SCHEMA = FEED_KEYS | FEED_MEASURES
 AD_DAY = ("feed", "report_date", "ad_id")
 """What a later fetch restates as a whole."""
 
+_CLICK_RATE = "try_divide(double(clicks) * 100, double(impressions)) AS ctr_pct"
+
 
 @dataclass(frozen=True)
 class FeedMapping:
@@ -68,18 +70,16 @@ def conform(feed: DataFrame, mapping: FeedMapping, keep: Sequence[str] = ()) ->
 
     Number text that is not a plain number, and NaN or infinite amounts, become null; ``lost_values`` counts them.
     """
-    sources = {name: mapping.source_of(name) for name in SHARED_SCHEMA}
-    require_columns(feed, [*sources.values(), *keep], f"the {mapping.name} feed")
-    types = dict(feed.dtypes)
-    columns, lost = [], F.lit(0)
-    for name, source in sources.items():
-        checked = _checked_number(source, types[source], SHARED_SCHEMA[name])
-        if checked is None:
-            columns.append(F.expr(f"CAST({quote(source)} AS {SHARED_SCHEMA[name]}) AS {name}"))
-        else:
-            columns.append(checked.alias(name))
-            lost += (column(source).isNotNull() & checked.isNull()).cast("int")
-    return feed.select(F.lit(mapping.name).alias("feed"), *columns, lost.alias("lost_values"), *quoted(keep))
+    require_columns(feed, keep, f"the {mapping.name} feed")
+    values = _shared_values(feed, mapping)
+    numbers = [name for name, value in values.items() if not value.startswith("CAST")]
+    lost = (f"int({quote(mapping.source_of(name))} IS NOT NULL AND {values[name]} IS NULL)" for name in numbers)
+    return feed.select(
+        F.lit(mapping.name).alias("feed"),
+        *(F.expr(f"{value} AS {name}") for name, value in values.items()),
+        F.expr(" + ".join(["0", *lost])).alias("lost_values"),
+        *quoted(keep),
+    )
 
 
 def conform_all(feeds: Iterable[Feed], keep: Sequence[str] = ()) -> DataFrame:
@@ -89,12 +89,17 @@ def conform_all(feeds: Iterable[Feed], keep: Sequence[str] = ()) -> DataFrame:
 
 def abroad(business_line: str, home_country: str) -> Column:
     """Whether a conformed row belongs to the business line and to a known country other than home."""
-    return (F.col("business_line") == business_line) & (F.col("country") != home_country)
+    return F.expr(abroad_sql(business_line, home_country))
+
+
+def abroad_sql(business_line: str, home_country: str) -> str:
+    """``abroad`` as SQL text."""
+    return f"business_line = {literal(business_line)} AND country != {literal(home_country)}"
 
 
 def click_rate_percent() -> Column:
     """The click rate of conformed rows, as ``ctr_pct``."""
-    return ratio("clicks", "impressions", 100).alias("ctr_pct")
+    return F.expr(_CLICK_RATE)
 
 
 def unify(conformed: DataFrame) -> DataFrame:
@@ -103,6 +108,17 @@ def unify(conformed: DataFrame) -> DataFrame:
     return summed.select(*SHARED_SCHEMA, click_rate_percent())
 
 
+def unifying_statement(feeds: Mapping[str, Feed], keep: str = "true") -> str:
+    """SQL for ``unify`` on the conformed rows that meet ``keep``. Each feed is given under its table's name in SQL."""
+    keys, totals = ", ".join(FEED_KEYS), ", ".join(f"sum({name}) AS {name}" for name in FEED_MEASURES)
+
+    def summed(table: str) -> str:
+        shared = ", ".join(f"{value} AS {name}" for name, value in _shared_values(*feeds[table]).items())
+        return f"SELECT {keys}, {totals} FROM (SELECT {shared} FROM {table}) WHERE {keep} GROUP BY {keys}"
+
+    return f"SELECT *, {_CLICK_RATE} FROM ({' UNION ALL '.join(map(summed, feeds))})"
+
+
 def campaign_spend(conformed: DataFrame) -> DataFrame:
     """Daily ``spend`` per country and campaign across all feeds."""
     return conformed.groupBy("report_date", "country", "campaign_name").agg(F.sum("net_spend").alias("spend"))
@@ -113,10 +129,17 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return latest_by(fetches, AD_DAY, ["fetched_at"])
 
 
-def _checked_number(source: str, source_type: str, target_type: str) -> Column | None:
-    """The conversion of a column whose values may not survive it; ``None`` for all other columns."""
+def _shared_values(feed: DataFrame, mapping: FeedMapping) -> dict[str, str]:
+    """Each shared column as SQL on the feed's own. Only a value that always survives is converted by a bare cast."""
+    sources = {name: mapping.source_of(name) for name in SHARED_SCHEMA}
+    require_columns(feed, sources.values(), f"the {mapping.name} feed")
+    types = dict(feed.dtypes)
+    return {name: _converted(quote(source), types[source], SHARED_SCHEMA[name]) for name, source in sources.items()}
+
+
+def _converted(source: str, source_type: str, target_type: str) -> str:
     if source_type == "string" and target_type in ("bigint", "double"):
-        return plain_number(F.trim(column(source)), target_type)
+        return plain_number_sql(f"trim({source})", target_type)
     if source_type in ("float", "double"):
-        return finite_or_null(source).try_cast(target_type)
-    return None
+        return f"TRY_CAST({finite_or_null_sql(source)} AS {target_type})"
+    return f"CAST({source} AS {target_type})"

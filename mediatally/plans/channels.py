@@ -1,17 +1,28 @@
-"""Jobs on ad platform feeds: one table for all channels, restated days, and the changes to a published view."""
+"""Jobs on ad platform feeds: one table for all channels, a shared view of them, restated days, and changes."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.operators.aggregate import sum_by
-from mediatally.operators.changes import keyed_changes
-from mediatally.operators.feeds import AD_DAY, Feed, FeedMapping, campaign_spend, conform_all, latest_fetches, unify
+from mediatally.operators.changes import bucket_digests, keyed_changes
+from mediatally.operators.feeds import (
+    AD_DAY,
+    Feed,
+    FeedMapping,
+    campaign_spend,
+    conform_all,
+    latest_fetches,
+    unify,
+    unifying_statement,
+)
 from mediatally.operators.rows import all_set
 from mediatally.session import materialize, run_together
+from mediatally.sources.catalog import CatalogTable, create_database, identifier, share_view
 from mediatally.sources.reports import Report
-from mediatally.sources.stored import StoredTable
+from mediatally.sources.stored import StoredTable, stage
 from mediatally.sources.tables import publish_view, read_source
 
 
@@ -24,6 +35,35 @@ def unify_feeds(spark: SparkSession, sources: Mapping[str, FeedMapping], keep: C
     return report.finish()
 
 
+class ChannelCatalog:
+    """The raw feeds as tables of a database, under a view that unifies them for every session.
+
+    The view holds a statement, not rows, so it follows later loads without being published again. A session that has
+    read it before sees them through ``read_current`` or after ``REFRESH TABLE``.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, folder: str, mappings: Mapping[str, FeedMapping]) -> None:
+        create_database(spark, database, folder)
+        self.tables = {name: CatalogTable(spark, f"{database}.{name}", f"{folder}/{name}") for name in mappings}
+        self._spark = spark
+        self._database = database
+        self._mappings = mappings
+
+    def start(self, feeds: Mapping[str, DataFrame]) -> None:
+        """Begin each named table anew: empty, with its feed's columns."""
+        run_together(self._spark, [partial(self.tables[name].replace, rows.limit(0)) for name, rows in feeds.items()])
+
+    def load(self, feeds: Mapping[str, DataFrame]) -> None:
+        """Append rows to the named tables unchanged, repeated and restated ones too."""
+        run_together(self._spark, [partial(self.tables[name].append, rows) for name, rows in feeds.items()])
+
+    def publish(self, view: str, keep: str = "true") -> str:
+        """Publish the unified rows that meet a SQL condition, replacing an older view, and return its full name."""
+        feeds = {identifier(table.name): (table.read(), self._mappings[name]) for name, table in self.tables.items()}
+        share_view(self._spark, f"{self._database}.{view}", unifying_statement(feeds, keep))
+        return f"{self._database}.{view}"
+
+
 class RestatedFeeds:
     """One stored row per feed, day and ad, in which a later fetch replaces an earlier one.
 
@@ -63,6 +103,7 @@ class TrackedView:
         self._name = name
         self._keys = keys
         self._snapshot = StoredTable(spark, snapshot_path)
+        self._digest_path = f"{snapshot_path}/digests"
 
     def publish(self, rows: DataFrame) -> None:
         """Define the view, replacing an older definition."""
@@ -73,5 +114,12 @@ class TrackedView:
         self._snapshot.replace(self._snapshot.spark.table(self._name))
 
     def changes(self) -> DataFrame:
-        """The deletions and insertions that turn the last snapshot into what the view shows now."""
-        return keyed_changes(self._snapshot.read(), self._snapshot.spark.table(self._name), self._keys)
+        """The deletions and insertions that turn the last snapshot into what the view shows now.
+
+        A snapshot's digests are computed once, however often it is compared.
+        """
+        spark, earlier = self._snapshot.spark, self._snapshot.read()
+        path, digest = f"{self._digest_path}/{self._snapshot.version}", partial(bucket_digests, earlier, self._keys)
+        steps = [partial(stage, spark, path, digest), partial(materialize, spark.table(self._name))]
+        digests, later = run_together(spark, steps)
+        return keyed_changes(earlier, later, self._keys, earlier_digests=digests)

@@ -20,6 +20,11 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
+def literal(text: str) -> str:
+    """A text as a SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(value: Column | str) -> Column:
     """The column with exactly this name; a column is passed through."""
     return F.col(quote(value)) if isinstance(value, str) else value
