@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec, Measures
+from mediatally.layouts import DELIVERY_EXPORT, PERFORMANCE_SHEET, Field
 from mediatally.operators.feeds import Feed, FeedMapping
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.mail import attached_files
 from mediatally.operators.pages import CardLayout, Selector
+from mediatally.plans.intake import LandedFacts, land_fact_files
+from mediatally.session import work_folder
+from mediatally.sources.catalog import Buckets, CatalogTable, create_database
+from mediatally.sources.facts import MixedFacts
 from mediatally.sources.tables import read_table
 
 RUN_DATE = dt.date(2025, 1, 29)
+DATABASE = "mediatally_examples"
+"""Where the queries keep the tables and views that they put into the catalog."""
 
 CHANNEL = ("country", "channel")
 PLATFORM = (*CHANNEL, "platform")
@@ -77,6 +84,16 @@ FEED_MAPPINGS = {
 }
 BUSINESS_LINE, HOME_COUNTRY = "GCA", "US"
 
+# The columns that a campaign workbook's performance sheet shares with the delivery exports, under the latter's names.
+WORKBOOK_DELIVERY = (
+    Field("Date", "report_date", "date"),
+    Field("Market", "country"),
+    Field("Platform", "platform"),
+    Field("Mediabudget", "net_spend", "double"),
+    Field("Impressions", "impressions", "bigint"),
+    Field("Clicks", "clicks", "bigint"),
+)
+
 DIRECT_LINK_PREFIX = "https://drive.example.com/"
 
 RESULT_CARDS = CardLayout(
@@ -106,3 +123,16 @@ def mailed_files(spark: SparkSession, folder: str, starts: str, ends: str) -> Da
     name = F.col("file_name")
     attachments = read_table(spark, folder, "mail_attachments")
     return attached_files(attachments.where(name.startswith(starts) & name.endswith(ends)))
+
+
+def drop_folder(spark: SparkSession, folder: str, output_folder: str) -> LandedFacts:
+    """Every mailed file landed in one folder, as a source of delivery facts from its CSV exports and its workbooks."""
+    attachments = read_table(spark, folder, "mail_attachments").where("content_bytes IS NOT NULL")
+    landing = land_fact_files(attached_files(attachments), output_folder)
+    return LandedFacts(landing, MixedFacts(landing.folder, DELIVERY_EXPORT, WORKBOOK_DELIVERY, PERFORMANCE_SHEET.name))
+
+
+def catalog_table(spark: SparkSession, name: str, folder: str, buckets: Buckets | None = None) -> CatalogTable:
+    """A table in the queries' own database."""
+    create_database(spark, DATABASE, work_folder(spark, DATABASE))
+    return CatalogTable(spark, f"{DATABASE}.{name}", folder, buckets)

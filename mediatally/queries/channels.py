@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec
 from mediatally.functions.dates import utc_literal
-from mediatally.operators.aggregate import sum_by
-from mediatally.operators.feeds import abroad, campaign_spend, conform_all
+from mediatally.operators.aggregate import sum_by, sums
+from mediatally.operators.feeds import abroad, abroad_sql, campaign_spend, conform_all
 from mediatally.operators.freshness import series_health
-from mediatally.plans.channels import RestatedFeeds, TrackedView, unify_feeds
-from mediatally.queries.agency import BUSINESS_LINE, FEED_MAPPINGS, HOME_COUNTRY, VIDEO_MEASURES, feeds
+from mediatally.operators.rows import split_rows, stack
+from mediatally.plans.channels import ChannelCatalog, RestatedFeeds, TrackedView, unify_feeds
+from mediatally.queries.agency import BUSINESS_LINE, DATABASE, FEED_MAPPINGS, HOME_COUNTRY, VIDEO_MEASURES, feeds
 from mediatally.session import work_folder
+from mediatally.sources.catalog import read_current
 from mediatally.sources.tables import publish_view, read_table
 
+MID_JANUARY = dt.datetime(2025, 1, 15)
+
 
 def unify_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The whole channel job for one business line abroad; returns the detail with its click rate."""
@@ -25,6 +29,31 @@ def unify_channels(spark: SparkSession, folder: str) -> DataFrame:
     return report.read("detail")
 
 
+def publish_channel_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds into catalog tables in two steps, under one unified view that is published after the first.
+
+    Returns what a second session, which knows only the view's name, sees of each campaign after each load.
+    """
+    output, early = work_folder(spark, "channel_catalog"), F.col("fetched_at") < utc_literal(MID_JANUARY)
+    loads = {name: split_rows(read_table(spark, folder, name), early) for name in FEED_MAPPINGS}
+    first, second = ({name: rows[at] for name, rows in loads.items()} for at in (0, 1))
+    catalog, reader = ChannelCatalog(spark, DATABASE, output, FEED_MAPPINGS), spark.newSession()
+
+    def seen_after(load_number: int) -> DataFrame:
+        rows, path = read_current(reader, view), f"{output}/seen_after_load_{load_number}"
+        campaigns = rows.groupBy(F.lit(load_number).alias("load_number"), "platform", "country", "campaign_name")
+        extent = F.count("*").alias("view_rows"), F.max("report_date").alias("max_date")
+        campaigns.agg(*extent, *sums(rows, ["impressions", "clicks", "net_spend"])).write.parquet(path)
+        return spark.read.parquet(path)
+
+    catalog.start(first)
+    catalog.load(first)
+    view = catalog.publish("unified_channels", abroad_sql(BUSINESS_LINE, HOME_COUNTRY))
+    before = seen_after(1)
+    catalog.load(second)
+    return stack([before, seen_after(2)])
+
+
 def channel_campaign_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily spend per country and campaign across both platforms, for one business line abroad."""
     return campaign_spend(conform_feeds(spark, folder).where(abroad(BUSINESS_LINE, HOME_COUNTRY)))
@@ -38,7 +67,7 @@ def conform_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def channel_view_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What has changed in a published summary of the network feed since mid-January."""
     feed, keys = read_table(spark, folder, "network_feed"), ["startdate", "country", "campaign_groupname"]
-    earlier = feed.where(F.col("fetched_at") < utc_literal(dt.datetime(2025, 1, 15)))
+    earlier = feed.where(F.col("fetched_at") < utc_literal(MID_JANUARY))
     view = TrackedView(spark, "network_summary", keys, work_folder(spark, "network_summary"))
     view.publish(sum_by(earlier, keys, ["impressions", "clicks"]))
     view.take_snapshot()

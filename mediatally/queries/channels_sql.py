@@ -1,5 +1,7 @@
 """The results of the channel queries, in DuckDB SQL."""
 
+import re
+
 from mediatally.queries.common_sql import VIDEO_RISES, VIDEO_STEPS, all_set, divide, sums, zero_sums
 
 _KEYS = """report_date, country, campaign_name, campaign_id, placement_name, placement_id, ad_id, ad_name, currency,
@@ -43,6 +45,13 @@ UNIFIED_CHANNELS = f"""
 SELECT *, {divide("100 * clicks", "impressions")} AS ctr_pct
 FROM (SELECT {_KEYS}, {sums(_MEASURES)} {ROWS_ABROAD} GROUP BY feed, {_KEYS})"""
 
+_EARLY_CHANNELS = re.sub("(network|social)_feed", r"\g<0> WHERE fetched_at < TIMESTAMP '2025-01-15'", UNIFIED_CHANNELS)
+CAMPAIGNS_AFTER_LOADS = f"""
+SELECT load_number, platform, country, campaign_name, count(*) AS view_rows, max(report_date) AS max_date,
+    {sums(_MEASURES[:3])}
+FROM (SELECT 1 AS load_number, * FROM ({_EARLY_CHANNELS}) UNION ALL SELECT 2, * FROM ({UNIFIED_CHANNELS}))
+GROUP BY ALL"""
+
 CAMPAIGN_SPEND = f"SELECT report_date, country, campaign_name, sum(net_spend) AS spend {ROWS_ABROAD} GROUP BY ALL"
 
 _SUMMARY = f"SELECT startdate, country, campaign_groupname, {sums(_MEASURES[:2])} FROM network_feed"

@@ -1,17 +1,29 @@
 """Getting daily facts out of tables and files, and keeping a stored extract current."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediatally.facts import FactSpec
 from mediatally.functions.dates import utc_literal
 from mediatally.layouts import DELIVERY_EXPORT, PERFORMANCE_SHEET, Sheet
 from mediatally.operators.mail import attached_files
 from mediatally.plans import intake
 from mediatally.plans.exploration import export_sorted_metrics
 from mediatally.plans.reload import reload_window
-from mediatally.queries.agency import BASIC_FACTS, CAMPAIGN, FACTS, PLATFORM, RUN_DATE, ad_facts, mailed_files
+from mediatally.queries.agency import (
+    BASIC_FACTS,
+    BASIC_MEASURES,
+    CAMPAIGN,
+    FACTS,
+    PLATFORM,
+    RUN_DATE,
+    ad_facts,
+    drop_folder,
+    mailed_files,
+)
 from mediatally.session import work_folder
 from mediatally.sources.facts import CsvFacts, TableFacts
 from mediatally.sources.stored import store
@@ -48,6 +60,18 @@ def load_csv_facts(spark: SparkSession, folder: str) -> DataFrame:
     return extract.facts
 
 
+def load_mixed_fact_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every mailed file in one folder, and sum its CSV exports and workbooks into daily facts per platform.
+
+    Each format's rows are counted, and stray files and unusable rows are stored with their reasons.
+    """
+    output, measures = work_folder(spark, "drop_folder"), replace(BASIC_MEASURES, custom=("csv_rows", "workbook_rows"))
+    spec = FactSpec("report_date", ("country", "platform"), measures)
+    extract = drop_folder(spark, folder, output).extract(spark, spec, RUN_DATE)
+    store(extract.set_aside, f"{output}/set_aside")
+    return extract.facts
+
+
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Seven columns of the performance sheet of every mailed workbook."""
     wanted = ("report_date", "market", "ad_name", "static_video", "impressions", "mediabudget", "watched_50")

@@ -77,6 +77,19 @@ def qa_report_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return run_qa(spark, profile, RUN_DATE, output).read("scores_Market")
 
 
+def qa_report_from_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One quality run on all mailed CSV exports and workbooks together; returns the scores per country."""
+    output = work_folder(spark, "qa")
+    profile = QaProfile(
+        name="drop_folder_qa",
+        source=agency.drop_folder(spark, folder, output),
+        facts=BASIC_FACTS.by("country", "platform"),
+        levels={"Market": ["country"]},
+        freshness_by=["platform"],
+    )
+    return run_qa(spark, profile, RUN_DATE, output).read("scores_Market")
+
+
 def qa_blended_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Export the campaign blend as CSV and run the quality checks on that export."""
     output = work_folder(spark, "qa")

@@ -144,6 +144,10 @@ CHANNEL_SCORES = _daily(_scores("ad_facts", {"Channel": CHANNEL}, [1], MEASURES,
 
 LEVEL_SCORES = _scores("ad_facts", LEVELS, [1, 7], BASIC_MEASURES, BASIC_RATIOS, "clicks > impressions")
 
+COUNTRY_SCORES = _scores(
+    "ad_facts", {"Market": "country"}, [1, 7], BASIC_MEASURES, BASIC_RATIOS, "clicks > impressions"
+)
+
 # Here ad_performance stands for the pooled performance sheets, whose extract drops rows with any null key.
 MARKET_SCORES = _scores(
     "(FROM ad_performance WHERE platform IS NOT NULL)",

@@ -1,25 +1,31 @@
 """Each way of reading and writing on its own, as worked examples. What is written is returned as read back."""
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mediatally.operators.aggregate import sum_by
+from mediatally.operators.campaign import clean_ad_performance, clean_web_analytics
 from mediatally.operators.mail import attached_files
+from mediatally.operators.rows import all_set
 from mediatally.plans.intake import land_files
-from mediatally.queries.agency import BASIC_FACTS, PLATFORM, RUN_DATE, ad_facts
-from mediatally.session import work_folder
+from mediatally.queries.agency import BASIC_FACTS, DATABASE, PLATFORM, RUN_DATE, ad_facts, catalog_table, dictionaries
+from mediatally.session import run_together, work_folder
 from mediatally.sources import delimited
+from mediatally.sources.catalog import Buckets, share_view
 from mediatally.sources.facts import TableFacts
 from mediatally.sources.reports import Report
 from mediatally.sources.stored import stage
-from mediatally.sources.tables import publish_view, read_source, read_table, run_sql, table_path
+from mediatally.sources.tables import read_source, read_table, run_sql, table_path
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """A whole table, read by its name in the catalog."""
-    publish_view(read_table(spark, folder, "social_feed"), "raw_social_feed")
-    return read_source(spark, "raw_social_feed")
+    table = catalog_table(spark, "raw_social_feed", table_path(folder, "social_feed"))
+    table.adopt()
+    return read_source(spark, table.name)
 
 
 def scan_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +36,11 @@ def scan_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_view(spark: SparkSession, folder: str) -> DataFrame:
-    """A summary published under a name, and read through that name."""
-    return publish_view(sum_by(ad_facts(spark, folder), ["business_line", "source"], ["clicks"]), "clicks_by_line")
+    """A summary published in the catalog for all sessions, and read through its name."""
+    facts, view = catalog_table(spark, "ad_facts", table_path(folder, "ad_facts")), f"{DATABASE}.clicks_by_line"
+    facts.adopt()
+    share_view(spark, view, f"SELECT business_line, source, sum(clicks) AS clicks FROM {facts.name} GROUP BY ALL")
+    return read_source(spark, view)
 
 
 def extract_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +54,27 @@ def stage_table(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark, work_folder(spark, "staging"), lambda: read_table(spark, folder, "web_analytics"))
 
 
+def staged_ad_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend beside site visits for each ad and day, from clean tables that were staged in the same buckets.
+
+    Both sums and the join then run without a shuffle, here and in every later job on the staged tables.
+    """
+    keys, rules = ["report_date", "ad_name"], dictionaries(spark, folder)
+    ads, visits = read_table(spark, folder, "ad_performance"), read_table(spark, folder, "web_analytics")
+    buckets = Buckets.sized_for(keys, ads, visits)
+
+    def staged_sums(name: str, clean: Callable[[], DataFrame], measures: list[str]) -> DataFrame:
+        table = catalog_table(spark, name, work_folder(spark, name), buckets)
+        return sum_by(table.stage(lambda: clean().where(all_set(keys)), refresh=True), keys, measures)
+
+    stagings = [
+        partial(staged_sums, "clean_performance", partial(clean_ad_performance, ads, rules), ["mediabudget", "clicks"]),
+        partial(staged_sums, "clean_web", partial(clean_web_analytics, visits, rules), ["sessions", "turnover"]),
+    ]
+    spend, sessions = run_together(spark, stagings)
+    return spend.join(sessions, keys, "full")
+
+
 def write_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """The ad performance as semicolon-separated text without a header."""
     rows, path = read_table(spark, folder, "ad_performance"), work_folder(spark, "performance_csv")

@@ -1,5 +1,6 @@
 """The results of the reading and writing examples, in DuckDB SQL."""
 
+from mediatally.queries.campaign_sql import CLEAN_PERFORMANCE, CLEAN_VISITS
 from mediatally.queries.common_sql import BASIC_MEASURES, PLATFORM, each, sums
 from mediatally.queries.mail_sql import CONTENT_DIGEST, SAVED_PATH, VALID_BASE64
 
@@ -19,6 +20,11 @@ DATED_EXTRACT = f"""
 SELECT report_date, {PLATFORM}, {sums(BASIC_MEASURES)} FROM ad_facts
 WHERE report_date BETWEEN DATE '2024-11-01' AND DATE '2025-01-15' GROUP BY ALL"""
 
+AD_DAYS = f"""
+WITH spend AS (SELECT report_date, ad_name, {sums(["mediabudget", "clicks"])} FROM ({CLEAN_PERFORMANCE}) GROUP BY ALL),
+visits AS (SELECT report_date, ad_name, {sums(["sessions", "turnover"])} FROM ({CLEAN_VISITS}) GROUP BY ALL)
+FROM spend FULL JOIN visits USING (report_date, ad_name) WHERE report_date IS NOT NULL"""
+
 REPORT_CONTENTS = each(
     """SELECT 'by_{0}' AS table_name, 'fresh' AS origin, count(*) AS row_count
     FROM (SELECT DISTINCT report_date, {0} FROM ad_facts)""",

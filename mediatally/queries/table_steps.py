@@ -211,7 +211,8 @@ def table_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the last week's loads changed the daily sums per source, compared without a key."""
     facts = ad_facts(spark, folder)
     earlier = facts.where(F.col("loaded_at") < utc_literal(dt.datetime(2025, 1, 22)))
-    return row_changes(*(aggregate.sum_by(snapshot, _SOURCE_FACTS.keys, ["clicks"]) for snapshot in (earlier, facts)))
+    snapshots = (aggregate.sum_by(loaded, _SOURCE_FACTS.keys, ["clicks"]) for loaded in (earlier, facts))
+    return row_changes(*materialize_all(*snapshots))
 
 
 def _dated_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,7 @@ STATEMENTS = {
     campaign.creative_attribute_kpis: campaign_sql.ATTRIBUTE_KPIS,
     campaign.weekly_cost_per_session: campaign_sql.COST_PER_SESSION,
     channels.unify_channels: channels_sql.UNIFIED_CHANNELS,
+    channels.publish_channel_catalog: channels_sql.CAMPAIGNS_AFTER_LOADS,
     channels.channel_campaign_spend: channels_sql.CAMPAIGN_SPEND,
     channels.conform_feeds: channels_sql.CONFORMED_FEEDS,
     channels.channel_view_changes: channels_sql.SUMMARY_CHANGES,
@@ -119,6 +120,7 @@ STATEMENTS = {
     storage_steps.create_view: storage_steps_sql.CLICKS_BY_LINE,
     storage_steps.extract_facts: storage_steps_sql.DATED_EXTRACT,
     storage_steps.stage_table: storage_steps_sql.WEB_ANALYTICS,
+    storage_steps.staged_ad_days: storage_steps_sql.AD_DAYS,
     storage_steps.write_delimited: storage_steps_sql.AD_PERFORMANCE,
     storage_steps.write_report: storage_steps_sql.REPORT_CONTENTS,
     storage_steps.write_blobs: storage_steps_sql.SAVED_FILES,

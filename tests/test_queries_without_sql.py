@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -58,6 +58,23 @@ def test_csv_facts_and_their_quality_run(spark, tables, tmp_path):
     assert_matches_sql(quality.qa_report_from_csv(spark, tables), str(tmp_path), flagged)
 
 
+def test_mixed_files_and_their_quality_run(spark, tables, tmp_path):
+    is_workbook, sheet = "contains(file_name, '.xlsx')", Sheet(agency.WORKBOOK_DELIVERY, PERFORMANCE_SHEET.name)
+    exports = plain.delivery_rows(attachments(tables, f"{is_workbook} IS NOT TRUE").values())
+    rows = [(day, country, platform, *measures, 1, 0) for day, _, country, _, platform, _, *measures in exports]
+    for content in attachments(tables, is_workbook).values():
+        rows += [(*row[1:], 0, 1) for row in plain.sheet_values(plain.workbook_sheets(content), sheet) or ()]
+    groups = defaultdict(list)
+    for row in filter(lambda row: all(row[:3]), rows):
+        groups[row[:3]].append([float(row[3] or 0), *(int(value or 0) for value in row[4:])])
+    loaded = extracts.load_mixed_fact_files(spark, tables)
+    assert_same_rows(loaded, [(*key, *map(sum, zip(*group))) for key, group in groups.items()])
+    assert [kind for _, kind in loaded.dtypes[3:]] == ["double", *["bigint"] * 4]
+
+    loaded.write.parquet(str(tmp_path / "ad_facts.parquet"))
+    assert_matches_sql(quality.qa_report_from_drop_folder(spark, tables), str(tmp_path), quality_sql.COUNTRY_SCORES)
+
+
 def test_full_quality_run_fills_every_table(spark, tables):
     counts = {name: count for name, _, count in rows_of(quality.qa_suite(spark, tables))}
     scores = {"scores_Channel", "scores_Platform", "scores_Campaign"}
@@ -151,14 +168,19 @@ def test_exported_spreadsheets_hold_the_totals_of_their_tables(spark, tables):
 
 
 def test_every_listed_address_is_downloaded_or_has_an_error(spark, tables):
-    log = rows_of(drive.download_linked_files(spark, tables))
-    shared = sql_rows(tables, f"SELECT download_url FROM ({drive_sql.LINK_MANIFEST})")
-    remote = rows_of(pages.gallery_image_harvest(spark, tables).where("status = 'remote'").select("image_url"))
-    assert {url for _, url, *_ in log} == {url for (url,) in shared + remote}
-    assert len({path for path, *_ in log}) == len(log)
-    files = {url: described for url, *described in sql_rows(tables, drive_sql.FETCHED_FILES)}
-    for _, url, *described, error in log:
-        assert described == files.get(url, [None, None]) and (error is None) == (url in files)
+    links = f"SELECT source_url, NULL, NULL, download_url, stamped_name FROM ({drive_sql.LINK_MANIFEST})"
+    remote = pages.gallery_image_harvest(spark, tables).where("status = 'remote'")
+    images = rows_of(remote.selectExpr("NULL", "page_id", "card_number", "image_url", "file_name"))
+    names = {row[:4]: row[4] for row in sql_rows(tables, links) + images}
+    outcomes = {url: outcome for url, *outcome in sql_rows(tables, drive_sql.FETCH_OUTCOMES)}
+
+    log = drive.download_linked_files(spark, tables)
+    expected = [(*key, *outcomes.get(key[3], [None, None, "no answer"])) for key in names]
+    assert_same_rows(log.drop("saved_path"), expected)
+    paths = {row[4]: names[row[:4]] for row in rows_of(log) if row[4]}
+    assert len(paths) == log.where("error IS NULL").count() == log.where("saved_path IS NOT NULL").count()
+    for path, name in paths.items():
+        assert path.endswith(f"/{name}") or name is None or re.search(r"[/\\]", name) or len(name.encode()) > 255
 
 
 def test_the_mirror_holds_each_file_under_its_own_path(spark, tables):
