@@ -1,12 +1,16 @@
 """Ready-made queries that apply the corpus operators to a folder of tables.
 
-They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text).
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding, label).
 """
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediatally.llm.clustering import Clustering, assign_clusters, describe_clusters, fit_centroids
 from mediatally.llm.decontamination import flag_leaks
 from mediatally.llm.expressions import WHITE_SPACE
 from mediatally.llm.language import identify_languages, train_language_model
@@ -15,8 +19,13 @@ from mediatally.llm.minhash import MinHash
 from mediatally.llm.mixing import mix_sources
 from mediatally.llm.near_duplicates import near_duplicate_groups
 from mediatally.llm.pii import find_personal_data
+from mediatally.llm.product_codes import CodeShape, commonest_length, encode, train_codebooks
 from mediatally.llm.substrings import remove_repeats
+from mediatally.llm.token_files import read_token_files, write_token_files
 from mediatally.llm.toxicity import ClassifierChain, score_toxicity, train_chain
+from mediatally.llm.vectors import quantise
+from mediatally.operators.aggregate import with_group_total
+from mediatally.session import materialize, materialize_summing, work_folder
 from mediatally.sources.tables import read_table
 
 _CORE_KINDS = ("email", "ip", "card", "phone")
@@ -94,3 +103,48 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     judged = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
     return judged.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usable vector, the nearest of 40 centroids, its distance, and the inertia of its cluster and of all."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    points = materialize(quantise(vectors, scale=256, dimensions=64))
+    centroids = fit_centroids(points, Clustering(clusters=40, rounds=5, seed=2))
+    assigned = materialize(assign_clusters(points, centroids).drop("point"))
+    described, inertia = materialize_summing(describe_clusters(assigned, centroids), F.col("inertia"))
+    clusters = described.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    # There is one row per centroid to broadcast.
+    return assigned.join(F.broadcast(clusters), "cluster").select(*assigned.columns, *clusters.columns[1:])
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document, its place in the token files and a checksum of its ids, all as read back from these files.
+
+    The tokenizer is ``byte_bpe_50k.json``, by default in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = work_folder(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), files, tokenizer_file, end_id=0)
+    stored = read_token_files(spark, files, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usable vector, its code of eight parts, its own and its label's error, and a digest of the codebooks.
+
+    Should the vectors differ in length, those of the commonest length are coded.
+    """
+    shape = CodeShape(parts=8, entries=16, rounds=6)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    points = materialize(quantise(vectors, scale=4096))
+    points = points.where(F.size("point") == commonest_length(points, shape.parts))
+    books = train_codebooks(points, shape)
+    coded = with_group_total(materialize(encode(points, books).drop("point")), ["label"], "error", "label_error")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return coded.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

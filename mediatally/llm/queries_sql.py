@@ -1,4 +1,4 @@
-"""DuckDB statements that compute the two exact deduplication queries by brute force."""
+"""DuckDB statements that compute the exact deduplication and vector queries by brute force."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -47,3 +47,48 @@ WITH RECURSIVE lowered AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+
+def _lloyd_rounds(scale: int, parts: int, entries: int, start_order: str, rounds: int) -> str:
+    """Tables up to ``centres`` and ``nearest``, for vectors of 64 components. Every part meets every entry."""
+    width = 64 // parts
+    steps = [
+        f"""points AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor({scale} * x::DOUBLE)::BIGINT) AS point
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), parts AS MATERIALIZED (
+    SELECT vec_id, label, part, point[part * {width} + 1 : (part + 1) * {width}] AS piece
+    FROM points, range({parts}) r(part)
+), centres_0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY {start_order}) - 1 AS entry, piece AS centre FROM parts
+    QUALIFY entry < {entries})"""
+    ]
+    for number in range(rounds + 1):
+        steps.append(f"""nearest_{number} AS MATERIALIZED (
+    SELECT *, list_sum(list_transform(piece, lambda x, i: (x - centre[i]) * (x - centre[i])))::BIGINT AS distance
+    FROM parts JOIN centres_{number} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+), means_{number} AS (
+    SELECT part, entry, axis, floor(sum(piece[axis + 1]) / count(*))::BIGINT AS mean
+    FROM nearest_{number}, range({width}) r(axis) GROUP BY ALL
+), centres_{number + 1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(moved, centre) AS centre FROM centres_{number}
+    LEFT JOIN (SELECT part, entry, list(mean ORDER BY axis) AS moved FROM means_{number} GROUP BY ALL)
+        USING (part, entry))""")
+    return ", ".join([*steps, f"centres AS (FROM centres_{rounds}), nearest AS (FROM nearest_{rounds})"])
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH {_lloyd_rounds(scale=256, parts=1, entries=40, start_order="sha256('2:' || vec_id)", rounds=5)}
+SELECT vec_id, entry::INT AS cluster, distance, (sum(distance) OVER (PARTITION BY entry))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM nearest
+"""
+
+EMBEDDING_CODES = f"""
+WITH {_lloyd_rounds(scale=4096, parts=8, entries=16, start_order="vec_id", rounds=6)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry)) FROM centres) AS codebooks_sha256
+FROM nearest GROUP BY vec_id, label
+"""
