@@ -12,7 +12,7 @@ from itertools import chain, count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
@@ -29,14 +29,19 @@ _LEAVES_THE_FOLDER = r"[\\\x00]|(^|/)\.{0,2}(/|\z)"
 
 @dataclass(frozen=True)
 class Drafts:
-    """Payloads that are all written, but that no reader sees yet."""
+    """The files of one job that are written, but that no reader sees yet."""
 
     store: FileStore
-    receipts: DataFrame
-    """The rows that the payloads came with, and the ``_draft`` of each that had content."""
+    job: str
+
+    def write(self, content: bytes) -> str:
+        """From inside a task, store a payload that it has made itself. Returns the ``_draft`` for its receipt."""
+        with self.store.open_draft(draft := f"{self.job}/{draft_name()}") as stream:
+            stream.write(content)
+        return draft
 
     def publish(self, receipts: DataFrame, path: str = "saved_path") -> DataFrame:
-        """Move the draft of each receipt to its relative path, and list the rows with what was read back."""
+        """Move the ``_draft`` of each stored receipt to its path, and list the rows with what was read back."""
         store = self.store
 
         def place(draft: str | None, relative_path: str) -> Iterator[tuple]:
@@ -51,20 +56,13 @@ class Drafts:
 
 
 @contextmanager
-def drafted(files: DataFrame, folder: str, content: str = "content") -> Iterator[Drafts]:
-    """Write each row's content as a draft, for files whose names depend on each other. Unpublished ones are removed."""
-    spark, store, job = files.sparkSession, FileStore.at(files.sparkSession, folder), draft_name()
-    names = [name for name in files.columns if name != content]
-    # Columns travel under their positions, because not every name survives Arrow and Parquet.
-    numbered = files.select(*quoted([*names, content])).toDF(*(f"c{at}" for at in range(len(names))), "content")
-    spark.dataSource.register(_DraftSink)
+def drafting(spark: SparkSession, folder: str) -> Iterator[Drafts]:
+    """A place for drafts below a folder. What has not been published when the block ends is removed."""
+    drafts = Drafts(FileStore.at(spark, folder), draft_name())
     try:
-        numbered.write.format(_DraftSink.name()).mode("append").save(url=store.uri, job=job)
-        schema = numbered.drop("content").withColumn("draft", F.lit("")).schema
-        receipts = spark.read.schema(schema).parquet(f"{literal_path(folder)}/{DRAFTS}/{job}/{_ACCEPTED}")
-        yield Drafts(store, receipts.toDF(*names, "_draft"))
+        yield drafts
     finally:
-        store.discard(job)
+        drafts.store.discard(drafts.job)
 
 
 def save_files(files: DataFrame, folder: str, path: str = "saved_path", content: str = "content") -> DataFrame:
@@ -76,8 +74,16 @@ def save_files(files: DataFrame, folder: str, path: str = "saved_path", content:
     """
     is_safe = column(content).isNull() | ~column(path).rlike(_LEAVES_THE_FOLDER)
     refusal = F.raise_error(F.format_string("'%s' is not a path inside the output folder", column(path)))
-    with drafted(files.withColumn(path, F.when(is_safe, column(path)).otherwise(refusal)), folder, content) as drafts:
-        return drafts.publish(drafts.receipts, path)
+    checked = files.withColumn(path, F.when(is_safe, column(path)).otherwise(refusal))
+    spark, names = files.sparkSession, [name for name in files.columns if name != content]
+    # Columns travel under their positions, because not every name survives Arrow and Parquet.
+    numbered = checked.select(*quoted([*names, content])).toDF(*(f"c{at}" for at in range(len(names))), "content")
+    reader = spark.read.schema(numbered.drop("content").withColumn("draft", F.lit("")).schema)
+    with drafting(spark, folder) as drafts:
+        spark.dataSource.register(_DraftSink)
+        numbered.write.format(_DraftSink.name()).mode("append").save(url=drafts.store.uri, job=drafts.job)
+        receipts = reader.parquet(f"{literal_path(folder)}/{DRAFTS}/{drafts.job}/{_ACCEPTED}")
+        return drafts.publish(receipts.toDF(*names, "_draft"), path)
 
 
 def load_files(files: DataFrame, folder: str, path: str = "saved_path") -> DataFrame:
