@@ -1,211 +1,264 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were exchanged.
 
-Both sides are cut into words and canonicalised: case and punctuation go, and each number, name and unit becomes a typed
-placeholder, a *slot*. Windows of the resulting templates are hash-joined. The hits of one item at one offset in a
-document form an *alignment*, and a real re-parameterisation fills the slots of an alignment consistently: where the
-item repeats a value, the document repeats its replacement, and different names stay different.
+Both sides are canonicalised, and windows of their words and of their templates are joined by 64-bit hashes. The
+template hits of one item that follow each other in a document form an *occurrence*. A real re-parameterisation fills
+the slots of an occurrence consistently: where the item repeats a value, the document repeats its replacement, and
+different names stay different.
 
-Only built-in functions run. The corpus meets just the hashes of the benchmark's windows, which are broadcast if they
-are few enough. Words are then looked up for the hits alone.
+Items that are re-parameterisations of each other form a *class*, which is searched as one item. So a benchmark that was
+made from a few templates costs no more than those. Many classes may also share a stock phrase that many documents use.
+Each sets aside its most widely shared windows, as many as cannot make a leak by themselves. Only its other, *telling*
+windows pair it with a document, and the stock ones are then looked up for these pairs. That loses no leak.
 
-Many items may share a stock phrase that many documents use too. So each item sets aside its most widely shared windows,
-as many as cannot make a leak by themselves. Only its other, *telling* windows pair it with a document, and the stock
-ones are then looked up for these pairs. That loses no leak.
+Only built-in functions run. The corpus meets just the hashes of the benchmark's windows, which are broadcast if they
+are few enough. The values in the slots are then looked up for the hits alone.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediatally.llm.corpus import TEXT_KEY, keyed_texts, without_documents
-from mediatally.llm.expressions import let, positions
-from mediatally.operators.joins import join_null_safe, splittable
+from mediatally.llm.expressions import positions
+from mediatally.llm.templates import NAME, NUMBER, TERM_WORDS, UNIT, canonicalise, words_of
+from mediatally.operators.joins import splittable
 from mediatally.schema import require_columns
 from mediatally.session import lookup_side, materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-_ITEM_KEY = ["item_id", "item_hash"]
-# A number with its separators, a run of letters, or a single ideograph, kana, percent or currency sign.
-_WORD = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]++|[0-9]++(?:[.,][0-9]++)*+|[\x{3040}-\x{9FFF}%\p{Sc}\p{N}]"
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".upper().split()
-_UNIT_WORDS = """
-    % $ € £ ¥ percent dollar dollars cent cents euro euros pound pounds
-    mm cm km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
-    kilometres inch inches foot feet yard yards mile miles mph kph
-    mg kg gram grams kilogram kilograms ton tons ounce ounces oz lb lbs ml liter liters litre litres gallon gallons cup
-    cups second seconds minute minutes hour hours day days week weeks month months year years degree degrees
-""".upper().split()
-# Words that often start a sentence, and are no names although they then have a capital.
-_SENTENCE_OPENERS = """
-    a after all an and at before but by calculate each every find for from he her his how if in is it its of on she so
-    that the their then there these they this to we what when where which while who why with you
-""".upper().split()
+_PAIR = [*TEXT_KEY, "class_key", "item_id", "needed", "item_terms"]
+# The kinds of slots that a search leaves open: none for verbatim copies, and no names for copies whose case hides them.
+_FORMS = ([], [NUMBER, UNIT, NAME], [NUMBER, UNIT])
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A document leaks an item if matching windows of ``window`` words cover ``min_words`` of the item's words.
+    """A document leaks an item if matching windows of ``window`` words or terms cover ``min_words`` of its words.
 
-    A shorter item has to be covered wholly, and one shorter than a window is a window of its own. Items under
-    ``min_item_words`` are too common to be evidence, and are ignored. A window counts if it is verbatim, or if at most
-    half of it is slots and its alignment is consistent.
+    A shorter item has to be covered wholly, and one shorter than a window is a window of its own. A window counts if it
+    is verbatim or its occurrence is consistent. An occurrence goes on where up to ``max_drift`` terms were added or
+    left out. The evidence is *weak* if under ``min_fixed_words`` words were found as they are, not just as slots: so
+    for an item of three words, or a row of any numbers. Weak evidence is reported, but rejects a document only with
+    ``weak_counts``.
     """
 
     window: int = 8
     min_words: int = 13
-    min_item_words: int = 5
+    min_fixed_words: int = 5
+    max_drift: int = 4
+    weak_counts: bool = False
 
     def __post_init__(self) -> None:
-        if min(self.window, self.min_words, self.min_item_words) < 1:
-            raise ValueError("all lengths of a leak rule must be at least 1")
-
-
-def canonicalise(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` in upper case and their ``template``, which has placeholders in the slots."""
-
-    def placeholder(written: Column, word: Column) -> Column:
-        # The comparison spares words that start with a small ASCII letter, which most do, the pattern.
-        is_name = ~written.between("a", "{") & written.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_SENTENCE_OPENERS)
-        is_number = word.between("0", ":") | word.isin(_NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(word.isin(_UNIT_WORDS), UNIT).when(is_name, NAME).otherwise(word)
+        if min(self.window, self.min_words) < 1:
+            raise ValueError("the window and the words to cover must be at least 1")
 
-    def forms(written: Column) -> Column:
-        def both(words: Column) -> Column:
-            return F.array(F.struct(words.alias("words"), F.zip_with(written, words, placeholder).alias("template")))
 
-        return let(F.transform(written, F.upper), both)
+def item_classes(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with the smallest id of its class, ``class_item_id``, under which its leaks are reported.
 
-    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
-    return rows.drop("words", "template").select("*", F.inline(let(written, forms))).drop("text")
+    A class has one template, and the same slots repeat a value in all its items. Items without words have no row.
+    """
+    members = _classified(benchmark).select("item_id", "class_key").distinct()
+    firsts = members.groupBy("class_key").agg(F.min("item_id").alias("class_item_id"))
+    return members.join(splittable(firsts), "class_key").drop("class_key")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that it leaks; the benchmark has ``item_id`` and ``text``.
+    """One row per ``doc_id`` and class that it leaks, by its first ``item_id``; the benchmark has that and ``text``.
 
-    ``coverage`` is the share of the item's words that were found, and ``reparameterised`` tells whether any of them was
-    found with another value in its slot. Null and empty texts match nothing. Rows with equal ids are searched one by
-    one and reported together, and documents without an id are not searched.
+    ``coverage`` is the share of the item's terms that were found, ``reparameterised`` tells whether any was found only
+    as a slot, and ``weak`` marks weak evidence. Texts of any length are searched whole, and null and empty ones match
+    nothing. Rows with equal ids are searched one by one and reported together, and documents without an id are not
+    searched. An empty corpus or benchmark has no leaks. Other columns are ignored.
     """
-    require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    known = materialize(_mark_telling(materialize(_item_windows(benchmark, rule)), rule))
+    known = _mark_telling(materialize(_class_windows(materialize(_classified(benchmark)), rule)))
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    hits = _pair_with_items(materialize(_spell_out(_find_hits(texts, known), texts, rule.window)), known)
-
-    found, expected = F.slice("words", 1, "width"), F.split("expected", " ")
-    verbatim, slots = found == expected, F.split("form", " ")
-    cells = hits.where(verbatim | (F.slice("template", 1, "width") == slots)).select(
-        F.struct(*TEXT_KEY, *_ITEM_KEY, "item_words").alias("pair"),
-        (F.col("at") - F.col("item_at")).alias("offset"),
-        "item_at",
-        verbatim.alias("verbatim"),
-        F.posexplode(F.arrays_zip(slots.alias("slot"), expected.alias("expected"), found.alias("found"))),
-    )
-    return _judge(cells.withColumn("cell", F.col("col").withField("place", F.col("item_at") + F.col("pos"))), rule)
+    hits = materialize(_fill_in(_find_hits(texts, known), texts, rule.window))
+    return _judge(_pair_with_classes(hits, known), rule)
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated``, its leaked ``item_ids`` and their greatest ``coverage``."""
-    leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id")
-    leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("coverage"))
+    """One row per input row: ``doc_id``, ``contaminated``, its leaked ``item_ids`` and their greatest ``coverage``.
+
+    ``weak_item_ids`` lists the classes whose evidence did not count.
+    """
+
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("item_id"))))
+
+    leaks = find_leaks(docs, benchmark, rule).groupBy("doc_id").agg(
+        listed(_counts(rule)).alias("item_ids"),
+        F.max(F.when(_counts(rule), F.col("coverage"))).alias("coverage"),
+        listed(~_counts(rule)).alias("weak_item_ids"),
+    )
     return docs.select("doc_id").join(leaks, "doc_id", "left").select(
         "doc_id",
         F.col("coverage").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.zeroifnull("coverage").alias("coverage"),
+        F.coalesce("weak_item_ids", F.array()).alias("weak_item_ids"),
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Keep, with all their columns, the rows whose ``doc_id`` leaks no item."""
-    return without_documents(docs, find_leaks(docs, benchmark, rule))
+    return without_documents(docs, find_leaks(docs, benchmark, rule).where(_counts(rule)))
 
 
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each window's ``expected`` words, once for every ``form`` under which it is looked for, with that form's key."""
-    items = canonicalise(benchmark.select("item_id", F.hash("text").alias("item_hash"), "text").distinct())
-    # A copy in capitals or in small letters shows no names.
-    nameless = F.zip_with("template", "words", lambda slot, word: F.when(slot == NAME, word).otherwise(slot))
-    items = items.withColumns(
-        {"nameless": nameless, "item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(rule.window))}
-    )
-    items = items.where(F.col("item_words") >= rule.min_item_words)
-    windows = items.withColumn("item_at", F.explode(positions(F.col("item_words") - F.col("width") + 1)))
-
-    def is_specific(form: Column) -> Column:
-        return 2 * F.size(F.filter(form, lambda word: word.isin(NUMBER, NAME, UNIT))) <= F.size(form)
-
-    forms = [F.slice(form, F.col("item_at") + 1, "width") for form in ("words", "template", "nameless")]
-    return windows.withColumn("form", F.explode(F.filter(F.array_distinct(F.array(*forms)), is_specific))).select(
-        *(*_ITEM_KEY, "item_words", "item_at", "width"),
-        F.xxhash64("form").alias("key"),
-        F.concat_ws(" ", "form").alias("form"),
-        F.concat_ws(" ", forms[0]).alias("expected"),
+def _counts(rule: LeakRule) -> Column:
+    return ~F.col("weak") | F.lit(rule.weak_counts)
+
+
+def _classified(benchmark: DataFrame) -> DataFrame:
+    """The items with ``class_key`` and ``labels``: for each slot, where its value first stands, negative for a name."""
+    require_columns(benchmark, ["item_id", "text"], "the benchmark")
+
+    def label(term: Column, slot: Column) -> Column:
+        first = F.array_position("terms", term)
+        return F.when(slot == NAME, -first).when(slot.isin(NUMBER, UNIT), first).otherwise(0)
+
+    items = canonicalise(benchmark.select("item_id", "text")).where(F.size("terms") > 0)
+    items = items.withColumn("labels", F.zip_with("terms", "template", label))
+    return items.withColumn("class_key", F.xxhash64("template", "labels"))
+
+
+def _class_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The different windows of each class in all forms, with their ``key`` and the ``places`` of their words.
+
+    A word's place is that of its term and then its own in the term, so that places agree among the items of a class.
+    Each row also has its class's first ``item_id``, and the number of words that are ``needed`` for a leak.
+    """
+    forms = items.withColumn("open", F.explode(F.array(*map(F.lit, _FORMS))))
+    forms = forms.withColumn("steps", F.flatten(F.transform("template", _steps)))
+    forms = forms.withColumn("width", F.least(F.size("steps"), F.lit(rule.window)))
+    windows = forms.withColumn("first", F.explode(positions(F.size("steps") - F.col("width") + 1)))
+    windows = windows.withColumn("steps", F.slice("steps", F.col("first") + 1, "width"))
+
+    verbatim, fixed = F.size("open") == 0, F.filter("steps", lambda step: step["label"] == 0)
+    described = windows.where(verbatim | (F.size(fixed) < F.col("width"))).select(
+        "class_key",
+        "width",
+        F.size("terms").alias("item_terms"),
+        F.xxhash64(verbatim, "steps.hash").alias("key"),
+        F.when(~verbatim, F.col("steps.term")[0]).alias("item_at"),
+        F.col("steps.label").alias("labels"),
+        F.flatten("steps.places").alias("places"),
+        F.flatten(fixed["places"]).alias("fixed"),
     )
+    needed = F.least(F.min(F.size("words")), F.lit(rule.min_words)).alias("needed")
+    classes = items.groupBy("class_key").agg(F.min("item_id").alias("item_id"), needed)
+    return described.distinct().join(lookup_side(classes), "class_key")
+
 
+def _steps(slot: Column, at: Column) -> Column:
+    """What a text must have in place of one term: a slot of its kind if that is ``open``, and else its words."""
+    words = words_of(F.col("terms")[at])
 
-def _mark_telling(windows: DataFrame, rule: LeakRule) -> DataFrame:
-    """Add ``telling``. An item's other windows are shared more widely, and cover too few of its words for a leak."""
-    windows = windows.join(splittable(windows.groupBy("key").agg(F.count("*").alias("uses"))), "key")
-    place = F.explode(F.sequence("item_at", F.col("item_at") + F.col("width") - 1))
-    places = windows.withColumn("place", place).groupBy(*_ITEM_KEY, "place").agg(F.max("uses").alias("uses"))
-    commonest = F.slice(F.sort_array(F.collect_list("uses"), asc=False), 1, rule.min_words)
-    limits = places.groupBy(*_ITEM_KEY).agg(F.array_min(commonest).alias("most_uses"))
-    marked = join_null_safe(windows, limits, _ITEM_KEY).withColumn("telling", F.col("uses") <= F.col("most_uses"))
-    return marked.drop("uses", "most_uses")
+    def step(token: Column, label: Column, places: Column) -> Column:
+        return F.struct(F.xxhash64(token).alias("hash"), at.alias("term"), label.alias("label"), places.alias("places"))
+
+    as_slot = F.array(step(slot, F.col("labels")[at], F.transform(words, lambda _, own: at * TERM_WORDS + own)))
+    as_words = F.transform(words, lambda word, own: step(word, F.lit(0), F.array(at * TERM_WORDS + own)))
+    return F.when(F.array_contains("open", slot), as_slot).otherwise(as_words)
+
+
+def _mark_telling(windows: DataFrame) -> DataFrame:
+    """Add ``telling``. A class's other windows are shared more widely, and cover fewer words than it needs."""
+    shared = lookup_side(windows.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1"))
+    if shared.isEmpty():
+        return windows.withColumn("telling", F.lit(True))
+    places = windows.join(shared, "key").withColumn("place", F.explode("places"))
+    places = places.groupBy("class_key", "needed", "place").agg(F.max("uses").alias("uses"))
+    most_uses = F.get(F.sort_array(F.collect_list("uses"), asc=False), F.col("needed") - 1)
+    limits = places.groupBy("class_key", "needed").agg(F.coalesce(most_uses, F.lit(1)).alias("most_uses"))
+    marked = windows.join(shared, "key", "left").join(lookup_side(limits.drop("needed")), "class_key", "left")
+    marked = marked.withColumn("telling", F.expr("uses IS NULL OR uses <= most_uses"))
+    return materialize(marked.drop("uses", "most_uses"))
 
 
 def _find_hits(texts: DataFrame, known: DataFrame) -> DataFrame:
     """For each text with a telling one, its ``hits``: the places whose words or template have a known ``key``."""
-    widths = [row.width for row in known.select("width").distinct().collect()] or [1]
-    windows = canonicalise(texts).withColumn("at", F.explode(positions(F.size("words") - min(widths) + 1)))
-    keys = [F.xxhash64(F.slice(form, F.col("at") + 1, width)) for width in widths for form in ("words", "template")]
-    hashed = windows.select(*TEXT_KEY, "at", F.explode(F.array(*keys)).alias("key"))
+    widths = known.agg(F.collect_set("width")).first()[0] or [1]
+    hashes = (F.transform(form, lambda token: F.xxhash64(token)).alias(form) for form in ("words", "template"))
+    windows = canonicalise(texts).select(*TEXT_KEY, *hashes).withColumn("at", F.explode(positions(F.size("words"))))
+
+    def key(form: str, width: int) -> Column:
+        return F.xxhash64(F.lit(form == "words"), *(F.get(form, F.col("at") + step) for step in range(width)))
+
+    keys = F.array(*(key(form, width) for width in widths for form in ("words", "template")))
     any_telling = F.bool_or("telling").alias("telling")
+    hashed = windows.select(*TEXT_KEY, "at", F.explode(keys).alias("key"))
     hits = hashed.join(lookup_side(known.groupBy("key").agg(any_telling)), "key").groupBy(*TEXT_KEY)
     hits = hits.agg(F.collect_set(F.struct("at", "key")).alias("hits"), any_telling)
     return materialize(hits.where("telling").drop("telling"))
 
 
-def _spell_out(hits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """One row per hit, with the ``words`` and ``template`` of its window."""
-    suspects = texts.join(lookup_side(hits.select(*TEXT_KEY)), TEXT_KEY, "left_semi").distinct()
-    each = canonicalise(suspects.join(hits, TEXT_KEY)).select(*TEXT_KEY, "words", "template", F.inline("hits"))
-    return each.withColumns({form: F.slice(form, F.col("at") + 1, window) for form in ("words", "template")})
+def _fill_in(hits: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """One row per hit, with hashes of the ``values`` that the text has in its window."""
+    suspects = texts.join(lookup_side(hits.select("doc_id")), "doc_id", "left_semi").distinct()
+    values = F.transform("terms", lambda term: F.xxhash64(term)).alias("values")
+    each = canonicalise(suspects.join(hits, TEXT_KEY)).select(*TEXT_KEY, values, "hits").select("*", F.inline("hits"))
+    return each.withColumn("values", F.slice("values", F.col("at") + 1, window)).drop("hits")
 
 
-def _pair_with_items(hits: DataFrame, known: DataFrame) -> DataFrame:
-    """Join each hit with the equal windows of those items of which its text has a telling window."""
+def _pair_with_classes(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """Join each hit with the equal windows of those classes of which its text has a telling window."""
     telling = hits.join(known.where("telling"), "key")
-    pairs = telling.select(*TEXT_KEY, *_ITEM_KEY).distinct()
-    stock = join_null_safe(pairs, known.where("NOT telling"), _ITEM_KEY)
+    stock = telling.select(*TEXT_KEY, "class_key").distinct().join(known.where("NOT telling"), "class_key")
     return telling.unionByName(hits.join(stock, [*TEXT_KEY, "key"]))
 
 
-def _judge(cells: DataFrame, rule: LeakRule) -> DataFrame:
-    """From the words of all hits to the leaks. Every gathered set is bounded by the length of one item."""
-    alignments = cells.groupBy("pair", "offset").agg(
-        F.collect_set("cell").alias("cells"), F.collect_set(F.when(F.col("verbatim"), F.col("cell"))).alias("verbatim")
+def _judge(hits: DataFrame, rule: LeakRule) -> DataFrame:
+    """From all hits to the leaks. Every gathered set is bounded by the length of one item."""
+    hits = hits.withColumns(
+        {
+            "offset": F.col("at") - F.col("item_at"),
+            "fills": F.filter(F.arrays_zip("labels", "values"), lambda fill: fill["labels"] != 0),
+        }
     )
-    counted = F.when(_is_consistent(F.col("cells")), F.col("cells")).otherwise(F.col("verbatim"))
-    pairs = alignments.select("pair", F.inline(counted)).groupBy("pair")
-    pairs = pairs.agg(F.expr("size(collect_set(place)) AS covered"), F.expr("any(expected != found) AS changed"))
-    return (
-        pairs.where(F.col("covered") >= F.least("pair.item_words", F.lit(rule.min_words)))
-        .groupBy("pair.doc_id", "pair.item_id")
-        .agg(F.expr("max(covered / pair.item_words) AS coverage"), F.max("changed").alias("reparameterised"))
+    # Verbatim hits have no offset. They make one alignment, which has no extent and nothing to contradict.
+    at = F.when(F.col("offset").isNotNull(), F.col("at"))
+    extent = F.min(at).alias("first"), F.max(at + F.col("width")).alias("stop"), F.min("item_at").alias("item_at")
+    gathered = [_union(name).alias(name) for name in ("places", "fixed", "fills")]
+    alignments = hits.groupBy(*_PAIR, "offset").agg(*extent, *gathered)
+    occurrences = _number_occurrences(alignments, rule).groupBy(*_PAIR, "occurrence")
+    occurrences = occurrences.agg(*gathered, F.max("offset").isNull().alias("verbatim"))
+
+    as_written = _union(F.when(F.col("verbatim"), F.col("places"))).alias("as_written")
+    pairs = occurrences.where(_is_consistent(F.col("fills"))).groupBy(*_PAIR).agg(*gathered[:2], as_written)
+    return pairs.where(F.size("places") >= F.col("needed")).groupBy("doc_id", "item_id").agg(
+        F.max(_count_terms("places") / F.col("item_terms")).alias("coverage"),
+        F.max(_count_terms("places") > _count_terms("as_written")).alias("reparameterised"),
+        F.min(F.size("fixed") < rule.min_fixed_words).alias("weak"),
     )
 
 
-def _is_consistent(cells: Column) -> Column:
-    def variety(among: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(among, lambda cell: F.concat_ws(" ", *(cell[f] for f in fields)))))
+def _number_occurrences(alignments: DataFrame, rule: LeakRule) -> DataFrame:
+    """Give one number to the alignments that carry on from each other, in both the text and the item.
+
+    An item that repeats itself also aligns at other offsets. Such an echo lies inside the true alignment, and goes.
+    """
+    in_order = Window.partitionBy(*_PAIR).orderBy("first", F.desc("stop"), "offset")
+    reach = F.struct("stop", -F.col("first"))
+    outermost = alignments.withColumn("is_echo", F.max(reach).over(in_order) > reach).where("NOT is_echo")
+
+    def advance(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(in_order)
+
+    carries_on = (advance("first") > 0) & (advance("item_at") > 0) & (F.abs(advance("offset")) <= rule.max_drift)
+    openings = outermost.withColumn("opens", F.when(carries_on, 0).otherwise(1))
+    return openings.withColumn("occurrence", F.sum("opens").over(in_order))
+
+
+def _is_consistent(fills: Column) -> Column:
+    names = F.filter(fills, lambda fill: fill["labels"] < 0)
+    one_value_each = F.size(F.array_distinct(fills["labels"])) == F.size(fills)
+    return one_value_each & (F.size(F.array_distinct(names["values"])) == F.size(names))
+
+
+def _union(sets: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(sets)))
+
 
-    names = F.filter(cells, lambda cell: cell["slot"] == NAME)
-    slots = F.filter(cells, lambda cell: cell["slot"].isin(NUMBER, NAME, UNIT))
-    one_replacement_each = variety(slots, "expected", "found") == variety(slots, "expected")
-    return one_replacement_each & (variety(names, "found") == variety(names, "expected"))
+def _count_terms(places: str) -> Column:
+    return F.size(F.array_distinct(F.transform(places, lambda place: F.floor(place / TERM_WORDS))))

@@ -1,5 +1,6 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
 from unittest.mock import patch
 
@@ -7,7 +8,8 @@ import pytest
 
 from mediatally import session
 from mediatally.llm import decontamination, queries
-from mediatally.llm.decontamination import LeakRule, canonicalise, decontaminate, find_leaks, flag_leaks
+from mediatally.llm.decontamination import LeakRule, decontaminate, find_leaks, flag_leaks, item_classes
+from mediatally.llm.templates import canonicalise
 from tests.llm.corpora import assert_native, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -24,6 +26,9 @@ def benchmark(spark, *texts):
 def test_slots_get_typed_placeholders(spark):
     template = canonicalise(documents(spark, ["If Ann runs 1,200.5km in three Hours, she's FAST: 5%"])).first().template
     assert " ".join(template) == "IF <name> RUNS <number> <unit> IN <number> <unit> SHE S FAST <number> <unit>"
+    row = canonicalise(documents(spark, ["Then Anne-Marie Lee paid $1.5 million, Two hundred and six Euros"])).first()
+    assert " ".join(row.template) == "THEN <name> PAID <number> <unit> <number> <unit>"
+    assert row.words == re.split("[ -]", " ".join(row.terms))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, session.BROADCAST_BYTES])
@@ -41,17 +46,61 @@ def test_only_consistent_rewrites_count(spark, as_if_large, monkeypatch, broadca
         " ".join(ORIGINAL.split()[:12]),
     ]
     leaks = find_leaks(documents(spark, [*texts, f"{texts[2]} {texts[4]}"]), benchmark(spark, ORIGINAL))
-    assert_same_rows(leaks, [(doc_id, 0, 1.0, doc_id >= 2) for doc_id in (0, 1, 2, 3, 9)])
+    assert_same_rows(leaks, [(doc_id, 0, 1.0, doc_id >= 2, False) for doc_id in (0, 1, 2, 3, 9)])
     assert_native(leaks)
 
 
+def test_a_value_fills_one_slot_however_it_is_written(spark):
+    sale = "{} buys {} pens from {} and sells {} pens to {} for {} each. How many pens does {} keep?"
+    rota = "{} has {} pens. {} has {} pens. {} has {} pens. {} has {} pens. {} has {} pens."
+    inconsistent = QUESTION.format("Priya", 8, "kg", "Chen Li", 2, "kg", "Omar", 8)
+    items = sale.format("Alice", 12, "Bob", 5, "Carol", "3 dollars", "Alice"), ORIGINAL
+    items += (rota.format("Al", 1, "Bo", 2, "Cy", 3, "Di", 4, "Al", 5),)
+    texts = [
+        sale.format("Mary Ann", 7, "Tom Lee", 2, "Kim Park", "4 euros", "Mary Ann"),
+        sale.format("Dana", "forty-two", "Eli", "twenty-five", "Fay", "$9", "Dana"),
+        inconsistent.replace("Omar", "Priya").replace("a bag", "a large bag"),
+        rota.format("Ed", 9, "Flo", 8, "Gus", 7, "Hal", 6, "Ed", 5),
+        inconsistent,
+        inconsistent.replace("a bag", "a large bag"),
+        rota.format("Ed", 9, "Flo", 8, "Gus", 7, "Hal", 6, "Ida", 5),
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items))
+    assert_same_rows(leaks, [(doc_id, item_id, 1.0, True, False) for doc_id, item_id in enumerate([0, 0, 1, 2])])
+
+
+def test_slots_agree_with_plain_comparison_and_each_class_is_matched_once(spark):
+    draw, names = random.Random(0), ["Ann", "Bo Lee", "Cy-Ann Li"]
+    pools = [names, [3, "4.5", "twenty-one"], names, [3, "4.5", "twenty-one"], names]
+    wording = "later {} found {} old coins and {} lost {} of the coins that {} had kept"
+    items, texts = ([[draw.choice(pool) for pool in pools] for _ in range(200)] for _ in range(2))
+    others = dict(zip(names + pools[1], ["Di", "Ed Ko", "Flo", 7, "nine", "1,000"]))
+
+    def pattern(values):
+        return [values.index(value) for value in values]
+
+    def is_rewrite(item, text):
+        return len(set(zip(item, text))) == len(set(item)) and len(set(item[::2])) == len(set(text[::2]))
+
+    classes = [list(map(pattern, items)).index(pattern(item)) for item in items]
+    expected = {(at, first) for at, text in enumerate(texts) for first in classes if is_rewrite(items[first], text)}
+    docs = documents(spark, [wording.format(*map(others.get, text)) for text in texts])
+    questions = benchmark(spark, *(wording.format(*item) for item in items))
+    with patch.object(decontamination, "_judge", wraps=decontamination._judge) as judge:
+        assert_same_rows(find_leaks(docs, questions).select("doc_id", "item_id"), expected)
+    assert_same_rows(item_classes(questions), enumerate(classes))
+    assert len(set(classes)) == 10 and judge.call_args.args[0].select("doc_id", "item_id").distinct().count() == 2_000
+
+
 def test_short_partial_and_numeric_items(spark):
     passage, sums = prose(1, 52), "add " + " ".join(map(str, range(20)))
     short = "what colour is the sky", "yes or no"
     items = benchmark(spark, " ".join(passage), *short, sums, "große Straße " * 4, None, "")
     texts = [passage[10:23], passage[10:22], "So, what colour is the sky?", "yes or no", sums, sums.replace("1", "7")]
-    leaks = find_leaks(documents(spark, [*texts, "GROSSE STRASSE " * 4]), items).drop("reparameterised")
-    assert_same_rows(leaks, [(0, 0, 0.25), (2, 1, 1.0), (4, 3, 1.0), (6, 4, 1.0)])
+    docs = documents(spark, [*texts, "GROSSE STRASSE " * 4, "add " + " ".join(map(str, range(100, 120)))])
+    strong = [(0, 0, 0.25, False), (2, 1, 1.0, False), (4, 3, 1.0, False), (5, 3, 1.0, False), (6, 4, 1.0, False)]
+    assert_same_rows(find_leaks(docs, items).drop("reparameterised"), [*strong, (3, 2, 1.0, True), (7, 3, 1.0, True)])
+    assert_same_rows(decontaminate(docs, items, LeakRule(weak_counts=True)).select("doc_id"), [(1,)])
 
 
 def test_a_stock_phrase_pairs_no_document_with_an_item_but_counts_in_a_leak(spark):
@@ -60,8 +109,8 @@ def test_a_stock_phrase_pairs_no_document_with_an_item_but_counts_in_a_leak(spar
     texts = [items[7][:13], items[8], *([*phrase, *prose(seed, 20, vocabulary=10**9)] for seed in range(200, 400))]
     with patch.object(decontamination, "_judge", wraps=decontamination._judge) as judge:
         leaks = find_leaks(documents(spark, texts), benchmark(spark, *map(" ".join, items)))
-    assert_same_rows(leaks, [(0, 7, 0.65, False), (1, 8, 1.0, False)])
-    assert judge.call_args.args[0].select("pair").distinct().count() == 2
+    assert_same_rows(leaks, [(0, 7, 0.65, False, False), (1, 8, 1.0, False, False)])
+    assert judge.call_args.args[0].select("doc_id", "item_id").distinct().count() == 2
 
 
 def test_items_that_share_many_windows_agree_with_plain_search(spark):
@@ -73,7 +122,7 @@ def test_items_that_share_many_windows_agree_with_plain_search(spark):
         for item_id, item in enumerate(items):
             covered = {at + step for at in range(len(item) - 3) if item[at : at + 4] in runs for step in range(4)}
             if len(covered) >= min(len(item), 9):
-                expected.append((doc_id, item_id, len(covered) / len(item), False))
+                expected.append((doc_id, item_id, len(covered) / len(item), False, False))
     rule = LeakRule(window=4, min_words=9)
     assert len(expected) > 100
     assert_same_rows(find_leaks(documents(spark, texts), benchmark(spark, *map(" ".join, items)), rule), expected)
@@ -81,11 +130,13 @@ def test_items_that_share_many_windows_agree_with_plain_search(spark):
 
 def test_odd_rows(spark):
     long = [*prose(2, 80_000), *[ORIGINAL] * 200]
-    texts = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (None, ORIGINAL), (4, long), (5, prose(3, 99))]
+    texts = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (None, ORIGINAL), (4, long), (5, "Yes, or no?")]
     docs = with_clashing_columns(documents(spark, texts), "words", "key", "coverage", "item_id")
-    items = with_clashing_columns(benchmark(spark, ORIGINAL, ORIGINAL), "doc_id", "template")
-    flags = [(doc_id, True, [0, 1], 1.0) if doc_id in (1, 4) else (doc_id, False, [], 0.0) for doc_id, _ in texts]
+    items = with_clashing_columns(benchmark(spark, ORIGINAL, ORIGINAL, "yes or no"), "doc_id", "template")
+    leaking, clean = (True, [0], 1.0), (False, [], 0.0)
+    flags = [(doc_id, *(leaking if doc_id in (1, 4) else clean), [2] * (doc_id == 5)) for doc_id, _ in texts]
     assert_same_rows(flag_leaks(docs, items.union(items)), flags)
+    assert_same_rows(item_classes(items.union(items)), [(0, 0), (1, 0), (2, 2)])
     clean = decontaminate(docs, items)
     assert clean.columns == docs.columns
     assert_same_rows(clean.select("doc_id"), [(2,), (3,), (None,), (5,)])
