@@ -32,13 +32,15 @@ class MixTarget:
     """What the mix should be like. Exponent 1 keeps the natural shares, and exponent 0 makes all sources equal.
 
     The exponent is lowered until the weights' entropy reaches the share ``entropy`` of its maximum, or until some
-    source would be read more than ``max_epochs`` times, whichever comes first; either may be ``None``. ``budget`` is
-    the number of tokens to draw, by default as many as the corpus has.
+    source would be read more than ``max_epochs`` times, whichever comes first; either may be ``None``. With
+    ``from_natural``, that share is of the way from the natural entropy to the maximum, so that the target binds however
+    even the sources already are. ``budget`` is the number of tokens to draw, by default as many as the corpus has.
     """
 
     entropy: float | None = 0.95
     max_epochs: float | None = 4.0
     budget: int | None = None
+    from_natural: bool = False
 
 
 def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -70,14 +72,16 @@ def mix_sources(
     its own. The source is read for whole epochs and then up to the last document that fits its quota. So its documents
     differ by at most one repetition, and the draw depends on the seed and the rows, not on their partitioning.
 
-    Each drawn row has the input's columns, then ``n_tokens``, its source's ``weight``, its ``epoch`` and ``block``, and
-    ``mix_order``. Sorting by that interleaves the blocks of all sources evenly and keeps repetitions far apart.
+    Each drawn row has the input's columns, then ``n_tokens``, its source's ``weight``, its ``epoch`` and ``block``,
+    ``mix_order`` and ``block_order``; input columns of these names are replaced. Sorting by the last two interleaves
+    the blocks of all sources evenly, keeps repetitions far apart, and shuffles each block.
 
     Null is a source like any other. A null or empty text costs nothing and goes with its block, but a source that has
-    only such texts is left out. Rows that are equal in ``doc_id``, source and text are drawn together.
+    only such texts is left out. Rows that are equal in ``doc_id``, source and text are drawn together. A text of any
+    length is drawn whole or not at all, and an empty corpus gives an empty mix.
     """
     require_columns(docs, ["doc_id", "text", "source"], "the corpus")
-    added = ["n_tokens", "weight", "epoch", "block", "mix_order"]
+    added = ["n_tokens", "weight", "epoch", "block", "mix_order", "block_order"]
     rows = docs.select(
         "source",
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
@@ -104,6 +108,7 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole_epochs")))
         .where((F.col("epoch") < F.col("whole_epochs")) | (place < F.col("stop")))
         .withColumn("mix_order", (F.col("epoch") + place["rank"]) / F.col("epochs"))
+        .withColumn("block_order", F.xxhash64("lot", "epoch"))
         .select("document.*", *added)
     )
 
@@ -117,7 +122,9 @@ def _bisect(sources: DataFrame, target: MixTarget, budget: int) -> tuple[float,
     total = F.sum(power)
     too_flat = F.lit(False)
     if target.entropy is not None:
-        too_flat |= F.log(total) - F.sum(power * logarithm) / total > target.entropy * F.log(F.count("*")) + _TOLERANCE
+        entropy = F.log(total) - F.sum(power * logarithm) / total
+        least = sources.withColumn("exponent", F.lit(1.0)).agg(entropy).first()[0] if target.from_natural else 0.0
+        too_flat |= entropy > least + target.entropy * (F.log(F.count("*")) - least) + _TOLERANCE
     if target.max_epochs is not None:
         too_flat |= F.max(power / F.col("tokens")) / total * budget > target.max_epochs + _TOLERANCE
 

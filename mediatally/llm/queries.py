@@ -16,7 +16,7 @@ from mediatally.llm.expressions import WHITE_SPACE
 from mediatally.llm.language import identify_languages, train_language_model
 from mediatally.llm.licenses import scan_licenses
 from mediatally.llm.minhash import MinHash
-from mediatally.llm.mixing import mix_sources
+from mediatally.llm.mixing import MixTarget, mix_sources
 from mediatally.llm.near_duplicates import near_duplicate_groups
 from mediatally.llm.pii import find_personal_data
 from mediatally.llm.product_codes import CodeShape, commonest_length, encode, train_codebooks
@@ -28,6 +28,9 @@ from mediatally.operators.aggregate import with_group_total
 from mediatally.session import materialize, materialize_summing, work_folder
 from mediatally.sources.tables import read_table
 
+FLATTENED = MixTarget(entropy=0.95, max_epochs=4.0, from_natural=True)
+"""Nearly even source shares, unless that would read a small source more than four times."""
+
 _CORE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -53,8 +56,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """As many words as the corpus has, drawn with flattened source shares: one row per reading of a document."""
-    mixed = mix_sources(read_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "block", "mix_order")
+    mixed = mix_sources(read_table(spark, folder, "documents"), FLATTENED)
+    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "block", "mix_order", "block_order")
 
 
 def labelled_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:

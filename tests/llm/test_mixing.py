@@ -1,13 +1,15 @@
 import math
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from mediatally.functions.draws import uniform
 from mediatally.llm import queries
 from mediatally.llm.mixing import MixTarget, mix_sources, source_weights
 from tests.llm.corpora import assert_native, with_clashing_columns
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 SCHEMA = "doc_id long, text string, source string"
 SIZES = {"web": 9_000, "books": 900, None: 100}
@@ -72,6 +74,31 @@ def test_odd_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_even_sources_are_read_once(spark, tables):
-    drawn = queries.source_mix(spark, tables).select("doc_id")
-    assert_same_rows(drawn, sql_rows(tables, "SELECT doc_id FROM documents"))
+def test_the_draw_matches_a_plain_loop(spark):
+    docs, target = corpus(spark), MixTarget(entropy=0.8, max_epochs=None, budget=6_000)
+    plans, expected = weights(spark, target), []
+    # Spark supplies the random numbers; all else is done here.
+    lots = rows_of(docs.select("source", F.xxhash64(F.lit(0), "doc_id", "text"), "doc_id", "text"))
+    grid = spark.createDataFrame(product(SIZES, range(20), range(45)), "source string, epoch long, block long")
+    ranks = {row[:3]: row[3] for row in rows_of(grid.select("*", uniform(0, "block order", grid.columns)))}
+    for source, plan in plans.items():
+        blocks, room = math.ceil(plan.tokens / 200), plan.quota
+        own = [(lot % blocks, lot, doc_id, len(text.split())) for each, lot, doc_id, text in lots if each == source]
+        readings = sorted((epoch, ranks[source, epoch, row[0]], *row) for epoch in range(20) for row in own)
+        for epoch, _, block, _, doc_id, tokens in readings:
+            if (room := room - tokens) < 0:
+                break
+            expected.append((doc_id, epoch, block))
+    mixed = mix_sources(docs, target, block_tokens=200).collect()
+    assert_same_rows([(row.doc_id, row.epoch, row.block) for row in mixed], expected)
+    assert len({(row.mix_order, row.block_order) for row in mixed}) == len(mixed)
+
+
+def test_the_query_flattens_even_nearly_even_sources(spark, tables):
+    drawn = queries.source_mix(spark, tables).collect()
+    words = r"SELECT source, sum(len(regexp_extract_all(text, '\S+'))) FROM documents GROUP BY ALL ORDER BY 2"
+    (small, fewest), *_, (large, most) = sql_rows(tables, words)
+    weight = {row.source: row.weight for row in drawn}
+    assert 0 < math.log(weight[large] / weight[small], most / fewest) < 0.5
+    readings = Counter(row.doc_id for row in drawn)
+    assert max(readings.values()) > 1 and len(readings) < sql_rows(tables, "SELECT count(*) FROM documents")[0][0]
