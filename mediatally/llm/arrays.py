@@ -20,7 +20,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
-def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., pa.Array], result_type: str, chunk_bytes: int = _CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function that calls ``compute`` on chunks of texts and any further columns. Null texts become empty.
 
     Unless the session sets a size for Arrow batches, this sets a small one. Both the JVM and Python hold several copies
@@ -32,7 +34,8 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
 
     def run(*columns: pa.Array) -> pa.Array:
         texts = pc.fill_null(columns[0], "")
-        return pa.concat_arrays([compute(*(each[rows] for each in (texts, *columns[1:]))) for rows in _chunks(texts)])
+        chunks = _chunks(texts, chunk_bytes)
+        return pa.concat_arrays([compute(*(each[rows] for each in (texts, *columns[1:]))) for rows in chunks])
 
     # The result is repeatable. Declaring otherwise keeps Spark from computing it again for each filter on it.
     return F.arrow_udf(run, result_type).asNondeterministic()
@@ -133,7 +136,7 @@ def ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
-def look_up(vocabulary: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def look_up(vocabulary: np.ndarray | pa.Array, values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Which of the values a vocabulary holds, and at which places."""
     places = pc.fill_null(pc.index_in(values, pa.array(vocabulary)), -1).to_numpy()
     known = np.flatnonzero(places >= 0)
@@ -154,6 +157,6 @@ def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def _chunks(texts: pa.Array) -> Iterator[slice]:
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // _CHUNK_BYTES
+def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // chunk_bytes
     return (slice(*edges) for edges in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]))

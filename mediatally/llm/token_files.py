@@ -24,6 +24,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,8 +35,8 @@ from mediatally.llm.tokenizing import BatchTokenizer
 from mediatally.operators.aggregate import sums
 from mediatally.operators.ranking import running_total
 from mediatally.schema import require_columns
-from mediatally.session import input_bytes, task_count
-from mediatally.sources.blobs import drafted
+from mediatally.session import input_bytes, materialize, task_count
+from mediatally.sources.blobs import Drafts, drafting
 from mediatally.sources.storage import Folder, literal_path
 
 SHARD_TOKENS = 1 << 23
@@ -46,7 +47,7 @@ _MAGIC = b"EFT1"
 _SUFFIX = ".tokens"
 _DESCRIPTION = "_corpus.json"
 _BYTES_AT_ONCE = 4 << 20
-_ROWS_AT_ONCE = 1_024
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -120,17 +121,20 @@ def write_token_files(
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     texts = texts.repartitionByRange(task_count(spark, input_bytes(docs)), *order).sortWithinPartitions(*order)
-    pack = partial(_pack, definition, end_id, np.dtype(f"<u{id_bytes}"), shard_tokens)
-    shards = texts.mapInArrow(pack, "n_documents long, n_tokens long, content binary")
-    # A shard's name depends on all shards before it, so it is chosen once they are written.
-    with drafted(shards.withColumn("place", F.monotonically_increasing_id()), folder) as drafts:
-        placed = running_total(drafts.receipts, [], ["place"], "n_tokens", "start").drop("place")
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
+    tokenizer = spark.sparkContext.broadcast(BatchTokenizer(definition))
+    with drafting(spark, folder) as drafts:
+        pack = partial(_pack, drafts, tokenizer, end_id, np.dtype(f"<u{id_bytes}"), shard_tokens)
+        receipts = texts.mapInArrow(pack, "n_documents long, n_tokens long, _draft string")
+        # A shard's name depends on all shards before it, so it is chosen once they are written.
+        receipts = materialize(receipts.withColumn("place", F.monotonically_increasing_id()))
+        placed = running_total(receipts, [], ["place"], "n_tokens", "start").drop("place")
         placed = placed.withColumn("start", F.col("start") - F.col("n_tokens"))
         listed = drafts.publish(placed.withColumn("saved_path", F.format_string(f"%020d{_SUFFIX}", "start")))
 
     totals = listed.agg(F.count("*").alias("n_shards"), *sums(listed, ["n_documents", "n_tokens"], nulls_as_zero=True))
-    tokenizer = {"tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(), "end_id": end_id}
-    target.publish_json(_DESCRIPTION, tokenizer | totals.first().asDict())
+    encoding = {"tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(), "end_id": end_id}
+    target.publish_json(_DESCRIPTION, encoding | totals.first().asDict())
     return listed.select("saved_path", "start", "n_documents", "n_tokens", "byte_count", "content_sha256")
 
 
@@ -170,21 +174,26 @@ class _Run(NamedTuple):
 
 
 def _pack(
-    definition: str, end_id: int, id_type: np.dtype, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    drafts: Drafts,
+    tokenizer: Broadcast[BatchTokenizer],
+    end_id: int,
+    id_type: np.dtype,
+    shard_tokens: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The shards of one task's documents. It holds one shard at a time."""
-    tokenizer, waiting, room = BatchTokenizer(definition), [], shard_tokens
+    """Write one task's documents as shards, with a receipt for each. It holds one shard at a time."""
+    waiting, room = [], shard_tokens
     for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-        ids, counts = tokenizer.encode(chunk["text"])
+        ids, counts = tokenizer.value.encode(chunk["text"])
         ended = np.insert(ids.astype(id_type), counts.cumsum(), end_id)
         rest = _Run(ended, counts + 1, chunk["doc_id"].drop_null().to_numpy().copy())
         while len(rest.ids) >= room:
             last, rest = rest.split(np.searchsorted(rest.counts.cumsum(), room) + 1)
-            yield _shard_row([*waiting, last])
+            yield _write_shard(drafts, [*waiting, last])
             waiting, room = [], shard_tokens
         waiting, room = [*waiting, rest], room - len(rest.ids)
     if room < shard_tokens:
-        yield _shard_row(waiting)
+        yield _write_shard(drafts, waiting)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -193,9 +202,10 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[first:stop] for first, stop in pairwise(edges))
 
 
-def _shard_row(runs: list[_Run]) -> pa.RecordBatch:
+def _write_shard(drafts: Drafts, runs: list[_Run]) -> pa.RecordBatch:
     shard = Shard.of(*map(np.concatenate, zip(*runs)))
-    return pa.record_batch({"n_documents": [len(shard)], "n_tokens": [len(shard.ids)], "content": [bytes(shard)]})
+    draft = drafts.write(bytes(shard))
+    return pa.record_batch({"n_documents": [len(shard)], "n_tokens": [len(shard.ids)], "_draft": [draft]})
 
 
 def _unpack(as_bytes: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

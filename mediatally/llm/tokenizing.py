@@ -9,35 +9,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mediatally.llm.arrays import bounds_of, lists, text_bytes
+from mediatally.llm.arrays import bounds_of, lists, look_up, text_bytes
 
-_MAX_KNOWN_BYTES = 32 << 20
+_MAX_KNOWN_BYTES = 48 << 20
 _PIECES_PER_CALL = 2_048
 # These lead bytes start the white space beyond ASCII, among other characters.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class BatchTokenizer:
-    """Gives the ids that the library gives for each whole text, without added special tokens. It lives in one task.
+    """Gives the ids that the library gives for each whole text, without added special tokens.
 
-    A plain byte-level tokenizer never joins anything across the space that opens a word. For such a one, texts are cut
-    there, and the library sees each different word just once. That is several times faster, and a very long text needs
-    no more memory than many short ones. Other tokenizers get the whole texts.
+    A plain byte-level tokenizer splits a text into words before it merges anything. For such a one, texts are cut
+    between words here, and the library sees each different word just once. That is several times faster, and a very
+    long text needs no more memory than many short ones. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        self._definition = definition
+        self._cutter = _Cutter.of(json.loads(definition))
+        self._tokenizer: Tokenizer | None = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text is empty."""
         data, bounds = text_bytes(pc.fill_null(texts, ""), "")
-        cuts = _word_starts(data, bounds) if self._by_word else np.unique(bounds)
+        cuts = self._cutter.cuts(data, bounds) if self._cutter else np.unique(bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
@@ -47,15 +44,23 @@ class BatchTokenizer:
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self._known.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        known, found = look_up(pieces, self._known)
+        places = np.full(len(pieces), -1)
+        places[found] = known
         fresh = np.flatnonzero(places < 0)
         places[fresh] = len(self._known) + np.arange(len(fresh))
-        added = map(self._call_library, batched(pieces.take(fresh).to_pylist(), _PIECES_PER_CALL))
+        added = [self._call_library(some) for some in batched(pieces.take(fresh).to_pylist(), _PIECES_PER_CALL)]
         self._known = pa.concat_arrays([self._known, pieces.take(fresh)])
         self._known_ids = pa.concat_arrays([self._known_ids, *added])
         return self._known_ids.take(places)
 
     def _call_library(self, pieces: tuple[str, ...]) -> pa.ListArray:
+        if self._tokenizer is None:
+            # Spark already gives each core a task.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         ids = [each.ids for each in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         return lists(np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.uint32))
 
@@ -63,19 +68,38 @@ class BatchTokenizer:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
-        return False
-    spans_a_space = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return not (spans_a_space or definition.get("normalizer") or definition["model"].get("dropout"))
+class _Cutter:
+    """Finds places at which a plain byte-level tokenizer always splits, whatever is around them.
 
+    Those are the end of a run of ASCII letters and digits before another ASCII character, and the start of the last
+    space or line feed before something else. A space goes with what follows it, and a line feed stands alone.
+    """
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space that the same text follows with something other than white space."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    following = data[spaces + 1]
-    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _SPACE_LEADS) & ~is_cut[spaces + 1]]] = True
-    return np.flatnonzero(is_cut)
+    def __init__(self, added_tokens: list[str]) -> None:
+        values = np.arange(256)
+        # Added tokens are taken out before any splitting, so no cut is made before a byte that could belong to one.
+        is_plain = ~np.isin(values, list("".join(added_tokens).encode()))
+        opens_none = ~np.isin(values, [*_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)])
+        self._ends_a_word, self._ends_a_gap = is_plain & (values < 128), opens_none & (values > ord(" "))
+
+    @classmethod
+    def of(cls, definition: dict) -> "_Cutter | None":
+        splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+            return None
+        if definition.get("normalizer") or definition["model"].get("dropout"):
+            return None
+        looks_around = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        contents = [token["content"] for token in added]
+        return None if looks_around or {" ", "\n"} & set("".join(contents)) else cls(contents)
+
+    def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the texts, and all such places between them."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        gaps = gaps[self._ends_a_gap[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        in_word = ((data | 32) - ord("a") < 26) | (data - ord("0") < 10)
+        ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
+        is_cut[ends[self._ends_a_word[data[ends]]]] = is_cut[gaps] = is_cut[gaps[data[gaps] != ord(" ")] + 1] = True
+        return np.flatnonzero(is_cut)
