@@ -1,45 +1,64 @@
 """The wording of common licences and of the notices that point to them, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A licence may have many."""
+    """One wording of a licence. A licence may have many.
+
+    Licences share most of their words with their relatives. So a passage counts only if it also has all the bigrams of
+    the ``marks``: the phrases, such as name and version, that tell this licence from the others.
+    """
 
     license_id: str
     text: str
+    marks: tuple[str, ...] = ()
 
 
 # The names under which notices cite each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT No Attribution License"],
     "ISC": ["the ISC License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0-only": ["the GNU General Public License, version 2"],
-    "GPL-3.0-only": ["the GNU General Public License, version 3"],
-    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0-only": ["the GNU Affero General Public License, version 3"],
-    "GFDL-1.3-only": ["the GNU Free Documentation License, version 1.3"],
+    "0BSD": ["the BSD Zero Clause License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "EPL-1.0": ["the Eclipse Public License 1.0", "the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License v2.0"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
 }
-# The phrases with which notices lead up to a name.
-_LEADS = ("Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
+# The GNU licences: short name, version, full name, and the date in the title of the full text.
+_GNU = (
+    ("GPL", "1", "General Public", "February 1989"),
+    ("GPL", "2", "General Public", "June 1991"),
+    ("GPL", "3", "General Public", "29 June 2007"),
+    ("LGPL", "2", "Library General Public", "June 1991"),
+    ("LGPL", "2.1", "Lesser General Public", "February 1999"),
+    ("LGPL", "3", "Lesser General Public", "29 June 2007"),
+    ("AGPL", "3", "Affero General Public", "19 November 2007"),
+    ("GFDL", "1.2", "Free Documentation", "November 2002"),
+    ("GFDL", "1.3", "Free Documentation", "3 November 2008"),
+)
+# The Creative Commons licences, and what each version calls its edition.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 # The standard texts of the short licences, and the standard headers of the long ones.
 _MIT = """
@@ -56,6 +75,8 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
+_MIT_NOTICE = "this permission notice shall be included"
+_GOOD_NOT_EVIL = "The Software shall be used for Good, not Evil."
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
@@ -76,6 +97,10 @@ disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
+_BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the copyright holder.
+"""
 _BSD_ENDORSEMENT = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
 derived from this software without specific prior written permission.
@@ -102,27 +127,70 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
-
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version.
+"""
+_GNU_DOCUMENT_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {name} License,
+Version {version} or any later version published by the Free Software Foundation.
 """
+# The titles that open the full texts of the other long licences, and two statements that stand for themselves.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-1.1": "Mozilla Public License Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "Artistic-1.0": "The Artistic License Preamble The intent of this document is to state the conditions",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+}
+
+
+def read_templates(folder: str) -> list[Template]:
+    """Full texts as templates, from a folder of the submitting machine with one ``<identifier>.txt`` per licence."""
+    return [Template(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
+
+
+def _notices(license_id: str, names: list[str]) -> Iterator[Template]:
+    """A licence's tag, and sentences that name it. Only their verb is free."""
+    tag = f"SPDX-License-Identifier: {license_id}"
+    yield Template(license_id, tag, (tag,))
+    for grant in (f"{lead} {name}" for name in names for lead in ("under", "under the terms of")):
+        yield Template(license_id, f"Licensed {grant}.", (grant,))
+
+
+def _gnu(short: str, version: str, name: str, date: str) -> Iterator[Template]:
+    stem, title = f"{short}-{float(version)}", f"GNU {name} License Version {version}, {date}"
+    names = [f"the GNU {name} License, version {version}", f"the GNU {name} License v{float(version)}"]
+    names += [f"the GNU {short} v{version}", f"the {short}v{version}"]
+    header = (_GNU_DOCUMENT_HEADER if short == "GFDL" else _GNU_HEADER).format(name=name, version=version)
+    yield Template(f"{stem}-or-later", header, (f"GNU {name} License", f"version {version}", "any later version"))
+    yield Template(f"{stem}-only", title, (title,))
+    yield from _notices(f"{stem}-only", names)
+    open_ended = [f"{names[0]} or any later version", *(f"{each} or later" for each in names)]
+    yield from _notices(f"{stem}-or-later", open_ended)
+
+
+def _commons(short: str, version: str) -> Iterator[Template]:
+    name = _COMMONS[short] if version == "4.0" else _COMMONS[short].replace("NoDerivatives", "NoDerivs")
+    spelled = f"a Creative Commons {name} {version} {_COMMONS_VERSIONS[version]} License"
+    return _notices(f"CC-{short}-{version}", [f"CC {short} {version}", spelled])
+
 
 TEMPLATES = (
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
+    Template("MIT", _MIT, (_MIT_NOTICE,)),
+    Template("ISC", _ISC, ("notice appear in all copies",)),
     Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    Template("Apache-2.0", _APACHE_HEADER),
-    Template("MPL-2.0", _MOZILLA_HEADER),
-    Template("GPL-2.0-or-later", _GNU_HEADER.format(kind="General", version=2)),
-    Template("GPL-3.0-or-later", _GNU_HEADER.format(kind="General", version=3)),
-    Template("LGPL-3.0-or-later", _GNU_HEADER.format(kind="Lesser General", version=3)),
-    Template("AGPL-3.0-or-later", _GNU_HEADER.format(kind="Affero General", version=3)),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(Template(key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
-    *(Template(key, f"{lead} {name}.") for key, names in _NAMES.items() for name in names for lead in _LEADS),
+    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, ("endorse or promote",)),
+    Template(
+        "BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, ("All advertising",)
+    ),
+    Template("JSON", _MIT.replace("THE SOFTWARE IS", f"{_GOOD_NOT_EVIL} THE SOFTWARE IS"), (_GOOD_NOT_EVIL,)),
+    Template("Apache-2.0", _APACHE_HEADER, ("Apache License, Version 2.0",)),
+    Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
+    *(Template(license_id, title, (title,)) for license_id, title in _TITLES.items()),
+    *(template for named in _NAMES.items() for template in _notices(*named)),
+    *(template for edition in _GNU for template in _gnu(*edition)),
+    *(template for short in _COMMONS for version in _COMMONS_VERSIONS for template in _commons(short, version)),
 )

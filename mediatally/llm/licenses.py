@@ -1,17 +1,17 @@
 """Finding licences in texts by the Dice coefficient of word bigrams, with size bounds that prune the templates.
 
-A licence is often a small part of a document, so *passages* are compared: runs of whole sentences or lines. Text is
-normalised to lower-case runs of letters and digits, which removes punctuation, line wrapping and comment marks.
+A licence is often a small part of a document, so *passages* are compared: runs of whole sentences or lines, and for a
+short notice runs of any words. Text is normalised to lower-case runs of letters and digits, which removes punctuation,
+line wrapping and comment marks.
 
 Sets of sizes ``a`` and ``b`` reach a coefficient ``t`` only if the smaller is at least ``t / (2 - t)`` of the larger.
-That prunes twice. A template is a candidate for a text only if the text has that share of its bigrams, which one array
-operation decides for a whole batch; and a candidate is compared only with passages of a fitting size. There is no
-shuffle.
+That prunes twice. A template is a candidate for a text only if the text has that share of its bigrams and all its
+marks, which a few array operations decide for a whole batch; and a candidate is compared only with passages of a
+fitting size. There is no shuffle.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,11 @@ from mediatally.schema import column
 # Spellings that count as the one after them.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
 _SENTENCE_END = re.compile(rb"[.!?](?!\w)|\n")
+_NEGATIONS = ["not", "never", "longer", "isn", "aren"]
+# A notice is denied by a negation among this many words before it in its sentence.
+_NEGATION_REACH = 3
+# A template of up to this many bigrams may match within a sentence.
+_NOTICE_BIGRAMS = 48
 _FOUND = pa.list_(pa.struct({"license_id": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -37,7 +42,9 @@ def scan_licenses(
     Each entry has ``license_id``, ``dice``, and ``start`` and ``end`` in normalised words from 0, the end excluded. Of
     overlapping passages only the best is listed: the one whose shared bigrams most outnumber the others, then the
     earlier passage and template. Entries are in that order, and ``license_id`` is that of the first. A text without a
-    licence, null and empty ones too, gets an empty list and a null id.
+    licence, null and empty ones too, gets an empty list and a null id. So does one that names a licence or
+    version which no template has. Texts of any length are scanned whole, each row on its own, and an empty table stays
+    empty.
     """
     if not 0 < threshold <= 1 or not templates:
         raise ValueError("a licence scan needs templates and a threshold in (0, 1]")
@@ -56,74 +63,100 @@ class _Match(NamedTuple):
     dice: float
 
 
+class _Edges(NamedTuple):
+    """The words of one text before which a passage may begin or end; its word count is the last."""
+
+    sentences: np.ndarray
+    words: np.ndarray
+    """All but those within a compound, as ``2.1`` is not version 2 and ``MIT-0`` is not MIT."""
+    denied: np.ndarray
+
+
 class _Scanner:
     """The templates as sets of bigrams, and for each bigram the templates that have it."""
 
     def __init__(self, templates: Sequence[Template], threshold: float) -> None:
         self._ids, self._threshold = [template.license_id for template in templates], threshold
         self._least_share = threshold / (2 - threshold) - 1e-9
-        self._variants, self._standards = (
-            Words.normalised(pa.array(list(spellings))).hashes() for spellings in (_SPELLINGS, _SPELLINGS.values())
+        self._variants, self._standards, self._negations = (
+            Words.normalised(pa.array(list(words))).hashes() for words in (_SPELLINGS, _SPELLINGS.values(), _NEGATIONS)
         )
-        bigrams, counts = self._bigrams(Words.normalised(pa.array([template.text for template in templates])))
-        if not counts.all():
-            raise ValueError("every licence template needs at least two words")
-        self._sets = [set(bigrams[first:stop].tolist()) for first, stop in pairwise(bounds_of(counts))]
-        self._sizes = np.array([len(each) for each in self._sets])
-        listed = np.array([bigram for each in self._sets for bigram in each], np.uint64)
+        self._sets = [self._bigram_set([template.text]) for template in templates]
+        self._marks = [self._bigram_set(template.marks) for template in templates]
+        self._sizes, self._mark_counts = (np.array(list(map(len, sets))) for sets in (self._sets, self._marks))
+        is_mark = np.concatenate(list(map(np.isin, self._sets, self._marks)))
+        if not self._sizes.all() or is_mark.sum() < self._mark_counts.sum():
+            raise ValueError("every licence template needs at least two words, and must hold its own marks")
+        order = np.argsort(listed := np.concatenate(self._sets))
         self._vocabulary, self._holder_counts = np.unique(listed, return_counts=True)
-        self._holders = owners_of(self._sizes)[np.argsort(listed)]
+        self._holders, self._is_mark = owners_of(self._sizes)[order], is_mark[order]
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The licences of each text."""
         words = Words.normalised(texts)
-        bigrams, counts = self._bigrams(words)
+        hashes = words.hashes()
+        bigrams, counts = self._bigrams(words, hashes)
         candidates, bounds = self._candidates(bigrams, counts), bounds_of(counts)
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(candidates.any(axis=1)):
-            own, edges = bigrams[bounds[row] : bounds[row + 1]], _sentence_edges(words, row)
+            own, edges = bigrams[bounds[row] : bounds[row + 1]], self._edges(words, hashes, row)
             matches = [match for each in np.flatnonzero(candidates[row]) for match in self._compare(own, edges, each)]
             taken = np.zeros(len(own) + 1, bool)
             for match in sorted(matches):
                 if not taken[match.start : match.end].any():
                     taken[match.start : match.end] = True
-                    found[row].append((self._ids[match.template], match.dice, match.start, match.end))
+                    if match.start not in edges.denied:
+                        found[row].append((self._ids[match.template], match.dice, match.start, match.end))
         return pa.array(found, _FOUND)
 
-    def _bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        hashes, counts = words.hashes(), (words.counts - 1).clip(min=0)
+    def _bigram_set(self, phrases: Sequence[str]) -> np.ndarray:
+        words = Words.normalised(pa.array(["", *phrases]))
+        return np.unique(self._bigrams(words, words.hashes())[0])
+
+    def _bigrams(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = (words.counts - 1).clip(min=0)
         for variant, standard in zip(self._variants, self._standards):
             hashes[hashes == variant] = standard
         firsts = ranges(words.bounds[:-1], counts)
         return mix(hashes[firsts]) + hashes[firsts + 1], counts
 
     def _candidates(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each text and template, whether the whole text has enough of the template's bigrams."""
+        """For each text and template, whether the whole text has its marks and enough of its other bigrams."""
         known, places = look_up(self._vocabulary, bigrams)
         rows, places = np.divmod(np.unique(owners_of(counts)[known] << 32 | places), 1 << 32)
-        repeats = self._holder_counts[places]
-        holders = self._holders[ranges(bounds_of(self._holder_counts)[places], repeats)]
-        shared = np.zeros((len(counts), len(self._sets)), np.int32)
-        np.add.at(shared, (np.repeat(rows, repeats), holders), 1)
-        return shared >= self._least_share * self._sizes
-
-    def _compare(self, bigrams: np.ndarray, edges: np.ndarray, template: int) -> Iterator[_Match]:
-        """The passages that match a template and begin with a sentence in which one of its bigrams starts."""
-        wanted = self._sets[template]
-        hits, _ = look_up(np.fromiter(wanted, np.uint64), bigrams)
-        smallest, largest = len(wanted) * self._least_share, len(wanted) / self._least_share
-        for start in np.unique(edges[np.searchsorted(edges, hits, "right") - 1]).tolist():
-            first, stop = np.searchsorted(edges, [start + 1 + smallest, start + 1 + largest])
-            passage, reached = set(), start
-            for end in edges[first:stop].tolist():
-                passage.update(bigrams[reached : end - 1].tolist())
-                reached, shared, total = end - 1, len(passage & wanted), len(passage) + len(wanted)
-                if 2 * shared / total >= self._threshold:
-                    yield _Match(total - 3 * shared, start, end, template, 2 * shared / total)
-
-
-def _sentence_edges(words: Words, row: int) -> np.ndarray:
-    """The words of one text at which a sentence or line begins, and its word count."""
-    starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
-    breaks = [found.start() for found in _SENTENCE_END.finditer(words.data, starts[0], starts[-1])]
-    return np.unique([0, *np.searchsorted(starts, breaks), len(starts)])
+        repeats, shape = self._holder_counts[places], (len(counts), len(self._sets))
+        entries = ranges(bounds_of(self._holder_counts)[places], repeats)
+        cells = np.repeat(rows, repeats) * shape[1] + self._holders[entries]
+        shared, marks = (np.bincount(each, minlength=np.prod(shape)) for each in (cells, cells[self._is_mark[entries]]))
+        return (shared.reshape(shape) >= self._least_share * self._sizes) & (marks.reshape(shape) == self._mark_counts)
+
+    def _compare(self, bigrams: np.ndarray, text_edges: _Edges, template: int) -> Iterator[_Match]:
+        """The passages that match a template, and begin at the last edge before one of its bigrams."""
+        size = self._sizes[template]
+        edges = text_edges.words if size <= _NOTICE_BIGRAMS else text_edges.sentences
+        # Whether each bigram is one at all, one of the template, and one of its marks.
+        kinds = np.ones((3, len(bigrams)), bool)
+        kinds[1:] = np.isin(bigrams, self._sets[template]), np.isin(bigrams, self._marks[template])
+        for start in np.unique(edges[np.searchsorted(edges, np.flatnonzero(kinds[1]), "right") - 1]).tolist():
+            ends = edges[slice(*np.searchsorted(edges, start + 1 + size * self._least_share ** np.array([1, -1])))]
+            reach = slice(start, ends.max(initial=start + 1) - 1)
+            is_new = np.zeros(reach.stop - start, bool)
+            is_new[np.unique(bigrams[reach], return_index=True)[1]] = True
+            own, shared, marks = (kinds[:, reach] & is_new).cumsum(axis=1)[:, ends - start - 2]
+            dice = 2 * shared / (own + size)
+            # A name that runs on into a word of its own, as in BSD-3-Clause-Clear, is another name.
+            is_named = (marks == self._mark_counts[template]) & (kinds[1, ends - 2] | (marks == 0))
+            for at in np.flatnonzero((dice >= self._threshold) & is_named):
+                yield _Match(own[at] + size - 3 * shared[at], start, ends[at], template, dice[at])
+
+    def _edges(self, words: Words, hashes: np.ndarray, row: int) -> _Edges:
+        own = slice(words.bounds[row], words.bounds[row + 1])
+        starts, ends = words.starts[own], words.ends[own]
+        breaks = [found.start() for found in _SENTENCE_END.finditer(words.data, starts[0], starts[-1])]
+        sentences = np.unique([0, *np.searchsorted(starts, breaks), len(starts)])
+        is_joined = (starts[1:] == ends[:-1] + 1) & np.isin(words.data[ends[:-1]], list(b".-"))
+
+        negations = np.flatnonzero(np.isin(hashes[own], self._negations))[:, None]
+        after = negations + np.arange(_NEGATION_REACH + 1)
+        denied = after[after < sentences[np.searchsorted(sentences, negations, "right")]]
+        return _Edges(sentences, np.flatnonzero(~np.pad(is_joined, 1)), denied)

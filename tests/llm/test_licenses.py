@@ -1,16 +1,18 @@
 import random
 import re
 import textwrap
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import pytest
 
 from mediatally.llm import queries
-from mediatally.llm.license_templates import TEMPLATES, Template
+from mediatally.llm.license_templates import TEMPLATES, Template, read_templates
 from mediatally.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import sql_rows
 
+FULL_TEXTS = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -31,6 +33,45 @@ def test_every_template_is_recognised_among_prose(spark):
     assert found == [[(template.license_id, 1.0, 80)] for template in TEMPLATES]
 
 
+def test_only_name_and_version_decide_between_relatives(spark):
+    header = """This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU {} Public
+        License as published by the Free Software Foundation; either
+        version {} of the License, or (at your option) any later version."""
+    # The proprietary licence and the future versions are made up for the test.
+    expected = {
+        "This work is licensed under the\nAcme Proprietary License.": None,
+        "Distributed under the terms of the\nEclipse Public License.": None,
+        "This work is licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "This work is licensed under CC BY-NC 5.0.": None,
+        header.format("Lesser General", "2.1"): "LGPL-2.1-or-later",
+        header.format("General", "2"): "GPL-2.0-or-later",
+        header.format("General", "4"): None,
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "# SPDX-License-Identifier: MIT-0": "MIT-0",
+        "# SPDX-License-Identifier: BSD-3-Clause-Clear": None,
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Our code is freely available under the GPLv3 or later, as always.": "GPL-3.0-or-later",
+        "These images are not licensed under the MIT License.": None,
+        "We discuss the GNU General Public License, version 3.": None,
+    }
+    assert dict(zip(expected, (row.license_id for row in scanned(spark, list(expected))))) == expected
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="this system keeps no licence texts")
+def test_full_texts_are_named_by_their_titles_or_by_templates_of_their_own(spark, tmp_path):
+    expected = {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    expected |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()} | {"BSD": "BSD-3-Clause"}
+    texts = {license_id: (FULL_TEXTS / name).read_text() for name, license_id in expected.items()}
+    found = [re.sub("-only|-or-later", "", row.license_id) for row in scanned(spark, list(texts.values()))]
+    assert found == list(texts)
+
+    for license_id in ("GPL-2.0", "LGPL-2.0", "LGPL-2.1"):
+        (tmp_path / f"{license_id}.txt").write_text(texts[license_id])
+    (untitled,) = scanned(spark, [texts["LGPL-2.0"][900:]], templates=read_templates(str(tmp_path)))
+    assert [each.license_id for each in untitled.licenses] == ["LGPL-2.0"]
+
+
 def test_layout_spelling_and_small_changes_do_not_matter(spark):
     wording = TEMPLATES[3].text.replace("the copyright holder", "Example Ltd").replace('"AS IS"', "“AS IS”")
     comment = textwrap.indent(textwrap.fill(wording, 50), " * ")
@@ -55,10 +96,11 @@ def test_pruning_loses_no_best_match(spark):
         return [words[first:stop] for first, stop in pairwise(edges)]
 
     def best(parts):
-        matches = []
-        for first, stop in combinations(range(len(parts) + 1), 2):
-            passage = set(pairwise(sum(parts[first:stop], [])))
-            for number, wanted in enumerate(set(pairwise(wording)) for wording in wordings):
+        words, matches = sum(parts, []), []
+        for number, wanted in enumerate(set(pairwise(wording)) for wording in wordings):
+            edges = range(len(words) + 1) if len(wanted) < 50 else accumulate(map(len, parts), initial=0)
+            for first, stop in combinations(edges, 2) if wanted & set(pairwise(words)) else ():
+                passage = set(pairwise(words[first:stop]))
                 if (dice := 2 * len(passage & wanted) / (len(passage) + len(wanted))) >= 0.8:
                     matches.append((len(passage ^ wanted) - len(passage & wanted), first, stop, str(number), dice))
         return [min(matches)[3:]] if matches else []
