@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.functions.draws import uniform
 from mediatally.llm.arrays import owners_of, ranges, records, text_bytes, text_function
 from mediatally.llm.byte_network import ByteNetwork
+from mediatally.llm.expressions import excerpts, positions
 from mediatally.schema import column, require_columns
 from mediatally.session import lookup_side
 
@@ -29,12 +30,14 @@ _LETTER = r"\p{L}"
 class LanguageTraining:
     """The bounds of the sample and the shape of the network.
 
-    At most ``max_texts`` texts are drawn, about equally many per language, and each gives one excerpt of
-    ``excerpt_chars`` from a random place.
+    At most ``max_texts`` texts are drawn, about equally many per language. Each whole text is cut into
+    ``excerpts_per_text`` equal stretches, fewer if it is short, and each stretch gives ``excerpt_chars`` from a random
+    place.
     """
 
     max_texts: int = 20_000
-    excerpt_chars: int = 256
+    excerpts_per_text: int = 8
+    excerpt_chars: int = 56
     window_bytes: int = 64
     widths: tuple[int, ...] = (1, 2, 3, 4)
     filters_per_width: int = 12
@@ -70,14 +73,16 @@ def train_language_model(
     require_columns(labelled, [text, language], "the labelled texts")
     rows = labelled.select(column(text).alias("text"), column(language).cast("string").alias("language"))
     sample = _excerpts(rows.where("language IS NOT NULL"), training).toArrow()
-    languages = sorted(sample["language"].unique().to_pylist())
+    pieces = sample["excerpts"].combine_chunks()
+    labels = sample["language"].take(pieces.value_parent_indices())
+    languages = sorted(labels.unique().to_pylist())
 
     random = np.random.default_rng(training.seed)
     shape = training.widths, training.filters_per_width, training.dimensions
     network = ByteNetwork.untrained(len(languages), *shape, random)
     if languages:
-        windows, owners, _ = _windows(sample["excerpt"].combine_chunks(), training)
-        classes = pc.index_in(sample["language"], pa.array(languages)).to_numpy()
+        windows, owners, _ = _windows(pieces.flatten(), training)
+        classes = pc.index_in(labels, pa.array(languages)).to_numpy()
         network.train(windows, classes[owners], training.steps, random)
     return LanguageModel(tuple(languages), network, training)
 
@@ -86,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and ``lang_score``, its mean probability, from the whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that sorts first.
+    Equal texts get equal results, and an empty table stays empty.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     predict = text_function(model.predict, "struct<language: string, score: double>")
@@ -99,12 +105,21 @@ def _excerpts(rows: DataFrame, training: LanguageTraining) -> DataFrame:
     share = training.max_texts / max(sizes.count(), 1)
     drawn = rows.join(sizes, "language").withColumn("lot", uniform(training.seed, "sample", ["text"]))
     drawn = drawn.where(F.col("lot") * F.col("count") < share)
-    spare = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = (uniform(training.seed, "excerpt", ["text"]) * (spare + 1)).cast("int")
-    excerpt = F.substring("text", start + 1, training.excerpt_chars)
-    excerpts = drawn.select((F.col("lot") * F.col("count")).alias("turn"), "language", excerpt.alias("excerpt"))
-    excerpts = excerpts.distinct().where(F.col("excerpt").rlike(_LETTER))
-    return excerpts.orderBy("turn", "language", "excerpt").limit(training.max_texts)
+    size = training.excerpt_chars
+
+    def spans(count: Column) -> Column:
+        def span(at: Column) -> Column:
+            stretch, share = F.col("length") / count, uniform(training.seed, "excerpt", ["lot", at])
+            start = (at * stretch + share * F.greatest(stretch - size, F.lit(0))).cast("int")
+            return F.struct(start.alias("start"), (start + size).alias("end"))
+
+        return F.transform(positions(count), span)
+
+    count = F.least(F.ceil(F.col("length") / size), F.lit(training.excerpts_per_text))
+    pieces = F.filter(excerpts(F.col("text"), spans(count)), lambda piece: piece.rlike(_LETTER)).alias("excerpts")
+    texts = drawn.where(F.col("text").rlike(_LETTER)).withColumn("length", F.length("text"))
+    texts = texts.select((F.col("lot") * F.col("count")).alias("turn"), "language", pieces).distinct()
+    return texts.orderBy("turn", "language", "excerpts").limit(training.max_texts)
 
 
 def _windows(texts: pa.Array, training: LanguageTraining) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,9 +3,9 @@ import zlib
 import numpy as np
 import pytest
 
-from mediatally.llm import queries
+from mediatally.llm import language, queries
 from mediatally.llm.byte_network import ByteNetwork
-from mediatally.llm.language import LanguageTraining, identify_languages, train_language_model
+from mediatally.llm.language import LanguageModel, LanguageTraining, identify_languages, train_language_model
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import rows_of, sql_rows
 
@@ -55,6 +55,36 @@ def test_whole_texts_decide_and_odd_rows_are_defined(spark, labelled):
     assert [0.5 < row.lang_score <= 1 for row in rows] == [True] * 3 + [False] * 3
 
 
+def test_predictions_match_a_plain_pass_over_each_window(spark):
+    training = LanguageTraining(window_bytes=8, widths=(1, 3), filters_per_width=2, dimensions=3)
+    network = ByteNetwork.untrained(3, training.widths, 2, 3, np.random.default_rng(1))
+
+    def pooled(window, at, width):
+        weights = network.filters[: 3 * width, at]
+        return max(network.embedding[list(window[first : first + width])].ravel() @ weights for first in range(8))
+
+    texts, expected = ["a", "Grüße, 12345678 Welt!", greek(1, 30), latin(2, 30)], []
+    for data in (text.lower().encode() for text in texts):
+        votes = np.zeros(3)
+        for window in (data[first : first + 10].ljust(10) for first in range(0, len(data), 8)):
+            hidden = [max(pooled(window, at, width), 0) for at, width in enumerate([1, 1, 3, 3])]
+            odds = np.exp(hidden @ network.output)
+            votes += odds / odds.sum() * sum(byte >= 0x80 or chr(byte).isalpha() for byte in window[:8])
+        expected.append(("abc"[votes.argmax()], pytest.approx(votes.max() / votes.sum(), rel=1e-5)))
+    judged = identify_languages(documents(spark, texts), LanguageModel(("a", "b", "c"), network, training))
+    assert [row[2:] for row in sorted(rows_of(judged))] == expected
+
+    network.output[:] = 0
+    tied = identify_languages(documents(spark, ["text"]), LanguageModel(("a", "b", "c"), network, training))
+    assert tied.first().lang_pred == "a"
+
+
+def test_training_windows_come_from_all_over_a_text(spark):
+    text = "".join(letter * 5_000 for letter in "abcdefgh")
+    sample = language._excerpts(spark.createDataFrame([(text, "la")], ["text", "language"]), LanguageTraining())
+    assert sample.first().excerpts == [letter * 56 for letter in "abcdefgh"]
+
+
 def test_training_does_not_depend_on_partitioning(labelled):
     one, other = (train_language_model(rows, training=QUICK).network for rows in (labelled, labelled.repartition(3)))
     assert all(map(np.array_equal, one.weights, other.weights))
