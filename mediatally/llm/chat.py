@@ -1,7 +1,8 @@
 """Formatting conversations as training windows of a token budget, with a loss mask that counts each answer once.
 
 Only built-in functions run. A conversation is handled in *sections* of a bounded number of turns, so one that holds
-much of the table is spread over many tasks. All others take a single shuffle.
+much of the table is spread over many tasks. Sections are cut only where a window begins anyway. All other conversations
+take a single shuffle.
 """
 
 import operator
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from mediatally.llm.expressions import excerpts, let, positions, scan
 from mediatally.operators.joins import join_null_safe
 from mediatally.operators.ranking import number_rows
+from mediatally.operators.trees import subtree_totals
 from mediatally.schema import require_columns
-from mediatally.session import lookup_side
+from mediatally.session import lookup_side, materialize
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -78,8 +80,8 @@ class ChatTemplate:
 class WindowBudget:
     """A window holds ``max_tokens``, of which ``history_tokens`` in ``history_turns`` may repeat earlier turns.
 
-    A turn costs what ``count_tokens`` gives for its escaped text, plus ``turn_tokens`` for its role and markers. A new
-    window also begins after every ``section_turns`` turns.
+    A turn costs what ``count_tokens`` gives for its escaped text, plus ``turn_tokens`` for its role and markers. A task
+    handles about ``section_turns`` turns of a conversation at once, which changes no window.
     """
 
     max_tokens: int = 2048
@@ -90,8 +92,8 @@ class WindowBudget:
     count_tokens: Callable[[Column], Column] = estimate_tokens
 
     def __post_init__(self) -> None:
-        if not 0 <= self.history_turns < self.section_turns:
-            raise ValueError("the history must be shorter than a section")
+        if not 0 <= self.history_turns < self.section_turns or self.turn_tokens < 1:
+            raise ValueError("the history must be shorter than a section, and a turn must cost a token")
 
 
 def format_conversations(
@@ -108,20 +110,21 @@ def format_conversations(
     in code points; ``n_tokens`` and ``over_budget``.
 
     Every row is a turn, repeated ones too. Turns go by ``turn`` with nulls last, then by role and text. A null role or
-    text is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored.
+    text is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored, and an empty table
+    has no windows.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversations")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     entries = turns.select("conv_id", F.struct(F.isnull("turn").alias("last"), "turn", role, text).alias("entry"))
 
-    sections = _sections(entries, budget)
+    sections = _sections(entries, template, budget)
     sections = sections.withColumn("turns", F.transform("entries", lambda entry: _format_turn(entry, template, budget)))
-    sections = sections.withColumn("before", F.array_prepend(scan(F.col("turns.tokens"), operator.add), 0))
+    sections = _with_prefix_sums(sections)
     windows = F.inline(F.transform(_choose_spans(budget), lambda span: _assemble(span, template)))
     return sections.select("conv_id", windows).withColumn("over_budget", F.col("n_tokens") > budget.max_tokens)
 
 
-def _sections(entries: DataFrame, budget: WindowBudget) -> DataFrame:
+def _sections(entries: DataFrame, template: ChatTemplate, budget: WindowBudget) -> DataFrame:
     """One row per section, with its ordered ``entries`` and the position ``first_turn`` at which its own ones start.
 
     The first ``carried`` entries belong to earlier sections. ``pinned`` is 1 if the very first is the system turn.
@@ -134,18 +137,73 @@ def _sections(entries: DataFrame, budget: WindowBudget) -> DataFrame:
     if long_ones.isEmpty():
         return short
 
-    at, last = F.col("at"), F.col("size") - 1
     long = join_null_safe(entries, long_ones, ["conv_id"], "left_semi")
-    long = number_rows(long, ["conv_id"], ["entry"], "at", "size").withColumn("at", at - 1)
-    long = long.withColumn("is_system", (at == 0) & (F.col("entry.role") == "system"))
-    needed_until = F.when(F.col("is_system"), last).otherwise(F.least(at + budget.history_turns, last))
-    long = long.withColumn("first_turn", F.explode(F.sequence(at - at % size, needed_until, F.lit(size))))
-    long = long.groupBy("conv_id", "first_turn").agg(
-        F.sort_array(F.collect_list("entry")).alias("entries"),
+    long = number_rows(long, ["conv_id"], ["entry"], "at", "size").withColumn("at", F.col("at") - 1)
+    tokens = _format_turn(F.col("entry"), template, budget)["tokens"]
+    long = materialize(long.withColumns({"is_system": F.expr("at = 0 AND entry.role = 'system'"), "tokens": tokens}))
+    needed = F.sequence(F.greatest(F.col("first_turn") - budget.history_turns, F.lit(0)), F.col("stop") - 1)
+    wanted = _cuts(long, budget).withColumn("at", F.explode(F.array_union(needed, F.lit([0]))))
+    members = join_null_safe(wanted, long, ["conv_id", "at"])
+    members = members.where(F.col("is_system") | (F.col("at") >= F.col("first_turn") - budget.history_turns))
+    return short.unionByName(_gathered(members, F.col("entry"), "entries"))
+
+
+def _gathered(members: DataFrame, value: Column, name: str) -> DataFrame:
+    return members.groupBy("conv_id", "first_turn").agg(
+        F.sort_array(F.collect_list(value)).alias(name),
         F.max("is_system").cast("int").alias("pinned"),
-        F.count_if(at < F.col("first_turn")).cast("int").alias("carried"),
+        F.count_if(F.col("at") < F.col("first_turn")).cast("int").alias("carried"),
     )
-    return short.unionByName(long)
+
+
+def _cuts(numbered: DataFrame, budget: WindowBudget) -> DataFrame:
+    """The ``first_turn`` and ``stop`` of the sections of long conversations, from their token counts alone.
+
+    Where a window begins depends on all windows before it. So each stretch of turns works out, for every one of them,
+    where windows from that turn on would enter a later stretch. Following these links from turn 0 gives the true cuts.
+    """
+    size, at, last = budget.section_turns, F.col("at"), F.col("size") - 1
+    earliest = F.greatest(at - budget.max_tokens // budget.turn_tokens - 1, F.lit(0))
+    latest = F.when(F.col("is_system"), last).otherwise(F.least(at + budget.history_turns, last))
+    shared = numbered.withColumn("first_turn", F.explode(F.sequence(earliest - earliest % size, latest, F.lit(size))))
+    stretches = _with_prefix_sums(_gathered(shared, F.struct("at", "tokens", "size"), "turns"))
+
+    links = stretches.select("*", F.posexplode(_exits(budget)).alias("new", "exit")).where("new >= carried")
+    links = links.withColumn("stop", F.expr("first_turn + exit - carried")).selectExpr(
+        "struct(conv_id, first_turn + new - carried AS at) AS turn",
+        "IF(stop < turns[0].size, struct(conv_id, stop AS at), NULL) AS next",
+        "bigint(first_turn + new = 0) AS opens",
+        "stop",
+    )
+    links = materialize(links)
+    reached = subtree_totals(links, "turn", "next", "opens", "opens").where("opens > 0")
+    return links.join(reached, "turn", "left_semi").selectExpr("turn.conv_id", "turn.at AS first_turn", "stop")
+
+
+def _exits(budget: WindowBudget) -> Column:
+    """For each turn of a stretch, the first turn beyond it at which a window begins if one begins at that turn."""
+    count = F.size("turns")
+    steps = F.lit([1 << power for power in range((budget.max_tokens // budget.turn_tokens).bit_length(), -1, -1)])
+
+    def stop_of(new: Column) -> Column:
+        def search(history: Column) -> Column:
+            def further(last: Column, step: Column) -> Column:
+                return F.when((last + step < count) & _fits(history, last + step, budget), last + step).otherwise(last)
+
+            return F.aggregate(steps, F.greatest(new, "pinned"), further) + 1
+
+        return let(_history_of(new, budget), search)
+
+    def leap(stops: Column, _: Column) -> Column:
+        return F.transform(stops, lambda stop: F.coalesce(F.get(stops, stop), stop))
+
+    stops = F.transform(positions(F.least(F.col("carried") + budget.section_turns, count)), stop_of)
+    return F.aggregate(F.lit([0] * budget.section_turns.bit_length()), stops, leap)
+
+
+def _with_prefix_sums(sections: DataFrame) -> DataFrame:
+    """Add the tokens ``before`` each of the ``turns``, and those of all."""
+    return sections.withColumn("before", F.array_prepend(scan(F.col("turns.tokens"), operator.add), 0))
 
 
 def _format_turn(entry: Column, template: ChatTemplate, budget: WindowBudget) -> Column:
@@ -161,20 +219,14 @@ def _format_turn(entry: Column, template: ChatTemplate, budget: WindowBudget) ->
 
 def _choose_spans(budget: WindowBudget) -> Column:
     """A section's windows, as the entries at which their ``history`` and ``new`` turns begin and they ``stop``."""
-    before, pinned, carried, count = F.col("before"), F.col("pinned"), F.col("carried"), F.size("turns")
-
-    def fits(first: Column, last: Column) -> Column:
-        return before[pinned] + before[last + 1] - before[first] <= budget.max_tokens
+    pinned, carried, count = F.col("pinned"), F.col("carried"), F.size("turns")
 
     def open_at(new: Column) -> Column:
-        earlier = F.sequence(F.greatest(new - budget.history_turns, pinned), new)
-        affordable = F.filter(earlier, lambda at: (before[new] - before[at] <= budget.history_tokens) & fits(at, new))
-        history = F.when(new < pinned, pinned).otherwise(F.coalesce(F.get(affordable, 0), new))
-        return F.struct(history.alias("history"), new.alias("new"))
+        return F.struct(_history_of(new, budget).alias("history"), new.alias("new"))
 
     def add_turn(opened: Column, at: Column) -> Column:
         # The system turn is never left in a window of its own.
-        stays = (at == pinned) | fits(F.element_at(opened, -1)["history"], at)
+        stays = (at == pinned) | _fits(F.element_at(opened, -1)["history"], at, budget)
         return F.when(stays, opened).otherwise(F.array_append(opened, open_at(at)))
 
     def close(opened: Column) -> Column:
@@ -186,6 +238,22 @@ def _choose_spans(budget: WindowBudget) -> Column:
     return F.aggregate(later, first, add_turn, close)
 
 
+def _fits(first: Column, last: Column, budget: WindowBudget) -> Column:
+    before = F.col("before")
+    return before[F.col("pinned")] + before[last + 1] - before[first] <= budget.max_tokens
+
+
+def _history_of(new: Column, budget: WindowBudget) -> Column:
+    """The first turn that a window repeats if its new turns begin with this one."""
+    before, pinned = F.col("before"), F.col("pinned")
+
+    def is_affordable(at: Column) -> Column:
+        return (before[new] - before[at] <= budget.history_tokens) & _fits(at, new, budget)
+
+    affordable = F.filter(F.sequence(F.greatest(new - budget.history_turns, pinned), new), is_affordable)
+    return F.when(new < pinned, pinned).otherwise(F.coalesce(F.get(affordable, 0), new))
+
+
 def _assemble(span: Column, template: ChatTemplate) -> Column:
     before, pinned, new_turns = F.col("before"), F.col("pinned"), span["stop"] - span["new"]
 

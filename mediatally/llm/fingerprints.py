@@ -13,16 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.llm.expressions import let, positions, words
+from mediatally.llm.expressions import let, positions
 from mediatally.operators.joins import splittable
 from mediatally.schema import column, quoted
 
+# The scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,24}}+|[{_UNSPACED}]"
+
 
 @dataclass(frozen=True)
 class ScaledSketch:
     """Keeps one in ``scale`` of the different runs of ``shingle_words`` lower-cased words.
 
-    A shorter text is one run.
+    A shorter text is one run. In scripts without spaces each character is a word, and any other word is cut after 24
+    characters, so that a sketch grows with its text whatever that is made of.
     """
 
     scale: int = 8
@@ -44,7 +49,8 @@ class ScaledSketch:
 
             return F.transform(positions(count), shingle)
 
-        word_hashes = F.transform(words(F.lower(column(text))), lambda word: F.xxhash64(word))
+        words = F.regexp_extract_all(F.lower(F.coalesce(column(text), F.lit(""))), F.lit(_WORD), 0)
+        word_hashes = F.transform(words, lambda word: F.xxhash64(word))
         return F.sort_array(F.array_distinct(self.thin(let(word_hashes, shingles))))
 
     def thin(self, sketch: Column) -> Column:
@@ -56,6 +62,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", sketch: ScaledSketch =
     """Add each row's ``fingerprint``, and ``estimated_shingles``, the number of different shingles that it stands for.
 
     Equal texts get equal fingerprints. That of a null or empty text is empty, and that of a very short one may be.
+    A text of any length is sketched whole, an empty table stays empty, and columns of these two names are replaced.
     """
     marked = docs.withColumn("fingerprint", sketch.of(text))
     return marked.withColumn("estimated_shingles", F.size("fingerprint").cast("long") * sketch.scale)
@@ -72,11 +79,14 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity. Equal fingerprints give 1, also when they are empty."""
-    return let(
-        F.size(F.array_intersect(one, other)),
-        lambda shared: F.when(one == other, 1.0).otherwise(shared / (F.size(one) + F.size(other) - shared)),
-    )
+    """The estimated Jaccard similarity; null if both fingerprints are empty, as they then say nothing."""
+    shared = F.size(F.array_intersect(one, other))
+    return let(shared, lambda count: F.try_divide(count, F.size(one) + F.size(other) - count))
+
+
+def likeness(one: Column, other: Column, texts_are_equal: Column) -> Column:
+    """The ``resemblance``, which for two empty fingerprints is 1 if their texts are equal and else 0."""
+    return F.coalesce(resemblance(one, other), texts_are_equal.cast("double"))
 
 
 def merge_groups(fingerprinted: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -92,6 +102,7 @@ def containment_in(fingerprinted: DataFrame, merged: DataFrame) -> DataFrame:
     return hashes.join(splittable(known), "shingle_hash", "left").groupBy("doc_id").agg(share)
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal numbers between commas."""
-    return F.lower(F.concat_ws(",", F.transform(fingerprint, F.hex)))
+def as_text(fingerprint: Column, text: Column) -> Column:
+    """A fingerprint as hexadecimal numbers between commas. An empty one is ``=`` and a hash of its whole text."""
+    listed = F.concat_ws(",", F.transform(fingerprint, F.hex))
+    return F.lower(F.when(F.size(fingerprint) > 0, listed).otherwise(F.concat(F.lit("="), F.hex(F.xxhash64(text)))))

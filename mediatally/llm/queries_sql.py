@@ -1,7 +1,21 @@
-"""DuckDB statements that compute the exact deduplication and vector queries by brute force."""
+"""DuckDB statements that compute the queries with exact results by brute force."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS transcript,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS answers
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(answers) AS loss_chars,
+    sha256(answers) AS loss_sha256
+FROM joined
+"""
+
 REPEATED_PASSAGES = f"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents

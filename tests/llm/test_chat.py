@@ -6,9 +6,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from mediatally.llm import queries_sql
 from mediatally.llm.chat import ChatTemplate, WindowBudget, format_conversations
+from mediatally.llm.digests import conversation_digests
+from mediatally.sources.tables import read_table
 from tests.llm.corpora import assert_native, with_clashing_columns
-from tests.support import assert_same_rows, evaluate, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, evaluate, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -38,7 +41,7 @@ def plain_windows(rows, budget):
             room = budget.max_tokens - cost(turns[:pinned])
             while first < new and (cost(turns[first:new]) > budget.history_tokens or cost(turns[first:stop]) > room):
                 first += 1
-            while stop < len(turns) and stop % budget.section_turns and cost(turns[first : stop + 1]) <= room:
+            while stop < len(turns) and cost(turns[first : stop + 1]) <= room:
                 stop += 1
             shown = turns[:pinned] + turns[first:stop]
             targets = [text for role, text in turns[new:stop] if role == "assistant" and text]
@@ -49,7 +52,7 @@ def plain_windows(rows, budget):
 def test_a_worked_example(spark):
     said = zip(["system", *["user", "assistant"] * 3], ["S", "q1", "a1", "q2", "a2", "long one"])
     turns = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(said)], SCHEMA)
-    budget = WindowBudget(max_tokens=7, history_tokens=4, turn_tokens=0, count_tokens=F.length)
+    budget = WindowBudget(max_tokens=7, history_tokens=4, turn_tokens=1, count_tokens=lambda text: F.length(text) - 1)
     windows = format_conversations(turns, budget=budget)
     _, second, _ = rows = sorted(windows.collect())
     assert second.text == "<s>system<sep>S</s><s>assistant<sep>a1</s><s>user<sep>q2</s><s>assistant<sep>a2</s>"
@@ -60,7 +63,7 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize("section_turns", [5, 1_000])
-def test_windows_match_a_plain_loop(spark, as_if_large, section_turns):
+def test_windows_match_a_plain_loop_whatever_the_sections(spark, as_if_large, section_turns):
     draw, rows = random.Random(0), []
     for conv_id, count in [(None, 4), (-1, 300), *((conv_id, 1 + conv_id % 13) for conv_id in range(60))]:
         for turn in range(count):
@@ -96,3 +99,8 @@ def test_ambiguous_control_strings_are_refused():
 
 def test_an_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_conversations_read_back_as_sql_spells_them(spark, tables):
+    digests = conversation_digests(read_table(spark, tables, "conversations"))
+    assert_matches_sql(digests.select(digests.columns[:5]), tables, queries_sql.CONVERSATION_DIGESTS)

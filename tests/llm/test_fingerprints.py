@@ -1,6 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from mediatally.llm.digests import edit_likeness, fingerprints_with_next
 from mediatally.llm.fingerprints import (
     ScaledSketch,
     add_fingerprints,
@@ -10,8 +13,9 @@ from mediatally.llm.fingerprints import (
     merge_groups,
     resemblance,
 )
+from mediatally.llm.neighbours import with_next
 from tests.llm.corpora import assert_native, documents, prose, with_clashing_columns
-from tests.support import evaluate, rows_of
+from tests.support import assert_same_rows, evaluate, rows_of
 
 PAIR = "one string, other string"
 
@@ -43,7 +47,7 @@ def test_containment_between_very_unequal_texts(spark):
     book = prose(2, 100_000)
     pairs = [(book[500:700], book), (book[:2_000] + prose(3, 2_000), book), (prose(4, 200), book), ([], book)]
     assert compare(spark, containment, pairs) == [1, pytest.approx(0.5, abs=0.08), 0, None]
-    assert compare(spark, resemblance, [pairs[0], ([], []), ([], book)]) == [pytest.approx(0, abs=0.01), 1, 0]
+    assert compare(spark, resemblance, [pairs[0], ([], []), ([], book)]) == [pytest.approx(0, abs=0.01), None, 0]
 
 
 def test_merging_gives_the_sketch_of_the_whole(spark):
@@ -64,3 +68,37 @@ def test_odd_rows(spark):
     assert prints == [prints[0]] * 3 + [[], []] and len(prints[0]) == 1
     assert_native(marked)
     assert add_fingerprints(documents(spark, [])).count() == 0
+
+
+def test_fingerprints_and_likeness_match_plain_sets_also_for_short_and_unspaced_texts(spark):
+    draw = random.Random(0)
+    spaced = [(" ", prose(at, [1, 2, 6, 300][at % 4], 10**6)) for at in range(40)]
+    unspaced = [("", [chr(0x4E00 + draw.randrange(3_000)) for _ in range(500)]) for _ in range(10)]
+    gaps, texts = zip(*spaced, *unspaced)
+    edits = [words[: len(words) - len(words) // 4] for words in texts]
+
+    runs = sorted({run for words in [*texts, *edits] for run in shingles(words) or [tuple(words)]})
+    # Spark supplies the hash function; all else is done here.
+    hashed = F.shiftrightunsigned(F.xxhash64(F.transform("x", lambda word: F.xxhash64(word))), 1)
+    hashes = dict(zip(runs, evaluate(spark, lambda _: hashed, list(map(list, runs)), "x array<string>")))
+
+    def kept(words):
+        return {hashes[run] for run in shingles(words) or [tuple(words)] if hashes[run] < 2**60}
+
+    def alike(one, other):
+        return len(kept(one) & kept(other)) / len(either) if (either := kept(one) | kept(other)) else one == other
+
+    edited = F.lit(list(map(str.join, gaps, edits)))[F.col("doc_id").cast("int")]
+    paired = fingerprints_with_next(documents(spark, list(map(str.join, gaps, texts)))).withColumn("edited", edited)
+    rows = sorted(edit_likeness(paired).collect())
+    for row, words, edit in zip(rows, texts, edits, strict=True):
+        assert (row.near_edited, row.near_next) == (alike(words, edit), 0)
+        assert row.fingerprint.partition("=")[0] == ",".join(f"{value:x}" for value in sorted(kept(words)))
+    assert len({row.fingerprint for row in rows}) == 50 and sum(row.fingerprint[0] == "=" for row in rows) > 15
+    assert all(0.5 < row.near_edited < 0.95 for row in rows[40:])
+
+
+def test_every_row_has_a_next_one_whatever_its_id(spark):
+    docs = documents(spark, [(None, "a"), (-5, "b"), (7, "c"), (7, "c"), (2**62 + 1, "d"), (2**62 + 2, None)])
+    paired = with_next(with_clashing_columns(docs, "next", "range", "id", "row"))
+    assert_same_rows(paired.selectExpr("text", "next.text AS following"), zip([*"abccd", None], [*"bccd", None, "a"]))
