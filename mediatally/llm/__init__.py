@@ -2,7 +2,8 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. An operator that judges each text on its own adds columns
 to its input, replacing any of the same name. An operator that compares documents reads only those two columns and
-returns a table of its own.
+returns a table of its own. Embeddings are rows with a ``vec_id``, and ``vectors.quantise`` prepares them for clustering
+and compression.
 
 Nothing else in the library depends on this package.
 """

@@ -184,7 +184,11 @@ def redacted(text: Column | str, spans: Column | None = None) -> Column:
 def find_personal_data(
     docs: DataFrame, text: str = "text", recognizers: Sequence[Recognizer] = RECOGNIZERS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add each row's ``pii_spans`` and ``redacted_text``. A null text has no spans and stays null."""
+    """Add each row's ``pii_spans`` and ``redacted_text``, replacing columns of these names.
+
+    A null text has no spans and stays null. Texts of any length are searched whole, each row on its own, so repeated
+    rows stay repeated and an empty table stays empty.
+    """
     found = docs.withColumn("pii_spans", personal_spans(text, recognizers, threshold))
     return found.withColumn("redacted_text", redacted(text, F.col("pii_spans")))
 

@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shard
 
     There is one result row per input row: ``doc_id``, the remaining ``text``, the former ``n_words``, ``n_removed``,
     and ``repeats``, the removed intervals in words from 0 with the end excluded. A null text counts as empty. Rows with
-    equal ids take nothing from each other, and a row without an id neither loses words nor takes any.
+    equal ids take nothing from each other, and a row without an id neither loses words nor takes any. Texts of any
+    length are searched whole, and an empty corpus gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
