@@ -1,12 +1,13 @@
 """Sparse logistic regression for the bounded training sample of a classifier chain."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-# Features join the fit in growing numbers, those with the most to gain first.
+# Features join the fit in growing numbers, those with the most to gain first, until none has anything to gain.
 _FIRST_FEATURES = 16
-_STAGES = 8
+_MIN_STAGES = 8
 _SWEEPS_PER_STAGE = 12
 _MAX_STEP = 1.0
 _PRIOR_COUNT = 10
@@ -54,14 +55,8 @@ class LinearModel:
         sums = np.bincount(features.rows[cells], terms, features.row_count)
         return _sigmoid(sums + inputs @ self.input_weights + self.bias)
 
-    def restricted(self, places: np.ndarray) -> "LinearModel":
-        """The model for a matrix that has only these places."""
-        return replace(self, weights=self.weights[places])
 
-
-def fit_sparse_logistic(
-    features: Features, inputs: np.ndarray, target: np.ndarray, penalty: float, max_features: int
-) -> LinearModel:
+def fit_sparse_logistic(features: Features, inputs: np.ndarray, target: np.ndarray, penalty: float) -> LinearModel:
     """Minimise the log loss plus an L1 penalty by coordinate descent, over the rows whose target is not NaN.
 
     The penalty is adaptive: the less a feature's frequency differs between the classes, the dearer its weight. That
@@ -76,14 +71,16 @@ def fit_sparse_logistic(
     positive, negative = features.column_sums(target) / rate, features.column_sums(known - target) / (1 - rate)
     penalties = penalty / (np.log((positive + _PRIOR_COUNT) / (negative + _PRIOR_COUNT)) ** 2 + 1e-9)
 
-    for stage in range(_STAGES):
+    for stage in count():
         predicted = _sigmoid(sums)
         excess = np.abs(features.column_sums(known * (target - predicted))) - penalties
         gains = excess.clip(min=0) ** 2 / (features.column_sums(known * predicted * (1 - predicted), power=2) + 1)
         gains[chosen] = 0
-        count = min(_FIRST_FEATURES << stage, max_features - len(chosen), np.count_nonzero(gains))
-        joining = np.sort(np.argsort(-gains, kind="stable")[:count])
-        chosen, weights = np.append(chosen, joining), np.append(weights, np.zeros(count))
+        hopeful = np.flatnonzero(gains)
+        if stage >= _MIN_STAGES and not len(hopeful):
+            break
+        joining = np.sort(hopeful[np.argsort(-gains[hopeful], kind="stable")[: _FIRST_FEATURES << stage]])
+        chosen, weights = np.append(chosen, joining), np.append(weights, np.zeros(len(joining)))
         columns += features.columns(joining)
         prices += penalties[joining].tolist()
         for sweep in range(_SWEEPS_PER_STAGE):

@@ -5,10 +5,10 @@ training rows themselves would look more reliable than they are on new text, and
 
 The features are a text's words and word stems with saturating counts, and a few measures of its style, such as
 shouting. The models are sparse, so a few insults weigh the same in a text of any length. Spark draws the sample and
-counts its vocabulary; scoring needs no shuffle.
+counts its vocabulary, one task fits the chain to that bounded sample, and scoring needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,27 +22,29 @@ from mediatally.functions.draws import uniform
 from mediatally.llm.arrays import Words, lists, look_up, mix, owners_of, ranges, records, text_bytes, text_function
 from mediatally.llm.logistic import Features, LinearModel, fit_sparse_logistic
 from mediatally.schema import column, quoted, require_columns
-from mediatally.session import materialize, materialize_counting
+from mediatally.session import materialize_counting, materialize_summing
 
 _STEM_BYTES = (4, 7)
 _SATURATION = 3
 _STYLE_STEPS = 20
 _LONG_WORD_BYTES = 20
+# The whole vocabulary is indexed anew for each chunk of texts, so training takes large ones.
+_TRAINING_CHUNK_BYTES = 2 << 20
+_COUNTED = "array<struct<place: int, count: tinyint>>"
+_MODEL = "places array<long>, weights array<double>, input_weights array<double>, bias double"
 
 
 @dataclass(frozen=True)
 class ChainTraining:
     """The bounds and settings of training.
 
-    At most ``max_rows`` whole labelled documents are drawn, with at most ``max_chars`` in all, and their
-    ``max_vocabulary`` most widespread features are collected. Each model tries at most ``max_features`` of them, under
-    an L1 ``penalty``. Out-of-fold probabilities come from ``folds`` folds.
+    At most ``max_rows`` whole labelled documents are drawn, with at most ``max_chars`` in all. Every feature that two
+    of them have may get a weight, however rare it is, under an L1 ``penalty``. Out-of-fold probabilities come from
+    ``folds`` folds.
     """
 
     max_rows: int = 10_000
     max_chars: int = 32_000_000
-    max_vocabulary: int = 100_000
-    max_features: int = 2_000
     penalty: float = 2.0
     folds: int = 4
     seed: int = 0
@@ -71,20 +73,25 @@ def train_chain(
     """Fit a chain on a sample of the documents that have ``labels``: a ``doc_id`` and a 0 or 1 for each category.
 
     A null label leaves the row out of that category's model only. Equal texts count once, as positive if any of their
-    labels is. Null texts, and labels without a document, are left out. A category without positives is never predicted.
+    labels is. Null texts, and labels without a document, are left out. A category without positives is never predicted,
+    as with empty tables.
     """
     require_columns(docs, ["doc_id", "text"], "the corpus")
     require_columns(labels, ["doc_id", *categories], "the labels")
     sample = _sample(docs, labels, categories, training)
-    vocabulary = _vocabulary(sample, training.max_vocabulary)
-    models = fit_chain(*_collect(sample, vocabulary, len(categories)), training)
-    used = np.flatnonzero(np.any([model.weights for model in models], axis=0))
-    return ClassifierChain(tuple(categories), vocabulary[used], tuple(model.restricted(used) for model in models))
+    vocabulary = _vocabulary(sample)
+    encode = text_function(partial(_count_features, vocabulary=vocabulary), _COUNTED, _TRAINING_CHUNK_BYTES)
+    rows = sample.select("lot", "labels", encode("text").alias("features")).repartition(1).sortWithinPartitions("lot")
+    fit = partial(_fit_in_task, len(vocabulary), len(categories), training)
+    # Spark runs no task for an empty sample.
+    fitted = rows.mapInArrow(fit, _MODEL).collect() or pa.Table.from_batches(fit([])).to_pylist()
+    models = (LinearModel(np.array(row["weights"]), np.array(row["input_weights"]), row["bias"]) for row in fitted)
+    return ClassifierChain(tuple(categories), vocabulary[np.array(fitted[0]["places"], int)], tuple(models))
 
 
 def fit_chain(features: Features, targets: np.ndarray, training: ChainTraining) -> list[LinearModel]:
     """Fit one model per column of targets, in which NaN is unknown. The rows should be in a random order."""
-    fit = partial(fit_sparse_logistic, features, penalty=training.penalty, max_features=training.max_features)
+    fit = partial(fit_sparse_logistic, features, penalty=training.penalty)
     folds = np.arange(features.row_count) % training.folds
     models, earlier = [], np.empty((features.row_count, 0))
     for target in targets.T:
@@ -99,7 +106,10 @@ def fit_chain(features: Features, targets: np.ndarray, training: ChainTraining)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, a map from each category to its probability for the whole text. A null text counts as empty."""
+    """Add ``toxicity``, a map from each category to its probability for the whole text.
+
+    A null text counts as empty, equal texts score the same, and an empty table stays empty.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         return lists(np.full(len(texts), len(chain.categories)), chain.probabilities(texts).ravel())
@@ -127,26 +137,43 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], train
     drawn = lots.where(F.col("lot") * count < 2 * training.max_rows).orderBy("lot", "labels").limit(training.max_rows)
     merged = F.array(*(F.max(F.col("labels")[at]) for at in range(len(categories)))).alias("labels")
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
-    texts = materialize(texts.groupBy("text").agg(merged).withColumn("lot", F.xxhash64(F.lit(training.seed), "text")))
-    sizes = texts.select("lot", F.length("text").alias("chars")).toArrow().sort_by("lot")
-    beyond = sizes["lot"].filter(np.cumsum(sizes["chars"]) > training.max_chars)
-    return texts.where(F.col("lot") < beyond[0].as_py()) if len(beyond) else texts
+    texts = texts.groupBy("text").agg(merged).withColumn("lot", F.xxhash64(F.lit(training.seed), "text"))
+    texts, chars = materialize_summing(texts, F.length("text"))
+    return texts if chars <= training.max_chars else _within(texts, training.max_chars)
 
 
-def _vocabulary(sample: DataFrame, size: int) -> np.ndarray:
-    """The hashes of the features that most texts have, and at least two. Labels play no part, so no fold leaks."""
-    hashes = F.array_distinct(text_function(_listed_hashes, "array<long>")("text"))
-    counts = sample.select(F.explode(hashes).alias("feature")).groupBy("feature").count().where("count > 1")
-    chosen = counts.orderBy(F.desc("count"), "feature").limit(size).toArrow()
-    return chosen["feature"].to_numpy().view(np.uint64)
+def _within(texts: DataFrame, room: int) -> DataFrame:
+    """The drawn texts in the order of their lots, except each that does not fit into the characters left."""
+    fitting = []
+    for lot, chars in sorted(texts.select("lot", F.length("text")).collect()):
+        if chars <= room:
+            fitting.append(lot)
+            room -= chars
+    lots = texts.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
+    return texts.join(F.broadcast(lots), "lot", "left_semi")
 
 
-def _collect(sample: DataFrame, vocabulary: np.ndarray, categories: int) -> tuple[Features, np.ndarray]:
-    """The sample's features and labels, in the order of its lots."""
-    encode = text_function(partial(_count_features, vocabulary=vocabulary), "array<struct<place: int, count: tinyint>>")
-    rows = sample.select("lot", "labels", encode("text").alias("features")).toArrow().sort_by("lot")
-    targets = rows["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, categories)
-    return _as_matrix(rows["features"], len(vocabulary)), targets
+def _vocabulary(sample: DataFrame) -> np.ndarray:
+    """The hashes of all features that at least two texts have. Labels play no part, so no fold leaks."""
+    hashes = F.array_distinct(text_function(_listed_hashes, "array<long>")("text"))
+    counts = sample.select(F.explode(hashes).alias("feature")).groupBy("feature").count().where("count > 1")
+    return np.sort(counts.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def _fit_in_task(
+    width: int, categories: int, training: ChainTraining, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per model, with its weights at the ``places`` that any model uses. Just these leave the task."""
+    labels, counted = [np.empty(0)], [_count_features(pa.array([""]), np.empty(0, np.uint64))[:0]]
+    for batch in batches:
+        labels.append(batch["labels"].flatten().to_numpy(zero_copy_only=False))
+        counted.append(batch["features"])
+    features = _as_matrix(pa.chunked_array(counted), width)
+    models = fit_chain(features, np.concatenate(labels).reshape(-1, categories), training)
+    used = np.flatnonzero(np.any([model.weights for model in models], axis=0))
+    for model in models:
+        weights = {"weights": [model.weights[used].astype(float)], "input_weights": [model.input_weights]}
+        yield pa.record_batch({"places": [used], **weights, "bias": [model.bias]})
 
 
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

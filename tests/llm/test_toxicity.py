@@ -1,12 +1,16 @@
 """The abusive words here are made up for the tests."""
 
+import math
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from mediatally.llm import queries, toxicity
-from mediatally.llm.logistic import Features
+from mediatally.llm.logistic import Features, fit_sparse_logistic
 from mediatally.llm.toxicity import ChainTraining, drop_toxic, fit_chain, score_toxicity, train_chain
 from mediatally.sources.tables import read_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -38,6 +42,32 @@ def test_categories_are_told_apart_in_texts_of_any_length(spark, chain):
     assert verdicts == [["insult", "toxic"], ["threat", "toxic"], [], [], ["insult", "toxic"], [], []]
 
 
+def test_scores_match_a_plain_count_and_chain(spark, chain):
+    texts = [" ".join(prose(-at, at, 300) + ["blorf"] * (at % 5) + ["SMASHYA!"] * (at % 3)) for at in range(40)]
+    for text, row in zip(texts, sorted(score_toxicity(documents(spark, texts), chain).collect())):
+        counts, earlier = Counter(toxicity._hashes(pa.array([text]))[1].tolist()), []
+        values = [math.log2(1 + min(counts[feature], 3)) for feature in chain.vocabulary.tolist()]
+        for model in chain.models:
+            total = model.bias + math.sumprod(model.weights, values) + math.sumprod(model.input_weights, earlier)
+            earlier.append(1 / (1 + math.exp(-total)))
+        assert [row.toxicity[name] for name in CATEGORIES] == pytest.approx(earlier, rel=1e-5)
+
+
+def test_a_rare_insult_is_learned_among_very_many_commoner_words(spark):
+    texts = [prose(at % 25, 4_000, 10**9) + prose(at, 3) + ["blorf"] * (at < 8) for at in range(225)]
+    labels = spark.createDataFrame([(at, int(at < 8)) for at in range(225)], "doc_id long, toxic int")
+    rare = train_chain(documents(spark, texts), labels, ["toxic"])
+    (insulting,), (harmless,) = rare.probabilities(pa.array([" ".join(texts[at]) for at in (0, 25)]))
+    assert insulting > 10 * harmless
+
+
+def test_every_telling_feature_gets_a_weight():
+    rows = np.arange(2_200 * 10)
+    features = Features(rows, rows // 10, np.ones(len(rows)), 3 * len(rows), 2_200)
+    model = fit_sparse_logistic(features, np.empty((3 * len(rows), 0)), np.repeat([1.0, 0, 0], len(rows)), penalty=0.5)
+    assert (model.weights > 0).all()
+
+
 def test_dropping_keeps_columns_and_scores_once(spark, chain):
     texts = [(None, "fine"), (1, "blorf"), (2, None), (3, "fine"), (3, "fine")]
     docs = with_clashing_columns(documents(spark, texts), "toxicity", "document")
@@ -74,7 +104,8 @@ def test_the_sample_is_bounded_and_repeatable(labelled):
     samples = [toxicity._sample(rows, labels, CATEGORIES, training) for rows in (docs, docs.repartition(3))]
     assert 45 <= samples[0].count() <= 50
     assert_same_rows(*samples)
-    short = toxicity._sample(docs, labels, CATEGORIES, ChainTraining(max_chars=1_000))
+    mostly_oversized = docs.withColumn("text", F.expr("IF(doc_id % 10 = 0, text, repeat(text, 9))"))
+    short = toxicity._sample(mostly_oversized, labels, CATEGORIES, ChainTraining(max_chars=1_000))
     assert 800 < sum(len(row.text) for row in short.collect()) <= 1_000
 
 
