@@ -10,6 +10,9 @@ Only the groups are wanted, so no bucket's pairs are ever listed:
 Steps 2 and 3 both work on *arenas*: texts that are all to be compared, except those of the arena's *core* with each
 other. An arena is cut into blocks of a bounded weight, and each pair of blocks is a *tile*, so a hot bucket spreads
 over many tasks. A text is sent only to the tiles in which its sketch found a partner.
+
+Once the texts outside a core fill their small blocks, each further one would add work for all. Such a *crowd* is first
+dealt into finer buckets that part no alike pair, and these go through steps 2 and 3 in its place.
 """
 
 from dataclasses import dataclass
@@ -22,9 +25,10 @@ from pyspark.sql import functions as F
 from mediatally.llm.arrays import lists, text_function
 from mediatally.llm.components import connected_components
 from mediatally.llm.corpus import TEXT_KEY, keyed_texts, without_documents
+from mediatally.llm.crowds import rare_shingle_buckets
 from mediatally.llm.minhash import SIGNATURE, MinHash
 from mediatally.operators.joins import splittable
-from mediatally.session import lookup_side, materialize, materialize_counting
+from mediatally.session import lookup_side, materialize, materialize_counting, spread
 
 BLOCK_TEXTS = 1_000
 # A text weighs one more for every so many shingles, which bounds a block's bytes as well as its rows.
@@ -39,7 +43,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
 
     There is one result row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``kept``, which is true for
     the first document of each group. A text that is null or has no words is linked with nothing. Rows with equal ids
-    share one group. A row without an id is kept, in no group. ``block_texts`` sizes the tiles and changes no result.
+    share one group. A row without an id is kept, in no group. Texts of any length are compared whole, and an empty
+    corpus gives no rows. ``block_texts`` sizes the tiles and loses no link.
     """
     texts = keyed_texts(docs)
     signature = text_function(minhash.signatures, SIGNATURE)("text").alias("signature")
@@ -59,8 +64,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
     )
     tiles = _tiles(_stars(members), block_texts)
     groups = connected_components(judge.links(tiles).union(copies.drop("text_hash")))
-    tiles = _tiles(_open_buckets(members, groups), block_texts)
-    bridges, bridge_count = materialize_counting(judge.links(tiles))
+    seats, groups = _disperse_crowds(_open_buckets(members, groups), groups, judge, block_texts)
+    bridges, bridge_count = materialize_counting(judge.links(_tiles(seats, block_texts)))
     if bridge_count:
         groups = connected_components(groups.union(bridges))
 
@@ -79,17 +84,20 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """One row per text and bucket of several documents, with the bucket's size and ``pivot``, its smallest id."""
-    weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
-    entries = signed.select(*TEXT_KEY, weight, "bands").distinct()
+    entries = signed.select(*TEXT_KEY, _weight(), "bands").distinct()
     entries = entries.select(*TEXT_KEY, "weight", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     return materialize(entries.join(splittable(buckets.where("size > 1")), "bucket"))
 
 
+def _weight() -> Column:
+    return (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
+
+
 def _stars(members: DataFrame) -> DataFrame:
     """One arena per pivot, whose core is all other texts of the pivot's buckets."""
-    roles = "pivot AS arena", "0 AS band", "doc_id > pivot AS in_core"
-    return members.selectExpr(*roles, *TEXT_KEY, "doc_id AS group_id", "weight")
+    roles = "pivot AS arena", "0 AS band", "doc_id != pivot AS in_core"
+    return materialize(members.selectExpr(*roles, *TEXT_KEY, "doc_id AS group_id", "weight").distinct())
 
 
 def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -97,12 +105,12 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     The buckets of a large core hold much the same texts, band after band, so they are pooled into one arena.
     """
-    members = members.where("size > 2 AND doc_id > pivot").join(splittable(groups), "doc_id", "left")
+    members = members.where("size > 2 AND doc_id != pivot").join(splittable(groups), "doc_id", "left")
     members = members.withColumn("group_id", F.coalesce("component_id", "doc_id"))
     parts = members.groupBy("bucket", "group_id").agg(F.count("*").alias("texts"))
     buckets = parts.groupBy("bucket").agg(F.expr("max(struct(texts, group_id)) AS core"), F.count("*").alias("parts"))
     pooled = F.col("core.texts") >= _LARGE_CORE
-    return members.join(splittable(buckets.where("parts > 1")), "bucket").select(
+    seats = members.join(splittable(buckets.where("parts > 1")), "bucket").select(
         F.when(pooled, F.xxhash64("core.group_id")).otherwise(F.col("bucket")).alias("arena"),
         F.when(pooled, 0).otherwise(F.col("band")).alias("band"),
         (F.col("group_id") == F.col("core.group_id")).alias("in_core"),
@@ -110,6 +118,24 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
         "group_id",
         "weight",
     )
+    return materialize(seats.distinct())
+
+
+def _disperse_crowds(
+    seats: DataFrame, groups: DataFrame, judge: "_Judge", block_texts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Replace crowded arenas by the open ones of their finer buckets, and add the links that those pivots make."""
+    outer = seats.where("NOT in_core").groupBy("arena").count()
+    crowded, crowd_count = materialize_counting(outer.where(F.col("count") > _SMALL_BLOCKS * block_texts))
+    if not crowd_count:
+        return seats, groups
+    crowd = judge.texts.join(seats.join(crowded, "arena", "left_semi"), TEXT_KEY, "left_semi")
+    finer = rare_shingle_buckets(spread(crowd, *TEXT_KEY), judge.minhash)
+    finer = materialize(finer.select("*", _weight(), F.col("pivot").alias("bucket"), F.lit(0).alias("band")))
+    groups = connected_components(groups.union(judge.links(_tiles(_stars(finer), block_texts))))
+    # The groups have changed, so these arenas must not be pooled with the earlier ones of the same core.
+    reopened = _open_buckets(finer, groups).withColumn("arena", F.xxhash64("arena", F.lit("finer")))
+    return seats.join(crowded, "arena", "left_anti").unionByName(reopened), groups
 
 
 def _tiles(seats: DataFrame, block_texts: int) -> DataFrame:
@@ -120,7 +146,6 @@ def _tiles(seats: DataFrame, block_texts: int) -> DataFrame:
         full = F.sum(F.when(side, F.col("weight")).otherwise(0)) / block_texts
         return F.ceil(F.greatest(full, F.least(full, F.lit(1)) * _SMALL_BLOCKS))
 
-    seats = materialize(seats.distinct())
     arenas = seats.groupBy("arena").agg(
         blocks(in_core).alias("core_blocks"),
         blocks(~in_core).alias("outer_blocks"),
