@@ -1,7 +1,8 @@
 """From raw documents to a training mix: drop toxic texts, near copies and benchmark leaks, redact, and mix sources.
 
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Every stage works on all that the
-one before it kept, and all but the last return the columns that they were given.
+one before it kept, reads texts of any length whole, and turns an empty table into an empty one. All but the last return
+exactly the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +12,52 @@ from mediatally.llm.decontamination import decontaminate
 from mediatally.llm.mixing import mix_sources
 from mediatally.llm.near_duplicates import drop_near_duplicates
 from mediatally.llm.pii import redacted
-from mediatally.llm.queries import labelled_chain
+from mediatally.llm.queries import FLATTENED, labelled_chain
 from mediatally.llm.toxicity import drop_toxic
 from mediatally.session import materialize
 from mediatally.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on the labelled documents calls toxic. Without toxic labels every row stays."""
+    """Drop what a chain trained on the labelled documents calls toxic.
+
+    Without toxic labels every row stays. A null text counts as empty, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, labelled_chain(docs, read_table(spark, sf_dir, "labels")), rejected=["toxic"])
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words are copies of nothing."""
+    """Keep the smallest id of each group of near copies.
+
+    Texts without words are copies of nothing. Rows that share an id stay or go together, and rows without one stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows that share an id stay or go together, and rows without one stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. A null text keeps its row as it is."""
-    return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace personal data by placeholders, and count ``n_chars`` anew if there is such a column.
+
+    Every row stays, repeated ones too, and one with a null text stays as it is.
+    """
+    clean = docs.withColumn("text", redacted("text"))
+    return clean.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars")) if "n_chars" in docs.columns else clean
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left, with flattened source shares. Null counts as a source."""
-    return mix_sources(docs)
+    """Draw as many words as are left, with flattened source shares.
+
+    Null counts as a source, and repeated rows are drawn together. The columns ``n_tokens``, ``weight``, ``epoch``,
+    ``block``, ``mix_order`` and ``block_order`` are added, in place of any that have these names.
+    """
+    return mix_sources(docs, FLATTENED)
 
 
 STAGES = [
