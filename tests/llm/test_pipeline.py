@@ -21,13 +21,14 @@ def write_tables(spark, folder, **rows):
 def test_each_stage_takes_effect(spark, tmp_path):
     folder, question = str(tmp_path), prose(-1, 30)
     words = {at: prose(at + 10, 80, 400) + ["blorf", "blorf"] * (at < 20) for at in range(100)}
-    words |= {100: ["blorf", "blorf"], 101: words[50], 102: [*words[50], "more"], 103: [*prose(2, 200), *question]}
+    words |= {100: ["blorf", "blorf"], 101: words[50], 102: [*words[50], "more"], 103: [*prose(2, 50_000), *question]}
     texts = {at: " ".join(each) for at, each in words.items()}
     texts |= {104: "ask ann@example.org", 105: None, 106: "", None: "x"}
+    rows = [(at, text, None, "web" if at and at % 10 else None, len(text or "")) for at, text in texts.items()]
     write_tables(
         spark,
         folder,
-        documents=[(at, text, None, "web" if at and at % 10 else None, len(text or "")) for at, text in texts.items()],
+        documents=rows + rows[99:],
         labels=[(at, None if at % 9 else 1, int(at < 20)) for at in range(100)],
         benchmark=[(0, " ".join(question)), (None, None)],
     )
@@ -39,7 +40,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         docs = kept
     assert dropped == [{*range(20), 100}, {101, 102}, {103}, set()]
     changed = [(row.text, row.n_chars) for row in docs.collect() if row.text != texts[row.doc_id]]
-    assert changed == [("ask <EMAIL>", 11)]
+    assert changed == [("ask <EMAIL>", 11)] * 2
+    assert corpus_pipeline.redact(spark, docs.select("text"), folder).columns == ["text"]
 
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.select("doc_id", "text").subtract(docs.select("doc_id", "text")).isEmpty()
