@@ -25,6 +25,7 @@ from mediatally.queries import (
     drive,
     drive_sql,
     extracts,
+    extracts_sql,
     mail,
     mail_sql,
     pages,
@@ -52,6 +53,7 @@ def gallery_cards(tables):
 def test_csv_facts_and_their_quality_run(spark, tables, tmp_path):
     loaded = extracts.load_csv_facts(spark, tables)
     assert_same_rows(loaded, plain.delivery_sums(attachments(tables, "file_name LIKE 'delivery%.csv'").values()))
+    assert_matches_sql(loaded, tables, extracts_sql.DELIVERY_FILE_FACTS)
 
     loaded.write.parquet(str(tmp_path / "ad_facts.parquet"))
     flagged = f"SELECT * EXCLUDE (outlier) FROM ({quality_sql.LEVEL_SCORES}) WHERE outlier = '!'"
