@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.operators.joins import splittable
-from mediatally.session import materialize_counting
+from mediatally.session import BROADCAST_BYTES, lookup_side, materialize_counting
+
+_LINK_BYTES = 48
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,8 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns[:2]
     links = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links, moved = materialize_counting(links.where("high > low"))
+    # The first count of links bounds the parents of every pass.
+    as_join_side = F.broadcast if moved * _LINK_BYTES <= BROADCAST_BYTES else splittable
     while moved:
-        parents = splittable(_least_neighbours(links))
+        parents = as_join_side(_least_neighbours(links))
         joined = links.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "above"), "low", "left")
         near = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
         far = F.coalesce("above", "low")
@@ -28,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             ((near != F.col("high")) | (far != F.col("low"))).alias("moved"),
         )
         links, moved = materialize_counting(relinked, F.col("moved"))
-    return _least_neighbours(links).toDF("doc_id", "component_id")
+    return lookup_side(_least_neighbours(links).toDF("doc_id", "component_id"))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

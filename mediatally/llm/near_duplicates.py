@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from mediatally.llm.arrays import lists, text_function
 from mediatally.llm.components import connected_components
-from mediatally.llm.corpus import TEXT_KEY, keyed_texts, without_documents
+from mediatally.llm.corpus import TEXT_KEY, keyed_texts
 from mediatally.llm.crowds import rare_shingle_buckets
 from mediatally.llm.minhash import SIGNATURE, MinHash
 from mediatally.operators.joins import splittable
+from mediatally.schema import quoted
 from mediatally.session import lookup_side, materialize, materialize_counting, spread
 
 BLOCK_TEXTS = 1_000
@@ -46,6 +47,23 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
     share one group. A row without an id is kept, in no group. Texts of any length are compared whole, and an empty
     corpus gives no rows. ``block_texts`` sizes the tiles and loses no link.
     """
+    signed, groups = _link(docs, minhash, block_texts)
+    return signed.join(groups, "doc_id", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("component_id").isNull().alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Keep, with all their columns, the rows that have the smallest id of their group of near copies."""
+    _, groups = _link(docs, minhash, BLOCK_TEXTS)
+    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(*quoted(docs.columns))
+
+
+def _link(docs: DataFrame, minhash: MinHash, block_texts: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's signature, and the ``component_id`` of each ``doc_id`` that is not the first of its group."""
     texts = keyed_texts(docs)
     signature = text_function(minhash.signatures, SIGNATURE)("text").alias("signature")
     signed = materialize(texts.select(*TEXT_KEY, signature).select(*TEXT_KEY, "signature.*"))
@@ -56,11 +74,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
     copies = materialize(copies.select("doc_id", "first_id", "text_hash"))
 
     members = _bucket_members(linkable.join(copies, TEXT_KEY, "left_anti"))
-    candidates = lookup_side(members.select(*TEXT_KEY).distinct())
+    candidates = lookup_side(members.select("doc_id").distinct())
     judge = _Judge(
         minhash,
-        signatures=signed.join(candidates, TEXT_KEY, "left_semi").select(*TEXT_KEY, "bands", "sketch").distinct(),
-        texts=materialize(texts.join(candidates, TEXT_KEY, "left_semi").distinct()),
+        signatures=signed.join(candidates, "doc_id", "left_semi").select(*TEXT_KEY, "bands", "sketch").distinct(),
+        texts=materialize(texts.join(candidates, "doc_id", "left_semi").distinct()),
     )
     tiles = _tiles(_stars(members), block_texts)
     groups = connected_components(judge.links(tiles).union(copies.drop("text_hash")))
@@ -68,18 +86,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
     bridges, bridge_count = materialize_counting(judge.links(_tiles(seats, block_texts)))
     if bridge_count:
         groups = connected_components(groups.union(bridges))
-
-    return signed.join(splittable(groups), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("component_id").isNull().alias("kept"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Keep, with all their columns, the rows that have the smallest id of their group of near copies."""
-    return without_documents(docs, near_duplicate_groups(docs, minhash).where("NOT kept"))
+    return signed, groups
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     The buckets of a large core hold much the same texts, band after band, so they are pooled into one arena.
     """
-    members = members.where("size > 2 AND doc_id != pivot").join(splittable(groups), "doc_id", "left")
+    members = members.where("size > 2 AND doc_id != pivot").join(groups, "doc_id", "left")
     members = members.withColumn("group_id", F.coalesce("component_id", "doc_id"))
     parts = members.groupBy("bucket", "group_id").agg(F.count("*").alias("texts"))
     buckets = parts.groupBy("bucket").agg(F.expr("max(struct(texts, group_id)) AS core"), F.count("*").alias("parts"))
