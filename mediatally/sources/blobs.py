@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from mediatally.batches import expand_rows
 from mediatally.schema import column, quoted
-from mediatally.session import materialize
+from mediatally.session import activated, materialize
 from mediatally.sources.file_store import DRAFTS, FileStore, draft_name
 from mediatally.sources.storage import literal_path
 
@@ -79,7 +79,7 @@ def save_files(files: DataFrame, folder: str, path: str = "saved_path", content:
     # Columns travel under their positions, because not every name survives Arrow and Parquet.
     numbered = checked.select(*quoted([*names, content])).toDF(*(f"c{at}" for at in range(len(names))), "content")
     reader = spark.read.schema(numbered.drop("content").withColumn("draft", F.lit("")).schema)
-    with drafting(spark, folder) as drafts:
+    with drafting(spark, folder) as drafts, activated(spark):
         spark.dataSource.register(_DraftSink)
         numbered.write.format(_DraftSink.name()).mode("append").save(url=drafts.store.uri, job=drafts.job)
         receipts = reader.parquet(f"{literal_path(folder)}/{DRAFTS}/{drafts.job}/{_ACCEPTED}")

@@ -1,4 +1,5 @@
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -77,6 +78,12 @@ def test_files_are_saved_through_a_mount(spark, tmp_path, mounted):
     assert load_files(saved, f"{mounted}/out").first().content == b"1"
 
 
+def test_any_session_saves_files_from_any_thread(spark, tmp_path):
+    given = payloads(spark.newSession(), {"a": b"1"})
+    with ThreadPoolExecutor() as pool:
+        assert pool.submit(save_files, given, str(tmp_path)).result().first().byte_count == 1
+
+
 def test_an_unsupported_scheme_is_refused_before_any_task(spark):
     with pytest.raises(UnsupportedStore, match="ftp://host/files; the schemes that can are file, hdfs"):
         save_files(failing(payloads(spark, {"a": b""})), "ftp://host/files")
