@@ -3,10 +3,10 @@
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from http.client import HTTPException
+from functools import cached_property, partial
+from http.client import HTTPException, HTTPResponse, IncompleteRead
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from mediatally.sources.blobs import save_files
 from mediatally.sources.file_store import FileStore
 
 _TIMEOUT_SECONDS = 60
+_PIECE_BYTES = 1 << 20
 # Answers that mean "not now": timeout, throttling and passing server trouble.
 _TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 _REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -38,38 +39,55 @@ class Web(Protocol):
         """
 
 
-def fetch_url(url: str) -> bytes:
-    """Fetch a web address. Other schemes are refused, so that data cannot point a task at its own machine's files."""
+def fetch_url(url: str) -> Iterator[bytes]:
+    """A web address's content in pieces. Other schemes are refused, so that data cannot point a task at local files."""
     if not url.lower().startswith(("https://", "http://")):
         raise ValueError("not a web address")
-    with urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
-        return response.read()
+    return _pieces_of(urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS))
+
+
+def _pieces_of(response: HTTPResponse) -> Iterator[bytes]:
+    with response:
+        while piece := response.read(_PIECE_BYTES):
+            yield piece
+        if response.length:
+            raise IncompleteRead(b"", response.length)
+
+
+class _FetchFailed(Exception):
+    """Tells a failure of the web from one of the store, which must stop the job."""
 
 
 @dataclass(frozen=True)
 class LiveWeb:
     """Executors fetch each address, and try passing failures again after each of the ``pauses`` in seconds.
 
-    At most ``connections`` downloads run at once, by default one per core.
+    ``fetch`` gives the content whole or in pieces. At most ``connections`` downloads run at once, by default one per
+    core.
     """
 
-    fetch: Callable[[str], bytes] = fetch_url
+    fetch: Callable[[str], bytes | Iterable[bytes]] = fetch_url
     connections: int | None = None
     pauses: tuple[float, ...] = (1, 2, 4, 8)
 
     def fetch_all(self, requests: DataFrame) -> DataFrame:
         """Fetch when the result is computed."""
-        added = "content binary, error string"
-        return expand_rows(self._dealt(requests), requests.columns, ["url"], lambda url: [self._get(url)], added, 8)
+
+        def get(url: str | None) -> Iterator[tuple]:
+            yield self._get(url, b"".join)
+
+        return expand_rows(self._dealt(requests), requests.columns, ["url"], get, "content binary, error string", 8)
 
     def download(self, manifest: DataFrame, folder: str) -> DataFrame:
-        """Files that are already there are not fetched again, so a stopped job resumes."""
+        """Files are streamed to the store. Those that are already there are not fetched, so a stopped job resumes."""
         store = FileStore.at(manifest.sparkSession, folder)
 
+        def write(path: str, pieces: Iterable[bytes]) -> None:
+            with store.create(path) as stream:
+                stream.writelines(pieces)
+
         def save(url: str | None, path: str) -> Iterator[tuple]:
-            content, error = (None, None) if store.exists(path) else self._get(url)
-            if content is not None:
-                store.write(path, content)
+            _, error = (None, None) if store.exists(path) else self._get(url, partial(write, path))
             yield (None, None, error) if error else (*store.describe(path), None)
 
         added = "byte_count bigint, content_sha256 string, error string"
@@ -78,16 +96,24 @@ class LiveWeb:
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.connections or rows.sparkSession.sparkContext.defaultParallelism)
 
-    def _get(self, url: str | None) -> tuple[bytes | None, str | None]:
+    def _get(self, url: str | None, keep: Callable[[Iterable[bytes]], bytes | None]) -> tuple[bytes | None, str | None]:
         for pause in (*self.pauses, None):
             try:
-                return self.fetch(url or ""), None
-            except (OSError, HTTPException, ValueError) as failure:
+                return keep(self._pieces(url or "")), None
+            except _FetchFailed as wrapper:
+                failure = wrapper.__cause__
                 refused = isinstance(failure, urllib.error.HTTPError) and failure.code not in _TRANSIENT_STATUSES
                 if pause is None or refused or isinstance(failure, ValueError):
                     return None, f"{type(failure).__name__}: {failure}"
                 time.sleep(pause)
 
+    def _pieces(self, url: str) -> Iterator[bytes]:
+        try:
+            content = self.fetch(url)
+            yield from [content] if isinstance(content, bytes) else content
+        except (OSError, HTTPException, ValueError) as failure:
+            raise _FetchFailed from failure
+
 
 @dataclass(frozen=True)
 class RecordedWeb:

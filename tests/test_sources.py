@@ -1,7 +1,10 @@
 import datetime as dt
+import io
 import random
 import urllib.error
 import uuid
+from http.client import HTTPResponse
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from mediatally.plans.intake import LandedFacts, ingest_workbooks, land_files
 from mediatally.schema import SchemaError
 from mediatally.sources import workbooks
 from mediatally.sources.delimited import read_delimited, write_delimited
-from mediatally.sources.downloads import LiveWeb, RecordedWeb, fetch_url
+from mediatally.sources.downloads import LiveWeb, RecordedWeb, _pieces_of, fetch_url
 from mediatally.sources.facts import CsvFacts, DelimitedFacts, WorkbookFacts
 from mediatally.sources.folders import list_files
 from mediatally.sources.reports import Report
@@ -159,6 +162,20 @@ def test_downloads_retry_record_failures_and_resume(spark, tmp_path):
         fetch_url((tmp_path / "a").as_uri())
 
 
+def test_a_download_is_streamed_and_one_that_breaks_off_leaves_nothing(spark, tmp_path):
+    def answer(length):
+        # The answers are made up for the test, and read from memory.
+        text = io.BytesIO(f"HTTP/1.1 200 OK\r\nContent-Length: {length}\r\n\r\n".encode() + bytes(3_000_000))
+        response = HTTPResponse(SimpleNamespace(makefile=lambda _: text))
+        response.begin()
+        return _pieces_of(response)
+
+    manifest = spark.createDataFrame([("3000000", "whole"), ("3000001", "cut")], "url string, saved_path string")
+    log = LiveWeb(answer, pauses=(0,)).download(manifest, str(tmp_path)).selectExpr("byte_count", "left(error, 14)")
+    assert_same_rows(log, [(3_000_000, None), (None, "IncompleteRead")])
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["whole"]
+
+
 def test_recorded_answers_are_retried_and_followed(spark):
     # The addresses and answers are made up for the test.
     answers = {
