@@ -45,13 +45,14 @@ def read_csv_files(
     # The first line of a stray file may have any number of fields, and must not widen the schema.
     could_fit = F.forall(F.lit(headers), _mentions)
     measures = {"width": _field_count(F.col("head"), separator), "could_fit": could_fit}
-    survey = _survey(files, separator).withColumns(measures)
+    lines = _placed(files.named(lambda name: ~name.rlike(_COMPRESSED)).lines())
+    survey = _survey(files, lines, separator).withColumns(measures)
     whole_files = _multi_line_files(survey.where("could_fit"))
     widest = max(whole_files, default=1)
 
     judged = _judge_headers(survey, headers, widest, separator)
     usable = lookup_side(judged.where("reason IS NULL").drop("head", "reason", "could_fit"))
-    by_line = _parse_lines(_lines(files).join(usable, "address").where("NOT multi_line"), widest, separator)
+    by_line = _parse_lines(lines.join(usable, "address").where("NOT multi_line"), widest, separator)
     by_file = (_parse_files(files, paths, width, separator) for width, paths in whole_files.items() if paths)
     records = stack([by_line, *(parsed.join(usable, "address") for parsed in by_file)])
     rows = _numbered(materialize(_typed_rows(records, layout, date_pattern)))
@@ -63,23 +64,19 @@ def read_csv_files(
     return rows.where(reason.isNull()).select("path", "row_number", *names), stack([rejected, skipped])
 
 
-def _lines(files: Files) -> DataFrame:
-    return _placed(files.named(lambda name: ~name.rlike(_COMPRESSED)).lines())
-
-
 def _placed(scan: DataFrame) -> DataFrame:
     """Add the ``address`` of each row's file, its ``_block`` of that file, and its ``_place`` in the block."""
     where = "_metadata.file_path AS address", "_metadata.file_block_start AS _block"
     return scan.selectExpr("*", *where, "monotonically_increasing_id() AS _place")
 
 
-def _survey(files: Files, separator: str) -> DataFrame:
+def _survey(files: Files, lines: DataFrame, separator: str) -> DataFrame:
     """Each file's ``head``, which is its first record, and whether it is ``multi_line``; or a ``reason`` to skip it."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     finding = F.when(~F.is_valid_utf8(line), _NOT_UTF8).when(quotes % 2 == 1, _OPEN_QUOTE)
     first_line = F.min_by(line, F.when(F.col("_block") == 0, F.col("_place")))
-    seen = _lines(files).groupBy("address").agg(first_line.alias("head"), F.collect_set(finding).alias("findings"))
+    seen = lines.groupBy("address").agg(first_line.alias("head"), F.collect_set(finding).alias("findings"))
     faults = [
         (F.col("path").rlike(_COMPRESSED), "compressed file"),
         (F.col("head").isNull(), "empty file"),

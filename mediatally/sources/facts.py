@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +81,11 @@ class CsvFacts:
     def extract(self, spark: SparkSession, spec: FactSpec, run_date: dt.date) -> Extract:
         """Sum all files, whatever their dates. Decimal amounts are rounded to cents after summing."""
         files = list_files(spark, self.folder)
-        rows, set_aside = read_csv_files(files, self.layout, self.date_pattern, self.separator)
+        read = partial(read_csv_files, files, self.layout, self.date_pattern, self.separator)
+        (rows, set_aside), unread = run_together(spark, [read, files.unread])
         facts = daily_sums(rows, spec)
         amounts = [field.name for field in facts.schema if isinstance(field.dataType, DecimalType)]
-        return Extract(cast_columns(facts, amounts, _MONEY), stack([set_aside, files.unread()]))
+        return Extract(cast_columns(facts, amounts, _MONEY), stack([set_aside, unread]))
 
 
 @dataclass(frozen=True)
