@@ -7,8 +7,6 @@ fills one slot however it is written, and a currency sign follows its amount as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.llm.expressions import let
-
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # No term has this many words.
 TERM_WORDS = 32
@@ -29,34 +27,32 @@ _SENTENCE_OPENERS = """
     a after all an and at before but by calculate each every find for from he her his how if in is it its of on she so
     that the their then there these they this to we what when where which while who why with you
 """.upper().split()
+_NO_NAMES = _NUMBER_WORDS + _UNIT_WORDS + _SENTENCE_OPENERS
 
-_LETTER = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]"
+# These patterns meet every word of a corpus, so each tries the common case, or a cheap look ahead, first.
+_LETTER = r"[a-zA-Z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
 # A run of letters, a number with its separators, or a single ideograph, kana, percent or currency sign.
 _WORD = rf"{_LETTER}++|{_DIGITS}|[\x{{3040}}-\x{{9FFF}}%\p{{Sc}}\p{{N}}]"
-_NUMBER_WORD = rf"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+_NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in _NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(_NUMBER_WORDS)}))(?!{_LETTER})"
 _MORE_NUMBER_WORDS = rf"(?:(?:[ -]|(?<=hundred|thousand) and ){_NUMBER_WORD}){{0,15}}+"
-_NO_NAME = "|".join(filter(str.isalpha, _NUMBER_WORDS + _UNIT_WORDS + _SENTENCE_OPENERS))
-_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{_NO_NAME})(?!{_LETTER})){_LETTER}++"
-# The look ahead spares the list of words to every capitalised word that no other one follows.
-_LONG_NAME = rf"(?=\p{{Lu}}{_LETTER}++[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,15}}+"
-_TERM = rf"(?! )(?:(?:{_DIGITS}|{_NUMBER_WORD}){_MORE_NUMBER_WORDS}|{_LONG_NAME}|{_WORD})"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(filter(str.isalpha, _NO_NAMES))})(?!{_LETTER})){_LETTER}++"
+_LONG_NAME = rf"(?![a-z])(?={_LETTER}++[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,15}}+"
+_TERM = rf"(?:{_DIGITS}|{_NUMBER_WORD}){_MORE_NUMBER_WORDS}|{_LONG_NAME}|{_WORD}"
 _PRICE = rf"(\p{{Sc}})({_DIGITS}{_MORE_NUMBER_WORDS})"
 
 
 def canonicalise(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``words`` and ``terms`` in upper case, and the terms' ``template``. Null has none."""
-
-    def forms(written: Column) -> Column:
-        def both(terms: Column) -> Column:
-            return F.array(F.struct(terms.alias("terms"), F.zip_with(written, terms, _placeholder).alias("template")))
-
-        return let(F.transform(written, F.upper), both)
-
     priced = rows.withColumn("text", F.regexp_replace(F.coalesce("text", F.lit("")), _PRICE, " $2 $1 "))
-    worded = priced.withColumn("words", F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0))
-    written = F.regexp_extract_all("text", F.lit(_TERM), 0)
-    return worded.drop("terms", "template").select("*", F.inline(let(written, forms))).drop("text")
+    written = _all(_TERM, F.col("text"))
+    forms = {
+        "words": _all(_WORD, F.upper("text")),
+        "terms": F.transform(written, F.upper),
+        "template": F.transform(F.transform(written, _name_or_word), _placeholder),
+    }
+    return priced.withColumns(forms).drop("text")
 
 
 def words_of(term: Column) -> Column:
@@ -64,8 +60,17 @@ def words_of(term: Column) -> Column:
     return F.split(term, "[ -]")
 
 
-def _placeholder(written: Column, term: Column) -> Column:
-    # The comparison spares terms that start with a small ASCII letter, which most do, the pattern.
+def _all(pattern: str, text: Column) -> Column:
+    # Taking the space after a match along saves a failed attempt at it.
+    return F.regexp_extract_all(text, F.lit(f"({pattern}) ?+"), 1)
+
+
+def _name_or_word(written: Column) -> Column:
     is_name = ~written.between("a", "{") & written.rlike(rf"^{_NAME_WORD}")
-    is_number = term.between("0", ":") | term.isin(_NUMBER_WORDS) | term.contains(" ") | term.contains("-")
-    return F.when(is_name, NAME).when(is_number, NUMBER).when(term.isin(_UNIT_WORDS), UNIT).otherwise(term)
+    return F.when(is_name, NAME).otherwise(F.upper(written))
+
+
+def _placeholder(term: Column) -> Column:
+    """A term of several words that is no name is a number."""
+    is_slot = term.isin(_NUMBER_WORDS + _UNIT_WORDS) | term.between("0", ":") | term.contains(" ") | term.contains("-")
+    return F.when(~is_slot, term).when(term.isin(_UNIT_WORDS), UNIT).otherwise(NUMBER)
