@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediatally.functions.draws import uniform
-from mediatally.llm.arrays import Words, lists, look_up, mix, owners_of, ranges, records, text_bytes, text_function
+from mediatally.llm.arrays import Words, lists, look_up, mix, owners_of, ranges, text_bytes, text_function
 from mediatally.llm.logistic import Features, LinearModel, fit_sparse_logistic
 from mediatally.schema import column, quoted, require_columns
 from mediatally.session import materialize_counting, materialize_summing
@@ -30,7 +30,6 @@ _STYLE_STEPS = 20
 _LONG_WORD_BYTES = 20
 # The whole vocabulary is indexed anew for each chunk of texts, so training takes large ones.
 _TRAINING_CHUNK_BYTES = 2 << 20
-_COUNTED = "array<struct<place: int, count: tinyint>>"
 _MODEL = "places array<long>, weights array<double>, input_weights array<double>, bias double"
 
 
@@ -80,7 +79,7 @@ def train_chain(
     require_columns(labels, ["doc_id", *categories], "the labels")
     sample = _sample(docs, labels, categories, training)
     vocabulary = _vocabulary(sample)
-    encode = text_function(partial(_count_features, vocabulary=vocabulary), _COUNTED, _TRAINING_CHUNK_BYTES)
+    encode = text_function(partial(_count_features, vocabulary=vocabulary), "array<int>", _TRAINING_CHUNK_BYTES)
     rows = sample.select("lot", "labels", encode("text").alias("features")).repartition(1).sortWithinPartitions("lot")
     fit = partial(_fit_in_task, len(vocabulary), len(categories), training)
     # Spark runs no task for an empty sample.
@@ -205,15 +204,15 @@ def _listed_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _count_features(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    """For each text, the ``place`` of each of its features in the vocabulary, and its saturated ``count``."""
+    """For each text, one number per feature, made of its place in the vocabulary and its saturated count."""
     counts, hashes = _hashes(texts)
     known, places = look_up(vocabulary, hashes)
     cells, repeats = np.unique(owners_of(counts)[known] << 32 | places, return_counts=True)
-    counted = records(place=cells.astype(np.int32), count=repeats.clip(max=_SATURATION).astype(np.int8))
+    counted = cells.astype(np.int32) * (_SATURATION + 1) + repeats.clip(max=_SATURATION).astype(np.int32)
     return lists(np.bincount(cells >> 32, minlength=len(texts)), counted)
 
 
 def _as_matrix(counted: pa.Array | pa.ChunkedArray, width: int) -> Features:
-    places, counts = (field.to_numpy() for field in pc.list_flatten(counted).flatten())
+    places, counts = np.divmod(pc.list_flatten(counted).to_numpy(), _SATURATION + 1)
     rows = np.repeat(np.arange(len(counted), dtype=np.int32), pc.list_value_length(counted).to_numpy())
     return Features(rows, places, np.log2(1 + counts, dtype=np.float32), len(counted), width)
