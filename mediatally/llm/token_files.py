@@ -24,14 +24,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mediatally.llm.arrays import bounds_of, lists
 from mediatally.llm.elias_fano import EliasFano
-from mediatally.llm.tokenizing import BatchTokenizer
+from mediatally.llm.tokenizing import SharedTokenizer
 from mediatally.operators.aggregate import sums
 from mediatally.operators.ranking import running_total
 from mediatally.schema import require_columns
@@ -121,8 +120,7 @@ def write_token_files(
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     texts = texts.repartitionByRange(task_count(spark, input_bytes(docs)), *order).sortWithinPartitions(*order)
-    # A Python worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
-    tokenizer = spark.sparkContext.broadcast(BatchTokenizer(definition))
+    tokenizer = SharedTokenizer(spark, definition)
     with drafting(spark, folder) as drafts:
         pack = partial(_pack, drafts, tokenizer, end_id, np.dtype(f"<u{id_bytes}"), shard_tokens)
         receipts = texts.mapInArrow(pack, "n_documents long, n_tokens long, _draft string")
@@ -175,7 +173,7 @@ class _Run(NamedTuple):
 
 def _pack(
     drafts: Drafts,
-    tokenizer: Broadcast[BatchTokenizer],
+    tokenizer: SharedTokenizer,
     end_id: int,
     id_type: np.dtype,
     shard_tokens: int,
@@ -184,7 +182,7 @@ def _pack(
     """Write one task's documents as shards, with a receipt for each. It holds one shard at a time."""
     waiting, room = [], shard_tokens
     for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-        ids, counts = tokenizer.value.encode(chunk["text"])
+        ids, counts = tokenizer.get().encode(chunk["text"])
         ended = np.insert(ids.astype(id_type), counts.cumsum(), end_id)
         rest = _Run(ended, counts + 1, chunk["doc_id"].drop_null().to_numpy().copy())
         while len(rest.ids) >= room:

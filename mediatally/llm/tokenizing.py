@@ -7,6 +7,7 @@ from itertools import batched, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from mediatally.llm.arrays import bounds_of, lists, look_up, text_bytes
@@ -68,6 +69,22 @@ class BatchTokenizer:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
 
+class SharedTokenizer:
+    """One ``BatchTokenizer`` per Python worker, so that the words which it knows serve all of that worker's tasks."""
+
+    def __init__(self, spark: SparkSession, definition: str) -> None:
+        # A worker keeps its copy of a broadcast from task to task. Only plain values are sent, because it would need
+        # this package to read any other.
+        self._state = spark.sparkContext.broadcast({"definition": definition})
+
+    def get(self) -> BatchTokenizer:
+        """This worker's tokenizer."""
+        state = self._state.value
+        if "tokenizer" not in state:
+            state["tokenizer"] = BatchTokenizer(state["definition"])
+        return state["tokenizer"]
+
+
 class _Cutter:
     """Finds places at which a plain byte-level tokenizer always splits, whatever is around them.
 

@@ -1,6 +1,7 @@
 import math
 import mmap
 import os
+import pickle
 import random
 import struct
 import zlib
@@ -65,6 +66,12 @@ def test_batches_get_the_ids_of_their_whole_texts(name, monkeypatch):
         assert [each.tolist() for each in np.split(ids, counts.cumsum()[:-1])] == library_ids(texts, path)
 
 
+def test_a_worker_keeps_its_tokenizer_and_needs_no_copy_of_the_package(spark):
+    shared = tokenizing.SharedTokenizer(spark, Path(tokenizer_file()).read_text())
+    assert b"mediatally" not in pickle.dumps(shared._state.value)
+    assert shared.get() is shared.get()
+
+
 def test_the_query_matches_the_library(spark, tables):
     doc_ids, texts = zip(*sql_rows(tables, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
     ids = [[*each, 0] for each in library_ids(texts)]
