@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mediatally.llm import near_duplicates, queries, queries_sql
+from mediatally.llm import components, near_duplicates, queries, queries_sql
 from mediatally.llm.components import connected_components
 from mediatally.llm.corpus import keyed_texts
 from mediatally.llm.crowds import rare_shingle_buckets
@@ -148,7 +148,9 @@ def test_odd_sketches_estimate_high_similarities():
     assert far < 0.3 < minhash.least_estimate < 0.7 and minhash.band_width == 6
 
 
-def test_components_of_chains_stars_and_cycles(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_bytes", [0, components.BROADCAST_BYTES])
+def test_components_of_chains_stars_and_cycles(spark, as_if_large, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(components, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     path = draw.sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 600)), (700, 700)]
