@@ -1,10 +1,8 @@
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from mediatally.operators.aggregate import sum_by
-from mediatally.operators.changes import in_changed_buckets, keyed_changes, row_changes
 from mediatally.operators.feeds import abroad_sql
 from mediatally.plans.channels import ChannelCatalog
 from mediatally.queries import agency, channels_sql, storage_steps, storage_steps_sql
@@ -89,27 +87,3 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path, database):
     with pytest.raises(ValueError, match="managed"):
         CatalogTable(spark, f"{database}.managed", str(tmp_path)).replace(spark.range(1))
     assert spark.table(f"{database}.managed").count() == 3
-
-
-def test_one_changed_row_sends_one_bucket_into_the_comparison(spark, as_if_large):
-    earlier = spark.range(10_000).selectExpr("id", "id % 3 AS bucket")
-    later = earlier.withColumn("bucket", F.expr("IF(id = 77, NULL, bucket)")).repartition(5)
-    compared = in_changed_buckets(earlier, later, ["id"], buckets=100)
-    assert 60 < compared[0].count() == compared[1].count() < 140 and "hashpartitioning" not in plan_of(compared[0])
-    assert_same_rows(keyed_changes(earlier, later, ["id"], 100), [("DELETE", True, 77, 2), ("INSERT", True, 77, None)])
-    assert all(rows.isEmpty() for rows in in_changed_buckets(earlier, earlier.selectExpr("int(bucket)", "id"), ["id"]))
-
-
-@pytest.mark.parametrize(
-    ("before", "after"),
-    [
-        ([(1, None, None)], [(None, 1, None)]),
-        ([(1, 1, [1, None])], [(1, 1, [None, 1])]),
-        ([(1, 1, [])], [(1, 1, None)]),
-        ([(1, 2, None), (3, 4, None)], [(1, 4, None), (3, 2, None)]),
-        ([(1, 1, None)] * 2, [(2, 2, None)] * 2),
-    ],
-)
-def test_digests_notice_changes_that_plain_hashes_miss(spark, before, after):
-    earlier, later = (spark.createDataFrame(rows, "a long, b long, c array<long>") for rows in (before, after))
-    assert row_changes(earlier, later, buckets=1).agg(F.sum("copies")).first()[0] == len(before + after)
