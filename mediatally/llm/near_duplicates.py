@@ -11,8 +11,9 @@ Steps 2 and 3 both work on *arenas*: texts that are all to be compared, except t
 other. An arena is cut into blocks of a bounded weight, and each pair of blocks is a *tile*, so a hot bucket spreads
 over many tasks. A text is sent only to the tiles in which its sketch found a partner.
 
-Once the texts outside a core fill their small blocks, each further one would add work for all. Such a *crowd* is first
-dealt into finer buckets that part no alike pair, and these go through steps 2 and 3 in its place.
+Step 3 is quadratic in an arena with more than a block of texts outside its core. Unless all such *crowds* together make
+only a few dozen tiles, they are first dealt into finer buckets that part no alike pair, and these go through steps 2
+and 3 in their place.
 """
 
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from mediatally.llm.crowds import rare_shingle_buckets
 from mediatally.llm.minhash import SIGNATURE, MinHash
 from mediatally.operators.joins import splittable
 from mediatally.schema import quoted
-from mediatally.session import lookup_side, materialize, materialize_counting, spread
+from mediatally.session import lookup_side, materialize, materialize_counting, materialize_summing, spread
 
 BLOCK_TEXTS = 1_000
 # A text weighs one more for every so many shingles, which bounds a block's bytes as well as its rows.
@@ -37,6 +38,8 @@ _SHINGLES_PER_WEIGHT = 1_000
 # A side of an arena is first cut into this many small blocks, which then grow to their full size.
 _SMALL_BLOCKS = 8
 _LARGE_CORE = 8
+# Comparing this many full tiles costs about as much as the further stages that would avoid them.
+_FEW_TILES = 64
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -133,8 +136,9 @@ def _disperse_crowds(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace crowded arenas by the open ones of their finer buckets, and add the links that those pivots make."""
     outer = seats.where("NOT in_core").groupBy("arena").count()
-    crowded, crowd_count = materialize_counting(outer.where(F.col("count") > _SMALL_BLOCKS * block_texts))
-    if not crowd_count:
+    blocks = F.ceil(F.col("count") / block_texts)
+    crowded, tiles = materialize_summing(outer.where(blocks > 1), F.floor(blocks * (blocks + 1) / 2))
+    if tiles <= _FEW_TILES:
         return seats, groups
     crowd = judge.texts.join(seats.join(crowded, "arena", "left_semi"), TEXT_KEY, "left_semi")
     finer = rare_shingle_buckets(spread(crowd, *TEXT_KEY), judge.minhash)
