@@ -1,6 +1,6 @@
 """CSV exports from many senders, whose columns come in any order, read by Spark's own CSV parser.
 
-That parser maps fields by position, the same way for every file. So a first scan surveys each file: its header, whether
+That parser maps fields by position, the same way for every file. So a first scan checks each file: its header, whether
 all of it is UTF-8, and whether a quoted field runs past the end of a line. The second scan reads fields by position,
 with a corrupt-record column for wrong field counts, and picks the wanted ones by each file's own header.
 
@@ -46,11 +46,11 @@ def read_csv_files(
     could_fit = F.forall(F.lit(headers), _mentions)
     measures = {"width": _field_count(F.col("head"), separator), "could_fit": could_fit}
     lines = _placed(files.named(lambda name: ~name.rlike(_COMPRESSED)).lines())
-    survey = _survey(files, lines, separator).withColumns(measures)
-    whole_files = _multi_line_files(survey.where("could_fit"))
+    checked = _inspect(files, lines, separator).withColumns(measures)
+    whole_files = _multi_line_files(checked.where("could_fit"))
     widest = max(whole_files, default=1)
 
-    judged = _judge_headers(survey, headers, widest, separator)
+    judged = _judge_headers(checked, headers, widest, separator)
     usable = lookup_side(judged.where("reason IS NULL").drop("head", "reason", "could_fit"))
     by_line = _parse_lines(lines.join(usable, "address").where("NOT multi_line"), widest, separator)
     by_file = (_parse_files(files, paths, width, separator) for width, paths in whole_files.items() if paths)
@@ -70,7 +70,7 @@ def _placed(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", *where, "monotonically_increasing_id() AS _place")
 
 
-def _survey(files: Files, lines: DataFrame, separator: str) -> DataFrame:
+def _inspect(files: Files, lines: DataFrame, separator: str) -> DataFrame:
     """Each file's ``head``, which is its first record, and whether it is ``multi_line``; or a ``reason`` to skip it."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -82,26 +82,26 @@ def _survey(files: Files, lines: DataFrame, separator: str) -> DataFrame:
         (F.col("head").isNull(), "empty file"),
         (F.array_contains("findings", _NOT_UTF8), _NOT_UTF8),
     ]
-    survey = files.listing().join(seen, "address", "left").withColumn("reason", first_case(faults, None))
-    survey = survey.selectExpr(
+    checked = files.listing().join(seen, "address", "left").withColumn("reason", first_case(faults, None))
+    checked = checked.selectExpr(
         "address", "path", "reason", "IF(reason IS NULL, head, NULL) AS head",
         f"array_contains(findings, '{_OPEN_QUOTE}') AS multi_line",
     )
 
     runs_on = _unquoted(F.col("head"), separator).rlike(_opening_quote(separator))
-    survey, count = materialize_counting(survey, runs_on)
+    checked, count = materialize_counting(checked, runs_on)
     if not count:
-        return survey
-    records = _parse_files(files, [row.path for row in survey.where(runs_on).select("path").collect()], 1, separator)
+        return checked
+    records = _parse_files(files, [row.path for row in checked.where(runs_on).select("path").collect()], 1, separator)
     heads = records.groupBy("address").agg(F.min_by("record", "_place").alias("whole_head"))
     longer = {"head": F.coalesce("whole_head", "head"), "multi_line": F.expr("multi_line OR whole_head IS NOT NULL")}
-    return materialize(survey.join(heads, "address", "left").withColumns(longer).drop("whole_head"))
+    return materialize(checked.join(heads, "address", "left").withColumns(longer).drop("whole_head"))
 
 
-def _multi_line_files(survey: DataFrame) -> dict[int, list[str]]:
+def _multi_line_files(checked: DataFrame) -> dict[int, list[str]]:
     """For each width of a header, the paths of its files that must be read whole. Spark's reader takes them by name."""
     paths = defaultdict(list)
-    for width, path in survey.selectExpr("width", "IF(multi_line, path, NULL)").distinct().collect():
+    for width, path in checked.selectExpr("width", "IF(multi_line, path, NULL)").distinct().collect():
         paths[width] += [path] if path else []
     return paths
 
@@ -110,14 +110,14 @@ def _mentions(header: Column) -> Column:
     return F.replace(F.col("head"), F.lit('""'), F.lit('"')).contains(header)
 
 
-def _judge_headers(survey: DataFrame, headers: Sequence[str], widest: int, separator: str) -> DataFrame:
+def _judge_headers(checked: DataFrame, headers: Sequence[str], widest: int, separator: str) -> DataFrame:
     """Add where each wanted header stands, as ``at_0`` and so on, and give files without them all a ``reason``."""
-    heads = _parse_lines(survey.withColumn("value", F.expr("IF(could_fit, head, NULL)")), widest, separator)
+    heads = _parse_lines(checked.withColumn("value", F.expr("IF(could_fit, head, NULL)")), widest, separator)
     found = F.when(F.col("could_fit"), F.col("fields")).otherwise(F.filter(F.lit(headers), _mentions))
     missing = F.array_except(F.lit(headers), found)
     complaint = F.when(F.size(missing) > 0, F.concat(F.lit("missing headers: "), F.array_join(missing, ", ")))
     places = {f"at_{at}": F.array_position("fields", header).cast("int") - 1 for at, header in enumerate(headers)}
-    return heads.withColumns({"reason": F.coalesce("reason", complaint), **places}).select(*survey.columns, *places)
+    return heads.withColumns({"reason": F.coalesce("reason", complaint), **places}).select(*checked.columns, *places)
 
 
 def _parse_lines(lines: DataFrame, widest: int, separator: str) -> DataFrame:
