@@ -38,7 +38,7 @@ from mediatally.session import input_bytes, materialize, task_count
 from mediatally.sources.blobs import Drafts, drafting
 from mediatally.sources.storage import Folder, literal_path
 
-SHARD_TOKENS = 1 << 23
+SHARD_TOKENS = 1 << 22
 
 _HEADER = "<4sIQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -183,6 +183,7 @@ def _pack(
     waiting, room = [], shard_tokens
     for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
         ids, counts = tokenizer.get().encode(chunk["text"])
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids.astype(id_type), counts.cumsum(), end_id)
         rest = _Run(ended, counts + 1, chunk["doc_id"].drop_null().to_numpy().copy())
         while len(rest.ids) >= room:

@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from mediatally.llm.arrays import bounds_of, lists, look_up, text_bytes
+from mediatally.llm.arrays import bounds_of, look_up, text_bytes
 
 _MAX_KNOWN_BYTES = 48 << 20
 _PIECES_PER_CALL = 2_048
@@ -62,8 +62,8 @@ class BatchTokenizer:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return lists(np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.uint32))
+        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([each.ids for each in encoded], self._known_ids.type)
 
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
