@@ -140,6 +140,12 @@ def task_count(spark: SparkSession, size: float) -> int:
     return max(math.ceil(size / spark._jconf.filesMaxPartitionBytes()), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """So many tasks that each gets few rows however many there are, and every core the same number of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / _FEW_ROWS / cores), 1)
+
+
 def deal_out(rows: DataFrame, *keys: str, size: float | None = None) -> DataFrame:
     """Shuffle rows by the keys, before work that is costly per row or that multiplies the rows.
 
@@ -160,11 +166,16 @@ def co_locate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     That forgoes combining rows before the shuffle. So a scan of the keys comes first, and if it finds a task
     overloaded, the rows stay as they are and each aggregation shuffles its own partial results.
+
+    A task holds its rows once per aggregation, unpacked. So the number of tasks follows the number of rows: adaptive
+    execution would go by their compressed bytes, which are far fewer.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads = rows.groupBy(F.pmod(F.hash(*quoted(keys)), F.lit(tasks))).count()
-    uneven = loads.agg(F.max("count") > F.greatest(3 * F.sum("count") / tasks, F.lit(_FEW_ROWS))).first()[0]
-    return rows if uneven else rows.repartition(*quoted(keys))
+    heaviest, total = loads.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    if heaviest > max(3 * total / tasks, _FEW_ROWS):
+        return rows
+    return rows.repartition(tasks_for_rows(rows.sparkSession, total), *quoted(keys))
 
 
 @contextmanager

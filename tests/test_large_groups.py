@@ -103,6 +103,13 @@ def test_rows_are_co_located_unless_a_key_is_hot(spark, key, shuffled):
     assert ("Exchange" in plan_of(session.co_locate(rows, ["k"]))) == shuffled
 
 
+def test_co_located_tasks_do_not_grow_with_the_table(spark):
+    total = 300_000 * spark.sparkContext.defaultParallelism
+    located = session.co_locate(spark.range(total).selectExpr("id AS k"), ["k"])
+    per_task = [count for _, count in rows_of(located.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == total and max(per_task) < 110_000
+
+
 @pytest.fixture
 def route_passes(monkeypatch):
     """The number of routes that each pass of a search stores."""
