@@ -1,7 +1,7 @@
 """Running a Python function per row on executors: Arrow batches in, Arrow batches out."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ def expand_rows(
     rows: DataFrame,
     keep: Sequence[str],
     inputs: Sequence[str],
-    expand: Callable[..., Iterable[tuple]],
+    expand: Callable[..., Iterable[tuple | pa.RecordBatch]],
     added: str,
     rows_per_batch: int = 5_000,
 ) -> DataFrame:
@@ -24,7 +24,8 @@ def expand_rows(
 
     The result has the ``keep`` columns, which never become Python objects, and then the columns declared in
     ``added``. Only those and the inputs are read from the source, and output is passed on in batches of
-    ``rows_per_batch``, which should be few where rows are large.
+    ``rows_per_batch``, which should be few where rows are large. In place of tuples, ``expand`` may yield many rows
+    at once as an Arrow batch of the added columns.
     """
     read = list(dict.fromkeys([*keep, *inputs]))
     kept_at, inputs_at = [read.index(name) for name in keep], [read.index(name) for name in inputs]
@@ -32,19 +33,23 @@ def expand_rows(
     new_types = to_arrow_schema(new_fields).types
     names = [*keep, *new_fields.names]
 
-    def results(batch: pa.RecordBatch) -> Iterator[tuple[Any, ...]]:
+    def results(batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
         for position, values in enumerate(zip(*map(batch.column, inputs_at))):
             for result in expand(*(value.as_py() for value in values)):
-                yield position, *result
+                yield position, result
+
+    def chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Iterable[pa.Array]]]:
+        for is_batch, pending in groupby(results(batch), lambda result: isinstance(result[1], pa.RecordBatch)):
+            if is_batch:
+                yield from ((pa.repeat(position, len(ready)), ready.columns) for position, ready in pending)
+            while chunk := list(islice(pending, rows_per_batch)):
+                positions, tuples = zip(*chunk)
+                yield pa.array(positions, pa.int32()), map(pa.array, zip(*tuples), new_types)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pending = results(batch)
-            while chunk := list(islice(pending, rows_per_batch)):
-                positions, *columns = zip(*chunk)
-                origins = pa.array(positions, pa.int32())
-                kept = [batch.column(at).take(origins) for at in kept_at]
-                yield pa.record_batch([*kept, *map(pa.array, columns, new_types)], names)
+            for origins, columns in chunks(batch):
+                yield pa.record_batch([*(batch.column(at).take(origins) for at in kept_at), *columns], names)
 
     # Columns go in under their positions, because mapInArrow misreads names that hold a dot.
     numbered = rows.selectExpr(*(f"{name} AS c{at}" for at, name in enumerate(quoted(read))))

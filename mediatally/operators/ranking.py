@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mediatally.operators.joins import join_null_safe, splittable
 from mediatally.schema import column, quoted
-from mediatally.session import checkpoint
+from mediatally.session import as_parquet_scan, checkpoint
 
 Order = Sequence[Column | str]
 
@@ -45,6 +45,16 @@ def number_rows(
     return shifted.withColumn(name, column(name) + F.col("_row")).drop("_slice", "_row")
 
 
+def number_stored_rows(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Number rows from 1 by their Parquet file and their place in it, without sorting or moving them."""
+    stored = as_parquet_scan(rows)
+    place = stored.metadataColumn("_metadata")
+    sliced = stored.select("*", place["file_path"].alias("_slice"), place["row_index"].alias("_row"))
+    pieces = sliced.groupBy("_slice").agg(F.count("*").alias("_weight"))
+    shifts = F.broadcast(pieces.select("_slice", (_weight_of_earlier_slices([]) + 1).alias("_first")))
+    return sliced.join(shifts, "_slice").select(*quoted(rows.columns), F.expr("_first + _row").alias(name))
+
+
 def running_total(rows: DataFrame, groups: Sequence[str], order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of a non-null weight over the group's rows up to and including each row."""
     order = [column(key) for key in order]

@@ -1,23 +1,24 @@
 """Confirming a delivered report: totals per column, read back from its workbooks and CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediatally.layouts import Field, Sheet
 from mediatally.operators.rows import stack
-from mediatally.schema import quote
-from mediatally.session import materialize_counting
+from mediatally.schema import column, quote
+from mediatally.session import materialize_summing
 from mediatally.sources.delimited import read_delimited
 from mediatally.sources.folders import list_files
 from mediatally.sources.reports import Report
 from mediatally.sources.spreadsheets import FORMATS, require_formats, sheet_names
-from mediatally.sources.workbooks import sheet_rows, skipped_workbooks, unpack_workbooks
+from mediatally.sources.workbooks import sheet_cells, skipped_workbooks, unpack_workbooks
 
-# The types that columns are read back as, and the field of a cell that holds each.
+# The types that columns are read back as, and the slot of a lane that holds each.
 _SLOTS = {"string": "text", "double": "number", "date": "day"}
+_COLUMN_LIST = "sheet int, lane int, slot string, sheet_name string, column_name string, column_position int"
 
 
 def read_back_totals(report: Report, formats: Sequence[str] = FORMATS) -> DataFrame:
@@ -30,19 +31,24 @@ def read_back_totals(report: Report, formats: Sequence[str] = FORMATS) -> DataFr
     require_formats(formats)
     layouts = {name: _layout(report.read(name)) for name in report.origins}
     readers = {"xlsx": _read_workbooks, "csv": _read_csv}
-    cells = stack(
-        _cells(rows, layouts[name]).withColumns({"file_format": F.lit(each), "sheet_name": F.lit(name)})
-        for each in formats
-        for name, rows in zip(layouts, readers[each](report, layouts))
-    )
-    return cells.groupBy("file_format", "sheet_name", "column_name", "column_position").agg(
-        F.expr("count_if(is_data) AS row_count"),
-        F.expr("count(text) + count(number) + count(day) AS filled_count"),
-        F.expr("nullifzero(count(DISTINCT text)) AS distinct_texts"),
-        F.expr("sum(octet_length(text)) AS text_bytes"),
-        F.expr("sum(number) AS number_total"),
-        F.expr("min(day) AS min_date"),
-        F.expr("max(day) AS max_date"),
+    lanes = stack(readers[each](report, layouts).withColumn("file_format", F.lit(each)) for each in formats)
+    columns = [
+        (sheet, lane, slot, name, field.name, position)
+        for sheet, (name, layout) in enumerate(layouts.items())
+        for kind, slot in _SLOTS.items()
+        for lane, (position, field) in enumerate(each for each in enumerate(layout, 1) if each[1].type == kind)
+    ]
+    named = report.spark.createDataFrame(columns, _COLUMN_LIST)
+    named = named.withColumn("file_format", F.explode(F.lit(list(formats))))
+    return named.join(lanes, ["file_format", "sheet", "lane"], "left").selectExpr(
+        "file_format", "sheet_name", "column_name", "column_position",
+        "zeroifnull(cells) AS row_count",
+        "zeroifnull(CASE slot WHEN 'text' THEN texts WHEN 'number' THEN numbers ELSE days END) AS filled_count",
+        "IF(slot = 'text', distinct_texts, NULL) AS distinct_texts",
+        "IF(slot = 'text', text_bytes, NULL) AS text_bytes",
+        "IF(slot = 'number', total, NULL) AS number_total",
+        "IF(slot = 'day', earliest, NULL) AS min_date",
+        "IF(slot = 'day', latest, NULL) AS max_date",
     )
 
 
@@ -51,36 +57,61 @@ def _layout(table: DataFrame) -> list[Field]:
     return [Field(name, name, "double" if name in numeric else kind) for name, kind in table.dtypes]
 
 
-def _read_workbooks(report: Report, layouts: dict[str, list[Field]]) -> list[DataFrame]:
+def _read_workbooks(report: Report, layouts: dict[str, list[Field]]) -> DataFrame:
     readable = ([field for field in layout if field.type in _SLOTS] for layout in layouts.values())
     sheets = list(map(Sheet, readable, sheet_names(layouts)))
     unpacked = unpack_workbooks(list_files(report.spark, f"{report.path}/xlsx").contents(), sheets)
-    unpacked, damaged = materialize_counting(unpacked, F.col("reason").isNotNull())
+    of_sheets = (
+        F.when(sheet_cells(at).isNotNull(), _lanes(at, layout, sheet_cells(at).getField))
+        for at, layout in enumerate(layouts.values())
+    )
+    # A damaged workbook counts as one row of a sheet -1.
+    rows = unpacked.select(F.coalesce(*of_sheets, _lanes(-1, [], column)).alias("row"))
+    totals, damaged = materialize_summing(_lane_totals(rows), F.expr("IF(sheet = -1, cells, 0)"))
     if damaged:
         raise ValueError(f"{damaged} workbooks cannot be read back, such as {skipped_workbooks(unpacked).first()}")
-    return [sheet_rows(unpacked, position) for position in range(len(sheets))]
+    return totals
 
 
-def _read_csv(report: Report, layouts: dict[str, list[Field]]) -> list[DataFrame]:
+def _read_csv(report: Report, layouts: dict[str, list[Field]]) -> DataFrame:
     def read(name: str, layout: list[Field]) -> DataFrame:
         schema = ", ".join(f"{quote(header)} {kind if kind in _SLOTS else 'string'}" for header, _, kind in layout)
         return read_delimited(report.spark, f"{report.path}/csv/{name}", schema)
 
-    return [read(name, layout) for name, layout in layouts.items()]
-
-
-def _cells(rows: DataFrame, layout: list[Field]) -> DataFrame:
-    """One row per cell, and one more per column that is no data, so that the columns of an empty sheet appear."""
-    headed = stack([rows.withColumn("_is_data", F.lit(True)), rows.sparkSession.sql("SELECT false AS _is_data")])
-    fields = {position: field for position, field in enumerate(layout, 1) if field.type in _SLOTS}
+    sheets = (
+        read(name, layout).select(_lanes(at, layout, column).alias("row"))
+        for at, (name, layout) in enumerate(layouts.items())
+    )
+    return _lane_totals(stack(sheets))
 
-    def cell(field: Field) -> str:
-        values = dict.fromkeys(_SLOTS, "NULL") | {field.type: quote(field.name)}
-        return "struct(" + ", ".join(f"{kind}({values[kind]}) AS {slot}" for kind, slot in _SLOTS.items()) + ")"
 
-    exploded = headed.selectExpr("_is_data", f"posexplode(array({', '.join(map(cell, fields.values()))}))")
-    return exploded.select(
-        F.lit([field.name for field in fields.values()])[F.col("pos")].alias("column_name"),
-        F.lit(list(fields))[F.col("pos")].alias("column_position"),
-        *map(F.expr, ["_is_data AS is_data", "nullif(col.text, '') AS text", "col.number", "col.day"]),
+def _lanes(sheet: int, layout: list[Field], value: Callable[[str], Column]) -> Column:
+    """A row of any sheet in one shape: equally long arrays, whose n-th text, number and day make its n-th lane."""
+    values = {kind: [value(field.name) for field in layout if field.type == kind] for kind in _SLOTS}
+    width = max(1, *map(len, values.values()))
+    arrays = (
+        F.array(*values[kind], *[F.lit(None).cast(kind)] * (width - len(values[kind]))).alias(f"{slot}s")
+        for kind, slot in _SLOTS.items()
+    )
+    return F.struct(F.lit(sheet).alias("sheet"), *arrays)
+
+
+def _lane_totals(rows: DataFrame) -> DataFrame:
+    """The totals of each sheet's lanes in one pass. They are summed by text first, so only distinct texts are moved."""
+    lanes = rows.select("row.*").selectExpr("sheet", "posexplode_outer(texts) AS (lane, text)", "numbers", "days")
+    by_text = lanes.groupBy("sheet", "lane", F.expr("nullif(text, '') AS text")).agg(
+        F.expr("count(*) AS cells"),
+        F.expr("count(numbers[lane]) AS numbers"),
+        F.expr("count(days[lane]) AS days"),
+        F.expr("sum(numbers[lane]) AS total"),
+        F.expr("min(days[lane]) AS earliest"),
+        F.expr("max(days[lane]) AS latest"),
+    )
+    return by_text.groupBy("sheet", "lane").agg(
+        *(F.sum(name).alias(name) for name in ("cells", "numbers", "days", "total")),
+        F.expr("min(earliest) AS earliest"),
+        F.expr("max(latest) AS latest"),
+        F.expr("sum(cells) FILTER (WHERE text IS NOT NULL) AS texts"),
+        F.expr("nullifzero(count(text)) AS distinct_texts"),
+        F.expr("sum(cells * octet_length(text)) AS text_bytes"),
     )

@@ -72,6 +72,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored.select(*quoted(rows.columns)) if partition_by else stored
 
 
+def as_parquet_scan(rows: DataFrame) -> DataFrame:
+    """The rows as read straight from Parquet files. They are materialized unless they are such a scan already."""
+    plan = rows._jdf.queryExecution().analyzed()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return rows if is_scan else materialize(rows)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return run_together(tables[0].sparkSession, [partial(materialize, table) for table in tables])

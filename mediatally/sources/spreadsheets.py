@@ -11,20 +11,22 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediatally.functions.numbers import finite_or_null
-from mediatally.operators.ranking import Order, number_rows
+from mediatally.operators.ranking import Order, number_rows, number_stored_rows
 from mediatally.operators.rows import stack
 from mediatally.schema import column
-from mediatally.session import materialize, run_together
+from mediatally.session import materialize, run_together, tasks_for_rows
 from mediatally.sources import xlsx
 from mediatally.sources.delimited import write_delimited
 from mediatally.sources.file_store import FileStore
-from mediatally.sources.xlsx_writer import DATE_STYLE, TIME_STYLE, write_workbook
+from mediatally.sources.xlsx_writer import DATE_STYLE, TEXT_END, TEXT_START, TIME_STYLE, write_workbook
 
 FORMATS = ("xlsx", "csv")
 ROWS_PER_WORKBOOK = 100_000
@@ -95,33 +97,62 @@ def _write_workbooks(tables: Mapping[str, DataFrame], folder: str, order: Mappin
     store = FileStore.at(spark, folder)
     headers = dict(zip(sheet_names(tables), (rows.columns for rows in tables.values())))
 
-    def as_xml(sheet: int, name: str) -> DataFrame:
+    def placed(sheet: int, name: str) -> DataFrame:
         rows = tables[name]
-        cells = F.concat(F.lit("<row>"), *(_cell(field) for field in rows.schema), F.lit("</row>"))
-        # The stored order breaks ties, so that even exact copies are numbered by many tasks.
-        stored = rows.withColumn("_stored_at", F.monotonically_increasing_id())
-        numbered = number_rows(stored, [], [*order.get(name, ()), "_stored_at"], "_position")
-        return numbered.select(F.lit(sheet).alias("sheet"), F.col("_position").alias("position"), cells.alias("xml"))
+        if order.get(name):
+            # The stored order breaks ties, so that even exact copies are numbered by many tasks.
+            stored = rows.withColumn("_stored_at", F.monotonically_increasing_id())
+            numbered = number_rows(stored, [], [*order[name], "_stored_at"], "_position")
+        else:
+            numbered = number_stored_rows(rows, "_position")
+        return numbered.select(
+            F.lit(sheet).alias("sheet"),
+            F.col("_position").alias("position"),
+            _may_need_codes(rows.schema).alias("may_need_codes"),
+            F.struct(*(column(each).alias(f"c{at}") for at, each in enumerate(rows.columns))).alias(f"row_{sheet}"),
+        )
+
+    def as_xml(sheet: int, rows: DataFrame) -> Column:
+        values = ((F.col(f"row_{sheet}.c{at}"), field.dataType) for at, field in enumerate(rows.schema))
+        cells = (_cell(value, kind, F.col("may_need_codes")) for value, kind in values)
+        return F.when(F.col(f"row_{sheet}").isNotNull(), F.concat(F.lit("<row>"), *cells, F.lit("</row>")))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
-        for workbook, content in groupby(rows, itemgetter(0)):
+        runs = (run for batch in batches for run in _joined_runs(batch))
+        for workbook, content in groupby(runs, itemgetter(0)):
             with store.create(path := f"workbook-{workbook + 1:06d}.xlsx") as stream:
-                write_workbook(stream, headers, (row[1:] for row in content))
+                write_workbook(stream, headers, (run[1:] for run in content))
             yield pa.record_batch({"path": [path]})
 
     # One row without content makes sure that empty tables get their workbook too.
-    first = spark.range(1, numPartitions=1).selectExpr("0 AS sheet", "1L AS position", "'' AS xml")
-    sheets = run_together(spark, [partial(as_xml, *numbered) for numbered in enumerate(tables)])
+    first = spark.range(1, numPartitions=1).selectExpr("0 AS sheet", "1L AS position")
+    sheets = run_together(spark, [partial(placed, *numbered) for numbered in enumerate(tables)])
     rows = stack([first, *sheets]).withColumn("workbook", F.expr(f"int((position - 1) DIV {size:d})"))
-    workbooks = max(table.count() for table in tables.values()) // size + 1
-    dealt = rows.repartitionById(workbooks, "workbook").sortWithinPartitions("workbook", "sheet", "position")
-    materialize(dealt.select("workbook", "sheet", "xml").mapInArrow(write, "path string"))
+    counts = run_together(spark, [table.count for table in tables.values()])
+    tasks = min(max(counts) // size + 1, tasks_for_rows(spark, sum(counts)))
+    dealt = rows.repartitionById(tasks, "workbook").sortWithinPartitions("workbook", "sheet", "position")
+    # XML is several times as long as its values, so it is made after the shuffle.
+    xml = F.coalesce(*(as_xml(*numbered) for numbered in enumerate(tables.values())), F.lit(""))
+    materialize(dealt.select("workbook", "sheet", xml.alias("xml")).mapInArrow(write, "path string"))
 
 
-def _cell(field: T.StructField) -> Column:
-    value, kind = column(field.name), field.dataType
+def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
+    """The workbook, sheet and joined XML of each run of rows that go to one sheet."""
+    workbooks, sheets = batch["workbook"].to_numpy(), batch["sheet"].to_numpy()
+    starts = np.flatnonzero(np.diff(workbooks, prepend=-1) | np.diff(sheets, prepend=-1))
+    runs = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), batch["xml"])
+    joined = pc.binary_join(runs, pa.scalar("", batch["xml"].type))
+    return zip(workbooks[starts].tolist(), sheets[starts].tolist(), joined.to_pylist())
 
+
+def _may_need_codes(schema: T.StructType) -> Column:
+    """One cheap test of a whole row, which spares most rows the search for ``_NEEDS_CODE`` in every cell."""
+    texts = (field.name for field in schema if not isinstance(field.dataType, T.NumericType | T.DateType))
+    joined = F.concat_ws(" ", *(column(name).cast("string") for name in texts))
+    return joined.contains("_x") | ~joined.rlike(r"\A[\x20-\x{D7FF}]*+\z")
+
+
+def _cell(value: Column, kind: T.DataType, may_need_codes: Column) -> Column:
     def holding(number: Column, attributes: str = "") -> Column:
         return F.concat(F.lit(f"<c{attributes}><v>"), number.cast("string"), F.lit("</v></c>"))
 
@@ -137,22 +168,22 @@ def _cell(field: T.StructField) -> Column:
         days = F.timestamp_diff("millisecond", F.lit(xlsx.DAY_ZERO).cast(kind), value) / 86_400_000
         cell = holding(days, f' s="{TIME_STYLE}"')
     else:
-        cell = _text_cell(_escaped(F.nullif(value.cast("string"), F.lit(""))))
+        cell = _text_cell(_escaped(F.nullif(value.cast("string"), F.lit("")), may_need_codes))
     return F.coalesce(cell, F.lit("<c/>"))
 
 
 def _text_cell(escaped: Column) -> Column:
-    return F.concat(F.lit('<c t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
+    return F.concat(F.lit(TEXT_START), escaped, F.lit(TEXT_END))
 
 
-def _escaped(text: Column) -> Column:
+def _escaped(text: Column, may_need_codes: Column) -> Column:
     """Text as XML content. Characters that need it become codes such as ``_x000D_``."""
 
     def coded(plain: Column, character: Column) -> Column:
         return F.concat_ws("", plain, F.concat(F.lit("_x"), F.lpad(F.hex(F.ascii(character)), 4, "0"), F.lit("_")))
 
     pieces = F.zip_with(F.split(text, _NEEDS_CODE), F.regexp_extract_all(text, F.lit(_NEEDS_CODE), 0), coded)
-    text = F.when(text.rlike(_NEEDS_CODE), F.concat_ws("", pieces)).otherwise(text)
+    text = F.when(may_need_codes & text.rlike(_NEEDS_CODE), F.concat_ws("", pieces)).otherwise(text)
     for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         text = F.replace(text, F.lit(sign), F.lit(entity))
     return text

@@ -3,19 +3,25 @@
 import datetime as dt
 import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mediatally.batches import expand_rows
 from mediatally.layouts import DIGITS, Sheet
 from mediatally.schema import quote, quoted
 from mediatally.sources import xlsx
+from mediatally.sources.xlsx_columns import NotPlain, PlainRows, plain_rows
 
-_ROWS_HELD = 20_000
+_ROWS_HELD, _RUNS_HELD = 20_000, 64
 _SPARK_TYPES = {"string": "string", DIGITS: "string", "bigint": "bigint", "double": "double", "date": "date"}
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
 
 
 class _UnusableWorkbook(Exception):
@@ -40,6 +46,11 @@ def sheet_rows(unpacked: DataFrame, position: int = 0) -> DataFrame:
     return unpacked.where(f"{cells} IS NOT NULL").select(*quoted(keys), f"{cells}.*")
 
 
+def sheet_cells(position: int) -> Column:
+    """The cells of an unpacked row as a struct, or null unless the row is from this one of the sheets."""
+    return F.col(f"cells.sheet_{position:d}")
+
+
 def skipped_workbooks(unpacked: DataFrame) -> DataFrame:
     """The files that gave no rows because something is wrong with them, with the ``reason``."""
     return unpacked.where("reason IS NOT NULL").drop("row_number", "cells")
@@ -51,21 +62,78 @@ def _row_type(sheet: Sheet) -> str:
     return f"struct<{', '.join(f'{quote(field.name)}: {_SPARK_TYPES[field.type]}' for field in sheet.layout)}>"
 
 
-def _unpack(content: bytes | None, sheets: Sequence[Sheet]) -> Iterator[tuple]:
+def _unpack(content: bytes | None, sheets: Sequence[Sheet]) -> Iterator[tuple | pa.RecordBatch]:
     """All wanted rows of one workbook, once it has proved sound. A long one is read twice rather than held."""
     if content is None:
         yield None, None, "no readable content"
         return
     try:
         workbook = xlsx.Workbook(io.BytesIO(content))
-        rows = _wanted_rows(workbook, sheets)
-        held, further = list(islice(rows, _ROWS_HELD)), sum(1 for _ in rows)
+        try:
+            rows = _once_sound(partial(_wanted_runs, workbook, sheets), _RUNS_HELD)
+        except xlsx.DAMAGE:
+            rows = _once_sound(partial(_wanted_rows, workbook, sheets), _ROWS_HELD)
     except _UnusableWorkbook as problem:
         yield None, None, str(problem)
     except xlsx.DAMAGE as problem:
         yield None, None, f"not a workbook: {problem}"
     else:
-        yield from _wanted_rows(workbook, sheets) if further else held
+        yield from rows
+
+
+def _once_sound(read: Callable[[], Iterator], most_held: int) -> Iterable:
+    parts = read()
+    held, further = list(islice(parts, most_held)), sum(1 for _ in parts)
+    return read() if further else held
+
+
+def _wanted_runs(workbook: xlsx.Workbook, sheets: Sequence[Sheet]) -> Iterator[pa.RecordBatch]:
+    """The ``_wanted_rows`` of a workbook whose sheets are all plain and complete, many at a time."""
+    slots = [f"sheet_{position}" for position in range(len(sheets))]
+    kinds = [pa.struct([(field.name, _arrow_type(field.type)) for field in sheet.layout]) for sheet in sheets]
+    for position, sheet in enumerate(sheets):
+        for first, rows, columns in _wanted_columns(workbook, sheet):
+            cells = [pa.nulls(len(rows), kind) for kind in kinds]
+            cells[position] = pa.StructArray.from_arrays(columns, fields=list(kinds[position]))
+            run = {
+                "row_number": np.arange(first, first + len(rows), dtype=np.int32),
+                "cells": pa.StructArray.from_arrays(cells, slots),
+                "reason": pa.nulls(len(rows), pa.string()),
+            }
+            yield pa.record_batch(run).filter(rows.have_values)
+
+
+def _wanted_columns(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int, PlainRows, list[pa.Array]]]:
+    with workbook.open_sheet(_sheet_name(workbook, sheet)) as stream:
+        runs, first = plain_rows(stream), 2
+        header = next(runs)
+        positions = {header.texts(at)[0].as_py(): at for at in range(header.width, 0, -1)}
+        if not sheet.layout or any(field.header not in positions for field in sheet.layout):
+            raise NotPlain
+        for rows in runs:
+            yield first, rows, [_values(rows, positions[field.header], field.type) for field in sheet.layout]
+            first += len(rows)
+
+
+def _values(rows: PlainRows, position: int, wanted: str) -> pa.Array:
+    """The ``_value`` of each cell of a column."""
+    if wanted == "string":
+        return rows.texts(position)
+    if wanted == "double":
+        numbers = rows.numbers(position).cast(pa.float64())
+        return pc.if_else(pc.is_finite(numbers), numbers, None)
+    written = rows.numbers(position).dictionary_encode()
+    distinct = [_value((xlsx.NUMBER, text), wanted) for text in written.dictionary.to_pylist()]
+    values = pa.array(distinct, _arrow_type(wanted)).take(written.indices)
+    return pc.coalesce(values, rows.texts(position)) if wanted == DIGITS else values
+
+
+def _arrow_type(wanted: str) -> pa.DataType:
+    return _ARROW_TYPES[_SPARK_TYPES[wanted]]
+
+
+def _sheet_name(workbook: xlsx.Workbook, sheet: Sheet) -> str | None:
+    return next(iter(workbook.sheets), None) if sheet.name is None else sheet.name
 
 
 def _wanted_rows(workbook: xlsx.Workbook, sheets: Sequence[Sheet]) -> Iterator[tuple]:
@@ -75,7 +143,7 @@ def _wanted_rows(workbook: xlsx.Workbook, sheets: Sequence[Sheet]) -> Iterator[t
 
 
 def _wanted_values(workbook: xlsx.Workbook, sheet: Sheet) -> Iterator[tuple[int, tuple]]:
-    name = next(iter(workbook.sheets), None) if sheet.name is None else sheet.name
+    name = _sheet_name(workbook, sheet)
     if name not in workbook.sheets:
         raise _UnusableWorkbook(f"missing sheet: {name}")
     positions: dict[str, int] = {}

@@ -18,6 +18,9 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
+SHEET_START, SHEET_END = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>', "</sheetData></worksheet>"
+TEXT_START, TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+
 _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <numFmts count="2">
 <numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode="dd/mm/yy hh:mm:ss"/>
@@ -38,13 +41,13 @@ def write_workbook(stream: BinaryIO, headers: Mapping[str, Sequence[str]], rows:
             archive.writestr(name, _DECLARATION + content)
         for at, content in groupby(merge(header_rows, rows, key=itemgetter(0)), itemgetter(0)):
             with io.TextIOWrapper(archive.open(f"xl/{_sheet_part(at)}", "w"), "utf-8", newline="") as sheet:
-                sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>')
+                sheet.write(SHEET_START)
                 sheet.writelines(map(itemgetter(1), content))
-                sheet.write("</sheetData></worksheet>")
+                sheet.write(SHEET_END)
 
 
 def _header_row(names: Sequence[str]) -> str:
-    cells = (f'<c t="inlineStr"><is><t xml:space="preserve">{escape(name)}</t></is></c>' for name in names)
+    cells = (f"{TEXT_START}{escape(name)}{TEXT_END}" for name in names)
     return f"<row>{''.join(cells)}</row>"
 
 

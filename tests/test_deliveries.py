@@ -1,23 +1,26 @@
 """Spreadsheet exports and the drive mirror. All files and addresses here are made up for the tests."""
 
 import datetime as dt
+import io
 import zipfile
 from decimal import Decimal
+from unittest.mock import patch
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from mediatally.layouts import Field, Sheet
+from mediatally.layouts import DIGITS, Field, Sheet
 from mediatally.operators.naming import tree_paths
 from mediatally.plans.delivery import read_back_totals
 from mediatally.plans.intake import ingest_workbooks
 from mediatally.plans.mirror import DriveMirror
-from mediatally.sources import xlsx
+from mediatally.sources import spreadsheets, workbooks, xlsx, xlsx_columns
 from mediatally.sources.delimited import read_delimited
 from mediatally.sources.downloads import LiveWeb
 from mediatally.sources.reports import Report
 from mediatally.sources.spreadsheets import sheet_names
+from mediatally.sources.xlsx_writer import TEXT_END, TEXT_START, write_workbook
 from tests.support import assert_same_rows, rows_of, stop_before_update
 
 DAY = dt.date(2024, 2, 1)
@@ -70,6 +73,45 @@ def test_a_small_report_is_one_well_formed_workbook(spark, tmp_path):
     assert [kind for kind, _ in row.values()] == ["number", "number", "other", "text", "text", "number"]
 
 
+def one_column_workbook(cells):
+    write_workbook(stream := io.BytesIO(), {"S": ["A"]}, [(0, f"<row>{cell}</row>") for cell in cells])
+    return stream.getvalue()
+
+
+def test_exported_sheets_are_read_by_column_with_the_same_values(monkeypatch):
+    texts = [" a\n\t", "é😀", "&amp;lt;&lt;c&gt;", "_x000D__x005F_x0041_", "_xD800_", "12"]
+    numbers = ["0", "-0.0", "1.5", "45323.75", "1.0E-7", "1.0E999", "0.30000000000000004", str(2**63 - 1), str(2**63)]
+    cells = [f"{TEXT_START}{text}{TEXT_END}" for text in texts] + [f"<c><v>{each}</v></c>" for each in numbers]
+    content = one_column_workbook([*cells, "<c/>", '<c t="b"><v>1</v></c>', '<c s="1"><v>45323</v></c>'] * 9)
+    sheets = [Sheet([Field("A", kind, kind) for kind in ("string", DIGITS, "bigint", "double", "date")])]
+    by_cell = workbooks._wanted_rows(xlsx.Workbook(io.BytesIO(content)), sheets)
+    expected = [(number, values) for number, (values,), _ in by_cell]
+    monkeypatch.setattr(xlsx_columns, "_READ_BYTES", 500)
+    with patch.object(xlsx.Workbook, "rows", side_effect=AssertionError("read cell by cell")):
+        rows = [row for run in workbooks._unpack(content, sheets) for row in run.to_pylist()]
+    assert [(row["row_number"], tuple(row["cells"]["sheet_0"].values())) for row in rows] == expected
+    assert len(rows) == 17 * 9
+
+
+def test_a_sheet_that_stops_being_plain_is_read_whole_or_refused_whole(monkeypatch):
+    monkeypatch.setattr(xlsx_columns, "_READ_BYTES", 500)
+    plain, sheets = ["<c><v>1</v></c>"] * 99, [Sheet([Field("A", "a", "bigint")])]
+    edited = workbooks._unpack(one_column_workbook([*plain, "<c><f>1+1</f><v>2</v></c>"]), sheets)
+    assert [value for _, ((value,),), _ in edited] == [1] * 99 + [2]
+    for damaged in ("<c><v>2</c>", f"{TEXT_START}a & b{TEXT_END}", f"{TEXT_START}\0{TEXT_END}"):
+        ((_, _, reason),) = workbooks._unpack(one_column_workbook([*plain, damaged]), sheets)
+        assert reason.startswith("not a workbook")
+
+
+def test_rows_without_an_order_fill_their_workbooks_unsorted(spark, tmp_path):
+    report = Report.start(spark, str(tmp_path), "r").write_all({"S": spark.range(0, 103, numPartitions=5)})
+    with patch.object(spreadsheets, "number_rows", side_effect=AssertionError("sorted")):
+        report.export(["xlsx"], rows_per_workbook=5)
+    books = [xlsx.Workbook(io.BytesIO(path.read_bytes())) for path in sorted(tmp_path.glob("*/xlsx/*.xlsx"))]
+    ids = [[int(cells[1][1]) for number, cells in book.rows("S") if number > 1] for book in books]
+    assert list(map(len, ids)) == [5] * 20 + [3] and sorted(sum(ids, [])) == list(range(103))
+
+
 def test_sheet_names_and_sizes_keep_to_the_format(spark, tmp_path):
     assert sheet_names(["a:b", "A_B", "x" * 40, "x" * 41]) == ["a_b", "A_B~2", "x" * 31, "x" * 29 + "~2"]
     for options in ({"rows_per_workbook": 1_048_576}, {"formats": ["ods"]}):
