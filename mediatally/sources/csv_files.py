@@ -5,7 +5,7 @@ all of it is UTF-8, and whether a quoted field runs past the end of a line. The
 with a corrupt-record column for wrong field counts, and picks the wanted ones by each file's own header.
 
 Both scans share a large file among many tasks, whatever the number of different headers. Only a file with line breaks
-inside its fields is parsed by a single task, which streams it. No Python runs.
+inside its fields is parsed by a single task, which streams it. No Python takes part in the parsing.
 """
 
 import re
@@ -45,7 +45,7 @@ def read_csv_files(
     # The first line of a stray file may have any number of fields, and must not widen the schema.
     could_fit = F.forall(F.lit(headers), _mentions)
     measures = {"width": _field_count(F.col("head"), separator), "could_fit": could_fit}
-    lines = _placed(files.named(lambda name: ~name.rlike(_COMPRESSED)).lines())
+    lines = files.named(lambda name: ~name.rlike(_COMPRESSED)).lines()
     checked = _inspect(files, lines, separator).withColumns(measures)
     whole_files = _multi_line_files(checked.where("could_fit"))
     widest = max(whole_files, default=1)
@@ -64,12 +64,6 @@ def read_csv_files(
     return rows.where(reason.isNull()).select("path", "row_number", *names), stack([rejected, skipped])
 
 
-def _placed(scan: DataFrame) -> DataFrame:
-    """Add the ``address`` of each row's file, its ``_block`` of that file, and its ``_place`` in the block."""
-    where = "_metadata.file_path AS address", "_metadata.file_block_start AS _block"
-    return scan.selectExpr("*", *where, "monotonically_increasing_id() AS _place")
-
-
 def _inspect(files: Files, lines: DataFrame, separator: str) -> DataFrame:
     """Each file's ``head``, which is its first record, and whether it is ``multi_line``; or a ``reason`` to skip it."""
     line = F.col("value")
@@ -141,7 +135,7 @@ def _parse_files(files: Files, paths: Sequence[str], width: int, separator: str)
     # Naming the line ending keeps the parser from rewriting those inside fields, and lets a file mix LF and CRLF. A
     # carriage return that ends a record's last field is taken as part of the line ending.
     reader = files.spark.read.schema(_schema(width)).options(**_dialect(separator), multiLine=True, lineSep="\n")
-    records = _placed(reader.csv([literal_path(f"{files.folder.path}/{path}") for path in paths]))
+    records = files.placed(reader.csv([literal_path(f"{files.folder.path}/{path}") for path in paths]))
     fields, as_written = records.columns[:width], F.regexp_replace(_CORRUPT, r"^\x{FEFF}", "")
     ended = {"is_blank": F.col(fields[0]) == "\r", fields[-1]: F.regexp_replace(fields[-1], r"\r\z", "")}
     record = F.coalesce(as_written, F.to_csv(F.struct(*fields), _dialect(separator)))

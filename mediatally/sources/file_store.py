@@ -85,6 +85,12 @@ class FileStore:
         """Whether a file is stored under the relative path."""
         return self._files.get_file_info(self._locate(path)).is_file
 
+    def entries(self, folder: str = "") -> Iterator[tuple[str, int | None]]:
+        """The relative path and length of each entry of a folder, by default the top. Folders have no length."""
+        for entry in self._files.get_file_info(fs.FileSelector(posixpath.join(self._connect()[1], folder))):
+            if entry.is_file or entry.type == fs.FileType.Directory:
+                yield posixpath.join(folder, posixpath.basename(entry.path)), entry.size if entry.is_file else None
+
     def describe(self, path: str) -> tuple[int, str]:
         """The length and SHA-256 of a stored file, as read back."""
         digest = hashlib.sha256()

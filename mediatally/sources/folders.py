@@ -1,19 +1,35 @@
 """Folders of files from many senders, read by Spark's own sources on any storage that the session can reach.
 
 Those sources silently pass over empty files and hidden names. Here each file is either read or named with the reason.
+
+They also gather every file's description on the driver, which a great many small files overload. So a crowded folder is
+listed into a table by the executors, which read its small files too, and Spark's sources get only the large ones. That
+takes a storage that a ``FileStore`` can reach; on any other, Spark's sources get all files.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediatally.sources.file_store import DRAFTS
+from mediatally.batches import expand_rows
+from mediatally.session import Pile, deal_out, materialize
+from mediatally.sources.file_store import DRAFTS, FileStore, UnsupportedStore
 from mediatally.sources.storage import Folder, literal_path
 
+_log = logging.getLogger(__name__)
+
+# A folder with more entries than this is crowded.
+_FEW_ENTRIES = 1_000
+_SMALL_FILE_BYTES = 512 << 10
+# Opening a file takes a task about as long as working through this many bytes.
+_OPENING_BYTES = 8 << 10
+_PASSED_OVER = r"(^|/)(\.|_[^/=]*\z|_(?!metadata|common_metadata)[^/=]*/)|\._COPYING_(/|\z)|:[^/]*\z"
 _WHY_UNREAD = rf"""CASE WHEN path RLIKE r'(^|/)({DRAFTS}|_temporary)/|\._COPYING_(/|$)' THEN 'unfinished write'
     WHEN path RLIKE r'(^|/)(_SUCCESS|\.[^/]+\.crc)$' THEN 'file system marker'
     WHEN path RLIKE r'(^|/)(\.|_[^/=]*(/|$))' THEN 'hidden name'
@@ -26,6 +42,7 @@ class Files:
     """The files that Spark reads at any depth below a folder. Each is known by its ``path`` from there."""
 
     folder: Folder
+    _roots: list[str]
     _scan: DataFrame
     _chosen: Column
 
@@ -39,8 +56,8 @@ class Files:
         return replace(self, _chosen=self._chosen & fits(_decoded(F.col("_metadata.file_name"))))
 
     def listing(self) -> DataFrame:
-        """The ``path`` of each file, and the ``address`` by which Spark's scans name it. No file is opened."""
-        return self._scan.where(self._chosen).select(self._path, F.col("_metadata.file_path").alias("address"))
+        """The ``path`` of each file, and the ``address`` by which ``placed`` rows name it. No file is opened."""
+        return self._scan.where(self._chosen).select(self._path, self._address.alias("address"))
 
     def contents(self) -> DataFrame:
         """The ``path`` and whole ``content`` of each file. That is null for a file too large to be one value."""
@@ -49,8 +66,18 @@ class Files:
         return files.where(F.col("length") <= int(limit)).select(self._path, "content").union(too_large)
 
     def lines(self) -> DataFrame:
-        """Every line as ``value``, with Spark's ``_metadata``. A large file is shared among many tasks."""
-        return self.spark.read.text(literal_path(self.folder.path), recursiveFileLookup=True).where(self._chosen)
+        """Every line as ``value``, ``placed`` in its file. A large file is shared among many tasks."""
+        return self.placed(self.spark.read.text(self._roots, recursiveFileLookup=True).where(self._chosen))
+
+    def placed(self, scan: DataFrame) -> DataFrame:
+        """Add the ``address`` of each row's file, its ``_block`` of that file, and its ``_place`` in the block."""
+        block, place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        return scan.select("*", self._address.alias("address"), block.alias("_block"), place.alias("_place"))
+
+    @property
+    def packed(self) -> DataFrame | None:
+        """A stored table with the ``address`` and ``content`` of the small files, if the folder is crowded."""
+        return None
 
     def unread(self) -> DataFrame:
         """The ``path`` and ``reason`` of the files in the whole folder that Spark does not read.
@@ -64,6 +91,10 @@ class Files:
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(others, pa.string())}))
         return listed.withColumn("reason", F.expr(_WHY_UNREAD))
 
+    @property
+    def _address(self) -> Column:
+        return F.col("_metadata.file_path")
+
     @property
     def _path(self) -> Column:
         top = unquote(urlsplit(self.folder.uri).path).rstrip("/")
@@ -71,12 +102,97 @@ class Files:
         return F.substr(whole, F.lit(len(top) + 2)).alias("path")
 
 
+@dataclass(frozen=True)
+class _CrowdedFiles(Files):
+    """Large files in Spark's scan, beside tables with the ``path`` and ``length`` of the small and the unread ones."""
+
+    _store: FileStore
+    _small: DataFrame
+    _unread: DataFrame
+
+    def named(self, fits: Callable[[Column], Column]) -> "Files":
+        return replace(super().named(fits), _small=self._small.where(fits(F.substring_index("path", "/", -1))))
+
+    def listing(self) -> DataFrame:
+        return super().listing().union(self._small.select("path", "path"))
+
+    def contents(self) -> DataFrame:
+        return super().contents().union(self._read_small())
+
+    def lines(self) -> DataFrame:
+        # Latin-1 has one character for each byte, so lines keep their bytes even where these are not UTF-8.
+        text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+        split = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"))
+        lines = self.packed.select("address", F.posexplode(split))
+        return super().lines().union(lines.selectExpr("string(encode(col, 'ISO-8859-1'))", "address", "0L", "pos"))
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        return materialize(self._read_small().withColumnRenamed("path", "address"))
+
+    def unread(self) -> DataFrame:
+        return self._unread.select("path", F.expr(_WHY_UNREAD).alias("reason"))
+
+    @property
+    def _address(self) -> Column:
+        return self._path
+
+    def _read_small(self) -> DataFrame:
+        store, work = self._store, self._small.agg(F.sum(F.col("length") + _OPENING_BYTES)).first()[0]
+        dealt = deal_out(self._small, "path", size=work or 0)
+        return expand_rows(dealt, ["path"], ["path"], lambda at: [(store.read(at),)], "content binary", 64)
+
+
 def list_files(spark: SparkSession, folder: str) -> Files:
     """All files below a folder. Its path is taken literally, not as a pattern."""
     top = Folder(spark, folder)
     if not top.exists():
         raise FileNotFoundError(f"the folder {folder} does not exist")
-    return Files(top, spark.read.load(literal_path(top.path), "binaryFile", recursiveFileLookup=True), _can_be_opened())
+    if top.holds_more_than(_FEW_ENTRIES):
+        try:
+            return _list_crowded(spark, top, FileStore.at(spark, top.path))
+        except UnsupportedStore:
+            _log.warning("tasks cannot list %s, so the driver holds the list of all its files", folder)
+    roots = [literal_path(top.path)]
+    return Files(top, roots, _scan(spark, roots), _can_be_opened())
+
+
+def _list_crowded(spark: SparkSession, top: Folder, store: FileStore) -> Files:
+    files, length = _walk(spark, store), F.col("length")
+    is_unread = (length == 0) | F.col("path").rlike(_PASSED_OVER)
+    limits = spark._jconf.filesMaxPartitionBytes(), int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    # A store refuses paths with a backslash.
+    is_small = (length <= min(_SMALL_FILE_BYTES, *limits)) & ~F.col("path").contains("\\")
+    large = files.where(~is_unread & ~is_small).select("path").collect()
+    roots = [literal_path(f"{top.path}/{row.path}") for row in large]
+    small, unread = files.where(~is_unread & is_small), files.where(is_unread)
+    return _CrowdedFiles(top, roots, _scan(spark, roots), _can_be_opened(), store, small, unread)
+
+
+def _walk(spark: SparkSession, store: FileStore) -> DataFrame:
+    """The ``path`` and ``length`` of all files. Tasks share the folders of each depth."""
+
+    def entries(folder: str) -> Iterator[tuple]:
+        try:
+            yield from store.entries(folder)
+        except (OSError, pa.ArrowException):
+            if folder:
+                raise
+
+    found, folders, pending = Pile(spark), spark.sql("SELECT '' AS path"), 1
+    while pending:
+        listed = expand_rows(folders, [], ["path"], entries, "path string, length bigint")
+        listed, pending = found.add(listed, F.col("length").isNull())
+        folders = deal_out(listed.where("length IS NULL"), "path")
+    if found.read().isEmpty():
+        raise UnsupportedStore(f"tasks cannot reach {store.uri}")
+    files = found.read().where("length IS NOT NULL")
+    # Hadoop's local file system keeps its checksums in files that it never lists.
+    return files.where(~F.col("path").rlike(r"(^|/)\.[^/]*\.crc\z")) if store.uri.startswith("file:") else files
+
+
+def _scan(spark: SparkSession, roots: list[str]) -> DataFrame:
+    return spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
 
 
 def _can_be_opened() -> Column:

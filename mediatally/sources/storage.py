@@ -52,6 +52,18 @@ class Folder:
         """The number of files at any depth."""
         return self._files.getContentSummary(self._locate("")).getFileCount()
 
+    def holds_more_than(self, entries: int) -> bool:
+        """Whether there are more files and folders than this at any depth. The search ends as soon as that is clear."""
+        folders = [self._locate("")]
+        for folder in folders:
+            found = self._files.listStatusIterator(folder)
+            while found.hasNext():
+                if (entries := entries - 1) < 0:
+                    return True
+                if (entry := found.next()).isDirectory():
+                    folders.append(entry.getPath())
+        return False
+
     def files_besides(self, known: Container[str]) -> Iterator[str]:
         """The relative paths of the files at any depth that are not known yet. Known ones cost no call of their own."""
         as_paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths

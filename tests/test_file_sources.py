@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import random
 import re
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from mediatally import FactSpec, Measures
 from mediatally.layouts import Field, Sheet
 from mediatally.plans.intake import ingest_workbooks, land_fact_files
-from mediatally.sources import csv_files
+from mediatally.sources import csv_files, folders
 from mediatally.sources.csv_files import read_csv_files
 from mediatally.sources.facts import CsvFacts, MixedFacts
+from mediatally.sources.file_store import FileStore
 from mediatally.sources.folders import list_files
 from tests.plain import make_workbook
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -186,3 +188,32 @@ def test_landing_keeps_the_format_of_any_name(spark, tmp_path):
 def test_an_empty_drop_folder(spark, tmp_path):
     extract = MixedFacts(str(tmp_path), LAYOUT, LAYOUT).extract(spark, SPEC, FEBRUARY_1)
     assert extract.facts.isEmpty() and extract.set_aside.isEmpty()
+
+
+def test_the_driver_lists_only_the_large_files_of_a_crowded_folder(spark, tmp_path):
+    contents = {f"{at % 7}/{at % 3}/{at}.csv": EXPORT for at in range(1_100)} | {"0/large [1].csv": EXPORT * 20_000}
+    read = folder_of(spark, tmp_path, contents).contents()
+    assert len([name for name in read.inputFiles() if name.endswith(".csv")]) == 1
+    assert dict(rows_of(read)) == contents
+
+
+def test_a_crowded_folder_gives_the_lines_and_reasons_of_any_other(spark, tmp_path, mounted, monkeypatch):
+    names = ["_b", ".c", "_d/e", "_k=1/f", "_metadata/g", "h/_metadata", "_drafts/1", "i._COPYING_", "1:2", "é %20+{*}"]
+    texts = [b"", b"\xef\xbb\xbf", b"\xef\xbb\xbf\n", b"a\r\rb\r\n\nc\n\r", b"\xe9\x85\0\n\xc3\xa9", b"long\n" * 30]
+    folder_of(spark, tmp_path / "drop", dict.fromkeys(names, EXPORT) | {str(at): text for at, text in enumerate(texts)})
+
+    def seen(files):
+        lines = files.lines().join(files.listing(), "address", "full").orderBy("path", "_block", "_place")
+        return rows_of(lines.selectExpr("path", "hex(value)")), sorted(rows_of(files.unread()))
+
+    expected = seen(list_files(spark, f"{mounted}/drop"))
+    monkeypatch.setattr(folders, "_FEW_ENTRIES", 0)
+    monkeypatch.setattr(folders, "_SMALL_FILE_BYTES", 100)
+    crowded = list_files(spark, f"{mounted}/drop")
+    assert seen(crowded) == expected and crowded.packed.count() == 7
+
+
+def test_a_crowded_folder_that_only_the_session_can_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_FEW_ENTRIES", 0)
+    monkeypatch.setattr(folders, "FileStore", SimpleNamespace(at=lambda *_: FileStore((tmp_path / "absent").as_uri())))
+    assert rows_of(folder_of(spark, tmp_path, {"a.csv": EXPORT}).contents()) == [("a.csv", EXPORT)]
