@@ -21,7 +21,7 @@ from mediatally.functions.text import first_case
 from mediatally.layouts import Field, Layout
 from mediatally.operators.rows import stack
 from mediatally.schema import quoted
-from mediatally.session import lookup_side, materialize, materialize_counting
+from mediatally.session import lookup_side, materialize, materialize_counting, spread
 from mediatally.sources.folders import Files
 from mediatally.sources.storage import literal_path
 
@@ -45,16 +45,18 @@ def read_csv_files(
     # The first line of a stray file may have any number of fields, and must not widen the schema.
     could_fit = F.forall(F.lit(headers), _mentions)
     measures = {"width": _field_count(F.col("head"), separator), "could_fit": could_fit}
-    lines = files.named(lambda name: ~name.rlike(_COMPRESSED)).lines()
+    readable = files.named(lambda name: ~name.rlike(_COMPRESSED))
+    lines = readable.lines()
     checked = _inspect(files, lines, separator).withColumns(measures)
-    whole_files = _multi_line_files(checked.where("could_fit"))
-    widest = max(whole_files, default=1)
+    packed, others = _parse_packed(readable, checked.where("could_fit"), separator)
+    whole_files = _multi_line_files(others)
+    widest = max([1, *whole_files, *packed])
 
     judged = _judge_headers(checked, headers, widest, separator)
     usable = lookup_side(judged.where("reason IS NULL").drop("head", "reason", "could_fit"))
     by_line = _parse_lines(lines.join(usable, "address").where("NOT multi_line"), widest, separator)
     by_file = (_parse_files(files, paths, width, separator) for width, paths in whole_files.items() if paths)
-    records = stack([by_line, *(parsed.join(usable, "address") for parsed in by_file)])
+    records = stack([by_line, *(parsed.join(usable, "address") for parsed in [*by_file, *packed.values()])])
     rows = _numbered(materialize(_typed_rows(records, layout, date_pattern)))
 
     reason = F.col("_reason")
@@ -136,6 +138,37 @@ def _parse_files(files: Files, paths: Sequence[str], width: int, separator: str)
     # carriage return that ends a record's last field is taken as part of the line ending.
     reader = files.spark.read.schema(_schema(width)).options(**_dialect(separator), multiLine=True, lineSep="\n")
     records = files.placed(reader.csv([literal_path(f"{files.folder.path}/{path}") for path in paths]))
+    return _gather_fields(records, width, separator)
+
+
+def _parse_packed(files: Files, checked: DataFrame, separator: str) -> tuple[dict[int, DataFrame], DataFrame]:
+    """Parse packed files with line breaks inside fields, so that their paths need not pass through the driver.
+
+    Returns their records by the width of the header, and the other checked files. A pattern finds where records end,
+    so a file whose quotes or carriage returns leave a doubt about that is among the others.
+    """
+    if files.packed is None:
+        return {}, checked
+    between = re.escape(separator)
+    field = rf'(?:(?:"[^"\x{{FFFF}}]*+(?<!\r)")++|(?:(?!{between})[^"\r\n\x{{FFFF}}])*+)'
+    regular = rf"\A(?:{field}(?:{between}|\r?\n))*+{field}\z"
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
+    texts = files.packed.join(checked.where("multi_line"), "address").select("address", "width", text.alias("text"))
+    texts = materialize(texts).where(F.col("text").rlike(regular))
+    split = F.regexp_extract_all("text", F.lit(r'(?:[^"\n]++|"[^"]*+")++'), 0)
+    records = spread(texts, "address").select("address", "width", F.posexplode(split))
+
+    def parse(width: int) -> DataFrame:
+        parsed = F.from_csv("col", _schema(width), _dialect(separator))
+        chosen = records.where(F.col("width") == width).withColumn("parsed", parsed)
+        placed = chosen.selectExpr("parsed.*", "address", "0L AS _block", "bigint(pos) AS _place")
+        return _gather_fields(placed.withColumn(_CORRUPT, F.regexp_replace(_CORRUPT, r"\r\z", "")), width, separator)
+
+    widths = texts.select("width").distinct().collect()
+    return {width: parse(width) for (width,) in widths}, checked.join(texts, "address", "left_anti")
+
+
+def _gather_fields(records: DataFrame, width: int, separator: str) -> DataFrame:
     fields, as_written = records.columns[:width], F.regexp_replace(_CORRUPT, r"^\x{FEFF}", "")
     ended = {"is_blank": F.col(fields[0]) == "\r", fields[-1]: F.regexp_replace(fields[-1], r"\r\z", "")}
     record = F.coalesce(as_written, F.to_csv(F.struct(*fields), _dialect(separator)))

@@ -217,3 +217,25 @@ def test_a_crowded_folder_that_only_the_session_can_reach(spark, tmp_path, monke
     monkeypatch.setattr(folders, "_FEW_ENTRIES", 0)
     monkeypatch.setattr(folders, "FileStore", SimpleNamespace(at=lambda *_: FileStore((tmp_path / "absent").as_uri())))
     assert rows_of(folder_of(spark, tmp_path, {"a.csv": EXPORT}).contents()) == [("a.csv", EXPORT)]
+
+
+def test_small_files_with_line_breaks_in_fields_stay_off_the_driver(spark, tmp_path, monkeypatch):
+    choose = random.Random(3)
+    names = ["x", "", '""', " é😀 ", "#", "\\", '"a,""b"""', '"\n"', '"a\r\n\rb"', '"""\n"""', "x,y"]
+
+    def text():
+        endings = choose.choice([["\n"], ["\r\n"], ["\n", "\r\n", "\n\n", "\r\n\r\n"]])
+        parts = ["1/2/2024", '"1/2/2024"', "soon"], names, ["1", '"2"', "", '""', '"3\n"']
+        records = ["Date,Name,Count", '1/2/2024,"a\nb",1', *(",".join(map(choose.choice, parts)) for _ in range(9))]
+        whole = choose.choice(["", "\N{ZWNBSP}"]) + "".join(record + choose.choice(endings) for record in records)
+        return choose.choice([whole, whole.rstrip("\r\n")]).encode()
+
+    doubtful = {"unclosed": EXPORT + b'1/2/2024,"x,1\n', "inches": EXPORT + b'1/2/2024,5" wide,1\n'}
+    files = folder_of(spark, tmp_path, {str(at): text() for at in range(28)} | doubtful)
+    expected = read_csv_files(files, LAYOUT, "d/M/yyyy")
+    monkeypatch.setattr(folders, "_FEW_ENTRIES", 0)
+    with patch.object(csv_files, "_parse_files", wraps=csv_files._parse_files) as by_path:
+        found = read_csv_files(list_files(spark, str(tmp_path)), LAYOUT, "d/M/yyyy")
+    assert {path for call in by_path.call_args_list for path in call.args[1]} == set(doubtful)
+    for actual, wanted in zip(found, expected):
+        assert_same_rows(actual, wanted)
