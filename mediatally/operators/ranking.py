@@ -4,8 +4,9 @@ A window partitioned by a group sends the whole group to one task. Here the rows
 order instead, so a large group spans many slices, and only one summary row per slice and group meets in a window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -45,12 +46,23 @@ def number_rows(
     return shifted.withColumn(name, column(name) + F.col("_row")).drop("_slice", "_row")
 
 
-def number_stored_rows(rows: DataFrame, name: str = "position") -> DataFrame:
-    """Number rows from 1 by their Parquet file and their place in it, without sorting or moving them."""
+def rows_per_file(stored: DataFrame) -> dict[str, int]:
+    """The number of rows in each file of a Parquet scan, leaving out empty files. No column is read."""
+    files = stored.select(stored.metadataColumn("_metadata")["file_path"].alias("path"))
+    return dict(files.groupBy("path").count().collect())
+
+
+def number_stored_rows(rows: DataFrame, name: str = "position", counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Number rows from 1 by their Parquet file and their place in it, without sorting or moving them.
+
+    A caller that has their ``rows_per_file`` passes these ``counts``, which saves a scan.
+    """
     stored = as_parquet_scan(rows)
+    counts = rows_per_file(stored) if counts is None else counts
     place = stored.metadataColumn("_metadata")
     sliced = stored.select("*", place["file_path"].alias("_slice"), place["row_index"].alias("_row"))
-    pieces = sliced.groupBy("_slice").agg(F.count("*").alias("_weight"))
+    schema = pa.schema({"_slice": pa.string(), "_weight": pa.int64()})
+    pieces = rows.sparkSession.createDataFrame(pa.table([list(counts), list(counts.values())], schema=schema))
     shifts = F.broadcast(pieces.select("_slice", (_weight_of_earlier_slices([]) + 1).alias("_first")))
     return sliced.join(shifts, "_slice").select(*quoted(rows.columns), F.expr("_first + _row").alias(name))
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediatally.functions.numbers import finite_or_null
-from mediatally.operators.ranking import Order, number_rows, number_stored_rows
+from mediatally.operators.ranking import Order, number_rows, number_stored_rows, rows_per_file
 from mediatally.operators.rows import stack
 from mediatally.schema import column
-from mediatally.session import materialize, run_together, tasks_for_rows
+from mediatally.session import as_parquet_scan, materialize, run_together, tasks_for_rows
 from mediatally.sources import xlsx
 from mediatally.sources.delimited import write_delimited
 from mediatally.sources.file_store import FileStore
@@ -89,7 +89,8 @@ def sheet_names(names: Iterable[str]) -> list[str]:
 
 def _without_nesting(rows: DataFrame) -> DataFrame:
     nested = [field.name for field in rows.schema if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)]
-    return rows.withColumns({name: F.to_json(column(name)) for name in nested})
+    # A flat table stays the scan that it is, so that its rows can be numbered without a copy.
+    return rows.withColumns({name: F.to_json(column(name)) for name in nested}) if nested else rows
 
 
 def _write_workbooks(tables: Mapping[str, DataFrame], folder: str, order: Mapping[str, Order], size: int) -> None:
@@ -97,20 +98,23 @@ def _write_workbooks(tables: Mapping[str, DataFrame], folder: str, order: Mappin
     store = FileStore.at(spark, folder)
     headers = dict(zip(sheet_names(tables), (rows.columns for rows in tables.values())))
 
-    def placed(sheet: int, name: str) -> DataFrame:
+    def placed(sheet: int, name: str) -> tuple[DataFrame, int]:
         rows = tables[name]
         if order.get(name):
             # The stored order breaks ties, so that even exact copies are numbered by many tasks.
             stored = rows.withColumn("_stored_at", F.monotonically_increasing_id())
-            numbered = number_rows(stored, [], [*order[name], "_stored_at"], "_position")
+            numbered, count = number_rows(stored, [], [*order[name], "_stored_at"], "_position"), rows.count()
         else:
-            numbered = number_stored_rows(rows, "_position")
-        return numbered.select(
+            stored = as_parquet_scan(rows)
+            per_file = rows_per_file(stored)
+            numbered, count = number_stored_rows(stored, "_position", per_file), sum(per_file.values())
+        content = numbered.select(
             F.lit(sheet).alias("sheet"),
             F.col("_position").alias("position"),
             _may_need_codes(rows.schema).alias("may_need_codes"),
             F.struct(*(column(each).alias(f"c{at}") for at, each in enumerate(rows.columns))).alias(f"row_{sheet}"),
         )
+        return content, count
 
     def as_xml(sheet: int, rows: DataFrame) -> Column:
         values = ((F.col(f"row_{sheet}.c{at}"), field.dataType) for at, field in enumerate(rows.schema))
@@ -126,9 +130,8 @@ def _write_workbooks(tables: Mapping[str, DataFrame], folder: str, order: Mappin
 
     # One row without content makes sure that empty tables get their workbook too.
     first = spark.range(1, numPartitions=1).selectExpr("0 AS sheet", "1L AS position")
-    sheets = run_together(spark, [partial(placed, *numbered) for numbered in enumerate(tables)])
+    sheets, counts = zip(*run_together(spark, [partial(placed, *numbered) for numbered in enumerate(tables)]))
     rows = stack([first, *sheets]).withColumn("workbook", F.expr(f"int((position - 1) DIV {size:d})"))
-    counts = run_together(spark, [table.count for table in tables.values()])
     tasks = min(max(counts) // size + 1, tasks_for_rows(spark, sum(counts)))
     dealt = rows.repartitionById(tasks, "workbook").sortWithinPartitions("workbook", "sheet", "position")
     # XML is several times as long as its values, so it is made after the shuffle.

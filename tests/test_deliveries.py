@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from mediatally import session
 from mediatally.layouts import DIGITS, Field, Sheet
 from mediatally.operators.naming import tree_paths
 from mediatally.plans.delivery import read_back_totals
@@ -112,6 +113,32 @@ def test_rows_without_an_order_fill_their_workbooks_unsorted(spark, tmp_path):
     assert list(map(len, ids)) == [5] * 20 + [3] and sorted(sum(ids, [])) == list(range(103))
 
 
+def test_stored_tables_are_exported_without_a_copy_or_a_second_count(spark, tmp_path):
+    table = spark.range(0, 12, numPartitions=3)
+    report = Report.start(spark, str(tmp_path), "r").write_all({"S": table})
+    with (
+        patch.object(session, "materialize", side_effect=AssertionError("copied")),
+        patch.object(type(table), "count", side_effect=AssertionError("counted again")),
+    ):
+        report.export(["xlsx"], rows_per_workbook=5)
+    assert len(list(tmp_path.glob("*/xlsx/*.xlsx"))) == 3
+
+
+def test_repeated_null_and_nested_rows_all_reach_their_sheets(spark, tmp_path):
+    flat = spark.createDataFrame([("a", 1)] * 3 + [(None, 2), ("", None), (None, None)], "path string, count long")
+    tables = {"50% (all)": flat, "nested": flat.selectExpr("array(count) AS counts"), "empty": flat.limit(0)}
+    Report.start(spark, str(tmp_path), "r").write_all(tables).export(["xlsx"], rows_per_workbook=4)
+    books = [xlsx.Workbook(io.BytesIO(path.read_bytes())) for path in sorted(tmp_path.glob("*/xlsx/*.xlsx"))]
+
+    def texts(sheet):
+        rows = (row for book in books for row in ElementTree.parse(book.open_sheet(sheet)).findall(".//{*}row")[1:])
+        return sorted("".join(row.itertext()) for row in rows)
+
+    assert texts("50% (all)") == ["", "", "2", "a1", "a1", "a1"]
+    assert texts("nested") == ["[1]", "[1]", "[1]", "[2]", "[null]", "[null]"]
+    assert texts("empty") == [] and len(books) == 2
+
+
 def test_sheet_names_and_sizes_keep_to_the_format(spark, tmp_path):
     assert sheet_names(["a:b", "A_B", "x" * 40, "x" * 41]) == ["a_b", "A_B~2", "x" * 31, "x" * 29 + "~2"]
     for options in ({"rows_per_workbook": 1_048_576}, {"formats": ["ods"]}):
