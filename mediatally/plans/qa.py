@@ -121,6 +121,11 @@ def _store_extract(report: Report, facts: DataFrame, profile: QaProfile) -> Data
     return report.write("raw", facts) if profile.export_extract else materialize(facts)
 
 
+def _ready_to_sort(findings: DataFrame) -> DataFrame:
+    """Shuffle findings that were filtered from large tables, as a sort would else scan those again to sample them."""
+    return findings.hint("rebalance", "max_date")
+
+
 @dataclass(frozen=True)
 class _Checks:
     """The independent parts of a run. Each writes its own tables, unless the profile does not ask for it."""
@@ -139,12 +144,12 @@ class _Checks:
         invalid = variation.invalid_finest_buckets(
             buckets, measures, levels, min(profile.bucket_days), self.run_date, profile.scoring.recent_days
         )
-        self.report.write_all({**scores, "invalid_rows": invalid.orderBy(F.desc("max_date"))})
+        self.report.write_all({**scores, "invalid_rows": _ready_to_sort(invalid).orderBy(F.desc("max_date"))})
 
         flagged = stack(variation.outliers(self.report.read(name)) for name in scores)
         point = ["breakdown", "recent", "date_interval", "min_date", "max_date", *level_dimensions(levels)]
         summary = flagged.select(*quoted(point), "value_name", "mean", "std", "value", "z_score")
-        self.report.write("outliers", variation.in_report_order(summary, measures, levels))
+        self.report.write("outliers", variation.in_report_order(_ready_to_sort(summary), measures, levels))
 
     def judge_freshness(self) -> None:
         profile, date = self.profile, self.profile.facts.date

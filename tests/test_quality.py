@@ -268,6 +268,39 @@ def test_scores_can_be_written_in_report_order(spark, profile, tmp_path):
     assert order == sorted(order)
 
 
+def test_findings_are_searched_for_only_once(spark, profile, tmp_path, monkeypatch):
+    def meter(name):
+        search, passed = getattr(variation, name), spark.sparkContext.accumulator(0)
+
+        def count_row(_):
+            passed.add(1)
+            return True
+
+        counted = F.udf(count_row, "boolean").asNondeterministic()
+        monkeypatch.setattr(variation, name, lambda *arguments: search(*arguments).where(counted("max_date")))
+        return passed
+
+    flagged, invalid = meter("outliers"), meter("invalid_finest_buckets")
+    report = run_qa(spark, profile, january(23), str(tmp_path))
+    assert flagged.value == report.read("outliers").count() == 2
+    assert invalid.value == report.read("invalid_rows").count() == 1
+
+
+def test_findings_of_repeated_and_keyless_rows_are_stored_newest_first(spark, tmp_path, as_if_large):
+    def stored_days(name, rows):
+        facts(spark, *rows).createOrReplaceTempView(name)
+        profile = QaProfile(name, TableFacts(name), SPEC, ["a.b"], TOP, bucket_days=[1])
+        report = run_qa(spark, profile, january(70), str(tmp_path))
+        return [list(pd.read_parquet(f"{report.path}/{table}").max_date) for table in ("outliers", "invalid_rows")]
+
+    usual = [fact(day, spend=90.0 if day in (5, 25, 45) else 1.0) for day in range(1, 61)]
+    invalid = [fact(day, spend=None, seen=None, clicks=1) for day in (61, 63, 62)]
+    keyless = [fact(64, None, clicks=1), fact(None, clicks=1)]
+    expected = [list(map(january, days)) for days in ((45, 25, 5), (63, 62, 61))]
+    assert stored_days("odd_facts", (usual + invalid + keyless) * 2) == expected
+    assert stored_days("no_facts", []) == [[], []]
+
+
 def test_wrong_profiles_are_refused_before_anything_is_written(spark, profile, tmp_path):
     with pytest.raises(SchemaError, match="region"):
         replace(profile, levels={"Region": ["region"]})
