@@ -89,9 +89,13 @@ class StoredTable:
         self.replace(rows, {day.isoformat() for day in days})
 
     def append(
-        self, rows: DataFrame, batch_id: int | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combined: bool = False,
     ) -> None:
-        """Add the rows, or what ``combine`` reduces them to.
+        """Add the rows, or what ``combine`` reduces them to. Already ``combined`` rows are reduced only in a merge.
 
         Where a part ends in ``folders_per_merge`` folders of one tier, the same update merges these into one of the
         next tier. So both the folders of a part and the times that a row is written grow only with a logarithm.
@@ -101,7 +105,11 @@ class StoredTable:
         tiers = {part: end[0] + 1 for part, end in ends.items() if end == end[:1] * size}
         merged = [name for part in tiers for name in last.folders[part][-size:]]
         rows = self._read(last, merged).unionByName(rows) if merged else rows
-        self._update(last, combine(rows) if combine else rows, merged, batch_id, tiers)
+        if combine:
+            reduced = combine(rows)
+            # Combining may widen a type, and all updates must agree in theirs.
+            rows = _cast_to(rows, reduced.schema) if combined and not merged else reduced
+        self._update(last, rows, merged, batch_id, tiers)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -199,6 +207,10 @@ def stage(spark: SparkSession, path: str, load: Callable[[], DataFrame], refresh
     return table.read() if table.exists() and not refresh else store(load(), path)
 
 
+def _cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(column(each.name).cast(each.dataType).alias(each.name) for each in schema))
+
+
 def _folders_of(state: _Version, parts: Collection[str] | None) -> list[str]:
     return [name for part, names in state.folders.items() if parts is None or part in parts for name in names]
 

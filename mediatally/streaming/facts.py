@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediatally.facts import FactSpec
+from mediatally.functions.media import broken_funnel_rules
 from mediatally.operators.aggregate import daily_sums, date_coverage, sums
 from mediatally.operators.freshness import freshness_status
-from mediatally.operators.rows import all_set, split_rows
+from mediatally.operators.rows import all_set, split_rows, stack
 from mediatally.operators.variation import DEFAULT_SCORING, Scoring, invalid_sums, outliers, score_sums
 from mediatally.schema import column, quoted
 from mediatally.session import materialize, run_together
@@ -96,7 +97,7 @@ class _SummingJob(StreamJob):
     def _add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch, reading it once, and return the days that it touches."""
         added = materialize(daily_sums(batch, self._spec))
-        self.daily_sums.add(added, batch_id)
+        self.daily_sums.add(added, batch_id, combined=True)
         return added.select(*quoted(self._spec.keys))
 
 
@@ -111,8 +112,21 @@ class InvalidDays(_SummingJob):
         """Check the days that the batch touches again."""
         touched = self._add(batch, batch_id)
         weeks = self.daily_sums.changes.parts_of(touched)
-        invalid = invalid_sums(self.daily_sums.read(weeks, touched), self._spec.measures)
-        self.invalid.revise(touched, invalid, batch_id, weeks)
+        suspects = self._suspects(touched, weeks)
+        invalid = invalid_sums(self.daily_sums.read(weeks, suspects), self._spec.measures)
+        self.invalid.revise(suspects, invalid, batch_id, weeks)
+
+    def _suspects(self, touched: DataFrame, weeks: Sequence[str]) -> DataFrame:
+        """The touched days that are on the list or could belong there. Only these need to be summed again.
+
+        Every rule compares two measures, so a total can break it only if one of its stored partial sums does.
+        """
+        keys = self._spec.keys
+        doubtful = self.daily_sums.changes.read(weeks).where(broken_funnel_rules(self._spec.measures) != "")
+        if self.invalid.changes.exists():
+            # The sums that put a day on the list may since have been merged with those that repair it.
+            doubtful = stack([doubtful, self.invalid.changes.read(weeks)])
+        return materialize(doubtful.select(*quoted(keys)).distinct().join(touched, keys, "semi"))
 
 
 class OutlierRefresh(_SummingJob):

@@ -20,9 +20,9 @@ class RunningTotals:
         self.changes = changes
         self._combine = combine
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows to the totals of their groups."""
-        self.changes.append(rows, batch_id, self._combine)
+    def add(self, rows: DataFrame, batch_id: int, combined: bool = False) -> None:
+        """Add the rows to the totals of their groups. Saying that they are ``combined`` already saves a shuffle."""
+        self.changes.append(rows, batch_id, self._combine, combined)
 
     def read(self, parts: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those of some parts that match a row of ``keys`` in all its columns."""

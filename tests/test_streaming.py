@@ -8,14 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from mediatally import FactSpec, Measures
+from mediatally.operators.aggregate import daily_sums
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.mail import MessageSearch
+from mediatally.operators.variation import invalid_days
 from mediatally.schema import SchemaError
+from mediatally.sources.stored import StoredTable
+from mediatally.streaming import facts as fact_streams
 from mediatally.streaming.attachments import AttachmentIntake
 from mediatally.streaming.campaign import ChannelTotals, WebSessions
 from mediatally.streaming.facts import DailyFacts, FreshnessMonitor, InvalidDays, OutlierRefresh
 from mediatally.streaming.runner import read_arrivals, replay
-from tests.support import assert_same_rows, rows_of, stop_before_update
+from tests.support import assert_same_rows, plan_of, rows_of, stop_before_update
 from tests.test_campaign import RULES, visits
 from tests.test_feeds_and_plans import MAPPING, feed
 from tests.test_mail import MESSAGE_SCHEMA, message
@@ -85,6 +89,43 @@ def test_repaired_days_are_withdrawn(spark, tmp_path):
     assert_same_rows(job.invalid.read().select("day", "clicks"), [(january(10), 5), (january(20), 6)])
 
 
+def test_sound_days_are_summed_only_once(spark, tmp_path):
+    job = InvalidDays(spark, str(tmp_path), SPEC)
+    sound, changes = [(1, f"k{key}", 9, 1) for key in range(20)], job.daily_sums.changes
+    job.apply(facts(spark, *sound, (1, "touched", 0, 5), (1, "untouched", 0, 5)), 0)
+    with (
+        patch.object(changes, "_write", wraps=changes._write) as write,
+        patch.object(fact_streams, "invalid_sums", wraps=fact_streams.invalid_sums) as check,
+    ):
+        job.apply(facts(spark, *sound, (1, "touched", 1, 0)), 1)
+    assert "Aggregate" not in plan_of(write.call_args.args[0])
+    assert rows_of(check.call_args.args[0]) == [(january(1), "touched", 1, 5)]
+    assert_same_rows(job.invalid.read().select("key", "seen"), [("touched", 1), ("untouched", 0)])
+
+
+@pytest.mark.parametrize("folders_per_merge", [2, 8])
+def test_the_list_is_that_of_all_rows_so_far(spark, tmp_path, monkeypatch, as_if_large, folders_per_merge):
+    def arriving(rows):
+        return facts(spark, *rows).selectExpr("day", "key AS `a.b`", "CAST(seen AS decimal(9,2)) AS seen", "clicks")
+
+    batches = [
+        [(1, "repaired", 0, 5), (1, "credit", -9, 1), (1, "spoilt", 5, 5), (1, None, 0, 1), (None, "k", 0, 1)],
+        [(1, "credit", 9, 0), (2, "copies", None, 1), (2, "copies", None, 1), (20, "", None, None)],
+        [(1, "repaired", 5, 0), (1, "spoilt", -1, 0), (20, "", 0, 1)],
+        [],
+        [(1, "repaired", 0, 1), (1, "credit", -9, -9), (2, "copies", 1, 0)],
+    ]
+    monkeypatch.setattr(StoredTable, "folders_per_merge", folders_per_merge)
+    spec, so_far = SPEC.by("a.b"), []
+    job = InvalidDays(spark, str(tmp_path), spec)
+    for batch_id, rows in enumerate(batches):
+        job.apply(arriving(rows), batch_id)
+        so_far += rows
+        assert_same_rows(job.invalid.read(), invalid_days(arriving(so_far), spec, january(21)).drop("recent"))
+    assert_same_rows(job.daily_sums.read(), daily_sums(arriving(so_far), spec))
+    assert sorted(row["a.b"] for row in job.invalid.read().collect()) == ["", "copies", "repaired", "spoilt"]
+
+
 def test_flags_that_no_longer_hold_are_gone(spark, tmp_path):
     job = OutlierRefresh(spark, str(tmp_path), SPEC)
     deliver(
