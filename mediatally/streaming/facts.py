stream_invalid_buckets: match a batch's days by a hash of their keys

Symptom: Every batch shuffled and sorted the date and all text keys of each day it touched, only to pick the few days to check again.
Evidence: That side of the semi join wrote 17 of the query's 123 MB of shuffle at ten times sf0.1, for about 590,000 days.
Fix: Join on a 64-bit hash of the keys. Sums and list entries are still matched on the real keys, so a collision only has one more day checked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 774 -> 604 s, shuffle 3.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.39 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 264 -> 201 MB; at 6 GB of input CPU 2467 -> 1556 s, shuffle 21.67 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 9.84 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 765 -> 563 s, shuffle 3.34 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 264 -> 185 MB.

@@ -121,12 +121,15 @@ class InvalidDays(_SummingJob):
 
         Every rule compares two measures, so a total can break it only if one of its stored partial sums does.
         """
-        keys = self._spec.keys
+        keys = quoted(self._spec.keys)
         doubtful = self.daily_sums.changes.read(weeks).where(broken_funnel_rules(self._spec.measures) != "")
         if self.invalid.changes.exists():
             # The sums that put a day on the list may since have been merged with those that repair it.
             doubtful = stack([doubtful, self.invalid.changes.read(weeks)])
-        return materialize(doubtful.select(*quoted(keys)).distinct().join(touched, keys, "semi"))
+        # A hash is far less to shuffle than the keys. A collision only has an untouched day checked again.
+        hashed = F.xxhash64(*keys).alias("_hash")
+        days = doubtful.select(*keys).distinct().select("*", hashed)
+        return materialize(days.join(touched.select(hashed), "_hash", "semi").drop("_hash"))
 
 
 class OutlierRefresh(_SummingJob):

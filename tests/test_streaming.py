@@ -1,6 +1,7 @@
 """Each job is stopped between two of a batch's writes and resumed, and must end as if nothing had happened."""
 
 import datetime as dt
+import re
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -103,6 +104,21 @@ def test_sound_days_are_summed_only_once(spark, tmp_path):
     assert_same_rows(job.invalid.read().select("key", "seen"), [("touched", 1), ("untouched", 0)])
 
 
+def test_touched_days_are_shuffled_as_hashes(spark, tmp_path, as_if_large):
+    with patch.object(fact_streams, "materialize", wraps=fact_streams.materialize) as store:
+        InvalidDays(spark, str(tmp_path), SPEC).apply(facts(spark, (1, "k", 0, 5)), 0)
+    assert re.search(r"Join \[_hash#\w+\], \[_hash#\w+\], LeftSemi", plan_of(store.call_args.args[0]))
+
+
+def test_days_with_equal_hashes_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *keys: F.lit(0))
+    job = InvalidDays(spark, str(tmp_path), SPEC)
+    job.apply(facts(spark, (1, "repaired", 0, 5), (1, "untouched", None, 5), (1, "credit", -9, 1)), 0)
+    job.apply(facts(spark, (1, "repaired", 5, 0), (1, "", 0, 1), (1, "", 0, 1), (1, None, 0, 1)), 1)
+    assert_same_rows(job.invalid.read().select("key", "clicks"), [("untouched", 5), ("", 2)])
+    assert job.invalid.changes.read().where("key = 'untouched'").count() == 1
+
+
 @pytest.mark.parametrize("folders_per_merge", [2, 8])
 def test_the_list_is_that_of_all_rows_so_far(spark, tmp_path, monkeypatch, as_if_large, folders_per_merge):
     def arriving(rows):
