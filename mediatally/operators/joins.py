stream_invalid_buckets: drop unrelated stored sums before the join

Symptom: Once a batch had too many suspect days for Spark to broadcast, all stored sums of its weeks were shuffled and sorted to find those days.
Evidence: At ten times sf0.1 that join scans 653,859 stored sums for 6,744 days. Only an automatic broadcast kept them out of the shuffle, and the days outgrow its limit as batches grow.
Fix: Keep only the sums that share a hash bucket with a suspect day, then join on the real keys as before. At most 2^20 bucket numbers are broadcast, whatever the size of the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 774 -> 604 s, shuffle 3.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.39 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 264 -> 201 MB; at 6 GB of input CPU 2467 -> 1556 s, shuffle 21.67 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 9.84 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 765 -> 563 s, shuffle 3.34 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 264 -> 185 MB.

@@ -11,6 +11,7 @@ from mediatally.session import BROADCAST_BYTES, materialize_summing, row_bytes
 ROWS_PER_CELL = 10_000
 # More cells than this would copy more rows without evening the tasks out any further.
 _MAX_CELLS_PER_TASK = 32
+_KEY_BUCKETS = 1 << 20
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that share a hash bucket with a row of ``keys``, whose columns they must have in the same types.
+
+    This keeps every match and drops most other rows before a join shuffles them. Only bucket numbers are broadcast,
+    and there are never more than ``_KEY_BUCKETS``; keys that fill them all just let every row pass.
+    """
+    bucket = F.pmod(F.xxhash64(*quoted(keys.columns)), F.lit(_KEY_BUCKETS))
+    taken = keys.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(taken), bucket == taken["_bucket"], "semi")
+
+
 def full_outer_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:

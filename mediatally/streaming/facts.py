@@ -113,7 +113,7 @@ class InvalidDays(_SummingJob):
         touched = self._add(batch, batch_id)
         weeks = self.daily_sums.changes.parts_of(touched)
         suspects = self._suspects(touched, weeks)
-        invalid = invalid_sums(self.daily_sums.read(weeks, suspects), self._spec.measures)
+        invalid = invalid_sums(self.daily_sums.read(weeks, suspects, rare=True), self._spec.measures)
         self.invalid.revise(suspects, invalid, batch_id, weeks)
 
     def _suspects(self, touched: DataFrame, weeks: Sequence[str]) -> DataFrame:

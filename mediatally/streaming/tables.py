@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediatally.operators.joins import join_null_safe
+from mediatally.operators.joins import join_null_safe, possible_matches
 from mediatally.schema import quoted
 from mediatally.sources.stored import StoredTable
 
@@ -24,9 +24,16 @@ class RunningTotals:
         """Add the rows to the totals of their groups. Saying that they are ``combined`` already saves a shuffle."""
         self.changes.append(rows, batch_id, self._combine, combined)
 
-    def read(self, parts: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of some parts that match a row of ``keys`` in all its columns."""
+    def read(
+        self, parts: Collection[str] | None = None, keys: DataFrame | None = None, rare: bool = False
+    ) -> DataFrame:
+        """The current rows: all, or those of some parts that match a row of ``keys`` in all its columns.
+
+        Saying that matches are ``rare`` keeps most other rows out of the shuffle, for a second reading of the keys.
+        """
         changes = self.changes.read(parts)
+        if rare and keys is not None:
+            changes = possible_matches(changes, keys)
         return self._combine(changes if keys is None else join_null_safe(changes, keys, keys.columns, "semi"))
 
 

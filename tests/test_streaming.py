@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mediatally import FactSpec, Measures
-from mediatally.operators.aggregate import daily_sums
+from mediatally.operators import joins
+from mediatally.operators.aggregate import daily_sums, sum_by
 from mediatally.operators.lookup import Dictionaries
 from mediatally.operators.mail import MessageSearch
 from mediatally.operators.variation import invalid_days
@@ -20,6 +21,7 @@ from mediatally.streaming.attachments import AttachmentIntake
 from mediatally.streaming.campaign import ChannelTotals, WebSessions
 from mediatally.streaming.facts import DailyFacts, FreshnessMonitor, InvalidDays, OutlierRefresh
 from mediatally.streaming.runner import read_arrivals, replay
+from mediatally.streaming.tables import RunningTotals
 from tests.support import assert_same_rows, plan_of, rows_of, stop_before_update
 from tests.test_campaign import RULES, visits
 from tests.test_feeds_and_plans import MAPPING, feed
@@ -110,6 +112,32 @@ def test_touched_days_are_shuffled_as_hashes(spark, tmp_path, as_if_large):
     assert re.search(r"Join \[_hash#\w+\], \[_hash#\w+\], LeftSemi", plan_of(store.call_args.args[0]))
 
 
+def test_stored_sums_are_thinned_out_before_their_shuffle(spark, tmp_path, as_if_large):
+    with patch.object(fact_streams, "invalid_sums", wraps=fact_streams.invalid_sums) as check:
+        InvalidDays(spark, str(tmp_path), SPEC).apply(facts(spark, (1, "k", 0, 5)), 0)
+    plan = plan_of(check.call_args.args[0])
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*\[_bucket#\w+\], LeftSemi", plan)
+    assert plan.count("BroadcastExchange") == 1
+
+
+def test_possible_matches_are_few(spark):
+    found = joins.possible_matches(spark.range(10_000), spark.range(0, 10_000, 100))
+    assert found.where("id % 100 = 0").count() == 100 <= found.count() < 110
+
+
+@pytest.mark.parametrize("buckets", [1, 1 << 20])
+def test_rare_keys_find_their_exact_totals(spark, tmp_path, monkeypatch, as_if_large, buckets):
+    monkeypatch.setattr(joins, "_KEY_BUCKETS", buckets)
+    totals = RunningTotals(StoredTable(spark, str(tmp_path), "day"), lambda rows: sum_by(rows, SPEC.keys))
+    rows = facts(spark, (1, "k", 1, None), (1, "K", 2, 2), (1, None, 3, 3), (None, "", 4, 4), (2, "k", 5, 5))
+    for batch_id in range(2):
+        totals.add(rows.drop("loaded_at"), batch_id)
+    keys = rows.union(rows).where("seen IN (1, 3, 4)").select(*SPEC.keys)
+    expected = [(january(1), "k", 2, None), (january(1), None, 6, 6), (None, "", 8, 8)]
+    assert_same_rows(totals.read(keys=keys, rare=True), expected)
+    assert totals.read(keys=keys.limit(0), rare=True).isEmpty()
+
+
 def test_days_with_equal_hashes_stay_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *keys: F.lit(0))
     job = InvalidDays(spark, str(tmp_path), SPEC)
